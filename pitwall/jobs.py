@@ -27,7 +27,17 @@ from pitwall.operators import (
     timing,
 )
 from pitwall.plans.joins import stack
-from pitwall.schema import CATALOG, CATALOG_CHANGES, COMBINATION, ENGINE, FEED, LAP, RULINGS, TABLES
+from pitwall.schema import (
+    BY_ARRIVAL_TIME,
+    CATALOG,
+    CATALOG_CHANGES,
+    COMBINATION,
+    ENGINE,
+    FEED,
+    LAP,
+    RULINGS,
+    TABLES,
+)
 from pitwall.sources.database import LAP_MONTH, Changes, Database, receipts_of
 from pitwall.sources.scratch import scratch_scope
 from pitwall.sources.store import Store, publish, upsert
@@ -74,9 +84,9 @@ def update_drivers(db: Database, changes: DataFrame, strict: bool = False) -> Da
     return _commit(db, roster.update_drivers(db.pending(CATALOG_CHANGES, changes), db), strict)
 
 
-def remove_drivers(db: Database, changes: DataFrame, strict: bool = False) -> DataFrame:
+def remove_drivers(db: Database, changes: DataFrame) -> DataFrame:
     """Remove drivers and the teams and countries they leave empty, keeping their laps."""
-    return _commit(db, roster.remove_drivers(db.pending(CATALOG_CHANGES, changes), db), strict)
+    return db.apply(roster.remove_drivers(db.pending(CATALOG_CHANGES, changes), db))
 
 
 def replay_roster(db: Database, changes: DataFrame, strict: bool = False) -> DataFrame:
@@ -106,7 +116,7 @@ def replay_laps_and_rulings(db: Database, feed: DataFrame, log: DataFrame) -> Da
     """Apply laps and rulings by time of arrival, so that a ruling reaches only earlier laps."""
     screened = intake.screen_feed(db.pending(FEED, feed), db)
     near = _laps_near(db, screened)
-    inserts = intake.insert_laps(screened, near, _lap_mark(db), rulings.BY_ARRIVAL_TIME)
+    inserts = intake.insert_laps(screened, near, _lap_mark(db), BY_ARRIVAL_TIME)
     return db.apply(rulings.interleave_rulings(inserts, db["lap"], db.pending(RULINGS, log)))
 
 
@@ -161,8 +171,7 @@ def write_split_audit(stored: Tables, audit_dir: str) -> DataFrame:
 
 def write_rejected_laps(stored: Tables, feed: DataFrame, quarantine_dir: str) -> DataFrame:
     """Write the rows of a feed that could not be stored, without storing the others."""
-    rejected = intake.rejected_laps(intake.screen_feed(feed, stored), stored["lap"])
-    return publish(rejected, quarantine_dir, REJECTED_LAPS)
+    return publish(intake.rejected_laps(judge_feed(stored, feed)), quarantine_dir, REJECTED_LAPS)
 
 
 def export_lap_details(stored: Tables, export_dir: str) -> DataFrame:
@@ -178,12 +187,19 @@ def upsert_personal_bests(stored: Tables, feed: DataFrame, bests_dir: str) -> Da
     if PERSONAL_BESTS not in store:
         built = leaderboards.best_laps(stored["lap"], COMBINATION).withColumn("outcome", F.lit("kept"))
         store.commit({PERSONAL_BESTS: upsert(built, COMBINATION)})
-    new_laps = intake.new_laps(intake.screen_feed(feed, stored), stored["lap"])
+    new_laps = intake.new_laps(judge_feed(stored, feed))
     improved = leaderboards.improved_bests(store[PERSONAL_BESTS], new_laps)
     store.commit({PERSONAL_BESTS: upsert(improved, COMBINATION)})
     return store[PERSONAL_BESTS]
 
 
+def judge_feed(stored: Tables, feed: DataFrame) -> DataFrame:
+    """What `ingest_laps` would make of each row of a feed, without storing any."""
+    screened = intake.screen_feed(feed, stored)
+    laps = _laps_near(stored, screened) if isinstance(stored, Database) else stored["lap"]
+    return intake.judge_feed(screened, laps)
+
+
 def _lap_mark(db: Database) -> int:
     return db.high_water(LAP.name)[LAP.name]
 

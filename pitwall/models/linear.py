@@ -82,8 +82,9 @@ def _number(expression: str) -> str:
 
 
 def _examples(rows: DataFrame, features: Features, label: str, weight: str) -> DataFrame:
+    """Training rows for MLlib. Equal rows become one, so that each iteration reads few."""
     inputs = {f"x{n}": expression for n, expression in enumerate(features.values())}
     columns = {**inputs, "label": label, "weight": weight}
     numbers = rows.selectExpr(*(f"{_number(value)} AS {name}" for name, value in columns.items()))
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(materialize(numbers.where("weight > 0")))
+    merged = numbers.groupBy(*inputs, "label").agg(F.sum("weight").alias("weight"))
+    return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(materialize(merged))

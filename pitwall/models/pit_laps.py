@@ -18,8 +18,8 @@ from pitwall.sources.store import Store, replace
 
 
 def _ramp(millis: str, from_s: int, to_s: int) -> str:
-    """Rises from 0 to 1 between two numbers of seconds; 0 if unknown."""
-    return f"least(greatest((({millis}) / 1000 - {from_s}) / {to_s - from_s}, 0), 1)"
+    """Rises from 0 to 1, second by second, between two numbers of seconds; 0 if unknown."""
+    return f"least(greatest((floor(({millis}) / 1000) - {from_s}) / {to_s - from_s}, 0), 1)"
 
 
 _LOST = "laptime_ms - usual_ms"

@@ -102,7 +102,7 @@ class _Backlog:
     """The requests, prepared once. Their `seq` is their turn, and stored rows are born at turn 0."""
 
     def __init__(self, queue: DataFrame, stored: Tables, high_water: Mapping[str, int]):
-        self.stored, self.high_water = stored, high_water
+        self.queue, self.stored, self.high_water = queue, stored, high_water
         self.log = materialize(_log_by_turn(queue, CATALOG_CHANGES))
         self.rulings = _log_by_turn(queue, RULINGS)
         self.laps = materialize(rules.lap_offers(_log_by_turn(queue, FEED)))
@@ -196,7 +196,9 @@ class _Backlog:
         laps = insert_laps(screened, self.stored["lap"], self.high_water[LAP.name])
         laps = interleave_rulings(laps, self.stored["lap"], self.rulings)
 
-        all_receipts = _with_log_seq({CATALOG_CHANGES: receipts, **laps.receipts})
+        all_receipts = self._with_own_seq({CATALOG_CHANGES: receipts, **laps.receipts})
+        all_refused = self._with_own_seq({CATALOG_CHANGES: refused, **laps.refused})
+        as_sent = F.col("sent").withField("seq", F.col("seq"))
         return Changes(
             report=stack(
                 rows.selectExpr(f"'{log}' AS log", "seq", "outcome", "row_id")
@@ -206,9 +208,14 @@ class _Backlog:
             replace=final | laps.replace,
             high_water=history.high_water | laps.high_water,
             receipts=all_receipts,
-            refused=_with_log_seq({CATALOG_CHANGES: refused, **laps.refused}),
+            refused={log: rows.withColumn("sent", as_sent) for log, rows in all_refused.items()},
         )
 
+    def _with_own_seq(self, by_log: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Give requests back the `seq` that they have in their log."""
+        own = self.queue.selectExpr("turn AS seq", "seq AS own_seq")
+        return {log: rows.join(own, "seq").withColumn("seq", F.col("own_seq")) for log, rows in by_log.items()}
+
     def _serve(
         self, wanted: Iterable[DataFrame], tables: Iterable[Table], guess: _Guess
     ) -> tuple[DataFrame, dict[str, int]]:
@@ -263,14 +270,7 @@ class _Backlog:
 
 def _log_by_turn(queue: DataFrame, log: str) -> DataFrame:
     requests = queue.where(f"{log} IS NOT NULL").select(f"{log}.*", "turn")
-    return requests.withColumns({"log_seq": F.col("seq"), "seq": F.col("turn")}).drop("turn")
-
-
-def _with_log_seq(by_log: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Undo `_log_by_turn` on rows that carry their request as `sent`."""
-    seq = F.col("sent.log_seq")
-    restored = {"seq": seq, "sent": F.col("sent").withField("seq", seq).dropFields("log_seq")}
-    return {log: rows.withColumns(restored) for log, rows in by_log.items()}
+    return requests.withColumn("seq", F.col("turn")).drop("turn")
 
 
 def _links(rows: DataFrame, child: Table) -> DataFrame:

@@ -1,6 +1,7 @@
 """From the raw lap feed to stored laps: convert, check, deduplicate, number and sector-check.
 
-`screen_feed` parses and checks each row once. Everything else here starts from its result.
+`screen_feed` parses each row once and tests the rules that concern it alone. `judge_feed` then adds
+the unique rule, for inserts that go row by row.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pitwall.operators.splits import SPLIT_AUDIT, invalidated_laps
 from pitwall.plans.first_come import losers
 from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.plans.numbering import number_rows
-from pitwall.schema import FEED, LAP, LAP_KEY
+from pitwall.schema import BY_SEQ, FEED, LAP, LAP_KEY
 from pitwall.sources.database import Changes
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
@@ -33,23 +34,50 @@ def screen_feed(feed: DataFrame, stored: Tables) -> DataFrame:
     return materialize(rules.with_first_fault(offers, rules.checks([LAP])))
 
 
-def new_laps(screened: DataFrame, laps: DataFrame, arrival: Sequence[str] = ("seq",)) -> DataFrame:
-    """The first passing row of each lap key that isn't stored, after the sector check."""
-    candidates = _candidates(screened)
-    firsts = _first_copies(candidates, laps, arrival).where("id_lap IS NULL")
-    kept = candidates.join(firsts.selectExpr("first_seq AS seq"), "seq", "left_semi")
-    return kept.withColumn("lap_info", checked_status())
+def judge_feed(screened: DataFrame, laps: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
+    """Refuse each passing row whose lap key is stored or came with an earlier passing row.
+
+    Such a row gets `kept_id_lap` or else `kept_seq`, for the lap that it repeats. Few keys are
+    repeated, so only those are joined back to the feed.
+    """
+    candidates = rules.passing(screened).select(*LAP_KEY, "seq", "sent.received_at")
+    stored = narrow_to_keys(laps, candidates, LAP_KEY).select(*LAP_KEY, LAP.id)
+    first = "min(seq)" if arrival == BY_SEQ else f"min_by(seq, struct({', '.join(arrival)}))"
+    repeated = (
+        stack([candidates, stored])
+        .groupBy(*LAP_KEY)
+        .agg(
+            F.count("*").alias("n_copies"),
+            F.min(LAP.id).alias("kept_id_lap"),
+            F.expr(f"if(count({LAP.id}) = 0, {first}, NULL) AS kept_seq"),
+        )
+        .where("n_copies > 1")
+    )
+    is_repeat = "rule_name IS NULL AND n_copies > 1 AND seq IS DISTINCT FROM kept_seq"
+    return screened.join(materialize(repeated), LAP_KEY, "left").withColumns(
+        {
+            "rule_name": F.expr(f"if({is_repeat}, '{rules.UNIQUE}', rule_name)"),
+            "column_name": F.expr(f"if({is_repeat}, 'lap_key', column_name)"),
+        }
+    )
+
+
+def new_laps(judged: DataFrame) -> DataFrame:
+    """The rows that pass every rule, after the sector check."""
+    laps = rules.passing(judged).select("seq", "sent.received_at", *_VALUES)
+    return laps.withColumn("lap_info", checked_status())
 
 
 def insert_laps(
-    screened: DataFrame, laps: DataFrame, high_water: int, arrival: Sequence[str] = ("seq",)
+    screened: DataFrame, laps: DataFrame, high_water: int, arrival: Sequence[str] = BY_SEQ
 ) -> Changes:
     """Insert row by row: a bad or repeated row is set aside and blocks no other.
 
     The report has the new laps with their `seq` and `received_at`.
     """
-    added, mark = number_rows(new_laps(screened, laps, arrival), arrival, LAP.id, high_water)
-    return _changes(added, _judged(screened, added), mark, report=added)
+    judged = judge_feed(screened, laps, arrival)
+    added, mark = number_rows(new_laps(judged), arrival, LAP.id, high_water)
+    return _changes(added, rules.refused(judged), mark, report=added)
 
 
 def insert_lap_batches(screened: DataFrame, laps: DataFrame, high_water: int) -> Changes:
@@ -84,86 +112,45 @@ def insert_lap_batches(screened: DataFrame, laps: DataFrame, high_water: int) ->
         )
     )
     failed = report.where("first_id_lap IS NULL").selectExpr("batch_id", "outcome AS failure")
-    judged = (
-        rows.join(failed, "batch_id", "left")
-        .join(added.selectExpr("seq", "id_lap AS row_id"), "seq", "left")
-        .withColumn("rule_name", F.expr("coalesce(rule_name, concat(failure, '_batch'))"))
-    )
-    return _changes(added, judged, mark, report)
+    reason = F.expr("coalesce(rule_name, concat(failure, '_batch'))")
+    return _changes(added, rows.join(failed, "batch_id").withColumn("rule_name", reason), mark, report)
 
 
-def rejected_laps(screened: DataFrame, laps: DataFrame) -> DataFrame:
+def rejected_laps(judged: DataFrame) -> DataFrame:
     """The refused rows as they were sent, with the rule, the column and its `raw_value`."""
     values = " ".join(f"WHEN '{f.sent_as}' THEN CAST(sent.{f.sent_as} AS STRING)" for f in LAP.fields)
-    return rules.refused(_judged(screened, new_laps(screened, laps))).selectExpr(
+    return rules.refused(judged).selectExpr(
         "sent.*", "rule_name", "column_name", f"CASE column_name {values} END AS raw_value"
     )
 
 
-def feed_quality_daily(feed: DataFrame, screened: DataFrame, laps: DataFrame) -> DataFrame:
+def feed_quality_daily(feed: DataFrame, judged: DataFrame) -> DataFrame:
     """Per day of arrival, what became of the feed. Only `n_delivered` counts redeliveries."""
     delivered = feed.groupBy(day_of("received_at").alias("feed_date")).agg(
         F.count("*").alias("n_delivered")
     )
     accepted = F.expr("rule_name IS NULL")
     late = F.expr(f"sent.received_at > date_time + INTERVAL {LATE_AFTER_HOURS} HOURS")
-    fates = (
-        _judged(screened, new_laps(screened, laps))
-        .groupBy(day_of("sent.received_at").alias("feed_date"))
-        .agg(
-            F.count_if(F.col("rule_name") != rules.UNIQUE).alias("n_invalid"),
-            F.count_if(F.col("rule_name") == rules.UNIQUE).alias("n_duplicate"),
-            F.count_if(accepted).alias("n_accepted"),
-            F.count_if(accepted & fails_split_check()).alias("n_invalidated"),
-            F.count_if(accepted & late).alias("n_late"),
-        )
+    fates = judged.groupBy(day_of("sent.received_at").alias("feed_date")).agg(
+        F.count_if(F.col("rule_name") != rules.UNIQUE).alias("n_invalid"),
+        F.count_if(F.col("rule_name") == rules.UNIQUE).alias("n_duplicate"),
+        F.count_if(accepted).alias("n_accepted"),
+        F.count_if(accepted & fails_split_check()).alias("n_invalidated"),
+        F.count_if(accepted & late).alias("n_late"),
     )
     return delivered.join(fates, "feed_date")
 
 
-def resubmission_conflicts(screened: DataFrame, laps: DataFrame) -> DataFrame:
+def resubmission_conflicts(judged: DataFrame, laps: DataFrame) -> DataFrame:
     """How each lap sent again differs from the one kept: corrections that the unique rule loses."""
     compared = [name for name in _VALUES if name not in LAP_KEY]
-    values = f"struct({', '.join(compared)}) AS kept"
-    candidates = _candidates(screened)
-    stored = narrow_to_keys(laps, candidates, LAP_KEY).withColumn("lap_info", F.rtrim("lap_info"))
-    repeated = _first_copies(candidates, laps, ["seq"]).where("id_lap IS NULL AND n_copies > 1")
-    first_sent = candidates.join(repeated.selectExpr("first_seq AS seq"), "seq", "left_semi")
-    kept = stack(
-        [
-            stored.selectExpr(*LAP_KEY, "id_lap AS kept_id_lap", values),
-            first_sent.selectExpr(*LAP_KEY, "seq AS kept_seq", values),
-        ]
-    )
+    repeats = judged.where(F.col("rule_name") == rules.UNIQUE)
+    repeats = materialize(repeats.select("seq", "kept_id_lap", "kept_seq", *_VALUES))
+    stored = narrow_to_keys(laps, repeats, LAP_KEY).withColumn("lap_info", F.rtrim("lap_info"))
+    kept = stack([stored, judged.where("seq = kept_seq")]).select(*LAP_KEY, F.struct(*compared).alias("kept"))
     changed = ", ".join(f"if({name} <=> kept.{name}, NULL, '{name}')" for name in compared)
-    return (
-        candidates.join(kept, LAP_KEY)
-        .where("seq IS DISTINCT FROM kept_seq")
-        .selectExpr("seq", "kept_id_lap", "kept_seq", f"concat_ws(',', {changed}) AS changed_columns")
-    )
-
-
-def _candidates(screened: DataFrame) -> DataFrame:
-    return rules.passing(screened).select("seq", "sent.received_at", *_VALUES)
-
-
-def _first_copies(candidates: DataFrame, laps: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Per offered lap key: `first_seq`, `n_copies`, and `id_lap` if the key is already stored."""
-    first = F.min("seq") if list(arrival) == ["seq"] else F.min_by("seq", F.struct(*arrival))
-    copies = candidates.groupBy(*LAP_KEY).agg(first.alias("first_seq"), F.count("*").alias("n_copies"))
-    stored = narrow_to_keys(laps, candidates, LAP_KEY).select(*LAP_KEY, LAP.id)
-    return copies.join(stored, LAP_KEY, "left")
-
-
-def _judged(screened: DataFrame, added: DataFrame) -> DataFrame:
-    """The screened rows with their `row_id`; one that passed but wasn't added is a repeat."""
-    row_id = LAP.id if LAP.id in added.columns else "NULL"
-    rows = screened.join(added.selectExpr("seq", f"{row_id} AS row_id", "true AS added"), "seq", "left")
-    return rows.withColumns(
-        {
-            "rule_name": F.expr(f"if(added, NULL, coalesce(rule_name, '{rules.UNIQUE}'))"),
-            "column_name": F.expr("if(added, NULL, coalesce(column_name, 'lap_key'))"),
-        }
+    return repeats.join(kept, LAP_KEY).selectExpr(
+        "seq", "kept_id_lap", "kept_seq", f"concat_ws(',', {changed}) AS changed_columns"
     )
 
 
@@ -178,11 +165,12 @@ def _duplicate_batches(candidates: DataFrame, laps: DataFrame) -> DataFrame:
     return hopeless.union(losers(claims))
 
 
-def _changes(added: DataFrame, judged: DataFrame, mark: int, report: DataFrame) -> Changes:
+def _changes(added: DataFrame, refused: DataFrame, mark: int, report: DataFrame) -> Changes:
+    receipts = stack([added.selectExpr("seq", f"{LAP.id} AS row_id"), refused.select("seq", "rule_name")])
     return Changes(
         report,
         append={LAP.name: added, SPLIT_AUDIT: invalidated_laps(added)},
         high_water={LAP.name: mark},
-        receipts={FEED: rules.with_outcome(judged)},
-        refused={FEED: rules.refused(judged)},
+        receipts={FEED: rules.with_outcome(receipts)},
+        refused={FEED: refused},
     )

@@ -48,10 +48,10 @@ def best_laps(laps: DataFrame, keys: Sequence[str], extras: Sequence[str] = ())
 def track_leaderboard(stored: Tables) -> DataFrame:
     """Every driver's best lap per track, with position, gaps and current names."""
     bests = materialize(best_laps(stored["lap"], _BOARD_ENTRY, ["id_lap", "id_car"]))
+    best = F.col("best_ms")
     board = (
         ordered_groups(bests, ["id_track"], ["best_ms", "id_driver"])
-        .add(leader_ms=group_min(F.col("best_ms")), above_ms=previous(F.col("best_ms")))
-        .rank("board_position", ["best_ms"])
+        .rank("board_position", ["best_ms"], leader_ms=group_min(best), above_ms=previous(best))
         .add(faster_ms=latest(F.expr("nullif(above_ms, best_ms)")))
     )
     return (

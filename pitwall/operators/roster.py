@@ -178,7 +178,7 @@ def registered_rows(answered: DataFrame) -> dict[str, DataFrame]:
 
 def registration_receipts(answered: DataFrame) -> DataFrame:
     outcome = f"coalesce({_driver_fault()}, '{rules.ACCEPTED}') AS outcome"
-    return answered.selectExpr("seq", "sent", outcome, "id_driver AS row_id")
+    return answered.selectExpr("seq", outcome, "id_driver AS row_id")
 
 
 def failed_steps(answered: DataFrame) -> DataFrame:

@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.laps import fails_split_check
 from pitwall.operators import rules
-from pitwall.plans.joins import as_of, split_by_keys, stack
+from pitwall.plans.joins import as_of, near_ranges, stack
 from pitwall.plans.layers import layers_beneath, top_layers
 from pitwall.plans.ordered import latest, ordered_groups, previous, row_number
 from pitwall.plans.ranges import points_in_ranges, range_totals
-from pitwall.schema import DISQUALIFIED, LAP, LAP_KEY, RULINGS, STATUSES
+from pitwall.schema import BY_ARRIVAL_TIME, BY_SEQ, DISQUALIFIED, LAP, LAP_KEY, RULINGS, STATUSES
 from pitwall.sources.database import Changes
 from pitwall.sources.scratch import materialize
 
-BY_ARRIVAL_TIME = ("received_at", "seq")
-
 _DRIVER = ["id_driver"]
 _LAP_ORDER = ("date_time", "id_lap")
 _INSTANT = "INTERVAL 1 MICROSECOND"
@@ -46,7 +44,7 @@ def read_rulings(log: DataFrame) -> DataFrame:
     )
 
 
-def periods_in_force(rulings: DataFrame, precedence: Sequence[str] = ("seq",)) -> DataFrame:
+def periods_in_force(rulings: DataFrame, precedence: Sequence[str] = BY_SEQ) -> DataFrame:
     """Per driver, disjoint periods from `start` until `stop` with the deciding `layer`."""
     return materialize(top_layers(_layers(rulings, precedence), _DRIVER))
 
@@ -58,7 +56,10 @@ def with_ruling(laps: DataFrame, periods: DataFrame) -> DataFrame:
     )
     # Where one period follows another at once, the start overrides the stop.
     history = history.groupBy("id_driver", "date_time").agg(F.expr("struct(max(layer) AS layer) AS ruling"))
-    concerned, others = split_by_keys(laps, periods, _DRIVER)
+    ranges = periods.withColumnsRenamed({"start": "start_time", "stop": "end_time"})
+    concerned, others = laps, laps.limit(0)
+    if (is_near := near_ranges(laps, ranges, _DRIVER, "date_time")) is not None:
+        concerned, others = materialize(laps.where(is_near)), laps.where(~is_near)
     ruled = as_of(concerned, history, _DRIVER, "date_time", "ruling", identity="id_lap")
     return stack([ruled.withColumn("ruling", F.col("ruling.layer")), others])
 
@@ -159,13 +160,13 @@ def lap_status_history(laps: DataFrame, log: DataFrame) -> DataFrame:
     So rulings that repeat each other cost nothing, however many laps they cover.
     """
     stretches = (
-        layers_beneath(_layers(read_rulings(log), ["seq"]), _DRIVER)
+        layers_beneath(_layers(read_rulings(log), BY_SEQ), _DRIVER)
         .where("beneath IS NULL OR beneath.code IS DISTINCT FROM layer.code")
         .selectExpr("id_driver", "start AS start_time", f"stop - {_INSTANT} AS end_time", "layer", "beneath")
     )
-    points = laps.select(*_DRIVER, *_LAP_ORDER, "lap_info", fails_split_check().alias("bad_splits"))
+    points = laps.withColumn("bad_splits", fails_split_check())
     changes = (
-        points_in_ranges(points, materialize(stretches), _DRIVER, _LAP_ORDER, {})
+        points_in_ranges(points, materialize(stretches), _DRIVER, _LAP_ORDER, {}, ["lap_info", "bad_splits"])
         .selectExpr(
             "id_lap",
             "layer.seq AS ruling_seq",

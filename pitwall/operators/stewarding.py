@@ -9,6 +9,7 @@ from pitwall.functions.laps import clean_time, is_clean, started_at
 from pitwall.plans.joins import pair_up
 from pitwall.plans.ordered import exact_median, ordered_groups, row_number, running_sum
 from pitwall.schema import COMBINATION
+from pitwall.session import shuffle_partitions
 from pitwall.sources.scratch import materialize
 
 
@@ -90,12 +91,15 @@ def similar_driver_names(drivers: DataFrame) -> DataFrame:
     name = "trim(regexp_replace(lower(driver_name), ' +', ' '))"
     named = materialize(drivers.selectExpr("id_driver", f"{name} AS name"))
     patterns = (
-        named.selectExpr("name", "explode(sequence(0, length(name))) AS blank")
+        named.select("name")
+        .distinct()
+        .repartition(shuffle_partitions(drivers.sparkSession))
+        .selectExpr("name", "explode(sequence(0, length(name))) AS blank")
         .selectExpr("name", "blank", "explode(if(blank < length(name), array(0, 1), array(0))) AS fill")
         .selectExpr("name", "xxhash64(blank, left(name, blank), substr(name, blank + fill + 1)) AS pattern")
     )
-    shared = patterns.groupBy("pattern").agg(F.expr("min(xxhash64(name)) < max(xxhash64(name)) AS shared"))
-    meeting = patterns.join(materialize(shared.where("shared")), "pattern", "left_semi").distinct()
+    shared = patterns.groupBy("pattern").count().where("count > 1")
+    meeting = patterns.join(materialize(shared), "pattern", "left_semi")
     close = (
         pair_up(materialize(meeting), ["pattern"], "name")
         .where("levenshtein(first, second, 1) = 1")

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.plans.ordered import group_size, ordered_groups, previous, row_number
-from pitwall.session import BROADCAST_KEYS
+from pitwall.session import BROADCAST_KEYS, shuffle_partitions
 from pitwall.sources.scratch import materialize
 
 _TILE_ROWS = 256
+_MOST_HOURS_LISTED = 48
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -20,26 +21,45 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
-def split_by_keys(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Split a big table, without a shuffle, into rows that may match `wanted` and rows that can't.
+def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows of a big table whose keys aren't in `wanted`, if that can be done without a shuffle.
 
-    Digests of the wanted keys are broadcast if they are few enough; otherwise every row may
-    match. This only saves work: the caller still has to compare the keys.
+    Digests of the wanted keys are broadcast if they are few enough; otherwise all rows stay. This
+    only saves work: the caller still has to compare the keys.
     """
-    if wanted.count() > BROADCAST_KEYS.of(rows.sparkSession):
-        return rows, rows.limit(0)
-    types = dict(rows.dtypes)
-    alike = [F.col(key).cast(types[key]) for key in keys]
-    digests = F.broadcast(wanted.select(F.xxhash64(*alike).alias("_wanted")))
-    matches = F.xxhash64(*keys) == F.col("_wanted")
-    return rows.join(digests, matches, "left_semi"), rows.join(digests, matches, "left_anti")
+    digests = _broadcast_if_few(_keys_like(wanted, rows, keys).select(F.xxhash64(*keys)))
+    return rows if digests is None else rows.where(F.xxhash64(*keys).isin(digests))
 
 
-def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that may match `wanted`; see `split_by_keys`."""
-    return split_by_keys(rows, wanted, keys)[0]
+def near_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str) -> Column | None:
+    """A condition, needing no shuffle, that holds for each point in a range with its keys.
+
+    It also holds for other points in the same hours, and for all points of a key that has a long
+    range. Gives None if the ranges, from `start_time` to `end_time`, are too many to broadcast.
+    """
+
+    def hour(instant: str) -> str:
+        return f"CAST({instant} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT) DIV 3600"
+
+    first, last = hour("start_time"), hour("end_time")
+    hours = f"if({last} - {first} < {_MOST_HOURS_LISTED}, sequence({first}, {last}), array(NULL))"
+    listed = _keys_like(ranges, points, keys).where("start_time <= end_time")
+    listed = listed.selectExpr(*keys, f"explode({hours}) AS _hour")
+    # A null adds nothing to a digest, so a long range is listed under its keys alone.
+    digests = _broadcast_if_few(listed.select(F.xxhash64(*keys, "_hour")))
+    if digests is None:
+        return None
+    return F.xxhash64(*keys).isin(digests) | F.xxhash64(*keys, F.expr(hour(at))).isin(digests)
+
+
+def _keys_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal values only have equal digests if they have the same type."""
+    types = dict(model.dtypes)
+    return rows.withColumns({key: F.col(key).cast(types[key]) for key in keys})
+
+
+def _broadcast_if_few(digests: DataFrame) -> DataFrame | None:
+    return F.broadcast(digests) if digests.count() <= BROADCAST_KEYS.of(digests.sparkSession) else None
 
 
 def as_of(
@@ -84,5 +104,7 @@ def pair_up(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     seconds = tiled.selectExpr(
         *keys, f"{member} AS second", "explode(sequence(0L, _tile)) AS _row", "_tile AS _col"
     )
-    pairs = firsts.join(seconds, [*keys, "_row", "_col"]).where("first < second")
-    return pairs.drop("_row", "_col")
+    # Few bytes can make many pairs, so Spark must not pick the number of tasks by size.
+    tile, tasks = [*keys, "_row", "_col"], shuffle_partitions(rows.sparkSession)
+    pairs = firsts.repartition(tasks, *tile).join(seconds.repartition(tasks, *tile), tile)
+    return pairs.where("first < second").drop("_row", "_col")

@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pitwall.session import SLICE_ROWS
+from pitwall.session import SLICE_ROWS, shuffle_partitions
 from pitwall.sources.scratch import materialize
 
-_SLICE = "_slice"
+_SLICE, _OVERSIZED = "_slice", "_oversized"
 _SMALLEST_SLICE = 100_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
@@ -172,18 +172,22 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE) if self.sliced else self._rows
+        return self._rows.drop(_SLICE, _OVERSIZED) if self.sliced else self._rows
 
     def add(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
-        frames = _Frames([*self._keys, _SLICE] if self.sliced else self._keys, self._order)
+        # With the flag among the keys, a later digest reads only the oversized groups again.
+        frames = _Frames([*self._keys, _OVERSIZED, _SLICE] if self.sliced else self._keys, self._order)
         rows = self._rows.withColumns({name: m.local(frames) for name, m in measures.items()})
         return replace(self, _rows=self._carry_over(rows, measures) if self.sliced else rows)
 
-    def rank(self, name: str, by: Sequence[str]) -> OrderedGroups:
-        """Add the rank by the leading order columns `by`: ties share it and leave gaps."""
+    def rank(self, name: str, by: Sequence[str], **measures: Measure) -> OrderedGroups:
+        """Add the rank by the leading order columns `by`, and any other measures.
+
+        Ties share a rank and leave gaps. Even a tie may be cut into slices.
+        """
         score = F.struct(*by)
-        placed = self.add(_place=row_number(), _score_above=previous(score))
+        placed = self.add(_place=row_number(), _score_above=previous(score), **measures)
         leads_tie = ~score.eqNullSafe(F.col("_score_above"))
         ranked = placed.add(**{name: latest(F.when(leads_tie, F.col("_place")))})
         return replace(ranked, _rows=ranked._rows.drop("_place", "_score_above"))
@@ -191,7 +195,7 @@ class OrderedGroups:
     def _carry_over(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         sort_key, slice_key = F.struct(*self._order), F.struct(*self._keys, _SLICE)
         digests = (
-            self._rows.where(F.col(_SLICE).isNotNull())
+            self._rows.where(_OVERSIZED)
             .groupBy(*self._keys, _SLICE)
             .agg(*(m.digest(sort_key).alias(name) for name, m in measures.items()))
         )
@@ -209,51 +213,42 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Rows equal in all of `order` stay in one slice, so end it with a column that tells rows apart.
     """
-    slice_number = _slice_number(rows, keys, order)
-    if slice_number is None:
+    group = f"xxhash64({', '.join(keys)})"
+    point = F.struct(F.expr(group).alias("_group"), *order).alias("_point")
+    points = rows.select(point)
+    cuts = _choose_cuts(points)
+    if not cuts:
         return OrderedGroups(rows, keys, order, sliced=False)
-    return OrderedGroups(rows.withColumn(_SLICE, slice_number), keys, order, sliced=True)
-
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along each oversized group and is null in the others."""
-    spark, total = rows.sparkSession, rows.count()
-    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slice_rows = SLICE_ROWS.of(spark) or max(_SMALLEST_SLICE, total // slices)
+    oversized = ", ".join(f"{digest}L" for digest in {digest for digest, _ in cuts})
+    listed = F.lit(f"[{','.join(cut for _, cut in cuts)}]")
+    ascending = F.sort_array(F.from_json(listed, ArrayType(points.schema[0].dataType), _JSON_OPTIONS))
+    rows = rows.select("*", point, F.expr(f"{group} IN ({oversized}) AS {_OVERSIZED}"), F.lit(0).alias(_SLICE))
+    # A row's slice is the number of cuts up to it, which a binary search finds bit by bit.
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.col(_SLICE) + (1 << bit)
+        reached = F.col(_OVERSIZED) & (F.try_element_at(ascending, further) <= F.col("_point"))
+        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+    return OrderedGroups(rows.drop("_point"), keys, order, sliced=True)
+
+
+def _choose_cuts(points: DataFrame) -> list[tuple[int, str]]:
+    """Where to cut the oversized groups: the digest of the group, and the point as JSON."""
+    spark, total = points.sparkSession, points.count()
+    fair_share = total // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
+    slice_rows = SLICE_ROWS.of(spark) or max(_SMALLEST_SLICE, fair_share)
     if total <= slice_rows:
-        return None
-
+        return []
     # The sample holds a fixed number of rows per slice, however large the input is.
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    group = f"xxhash64({', '.join(keys)})"
-    point = F.struct(F.expr(group).alias("_group"), *order)
-    sample = rows.sample(fraction=stride / slice_rows, seed=0).select(point.alias("point"))
-    cuts = (
-        sample.groupBy("point._group")
-        .agg(F.sort_array(F.collect_list("point")).alias("points"))
+    return (
+        points.sample(fraction=stride / slice_rows, seed=0)
+        .groupBy("_point._group")
+        .agg(F.sort_array(F.collect_list("_point")).alias("points"))
         .selectExpr(f"explode(filter(points, (point, i) -> i > 0 AND i % {stride} = 0)) AS cut")
         .select("cut._group", F.to_json("cut", _JSON_OPTIONS))
         .collect()
     )
-    if not cuts:
-        return None
-
-    oversized = ", ".join(f"{digest}L" for digest in {digest for digest, _ in cuts})
-    listed = F.lit(f"[{','.join(cut for _, cut in cuts)}]")
-    points = F.from_json(listed, ArrayType(sample.schema["point"].dataType), _JSON_OPTIONS)
-    passed = _count_at_most(F.sort_array(points), len(cuts), point)
-    return F.when(F.expr(f"{group} IN ({oversized})"), passed)
-
-
-def _count_at_most(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        reached = F.try_element_at(ascending, count + step) <= value
-        return F.when(reached, count + step).otherwise(count)
-
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -123,8 +123,7 @@ LEFT JOIN sent_values USING (seq, column_name)"""
 def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how much of the feed was invalid, repeated, accepted, disqualified or late."""
     data = open_tables(spark, data_dir)
-    feed = data["lap_feed"]
-    return intake.feed_quality_daily(feed, intake.screen_feed(feed, data), data["lap"])
+    return intake.feed_quality_daily(data["lap_feed"], jobs.judge_feed(data, data["lap_feed"]))
 
 
 FEED_QUALITY_DAILY_SQL = f"""
@@ -143,7 +142,7 @@ JOIN (SELECT received_at::DATE AS feed_date,
 def resubmission_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lap that was sent again, and the columns in which it differs from the one kept."""
     data = open_tables(spark, data_dir)
-    return intake.resubmission_conflicts(intake.screen_feed(data["lap_feed"], data), data["lap"])
+    return intake.resubmission_conflicts(jobs.judge_feed(data, data["lap_feed"]), data["lap"])
 
 
 _DIFFERENCES = ", ".join(

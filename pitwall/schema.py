@@ -172,6 +172,9 @@ TABLES = {table.name: table for table in (*CATALOG, LAP)}
 
 FEED, RULINGS, CATALOG_CHANGES, LOOKUPS = "lap_feed", "lap_ruling", "catalog_change", "lookup_call"
 
+# The orders in which requests can be served: within one log, or across several.
+BY_SEQ, BY_ARRIVAL_TIME = ("seq",), ("received_at", "seq")
+
 # In every log, `seq` gives the order of arrival; rows with equal `seq` are redeliveries.
 LOGS = {
     FEED: """

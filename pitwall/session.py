@@ -38,6 +38,10 @@ _DEFAULTS = {
 }
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits these jobs. Any other session, in any time zone, works too."""
     builder = SparkSession.builder.appName("pitwall").config(map={**_DEFAULTS, **(conf or {})})

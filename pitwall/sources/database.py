@@ -65,11 +65,12 @@ class Database:
 
     @classmethod
     def attach(cls, spark: SparkSession, source_dir: str, database_dir: str) -> Database:
-        """Start a database on top of a source folder without copying it.
+        """Start a database on top of a source folder, or another database, without copying it.
 
         Only changes are written to `database_dir`. The source must stay as it is from then on.
         """
-        state = {_MARKS: {}, _SOURCE: dict.fromkeys(TABLES, Folder(spark, source_dir).uri)}
+        marks = Store(spark, source_dir).state.get(_MARKS, {})
+        state = {_MARKS: marks, _SOURCE: dict.fromkeys(TABLES, Folder(spark, source_dir).uri)}
         Store(spark, database_dir).commit({}, state, start_over=True)
         return cls(spark, database_dir)
 

@@ -65,5 +65,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a DataFrame that reads the written result."""
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    # Dictionaries would double the cost of writing a table that is read only a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

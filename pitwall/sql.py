@@ -27,18 +27,20 @@ from pitwall.sources.tables import Tables
 _MINUTE_US = 60_000_000
 _DAY_US = 1440 * _MINUTE_US
 
-# Lap times per day, per minute and per instant, each filed under the next coarser unit. A range is
-# whole days, then whole minutes of its first and last day, then instants of its first and last
-# minute. So a call reads a bounded number of rows, however many laps the driver has.
+# Lap times per lap, per minute and per day, each filed under the next coarser unit. A range is
+# whole days, then whole minutes of its first and last day, then the laps of its first and last
+# minute. So a call never meets the other laps of its driver, however many they are.
 _LAP_TIME_TOTALS = f"""
-    SELECT id_driver, rtrim(track_name) AS track_name, unit, filed_under, position,
-           sum(laptime_ms) AS total_ms
-    FROM (SELECT *, {since_epoch_sql("date_time", 1_000_000)} AS us FROM lap JOIN track USING (id_track))
-    LATERAL VIEW stack(3,
-        {_DAY_US}L, 0L, us DIV {_DAY_US},
-        {_MINUTE_US}L, us DIV {_DAY_US}, us DIV {_MINUTE_US},
-        1L, us DIV {_MINUTE_US}, us) AS unit, filed_under, position
-    GROUP BY ALL"""
+    WITH timed AS (SELECT *, {since_epoch_sql("date_time", 1_000_000)} AS us FROM lap)
+    SELECT id_driver, id_track, 1L AS unit, us DIV {_MINUTE_US} AS filed_under, us AS position,
+        laptime_ms AS total_ms
+    FROM timed
+    UNION ALL
+    SELECT id_driver, id_track, {_MINUTE_US}L, us DIV {_DAY_US}, us DIV {_MINUTE_US}, sum(laptime_ms)
+    FROM timed GROUP BY ALL
+    UNION ALL
+    SELECT id_driver, id_track, {_DAY_US}L, 0L, us DIV {_DAY_US}, sum(laptime_ms)
+    FROM timed GROUP BY ALL"""
 
 
 def _race_length() -> str:
@@ -56,13 +58,14 @@ def _race_length() -> str:
         COMMENT 'Total lap time of a driver on a track in a range of time, or null without laps'
         RETURN clock_reading((
             SELECT sum(totals.total_ms)
-            FROM (SELECT driver, track, inline(array_distinct(array({", ".join(parts)})))
+            FROM (SELECT driver, name, inline(array_distinct(array({", ".join(parts)})))
                   FROM (SELECT race_length.id_driver AS driver,
-                               rtrim(race_length.track_name) AS track,
+                               rtrim(race_length.track_name) AS name,
                                {since_epoch_sql("start_time", 1_000_000)} AS from_us,
                                {since_epoch_sql("end_time", 1_000_000)} AS to_us)) AS parts
+            JOIN track ON rtrim(track.track_name) = parts.name
             JOIN lap_time_totals AS totals
-              ON totals.id_driver = driver AND totals.track_name = track
+              ON totals.id_driver = parts.driver AND totals.id_track = track.id_track
              AND totals.unit = parts.unit AND totals.filed_under = parts.filed_under
             WHERE totals.position BETWEEN parts.first AND parts.last))"""
 

@@ -18,7 +18,7 @@ from pitwall.operators.leaderboards import best_laps
 from pitwall.operators.pace import SESSION_PAUSE_S
 from pitwall.operators.rulings import periods_in_force, read_rulings, with_ruling
 from pitwall.operators.timing import DRIVER_ON_TRACK
-from pitwall.plans.joins import narrow_to_keys, stack
+from pitwall.plans.joins import narrow_to_keys, near_ranges, stack
 from pitwall.plans.ordered import min_before, ordered_groups
 from pitwall.plans.spans import cell_spans, join_spans
 from pitwall.schema import LAP, RULINGS
@@ -163,17 +163,12 @@ def ruled_statuses(runner: Runner, laps_dir: str, rulings_dir: str, output_dir:
 def _apply_rulings(arrivals: DataFrame, store: Store) -> dict[str, Write]:
     laps = arrivals.where("lap IS NOT NULL").select("lap.*")
     rulings = arrivals.where("ruling IS NOT NULL").select("ruling.*")
-    reach = rulings.groupBy("id_driver").agg(
-        F.min("start_time").alias("reach_from"), F.max("end_time").alias("reach_to")
-    )
-    reopened = (
-        narrow_to_keys(store.get(_LAPS_SEEN, laps), rulings, ["id_driver"])
-        .join(reach, "id_driver")
-        .where("date_time BETWEEN reach_from AND reach_to")
-        .selectExpr(*laps.columns, "false AS is_new")
-    )
+    seen = store.get(_LAPS_SEEN, laps).withColumn("is_new", F.lit(False))
+    is_near = near_ranges(seen, rulings, ["id_driver"], "date_time")
+    reopened = seen if is_near is None else seen.where(is_near)
     open_laps = materialize(reopened.union(laps.withColumn("is_new", F.lit(True))))
-    known = stack([rulings, narrow_to_keys(store.get(_RULINGS_SEEN, rulings), open_laps, ["id_driver"])])
+    drivers = open_laps.select("id_driver").distinct()
+    known = rulings.union(narrow_to_keys(store.get(_RULINGS_SEEN, rulings), drivers, ["id_driver"]))
     decided = with_ruling(open_laps, periods_in_force(read_rulings(known))).selectExpr(
         "id_lap", "is_new", "ruling.seq AS ruling_seq", "ruling.code AS lap_info"
     )
