@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 MS_PER_DAY = 86_400_000
 
 
-def since_epoch_sql(instant: str, per_second: int) -> str:
-    """Whole fractions of a second since 1970, rounded down."""
-    seconds = f"CAST({instant} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS DECIMAL(18, 6))"
-    return f"CAST(floor({seconds} * {per_second}) AS BIGINT)"
+def _since_epoch_sql(instant: str) -> str:
+    return f"{instant} - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def clock_cell_sql(instant: str, seconds: int) -> str:
+    """Numbers stretches of time of the given length, so that later instants never get a lower one."""
+    return f"(CAST({_since_epoch_sql(instant)} AS BIGINT) DIV {seconds})"
 
 
 def millis_between_sql(later: str, earlier: str) -> str:
-    return f"({since_epoch_sql(later, 1000)} - {since_epoch_sql(earlier, 1000)})"
+    def millis(instant: str) -> str:
+        return f"CAST(floor(CAST({_since_epoch_sql(instant)} AS DECIMAL(18, 6)) * 1000) AS BIGINT)"
+
+    return f"({millis(later)} - {millis(earlier)})"
 
 
 def millis_between(later: str, earlier: str) -> Column:

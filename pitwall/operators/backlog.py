@@ -159,16 +159,12 @@ class _Backlog:
 
     def next_guess(self, history: _History) -> _Guess:
         """A row goes at its first chance: a delete, or a driver's removal, while nothing holds it."""
-        chances = self.deletes.selectExpr(*ROW, "seq", "0 AS holds", "true AS is_chance")
+        in_time = self.deletes.join(history.lives, ROW).where("born < seq")
+        chances = in_time.selectExpr(*ROW, "seq", "0 AS holds", "true AS is_chance")
         events = materialize(stack([chances, self._link_events(history), self._lap_events(history)]))
         counted = ordered_groups(events, ROW, ["seq", "holds"]).add(n_held=running_sum(F.col("holds")))
-        removals = (
-            counted.rows.where("is_chance AND n_held = 0")
-            .join(history.lives, ROW)
-            .where("born < seq")
-            .groupBy(*ROW, "name", "flag")
-            .agg(F.min("seq").alias("seq"))
-        )
+        unheld = counted.rows.where("is_chance AND n_held = 0")
+        removals = unheld.groupBy(*ROW).agg(F.min("seq").alias("seq")).join(history.lives, ROW)
         updated = history.versions.selectExpr(f"id_source AS {ENGINE.id}")
         engines = _new_engines(history).join(updated, ENGINE.id, "left_semi")
         return _Guess(materialize(removals.select(*_REMOVAL)), materialize(engines))

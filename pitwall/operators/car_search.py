@@ -17,11 +17,10 @@ from pitwall.plans.ordered import ordered_groups, row_number
 from pitwall.sources.scratch import materialize
 
 SPECIFICATION = ["engine_type", "turbo", "drivetrain", "displacement"]
-CODES = ["engine_type", "drivetrain"]
 # The bounds of a search that leaves them out.
 DEFAULT_BOUNDS = {"min_weight": 0, "max_weight": 100000, "min_bhp": 0, "max_bhp": 30000}
-WITHIN_BOUNDS = "curb_weight BETWEEN min_weight AND max_weight AND bhp BETWEEN min_bhp AND max_bhp"
 
+_CODES = ["engine_type", "drivetrain"]
 _SEARCH = [*SPECIFICATION, *DEFAULT_BOUNDS]
 _CELL = [*SPECIFICATION, "weight_band", "bhp_band"]
 _BAND_KG, _BAND_BHP = 64, 32
@@ -47,16 +46,18 @@ def car_specifications(cars: DataFrame, engines: DataFrame) -> DataFrame:
     return _trim_codes(cars.join(engines, "id_engine"))
 
 
+def meets_search_sql(search: str) -> str:
+    """Whether a row of `car_specifications` meets the search whose arguments are `<search>.<name>`."""
+    wanted = {name: f"{search}.{name}" for name in SPECIFICATION}
+    wanted |= {name: f"rtrim({wanted[name]})" for name in _CODES}
+    return " AND ".join([*(f"{name} = {value}" for name, value in wanted.items()), _within(f"{search}.")])
+
+
 def filter_cars(cars: DataFrame, engines: DataFrame, search: CarSearch) -> DataFrame:
     """The ids of the cars that meet one search."""
-    wanted = {
-        name: F.lit(value.rstrip(" ") if isinstance(value, str) else value)
-        for name, value in asdict(search).items()
-    }
-    matches = car_specifications(cars, engines)
-    for name in SPECIFICATION:
-        matches = matches.where(F.col(name) == wanted.pop(name))
-    return matches.withColumns(wanted).where(WITHIN_BOUNDS).select("id_car")
+    wanted = F.struct(*(F.lit(value).alias(name) for name, value in asdict(search).items()))
+    candidates = car_specifications(cars, engines).withColumn("wanted", wanted)
+    return candidates.where(meets_search_sql("wanted")).select("id_car")
 
 
 def answer_car_searches(calls: DataFrame, cars: DataFrame, engines: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def answer_car_searches(calls: DataFrame, cars: DataFrame, engines: DataFrame) -
         _cells_touched(_searches(calls), cells)
         .withColumn("shard", F.expr("explode(sequence(0L, last_shard))"))
         .join(filed, [*_CELL, "shard"])
-        .where(WITHIN_BOUNDS)
+        .where(_within())
         .select("seq", "id_car")
     )
 
@@ -95,7 +96,7 @@ def class_leaderboards(
         _cells_touched(searches.select(*_SEARCH).distinct(), _cells(contenders))
         .withColumn("whole_cell", F.expr(whole_cell))
         .join(offered, [*_CELL, "whole_cell"])
-        .where(WITHIN_BOUNDS)
+        .where(_within())
     )
     leader_ms = F.min("best_ms").over(Window.partitionBy(*_SEARCH, "id_track"))
     boards = _leaders(members, _SEARCH, places).withColumn("gap_ms", F.col("best_ms") - leader_ms)
@@ -104,13 +105,18 @@ def class_leaderboards(
     )
 
 
+def _within(prefix: str = "") -> str:
+    bounded = {"curb_weight": "weight", "bhp": "bhp"}
+    return " AND ".join(f"{c} BETWEEN {prefix}min_{b} AND {prefix}max_{b}" for c, b in bounded.items())
+
+
 def _searches(calls: DataFrame) -> DataFrame:
     searches = calls.where("kind = 'car_search'").dropna(subset=SPECIFICATION).fillna(DEFAULT_BOUNDS)
     return _trim_codes(searches).select("seq", *_SEARCH).distinct()
 
 
 def _trim_codes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.rtrim(name) for name in CODES})
+    return rows.withColumns({name: F.rtrim(name) for name in _CODES})
 
 
 def _filed_cars(cars: DataFrame, engines: DataFrame) -> DataFrame:

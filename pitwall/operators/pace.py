@@ -31,7 +31,7 @@ def driving_sessions(laps: DataFrame) -> DataFrame:
         "best_ms",
         "if(best_ms IS NULL, 0, 1) AS n_clean",
         "best_ms AS clean_ms",
-        "CAST(best_ms * best_ms AS DECIMAL(18, 0)) AS squares",
+        "CAST(best_ms AS DECIMAL(14, 0)) * CAST(best_ms AS DECIMAL(14, 0)) AS squares",
     )
     sums = dict.fromkeys(["n_laps", "total_ms", "n_clean", "clean_ms", "squares"], F.sum)
     sessions = sessionize(events, COMBINATION, SESSION_PAUSE_S, {**sums, "best_ms": F.min})

@@ -80,6 +80,6 @@ def _settle_in_order(claims: DataFrame) -> DataFrame:
                     taken.update(wanted)
             yield batch.select(["contender"]).append_column("wins", pa.array(wins, pa.bool_()))
 
-    queue = claims.coalesce(1).groupBy("contender").agg(F.collect_list("claim").alias("claims"))
+    queue = claims.repartition(1).groupBy("contender").agg(F.collect_list("claim").alias("claims"))
     schema = queue.selectExpr("contender", "true AS wins").schema
     return queue.coalesce(1).sortWithinPartitions("contender").mapInArrow(settle, schema)

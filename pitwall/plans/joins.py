@@ -8,7 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.clock import clock_cell_sql
 from pitwall.plans.ordered import group_size, ordered_groups, previous, row_number
+from pitwall.plans.sizes import is_small
 from pitwall.session import BROADCAST_KEYS, shuffle_partitions
 from pitwall.sources.scratch import materialize
 
@@ -27,7 +29,7 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
     Digests of the wanted keys are broadcast if they are few enough; otherwise all rows stay. This
     only saves work: the caller still has to compare the keys.
     """
-    digests = _broadcast_if_few(_keys_like(wanted, rows, keys).select(F.xxhash64(*keys)))
+    digests = _broadcast_if_useful(_keys_like(wanted, rows, keys).select(F.xxhash64(*keys)), rows)
     return rows if digests is None else rows.where(F.xxhash64(*keys).isin(digests))
 
 
@@ -35,21 +37,18 @@ def near_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: s
     """A condition, needing no shuffle, that holds for each point in a range with its keys.
 
     It also holds for other points in the same hours, and for all points of a key that has a long
-    range. Gives None if the ranges, from `start_time` to `end_time`, are too many to broadcast.
+    range. Ranges last from `start_time` to `end_time`. Gives None if they are too many to broadcast,
+    or the points too few to bother.
     """
-
-    def hour(instant: str) -> str:
-        return f"CAST({instant} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS BIGINT) DIV 3600"
-
-    first, last = hour("start_time"), hour("end_time")
+    first, last, own = (clock_cell_sql(instant, 3600) for instant in ("start_time", "end_time", at))
     hours = f"if({last} - {first} < {_MOST_HOURS_LISTED}, sequence({first}, {last}), array(NULL))"
     listed = _keys_like(ranges, points, keys).where("start_time <= end_time")
     listed = listed.selectExpr(*keys, f"explode({hours}) AS _hour")
     # A null adds nothing to a digest, so a long range is listed under its keys alone.
-    digests = _broadcast_if_few(listed.select(F.xxhash64(*keys, "_hour")))
+    digests = _broadcast_if_useful(listed.select(F.xxhash64(*keys, "_hour")), points)
     if digests is None:
         return None
-    return F.xxhash64(*keys).isin(digests) | F.xxhash64(*keys, F.expr(hour(at))).isin(digests)
+    return F.xxhash64(*keys).isin(digests) | F.xxhash64(*keys, F.expr(own)).isin(digests)
 
 
 def _keys_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,8 +57,10 @@ def _keys_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.withColumns({key: F.col(key).cast(types[key]) for key in keys})
 
 
-def _broadcast_if_few(digests: DataFrame) -> DataFrame | None:
-    return F.broadcast(digests) if digests.count() <= BROADCAST_KEYS.of(digests.sparkSession) else None
+def _broadcast_if_useful(digests: DataFrame, to_filter: DataFrame) -> DataFrame | None:
+    if is_small(to_filter) or digests.count() > BROADCAST_KEYS.of(digests.sparkSession):
+        return None
+    return F.broadcast(digests)
 
 
 def as_of(

@@ -26,7 +26,7 @@ def top_layers(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     edges = _numbered_edges(layers, keys)
     tops = _blocks_covered(edges, keys).groupBy(*keys, *_BLOCK).agg(F.max("layer").alias("layer"))
     slots = _blocks_around(edges.where("start < stop").drop("layer"), "slot")
-    covered = slots.join(tops, [*keys, *_BLOCK])
+    covered = slots.join(materialize(tops), [*keys, *_BLOCK])
     return covered.groupBy(*keys, "start", "stop").agg(F.max("layer").alias("layer"))
 
 

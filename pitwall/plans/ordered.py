@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from pitwall.plans.sizes import is_small
 from pitwall.session import SLICE_ROWS, shuffle_partitions
 from pitwall.sources.scratch import materialize
 
@@ -216,7 +217,7 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     group = f"xxhash64({', '.join(keys)})"
     point = F.struct(F.expr(group).alias("_group"), *order).alias("_point")
     points = rows.select(point)
-    cuts = _choose_cuts(points)
+    cuts = [] if is_small(rows) else _choose_cuts(points)
     if not cuts:
         return OrderedGroups(rows, keys, order, sliced=False)
 

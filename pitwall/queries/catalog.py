@@ -129,7 +129,8 @@ WITH RECURSIVE parents AS (
     FROM car_engine e JOIN car_engine p
         ON p.engine_signature = e.engine_signature[:-30] AND p.id_engine < e.id_engine
     WHERE regexp_matches(e.engine_signature,
-        ' MODIFIED [A-Z][a-z][a-z] [ \d]\d \d{4} [ \d]\d:\d\d[AP]M$')
+        ' MODIFIED (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)'
+        || ' [ 123]\d \d{4} [ 1]\d:[0-5]\d[AP]M$')
     GROUP BY ALL),
 lines AS (
     SELECT id_engine, NULL::BIGINT AS id_parent, id_engine AS id_root, 0 AS depth, bhp AS root_bhp

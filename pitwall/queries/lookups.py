@@ -130,7 +130,7 @@ FROM (SELECT seq, sum(n) AS n_all, sum(if(code = rtrim(drivetrain, ' '), n, 0))
 
 def sql_filter_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car search called from SQL: with default bounds, with given ones, and with nulls."""
-    sql.register(spark, open_tables(spark, data_dir))
+    sql.register_car_search(spark, open_tables(spark, data_dir))
     calls = {
         "defaults": "'V8', true, 'RWD', 4000",
         "light": "'V8', true, 'RWD', 4000, max_weight => 1310",

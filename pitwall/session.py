@@ -19,10 +19,12 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+# Inputs below this size are neither sliced nor narrowed before a shuffle.
+SMALL_BYTES = Setting("spark.pitwall.smallBytes", 8 * 2**20)
 # Rows of one group that a window task may hold; 0 derives it from the size of the input.
 SLICE_ROWS = Setting("spark.pitwall.sliceRows", 0)
 # Most 8-byte key digests that are broadcast to keep a big table out of a shuffle.
-BROADCAST_KEYS = Setting("spark.pitwall.broadcastKeys", 4_000_000)
+BROADCAST_KEYS = Setting("spark.pitwall.broadcastKeys", 2_000_000)
 # Most conflicting claims to unique keys that one task settles in arrival order.
 SERIAL_CLAIMS = Setting("spark.pitwall.serialClaims", 500_000)
 # Most entrants of one race whose duels are summed term by term.
@@ -33,6 +35,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A write job compiles more than the default 100 classes, and a stream needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -114,7 +114,7 @@ class Database:
             return requests
         first, last = requests.agg(F.min("seq"), F.max("seq")).first()
         handled = self.store[receipts_of(log)].where(F.col("seq").between(first, last))
-        return requests.join(handled, "seq", "left_anti")
+        return requests.distinct().join(handled, "seq", "left_anti")
 
     def apply(self, changes: Changes) -> DataFrame:
         """Commit everything that a write operator worked out, or nothing. Returns its report."""

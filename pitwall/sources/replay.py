@@ -19,12 +19,16 @@ def deliver(rows: DataFrame, order: str, deliveries: int = 3) -> Iterator[str]:
     Yields the inbox after each portion has arrived. A portion is a folder of many files, and it
     appears at once, so a stream never sees a later row before an earlier one.
     """
-    shares = [step / deliveries for step in range(1, deliveries)]
-    cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
-    portion = sum(((F.col(order) > cut).cast("int") for cut in cuts or []), F.lit(0))
-
+    shares = [step / deliveries for step in range(1, deliveries + 1)]
+    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0]
     folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "replay"))
-    rows.withColumn(_DELIVERY, portion).write.partitionBy(_DELIVERY).parquet(f"{folder.uri}/staged")
+    if ends is None:
+        # An empty file still starts a micro-batch, in which the stream creates its tables.
+        rows.write.parquet(f"{folder.uri}/staged/{_DELIVERY}=0")
+    else:
+        portion = sum(((F.col(order) > end).cast("int") for end in ends[:-1]), F.lit(0))
+        rows.withColumn(_DELIVERY, portion).write.partitionBy(_DELIVERY).parquet(f"{folder.uri}/staged")
+
     folder.make("inbox")
     for number in range(deliveries):
         staged = f"staged/{_DELIVERY}={number}"

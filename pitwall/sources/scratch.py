@@ -2,6 +2,9 @@
 
 A written table survives the loss of executors and cuts lineage like a checkpoint. Unlike one, it
 is read column by column and its true size is known, so Spark can decide what to broadcast.
+
+Jobs also write an aggregate out before they join it back on a key that may be hot: Spark splits a
+skewed join only if both sides come straight from a shuffle, which an aggregate doesn't.
 """
 
 from __future__ import annotations

@@ -11,87 +11,82 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.functions.clock import clock_reading_sql, millis_between_sql, since_epoch_sql
+from pitwall.functions.clock import clock_cell_sql, clock_reading_sql, millis_between_sql
 from pitwall.functions.numbers import percentage_sql
-from pitwall.operators.car_search import (
-    CODES,
-    DEFAULT_BOUNDS,
-    SPECIFICATION,
-    WITHIN_BOUNDS,
-    car_specifications,
-)
+from pitwall.operators import car_search
 from pitwall.operators.fleet import drivetrain_counts
 from pitwall.schema import DRIVETRAINS, TABLES
 from pitwall.sources.tables import Tables
 
-_MINUTE_US = 60_000_000
-_DAY_US = 1440 * _MINUTE_US
+_DEFINE = "CREATE OR REPLACE TEMPORARY FUNCTION"
+
+_CLOCK_READING = f"""{_DEFINE} clock_reading(millis BIGINT) RETURNS STRING
+    COMMENT 'A duration as HH:mm:ss.SSS on a 24-hour clock'
+    RETURN {clock_reading_sql("millis")}"""
+
+_TIME_GAP = f"""{_DEFINE} time_gap(time1 TIMESTAMP_NTZ, time2 TIMESTAMP_NTZ) RETURNS STRING
+    COMMENT 'The first instant minus the second, as a clock reading'
+    RETURN clock_reading({millis_between_sql("time1", "time2")})"""
 
 # Lap times per lap, per minute and per day, each filed under the next coarser unit. A range is
 # whole days, then whole minutes of its first and last day, then the laps of its first and last
 # minute. So a call never meets the other laps of its driver, however many they are.
 _LAP_TIME_TOTALS = f"""
-    WITH timed AS (SELECT *, {since_epoch_sql("date_time", 1_000_000)} AS us FROM lap)
-    SELECT id_driver, id_track, 1L AS unit, us DIV {_MINUTE_US} AS filed_under, us AS position,
+    WITH timed AS (SELECT *, {clock_cell_sql("date_time", 60)} AS minute FROM lap)
+    SELECT id_driver, id_track, 'lap' AS unit, minute AS filed_under, NULL AS number, date_time,
         laptime_ms AS total_ms
     FROM timed
     UNION ALL
-    SELECT id_driver, id_track, {_MINUTE_US}L, us DIV {_DAY_US}, us DIV {_MINUTE_US}, sum(laptime_ms)
-    FROM timed GROUP BY ALL
+    SELECT id_driver, id_track, 'minute', minute DIV 1440, minute, NULL, sum(laptime_ms)
+    FROM timed GROUP BY id_driver, id_track, minute
     UNION ALL
-    SELECT id_driver, id_track, {_DAY_US}L, 0L, us DIV {_DAY_US}, sum(laptime_ms)
-    FROM timed GROUP BY ALL"""
-
-
-def _race_length() -> str:
-    def part(unit: int, filed_under: str, margin: int) -> str:
-        return f"""named_struct('unit', {unit}L, 'filed_under', {filed_under},
-            'first', from_us DIV {unit} + {margin}, 'last', to_us DIV {unit} - {margin})"""
-
-    parts = [part(_DAY_US, "0L", margin=1)]
-    for end in ("from_us", "to_us"):
-        parts.append(part(_MINUTE_US, f"{end} DIV {_DAY_US}", margin=1))
-        parts.append(part(1, f"{end} DIV {_MINUTE_US}", margin=0))
-    return f"""race_length(
-            id_driver BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, track_name STRING)
-        RETURNS STRING
-        COMMENT 'Total lap time of a driver on a track in a range of time, or null without laps'
-        RETURN clock_reading((
-            SELECT sum(totals.total_ms)
-            FROM (SELECT driver, name, inline(array_distinct(array({", ".join(parts)})))
-                  FROM (SELECT race_length.id_driver AS driver,
-                               rtrim(race_length.track_name) AS name,
-                               {since_epoch_sql("start_time", 1_000_000)} AS from_us,
-                               {since_epoch_sql("end_time", 1_000_000)} AS to_us)) AS parts
-            JOIN track ON rtrim(track.track_name) = parts.name
-            JOIN lap_time_totals AS totals
-              ON totals.id_driver = parts.driver AND totals.id_track = track.id_track
-             AND totals.unit = parts.unit AND totals.filed_under = parts.filed_under
-            WHERE totals.position BETWEEN parts.first AND parts.last))"""
-
-
-def _drivetrain_share() -> str:
-    shares = ", ".join(f"'{code}', {percentage_sql(code, 'n_all')}" for code in DRIVETRAINS)
-    return f"""drivetrain_share(id_track BIGINT, drivetrain STRING)
-        RETURNS DECIMAL(15, 2)
-        COMMENT 'Percentage of the laps of a track driven with a drivetrain, or null without laps'
-        RETURN share_or_zero(
-            (SELECT first(map({shares})) FROM drivetrain_counts AS counts
-             WHERE counts.id_track = drivetrain_share.id_track),
-            rtrim(drivetrain))"""
-
-
-def _filter_cars() -> str:
-    bounds = ", ".join(f"{name} INT DEFAULT {value}" for name, value in DEFAULT_BOUNDS.items())
-    wanted = {name: f"filter_cars.{name}" for name in SPECIFICATION}
-    wanted |= {name: f"rtrim({wanted[name]})" for name in CODES}
-    equal = [f"car.{name} = {value}" for name, value in wanted.items()]
-    return f"""filter_cars(
-            engine_type STRING, turbo BOOLEAN, drivetrain STRING, displacement INT, {bounds})
-        RETURNS TABLE (id_car BIGINT)
-        COMMENT 'The cars that meet a specification; a null argument matches nothing'
-        RETURN SELECT id_car FROM car_specifications AS car
-            WHERE {" AND ".join(equal)} AND {WITHIN_BOUNDS}"""
+    SELECT id_driver, id_track, 'day', 0, minute DIV 1440, NULL, sum(laptime_ms)
+    FROM timed GROUP BY id_driver, id_track, minute DIV 1440"""
+
+_RACE_LENGTH = f"""{_DEFINE} race_length(
+        id_driver BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, track_name STRING)
+    RETURNS STRING
+    COMMENT 'Total lap time of a driver on a track in a range of time, or null without laps'
+    RETURN clock_reading((
+        SELECT sum(totals.total_ms)
+        FROM (SELECT *, stack(5,
+                  'day', 0L, first_minute DIV 1440, last_minute DIV 1440,
+                  'minute', first_minute DIV 1440, first_minute, last_minute,
+                  'minute', nullif(last_minute DIV 1440, first_minute DIV 1440), first_minute, last_minute,
+                  'lap', first_minute, NULL, NULL,
+                  'lap', nullif(last_minute, first_minute), NULL, NULL
+                  ) AS (unit, filed_under, after, before)
+              FROM (SELECT race_length.id_driver AS driver, rtrim(race_length.track_name) AS name,
+                        start_time AS first_at, {clock_cell_sql("start_time", 60)} AS first_minute,
+                        end_time AS last_at, {clock_cell_sql("end_time", 60)} AS last_minute)
+             ) AS parts
+        JOIN track ON rtrim(track.track_name) = parts.name
+        JOIN lap_time_totals AS totals
+            ON totals.id_driver = parts.driver AND totals.id_track = track.id_track
+            AND totals.unit = parts.unit AND totals.filed_under = parts.filed_under
+        WHERE if(parts.unit = 'lap',
+            totals.date_time BETWEEN parts.first_at AND parts.last_at,
+            totals.number > parts.after AND totals.number < parts.before)))"""
+
+_SHARE_OR_ZERO = f"""{_DEFINE} share_or_zero(shares MAP<STRING, DECIMAL(15, 2)>, code STRING)
+    RETURNS DECIMAL(15, 2)
+    RETURN if(shares IS NULL, NULL, coalesce(try_element_at(shares, code), 0))"""
+
+_SHARES = ", ".join(f"'{code}', {percentage_sql(code, 'n_all')}" for code in DRIVETRAINS)
+_DRIVETRAIN_SHARE = f"""{_DEFINE} drivetrain_share(id_track BIGINT, drivetrain STRING)
+    RETURNS DECIMAL(15, 2)
+    COMMENT 'Percentage of the laps of a track driven with a drivetrain, or null without laps'
+    RETURN share_or_zero(
+        (SELECT first(map({_SHARES})) FROM drivetrain_counts AS counts
+         WHERE counts.id_track = drivetrain_share.id_track),
+        rtrim(drivetrain))"""
+
+_BOUNDS = ", ".join(f"{name} INT DEFAULT {value}" for name, value in car_search.DEFAULT_BOUNDS.items())
+_FILTER_CARS = f"""{_DEFINE} filter_cars(
+        engine_type STRING, turbo BOOLEAN, drivetrain STRING, displacement INT, {_BOUNDS})
+    RETURNS TABLE (id_car BIGINT)
+    COMMENT 'The cars that meet a specification; a null argument matches nothing'
+    RETURN SELECT id_car FROM car_specifications WHERE {car_search.meets_search_sql("filter_cars")}"""
 
 
 def register(spark: SparkSession, stored: Tables) -> None:
@@ -102,21 +97,16 @@ def register(spark: SparkSession, stored: Tables) -> None:
     spark.sql(_LAP_TIME_TOTALS).createOrReplaceTempView("lap_time_totals")
     counts = drivetrain_counts(tables["lap"], tables["car"], ["id_track"])
     counts.createOrReplaceTempView("drivetrain_counts")
-    specifications = car_specifications(tables["car"], tables["car_engine"])
+    for definition in (_CLOCK_READING, _TIME_GAP, _RACE_LENGTH, _SHARE_OR_ZERO, _DRIVETRAIN_SHARE):
+        spark.sql(definition)
+    register_car_search(spark, tables)
+
+
+def register_car_search(spark: SparkSession, stored: Tables) -> None:
+    """Offer just the table function `filter_cars`, which needs only cars and engines."""
+    specifications = car_search.car_specifications(stored["car"], stored["car_engine"])
     specifications.createOrReplaceTempView("car_specifications")
-    definitions = [
-        f"clock_reading(millis BIGINT) RETURNS STRING RETURN {clock_reading_sql('millis')}",
-        f"""time_gap(time1 TIMESTAMP_NTZ, time2 TIMESTAMP_NTZ) RETURNS STRING
-            COMMENT 'The first instant minus the second, as a clock reading'
-            RETURN clock_reading({millis_between_sql("time1", "time2")})""",
-        """share_or_zero(shares MAP<STRING, DECIMAL(15, 2)>, code STRING) RETURNS DECIMAL(15, 2)
-            RETURN if(shares IS NULL, NULL, coalesce(try_element_at(shares, code), 0))""",
-        _race_length(),
-        _drivetrain_share(),
-        _filter_cars(),
-    ]
-    for definition in definitions:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")
+    spark.sql(_FILTER_CARS)
 
 
 def answer_calls(calls: DataFrame) -> DataFrame:

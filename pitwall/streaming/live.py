@@ -145,7 +145,7 @@ def _announce(laps: DataFrame, store: Store) -> dict[str, Write]:
         return in_order.add(to_beat=min_before(F.col("laptime_ms"))).rows.where("id_lap IS NOT NULL")
 
     beats_it = "to_beat IS NULL OR laptime_ms < to_beat"
-    own = narrow_to_keys(announced, clean, DRIVER_ON_TRACK)
+    own = narrow_to_keys(announced, clean.select(*DRIVER_ON_TRACK).distinct(), DRIVER_ON_TRACK)
     bests = with_time_to_beat(clean, own, DRIVER_ON_TRACK).where(beats_it)
     bests = materialize(bests.withColumnRenamed("to_beat", "previous_best_ms"))
     # Every track record is a personal best, so the other laps need not be compared again.

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from pitwall.session import BROADCAST_KEYS, DIRECT_FIELD, SERIAL_CLAIMS, SLICE_ROWS, build_session
+from pitwall.session import DIRECT_FIELD, SERIAL_CLAIMS, SLICE_ROWS, SMALL_BYTES, build_session
 from tests import worlds
 
 
@@ -65,7 +65,7 @@ def configure(spark):
 @pytest.fixture
 def as_if_huge(configure):
     """Limits so low that small inputs take the plans meant for hot keys and huge tables."""
-    configure({SLICE_ROWS.key: 3, BROADCAST_KEYS.key: 0, SERIAL_CLAIMS.key: 8, DIRECT_FIELD.key: 2})
+    configure({SMALL_BYTES.key: 0, SLICE_ROWS.key: 3, SERIAL_CLAIMS.key: 8, DIRECT_FIELD.key: 2})
 
 
 @pytest.fixture(params=["plain", "huge"])

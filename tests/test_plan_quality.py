@@ -7,7 +7,6 @@ import pytest
 
 from pitwall import jobs
 from pitwall.queries import boards, fleet, lookups, pace, quality
-from pitwall.session import SLICE_ROWS
 from pitwall.sources.database import Database
 from pitwall.sources.tables import SourceFolder
 from tests.compare import assert_same_rows, rows_of
@@ -51,8 +50,7 @@ def test_ordered_reports_shuffle_the_laps_once(spark, odd_dir, plan_of, query):
     assert count("Exchange", plan_of(query(spark, odd_dir))) == 1
 
 
-def test_hot_groups_are_the_only_rows_read_again(spark, odd_dir, plan_of, configure):
-    configure({SLICE_ROWS.key: 10})
+def test_hot_groups_are_the_only_rows_read_again(spark, odd_dir, plan_of, as_if_huge):
     plan = plan_of(pace.stint_pace(spark, odd_dir))
     assert count("Scan parquet", plan) == 1 + len(re.findall(r"Condition : \(?xxhash64", plan))
     assert "from_json" not in plan

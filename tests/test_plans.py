@@ -14,7 +14,7 @@ from pitwall.plans.graphs import connected_components, find_roots
 from pitwall.plans.joins import narrow_to_keys, pair_up
 from pitwall.plans.layers import layers_beneath, top_layers
 from pitwall.plans.numbering import number_rows
-from pitwall.session import BROADCAST_KEYS, SERIAL_CLAIMS, SLICE_ROWS
+from pitwall.session import BROADCAST_KEYS, SERIAL_CLAIMS, SLICE_ROWS, SMALL_BYTES
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -76,7 +76,7 @@ def test_a_hot_key_is_spread_over_tasks_without_any_tuning(spark, configure):
 
 
 def test_only_oversized_groups_are_sliced(spark, configure):
-    configure({SLICE_ROWS.key: 50})
+    configure({SMALL_BYTES.key: 0, SLICE_ROWS.key: 50})
     assert not ordered.ordered_groups(spark.range(900).selectExpr("id DIV 9 AS k", "id"), ["k"], ["id"]).sliced
     assert ordered.ordered_groups(spark.range(900).selectExpr("id DIV 300 AS k", "id"), ["k"], ["id"]).sliced
 
@@ -99,7 +99,7 @@ def test_numbers_do_not_depend_on_partitioning(spark, rng, configure, partitions
     assert mark == 2**40 + len(seqs)
 
 
-def test_keys_are_broadcast_only_while_few(spark, configure):
+def test_keys_are_broadcast_only_while_few(spark, configure, as_if_huge):
     big, wanted = spark.range(100), spark.range(5).selectExpr("CAST(id AS INT) AS id")
     assert narrow_to_keys(big, wanted, ["id"]).count() == 5
     configure({BROADCAST_KEYS.key: 4})
