@@ -7,11 +7,11 @@ same or a longer log, also after a stop, and its report covers the requests that
 from __future__ import annotations
 
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.clock import month_of
 from pitwall.operators import (
     backlog,
     car_search,
@@ -38,7 +38,8 @@ from pitwall.schema import (
     RULINGS,
     TABLES,
 )
-from pitwall.sources.database import LAP_MONTH, Changes, Database, receipts_of
+from pitwall.sources.database import Changes, Database, laps_by_month, receipts_of
+from pitwall.sources.months import LAP_MONTH
 from pitwall.sources.scratch import scratch_scope
 from pitwall.sources.store import Store, publish, upsert
 from pitwall.sources.tables import Tables
@@ -58,19 +59,19 @@ class RuleViolation(ValueError):
 def ingest_laps(db: Database, feed: DataFrame, strict: bool = False) -> DataFrame:
     """Store the good laps of a raw feed and quarantine the others."""
     screened = intake.screen_feed(db.pending(FEED, feed), db)
-    return _commit(db, intake.insert_laps(screened, _laps_near(db, screened), _lap_mark(db)), strict)
+    return _commit(db, intake.insert_laps(screened, laps_by_month(db), _lap_mark(db)), strict)
 
 
 def ingest_lap_batches(db: Database, feed: DataFrame, strict: bool = False) -> DataFrame:
     """Store each batch of a raw feed whole, or quarantine it whole."""
     screened = intake.screen_feed(db.pending(FEED, feed), db)
-    changes = intake.insert_lap_batches(screened, _laps_near(db, screened), _lap_mark(db))
+    changes = intake.insert_lap_batches(screened, laps_by_month(db), _lap_mark(db))
     return _commit(db, changes, strict)
 
 
 def relabel_laps(db: Database, log: DataFrame, strict: bool = False) -> DataFrame:
     """Set the status of stored laps as the stewards ruled."""
-    return _commit(db, rulings.relabel_laps(db["lap"], db.pending(RULINGS, log)), strict)
+    return _commit(db, rulings.relabel_laps(laps_by_month(db), db.pending(RULINGS, log)), strict)
 
 
 def register_drivers(db: Database, changes: DataFrame, strict: bool = False) -> DataFrame:
@@ -114,10 +115,9 @@ def delete_catalog_rows(db: Database, changes: DataFrame, strict: bool = False)
 
 def replay_laps_and_rulings(db: Database, feed: DataFrame, log: DataFrame) -> DataFrame:
     """Apply laps and rulings by time of arrival, so that a ruling reaches only earlier laps."""
-    screened = intake.screen_feed(db.pending(FEED, feed), db)
-    near = _laps_near(db, screened)
-    inserts = intake.insert_laps(screened, near, _lap_mark(db), BY_ARRIVAL_TIME)
-    return db.apply(rulings.interleave_rulings(inserts, db["lap"], db.pending(RULINGS, log)))
+    screened, laps = intake.screen_feed(db.pending(FEED, feed), db), laps_by_month(db)
+    inserts = intake.insert_laps(screened, laps, _lap_mark(db), BY_ARRIVAL_TIME)
+    return db.apply(rulings.interleave_rulings(inserts, laps, db.pending(RULINGS, log)))
 
 
 def replay_all_writes(
@@ -129,8 +129,8 @@ def replay_all_writes(
 ) -> DataFrame:
     """Apply laps, rulings and catalog changes by time of arrival. Returns every receipt.
 
-    A stopped run resumes after its last commit. Each commit rewrites the lap table, so lower
-    `requests_per_commit` only as far as losing the work since the last one would hurt.
+    A stopped run resumes after its last commit. Each commit rewrites the catalog and the months of
+    laps that its rulings reach, so lower `requests_per_commit` only as far as lost work would hurt.
     """
     logs = {FEED: feed, RULINGS: log, CATALOG_CHANGES: changes}
     queue, length = backlog.take_turns({name: db.pending(name, rows) for name, rows in logs.items()})
@@ -153,8 +153,7 @@ def validate_splits(db: Database) -> DataFrame:
 def race_lengths(stored: Tables, start: datetime, end: datetime) -> DataFrame:
     """Each driver's total per track in a range of time. A database reads only those months."""
     months = F.col(LAP_MONTH).between(start.date().replace(day=1), end.date())
-    laps = stored.laps_of_months(months) if isinstance(stored, Database) else stored["lap"]
-    return timing.race_lengths(laps, stored["track"], start, end)
+    return timing.race_lengths(laps_by_month(stored).where(months), stored["track"], start, end)
 
 
 def filter_cars(db: Database, search: car_search.CarSearch) -> DataFrame:
@@ -178,7 +177,7 @@ def export_lap_details(stored: Tables, export_dir: str) -> DataFrame:
     """Write the wide lap table with one folder per track, in place of an earlier export."""
     # Rebalancing gives each track few files, yet splits a busy track over many tasks.
     details = fleet.lap_details(stored).hint("rebalance", "id_track")
-    return publish(details, export_dir, LAP_DETAILS, partition_by=["id_track"])
+    return publish(details, export_dir, LAP_DETAILS, partition_by="id_track")
 
 
 def upsert_personal_bests(stored: Tables, feed: DataFrame, bests_dir: str) -> DataFrame:
@@ -193,24 +192,27 @@ def upsert_personal_bests(stored: Tables, feed: DataFrame, bests_dir: str) -> Da
     return store[PERSONAL_BESTS]
 
 
+def train_model(model: ModuleType, stored: Tables, until: datetime, model_dir: str) -> None:
+    """Train one of the predicting models on the laps before a time, and save it."""
+    laps = laps_by_month(stored).where(F.col(LAP_MONTH) <= until.date()).drop(LAP_MONTH)
+    model.train(laps.where(F.col("date_time") < timing.instant(until)), stored, model_dir)
+
+
+def score_laps(model: ModuleType, stored: Tables, since: datetime, model_dir: str) -> DataFrame:
+    """Apply a saved model to the laps from a time on."""
+    laps = laps_by_month(stored).where(F.col(LAP_MONTH) >= since.date().replace(day=1)).drop(LAP_MONTH)
+    return model.score(laps.where(F.col("date_time") >= timing.instant(since)), stored, model_dir)
+
+
 def judge_feed(stored: Tables, feed: DataFrame) -> DataFrame:
     """What `ingest_laps` would make of each row of a feed, without storing any."""
-    screened = intake.screen_feed(feed, stored)
-    laps = _laps_near(stored, screened) if isinstance(stored, Database) else stored["lap"]
-    return intake.judge_feed(screened, laps)
+    return intake.judge_feed(intake.screen_feed(feed, stored), laps_by_month(stored))
 
 
 def _lap_mark(db: Database) -> int:
     return db.high_water(LAP.name)[LAP.name]
 
 
-def _laps_near(db: Database, screened: DataFrame) -> DataFrame:
-    """The stored laps that a feed could repeat: those of the months in which it has laps."""
-    months = rules.passing(screened).select(month_of("date_time").cast("string")).distinct()
-    listed = ", ".join(f"DATE '{month}'" for (month,) in months.collect())
-    return db.laps_of_months(F.expr(f"{LAP_MONTH} IN ({listed or 'NULL'})"))
-
-
 def _commit(db: Database, changes: Changes, strict: bool) -> DataFrame:
     for log, refused in changes.refused.items() if strict else ():
         if first := refused.select("seq", "table_name", "rule_name", "column_name").sort("seq").first():

@@ -38,7 +38,7 @@ def train(laps: DataFrame, stored: Tables, model_dir: str) -> None:
     cells = materialize(typical.join(baselines, "id_track").withColumn("log_ratio", F.expr(log_ratio)))
 
     equipped = linear.with_equipment(cells, stored)
-    coefficients = linear.fit_least_squares(equipped, _FEATURES, "log_ratio", weight="1")
+    coefficients = linear.fit_least_squares(equipped, _FEATURES, "log_ratio")
     unexplained = F.col("log_ratio") - linear.linear_term(_FEATURES, coefficients)
     residuals = equipped.groupBy(*COMBINATION).agg(
         F.lit(1).alias("n"), F.avg(unexplained).alias("total")

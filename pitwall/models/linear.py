@@ -48,7 +48,7 @@ def with_equipment(rows: DataFrame, stored: Tables) -> DataFrame:
     return rows.join(cars, "id_car", "left").join(stored["track"], "id_track", "left")
 
 
-def fit_least_squares(rows: DataFrame, features: Features, label: str, weight: str) -> Coefficients:
+def fit_least_squares(rows: DataFrame, features: Features, label: str, weight: str = "1") -> Coefficients:
     examples = _examples(rows, features, label, weight)
     if examples.isEmpty():
         return {_INTERCEPT: 0.0}
@@ -56,7 +56,7 @@ def fit_least_squares(rows: DataFrame, features: Features, label: str, weight: s
     return {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray().tolist()))}
 
 
-def fit_logistic(rows: DataFrame, features: Features, label: str, weight: str) -> Coefficients:
+def fit_logistic(rows: DataFrame, features: Features, label: str, weight: str = "1") -> Coefficients:
     examples = _examples(rows, features, label, weight)
     if examples.isEmpty():
         return {_INTERCEPT: 0.0}

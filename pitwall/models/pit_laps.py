@@ -15,6 +15,7 @@ from pitwall.models.sectors import sector_shares
 from pitwall.schema import COMBINATION
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store, replace
+from pitwall.sources.tables import Tables
 
 
 def _ramp(millis: str, from_s: int, to_s: int) -> str:
@@ -36,31 +37,33 @@ _FEATURES = {
 }
 
 
-def completed_laps(laps: DataFrame) -> DataFrame:
-    """The laps that could be pit laps, with `marked_pit`, and their usual time as `usual_ms`.
-
-    The usual time is the lower quartile of the like laps. It doesn't depend on any PIT mark.
-    """
-    completed = laps.where(F.expr("laptime_ms > 0") & ~is_marked(*NOT_COMPLETED))
-    usual = completed.groupBy(*COMBINATION).agg(
-        F.percentile_approx("laptime_ms", 0.25, 100).alias("usual_ms"),
-        F.count("*").alias("n_like_laps"),
-    )
-    return completed.join(materialize(usual), COMBINATION).withColumn("marked_pit", is_marked(PIT_STOP))
-
-
-def train(completed: DataFrame, model_dir: str) -> None:
-    """Learn from rows of `completed_laps` and save the model."""
+def train(laps: DataFrame, stored: Tables, model_dir: str) -> None:
+    """Learn from the completed ones among `laps` and save the model."""
+    completed = _completed(laps)
     shares = materialize(sector_shares(completed).where("id_track IS NOT NULL"))
-    examples = completed.join(shares, "id_track", "left")
-    coefficients = linear.fit_logistic(examples, _FEATURES, "marked_pit", weight="1")
-    store = Store(completed.sparkSession, model_dir)
+    examples = _with_usual_time(completed, stored).join(shares, "id_track", "left")
+    coefficients = linear.fit_logistic(examples.withColumn("pit", is_marked(PIT_STOP)), _FEATURES, "pit")
+    store = Store(laps.sparkSession, model_dir)
     store.commit({"sector_shares": replace(shares)}, {"coefficients": coefficients})
 
 
-def score(completed: DataFrame, model_dir: str) -> DataFrame:
-    """Add `pit_score`, from 0 to 1, to rows of `completed_laps`."""
-    model = Store(completed.sparkSession, model_dir)
+def score(laps: DataFrame, stored: Tables, model_dir: str) -> DataFrame:
+    """The completed ones among some stored laps, with a `pit_score` from 0 to 1."""
+    model = Store(laps.sparkSession, model_dir)
     pit_score = linear.probability(linear.linear_term(_FEATURES, model.state["coefficients"]))
-    rows = completed.join(model["sector_shares"], "id_track", "left")
-    return rows.select(*completed.columns, pit_score.alias("pit_score"))
+    rows = _with_usual_time(_completed(laps), stored).join(model["sector_shares"], "id_track", "left")
+    return rows.select(*laps.columns, pit_score.alias("pit_score"))
+
+
+def _completed(laps: DataFrame) -> DataFrame:
+    return laps.where(F.expr("laptime_ms > 0") & ~is_marked(*NOT_COMPLETED))
+
+
+def _with_usual_time(laps: DataFrame, stored: Tables) -> DataFrame:
+    """Add `usual_ms`, the lower quartile of all like laps, which depends on no PIT mark."""
+    usual = (
+        _completed(stored["lap"])
+        .groupBy(*COMBINATION)
+        .agg(F.expr("percentile_approx(laptime_ms, 0.25, 100) AS usual_ms"), F.count("*").alias("n_like_laps"))
+    )
+    return laps.join(materialize(usual), COMBINATION, "left")

@@ -38,7 +38,7 @@ from pitwall.schema import (
     Field,
     Table,
 )
-from pitwall.sources.database import Changes
+from pitwall.sources.database import Changes, laps_by_month
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
@@ -189,8 +189,8 @@ class _Backlog:
         refused = stack([*map(rules.refused, judged), *refused])
 
         screened = materialize(_screen_laps(self.laps, history.lives))
-        laps = insert_laps(screened, self.stored["lap"], self.high_water[LAP.name])
-        laps = interleave_rulings(laps, self.stored["lap"], self.rulings)
+        laps = insert_laps(screened, laps_by_month(self.stored), self.high_water[LAP.name])
+        laps = interleave_rulings(laps, laps_by_month(self.stored), self.rulings)
 
         all_receipts = self._with_own_seq({CATALOG_CHANGES: receipts, **laps.receipts})
         all_refused = self._with_own_seq({CATALOG_CHANGES: refused, **laps.refused})
@@ -201,7 +201,8 @@ class _Backlog:
                 for log, rows in all_receipts.items()
             ),
             append=laps.append,
-            replace=final | laps.replace,
+            replace=final,
+            rewritten_laps=laps.rewritten_laps,
             high_water=history.high_water | laps.high_water,
             receipts=all_receipts,
             refused={log: rows.withColumn("sent", as_sent) for log, rows in all_refused.items()},

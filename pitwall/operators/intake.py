@@ -18,8 +18,10 @@ from pitwall.operators.splits import SPLIT_AUDIT, invalidated_laps
 from pitwall.plans.first_come import losers
 from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.plans.numbering import number_rows
+from pitwall.plans.sizes import is_small
 from pitwall.schema import BY_SEQ, FEED, LAP, LAP_KEY
 from pitwall.sources.database import Changes
+from pitwall.sources.months import months_reached, split_by_months
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
@@ -41,7 +43,7 @@ def judge_feed(screened: DataFrame, laps: DataFrame, arrival: Sequence[str] = BY
     repeated, so only those are joined back to the feed.
     """
     candidates = rules.passing(screened).select(*LAP_KEY, "seq", "sent.received_at")
-    stored = narrow_to_keys(laps, candidates, LAP_KEY).select(*LAP_KEY, LAP.id)
+    stored = _laps_like(laps, candidates).select(*LAP_KEY, LAP.id)
     first = "min(seq)" if arrival == BY_SEQ else f"min_by(seq, struct({', '.join(arrival)}))"
     repeated = (
         stack([candidates, stored])
@@ -146,7 +148,7 @@ def resubmission_conflicts(judged: DataFrame, laps: DataFrame) -> DataFrame:
     compared = [name for name in _VALUES if name not in LAP_KEY]
     repeats = judged.where(F.col("rule_name") == rules.UNIQUE)
     repeats = materialize(repeats.select("seq", "kept_id_lap", "kept_seq", *_VALUES))
-    stored = narrow_to_keys(laps, repeats, LAP_KEY).withColumn("lap_info", F.rtrim("lap_info"))
+    stored = _laps_like(laps, repeats).withColumn("lap_info", F.rtrim("lap_info"))
     kept = stack([stored, judged.where("seq = kept_seq")]).select(*LAP_KEY, F.struct(*compared).alias("kept"))
     changed = ", ".join(f"if({name} <=> kept.{name}, NULL, '{name}')" for name in compared)
     return repeats.join(kept, LAP_KEY).selectExpr(
@@ -154,8 +156,15 @@ def resubmission_conflicts(judged: DataFrame, laps: DataFrame) -> DataFrame:
     )
 
 
+def _laps_like(laps: DataFrame, offered: DataFrame) -> DataFrame:
+    """The stored laps that offered ones could repeat, and as few others as is cheap."""
+    months = None if is_small(laps) else months_reached(offered, "date_time", "date_time")
+    same_months, _ = split_by_months(laps, months)
+    return narrow_to_keys(same_months, offered, LAP_KEY)
+
+
 def _duplicate_batches(candidates: DataFrame, laps: DataFrame) -> DataFrame:
-    stored = narrow_to_keys(laps, candidates, LAP_KEY)
+    stored = _laps_like(laps, candidates)
     repeated = candidates.groupBy("contender", *LAP_KEY).count().where("count > 1")
     clashing = stack([repeated, candidates.join(stored, LAP_KEY, "left_semi")])
     hopeless = materialize(clashing.select("contender").distinct())

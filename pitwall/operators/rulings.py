@@ -21,6 +21,7 @@ from pitwall.plans.ordered import latest, ordered_groups, previous, row_number
 from pitwall.plans.ranges import points_in_ranges, range_totals
 from pitwall.schema import BY_ARRIVAL_TIME, BY_SEQ, DISQUALIFIED, LAP, LAP_KEY, RULINGS, STATUSES
 from pitwall.sources.database import Changes
+from pitwall.sources.months import months_reached, split_by_months
 from pitwall.sources.scratch import materialize
 
 _DRIVER = ["id_driver"]
@@ -73,10 +74,13 @@ def relabel_laps(laps: DataFrame, log: DataFrame) -> Changes:
     """Apply rulings in `seq` order. The sector check doesn't run again, so laps can be reinstated.
 
     A ruling with an unknown code changes nothing, and is refused only if it covers a lap.
+    Only the months that the rulings reach are rewritten.
     """
     rulings = read_rulings(log)
-    relabelled = _relabelled(with_ruling(laps, periods_in_force(rulings)))
-    failing = materialize(_coverage(laps, rules.refused(rulings)).where("n_covered > 0"))
+    months = months_reached(log, "start_time", "end_time")
+    reached, others = split_by_months(laps, months)
+    relabelled = _relabelled(with_ruling(reached, periods_in_force(rulings)))
+    failing = materialize(_coverage(reached, rules.refused(rulings)).where("n_covered > 0"))
     judged = rulings.join(failing, "seq", "left").withColumn(
         "outcome",
         F.expr(
@@ -85,8 +89,8 @@ def relabel_laps(laps: DataFrame, log: DataFrame) -> Changes:
         ),
     )
     return Changes(
-        report=relabelled.select("id_lap", "lap_info", "ruling_seq"),
-        replace={LAP.name: relabelled},
+        report=stack([relabelled, others]).select("id_lap", "lap_info", "ruling_seq"),
+        rewritten_laps=(relabelled, months),
         receipts={RULINGS: judged.withColumn("row_id", F.lit(None))},
         refused={RULINGS: judged.where("n_covered > 0")},
     )
@@ -100,15 +104,17 @@ def interleave_rulings(inserts: Changes, laps: DataFrame, log: DataFrame) -> Cha
     """
     rulings = read_rulings(log)
     added = inserts.append[LAP.name].select(*LAP.columns, "received_at")
-    ruled = with_ruling(stack([laps, added]), periods_in_force(rulings, BY_ARRIVAL_TIME))
+    months = months_reached(log, "start_time", "end_time")
+    reached, others = split_by_months(laps, months)
+    ruled = with_ruling(stack([reached, added]), periods_in_force(rulings, BY_ARRIVAL_TIME))
     in_time = F.expr("if(received_at > ruling.received_at, NULL, ruling)")
     final = _relabelled(ruled.withColumn("ruling", in_time))
     receipts = rules.with_outcome(rulings).withColumn("row_id", F.lit(None))
     return replace(
         inserts,
-        report=final.select(*LAP_KEY, "lap_info", "ruling_seq"),
+        report=stack([final, others]).select(*LAP_KEY, "lap_info", "ruling_seq"),
         append={name: rows for name, rows in inserts.append.items() if name != LAP.name},
-        replace={LAP.name: final},
+        rewritten_laps=(final, months),
         receipts={**inserts.receipts, RULINGS: receipts},
         refused={**inserts.refused, RULINGS: rules.refused(rulings)},
     )

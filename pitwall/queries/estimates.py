@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pitwall.functions.laps import RETIRED, is_clean, is_marked
+from pitwall import jobs
+from pitwall.functions.laps import PIT_STOP, RETIRED, is_clean, is_marked
 from pitwall.models import car_classes, effects, laptime, pit_laps, retirement, sectors
 from pitwall.operators import summaries
-from pitwall.operators.timing import instant
 from pitwall.sources.database import open_tables
 from pitwall.sources.scratch import scratch_path
 
 TRAIN_UNTIL = datetime(2024, 10, 1)
 
 
-def _split_by_time(laps: DataFrame, train_until: datetime) -> tuple[DataFrame, DataFrame]:
-    is_past = F.col("date_time") < instant(train_until)
-    return laps.where(is_past), laps.where(~is_past)
+def _backtest(model: ModuleType, spark: SparkSession, data_dir: str, train_until: datetime) -> DataFrame:
+    """Train and save a model on the earlier laps, then score the later ones with what was saved."""
+    data, model_dir = open_tables(spark, data_dir), scratch_path(spark, "model")
+    jobs.train_model(model, data, train_until, model_dir)
+    return jobs.score_laps(model, data, train_until, model_dir)
 
 
 def laptime_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +49,7 @@ def predict_laptime(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """The predicted time of each later clean lap, beside its true time and the track's median."""
-    data, model_dir = open_tables(spark, data_dir), scratch_path(spark, "model")
-    past, later = _split_by_time(data["lap"], train_until)
-    laptime.train(past, data, model_dir)
-    scored = laptime.score(later.where(is_clean()), data, model_dir)
+    scored = _backtest(laptime, spark, data_dir, train_until).where(is_clean())
     return scored.select("id_lap", "laptime_ms", "baseline_ms", "predicted_ms")
 
 
@@ -58,10 +57,7 @@ def predict_retirement(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """The predicted risk of retirement on each later lap, beside what happened."""
-    data, model_dir = open_tables(spark, data_dir), scratch_path(spark, "model")
-    past, later = _split_by_time(data["lap"], train_until)
-    retirement.train(past, data, model_dir)
-    scored = retirement.score(later, data, model_dir)
+    scored = _backtest(retirement, spark, data_dir, train_until)
     return scored.select("id_lap", is_marked(*RETIRED).alias("retired"), "risk")
 
 
@@ -69,11 +65,8 @@ def detect_pit_laps(
     spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL
 ) -> DataFrame:
     """How much each later completed lap looks like a pit lap, beside whether it is marked as one."""
-    completed = pit_laps.completed_laps(open_tables(spark, data_dir)["lap"])
-    past, later = _split_by_time(completed, train_until)
-    model_dir = scratch_path(spark, "model")
-    pit_laps.train(past, model_dir)
-    return pit_laps.score(later, model_dir).select("id_lap", "marked_pit", "pit_score")
+    scored = _backtest(pit_laps, spark, data_dir, train_until)
+    return scored.select("id_lap", is_marked(PIT_STOP).alias("marked_pit"), "pit_score")
 
 
 def estimate_missing_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,20 +11,19 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.clock import month_of
 from pitwall.schema import DRIVER, LAP, LOGS, TABLES, Table, children_of
 from pitwall.sources.files import Folder
+from pitwall.sources.months import LAP_MONTH, Months, in_months, with_month
 from pitwall.sources.scratch import scratch_path
 from pitwall.sources.store import Store, Write
 from pitwall.sources.tables import SourceFolder, Tables
 
-# Parquet statistics cannot skip by a zone-less timestamp, so laps are stored by month.
-LAP_MONTH = "lap_month"
-_MARKS = "high_water"
-_SOURCE = "source"
+# Keys of the saved state: the id marks, where attached tables lie, and which months of an attached
+# lap table have been rewritten since.
+_MARKS, _SOURCE, _OWN_MONTHS = "high_water", "source", "own_months"
 
 
 @dataclass(frozen=True)
@@ -33,6 +32,7 @@ class Changes:
 
     `append`, `replace` and `high_water` are by table name. `receipts` (`seq`, `outcome`, `row_id`)
     and `refused` (the struct `sent`, `table_name`, `rule_name`, `column_name`) are by log name.
+    `rewritten_laps` are laps and the months whose stored laps they take the place of.
     """
 
     report: DataFrame
@@ -41,6 +41,7 @@ class Changes:
     high_water: Mapping[str, int] = field(default_factory=dict)
     receipts: Mapping[str, DataFrame] = field(default_factory=dict)
     refused: Mapping[str, DataFrame] = field(default_factory=dict)
+    rewritten_laps: tuple[DataFrame, Months] | None = None
 
 
 class Database:
@@ -59,7 +60,7 @@ class Database:
         source = SourceFolder(spark, source_dir)
         tables = {name: source.verified(name) for name in TABLES}
         marks = _largest_ids(tables, {t.name: [t, *children_of(t)] for t in TABLES.values()})
-        writes = {name: _write(name, rows, replaces=True) for name, rows in tables.items()}
+        writes = {name: _write(name, rows, replaces=None) for name, rows in tables.items()}
         Store(spark, database_dir).commit(writes, {_MARKS: marks}, start_over=True)
         return cls(spark, database_dir)
 
@@ -82,17 +83,18 @@ class Database:
     def __getitem__(self, name: str) -> DataFrame:
         if name in LOGS:
             return SourceFolder(self.spark, self.folder)[name]
-        return self._read(name).drop(LAP_MONTH)
+        return self.as_stored(name).drop(LAP_MONTH)
 
-    def laps_of_months(self, condition: Column) -> DataFrame:
-        """The laps of the months whose first day, `LAP_MONTH`, meets `condition`."""
-        return self._read(LAP.name).where(condition).drop(LAP_MONTH)
-
-    def _read(self, name: str) -> DataFrame:
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with its partition column, if it has one."""
         source_dir = self.store.state.get(_SOURCE, {}).get(name)
         if source_dir is None:
             return self.store[name]
-        attached = _write(name, open_tables(self.spark, source_dir)[name]).rows
+        source = open_tables(self.spark, source_dir)
+        if name == LAP.name:
+            attached = laps_by_month(source).where(~in_months(self.store.state.get(_OWN_MONTHS, [])))
+        else:
+            attached = source[name]
         return attached.unionByName(self.store[name]) if name in self.store else attached
 
     def high_water(self, *names: str) -> dict[str, int]:
@@ -126,11 +128,17 @@ class Database:
             **{quarantine_of(log): _as_quarantine(rows) for log, rows in changes.refused.items()},
         }
         writes = {name: _write(name, rows) for name, rows in appended.items()}
-        writes |= {name: _write(name, rows, replaces=True) for name, rows in changes.replace.items()}
-        attached = self.store.state.get(_SOURCE, {})
+        writes |= {name: _write(name, rows, replaces=None) for name, rows in changes.replace.items()}
+        before = self.store.state
+        own_months = set(before.get(_OWN_MONTHS, []))
+        if changes.rewritten_laps:
+            writes[LAP.name] = _write(LAP.name, *changes.rewritten_laps)
+            own_months.update(writes[LAP.name].replaced_partitions)
+        whole = {name for name, write in writes.items() if write.replaces}
         state = {
-            _MARKS: {**self.store.state[_MARKS], **changes.high_water},
-            _SOURCE: {name: path for name, path in attached.items() if name not in changes.replace},
+            _MARKS: {**before[_MARKS], **changes.high_water},
+            _SOURCE: {name: path for name, path in before.get(_SOURCE, {}).items() if name not in whole},
+            _OWN_MONTHS: sorted(own_months),
         }
         self.store.commit(writes, state)
         return changes.report
@@ -152,6 +160,11 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
         return SourceFolder(spark, folder)
 
 
+def laps_by_month(stored: Tables) -> DataFrame:
+    """The laps with `LAP_MONTH`. In a database, a filter on that column skips whole folders."""
+    return stored.as_stored(LAP.name) if isinstance(stored, Database) else with_month(stored[LAP.name])
+
+
 def _as_receipts(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("seq", "outcome", "CAST(row_id AS BIGINT) AS row_id")
 
@@ -160,11 +173,12 @@ def _as_quarantine(rows: DataFrame) -> DataFrame:
     return rows.select("sent.*", "table_name", "rule_name", "column_name")
 
 
-def _write(name: str, rows: DataFrame, replaces: bool = False) -> Write:
+def _write(name: str, rows: DataFrame, replaces: Months = ()) -> Write:
+    """A write that supersedes the rows of some months: by default none, and with None all rows."""
+    rows = rows.select(*TABLES[name].columns) if name in TABLES else rows
     if name == LAP.name:
-        by_month = rows.select(*LAP.columns, month_of("date_time").alias(LAP_MONTH))
-        return Write(by_month, replaces, partition_by=[LAP_MONTH])
-    return Write(rows.select(*TABLES[name].columns) if name in TABLES else rows, replaces)
+        return Write(with_month(rows), replaces is None, LAP_MONTH, replaces or ())
+    return Write(rows, replaces is None)
 
 
 def _largest_ids(tables: Tables, holders: Mapping[str, list[Table]]) -> dict[str, int]:

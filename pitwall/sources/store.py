@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -28,19 +29,20 @@ _DELETED = "is_deleted"
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for one table, and how they relate to the rows it already has."""
+    """Rows for one table, and what they supersede: all its rows, some partitions, or equal keys."""
 
     rows: DataFrame
     replaces: bool = False
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
+    replaced_partitions: Sequence[str] = ()
     key: Sequence[str] = ()
 
 
-def append(rows: DataFrame, partition_by: Sequence[str] = ()) -> Write:
-    return Write(rows, partition_by=partition_by)
+def append(rows: DataFrame) -> Write:
+    return Write(rows)
 
 
-def replace(rows: DataFrame, partition_by: Sequence[str] = ()) -> Write:
+def replace(rows: DataFrame, partition_by: str | None = None) -> Write:
     return Write(rows, replaces=True, partition_by=partition_by)
 
 
@@ -69,13 +71,15 @@ class Store:
         return sorted(self._tables)
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table now."""
+        """The Parquet folders that make up a table now, one per commit and partition."""
         return [f"{self._folder.uri}/{name}/{part}" for part in self._tables[name]["folders"]]
 
     def __getitem__(self, name: str) -> DataFrame:
         entry = self._tables[name]
         schema = StructType.fromJson(entry["schema"])
         columns, key = schema.fieldNames(), entry["key"]
+        if not entry["folders"]:
+            return self.spark.createDataFrame([], schema).limit(0)
         rows = (
             self.spark.read.schema(schema.add(_DELETED, "boolean").add(_COMMIT, "string"))
             .option("basePath", f"{self._folder.uri}/{name}")
@@ -104,48 +108,59 @@ class Store:
         version = self.version + 1
         part = f"{_COMMIT}={version:012d}-{uuid.uuid4().hex[:12]}"
         with ThreadPoolExecutor() as pool:
-            started = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), name, part, write)
+            written = {
+                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, part, write)
                 for name, write in writes.items()
-            ]
-            for future in started:
-                future.result()
+            }
 
         tables = {} if start_over else dict(self._tables)
         for name, write in writes.items():
-            kept = tables[name]["folders"] if name in tables and not write.replaces else []
+            earlier = tables[name]["folders"] if name in tables and not write.replaces else []
+            kept = [path for path in earlier if path.rpartition("=")[2] not in write.replaced_partitions]
             tables[name] = {
                 "schema": write.rows.drop(_DELETED).schema.jsonValue(),
-                "partition_by": list(write.partition_by),
+                "partition_by": write.partition_by,
                 "key": list(write.key),
-                "folders": [*kept, part],
+                "folders": [*kept, *written[name].result()],
             }
         merged = {**({} if start_over else self.state), **(state or {})}
         saved = json.dumps({"version": version, "state": merged, "tables": tables})
         self._folder.publish_text(f"{_COMMITS}/{version:012d}.json", saved)
         self.version, self.state, self._tables = version, merged, tables
 
-    def _write(self, name: str, part: str, write: Write) -> None:
-        writer = write.rows.write.partitionBy(*write.partition_by)
-        writer.parquet(f"{self._folder.uri}/{name}/{part}")
+    def _write(self, name: str, part: str, write: Write) -> list[str]:
+        """Write one table's rows, and return the new folders relative to the table's own."""
+        table = f"{self._folder.uri}/{name}/"
+        write.rows.write.parquet(table + part, partitionBy=write.partition_by)
+        if write.partition_by is None:
+            return [part]
+        return [path.removeprefix(table) for path in self._folder.matches(f"{name}/{part}/*=*")]
 
     def compact(self, names: Sequence[str] | None = None) -> None:
-        """Rewrite tables that many commits have added to as one folder of well-sized files."""
+        """Merge what several commits added to a table, or to one of its partitions, into few files."""
         writes = {}
         for name in names or self.names():
-            partition_by = self._tables[name]["partition_by"]
-            if len(self._tables[name]["folders"]) > 1:
-                writes[name] = replace(self[name].hint("rebalance", *partition_by), partition_by)
+            column, folders = self._tables[name]["partition_by"], self._tables[name]["folders"]
+            pieces = Counter(path.rpartition("=")[2] for path in folders)
+            if column is None and len(folders) > 1:
+                writes[name] = replace(self[name].hint("rebalance"))
+            elif scattered := [value for value, count in pieces.items() if count > 1]:
+                rows = self[name].where(F.col(column).cast("string").isin(scattered))
+                writes[name] = Write(rows.hint("rebalance", column), False, column, scattered)
         if writes:
             self.commit(writes)
 
     def superseded_paths(self) -> list[str]:
-        """Folders of replaced tables and stopped runs, which the owner of the store may delete."""
+        """Folders of replaced rows and stopped runs, which the owner of the store may delete."""
         current = {path for name in self._tables for path in self.paths(name)}
-        return [path for path in self._folder.matches(f"*/{_COMMIT}=*") if path not in current]
+        shared = {path.rpartition("/")[0] for path in current}
+        commits = [path for path in self._folder.matches(f"*/{_COMMIT}=*") if path not in shared]
+        partitions = self._folder.matches(f"*/{_COMMIT}=*/*=*")
+        partitions = [path for path in partitions if path.rpartition("/")[0] in shared]
+        return [path for path in commits + partitions if path not in current]
 
 
-def publish(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Make `rows` the table `name` of a folder, in place of any earlier one, and read it back."""
     store = Store(rows.sparkSession, folder)
     store.commit({name: replace(rows, partition_by)})

@@ -1,5 +1,6 @@
 """What is on disk: saving and loading, stopped runs, reruns and scratch space."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -65,10 +66,24 @@ def test_ingest_can_be_stopped_repeated_and_continued(spark, odd_world, odd_dir)
     expected = OneByOne(odd_world)
     assert_same_rows(db["lap_feed_receipts"], [(r["seq"], *expected.insert("lap", parse_lap(r))) for r in sent])
     db.store.compact()
-    assert len(db.store.paths("lap")) == 1
+    months = [path.rpartition("/")[2] for path in db.store.paths("lap")]
+    assert len(months) == len(set(months))
     expected.assert_stored_in(db, "lap")
 
 
+@pytest.mark.parametrize("start", [Database.create, Database.attach], ids=["created", "attached"])
+def test_a_ruling_rewrites_only_the_months_it_reaches(spark, odd_world, odd_dir, tmp_path, start):
+    db, expected = start(spark, odd_dir, tmp_path), OneByOne(odd_world)
+    ruling = dict(id_driver=1, start_time=datetime(2024, 4, 1), end_time=datetime(2024, 9, 1), info_given=False)
+    report = jobs.relabel_laps(db, log(spark, "lap_ruling", ruling))
+    expected.rule(ruling)
+    expected.assert_stored_in(db, "lap")
+    assert_same_rows(report.drop("ruling_seq"), rows_of(db["lap"].select("id_lap", "lap_info")))
+    rewritten = [path[-10:] for path in db.store.paths("lap") if "commit=000000000002" in path]
+    assert rewritten == ["2024-04-01", "2024-09-01"]
+    assert [path[-10:] for path in db.store.superseded_paths()] == (rewritten if start == Database.create else [])
+
+
 def test_the_full_replay_resumes_after_its_last_commit(spark, club_dir):
     def sent(minute, **values):
         return dict(values, seq=minute, received_at=at(12, minute), batch_id=1, info_given=False)
@@ -122,8 +137,8 @@ def test_an_empty_search_result_replaces_the_last_one(spark, club_dir):
 def test_one_track_of_an_export_can_be_read_alone(spark, odd_dir, club_dir, tmp_path):
     for source in (odd_dir, club_dir):
         jobs.export_lap_details(SourceFolder(spark, source), tmp_path)
-    (export,) = Store(spark, tmp_path).paths(jobs.LAP_DETAILS)
-    assert_same_rows(spark.read.parquet(f"{export}/id_track=2").select("id_lap"), [(7,), (8,), (9,)])
+    (south,) = (path for path in Store(spark, tmp_path).paths(jobs.LAP_DETAILS) if path.endswith("/id_track=2"))
+    assert_same_rows(spark.read.parquet(south).select("id_lap"), [(7,), (8,), (9,)])
 
 
 def test_merging_personal_bests_can_be_stopped_and_repeated(spark, club_dir, tmp_path):
