@@ -21,7 +21,6 @@ from pitwall.operators import (
     intake,
     leaderboards,
     roster,
-    rules,
     rulings,
     splits,
     timing,
@@ -181,7 +180,10 @@ def export_lap_details(stored: Tables, export_dir: str) -> DataFrame:
 
 
 def upsert_personal_bests(stored: Tables, feed: DataFrame, bests_dir: str) -> DataFrame:
-    """Merge a feed's new laps into the table of personal bests, building it first if need be."""
+    """Merge a feed's new laps into the table of personal bests, building it first if need be.
+
+    Run it before the feed is ingested: afterwards, none of its laps is new.
+    """
     store = Store(feed.sparkSession, bests_dir)
     if PERSONAL_BESTS not in store:
         built = leaderboards.best_laps(stored["lap"], COMBINATION).withColumn("outcome", F.lit("kept"))
@@ -214,10 +216,11 @@ def _lap_mark(db: Database) -> int:
 
 
 def _commit(db: Database, changes: Changes, strict: bool) -> DataFrame:
-    for log, refused in changes.refused.items() if strict else ():
-        if first := refused.select("seq", "table_name", "rule_name", "column_name").sort("seq").first():
-            raise RuleViolation(
-                f"{log} request {first.seq} is refused by the {first.rule_name} rule "
-                f"on {first.table_name}.{first.column_name or '*'}; nothing was written"
-            )
+    if strict:
+        for log, refused in changes.refused.items():
+            if first := refused.select("seq", "table_name", "rule_name", "column_name").sort("seq").first():
+                raise RuleViolation(
+                    f"{log} request {first.seq} is refused by the {first.rule_name} rule "
+                    f"on {first.table_name}.{first.column_name or '*'}; nothing was written"
+                )
     return db.apply(changes)

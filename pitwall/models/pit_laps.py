@@ -40,7 +40,7 @@ _FEATURES = {
 def train(laps: DataFrame, stored: Tables, model_dir: str) -> None:
     """Learn from the completed ones among `laps` and save the model."""
     completed = _completed(laps)
-    shares = materialize(sector_shares(completed).where("id_track IS NOT NULL"))
+    shares = materialize(sector_shares(completed))
     examples = _with_usual_time(completed, stored).join(shares, "id_track", "left")
     coefficients = linear.fit_logistic(examples.withColumn("pit", is_marked(PIT_STOP)), _FEATURES, "pit")
     store = Store(laps.sparkSession, model_dir)
@@ -61,9 +61,6 @@ def _completed(laps: DataFrame) -> DataFrame:
 
 def _with_usual_time(laps: DataFrame, stored: Tables) -> DataFrame:
     """Add `usual_ms`, the lower quartile of all like laps, which depends on no PIT mark."""
-    usual = (
-        _completed(stored["lap"])
-        .groupBy(*COMBINATION)
-        .agg(F.expr("percentile_approx(laptime_ms, 0.25, 100) AS usual_ms"), F.count("*").alias("n_like_laps"))
-    )
+    quartile = F.percentile_approx("laptime_ms", 0.25, 100).alias("usual_ms")
+    usual = _completed(stored["lap"]).groupBy(*COMBINATION).agg(quartile, F.count("*").alias("n_like_laps"))
     return laps.join(materialize(usual), COMBINATION, "left")

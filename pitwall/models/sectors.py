@@ -13,22 +13,22 @@ _WEIGHT_SCALE = 1_000_000
 
 
 def sector_shares(laps: DataFrame) -> DataFrame:
-    """The three sectors' median `shares` of the lap time, per track and (null) over all tracks."""
+    """The three sectors' median `shares` of the lap time, per track."""
     medians = [F.expr(f"percentile_approx({split} / laptime_ms, 0.5, 1000)") for split in SPLITS]
     complete = laps.where(split_residual().isNotNull() & F.expr("laptime_ms > 0"))
-    return complete.rollup("id_track").agg(F.array(*medians).alias("shares"))
+    return complete.groupBy("id_track").agg(F.array(*medians).alias("shares"))
 
 
 def estimate_missing_splits(laps: DataFrame) -> DataFrame:
     """Divide the time that a clean lap's known sectors leave over among its missing ones.
 
-    The track's shares decide, or those of all tracks if it has no complete lap, or else thirds.
+    The track's shares decide, or the mean of all tracks if it has no complete lap, or else thirds.
     Laps whose known sectors already exceed the lap time are left out.
     """
     clean = laps.where(is_clean())
     shares = materialize(sector_shares(clean))
-    overall = shares.where("id_track IS NULL").first()
-    fallback = F.lit(overall.shares if overall else [1.0] * len(SPLITS))
+    means = shares.selectExpr(*(f"coalesce(avg(shares[{n}]), 1)" for n in range(len(SPLITS))))
+    fallback = F.lit(list(means.first()))
 
     weights = [
         f"if({split} IS NULL, greatest(bigint(shares[{n}] * {_WEIGHT_SCALE}), 1), 0)"

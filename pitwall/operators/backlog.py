@@ -210,8 +210,8 @@ class _Backlog:
 
     def _with_own_seq(self, by_log: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Give requests back the `seq` that they have in their log."""
-        own = self.queue.selectExpr("turn AS seq", "seq AS own_seq")
-        return {log: rows.join(own, "seq").withColumn("seq", F.col("own_seq")) for log, rows in by_log.items()}
+        own = self.queue.selectExpr("turn AS seq", "seq AS own")
+        return {log: rows.join(own, "seq").withColumn("seq", F.col("own")) for log, rows in by_log.items()}
 
     def _serve(
         self, wanted: Iterable[DataFrame], tables: Iterable[Table], guess: _Guess

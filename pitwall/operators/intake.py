@@ -39,24 +39,11 @@ def screen_feed(feed: DataFrame, stored: Tables) -> DataFrame:
 def judge_feed(screened: DataFrame, laps: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
     """Refuse each passing row whose lap key is stored or came with an earlier passing row.
 
-    Such a row gets `kept_id_lap` or else `kept_seq`, for the lap that it repeats. Few keys are
-    repeated, so only those are joined back to the feed.
+    Such a row gets `kept_id_lap` or else `kept_seq`, for the lap that it repeats.
     """
     candidates = rules.passing(screened).select(*LAP_KEY, "seq", "sent.received_at")
-    stored = _laps_like(laps, candidates).select(*LAP_KEY, LAP.id)
-    first = "min(seq)" if arrival == BY_SEQ else f"min_by(seq, struct({', '.join(arrival)}))"
-    repeated = (
-        stack([candidates, stored])
-        .groupBy(*LAP_KEY)
-        .agg(
-            F.count("*").alias("n_copies"),
-            F.min(LAP.id).alias("kept_id_lap"),
-            F.expr(f"if(count({LAP.id}) = 0, {first}, NULL) AS kept_seq"),
-        )
-        .where("n_copies > 1")
-    )
     is_repeat = "rule_name IS NULL AND n_copies > 1 AND seq IS DISTINCT FROM kept_seq"
-    return screened.join(materialize(repeated), LAP_KEY, "left").withColumns(
+    return screened.join(_repeated_keys(candidates, laps, arrival), LAP_KEY, "left").withColumns(
         {
             "rule_name": F.expr(f"if({is_repeat}, '{rules.UNIQUE}', rule_name)"),
             "column_name": F.expr(f"if({is_repeat}, 'lap_key', column_name)"),
@@ -70,6 +57,11 @@ def new_laps(judged: DataFrame) -> DataFrame:
     return laps.withColumn("lap_info", checked_status())
 
 
+def assign_lap_ids(feed: DataFrame, high_water: int) -> tuple[DataFrame, int]:
+    """An `id_lap` for each `seq` of a feed, valid or not, and the high-water mark for the next call."""
+    return number_rows(feed.select("seq").distinct(), BY_SEQ, LAP.id, high_water)
+
+
 def insert_laps(
     screened: DataFrame, laps: DataFrame, high_water: int, arrival: Sequence[str] = BY_SEQ
 ) -> Changes:
@@ -163,15 +155,27 @@ def _laps_like(laps: DataFrame, offered: DataFrame) -> DataFrame:
     return narrow_to_keys(same_months, offered, LAP_KEY)
 
 
+def _repeated_keys(offered: DataFrame, laps: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
+    """The lap keys that are offered twice or are also stored. Being few, they are cheap to join back."""
+    first = "min(seq)" if arrival == BY_SEQ else f"min_by(seq, struct({', '.join(arrival)}))"
+    copies = stack([offered, _laps_like(laps, offered).select(*LAP_KEY, LAP.id)])
+    keys = copies.groupBy(*LAP_KEY).agg(
+        F.count("*").alias("n_copies"),
+        F.min(LAP.id).alias("kept_id_lap"),
+        F.expr(f"if(count({LAP.id}) = 0, {first}, NULL) AS kept_seq"),
+    )
+    return materialize(keys.where("n_copies > 1"))
+
+
 def _duplicate_batches(candidates: DataFrame, laps: DataFrame) -> DataFrame:
-    stored = _laps_like(laps, candidates)
-    repeated = candidates.groupBy("contender", *LAP_KEY).count().where("count > 1")
-    clashing = stack([repeated, candidates.join(stored, LAP_KEY, "left_semi")])
-    hopeless = materialize(clashing.select("contender").distinct())
-    claims = candidates.join(hopeless, "contender", "left_anti").select(
-        "contender", F.concat_ws(" ", *LAP_KEY).alias("claim")
+    """The batches that clash with stored laps or with themselves, or that lose to an earlier one."""
+    claims = materialize(
+        candidates.join(_repeated_keys(candidates, laps), LAP_KEY)
+        .groupBy("contender", F.concat_ws(" ", *LAP_KEY).alias("claim"))
+        .agg(F.expr("count(kept_id_lap) > 0 OR count(*) > 1 AS hopeless"))
     )
-    return hopeless.union(losers(claims))
+    hopeless = claims.where("hopeless").select("contender").distinct()
+    return hopeless.union(losers(claims.join(hopeless, "contender", "left_anti").drop("hopeless")))
 
 
 def _changes(added: DataFrame, refused: DataFrame, mark: int, report: DataFrame) -> Changes:

@@ -52,11 +52,9 @@ def periods_in_force(rulings: DataFrame, precedence: Sequence[str] = BY_SEQ) ->
 
 def with_ruling(laps: DataFrame, periods: DataFrame) -> DataFrame:
     """Add the struct `ruling`, with `seq` and `code`, that decides each lap; null if none does."""
-    history = periods.selectExpr(
-        "id_driver", "stack(2, start, layer, stop, NULL) AS (date_time, layer)"
-    )
-    # Where one period follows another at once, the start overrides the stop.
-    history = history.groupBy("id_driver", "date_time").agg(F.expr("struct(max(layer) AS layer) AS ruling"))
+    edges = periods.selectExpr("id_driver", "stack(2, start, layer, stop, NULL) AS (date_time, layer)")
+    # A stop is an entry without a layer. Where the next period starts at once, its layer wins.
+    history = edges.groupBy("id_driver", "date_time").agg(F.expr("struct(max(layer) AS layer) AS ruling"))
     ranges = periods.withColumnsRenamed({"start": "start_time", "stop": "end_time"})
     concerned, others = laps, laps.limit(0)
     if (is_near := near_ranges(laps, ranges, _DRIVER, "date_time")) is not None:
@@ -81,13 +79,9 @@ def relabel_laps(laps: DataFrame, log: DataFrame) -> Changes:
     reached, others = split_by_months(laps, months)
     relabelled = _relabelled(with_ruling(reached, periods_in_force(rulings)))
     failing = materialize(_coverage(reached, rules.refused(rulings)).where("n_covered > 0"))
-    judged = rulings.join(failing, "seq", "left").withColumn(
-        "outcome",
-        F.expr(
-            f"""CASE WHEN rule_name IS NULL THEN '{rules.ACCEPTED}'
-            WHEN n_covered > 0 THEN rule_name ELSE '{rules.NO_MATCH}' END"""
-        ),
-    )
+    outcome = f"""CASE WHEN rule_name IS NULL THEN '{rules.ACCEPTED}'
+        WHEN n_covered > 0 THEN rule_name ELSE '{rules.NO_MATCH}' END"""
+    judged = rulings.join(failing, "seq", "left").withColumn("outcome", F.expr(outcome))
     return Changes(
         report=stack([relabelled, others]).select("id_lap", "lap_info", "ruling_seq"),
         rewritten_laps=(relabelled, months),

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.laps import clean_time, is_clean, started_at
 from pitwall.plans.joins import pair_up
-from pitwall.plans.ordered import exact_median, ordered_groups, row_number, running_sum
+from pitwall.plans.ordered import ordered_groups, row_number, running_sum
+from pitwall.plans.sizes import spread_out
 from pitwall.schema import COMBINATION
-from pitwall.session import shuffle_partitions
 from pitwall.sources.scratch import materialize
 
 
@@ -68,17 +68,14 @@ def suspicious_laps(laps: DataFrame, min_score: float = 6.0, min_laps: int = 5)
     The score counts median absolute deviations, which the outliers themselves don't inflate.
     """
     clean = laps.where(is_clean()).select("id_lap", *COMBINATION, "laptime_ms")
-    sizes = clean.groupBy(*COMBINATION).count().where(f"count >= {min_laps}")
-    medians = exact_median(clean, COMBINATION, "laptime_ms", "median_ms")
-    centred = clean.join(materialize(medians.join(sizes, COMBINATION, "left_semi")), COMBINATION)
-    centred = materialize(centred.withColumn("distance", F.expr("abs(laptime_ms - median_ms)")))
-    spreads = exact_median(centred, COMBINATION, "distance", "mad_ms")
-    return (
-        centred.where("laptime_ms < median_ms")
-        .join(materialize(spreads), COMBINATION)
-        .selectExpr("id_lap", "median_ms", "mad_ms", "try_divide(distance, mad_ms) AS score")
-        .where(F.col("score") > min_score)
+    centred = ordered_groups(clean, COMBINATION, ["laptime_ms", "id_lap"]).median("median_ms", "n_laps")
+    distances = centred.rows.where(f"n_laps >= {min_laps}").selectExpr(
+        *clean.columns, "median_ms", "abs(laptime_ms - median_ms) AS distance"
     )
+    spread = ordered_groups(materialize(distances), COMBINATION, ["distance", "id_lap"])
+    score = "try_divide(median_ms - laptime_ms, mad_ms) AS score"
+    scored = spread.median("mad_ms", "n_laps").rows.selectExpr("id_lap", "median_ms", "mad_ms", score)
+    return scored.where(F.col("score") > min_score)
 
 
 def similar_driver_names(drivers: DataFrame) -> DataFrame:
@@ -91,9 +88,7 @@ def similar_driver_names(drivers: DataFrame) -> DataFrame:
     name = "trim(regexp_replace(lower(driver_name), ' +', ' '))"
     named = materialize(drivers.selectExpr("id_driver", f"{name} AS name"))
     patterns = (
-        named.select("name")
-        .distinct()
-        .repartition(shuffle_partitions(drivers.sparkSession))
+        spread_out(named.select("name").distinct())
         .selectExpr("name", "explode(sequence(0, length(name))) AS blank")
         .selectExpr("name", "blank", "explode(if(blank < length(name), array(0, 1), array(0))) AS fill")
         .selectExpr("name", "xxhash64(blank, left(name, blank), substr(name, blank + fill + 1)) AS pattern")

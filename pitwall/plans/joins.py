@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_cell_sql
 from pitwall.plans.ordered import group_size, ordered_groups, previous, row_number
-from pitwall.plans.sizes import is_small
-from pitwall.session import BROADCAST_KEYS, shuffle_partitions
+from pitwall.plans.sizes import is_small, spread_out
+from pitwall.session import BROADCAST_KEYS
 from pitwall.sources.scratch import materialize
 
 _TILE_ROWS = 256
@@ -87,8 +87,8 @@ def as_of(
 def pair_up(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     """Each two rows of a group as `first` and `second`, for reports that consist of such pairs.
 
-    `member` is a struct column that orders a group. Groups are cut into tiles, and the join key
-    is a pair of tiles, so that the pairs of a large group are spread over the cluster.
+    Both are values of the column `member`, the lower one first. Groups are cut into tiles, and the
+    join key is a pair of tiles, so that the pairs of a large group are spread over the cluster.
     """
     numbered = ordered_groups(rows, keys, [member]).add(_place=row_number(), _size=group_size())
     tiled = materialize(
@@ -105,7 +105,6 @@ def pair_up(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     seconds = tiled.selectExpr(
         *keys, f"{member} AS second", "explode(sequence(0L, _tile)) AS _row", "_tile AS _col"
     )
-    # Few bytes can make many pairs, so Spark must not pick the number of tasks by size.
-    tile, tasks = [*keys, "_row", "_col"], shuffle_partitions(rows.sparkSession)
-    pairs = firsts.repartition(tasks, *tile).join(seconds.repartition(tasks, *tile), tile)
+    tile = [*keys, "_row", "_col"]
+    pairs = spread_out(firsts, *tile).join(spread_out(seconds, *tile), tile)
     return pairs.where("first < second").drop("_row", "_col")

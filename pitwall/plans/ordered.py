@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -26,6 +26,7 @@ from pitwall.sources.scratch import materialize
 _SLICE, _OVERSIZED = "_slice", "_oversized"
 _SMALLEST_SLICE = 100_000
 _SLICES_PER_PARTITION = 4
+_MOST_SLICES = 32_768
 _SAMPLES_PER_SLICE = 32
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -193,6 +194,14 @@ class OrderedGroups:
         ranked = placed.add(**{name: latest(F.when(leads_tie, F.col("_place")))})
         return replace(ranked, _rows=ranked._rows.drop("_place", "_score_above"))
 
+    def median(self, name: str, size: str) -> OrderedGroups:
+        """Add the group's exact median of the first order column, and its `size`, to every row."""
+        middle = F.expr(f"if(2 * _place BETWEEN {size} AND {size} + 2, {self._order[0]}, NULL)")
+        placed = self.add(_place=row_number(), **{size: group_size()})
+        summed = placed.add(**{name: _over_group(F.sum, middle)})._rows
+        mean = F.expr(f"{name} / (2 - {size} % 2)")
+        return replace(self, _rows=summed.withColumn(name, mean).drop("_place"))
+
     def _carry_over(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         sort_key, slice_key = F.struct(*self._order), F.struct(*self._keys, _SLICE)
         digests = (
@@ -204,7 +213,7 @@ class OrderedGroups:
         carried = F.struct(*(m.carry(F.col(n), across).alias(n) for n, m in measures.items()))
         carries = digests.select(slice_key.alias("_carry_to"), carried.alias("_carry"))
         merged = {n: m.merge(F.col(n), F.col(f"_carry.{n}")) for n, m in measures.items()}
-        # There is one carry per slice: a small multiple of the number of shuffle partitions.
+        # There is one carry per slice, and the number of slices doesn't grow with the input.
         joined = rows.join(F.broadcast(carries), slice_key == F.col("_carry_to"), "left")
         return joined.withColumns(merged).drop("_carry_to", "_carry")
 
@@ -221,33 +230,34 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if not cuts:
         return OrderedGroups(rows, keys, order, sliced=False)
 
-    oversized = ", ".join(f"{digest}L" for digest in {digest for digest, _ in cuts})
-    listed = F.lit(f"[{','.join(cut for _, cut in cuts)}]")
-    ascending = F.sort_array(F.from_json(listed, ArrayType(points.schema[0].dataType), _JSON_OPTIONS))
-    rows = rows.select("*", point, F.expr(f"{group} IN ({oversized}) AS {_OVERSIZED}"), F.lit(0).alias(_SLICE))
-    # A row's slice is the number of cuts up to it, which a binary search finds bit by bit.
+    oversized = F.expr(f"{group} IN ({', '.join({f'{cut.digest}L' for cut in cuts})})")
+    rows = rows.select("*", point, oversized.alias(_OVERSIZED), F.lit(0).alias(_SLICE))
+    # A row's slice is the number of cuts up to it. A binary search finds it bit by bit, and each
+    # step needs only the cuts on its own level of the search tree.
     for bit in reversed(range(len(cuts).bit_length())):
-        further = F.col(_SLICE) + (1 << bit)
-        reached = F.col(_OVERSIZED) & (F.try_element_at(ascending, further) <= F.col("_point"))
-        rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
+        listed = ",".join(cut.json for cut in cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        level = F.from_json(F.lit(f"[{listed}]"), ArrayType(points.schema[0].dataType), _JSON_OPTIONS)
+        passed = F.col(_OVERSIZED) & (F.get(level, _SLICE) <= F.col("_point"))
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(passed, 1).otherwise(0))
     return OrderedGroups(rows.drop("_point"), keys, order, sliced=True)
 
 
-def _choose_cuts(points: DataFrame) -> list[tuple[int, str]]:
-    """Where to cut the oversized groups: the digest of the group, and the point as JSON."""
+def _choose_cuts(points: DataFrame) -> list[Row]:
+    """Where to cut the oversized groups, in order: the group's `digest` and the point as `json`."""
     spark, total = points.sparkSession, points.count()
-    fair_share = total // (_SLICES_PER_PARTITION * shuffle_partitions(spark))
+    fair_share = total // min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
     slice_rows = SLICE_ROWS.of(spark) or max(_SMALLEST_SLICE, fair_share)
     if total <= slice_rows:
         return []
     # The sample holds a fixed number of rows per slice, however large the input is.
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    return (
+    every_nth = f"filter(points, (point, i) -> i > 0 AND i % {stride} = 0)"
+    return sorted(
         points.sample(fraction=stride / slice_rows, seed=0)
-        .groupBy("_point._group")
+        .groupBy(F.col("_point._group").alias("digest"))
         .agg(F.sort_array(F.collect_list("_point")).alias("points"))
-        .selectExpr(f"explode(filter(points, (point, i) -> i > 0 AND i % {stride} = 0)) AS cut")
-        .select("cut._group", F.to_json("cut", _JSON_OPTIONS))
+        .selectExpr("digest", f"posexplode({every_nth}) AS (place, cut)")
+        .select("digest", "place", F.to_json("cut", _JSON_OPTIONS).alias("json"))
         .collect()
     )
 

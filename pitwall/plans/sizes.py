@@ -1,13 +1,20 @@
-"""Telling, without running a job, that an input is too small for precautions to pay."""
+"""Fitting a plan to the amount of work that its input holds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pitwall.session import SMALL_BYTES
+from pitwall.session import SMALL_BYTES, shuffle_partitions
 
 
 def is_small(rows: DataFrame) -> bool:
     """Judged by the estimate from file sizes that Spark also uses to choose broadcast joins."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(estimate) < SMALL_BYTES.of(rows.sparkSession)
+
+
+def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Spark would size their tasks by their few bytes."""
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_partitions(spark)
+    return rows.repartition(tasks, *keys)

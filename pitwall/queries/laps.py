@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pitwall import jobs
 from pitwall.operators import intake
 from pitwall.plans.joins import stack
-from pitwall.plans.numbering import number_rows
 from pitwall.queries import definitions as terms
 from pitwall.schema import LAP, TABLES
 from pitwall.sources.database import Database, open_tables
@@ -70,7 +69,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each feed row would get if all were stored."""
     data = open_tables(spark, data_dir)
     high_water = data["lap"].agg(F.max(LAP.id)).first()[0] or 0
-    numbered, _ = number_rows(data["lap_feed"].select("seq").distinct(), ["seq"], LAP.id, high_water)
+    numbered, _ = intake.assign_lap_ids(data["lap_feed"], high_water)
     return numbered
 
 

@@ -8,7 +8,7 @@ refused requests as they were sent, with the reason.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,11 @@ class Changes:
 
 
 class Database:
-    """A database folder as of its last commit. Index it by table name to get a DataFrame."""
+    """A database folder as of its last commit. Index it by table name to get a DataFrame.
+
+    Logs are not part of a database, but any that lie in its folder as `<name>.parquet` can be read
+    the same way.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -60,7 +64,7 @@ class Database:
         source = SourceFolder(spark, source_dir)
         tables = {name: source.verified(name) for name in TABLES}
         marks = _largest_ids(tables, {t.name: [t, *children_of(t)] for t in TABLES.values()})
-        writes = {name: _write(name, rows, replaces=None) for name, rows in tables.items()}
+        writes = {name: _replacing(name, rows) for name, rows in tables.items()}
         Store(spark, database_dir).commit(writes, {_MARKS: marks}, start_over=True)
         return cls(spark, database_dir)
 
@@ -70,15 +74,26 @@ class Database:
 
         Only changes are written to `database_dir`. The source must stay as it is from then on.
         """
-        marks = Store(spark, source_dir).state.get(_MARKS, {})
-        state = {_MARKS: marks, _SOURCE: dict.fromkeys(TABLES, Folder(spark, source_dir).uri)}
-        Store(spark, database_dir).commit({}, state, start_over=True)
-        return cls(spark, database_dir)
+        source = open_tables(spark, source_dir)
+        if isinstance(source, SourceFolder):
+            for name in TABLES:
+                source.verified(name)
+        return cls._on_top_of(spark, source_dir, database_dir)
 
     @classmethod
     def sandbox(cls, spark: SparkSession, source_dir: str) -> Database:
         """A throwaway database over `source_dir`, to see what a write job would do."""
-        return cls.attach(spark, source_dir, scratch_path(spark, "database"))
+        return cls._on_top_of(spark, source_dir, scratch_path(spark, "database"))
+
+    @classmethod
+    def _on_top_of(cls, spark: SparkSession, source_dir: str, database_dir: str) -> Database:
+        source_uri = Folder(spark, source_dir).uri
+        if source_uri == Folder(spark, database_dir).uri:
+            raise ValueError("a database cannot be attached to its own folder")
+        marks = Store(spark, source_dir).state.get(_MARKS, {})
+        state = {_MARKS: marks, _SOURCE: dict.fromkeys(TABLES, source_uri)}
+        Store(spark, database_dir).commit({}, state, start_over=True)
+        return cls(spark, database_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in LOGS:
@@ -127,12 +142,12 @@ class Database:
             **{receipts_of(log): _as_receipts(rows) for log, rows in changes.receipts.items()},
             **{quarantine_of(log): _as_quarantine(rows) for log, rows in changes.refused.items()},
         }
-        writes = {name: _write(name, rows) for name, rows in appended.items()}
-        writes |= {name: _write(name, rows, replaces=None) for name, rows in changes.replace.items()}
+        writes = {name: _appending(name, rows) for name, rows in appended.items()}
+        writes |= {name: _replacing(name, rows) for name, rows in changes.replace.items()}
         before = self.store.state
         own_months = set(before.get(_OWN_MONTHS, []))
         if changes.rewritten_laps:
-            writes[LAP.name] = _write(LAP.name, *changes.rewritten_laps)
+            writes[LAP.name] = _replacing(LAP.name, *changes.rewritten_laps)
             own_months.update(writes[LAP.name].replaced_partitions)
         whole = {name for name, write in writes.items() if write.replaces}
         state = {
@@ -173,12 +188,13 @@ def _as_quarantine(rows: DataFrame) -> DataFrame:
     return rows.select("sent.*", "table_name", "rule_name", "column_name")
 
 
-def _write(name: str, rows: DataFrame, replaces: Months = ()) -> Write:
-    """A write that supersedes the rows of some months: by default none, and with None all rows."""
+def _appending(name: str, rows: DataFrame) -> Write:
     rows = rows.select(*TABLES[name].columns) if name in TABLES else rows
-    if name == LAP.name:
-        return Write(with_month(rows), replaces is None, LAP_MONTH, replaces or ())
-    return Write(rows, replaces is None)
+    return Write(with_month(rows), partition_by=LAP_MONTH) if name == LAP.name else Write(rows)
+
+
+def _replacing(name: str, rows: DataFrame, months: Months = None) -> Write:
+    return replace(_appending(name, rows), replaces=months is None, replaced_partitions=months or ())
 
 
 def _largest_ids(tables: Tables, holders: Mapping[str, list[Table]]) -> dict[str, int]:

@@ -116,7 +116,7 @@ class Store:
         tables = {} if start_over else dict(self._tables)
         for name, write in writes.items():
             earlier = tables[name]["folders"] if name in tables and not write.replaces else []
-            kept = [path for path in earlier if path.rpartition("=")[2] not in write.replaced_partitions]
+            kept = [path for path in earlier if _partition_of(path) not in write.replaced_partitions]
             tables[name] = {
                 "schema": write.rows.drop(_DELETED).schema.jsonValue(),
                 "partition_by": write.partition_by,
@@ -141,25 +141,30 @@ class Store:
         writes = {}
         for name in names or self.names():
             column, folders = self._tables[name]["partition_by"], self._tables[name]["folders"]
-            pieces = Counter(path.rpartition("=")[2] for path in folders)
+            pieces = Counter(_partition_of(path) for path in folders)
             if column is None and len(folders) > 1:
                 writes[name] = replace(self[name].hint("rebalance"))
             elif scattered := [value for value, count in pieces.items() if count > 1]:
                 rows = self[name].where(F.col(column).cast("string").isin(scattered))
-                writes[name] = Write(rows.hint("rebalance", column), False, column, scattered)
+                rows = rows.hint("rebalance", column)
+                writes[name] = Write(rows, partition_by=column, replaced_partitions=scattered)
         if writes:
             self.commit(writes)
 
     def superseded_paths(self) -> list[str]:
         """Folders of replaced rows and stopped runs, which the owner of the store may delete."""
         current = {path for name in self._tables for path in self.paths(name)}
-        shared = {path.rpartition("/")[0] for path in current}
-        commits = [path for path in self._folder.matches(f"*/{_COMMIT}=*") if path not in shared]
+        partly_current = {path.rpartition("/")[0] for path in current}
+        commits = [path for path in self._folder.matches(f"*/{_COMMIT}=*") if path not in partly_current]
         partitions = self._folder.matches(f"*/{_COMMIT}=*/*=*")
-        partitions = [path for path in partitions if path.rpartition("/")[0] in shared]
+        partitions = [path for path in partitions if path.rpartition("/")[0] in partly_current]
         return [path for path in commits + partitions if path not in current]
 
 
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
 def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Make `rows` the table `name` of a folder, in place of any earlier one, and read it back."""
     store = Store(rows.sparkSession, folder)

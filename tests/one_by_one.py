@@ -105,13 +105,12 @@ class OneByOne:
         given = {column: value for column, value in row.items() if value is not None}
         if not all(_fits(column, value) for column, value in given.items()):
             return "type"
+        parents = parents or self.tables
         broken = {
             "required": row.keys() - given.keys() - _OPTIONAL,
             "positive": any(given[c] <= 0 for c in given.keys() & _QUANTITIES.keys()),
             "code": any(given[c] not in _CODES[c] for c in given.keys() & _CODES.keys()),
-            "reference": any(
-                given[c] not in (parents or self.tables)[_TABLE_OF[c]] for c in given.keys() & _TABLE_OF.keys()
-            ),
+            "reference": any(given[c] not in parents[_TABLE_OF[c]] for c in given.keys() & _TABLE_OF.keys()),
             "unique": any(key in self.taken for key in self._keys(table, row)),
         }
         return next((rule for rule, is_broken in broken.items() if is_broken), None)

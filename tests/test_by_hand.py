@@ -163,7 +163,8 @@ def test_engine_updates_add_versions_unless_only_the_signature_changes(spark, cl
     def update(engine, **values):
         return dict(verb="update", entity="car_engine", id_engine=engine, assigned=list(values), **values)
 
-    updates = log(spark, "catalog_change", update(1, bhp=520), update(2, bhp=300), update(1, engine_signature="x"))
+    requests = update(1, bhp=520), update(2, bhp=300), update(1, engine_signature="x")
+    updates = log(spark, "catalog_change", *requests)
     assert_same_rows(
         engines.version_engines(updates, club["car_engine"], high_water=3).report,
         [
@@ -181,11 +182,13 @@ def test_removal_takes_only_emptied_parents_and_never_frees_an_id(spark, db):
         + [("team", 2, "Solo", None), ("nationality", 2, "Japan", None)],
     )
     again = dict(verb="register", entity="driver", driver_name="Di", country_name="Japan", flag_url="jp.svg")
-    report = jobs.register_drivers(Database(spark, db.folder), log(spark, "catalog_change", again, first_seq=9))
+    reopened = Database(spark, db.folder)
+    report = jobs.register_drivers(reopened, log(spark, "catalog_change", again, first_seq=9))
     assert rows_of(report.select("id_driver", "id_nationality")) == [(5, 3)]
 
 
 def test_feed_text_is_cut_not_rounded_and_must_have_its_whole_form(spark):
+    # The second row is malformed on purpose, and made up for this test.
     feed = log(
         spark,
         "lap_feed",
@@ -194,7 +197,8 @@ def test_feed_text_is_cut_not_rounded_and_must_have_its_whole_form(spark):
     )
     conformed = integrity.conform_types(feed).select("date_time", "laptime_ms", "abs_setting", "bad_columns")
     assert_same_rows(
-        conformed, [(at(10, 0, 0, 123456), 90123, 255, ""), (None, None, None, "abs_setting,date_time,laptime")]
+        conformed,
+        [(at(10, 0, 0, 123456), 90123, 255, ""), (None, None, None, "abs_setting,date_time,laptime")],
     )
 
 

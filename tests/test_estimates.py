@@ -84,7 +84,8 @@ def test_driver_car_effects_equal_backfitting_lap_by_lap(spark, odd_dir):
     effects = pd.DataFrame(0.0, laps.index, list(priors))
     for _ in range(10):
         for name, prior in priors.items():
-            rest = (np.log(laps.laptime_ms) - effects.drop(columns=name).sum(axis=1)).groupby(laps[f"id_{name}"])
+            others = effects.drop(columns=name).sum(axis=1)
+            rest = (np.log(laps.laptime_ms) - others).groupby(laps[f"id_{name}"])
             effects[name] = rest.transform("sum") / (rest.transform("size") + prior)
     expected = [
         (name, int(row_id), len(own), float(np.exp(own.iloc[0])))
@@ -98,7 +99,8 @@ def test_predicted_lap_times_beat_the_track_median(spark, sample_dir):
     past, later = past_and_later(clean_laps(sample_dir))
     baselines = later.set_index("id_lap").id_track.map(past.groupby("id_track").laptime_ms.median())
     result = estimates.predict_laptime(spark, sample_dir).toPandas()
-    assert result.set_index("id_lap", verify_integrity=True).baseline_ms.to_dict() == baselines.dropna().to_dict()
+    assert result.id_lap.is_unique
+    assert result.set_index("id_lap").baseline_ms.to_dict() == baselines.dropna().to_dict()
     error = {c: (abs(result[c] / result.laptime_ms - 1)).median() for c in ("baseline_ms", "predicted_ms")}
     assert error["predicted_ms"] < 0.4 * error["baseline_ms"]
 
@@ -106,7 +108,8 @@ def test_predicted_lap_times_beat_the_track_median(spark, sample_dir):
 def test_retirement_risk_is_calibrated_and_ranks_laps(spark, sample_dir):
     past, later = past_and_later(table(sample_dir, "lap"))
     result = estimates.predict_retirement(spark, sample_dir).toPandas()
-    assert sorted(zip(result.id_lap, result.retired)) == sorted(zip(later.id_lap, marked(later, "DNF", "RET")))
+    retired = marked(later, "DNF", "RET")
+    assert sorted(zip(result.id_lap, result.retired)) == sorted(zip(later.id_lap, retired))
     assert result.risk.mean() == pytest.approx(marked(past, "DNF", "RET").mean(), rel=0.25)
     assert area_under_roc(result.retired, result.risk) > 0.6
 
@@ -128,8 +131,9 @@ def test_pit_scores_tell_pit_laps(spark, sample_dir):
     ],
     ids=["laptime", "retirement", "pit"],
 )
-def test_predictions_do_not_peek_at_the_answer(spark, odd_world, odd_dir, tmp_path, query, column, ceiling, tamper):
-    laps = [lap | tamper(lap) if lap["date_time"] >= estimates.TRAIN_UNTIL else lap for lap in odd_world["lap"]]
+def test_predictions_do_not_peek(spark, odd_world, odd_dir, tmp_path, query, column, ceiling, tamper):
+    cutoff = estimates.TRAIN_UNTIL
+    laps = [lap | tamper(lap) if lap["date_time"] >= cutoff else lap for lap in odd_world["lap"]]
     honest = rows_of(query(spark, odd_dir).select("id_lap", column))
     assert honest and all(0 <= value <= ceiling for _, value in honest)
     tampered_dir = worlds.write(odd_world | {"lap": laps}, tmp_path)
@@ -142,7 +146,7 @@ def test_models_cope_with_nothing_to_learn_from(spark, club_dir, train_until):
     for query in (estimates.predict_retirement, estimates.detect_pit_laps):
         scores = [row[-1] for row in query(spark, club_dir, train_until).collect()]
         assert scores and all(0 <= score <= 1 for score in scores)
-    predicted = [row.predicted_ms for row in estimates.predict_laptime(spark, club_dir, train_until).collect()]
+    predicted = [row[-1] for row in estimates.predict_laptime(spark, club_dir, train_until).collect()]
     assert predicted == pytest.approx([46800000] * 2 if train_until.year > 2000 else [])
 
 

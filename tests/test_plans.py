@@ -75,10 +75,11 @@ def test_a_hot_key_is_spread_over_tasks_without_any_tuning(spark, configure):
     assert max(sizes) < total / 3
 
 
-def test_only_oversized_groups_are_sliced(spark, configure):
+@pytest.mark.parametrize(("group_size", "sliced"), [(9, False), (300, True)])
+def test_only_oversized_groups_are_sliced(spark, configure, group_size, sliced):
     configure({SMALL_BYTES.key: 0, SLICE_ROWS.key: 50})
-    assert not ordered.ordered_groups(spark.range(900).selectExpr("id DIV 9 AS k", "id"), ["k"], ["id"]).sliced
-    assert ordered.ordered_groups(spark.range(900).selectExpr("id DIV 300 AS k", "id"), ["k"], ["id"]).sliced
+    rows = spark.range(900).selectExpr(f"id DIV {group_size} AS key", "id")
+    assert ordered.ordered_groups(rows, ["key"], ["id"]).sliced == sliced
 
 
 def test_exact_median(skewed, either_size):
@@ -87,6 +88,8 @@ def test_exact_median(skewed, either_size):
         values.setdefault(key, []).append(value)
     medians = [(key, float(statistics.median(group))) for key, group in values.items()]
     assert_same_rows(ordered.exact_median(skewed, ["key"], "value", "median"), medians)
+    groups = ordered.ordered_groups(skewed.where("value IS NOT NULL"), ["key"], ["value", "id"])
+    assert_same_rows(groups.median("median", "size").rows.select("key", "median").distinct(), medians)
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
@@ -146,7 +149,10 @@ def test_components_of_a_shuffled_path_and_a_hub(spark, rng):
 def _losers_one_by_one(wishes):
     taken, lost = set(), []
     for contender, wanted in enumerate(wishes):
-        lost.append((contender,)) if taken & wanted else taken.update(wanted)
+        if taken & wanted:
+            lost.append((contender,))
+        else:
+            taken |= wanted
     return lost
 
 

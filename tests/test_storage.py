@@ -47,8 +47,9 @@ def test_a_created_database_holds_every_value_unchanged(spark, odd_world, odd_di
 def test_a_source_with_a_wrong_column_is_refused(spark, tmp_path, teams, complaint):
     source = worlds.write(worlds.club_day(), tmp_path / "source")
     pq.write_table(teams, f"{source}/team.parquet")
-    with pytest.raises(SchemaMismatch, match=complaint):
-        Database.create(spark, source, tmp_path / "db")
+    for start in (Database.create, Database.attach):
+        with pytest.raises(SchemaMismatch, match=complaint):
+            start(spark, source, tmp_path / "db")
     with pytest.raises(FileNotFoundError):
         Database(spark, tmp_path / "db")
 
@@ -64,7 +65,8 @@ def test_ingest_can_be_stopped_repeated_and_continued(spark, odd_world, odd_dir)
     assert jobs.ingest_laps(db, feed).isEmpty()
 
     expected = OneByOne(odd_world)
-    assert_same_rows(db["lap_feed_receipts"], [(r["seq"], *expected.insert("lap", parse_lap(r))) for r in sent])
+    receipts = [(request["seq"], *expected.insert("lap", parse_lap(request))) for request in sent]
+    assert_same_rows(db["lap_feed_receipts"], receipts)
     db.store.compact()
     months = [path.rpartition("/")[2] for path in db.store.paths("lap")]
     assert len(months) == len(set(months))
@@ -74,14 +76,16 @@ def test_ingest_can_be_stopped_repeated_and_continued(spark, odd_world, odd_dir)
 @pytest.mark.parametrize("start", [Database.create, Database.attach], ids=["created", "attached"])
 def test_a_ruling_rewrites_only_the_months_it_reaches(spark, odd_world, odd_dir, tmp_path, start):
     db, expected = start(spark, odd_dir, tmp_path), OneByOne(odd_world)
-    ruling = dict(id_driver=1, start_time=datetime(2024, 4, 1), end_time=datetime(2024, 9, 1), info_given=False)
+    april, september = datetime(2024, 4, 1), datetime(2024, 9, 1)
+    ruling = dict(id_driver=1, start_time=april, end_time=september, info_given=False)
     report = jobs.relabel_laps(db, log(spark, "lap_ruling", ruling))
     expected.rule(ruling)
     expected.assert_stored_in(db, "lap")
     assert_same_rows(report.drop("ruling_seq"), rows_of(db["lap"].select("id_lap", "lap_info")))
     rewritten = [path[-10:] for path in db.store.paths("lap") if "commit=000000000002" in path]
     assert rewritten == ["2024-04-01", "2024-09-01"]
-    assert [path[-10:] for path in db.store.superseded_paths()] == (rewritten if start == Database.create else [])
+    superseded = [path[-10:] for path in db.store.superseded_paths()]
+    assert superseded == (rewritten if start == Database.create else [])
 
 
 def test_the_full_replay_resumes_after_its_last_commit(spark, club_dir):
@@ -137,7 +141,8 @@ def test_an_empty_search_result_replaces_the_last_one(spark, club_dir):
 def test_one_track_of_an_export_can_be_read_alone(spark, odd_dir, club_dir, tmp_path):
     for source in (odd_dir, club_dir):
         jobs.export_lap_details(SourceFolder(spark, source), tmp_path)
-    (south,) = (path for path in Store(spark, tmp_path).paths(jobs.LAP_DETAILS) if path.endswith("/id_track=2"))
+    folders = Store(spark, tmp_path).paths(jobs.LAP_DETAILS)
+    (south,) = (path for path in folders if path.endswith("/id_track=2"))
     assert_same_rows(spark.read.parquet(south).select("id_lap"), [(7,), (8,), (9,)])
 
 

@@ -81,7 +81,8 @@ def test_each_best_lap_is_announced_once(rig, odd_world, odd_dir):
 
 
 def test_rulings_and_laps_meet_in_any_order(rig, odd_world, odd_dir):
-    rig.run(live.ruled_statuses, {name: shuffled(odd_world[name]) for name in ("lap", "lap_ruling")}, rig.output)
+    arrivals = {name: shuffled(odd_world[name]) for name in ("lap", "lap_ruling")}
+    rig.run(live.ruled_statuses, arrivals, rig.output)
     rig.assert_holds(live.STATUSES, odd_dir, queries.STREAM_RULINGS_SQL)
 
 

@@ -58,8 +58,15 @@ def test_ingest_laps(odd):
     odd.assert_receipts("lap_feed", receipts)
     odd.expected.assert_stored_in(odd.db, "lap")
     new_laps = [odd.expected.tables["lap"][row_id] for *_, row_id in receipts if row_id]
-    messages = [(f"lap_id: {lap['id_lap']} laptime invalidated",) for lap in filter(fails_split_check, new_laps)]
-    assert_same_rows(odd.db["split_audit"].select("message"), messages)
+    messages = [f"lap_id: {lap['id_lap']} laptime invalidated" for lap in new_laps if fails_split_check(lap)]
+    assert_same_rows(odd.db["split_audit"].select("message"), zip(messages))
+
+
+def test_validate_splits(odd):
+    jobs.validate_splits(odd.db)
+    for lap in filter(fails_split_check, odd.expected.tables["lap"].values()):
+        lap["lap_info"] = "DSQ"
+    odd.expected.assert_stored_in(odd.db, "lap")
 
 
 def test_ingest_lap_batches(trial):

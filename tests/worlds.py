@@ -9,6 +9,7 @@ import random
 import re
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
@@ -116,6 +117,23 @@ def odd_world(seed: int) -> World:
     return {name: arrow_table(name, rows).to_pylist() for name, rows in world.items()}
 
 
+def with_broken_rules(world: World) -> World:
+    """The same world after someone edited its stored tables behind the jobs' back."""
+    damage = {
+        "team": [{"team_name": "Team 2  "}, {}, {"team_name": None}],
+        "nationality": [{"flag_url": "Flag 2"}],
+        "driver": [{"id_team": 77}, {"id_nationality": 77}],
+        "track": [{}, {"id_track": 77}, {"track_length": Decimal(0)}],
+        "car_engine": [{"bhp": 0}, {"displacement": -1}, {"turbo": None}],
+        "car": [{}, {"id_car": 77}, {"id_engine": 77, "drivetrain": "4WD"}, {"drivetrain": "FOUR"}],
+        "lap": [{"abs_setting": 0}, {"abs_setting": -1}, {"lap_info": "Q4"}, world["lap"][0] | {"id_lap": 1}],
+    }
+    return world | {
+        name: [row | edit for row, edit in zip_longest(world[name], edits, fillvalue={})]
+        for name, edits in damage.items()
+    }
+
+
 _BIG = 2**33
 _MICROSECOND = timedelta(microseconds=1)
 # The hour that New York skips, the end of a month, the start of 1970 and the days around October.
@@ -126,6 +144,7 @@ _DAYS = [datetime(2024, 3, 10, 1, 30)] * 4 + [
 ]
 _STAMPS = [" MODIFIED Mar  5 2024  9:07AM", " MODIFIED Dec 25 2024 12:00PM"]
 _STATUSES = [None] * 9 + ["DNF", "RET", "DSQ", "PIT", "PIT", "Q1", "Q1 ", "Q2", "Q3 "]
+_NEAR_NAMES = ["Racer 1", "Racer 2 ", "RACER  1", " racer 1", "Racer 11", "Racér 1", "😀acer 1", "aRcer 1"]
 _IDS = {
     "id_team": [1, 2, 3, 4, 6],
     "id_nationality": [1, 2, 3, 4],
@@ -168,7 +187,8 @@ class _OddWorld:
     def any_id(self, column: str) -> int | None:
         """Mostly a stored id, but also null, a gap, or one that a new row is about to get."""
         stored = _IDS[column]
-        return self.pick(stored if self.chance(0.75) else [None, 8, *(max(stored) + n for n in (1, 2, 3, 4))])
+        unstored = [None, 8, *(max(stored) + n for n in (1, 2, 3, 4))]
+        return self.pick(stored if self.chance(0.75) else unstored)
 
     def name(self, stem: str, variants: int = 12) -> str | None:
         if self.chance(0.15):
@@ -193,6 +213,9 @@ class _OddWorld:
             ids = _IDS[TABLES[table].id]
             return _rows(table, *((i, f"{stem} {i}{pick(['', ' '])}", *(f(i) for f in others)) for i in ids))
 
+        def driver(number: int, name: str) -> tuple:
+            return number, pick([1, 1, 1, 2, 3, None]), pick([1, 2, 3, None]), name
+
         def engine(number: int) -> tuple:
             signature = pick(["A", "A", "B ", "", "s" * 197]) + "".join(_STAMPS[: pick([0, 1, 1, 2])])
             bhp, kind = pick([300, 560, 570, 30000, 30001]), pick(["V8", "V8", "V8 ", "v8"])
@@ -201,13 +224,7 @@ class _OddWorld:
         return {
             "team": named("team", "Team"),
             "nationality": named("nationality", "Land", lambda i: f"Flag {i} "),
-            "driver": _rows(
-                "driver",
-                *((i, pick([1, 1, 1, 2, 3, None]), pick([1, 2, 3, None]), name) for i, name in zip(
-                    _IDS["id_driver"],
-                    ["Racer 1", "Racer 2 ", "RACER  1", " racer 1", "Racer 11", "Racér 1", "😀acer 1", "aRcer 1"],
-                )),
-            ),
+            "driver": _rows("driver", *map(driver, _IDS["id_driver"], _NEAR_NAMES)),
             "manufacturer": named("manufacturer", "Works"),
             "track": named("track", "Ring", lambda i: Decimal("1.111") * i),
             "car_engine": _rows("car_engine", *map(engine, _IDS["id_engine"])),
@@ -269,7 +286,8 @@ class _OddWorld:
             sent[name] = None if lap[name] is None else str(lap[name])
         while self.chance(0.2):
             column = self.pick([*_BAD_TEXT, "id_driver", "id_track"])
-            sent[column] = self.pick([*_BAD_TEXT[column], None]) if column in _BAD_TEXT else self.any_id(column)
+            is_text = column in _BAD_TEXT
+            sent[column] = self.pick([*_BAD_TEXT[column], None]) if is_text else self.any_id(column)
         return sent
 
     def ruling(self) -> dict:
@@ -323,7 +341,8 @@ class _OddWorld:
             times = self.period()
             calls.append({"kind": "time_gap", "time1": times["start_time"], "time2": times["end_time"]})
             drivetrain = pick(["RWD", "RWD", "RWD  ", "AWD", "rwd", None])
-            calls.append({"kind": "drivetrain_share", "id_track": pick([1, 2, 3, None]), "drivetrain": drivetrain})
+            track = pick([1, 2, 3, None])
+            calls.append({"kind": "drivetrain_share", "id_track": track, "drivetrain": drivetrain})
             calls.append(
                 {
                     "kind": "car_search",
