@@ -49,6 +49,7 @@ def with_equipment(rows: DataFrame, stored: Tables) -> DataFrame:
 
 
 def fit_least_squares(rows: DataFrame, features: Features, label: str, weight: str = "1") -> Coefficients:
+    """Coefficients whose `linear_term` estimates the label. Without rows, that term is 0."""
     examples = _examples(rows, features, label, weight)
     if examples.isEmpty():
         return {_INTERCEPT: 0.0}
@@ -57,6 +58,7 @@ def fit_least_squares(rows: DataFrame, features: Features, label: str, weight: s
 
 
 def fit_logistic(rows: DataFrame, features: Features, label: str, weight: str = "1") -> Coefficients:
+    """Coefficients whose `linear_term` estimates the log odds of a true-or-false label."""
     examples = _examples(rows, features, label, weight)
     if examples.isEmpty():
         return {_INTERCEPT: 0.0}
@@ -68,6 +70,7 @@ def fit_logistic(rows: DataFrame, features: Features, label: str, weight: str =
 
 
 def linear_term(features: Features, coefficients: Coefficients) -> Column:
+    """The weighted sum of the features, in which a null counts as 0."""
     values = {_INTERCEPT: "1", **features}
     terms = [f"{weight!r}D * {_number(values[name])}" for name, weight in coefficients.items()]
     return F.expr(" + ".join(terms))

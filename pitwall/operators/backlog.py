@@ -131,6 +131,7 @@ class _Backlog:
         return _Guess(materialize(unheld.join(self.stored_rows, ROW).select(*_REMOVAL)), no_engines)
 
     def play(self, guess: _Guess) -> _History:
+        """Judge all inserts and updates as if the guess were right: parents first, then children."""
         drafts = materialize(self._draft_versions(guess))
         fitting = rules.with_first_fault(self.offers.where(f"NOT {_IS_CHILD}"), rules.checks(_PARENTS))
         wanted = [
@@ -170,23 +171,9 @@ class _Backlog:
         return _Guess(materialize(removals.select(*_REMOVAL)), materialize(engines))
 
     def changes(self, history: _History, guess: _Guess) -> Changes:
+        """What to store once the guess is stable. Only now are all the laps and rulings applied."""
         answered = roster.answer_registrations(roster.registrations(self.log), history.served)
-        inserted = catalog.inserted_rows(history.inserts) | {ENGINE.name: _new_engines(history)}
-        registered = roster.registered_rows(answered)
-        final = {}
-        for table in CATALOG:
-            added = [rows[table.name] for rows in (inserted, registered) if table.name in rows]
-            rows = stack([self.stored[table.name], *added])
-            final[table.name] = roster.without_rows(rows, table, guess.removals)
-        final[DRIVER.name] = roster.apply_transfers(final[DRIVER.name], history.transfers)
-
-        outcome = f"""CASE WHEN seq = died THEN '{rules.DELETED}'
-            WHEN born < seq AND seq < died THEN '{rules.BLOCKED}' ELSE '{rules.MISSING}' END"""
-        deletes = self.deletes.join(history.lives, ROW, "left").withColumn("outcome", F.expr(outcome))
-        judged = [history.inserts, history.versions, history.transfers]
-        receipts = stack([*judged, deletes, roster.registration_receipts(answered)])
-        refused = [roster.failed_steps(answered), catalog.blocked_requests(deletes)]
-        refused = stack([*map(rules.refused, judged), *refused])
+        receipts, refused = self._catalog_verdicts(history, answered)
 
         screened = materialize(_screen_laps(self.laps, history.lives))
         laps = insert_laps(screened, laps_by_month(self.stored), self.high_water[LAP.name])
@@ -201,13 +188,33 @@ class _Backlog:
                 for log, rows in all_receipts.items()
             ),
             append=laps.append,
-            replace=final,
+            replace=self._final_catalog(history, answered, guess),
             rewritten_laps=laps.rewritten_laps,
             high_water=history.high_water | laps.high_water,
             receipts=all_receipts,
             refused={log: rows.withColumn("sent", as_sent) for log, rows in all_refused.items()},
         )
 
+    def _final_catalog(self, history: _History, answered: DataFrame, guess: _Guess) -> dict[str, DataFrame]:
+        inserted = catalog.inserted_rows(history.inserts) | {ENGINE.name: _new_engines(history)}
+        registered = roster.registered_rows(answered)
+        final = {}
+        for table in CATALOG:
+            added = [rows[table.name] for rows in (inserted, registered) if table.name in rows]
+            rows = stack([self.stored[table.name], *added])
+            final[table.name] = roster.without_rows(rows, table, guess.removals)
+        return final | {DRIVER.name: roster.apply_transfers(final[DRIVER.name], history.transfers)}
+
+    def _catalog_verdicts(self, history: _History, answered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The receipts and the refusals of all catalog changes."""
+        outcome = f"""CASE WHEN seq = died THEN '{rules.DELETED}'
+            WHEN born < seq AND seq < died THEN '{rules.BLOCKED}' ELSE '{rules.MISSING}' END"""
+        deletes = self.deletes.join(history.lives, ROW, "left").withColumn("outcome", F.expr(outcome))
+        judged = [history.inserts, history.versions, history.transfers]
+        receipts = [*judged, deletes, roster.registration_receipts(answered)]
+        refused = [*map(rules.refused, judged), catalog.blocked_requests(deletes)]
+        return stack(receipts), stack([*refused, roster.failed_steps(answered)])
+
     def _with_own_seq(self, by_log: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Give requests back the `seq` that they have in their log."""
         own = self.queue.selectExpr("turn AS seq", "seq AS own")
@@ -232,6 +239,17 @@ class _Backlog:
 
     def _link_events(self, history: _History) -> DataFrame:
         """When drivers and cars take hold of a parent (`holds` 1) and let go of it (-1)."""
+        timeline = ordered_groups(materialize(self._link_settings(history)), ["table_name", "child"], ["seq"])
+        events = timeline.add(before=previous(F.struct("row_id"))).rows.selectExpr(
+            "table_name", "seq", "is_chance", "stack(2, row_id, 1, before.row_id, -1) AS (row_id, holds)"
+        )
+        return events.where("row_id IS NOT NULL")
+
+    def _link_settings(self, history: _History) -> DataFrame:
+        """Each time a link is set: as stored, by an insert, registration or transfer, or by a removal.
+
+        A removal sets it to null, and that of a driver is a chance for the parent to go as well.
+        """
         inserted = rules.passing(history.inserts)
         entries = [self.stored_links]
         for child in _CHILDREN:
@@ -250,13 +268,7 @@ class _Backlog:
         moved = transferred.selectExpr(
             "id_driver AS child", "seq", f"stack(2, {moves}) AS (table_name, row_id, is_set)"
         )
-        entries.append(moved.where("is_set").drop("is_set"))
-
-        timeline = ordered_groups(materialize(stack(entries)), ["table_name", "child"], ["seq"])
-        events = timeline.add(before=previous(F.struct("row_id"))).rows.selectExpr(
-            "table_name", "seq", "is_chance", "stack(2, row_id, 1, before.row_id, -1) AS (row_id, holds)"
-        )
-        return events.where("row_id IS NOT NULL")
+        return stack([*entries, moved.where("is_set").drop("is_set")])
 
     def _lap_events(self, history: _History) -> DataFrame:
         """Laps are never removed, so the first one holds its track and car for good."""

@@ -88,7 +88,38 @@ def draft_versions(
 
 
 def version_history(engines: DataFrame, cars: DataFrame) -> DataFrame:
-    """Each engine with its parent, the root of its line, and the power gained since the root.
+    """Each engine with its parent, the root of its line, and the power gained since the root."""
+    roots = engines.selectExpr("id_engine AS id_root", "bhp AS root_bhp")
+    return (
+        _lineage(engines)
+        .join(cars.groupBy("id_engine").count(), "id_engine", "left")
+        .join(roots, "id_root")
+        .selectExpr(
+            "id_engine",
+            "id_parent",
+            "id_root",
+            "CAST(depth AS INT) AS depth",
+            "CAST(bhp AS INT) - root_bhp AS bhp_gain",
+            "coalesce(count, 0) AS n_cars",
+        )
+    )
+
+
+def outdated_cars(engines: DataFrame, cars: DataFrame) -> DataFrame:
+    """The cars whose engine is not the newest of its line, and the power that the newest would add.
+
+    A car never follows a change to its engine, so these are still found by their old specification.
+    """
+    lines = materialize(_lineage(engines))
+    newest = lines.groupBy("id_root").agg(F.max(F.struct("id_engine", "bhp")).alias("newest"))
+    superseded = lines.join(materialize(newest), "id_root").where("id_engine < newest.id_engine")
+    return cars.join(superseded, "id_engine").selectExpr(
+        "id_car", "id_engine", "newest.id_engine AS id_newest", "CAST(newest.bhp AS INT) - bhp AS bhp_gain"
+    )
+
+
+def _lineage(engines: DataFrame) -> DataFrame:
+    """Each engine's `bhp`, `id_parent`, `id_root` and `depth`.
 
     The parent is the latest earlier engine whose signature is this one's without its last stamp.
     """
@@ -104,16 +135,4 @@ def version_history(engines: DataFrame, cars: DataFrame) -> DataFrame:
         engines.select("id_engine", "bhp").join(parents.drop("engine_signature"), "id_engine", "left")
     )
     roots = find_roots(lines.selectExpr("id_engine AS node", "id_parent AS parent"))
-    return (
-        lines.join(roots.toDF("id_engine", "id_root", "depth"), "id_engine")
-        .join(cars.groupBy("id_engine").count(), "id_engine", "left")
-        .join(lines.selectExpr("id_engine AS id_root", "bhp AS root_bhp"), "id_root")
-        .selectExpr(
-            "id_engine",
-            "id_parent",
-            "id_root",
-            "CAST(depth AS INT) AS depth",
-            "CAST(bhp AS INT) - root_bhp AS bhp_gain",
-            "coalesce(count, 0) AS n_cars",
-        )
-    )
+    return lines.join(roots.toDF("id_engine", "id_root", "depth"), "id_engine")

@@ -40,6 +40,15 @@ def drivetrain_share(laps: DataFrame, cars: DataFrame, tracks: DataFrame) -> Dat
     return drivetrain_percentages(every_track, ["id_track"])
 
 
+def answer_drivetrain_shares(calls: DataFrame, laps: DataFrame, cars: DataFrame) -> DataFrame:
+    """The percentage for each request: 0.00 for an unknown drivetrain, null for a track without laps."""
+    known = " ".join(f"WHEN '{code}' THEN {code}" for code in DRIVETRAINS)
+    share = percentage(f"CASE rtrim(drivetrain) {known} ELSE 0 END", "n_all")
+    requests = calls.where("kind = 'drivetrain_share'").select("seq", "id_track", "drivetrain").distinct()
+    counts = materialize(drivetrain_counts(laps, cars, ["id_track"]))
+    return requests.join(counts, "id_track", "left").select("seq", share.alias("percentage"))
+
+
 def car_mix_monthly(stored: Tables) -> DataFrame:
     """Per track and month, the share of laps by four attributes of the car, and its change."""
     month, value = ["id_track", "lap_month"], ["attribute_name", "attribute_value"]
@@ -119,13 +128,14 @@ def lap_details(stored: Tables) -> DataFrame:
     """One wide row per lap, with its average speed. A missing link gives nulls and loses no lap.
 
     The small tables are joined to each other first, so the laps go through three joins, not seven.
+    Those results are written out, so that Spark knows their size before it shuffles any lap.
     """
     cars = stored["car"].join(stored["manufacturer"], "id_manufacturer", "left")
     speed = f"if(laptime_ms > 0, CAST(track_length AS DOUBLE) * {_MS_PER_HOUR} / laptime_ms, NULL)"
     return (
         stored["lap"]
-        .join(driver_details(stored), "id_driver", "left")
-        .join(cars.join(stored["car_engine"], "id_engine", "left"), "id_car", "left")
+        .join(materialize(driver_details(stored)), "id_driver", "left")
+        .join(materialize(cars.join(stored["car_engine"], "id_engine", "left")), "id_car", "left")
         .join(stored["track"], "id_track", "left")
         .selectExpr(
             *("id_lap", "id_track", "date_time", "laptime_ms", "lap_info"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import rules
@@ -17,6 +17,10 @@ from pitwall.schema import CATALOG, DRIVER, LAP, LAP_KEY, TABLES, Table
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
+# Sets of offers, each with the tables that it may hold rows for.
+_OfferSets = Sequence[tuple[DataFrame, Sequence[Table]]]
+
+_RULE = ["table_name", "rule_name", "column_name"]
 _NAME_KEY = ["table_name", "key_name", "value"]
 _LAP_KEY = ["table_name", "key_name", *LAP_KEY]
 
@@ -58,8 +62,7 @@ def check_codes(feed: DataFrame, changes: DataFrame) -> DataFrame:
 
 def check_references(feed: DataFrame, changes: DataFrame, stored: Tables) -> DataFrame:
     """Offered links to rows that aren't stored. Null links pass."""
-    links = stack(_links(offers, tables) for offers, tables in _offered(feed, changes))
-    missing = _dangling(links, stored)
+    missing = _dangling(_links(_offered(feed, changes)), stored)
     return missing.selectExpr("table_name", "seq", "column_name", "row_id AS missing_id").distinct()
 
 
@@ -105,44 +108,23 @@ def blocked_deletes(stored: Tables) -> DataFrame:
 
 def audit_database(feed: DataFrame, changes: DataFrame, stored: Tables) -> DataFrame:
     """For every declared rule, how many stored and how many offered rows break it."""
-    lap_offers = materialize(rules.lap_offers(feed.distinct()))
-    catalog_offers = materialize(rules.catalog_offers(changes).distinct())
-    audited = [(rules.stored_offers(t, stored[t.name]), [t], True) for t in TABLES.values()]
-    audited += [(lap_offers, [LAP], False), (catalog_offers, CATALOG, False)]
-
-    def counted(rows: DataFrame, is_stored: bool) -> DataFrame:
-        return rows.selectExpr("*", f"{is_stored:d}L AS n_stored", f"{not is_stored:d}L AS n_offered")
-
-    def totals(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in ("n_stored", "n_offered")]
-        return stack(parts).groupBy(*keys).agg(*sums)
-
-    def surplus(stored_keys: DataFrame, offered_keys: DataFrame, key: Sequence[str]) -> DataFrame:
-        return totals([counted(stored_keys, True), counted(offered_keys, False)], key).selectExpr(
-            "table_name",
-            f"'{rules.UNIQUE}' AS rule_name",
-            "key_name AS column_name",
-            "greatest(n_stored - 1, 0) AS n_stored",
-            "n_offered - if(n_stored = 0, 1, 0) AS n_offered",
-        )
-
-    by_value = [
-        counted(rules.violations(offers, applied), is_stored)
-        for offers, tables, is_stored in audited
-        if (applied := rules.checks(tables, ["required", "positive", "code"]))
-    ]
-    links = totals(
-        (counted(_links(o, ts), is_stored) for o, ts, is_stored in audited if any(t.links for t in ts)),
-        ["table_name", "column_name", "parent", "row_id"],
-    )
+    laps = materialize(rules.lap_offers(feed.distinct()))
+    catalog = materialize(rules.catalog_offers(changes).distinct())
+    offered = [(laps, [LAP]), (catalog, CATALOG)]
+    kept = [(rules.stored_offers(table, stored[table.name]), [table]) for table in TABLES.values()]
+
+    values = _tally(_bad_values(kept), _bad_values(offered), _RULE)
+    links = _tally(_links(kept), _links(offered), ["table_name", "column_name", "parent", "row_id"])
+    names = _tally(_stored_names(stored), _name_keys(catalog, CATALOG), _NAME_KEY)
+    lap_keys = _tally(_lap_keys(rules.stored_offers(LAP, stored["lap"])), _lap_keys(laps), _LAP_KEY)
     findings = [
-        _declared_rules(feed),
-        stack(by_value).withColumn("column_name", F.col("stored_name")),
+        _declared_rules(feed.sparkSession),
+        values,
         _dangling(links, stored).withColumn("rule_name", F.lit("reference")),
-        surplus(_stored_names(stored), _name_keys(catalog_offers, CATALOG), _NAME_KEY),
-        surplus(_lap_keys(rules.stored_offers(LAP, stored["lap"])), _lap_keys(lap_offers), _LAP_KEY),
+        _all_but_one(names),
+        _all_but_one(lap_keys),
     ]
-    return totals(findings, ["table_name", "rule_name", "column_name"])
+    return stack(findings).groupBy(*_RULE).agg(*(F.sum(n).alias(n) for n in ("n_stored", "n_offered")))
 
 
 def own_id_sql() -> str:
@@ -157,7 +139,7 @@ def stored_ids(stored: Tables, tables: Iterable[Table]) -> DataFrame:
     )
 
 
-def _offered(feed: DataFrame, changes: DataFrame) -> list[tuple[DataFrame, Sequence[Table]]]:
+def _offered(feed: DataFrame, changes: DataFrame) -> _OfferSets:
     return [(rules.lap_offers(feed), [LAP]), (rules.catalog_offers(changes), CATALOG)]
 
 
@@ -169,26 +151,58 @@ def _offered_violations(feed: DataFrame, changes: DataFrame, rule: str, *details
     return found.selectExpr("table_name", "seq", *details).distinct()
 
 
-def _declared_rules(like: DataFrame) -> DataFrame:
+def _bad_values(sets: _OfferSets) -> DataFrame:
+    """Missing, non-positive and unknown values, under the names of their stored columns."""
+    found = stack(
+        rules.violations(offers, rules.checks(tables, ["required", "positive", "code"]))
+        for offers, tables in sets
+    )
+    return found.withColumn("column_name", F.col("stored_name"))
+
+
+def _tally(stored: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the number of rows on each side as `n_stored` and `n_offered`."""
+    both = stored.selectExpr(*keys, "true AS is_stored").union(offered.selectExpr(*keys, "false"))
+    return both.groupBy(*keys).agg(
+        F.expr("count_if(is_stored) AS n_stored"), F.expr("count_if(NOT is_stored) AS n_offered")
+    )
+
+
+def _all_but_one(holders: DataFrame) -> DataFrame:
+    """One holder of each key keeps the unique rule: a stored one, if there is any."""
+    return holders.selectExpr(
+        "table_name",
+        f"'{rules.UNIQUE}' AS rule_name",
+        "key_name AS column_name",
+        "greatest(n_stored - 1, 0) AS n_stored",
+        "n_offered - if(n_stored = 0, 1, 0) AS n_offered",
+    )
+
+
+def _declared_rules(spark: SparkSession) -> DataFrame:
     """A row of zero counts per rule, so that the audit lists unbroken rules too."""
     audited = [rule for rule in rules.ROW_RULES if rule != "type"]
     declared = [(c.table.name, c.rule, c.field.name) for c in rules.checks(TABLES.values(), audited)]
     declared += [(t.name, rules.UNIQUE, key) for t in TABLES.values() for key in t.unique]
-    return like.sparkSession.sql(
+    return spark.sql(
         f"""SELECT *, 0L AS n_stored, 0L AS n_offered
         FROM VALUES {", ".join(map(str, declared))} AS declared(table_name, rule_name, column_name)"""
     )
 
 
-def _links(offers: DataFrame, tables: Iterable[Table]) -> DataFrame:
+def _links(sets: _OfferSets) -> DataFrame:
     """One row per offer and non-null link: `column_name`, the `parent` table and its `row_id`."""
-    links = [
-        f"'{link.name}', '{link.parent}', if(table_name = '{table.name}', {link.name}, NULL)"
-        for table in tables
-        for link in table.links
-    ]
-    each = f"stack({len(links)}, {', '.join(links)}) AS (column_name, parent, row_id)"
-    return offers.selectExpr("table_name", "seq", each).where("row_id IS NOT NULL")
+    parts = []
+    for offers, tables in sets:
+        links = [
+            f"'{link.name}', '{link.parent}', if(table_name = '{table.name}', {link.name}, NULL)"
+            for table in tables
+            for link in table.links
+        ]
+        if links:
+            each = f"stack({len(links)}, {', '.join(links)}) AS (column_name, parent, row_id)"
+            parts.append(offers.selectExpr("table_name", "seq", each))
+    return stack(parts).where("row_id IS NOT NULL")
 
 
 def _dangling(links: DataFrame, stored: Tables) -> DataFrame:

@@ -19,6 +19,7 @@ from pitwall.schema import NATIONALITY, TABLES, Table
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
+_REQUEST = ["table_name", "seq", "name", "flag"]
 _WANTED = ["scope", "text"]
 
 
@@ -49,33 +50,34 @@ def claim_names(
     right after the request, or null if none does.
     """
     claims = materialize(_claims(requests, named_rows(stored, map(TABLES.get, high_water)), removals))
-    entries = claims.groupBy("table_name", "seq").agg(
-        F.expr("array(min(claim), max(claim)) AS claims"), F.count("stored_id").alias("n_taken")
+    winners = _winners(claims, has_countries=NATIONALITY.name in high_water)
+    added, marks = number_series(winners, "table_name", ["contender"], "new_id", high_water)
+
+    holders = added.selectExpr("explode(claims) AS claim", "contender", "new_id")
+    served = claims.where("scope = table_name").join(holders, "claim", "left")
+    row_id = "coalesce(stored_id, if(contender <= seq, new_id, NULL)) AS row_id"
+    return served.selectExpr(*_REQUEST, row_id, "contender <=> seq AS added"), marks
+
+
+def _winners(claims: DataFrame, has_countries: bool) -> DataFrame:
+    """The requests that get all their `claims`, with their `seq` as `contender`."""
+    requests = claims.groupBy("table_name", "seq").agg(
+        F.expr("array_distinct(array(min(claim), max(claim))) AS claims"),
+        F.count("stored_id").alias("n_taken"),
     )
     is_country = f"table_name = '{NATIONALITY.name}'"
     # Of requests with the same claims only the first can succeed. That settles all but countries.
-    winners = (
-        entries.where(f"n_taken = 0 AND (NOT {is_country} OR claims[0] != claims[1])")
+    firsts = (
+        requests.where(f"n_taken = 0 AND size(claims) = if({is_country}, 2, 1)")
         .groupBy("table_name", "claims")
         .agg(F.min("seq").alias("contender"))
     )
-    if NATIONALITY.name in high_water:
-        winners = materialize(winners)
-        lost = losers(winners.where(is_country).selectExpr("contender", "explode(claims) AS claim"))
-        lost = lost.withColumn("table_name", F.lit(NATIONALITY.name))
-        winners = winners.join(lost, ["table_name", "contender"], "left_anti")
-    added, marks = number_series(winners, "table_name", ["contender"], "new_id", high_water)
-
-    holders = added.selectExpr("explode(array_distinct(claims)) AS claim", "contender", "new_id")
-    served = claims.where("scope = table_name").join(holders, "claim", "left")
-    return served.selectExpr(
-        "table_name",
-        "seq",
-        "name",
-        "flag",
-        "coalesce(stored_id, if(contender <= seq, new_id, NULL)) AS row_id",
-        "contender <=> seq AS added",
-    ), marks
+    if not has_countries:
+        return firsts
+    firsts = materialize(firsts)
+    countries = firsts.where(is_country)
+    lost = losers(countries.selectExpr("contender", "explode(claims) AS claim"))
+    return stack([firsts.where(f"NOT {is_country}"), countries.join(lost, "contender", "left_anti")])
 
 
 def _wanted(rows: DataFrame) -> DataFrame:
@@ -86,20 +88,15 @@ def _wanted(rows: DataFrame) -> DataFrame:
 
 def _claims(requests: DataFrame, named: DataFrame, removals: DataFrame | None) -> DataFrame:
     """Each wanted name or flag as a `claim` on one tenure, with the `stored_id` that holds it."""
-    wanted = _wanted(requests.select("table_name", "seq", "name", "flag"))
+    wanted = _wanted(requests.select(*_REQUEST))
     if removals is None:
         wanted = wanted.withColumn("tenure", F.lit(None).cast("bigint"))
     else:
         freed = _wanted(removals).selectExpr(*_WANTED, "seq", "seq AS tenure")
         wanted = as_of(wanted, freed, _WANTED, "seq", "tenure", identity="seq")
     held = _wanted(named).selectExpr(*_WANTED, "row_id")
+    # Like "team 17:Apex" for the name freed at seq 17, or "car_engine 42" for a request without one.
     claim = "concat(scope, ' ', coalesce(concat(ifnull(string(tenure), ''), ':', text), string(seq)))"
     return wanted.join(held, _WANTED, "left").selectExpr(
-        "table_name",
-        "seq",
-        "name",
-        "flag",
-        "scope",
-        f"{claim} AS claim",
-        "if(tenure IS NULL, row_id, NULL) AS stored_id",
+        *_REQUEST, "scope", f"{claim} AS claim", "if(tenure IS NULL, row_id, NULL) AS stored_id"
     )

@@ -23,6 +23,8 @@ ROSTER = (TEAM, NATIONALITY, DRIVER)
 ROW = ["table_name", "row_id"]
 
 _ARGUMENTS = ("driver_name", "country_name", "team_name", "flag_url")
+_DRIVER_FAULT = f"""CASE WHEN too_long IS NOT NULL THEN 'type' WHEN driver_name IS NULL THEN 'required'
+    WHEN id_driver IS NULL THEN '{rules.UNIQUE}' END"""
 _PARENT_IDS = "stack(2, 'team', id_team, 'nationality', id_nationality) AS (table_name, row_id)"
 
 
@@ -116,6 +118,25 @@ def replay_roster(changes: DataFrame, stored: Tables, high_water: Mapping[str, i
     )
 
 
+def returning_drivers(changes: DataFrame, stored: Tables) -> DataFrame:
+    """Stored drivers who are removed and then register again under the same name.
+
+    They get a new id, so `n_laps`, the laps under their old one, would no longer be known as theirs.
+    """
+    leavers = _leavers(_removal_requests(changes), stored).join(named_rows(stored, [DRIVER]), ROW)
+    leavers = leavers.selectExpr("row_id AS id_driver", "name AS driver_name", "seq AS removed_seq")
+    returns = materialize(
+        registrations(changes)
+        .where("too_long IS NULL")
+        .join(leavers, "driver_name")
+        .where("seq > removed_seq")
+        .groupBy(*leavers.columns)
+        .agg(F.min("seq").alias("returned_seq"))
+    )
+    laps = narrow_to_keys(stored["lap"], returns, ["id_driver"]).groupBy("id_driver").count()
+    return returns.join(laps, "id_driver", "left").selectExpr(*returns.columns, "ifnull(count, 0) AS n_laps")
+
+
 def update_drivers(changes: DataFrame, stored: Tables) -> Changes:
     """Merge transfers into the driver table. One that names an unknown parent fails whole.
 
@@ -177,7 +198,8 @@ def registered_rows(answered: DataFrame) -> dict[str, DataFrame]:
 
 
 def registration_receipts(answered: DataFrame) -> DataFrame:
-    outcome = f"coalesce({_driver_fault()}, '{rules.ACCEPTED}') AS outcome"
+    """A registration counts as accepted if it added its driver."""
+    outcome = f"coalesce({_DRIVER_FAULT}, '{rules.ACCEPTED}') AS outcome"
     return answered.selectExpr("seq", outcome, "id_driver AS row_id")
 
 
@@ -187,16 +209,11 @@ def failed_steps(answered: DataFrame) -> DataFrame:
         AND id_nationality IS NULL THEN if(flag_url IS NULL, 'required', '{rules.UNIQUE}') END"""
     faults = f"""stack(2,
         'nationality', {country_fault}, 'flag_url',
-        'driver', {_driver_fault()}, coalesce(too_long, 'driver_name')
+        'driver', {_DRIVER_FAULT}, coalesce(too_long, 'driver_name')
         ) AS (table_name, rule_name, column_name)"""
     return rules.refused(answered.selectExpr("seq", "sent", faults))
 
 
-def _driver_fault() -> str:
-    return f"""CASE WHEN too_long IS NOT NULL THEN 'type' WHEN driver_name IS NULL THEN 'required'
-        WHEN id_driver IS NULL THEN '{rules.UNIQUE}' END"""
-
-
 def transfers(changes: DataFrame) -> DataFrame:
     """One offer per driver update, with `sets_<link>`; links that it doesn't set are null."""
     columns = ["seq", "struct(*) AS sent", "entity AS table_name", "id_driver"]

@@ -75,6 +75,7 @@ def requests_to(changes: DataFrame, verb: str, tables: Iterable[Table]) -> DataF
 
 
 def lap_offers(feed: DataFrame) -> DataFrame:
+    """The rows of the lap feed, with their text parsed."""
     return _offers(feed, f"'{LAP.name}'", LAP.fields, from_text_sql)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import jobs
-from pitwall.operators import engines
+from pitwall.operators import engines, roster
 from pitwall.sources.database import Database, open_tables
 
 
@@ -60,6 +60,24 @@ SELECT 'nationality', id_nationality, country_name, NULL
 FROM nationality SEMI JOIN leaving USING (id_nationality) ANTI JOIN staying USING (id_nationality)"""
 
 
+def returning_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removed drivers who register again, and the laps that would stay behind under their old id."""
+    data = open_tables(spark, data_dir)
+    return roster.returning_drivers(data["catalog_change"], data)
+
+
+RETURNING_DRIVERS_SQL = """
+WITH removed AS (
+    SELECT id_driver, rtrim(d.driver_name, ' ') AS driver_name, min(seq) AS removed_seq
+    FROM driver d JOIN catalog_change USING (id_driver)
+    WHERE verb = 'delete' AND entity = 'driver' GROUP BY ALL)
+SELECT r.*, min(seq) AS returned_seq, (SELECT count(*) FROM lap WHERE id_driver = r.id_driver) AS n_laps
+FROM removed r JOIN catalog_change c ON rtrim(c.driver_name, ' ') = r.driver_name AND seq > removed_seq
+WHERE verb = 'register' AND entity = 'driver'
+    AND list_max([length(rtrim(a, ' ')) FOR a IN [c.driver_name, country_name, team_name, flag_url]]) <= 255
+GROUP BY r.id_driver, r.driver_name, removed_seq"""
+
+
 def update_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's team and country after the logged transfers."""
     return _try_out(jobs.update_drivers, spark, data_dir)
@@ -141,3 +159,18 @@ lines AS (
 SELECT id_engine, id_parent, id_root, depth, bhp::INT - root_bhp AS bhp_gain,
     (SELECT count(*) FROM car WHERE car.id_engine = lines.id_engine) AS n_cars
 FROM lines JOIN car_engine USING (id_engine)"""
+
+
+def outdated_cars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cars that still point to an engine of which a newer version is stored."""
+    data = open_tables(spark, data_dir)
+    return engines.outdated_cars(data["car_engine"], data["car"])
+
+
+OUTDATED_CARS_SQL = f"""
+SELECT id_car, id_engine, id_newest, bhp_gain
+FROM car JOIN (
+    SELECT id_engine, max(id_engine) OVER line AS id_newest,
+        arg_max(bhp_gain, id_engine) OVER line - bhp_gain AS bhp_gain
+    FROM ({ENGINE_VERSION_HISTORY_SQL}) WINDOW line AS (PARTITION BY id_root)) USING (id_engine)
+WHERE id_engine <> id_newest"""

@@ -76,6 +76,21 @@ FROM (SELECT id_track, code, count(id_lap) AS n_all,
       GROUP BY ALL)"""
 
 
+def drivetrain_share_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every logged request for a drivetrain's share of a track's laps."""
+    data = open_tables(spark, data_dir)
+    return fleet.answer_drivetrain_shares(data["lookup_call"], data["lap"], data["car"])
+
+
+DRIVETRAIN_SHARE_REQUESTS_SQL = f"""
+SELECT seq, {terms.percent("n_laps", "n_all")} AS percentage
+FROM (SELECT seq, sum(n) AS n_all, sum(if(code = rtrim(drivetrain, ' '), n, 0)) AS n_laps
+      FROM (SELECT DISTINCT * FROM lookup_call WHERE kind = 'drivetrain_share')
+      LEFT JOIN (SELECT id_track, rtrim(drivetrain, ' ') AS code, count(*) AS n
+                 FROM lap JOIN car USING (id_car) GROUP BY ALL) USING (id_track)
+      GROUP BY seq)"""
+
+
 def filter_cars(spark: SparkSession, data_dir: str, search: CarSearch = TURBO_V8) -> DataFrame:
     """The cars that meet a search, as read back from the result table."""
     return jobs.filter_cars(Database.sandbox(spark, data_dir), search)
@@ -120,12 +135,7 @@ SELECT seq, 'race_length' AS kind, race_time AS answer FROM ({RACE_LENGTH_REQUES
 UNION ALL
 SELECT seq, 'time_gap', gap_time FROM ({TIME_GAPS_SQL})
 UNION ALL
-SELECT seq, 'drivetrain_share', {terms.percent("n_laps", "n_all")}::VARCHAR
-FROM (SELECT seq, sum(n) AS n_all, sum(if(code = rtrim(drivetrain, ' '), n, 0)) AS n_laps
-      FROM (SELECT DISTINCT * FROM lookup_call WHERE kind = 'drivetrain_share')
-      LEFT JOIN (SELECT id_track, rtrim(drivetrain, ' ') AS code, count(*) AS n
-                 FROM lap JOIN car USING (id_car) GROUP BY ALL) USING (id_track)
-      GROUP BY seq)"""
+SELECT seq, 'drivetrain_share', percentage::VARCHAR FROM ({DRIVETRAIN_SHARE_REQUESTS_SQL})"""
 
 
 def sql_filter_cars(spark: SparkSession, data_dir: str) -> DataFrame:

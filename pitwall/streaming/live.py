@@ -3,6 +3,8 @@
 Counts per track and time are Spark's own streaming aggregates. Results whose state grows with the
 number of drivers keep that state in their output tables, and each micro-batch writes only the
 rows that it changes. A late lap corrects the rows that it belongs to.
+
+Cars and drivers are looked up as they were when the stream started; a restart picks up new ones.
 """
 
 from __future__ import annotations
