@@ -35,9 +35,9 @@ def train(laps: DataFrame, stored: Tables, model_dir: str) -> None:
         F.percentile_approx("laptime_ms", 0.5, 100).alias("typical_ms")
     )
     log_ratio = f"greatest(-{_MAX_LOG_RATIO}, least(ln(typical_ms / baseline_ms), {_MAX_LOG_RATIO}))"
-    cells = materialize(typical.join(baselines, "id_track").withColumn("log_ratio", F.expr(log_ratio)))
+    cells = typical.join(baselines, "id_track").withColumn("log_ratio", F.expr(log_ratio))
+    equipped = materialize(linear.with_equipment(cells, stored))
 
-    equipped = linear.with_equipment(cells, stored)
     coefficients = linear.fit_least_squares(equipped, _FEATURES, "log_ratio")
     unexplained = F.col("log_ratio") - linear.linear_term(_FEATURES, coefficients)
     residuals = equipped.groupBy(*COMBINATION).agg(

@@ -43,9 +43,10 @@ AID_FEATURES = {
 
 
 def with_equipment(rows: DataFrame, stored: Tables) -> DataFrame:
-    """Add the columns of each row's car, engine and track, where those are stored."""
+    """Add the specification of each row's car, engine and track, where those are stored."""
     cars = stored["car"].join(stored["car_engine"], "id_engine", "left")
-    return rows.join(cars, "id_car", "left").join(stored["track"], "id_track", "left")
+    equipped = rows.join(cars, "id_car", "left").join(stored["track"], "id_track", "left")
+    return equipped.drop("car_name", "engine_signature", "track_name")
 
 
 def fit_least_squares(rows: DataFrame, features: Features, label: str, weight: str = "1") -> Coefficients:

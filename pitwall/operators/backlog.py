@@ -116,7 +116,7 @@ class _Backlog:
         )
         self.driven = materialize(stored["lap"].selectExpr(_HELD_BY_LAP).distinct())
         # A new lap can only affect a removal if its track or car could otherwise be deleted.
-        deletable = self.deletes.join(self.driven, ROW, "left_anti")
+        deletable = materialize(self.deletes.select(*ROW).distinct().join(self.driven, ROW, "left_anti"))
         self.decisive_laps = materialize(
             self.laps.selectExpr("struct(*) AS lap", _HELD_BY_LAP)
             .join(deletable, ROW, "left_semi")
@@ -126,7 +126,8 @@ class _Backlog:
     def first_guess(self) -> _Guess:
         """Rows that nothing holds at the start go with the first request to delete them."""
         first = self.deletes.groupBy(*ROW).agg(F.min("seq").alias("seq"))
-        unheld = first.join(stack([self.stored_links, self.driven]), ROW, "left_anti")
+        held = stack([self.stored_links, self.driven]).select(*ROW).distinct()
+        unheld = first.join(held, ROW, "left_anti")
         no_engines = self.stored[ENGINE.name].selectExpr("*", "0L AS born").limit(0)
         return _Guess(materialize(unheld.join(self.stored_rows, ROW).select(*_REMOVAL)), no_engines)
 
@@ -166,7 +167,7 @@ class _Backlog:
         counted = ordered_groups(events, ROW, ["seq", "holds"]).add(n_held=running_sum(F.col("holds")))
         unheld = counted.rows.where("is_chance AND n_held = 0")
         removals = unheld.groupBy(*ROW).agg(F.min("seq").alias("seq")).join(history.lives, ROW)
-        updated = history.versions.selectExpr(f"id_source AS {ENGINE.id}")
+        updated = history.versions.selectExpr(f"id_source AS {ENGINE.id}").distinct()
         engines = _new_engines(history).join(updated, ENGINE.id, "left_semi")
         return _Guess(materialize(removals.select(*_REMOVAL)), materialize(engines))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import month_of
@@ -19,8 +19,8 @@ from pitwall.sources.tables import Tables
 _MS_PER_HOUR = 3_600_000
 
 
-def drivetrain_counts(laps: DataFrame, cars: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Per key, `n_all` laps in a stored car and one count per drivetrain. Works on a stream too."""
+def drivetrain_counts(laps: DataFrame, cars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, `n_all` laps in a stored car and one count per drivetrain."""
     counts = [F.expr(f"count_if(rtrim(drivetrain) = '{code}') AS {code}") for code in DRIVETRAINS]
     driven = laps.join(cars.select("id_car", "drivetrain"), "id_car")
     return driven.groupBy(*keys).agg(F.count("*").alias("n_all"), *counts)

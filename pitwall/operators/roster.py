@@ -130,8 +130,9 @@ def returning_drivers(changes: DataFrame, stored: Tables) -> DataFrame:
         .where("too_long IS NULL")
         .join(leavers, "driver_name")
         .where("seq > removed_seq")
-        .groupBy(*leavers.columns)
-        .agg(F.min("seq").alias("returned_seq"))
+        .withColumnRenamed("seq", "returned_seq")
+        .groupBy("id_driver")
+        .agg(*(F.min(name).alias(name) for name in ("driver_name", "removed_seq", "returned_seq")))
     )
     laps = narrow_to_keys(stored["lap"], returns, ["id_driver"]).groupBy("id_driver").count()
     return returns.join(laps, "id_driver", "left").selectExpr(*returns.columns, "ifnull(count, 0) AS n_laps")

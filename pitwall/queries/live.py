@@ -36,11 +36,10 @@ def _backfill(
 
 
 def _follow_laps(
-    spark: SparkSession, data_dir: str, stream: Callable[..., StreamingQuery], *lookups: str
+    spark: SparkSession, data_dir: str, stream: Callable[..., StreamingQuery], *inputs: str
 ) -> Store:
     data, output_dir = open_tables(spark, data_dir), scratch_path(spark, "live")
-    tables = [data[name] for name in lookups]
-    _backfill(spark, stream, [deliver(data["lap"], "id_lap")], *tables, output_dir)
+    _backfill(spark, stream, [deliver(data["lap"], "id_lap")], *inputs, output_dir)
     return Store(spark, output_dir)
 
 
@@ -83,7 +82,7 @@ def stream_register_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top ten drivers of every track."""
-    board = _follow_laps(spark, data_dir, live.leaderboard, "driver")[live.BOARD]
+    board = _follow_laps(spark, data_dir, live.leaderboard, data_dir)[live.BOARD]
     return board.select(
         "id_track", "board_position", "id_driver", "driver_name", "id_lap", "best_ms", "gap_ms"
     )
@@ -118,7 +117,7 @@ GROUP BY id_driver, id_track, run"""
 
 def stream_drivetrain_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live percentage of laps per drivetrain, for each track and day."""
-    return _follow_laps(spark, data_dir, live.drivetrain_share, "car")[live.SHARES]
+    return _follow_laps(spark, data_dir, live.drivetrain_share, data_dir)[live.SHARES]
 
 
 STREAM_DRIVETRAIN_SHARE_SQL = f"""

@@ -8,6 +8,7 @@ Readers use the last such file. Nothing is overwritten or deleted. There is one
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -152,13 +153,17 @@ class Store:
             self.commit(writes)
 
     def superseded_paths(self) -> list[str]:
-        """Folders of replaced rows and stopped runs, which the owner of the store may delete."""
+        """Folders of replaced rows and stopped runs, which the owner of the store may delete.
+
+        Those of the next commit are left out, as a writer may still be busy with them.
+        """
         current = {path for name in self._tables for path in self.paths(name)}
         partly_current = {path.rpartition("/")[0] for path in current}
         commits = [path for path in self._folder.matches(f"*/{_COMMIT}=*") if path not in partly_current]
         partitions = self._folder.matches(f"*/{_COMMIT}=*/*=*")
         partitions = [path for path in partitions if path.rpartition("/")[0] in partly_current]
-        return [path for path in commits + partitions if path not in current]
+        unused = [path for path in commits + partitions if path not in current]
+        return [path for path in unused if int(re.findall(rf"/{_COMMIT}=(\d+)", path)[-1]) <= self.version]
 
 
 def _partition_of(folder: str) -> str:

@@ -1,10 +1,11 @@
 """Live tables that follow the stored laps. Read them with `Store(spark, output_dir)[name]`.
 
-Counts per track and time are Spark's own streaming aggregates. Results whose state grows with the
-number of drivers keep that state in their output tables, and each micro-batch writes only the
-rows that it changes. A late lap corrects the rows that it belongs to.
+The sliding counts behind the warnings are a streaming aggregate. The other results need joins, or
+have state that grows with the number of drivers, and a stateful Spark stream cannot split a hot
+key. So they keep their state in their output tables, and each micro-batch is a batch job that
+writes only the rows that it changes. A late lap corrects the rows that it belongs to.
 
-Cars and drivers are looked up as they were when the stream started; a restart picks up new ones.
+Cars and drivers are looked up in `tables_dir`, a database or source folder, anew for each micro-batch.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pitwall.plans.joins import narrow_to_keys, near_ranges, stack
 from pitwall.plans.ordered import min_before, ordered_groups
 from pitwall.plans.spans import cell_spans, join_spans
 from pitwall.schema import LAP, RULINGS
+from pitwall.sources.database import open_tables
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store, Write, append, replace, upsert
 from pitwall.streaming.runner import Runner
@@ -35,19 +37,23 @@ WARNINGS = "split_warnings"
 ANNOUNCEMENTS = "best_lap_announcements"
 STATUSES = "ruled_statuses"
 
-_LAPS_SEEN, _RULINGS_SEEN = "laps_seen", "rulings_seen"
+_DAILY_COUNTS, _LAPS_SEEN, _RULINGS_SEEN = "daily_counts", "laps_seen", "rulings_seen"
 
 
-def drivetrain_share(runner: Runner, laps_dir: str, cars: DataFrame, output_dir: str) -> StreamingQuery:
+def drivetrain_share(runner: Runner, laps_dir: str, tables_dir: str, output_dir: str) -> StreamingQuery:
     """Keep `SHARES`: the percentage of laps per drivetrain for each track and day."""
-    days = ["id_track", day_of("date_time").alias("lap_date")]
-    counts = drivetrain_counts(runner.read(laps_dir, LAP.name), cars, days)
+    day = ["id_track", "lap_date"]
 
-    def step(changed: DataFrame, _: Store) -> dict[str, Write]:
-        shares = drivetrain_percentages(changed, ["id_track", "lap_date"])
-        return {SHARES: upsert(shares, ["id_track", "lap_date", "drivetrain"])}
+    def step(laps: DataFrame, store: Store) -> dict[str, Write]:
+        cars = open_tables(store.spark, tables_dir)["car"]
+        arrived = materialize(drivetrain_counts(laps.withColumn("lap_date", day_of("date_time")), cars, day))
+        earlier = store.get(_DAILY_COUNTS, arrived).join(arrived, day, "left_semi")
+        sums = [F.sum(name).alias(name) for name in arrived.columns if name not in day]
+        counts = stack([arrived, earlier]).groupBy(*day).agg(*sums)
+        shares = drivetrain_percentages(counts, day)
+        return {_DAILY_COUNTS: upsert(counts, day), SHARES: upsert(shares, [*day, "drivetrain"])}
 
-    return runner.maintain(counts, output_dir, step)
+    return runner.maintain(runner.read(laps_dir, LAP.name), output_dir, step)
 
 
 def split_alerts(
@@ -75,7 +81,7 @@ def split_alerts(
 
 
 def leaderboard(
-    runner: Runner, laps_dir: str, drivers: DataFrame, output_dir: str, places: int = 10
+    runner: Runner, laps_dir: str, tables_dir: str, output_dir: str, places: int = 10
 ) -> StreamingQuery:
     """Keep `BOARD`: the fastest drivers of each track.
 
@@ -84,6 +90,7 @@ def leaderboard(
     by_time = Window.partitionBy("id_track").orderBy("best_ms", "set_at", "id_lap")
 
     def step(laps: DataFrame, store: Store) -> dict[str, Write]:
+        drivers = open_tables(store.spark, tables_dir)["driver"]
         if BOARD in store:
             standing = store[BOARD].withColumnsRenamed({"best_ms": "laptime_ms", "set_at": "date_time"})
             laps = stack([laps, standing])

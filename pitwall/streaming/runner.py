@@ -22,12 +22,14 @@ class Runner:
 
     With an `interval` such as "10 seconds" it runs until stopped; without one it handles what has
     arrived and ends. Started again with the same `checkpoint_dir`, it goes on where it left off.
+    After every `compact_every` micro-batches it merges the small files that they have written.
     """
 
     spark: SparkSession
     checkpoint_dir: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    compact_every: int = 200
 
     def read(self, inbox: str, name: str) -> DataFrame:
         """The Parquet files that appear anywhere under `inbox`, in the declared schema of `name`."""
@@ -37,13 +39,15 @@ class Runner:
         return reader.parquet(str(inbox))
 
     def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], object]
+        self, rows: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
-        """Start the stream. After a stop, `handle` may get the last micro-batch a second time."""
+        """Start a stream that writes to a store. After a stop, `handle` may get a micro-batch again."""
 
         def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
                 handle(batch, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                Store(self.spark, output_dir).compact()
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -68,4 +72,4 @@ class Runner:
                 # The tables have this micro-batch, but Spark's own state still has to take it in.
                 batch.write.format("noop").mode("append").save()
 
-        return self.for_each_batch(rows, commit_once)
+        return self.for_each_batch(rows, output_dir, commit_once)

@@ -35,5 +35,5 @@ def _run_job(
     job: Callable[[Database, DataFrame], DataFrame],
 ) -> StreamingQuery:
     return runner.for_each_batch(
-        requests, lambda batch, _: job(Database(batch.sparkSession, database_dir), batch)
+        requests, database_dir, lambda batch, _: job(Database(batch.sparkSession, database_dir), batch)
     )

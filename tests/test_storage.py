@@ -120,12 +120,12 @@ def test_the_full_replay_resumes_after_its_last_commit(spark, club_dir):
     expected.assert_stored_in(db, *TABLES)
 
 
-def test_a_strict_run_writes_all_or_nothing(spark, club_dir):
-    db = Database.sandbox(spark, club_dir)
+def test_a_strict_run_writes_all_or_nothing(spark, club_dir, tmp_path):
+    db = Database.attach(spark, club_dir, tmp_path)
     teams = [dict(verb="insert", entity="team", team_name=name) for name in ("Nova", "Apex ")]
     with pytest.raises(jobs.RuleViolation, match="request 2 .* unique rule on team.team_name"):
         jobs.insert_catalog_rows(db, log(spark, "catalog_change", *teams), strict=True)
-    assert Store(spark, db.folder).version == 1 and not db.store.superseded_paths()
+    assert [path.name for path in tmp_path.iterdir()] == ["_commits"] and Store(spark, tmp_path).version == 1
     for _ in range(2):
         jobs.insert_catalog_rows(db, log(spark, "catalog_change", teams[0]), strict=True)
     assert rows_of(db["team"].where("id_team > 3")) == [(4, "Nova")]
@@ -181,6 +181,15 @@ def test_a_second_writer_fails_and_changes_nothing(spark, tmp_path):
     assert Store(spark, tmp_path)["t"].count() == 3
 
 
+def test_a_write_under_way_is_not_listed_for_deletion(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    with stopping(), pytest.raises(Stopped):
+        store.commit({"t": append(spark.range(3))})
+    assert store.superseded_paths() == []
+    store.commit({"t": append(spark.range(3))})
+    assert len(store.superseded_paths()) == 1
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = materialize(spark.range(3))

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 from pitwall.queries import live as queries
 from pitwall.sources.database import Database
 from pitwall.sources.store import Store
-from pitwall.sources.tables import SourceFolder
 from pitwall.streaming import live, writes
 from pitwall.streaming.runner import Runner
 from tests import worlds
@@ -22,7 +21,7 @@ class Rig:
     """Delivers rows in three portions, stopping the stream before one commit and after another."""
 
     def __init__(self, spark, folder):
-        self.runner, self.folder = Runner(spark, folder / "checkpoint"), folder
+        self.runner, self.folder = Runner(spark, folder / "checkpoint", compact_every=2), folder
         self.output = folder / "output"
 
     def deliver(self, name, rows, number=0):
@@ -60,18 +59,18 @@ def shuffled(rows):
 
 
 @pytest.mark.parametrize(
-    ("stream", "lookups", "table", "sql"),
+    ("stream", "looks_up", "table", "sql"),
     [
-        (live.leaderboard, ["driver"], live.BOARD, queries.STREAM_LEADERBOARD_SQL),
-        (live.race_lengths, [], live.RUNS, queries.STREAM_RACE_LENGTHS_SQL),
-        (live.drivetrain_share, ["car"], live.SHARES, queries.STREAM_DRIVETRAIN_SHARE_SQL),
-        (live.split_alerts, [], live.WARNINGS, queries.STREAM_SPLIT_ALERTS_SQL),
+        (live.leaderboard, True, live.BOARD, queries.STREAM_LEADERBOARD_SQL),
+        (live.race_lengths, False, live.RUNS, queries.STREAM_RACE_LENGTHS_SQL),
+        (live.drivetrain_share, True, live.SHARES, queries.STREAM_DRIVETRAIN_SHARE_SQL),
+        (live.split_alerts, False, live.WARNINGS, queries.STREAM_SPLIT_ALERTS_SQL),
     ],
     ids=["leaderboard", "race_lengths", "drivetrain_share", "split_alerts"],
 )
-def test_live_tables_with_laps_in_any_order(spark, rig, odd_world, odd_dir, stream, lookups, table, sql):
-    tables = [SourceFolder(spark, odd_dir)[name] for name in lookups]
-    rig.run(stream, {"lap": shuffled(odd_world["lap"])}, *tables, rig.output)
+def test_live_tables_with_laps_in_any_order(rig, odd_world, odd_dir, stream, looks_up, table, sql):
+    folders = [odd_dir, rig.output] if looks_up else [rig.output]
+    rig.run(stream, {"lap": shuffled(odd_world["lap"])}, *folders)
     rig.assert_holds(table, odd_dir, sql)
 
 
@@ -109,6 +108,17 @@ def test_sign_ups_see_the_teams_and_countries_of_earlier_batches(spark, odd_worl
     assert_same_rows(queries.stream_register_drivers(spark, odd_dir), added)
 
 
+def test_micro_batches_can_split_skewed_joins(rig):
+    settings = []
+
+    def note_setting(batch, _):
+        settings.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    laps = rig.runner.read(rig.deliver("lap", worlds.club_day()["lap"]), "lap")
+    rig.runner.for_each_batch(laps, rig.output, note_setting).awaitTermination()
+    assert settings == ["true"]
+
+
 def test_a_fresh_checkpoint_cannot_count_laps_into_an_old_table(spark, rig, tmp_path):
     inbox = rig.deliver("lap", worlds.club_day()["lap"])
     live.race_lengths(rig.runner, inbox, rig.output).awaitTermination()
