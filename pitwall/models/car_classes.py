@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.session import side_by_side
 from pitwall.sources.scratch import materialize
 
 _MEASURES = ["bhp", "curb_weight", "displacement"]
@@ -55,9 +56,9 @@ def _with_cluster(points: DataFrame, classes: int, starts: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=_MEASURES, outputCol="features").transform(points)
-    fits = [
-        KMeans(k=classes, seed=seed, maxIter=60, tol=5e-3, predictionCol="cluster").fit(vectors)
-        for seed in range(starts)
+    learners = [
+        KMeans(k=classes, seed=seed, maxIter=60, tol=5e-3, predictionCol="cluster") for seed in range(starts)
     ]
+    fits = side_by_side(points.sparkSession, lambda learner: learner.fit(vectors), learners)
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")

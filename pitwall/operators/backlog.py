@@ -39,7 +39,7 @@ from pitwall.schema import (
     Table,
 )
 from pitwall.sources.database import Changes, laps_by_month
-from pitwall.sources.scratch import materialize
+from pitwall.sources.scratch import materialize, materialize_all
 from pitwall.sources.tables import Tables
 
 # Requests received at the same instant take their turns in this order.
@@ -105,16 +105,18 @@ class _Backlog:
         self.queue, self.stored, self.high_water = queue, stored, high_water
         self.log = materialize(_log_by_turn(queue, CATALOG_CHANGES))
         self.rulings = _log_by_turn(queue, RULINGS)
-        self.laps = materialize(rules.lap_offers(_log_by_turn(queue, FEED)))
-        self.offers = materialize(rules.catalog_offers(self.log))
-        self.steps = materialize(roster.registration_steps(roster.registrations(self.log)))
-        self.deletes = materialize(catalog.delete_requests(self.log, CATALOG))
-        self.updates = materialize(roster.transfers(self.log))
-        self.stored_rows = materialize(named_rows(stored, CATALOG).selectExpr("*", "0L AS born"))
-        self.stored_links = materialize(
-            stack(_links(stored[t.name].selectExpr("*", "0L AS seq"), t) for t in _CHILDREN)
+        self.laps, self.offers, self.steps, self.deletes, self.updates = materialize_all(
+            rules.lap_offers(_log_by_turn(queue, FEED)),
+            rules.catalog_offers(self.log),
+            roster.registration_steps(roster.registrations(self.log)),
+            catalog.delete_requests(self.log, CATALOG),
+            roster.transfers(self.log),
+        )
+        self.stored_rows, self.stored_links, self.driven = materialize_all(
+            named_rows(stored, CATALOG).selectExpr("*", "0L AS born"),
+            stack(_links(stored[t.name].selectExpr("*", "0L AS seq"), t) for t in _CHILDREN),
+            stored["lap"].selectExpr(_HELD_BY_LAP).distinct(),
         )
-        self.driven = materialize(stored["lap"].selectExpr(_HELD_BY_LAP).distinct())
         # A new lap can only affect a removal if its track or car could otherwise be deleted.
         deletable = materialize(self.deletes.select(*ROW).distinct().join(self.driven, ROW, "left_anti"))
         self.decisive_laps = materialize(
@@ -169,7 +171,7 @@ class _Backlog:
         removals = unheld.groupBy(*ROW).agg(F.min("seq").alias("seq")).join(history.lives, ROW)
         updated = history.versions.selectExpr(f"id_source AS {ENGINE.id}").distinct()
         engines = _new_engines(history).join(updated, ENGINE.id, "left_semi")
-        return _Guess(materialize(removals.select(*_REMOVAL)), materialize(engines))
+        return _Guess(*materialize_all(removals.select(*_REMOVAL), engines))
 
     def changes(self, history: _History, guess: _Guess) -> Changes:
         """What to store once the guess is stable. Only now are all the laps and rulings applied."""

@@ -13,7 +13,7 @@ from pitwall.functions.numbers import percentage
 from pitwall.operators.car_search import car_specifications
 from pitwall.operators.leaderboards import driver_details
 from pitwall.schema import DRIVETRAINS
-from pitwall.sources.scratch import materialize
+from pitwall.sources.scratch import materialize, materialize_all
 from pitwall.sources.tables import Tables
 
 _MS_PER_HOUR = 3_600_000
@@ -131,11 +131,13 @@ def lap_details(stored: Tables) -> DataFrame:
     Those results are written out, so that Spark knows their size before it shuffles any lap.
     """
     cars = stored["car"].join(stored["manufacturer"], "id_manufacturer", "left")
+    cars = cars.join(stored["car_engine"], "id_engine", "left")
+    drivers, cars = materialize_all(driver_details(stored), cars)
     speed = f"if(laptime_ms > 0, CAST(track_length AS DOUBLE) * {_MS_PER_HOUR} / laptime_ms, NULL)"
     return (
         stored["lap"]
-        .join(materialize(driver_details(stored)), "id_driver", "left")
-        .join(materialize(cars.join(stored["car_engine"], "id_engine", "left")), "id_car", "left")
+        .join(drivers, "id_driver", "left")
+        .join(cars, "id_car", "left")
         .join(stored["track"], "id_track", "left")
         .selectExpr(
             *("id_lap", "id_track", "date_time", "laptime_ms", "lap_info"),

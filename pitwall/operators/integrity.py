@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import rules
 from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.schema import CATALOG, DRIVER, LAP, LAP_KEY, TABLES, Table
-from pitwall.sources.scratch import materialize
+from pitwall.sources.scratch import materialize, materialize_all
 from pitwall.sources.tables import Tables
 
 # Sets of offers, each with the tables that it may hold rows for.
@@ -108,8 +108,8 @@ def blocked_deletes(stored: Tables) -> DataFrame:
 
 def audit_database(feed: DataFrame, changes: DataFrame, stored: Tables) -> DataFrame:
     """For every declared rule, how many stored and how many offered rows break it."""
-    laps = materialize(rules.lap_offers(feed.distinct()))
-    catalog = materialize(rules.catalog_offers(changes).distinct())
+    feed, changes = feed.distinct(), changes.distinct()
+    laps, catalog = materialize_all(rules.lap_offers(feed), rules.catalog_offers(changes))
     offered = [(laps, [LAP]), (catalog, CATALOG)]
     kept = [(rules.stored_offers(table, stored[table.name]), [table]) for table in TABLES.values()]
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -50,3 +53,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """Start a session that suits these jobs. Any other session, in any time zone, works too."""
     builder = SparkSession.builder.appName("pitwall").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run an action on independent items at once, so that small Spark jobs share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        # Each thread needs its own copy of Spark's local properties, which jobs write to.
+        started = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items
+        ]
+    return [future.result() for future in started]

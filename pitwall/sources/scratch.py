@@ -18,6 +18,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.session import side_by_side
 from pitwall.sources.files import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
@@ -71,3 +72,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Dictionaries would double the cost of writing a table that is read only a few times.
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent DataFrames at once."""
+    return side_by_side(tables[0].sparkSession, materialize, tables)

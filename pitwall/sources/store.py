@@ -12,15 +12,14 @@ import re
 import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitwall.session import side_by_side
 from pitwall.sources.files import Folder
 
 _COMMITS = "_commits"
@@ -108,21 +107,17 @@ class Store:
         """
         version = self.version + 1
         part = f"{_COMMIT}={version:012d}-{uuid.uuid4().hex[:12]}"
-        with ThreadPoolExecutor() as pool:
-            written = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, part, write)
-                for name, write in writes.items()
-            }
+        written = side_by_side(self.spark, lambda name: self._write(name, part, writes[name]), writes)
 
         tables = {} if start_over else dict(self._tables)
-        for name, write in writes.items():
+        for (name, write), folders in zip(writes.items(), written):
             earlier = tables[name]["folders"] if name in tables and not write.replaces else []
             kept = [path for path in earlier if _partition_of(path) not in write.replaced_partitions]
             tables[name] = {
                 "schema": write.rows.drop(_DELETED).schema.jsonValue(),
                 "partition_by": write.partition_by,
                 "key": list(write.key),
-                "folders": [*kept, *written[name].result()],
+                "folders": [*kept, *folders],
             }
         merged = {**({} if start_over else self.state), **(state or {})}
         saved = json.dumps({"version": version, "state": merged, "tables": tables})
