@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.sources.scratch import materialize
+from pitwall.sources.scratch import Passes, materialize
 
 
 def find_roots(forest: DataFrame) -> DataFrame:
@@ -21,12 +21,14 @@ def find_roots(forest: DataFrame) -> DataFrame:
             "parent IS NULL AS done",
         )
     )
+    passes = Passes(forest.sparkSession)
     while not (unfinished := paths.where("NOT done")).isEmpty():
         ancestors = paths.toDF("root", "further", "further_depth", "further_done")
         jumped = unfinished.join(ancestors, "root").selectExpr(
             "node", "further", "depth + further_depth", "further_done"
         )
-        paths = materialize(paths.where("done").union(jumped))
+        with passes.next():
+            paths = materialize(paths.where("done").union(jumped))
     return paths.drop("done")
 
 
@@ -39,8 +41,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(edges.distinct())
+    passes = Passes(links.sparkSession)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        with passes.next():
+            edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "component")
 
 

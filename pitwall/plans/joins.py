@@ -23,6 +23,12 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Mark a written table of keys and numbers for broadcast if its row count allows that."""
+    cells = narrow.count() * len(narrow.columns)
+    return F.broadcast(narrow) if cells <= BROADCAST_KEYS.of(narrow.sparkSession) else narrow
+
+
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows of a big table whose keys aren't in `wanted`, if that can be done without a shuffle.
 

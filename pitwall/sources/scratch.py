@@ -36,9 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def _current_folder(spark: SparkSession) -> str:
-    if scoped := _scope.get():
-        return scoped
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder. It is removed when the application ends."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
@@ -48,6 +47,10 @@ def _current_folder(spark: SparkSession) -> str:
     return _application_folders[key]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or application_folder(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the enclosing `scratch_scope`, or the application, ends."""
     return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -65,6 +68,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+class Passes:
+    """Scratch space for a loop in which each pass reads only the tables of the pass before it."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._last: TemporaryFolder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one pass, then free the tables of the previous one."""
+        folder = TemporaryFolder(self._spark, _current_folder(self._spark))
+        token = _scope.set(folder.uri)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+        if self._last:
+            self._last.remove()
+        self._last = folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return a DataFrame that reads the written result."""
     spark = rows.sparkSession

@@ -121,7 +121,7 @@ class Store:
             }
         merged = {**({} if start_over else self.state), **(state or {})}
         saved = json.dumps({"version": version, "state": merged, "tables": tables})
-        self._folder.publish_text(f"{_COMMITS}/{version:012d}.json", saved)
+        self._folder.publish(f"{_COMMITS}/{version:012d}.json", saved.encode())
         self.version, self.state, self._tables = version, merged, tables
 
     def _write(self, name: str, part: str, write: Write) -> list[str]:

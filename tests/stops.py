@@ -12,12 +12,12 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping(after_commit: bool = False):
-    publish = Folder.publish_text
+    publish = Folder.publish
 
     def stop(*arguments):
         if after_commit:
             publish(*arguments)
         raise Stopped
 
-    with mock.patch.object(Folder, "publish_text", stop):
+    with mock.patch.object(Folder, "publish", stop):
         yield
