@@ -6,6 +6,7 @@ same or a longer log, also after a stop, and its report covers the requests that
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from types import ModuleType
 
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators import (
+    amendments,
     backlog,
     car_search,
     catalog,
+    edits,
     engines,
     fleet,
     intake,
@@ -30,7 +33,11 @@ from pitwall.schema import (
     BY_ARRIVAL_TIME,
     CATALOG,
     CATALOG_CHANGES,
+    CATALOG_EDITS,
     COMBINATION,
+    CORRECTIONS,
+    DELETIONS,
+    DRIVER,
     ENGINE,
     FEED,
     LAP,
@@ -38,7 +45,7 @@ from pitwall.schema import (
     TABLES,
 )
 from pitwall.sources.database import Changes, Database, laps_by_month, receipts_of
-from pitwall.sources.months import LAP_MONTH
+from pitwall.sources.months import LAP_MONTH, LAYOUT
 from pitwall.sources.scratch import scratch_scope
 from pitwall.sources.store import Store, publish, upsert
 from pitwall.sources.tables import Tables
@@ -48,6 +55,9 @@ LAP_DETAILS = "lap_details"
 PERSONAL_BESTS = "personal_bests"
 REJECTED_LAPS = "rejected_laps"
 
+REQUESTS_PER_COMMIT = 50_000_000
+
+_LAST_MERGED_LAP = "last_merged_lap"
 _ROSTER = [table.name for table in roster.ROSTER]
 
 
@@ -62,12 +72,33 @@ def ingest_laps(db: Database, feed: DataFrame, strict: bool = False) -> DataFram
 
 
 def ingest_lap_batches(db: Database, feed: DataFrame, strict: bool = False) -> DataFrame:
-    """Store each batch of a raw feed whole, or quarantine it whole."""
+    """Store each batch of a raw feed whole, or quarantine it whole.
+
+    A batch is decided once. Rows of it that only arrive with a later run go to quarantine.
+    """
     screened = intake.screen_feed(db.pending(FEED, feed), db)
-    changes = intake.insert_lap_batches(screened, laps_by_month(db), _lap_mark(db))
+    verdicts = db[intake.BATCH_VERDICTS] if intake.BATCH_VERDICTS in db.store else None
+    changes = intake.insert_lap_batches(screened, laps_by_month(db), _lap_mark(db), verdicts)
     return _commit(db, changes, strict)
 
 
+def correct_laps(db: Database, feed: DataFrame, strict: bool = False) -> DataFrame:
+    """Overwrite the times and aids of stored laps with those of laps sent again."""
+    return _commit(db, amendments.correct_laps(db.pending(CORRECTIONS, feed), laps_by_month(db)), strict)
+
+
+def delete_laps(db: Database, log: DataFrame, strict: bool = False) -> DataFrame:
+    """Delete laps stored in error. Their ids, and those of their drivers, are never given out again."""
+    changes = amendments.delete_laps(db.pending(DELETIONS, log), laps_by_month(db))
+    return _commit(db, replace(changes, high_water=db.high_water(LAP.name, DRIVER.name)), strict)
+
+
+def merge_duplicate_drivers(db: Database) -> DataFrame:
+    """Merge drivers whose names differ only in case and spacing, and move their laps to one id."""
+    marks = db.high_water(LAP.name, *_ROSTER)
+    return db.apply(replace(amendments.merge_duplicate_drivers(db), high_water=marks))
+
+
 def relabel_laps(db: Database, log: DataFrame, strict: bool = False) -> DataFrame:
     """Set the status of stored laps as the stewards ruled."""
     return _commit(db, rulings.relabel_laps(laps_by_month(db), db.pending(RULINGS, log)), strict)
@@ -107,6 +138,11 @@ def insert_catalog_rows(db: Database, changes: DataFrame, strict: bool = False)
     return _commit(db, catalog.insert_rows(pending, db, marks), strict)
 
 
+def update_catalog_rows(db: Database, log: DataFrame, strict: bool = False) -> DataFrame:
+    """Rename catalog rows, change flags and track lengths, and respecify cars, subject to all rules."""
+    return _commit(db, edits.update_rows(db.pending(CATALOG_EDITS, log), db), strict)
+
+
 def delete_catalog_rows(db: Database, changes: DataFrame, strict: bool = False) -> DataFrame:
     """Delete catalog rows other than drivers, unless they are still in use."""
     return _commit(db, catalog.delete_rows(db.pending(CATALOG_CHANGES, changes), db), strict)
@@ -124,12 +160,12 @@ def replay_all_writes(
     feed: DataFrame,
     log: DataFrame,
     changes: DataFrame,
-    requests_per_commit: int = 10_000_000_000,
+    requests_per_commit: int = REQUESTS_PER_COMMIT,
 ) -> DataFrame:
     """Apply laps, rulings and catalog changes by time of arrival. Returns every receipt.
 
-    A stopped run resumes after its last commit. Each commit rewrites the catalog and the months of
-    laps that its rulings reach, so lower `requests_per_commit` only as far as lost work would hurt.
+    A stopped run resumes after its last commit. Each commit rewrites the catalog tables and months
+    of laps that it changes, so lower `requests_per_commit` only as far as lost work would hurt.
     """
     logs = {FEED: feed, RULINGS: log, CATALOG_CHANGES: changes}
     queue, length = backlog.take_turns({name: db.pending(name, rows) for name, rows in logs.items()})
@@ -182,27 +218,30 @@ def export_lap_details(stored: Tables, export_dir: str) -> DataFrame:
 def upsert_personal_bests(stored: Tables, feed: DataFrame, bests_dir: str) -> DataFrame:
     """Merge a feed's new laps into the table of personal bests, building it first if need be.
 
-    Run it before the feed is ingested: afterwards, none of its laps is new.
+    Laps stored since the last merge are merged too, so the feed may be ingested before or after.
     """
-    store = Store(feed.sparkSession, bests_dir)
+    store, laps = Store(feed.sparkSession, bests_dir), stored["lap"]
+    last_lap = _lap_mark(stored) if isinstance(stored, Database) else laps.agg(F.max(LAP.id)).first()[0]
     if PERSONAL_BESTS not in store:
-        built = leaderboards.best_laps(stored["lap"], COMBINATION).withColumn("outcome", F.lit("kept"))
-        store.commit({PERSONAL_BESTS: upsert(built, COMBINATION)})
-    new_laps = intake.new_laps(judge_feed(stored, feed))
+        built = leaderboards.best_laps(laps, COMBINATION).withColumn("outcome", F.lit("kept"))
+        store.commit({PERSONAL_BESTS: upsert(built, COMBINATION)}, {_LAST_MERGED_LAP: last_lap})
+    merged = store.state.get(_LAST_MERGED_LAP)
+    stored_since = laps if merged is None else laps.where(F.col(LAP.id) > merged)
+    new_laps = stack([stored_since, intake.new_laps(judge_feed(stored, feed))])
     improved = leaderboards.improved_bests(store[PERSONAL_BESTS], new_laps)
-    store.commit({PERSONAL_BESTS: upsert(improved, COMBINATION)})
+    store.commit({PERSONAL_BESTS: upsert(improved, COMBINATION)}, {_LAST_MERGED_LAP: last_lap})
     return store[PERSONAL_BESTS]
 
 
 def train_model(model: ModuleType, stored: Tables, until: datetime, model_dir: str) -> None:
     """Train one of the predicting models on the laps before a time, and save it."""
-    laps = laps_by_month(stored).where(F.col(LAP_MONTH) <= until.date()).drop(LAP_MONTH)
+    laps = laps_by_month(stored).where(F.col(LAP_MONTH) <= until.date()).drop(*LAYOUT)
     model.train(laps.where(F.col("date_time") < timing.instant(until)), stored, model_dir)
 
 
 def score_laps(model: ModuleType, stored: Tables, since: datetime, model_dir: str) -> DataFrame:
     """Apply a saved model to the laps from a time on."""
-    laps = laps_by_month(stored).where(F.col(LAP_MONTH) >= since.date().replace(day=1)).drop(LAP_MONTH)
+    laps = laps_by_month(stored).where(F.col(LAP_MONTH) >= since.date().replace(day=1)).drop(*LAYOUT)
     return model.score(laps.where(F.col("date_time") >= timing.instant(since)), stored, model_dir)
 
 

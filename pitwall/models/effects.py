@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.laps import is_clean
 from pitwall.plans.joins import stack
 from pitwall.schema import COMBINATION
-from pitwall.sources.scratch import materialize
+from pitwall.sources.scratch import Passes, materialize
 
 
 def fit_effects(cells: DataFrame, priors: Mapping[str, float], sweeps: int) -> dict[str, DataFrame]:
@@ -22,12 +22,14 @@ def fit_effects(cells: DataFrame, priors: Mapping[str, float], sweeps: int) -> d
     id, `n` and `effect` per column.
     """
     effects: dict[str, DataFrame] = {}
+    passes = Passes(cells.sparkSession)
     for _ in range(sweeps):
-        for column, prior in priors.items():
-            others = {name: table for name, table in effects.items() if name != column}
-            mean = F.expr(f"sum(total - n * effects) / (sum(n) + {prior}) AS effect")
-            explained = with_effects(cells, others).groupBy(column)
-            effects[column] = materialize(explained.agg(F.expr("sum(n) AS n"), mean))
+        with passes.next():
+            for column, prior in priors.items():
+                others = {name: table for name, table in effects.items() if name != column}
+                mean = F.expr(f"sum(total - n * effects) / (sum(n) + {prior}) AS effect")
+                explained = with_effects(cells, others).groupBy(column)
+                effects[column] = materialize(explained.agg(F.expr("sum(n) AS n"), mean))
     return effects
 
 

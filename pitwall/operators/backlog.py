@@ -39,7 +39,7 @@ from pitwall.schema import (
     Table,
 )
 from pitwall.sources.database import Changes, laps_by_month
-from pitwall.sources.scratch import materialize, materialize_all
+from pitwall.sources.scratch import Passes, materialize, materialize_all
 from pitwall.sources.tables import Tables
 
 # Requests received at the same instant take their turns in this order.
@@ -65,12 +65,14 @@ def take_turns(logs: Mapping[str, DataFrame]) -> tuple[DataFrame, int]:
 def replay_turns(queue: DataFrame, stored: Tables, high_water: Mapping[str, int]) -> Changes:
     """Apply a stretch of the queue. The report has `log`, `seq`, `outcome` and `row_id`."""
     backlog = _Backlog(queue, stored, high_water)
-    guess = backlog.first_guess()
+    guess, passes = backlog.first_guess(), Passes(queue.sparkSession)
     while True:
-        history = backlog.play(guess)
-        better = backlog.next_guess(history)
-        if better.equals(guess):
-            return backlog.changes(history, guess)
+        with passes.next():
+            history = backlog.play(guess)
+            better = backlog.next_guess(history)
+            is_stable = better.equals(guess)
+        if is_stable:
+            return backlog.changes(history, better)
         guess = better
 
 
@@ -184,29 +186,38 @@ class _Backlog:
 
         all_receipts = self._with_own_seq({CATALOG_CHANGES: receipts, **laps.receipts})
         all_refused = self._with_own_seq({CATALOG_CHANGES: refused, **laps.refused})
+        appended, replaced = self._catalog_writes(history, answered, guess)
         as_sent = F.col("sent").withField("seq", F.col("seq"))
         return Changes(
             report=stack(
                 rows.selectExpr(f"'{log}' AS log", "seq", "outcome", "row_id")
                 for log, rows in all_receipts.items()
             ),
-            append=laps.append,
-            replace=self._final_catalog(history, answered, guess),
+            append={**laps.append, **appended},
+            replace=replaced,
             rewritten_laps=laps.rewritten_laps,
             high_water=history.high_water | laps.high_water,
             receipts=all_receipts,
             refused={log: rows.withColumn("sent", as_sent) for log, rows in all_refused.items()},
         )
 
-    def _final_catalog(self, history: _History, answered: DataFrame, guess: _Guess) -> dict[str, DataFrame]:
+    def _catalog_writes(
+        self, history: _History, answered: DataFrame, guess: _Guess
+    ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+        """The new rows of the tables that only grew, and all rows of those that lost or changed one."""
         inserted = catalog.inserted_rows(history.inserts) | {ENGINE.name: _new_engines(history)}
         registered = roster.registered_rows(answered)
-        final = {}
+        transfers = materialize(history.transfers.where(F.col("outcome") == rules.ACCEPTED))
+        altered = stack([guess.removals, transfers]).select("table_name").distinct().collect()
+        appended, replaced = {}, {}
         for table in CATALOG:
-            added = [rows[table.name] for rows in (inserted, registered) if table.name in rows]
-            rows = stack([self.stored[table.name], *added])
-            final[table.name] = roster.without_rows(rows, table, guess.removals)
-        return final | {DRIVER.name: roster.apply_transfers(final[DRIVER.name], history.transfers)}
+            added = stack(rows[table.name] for rows in (inserted, registered) if table.name in rows)
+            if (table.name,) in altered:
+                rows = roster.without_rows(stack([self.stored[table.name], added]), table, guess.removals)
+                replaced[table.name] = roster.apply_transfers(rows, transfers) if table is DRIVER else rows
+            elif history.high_water[table.name] > self.high_water[table.name]:
+                appended[table.name] = added
+        return appended, replaced
 
     def _catalog_verdicts(self, history: _History, answered: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The receipts and the refusals of all catalog changes."""

@@ -7,6 +7,7 @@ the unique rule, for inserts that go row by row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,14 @@ from pitwall.operators.splits import SPLIT_AUDIT, invalidated_laps
 from pitwall.plans.first_come import losers
 from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.plans.numbering import number_rows
-from pitwall.plans.sizes import is_small
 from pitwall.schema import BY_SEQ, FEED, LAP, LAP_KEY
 from pitwall.sources.database import Changes
-from pitwall.sources.months import months_reached, split_by_months
+from pitwall.sources.months import laps_during
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
 LATE_AFTER_HOURS = 24
+BATCH_VERDICTS = "lap_batch_verdicts"
 
 _VALUES = [field.name for field in LAP.fields]
 
@@ -74,21 +75,24 @@ def insert_laps(
     return _changes(added, rules.refused(judged), mark, report=added)
 
 
-def insert_lap_batches(screened: DataFrame, laps: DataFrame, high_water: int) -> Changes:
+def insert_lap_batches(
+    screened: DataFrame, laps: DataFrame, high_water: int, verdicts: DataFrame | None = None
+) -> Changes:
     """Insert each batch whole or not at all, in the order of the batches' first rows.
 
     A batch is 'invalid' if a row breaks a row rule, and a 'duplicate' if a lap key repeats within
-    it, is stored, or came with an earlier accepted batch. The report has one row per batch.
+    it, is stored, or came with an earlier accepted batch. A batch with one of the earlier `verdicts`
+    is 'closed': no further row of it is stored. The report has one row per batch.
     """
     rows = screened.withColumn("batch_id", F.col("sent.batch_id"))
-    batches = materialize(
-        rows.groupBy("batch_id").agg(
-            F.min("seq").alias("contender"),
-            F.count("*").alias("n_rows"),
-            F.expr("count(rule_name) > 0 AS invalid"),
-        )
+    decided = (rows.limit(0) if verdicts is None else verdicts).selectExpr("batch_id", "true AS closed")
+    batches = rows.groupBy("batch_id").agg(
+        F.min("seq").alias("contender"),
+        F.count("*").alias("n_rows"),
+        F.expr("count(rule_name) > 0 AS invalid"),
     )
-    valid = batches.where("NOT invalid").select("batch_id", "contender")
+    batches = materialize(batches.join(narrow_to_keys(decided, rows, ["batch_id"]), "batch_id", "left"))
+    valid = batches.where("NOT invalid AND closed IS NULL").select("batch_id", "contender")
     candidates = materialize(rows.join(valid, "batch_id").select("batch_id", "contender", "seq", *_VALUES))
     accepted = candidates.join(_duplicate_batches(candidates, laps), "contender", "left_anti")
     added, mark = number_rows(
@@ -98,8 +102,8 @@ def insert_lap_batches(screened: DataFrame, laps: DataFrame, high_water: int) ->
     stored = added.groupBy("batch_id").agg(
         F.min(LAP.id).alias("first_id_lap"), F.count_if(fails_split_check()).alias("n_invalidated")
     )
-    outcome = f"""CASE WHEN invalid THEN 'invalid' WHEN first_id_lap IS NULL THEN 'duplicate'
-        ELSE '{rules.ACCEPTED}' END AS outcome"""
+    outcome = f"""CASE WHEN closed THEN 'closed' WHEN invalid THEN 'invalid'
+        WHEN first_id_lap IS NULL THEN 'duplicate' ELSE '{rules.ACCEPTED}' END AS outcome"""
     report = materialize(
         batches.join(stored, "batch_id", "left").selectExpr(
             "batch_id", "n_rows", outcome, "first_id_lap", "n_invalidated"
@@ -107,7 +111,9 @@ def insert_lap_batches(screened: DataFrame, laps: DataFrame, high_water: int) ->
     )
     failed = report.where("first_id_lap IS NULL").selectExpr("batch_id", "outcome AS failure")
     reason = F.expr("coalesce(rule_name, concat(failure, '_batch'))")
-    return _changes(added, rows.join(failed, "batch_id").withColumn("rule_name", reason), mark, report)
+    changes = _changes(added, rows.join(failed, "batch_id").withColumn("rule_name", reason), mark, report)
+    newly_decided = report.where("outcome != 'closed'").select("batch_id", "outcome")
+    return replace(changes, append={**changes.append, BATCH_VERDICTS: newly_decided})
 
 
 def rejected_laps(judged: DataFrame) -> DataFrame:
@@ -140,7 +146,7 @@ def resubmission_conflicts(judged: DataFrame, laps: DataFrame) -> DataFrame:
     compared = [name for name in _VALUES if name not in LAP_KEY]
     repeats = judged.where(F.col("rule_name") == rules.UNIQUE)
     repeats = materialize(repeats.select("seq", "kept_id_lap", "kept_seq", *_VALUES))
-    stored = _laps_like(laps, repeats).withColumn("lap_info", F.rtrim("lap_info"))
+    stored = laps_like(laps, repeats).withColumn("lap_info", F.rtrim("lap_info"))
     kept = stack([stored, judged.where("seq = kept_seq")]).select(*LAP_KEY, F.struct(*compared).alias("kept"))
     changed = ", ".join(f"if({name} <=> kept.{name}, NULL, '{name}')" for name in compared)
     return repeats.join(kept, LAP_KEY).selectExpr(
@@ -148,17 +154,15 @@ def resubmission_conflicts(judged: DataFrame, laps: DataFrame) -> DataFrame:
     )
 
 
-def _laps_like(laps: DataFrame, offered: DataFrame) -> DataFrame:
+def laps_like(laps: DataFrame, offered: DataFrame) -> DataFrame:
     """The stored laps that offered ones could repeat, and as few others as is cheap."""
-    months = None if is_small(laps) else months_reached(offered, "date_time", "date_time")
-    same_months, _ = split_by_months(laps, months)
-    return narrow_to_keys(same_months, offered, LAP_KEY)
+    return narrow_to_keys(laps_during(laps, offered, "date_time", "date_time"), offered, LAP_KEY)
 
 
 def _repeated_keys(offered: DataFrame, laps: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
     """The lap keys that are offered twice or are also stored. Being few, they are cheap to join back."""
     first = "min(seq)" if arrival == BY_SEQ else f"min_by(seq, struct({', '.join(arrival)}))"
-    copies = stack([offered, _laps_like(laps, offered).select(*LAP_KEY, LAP.id)])
+    copies = stack([offered, laps_like(laps, offered).select(*LAP_KEY, LAP.id)])
     keys = copies.groupBy(*LAP_KEY).agg(
         F.count("*").alias("n_copies"),
         F.min(LAP.id).alias("kept_id_lap"),
@@ -175,7 +179,8 @@ def _duplicate_batches(candidates: DataFrame, laps: DataFrame) -> DataFrame:
         .agg(F.expr("count(kept_id_lap) > 0 OR count(*) > 1 AS hopeless"))
     )
     hopeless = claims.where("hopeless").select("contender").distinct()
-    return hopeless.union(losers(claims.join(hopeless, "contender", "left_anti").drop("hopeless")))
+    hopeful = materialize(claims.join(hopeless, "contender", "left_anti").drop("hopeless"))
+    return materialize(hopeless.union(losers(hopeful)))
 
 
 def _changes(added: DataFrame, refused: DataFrame, mark: int, report: DataFrame) -> Changes:

@@ -61,8 +61,13 @@ def check_codes(feed: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def check_references(feed: DataFrame, changes: DataFrame, stored: Tables) -> DataFrame:
-    """Offered links to rows that aren't stored. Null links pass."""
-    missing = _dangling(_links(_offered(feed, changes)), stored)
+    """Offered links to rows that aren't stored. Null links pass.
+
+    Only distinct ids are looked up, so the many laps of one track or car are never shuffled by it.
+    """
+    links, target = _links(_offered(feed, changes)), ["parent", "row_id"]
+    unknown = materialize(_dangling(links.select(*target).distinct(), stored))
+    missing = narrow_to_keys(links, unknown, target).join(unknown, target)
     return missing.selectExpr("table_name", "seq", "column_name", "row_id AS missing_id").distinct()
 
 

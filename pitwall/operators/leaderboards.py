@@ -129,15 +129,15 @@ def qualifying_order(laps: DataFrame) -> DataFrame:
 
 
 def improved_bests(bests: DataFrame, new_laps: DataFrame) -> DataFrame:
-    """The personal bests that new laps set, each with its `outcome`: 'inserted' or 'updated'."""
+    """The personal bests that new laps set. An entry that new laps began stays 'inserted' for good."""
     challengers = materialize(best_laps(new_laps, COMBINATION))
     standing = narrow_to_keys(bests, challengers, COMBINATION).selectExpr(
-        *COMBINATION, "struct(best_ms, set_at) AS standing"
+        *COMBINATION, "struct(best_ms, set_at) AS standing", "outcome != 'inserted' AS was_built"
     )
     return (
         challengers.join(standing, COMBINATION, "left")
         .where("standing IS NULL OR struct(best_ms, set_at) < standing")
-        .selectExpr(*challengers.columns, "if(standing IS NULL, 'inserted', 'updated') AS outcome")
+        .selectExpr(*challengers.columns, "if(was_built, 'updated', 'inserted') AS outcome")
     )
 
 

@@ -51,7 +51,7 @@ def remove_drivers(changes: DataFrame, stored: Tables) -> Changes:
     """
     requests = _removal_requests(changes)
     leavers = _leavers(requests, stored)
-    removed = materialize(stack([leavers, _emptied_parents(leavers, stored)]))
+    removed = materialize(stack([leavers, emptied_parents(leavers, stored)]))
     names = stack(
         stored[t.name].selectExpr(
             f"'{t.name}' AS table_name", f"{t.id} AS row_id", f"{t.name_column} AS row_name"
@@ -87,7 +87,7 @@ def replay_roster(changes: DataFrame, stored: Tables, high_water: Mapping[str, i
     joined = steps.where(~is_driver).join(drivers.where("added"), "seq", "left_semi")
     first_joined = joined.groupBy("table_name", "name").agg(F.min("seq").alias("joined_at"))
     dissolved = materialize(
-        _emptied_parents(leavers, stored)
+        emptied_parents(leavers, stored)
         .join(named, ROW)
         .join(first_joined, ["table_name", "name"], "left")
         .where("joined_at IS NULL OR joined_at > seq")
@@ -268,7 +268,7 @@ def _leavers(requests: DataFrame, stored: Tables) -> DataFrame:
     return materialize(first.join(ids, "row_id", "left_semi"))
 
 
-def _emptied_parents(leavers: DataFrame, stored: Tables) -> DataFrame:
+def emptied_parents(leavers: DataFrame, stored: Tables) -> DataFrame:
     """Teams and countries whose stored drivers all leave, with the `seq` of the last to go."""
     left_at = leavers.selectExpr("row_id AS id_driver", "seq")
     members = stored["driver"].join(left_at, "id_driver", "left").selectExpr("seq", _PARENT_IDS)

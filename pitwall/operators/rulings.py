@@ -15,18 +15,19 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.laps import fails_split_check
 from pitwall.operators import rules
-from pitwall.plans.joins import as_of, near_ranges, stack
-from pitwall.plans.layers import layers_beneath, top_layers
+from pitwall.plans.joins import split_near_ranges, stack
+from pitwall.plans.layers import INSTANT, as_layers, layers_beneath, least_within, top_layers, with_layer
 from pitwall.plans.ordered import latest, ordered_groups, previous, row_number
 from pitwall.plans.ranges import points_in_ranges, range_totals
 from pitwall.schema import BY_ARRIVAL_TIME, BY_SEQ, DISQUALIFIED, LAP, LAP_KEY, RULINGS, STATUSES
-from pitwall.sources.database import Changes
-from pitwall.sources.months import months_reached, split_by_months
+from pitwall.session import side_by_side
+from pitwall.sources.database import Changes, rewrite_laps
+from pitwall.sources.months import laps_during
 from pitwall.sources.scratch import materialize
 
 _DRIVER = ["id_driver"]
 _LAP_ORDER = ("date_time", "id_lap")
-_INSTANT = "INTERVAL 1 MICROSECOND"
+_STATUS = ["id_lap", "id_driver", "date_time", "lap_info"]
 
 
 def read_rulings(log: DataFrame) -> DataFrame:
@@ -52,15 +53,10 @@ def periods_in_force(rulings: DataFrame, precedence: Sequence[str] = BY_SEQ) ->
 
 def with_ruling(laps: DataFrame, periods: DataFrame) -> DataFrame:
     """Add the struct `ruling`, with `seq` and `code`, that decides each lap; null if none does."""
-    edges = periods.selectExpr("id_driver", "stack(2, start, layer, stop, NULL) AS (date_time, layer)")
-    # A stop is an entry without a layer. Where the next period starts at once, its layer wins.
-    history = edges.groupBy("id_driver", "date_time").agg(F.expr("struct(max(layer) AS layer) AS ruling"))
     ranges = periods.withColumnsRenamed({"start": "start_time", "stop": "end_time"})
-    concerned, others = laps, laps.limit(0)
-    if (is_near := near_ranges(laps, ranges, _DRIVER, "date_time")) is not None:
-        concerned, others = materialize(laps.where(is_near)), laps.where(~is_near)
-    ruled = as_of(concerned, history, _DRIVER, "date_time", "ruling", identity="id_lap")
-    return stack([ruled.withColumn("ruling", F.col("ruling.layer")), others])
+    concerned, others = split_near_ranges(laps, ranges, _DRIVER, "date_time")
+    ruled = with_layer(concerned, periods, _DRIVER, "date_time", identity="id_lap")
+    return stack([ruled.withColumnRenamed("layer", "ruling"), others])
 
 
 def ruled_status() -> Column:
@@ -71,46 +67,35 @@ def ruled_status() -> Column:
 def relabel_laps(laps: DataFrame, log: DataFrame) -> Changes:
     """Apply rulings in `seq` order. The sector check doesn't run again, so laps can be reinstated.
 
-    A ruling with an unknown code changes nothing, and is refused only if it covers a lap.
-    Only the months that the rulings reach are rewritten.
+    Only the months in which some status changes are rewritten.
     """
-    rulings = read_rulings(log)
-    months = months_reached(log, "start_time", "end_time")
-    reached, others = split_by_months(laps, months)
-    relabelled = _relabelled(with_ruling(reached, periods_in_force(rulings)))
-    failing = materialize(_coverage(reached, rules.refused(rulings)).where("n_covered > 0"))
-    outcome = f"""CASE WHEN rule_name IS NULL THEN '{rules.ACCEPTED}'
-        WHEN n_covered > 0 THEN rule_name ELSE '{rules.NO_MATCH}' END"""
-    judged = rulings.join(failing, "seq", "left").withColumn("outcome", F.expr(outcome))
+    rulings = materialize(read_rulings(log))
+    reached = _laps_reached(laps, rulings)
+    decided, judged = _decide_and_judge(reached, rulings, BY_SEQ)
     return Changes(
-        report=stack([relabelled, others]).select("id_lap", "lap_info", "ruling_seq"),
-        rewritten_laps=(relabelled, months),
-        receipts={RULINGS: judged.withColumn("row_id", F.lit(None))},
-        refused={RULINGS: judged.where("n_covered > 0")},
+        report=_relabelled(laps, decided).select("id_lap", "lap_info", "ruling_seq"),
+        rewritten_laps=rewrite_laps(laps, decided.where("changed"), ["lap_info"]),
+        receipts={RULINGS: judged},
+        refused={RULINGS: rules.refused(judged)},
     )
 
 
 def interleave_rulings(inserts: Changes, laps: DataFrame, log: DataFrame) -> Changes:
     """Extend a lap insert by rulings that arrived meanwhile, each reaching only earlier laps.
 
-    A lap received at the same instant as a ruling counts as earlier. If the last covering ruling
-    came before a lap did, so did all the others.
+    A lap received at the same instant as a ruling counts as earlier.
     """
-    rulings = read_rulings(log)
-    added = inserts.append[LAP.name].select(*LAP.columns, "received_at")
-    months = months_reached(log, "start_time", "end_time")
-    reached, others = split_by_months(laps, months)
-    ruled = with_ruling(stack([reached, added]), periods_in_force(rulings, BY_ARRIVAL_TIME))
-    in_time = F.expr("if(received_at > ruling.received_at, NULL, ruling)")
-    final = _relabelled(ruled.withColumn("ruling", in_time))
-    receipts = rules.with_outcome(rulings).withColumn("row_id", F.lit(None))
+    rulings, added = materialize(read_rulings(log)), inserts.append[LAP.name]
+    arriving = added.selectExpr(*_STATUS, "received_at AS stored_at")
+    reached = _laps_reached(laps, rulings).union(arriving)
+    decided, judged = _decide_and_judge(reached, rulings, BY_ARRIVAL_TIME)
     return replace(
         inserts,
-        report=stack([final, others]).select(*LAP_KEY, "lap_info", "ruling_seq"),
-        append={name: rows for name, rows in inserts.append.items() if name != LAP.name},
-        rewritten_laps=(final, months),
-        receipts={**inserts.receipts, RULINGS: receipts},
-        refused={**inserts.refused, RULINGS: rules.refused(rulings)},
+        report=_relabelled(stack([laps, added]), decided).select(*LAP_KEY, "lap_info", "ruling_seq"),
+        append={**inserts.append, LAP.name: _relabelled(added, decided.where("stored_at IS NOT NULL"))},
+        rewritten_laps=rewrite_laps(laps, decided.where("changed AND stored_at IS NULL"), ["lap_info"]),
+        receipts={**inserts.receipts, RULINGS: judged},
+        refused={**inserts.refused, RULINGS: rules.refused(judged)},
     )
 
 
@@ -126,7 +111,7 @@ def ruling_timeline(log: DataFrame) -> DataFrame:
     )
     return (
         joined.rows.groupBy("ruling_seq", "id_driver", "lap_info", "from_time")
-        .agg(F.expr(f"max(stop) - {_INSTANT} AS to_time"))
+        .agg(F.expr(f"max(stop) - {INSTANT} AS to_time"))
         .select("id_driver", "from_time", "to_time", "ruling_seq", "lap_info")
     )
 
@@ -162,7 +147,7 @@ def lap_status_history(laps: DataFrame, log: DataFrame) -> DataFrame:
     stretches = (
         layers_beneath(_layers(read_rulings(log), BY_SEQ), _DRIVER)
         .where("beneath IS NULL OR beneath.code IS DISTINCT FROM layer.code")
-        .selectExpr("id_driver", "start AS start_time", f"stop - {_INSTANT} AS end_time", "layer", "beneath")
+        .selectExpr("id_driver", "start AS start_time", f"stop - {INSTANT} AS end_time", "layer", "beneath")
     )
     points = laps.withColumn("bad_splits", fails_split_check())
     changes = (
@@ -188,12 +173,55 @@ def lap_status_history(laps: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def _layers(rulings: DataFrame, precedence: Sequence[str]) -> DataFrame:
-    effective = rules.passing(rulings).where("id_driver IS NOT NULL AND start_time <= end_time")
-    return effective.selectExpr(
-        "id_driver",
-        "start_time AS start",
-        f"end_time + {_INSTANT} AS stop",
-        f"struct({', '.join(precedence)}, code) AS layer",
+    return as_layers(rules.passing(rulings), _DRIVER, f"struct({', '.join(precedence)}, code)")
+
+
+def _laps_reached(laps: DataFrame, rulings: DataFrame) -> DataFrame:
+    """The statuses of the laps that rulings may cover. They were there first, so `stored_at` is null."""
+    during = laps_during(laps, rulings.where("id_driver IS NOT NULL"), "start_time", "end_time")
+    return during.selectExpr(*_STATUS, "CAST(NULL AS TIMESTAMP_NTZ) AS stored_at")
+
+
+def _decide_and_judge(laps: DataFrame, rulings: DataFrame, precedence: Sequence[str]) -> list[DataFrame]:
+    steps = (lambda: _decide(laps, rulings, precedence), lambda: _judge(laps, rulings))
+    return side_by_side(laps.sparkSession, lambda step: materialize(step()), steps)
+
+
+def _decide(laps: DataFrame, rulings: DataFrame, precedence: Sequence[str]) -> DataFrame:
+    """The new `lap_info` and `ruling_seq` of each lap that a ruling decides, and whether that `changed` it.
+
+    If the last covering ruling came before a lap did, so did all the others.
+    """
+    periods = periods_in_force(rulings, list(dict.fromkeys([*precedence, "received_at"])))
+    ruled = with_ruling(laps, periods).where("ruling IS NOT NULL")
+    return ruled.where("stored_at IS NULL OR stored_at <= ruling.received_at").selectExpr(
+        "id_lap",
+        "date_time",
+        "stored_at",
+        "ruling.code AS lap_info",
+        "ruling.seq AS ruling_seq",
+        "lap_info IS DISTINCT FROM ruling.code AS changed",
+    )
+
+
+def _judge(laps: DataFrame, rulings: DataFrame) -> DataFrame:
+    """Each ruling's `outcome`. An unknown code is refused only if it covers a lap stored by its turn."""
+    unknown = as_layers(rules.refused(rulings), _DRIVER, "struct(seq, received_at)")
+    near, _ = split_near_ranges(laps, rules.refused(rulings), _DRIVER, "date_time")
+    # Inside a struct a null sorts first, as befits the laps that were stored all along.
+    arrivals = near.selectExpr("id_lap", "id_driver", "date_time AS start", "struct(stored_at) AS value")
+    earliest = least_within(unknown, arrivals, _DRIVER, identity="id_lap")
+    in_time = earliest.where("value.stored_at IS NULL OR value.stored_at <= layer.received_at")
+    outcome = f"""CASE WHEN rule_name IS NULL THEN '{rules.ACCEPTED}'
+        WHEN covers THEN rule_name ELSE '{rules.NO_MATCH}' END"""
+    return rulings.join(in_time.selectExpr("layer.seq", "true AS covers"), "seq", "left").selectExpr(
+        "seq",
+        "sent",
+        f"{outcome} AS outcome",
+        "CAST(NULL AS BIGINT) AS row_id",
+        "table_name",
+        "if(covers, rule_name, NULL) AS rule_name",
+        "column_name",
     )
 
 
@@ -203,5 +231,6 @@ def _coverage(laps: DataFrame, rulings: DataFrame) -> DataFrame:
     return counted.selectExpr("seq", "valid", "n_points AS n_covered")
 
 
-def _relabelled(ruled: DataFrame) -> DataFrame:
-    return ruled.withColumns({"lap_info": ruled_status(), "ruling_seq": F.col("ruling.seq")})
+def _relabelled(laps: DataFrame, decided: DataFrame) -> DataFrame:
+    ruled = laps.join(decided.selectExpr("id_lap", "lap_info AS code", "ruling_seq"), "id_lap", "left")
+    return ruled.withColumn("lap_info", F.expr("if(ruling_seq IS NULL, lap_info, code)"))

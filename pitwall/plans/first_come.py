@@ -5,8 +5,8 @@ outcome can depend on a chain of earlier contenders of any length.
 
 Only claims with several contenders matter, and usually they are few enough for one task to go
 through in order. While they are not, distributed passes settle three kinds of contender: those
-with no earlier rival, whole chains in which each has a single earlier rival, and the earliest
-ones that do fit one task.
+with no earlier rival, whole chains in which each has a single earlier rival, and in each
+independent queue of rivals the earliest ones that do fit one task.
 """
 
 from __future__ import annotations
@@ -16,28 +16,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.plans.graphs import find_roots
-from pitwall.plans.joins import stack
-from pitwall.plans.numbering import number_rows
 from pitwall.plans.ordered import ordered_groups, previous, row_number
+from pitwall.plans.queues import queue_heads
 from pitwall.session import SERIAL_CLAIMS
-from pitwall.sources.scratch import materialize
+from pitwall.sources.scratch import Passes, materialize, materialize_all
 
 
 def losers(claims: DataFrame) -> DataFrame:
     """The contenders that lose, given distinct rows of a sortable `contender` and a text `claim`."""
     task_size = SERIAL_CLAIMS.of(claims.sparkSession)
-    lost = []
-    contested = _contested(claims)
-    while contested.count() > task_size:
-        earliest = _settle_in_order(_earliest(contested, task_size))
-        winners = _chain_winners(contested).union(earliest.where("wins").select("contender"))
-        taken = materialize(contested.join(winners, "contender", "left_semi"))
-        rivals = contested.join(taken.withColumnRenamed("contender", "winner"), "claim")
-        settled = materialize(rivals.selectExpr("contender", "contender = winner AS wins").distinct())
-        lost.append(settled.where("NOT wins"))
-        contested = _contested(contested.join(settled, "contender", "left_anti"))
-    lost.append(_settle_in_order(contested).where("NOT wins"))
-    return materialize(stack(lost).select("contender"))
+    lost, passes = claims.select("contender").limit(0), Passes(claims.sparkSession)
+    while claims.count() > task_size:
+        with passes.next():
+            claims, lost = _settle_some(_contested(claims), lost)
+    last = _settle_in_order(claims.withColumn("queue", F.lit(0)))
+    return lost.union(last.where("NOT wins").select("contender"))
+
+
+def _settle_some(claims: DataFrame, lost: DataFrame) -> list[DataFrame]:
+    """One distributed pass. Gives the claims that are still open, and all contenders lost so far."""
+    heads = queue_heads(claims.selectExpr("contender AS request", "claim AS resource"))
+    earliest = _settle_in_order(claims.join(heads.withColumnRenamed("request", "contender"), "contender"))
+    winners = _chain_winners(claims).union(earliest.where("wins").select("contender"))
+    taken = materialize(claims.join(winners, "contender", "left_semi"))
+    rivals = claims.join(taken.withColumnRenamed("contender", "winner"), "claim")
+    settled = materialize(rivals.selectExpr("contender", "contender = winner AS wins").distinct())
+    losing = settled.where("NOT wins").select("contender")
+    return materialize_all(claims.join(settled, "contender", "left_anti"), lost.union(losing))
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -60,26 +65,22 @@ def _chain_winners(claims: DataFrame) -> DataFrame:
     return even.join(unopposed, "root", "left_semi").selectExpr("node AS contender")
 
 
-def _earliest(claims: DataFrame, size: int) -> DataFrame:
-    """All claims of as many of the earliest contenders as have at most `size` together."""
-    numbered, _ = number_rows(claims, ["contender", "claim"], "place")
-    beyond = numbered.where(F.col("place") == size + 1)
-    return numbered.where(F.col("place") <= size).join(beyond, "contender", "left_anti")
-
-
 def _settle_in_order(claims: DataFrame) -> DataFrame:
-    """`contender` and `wins` for claims that the caller has found to fit one task."""
+    """`contender` and `wins`, for claims whose every `queue` the caller has found to fit one task."""
 
     def settle(batches):
-        taken = set()
+        queue, taken = None, set()
         for batch in batches:
             wins = []
-            for wanted in batch.column("claims").to_pylist():
+            for its_queue, wanted in zip(batch["queue"].to_pylist(), batch["claims"].to_pylist()):
+                if its_queue != queue:
+                    queue, taken = its_queue, set()
                 wins.append(taken.isdisjoint(wanted))
                 if wins[-1]:
                     taken.update(wanted)
             yield batch.select(["contender"]).append_column("wins", pa.array(wins, pa.bool_()))
 
-    queue = claims.repartition(1).groupBy("contender").agg(F.collect_list("claim").alias("claims"))
-    schema = queue.selectExpr("contender", "true AS wins").schema
-    return queue.coalesce(1).sortWithinPartitions("contender").mapInArrow(settle, schema)
+    listed = F.collect_list("claim").alias("claims")
+    contenders = claims.repartition("queue").groupBy("queue", "contender").agg(listed)
+    schema = contenders.selectExpr("contender", "true AS wins").schema
+    return contenders.sortWithinPartitions("queue", "contender").mapInArrow(settle, schema)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.session import SERIAL_CLAIMS
 from pitwall.sources.scratch import Passes, materialize
 
 
@@ -35,12 +38,14 @@ def find_roots(forest: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between nodes `a` and `b`, give each `node` the lowest node of its `component`.
 
-    The lowest nodes themselves are left out. This alternates the large-star and small-star steps
-    of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Both are an aggregate
-    and a join, so the neighbours of a hub are never gathered in one place.
+    The lowest nodes themselves are left out. Each task first reduces a bounded share of the links to
+    stars. Then the large-star and small-star steps of Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014), alternate. Both are an aggregate and a join, so the neighbours of a
+    hub are never gathered in one place.
     """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize(edges.distinct())
+    links = materialize(links.where("a != b").selectExpr("CAST(a AS BIGINT)", "CAST(b AS BIGINT)"))
+    shares = links.repartition(links.count() // SERIAL_CLAIMS.of(links.sparkSession) + 1)
+    edges = materialize(_local_stars(shares).distinct())
     passes = Passes(links.sparkSession)
     while not _are_stars(edges):
         with passes.next():
@@ -48,6 +53,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def _local_stars(links: DataFrame) -> DataFrame:
+    """Link each node straight to the lowest one that the links of its partition lead to."""
+
+    def contract(batches):
+        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
+        if not ends:
+            return
+        nodes, numbers = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+        pairs, lowest = numbers.reshape(2, -1), np.arange(len(nodes))
+        while (pairs := pairs[:, pairs[0] != pairs[1]]).size:
+            np.minimum.at(lowest, pairs.max(axis=0), pairs.min(axis=0))
+            while ((further := lowest[lowest]) != lowest).any():
+                lowest = further
+            pairs = lowest[pairs]
+        yield pa.record_batch({"high": nodes, "low": nodes[lowest]})
+
+    return links.mapInArrow(contract, "high bigint, low bigint").where("high != low")
+
+
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")))
 

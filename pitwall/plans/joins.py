@@ -24,37 +24,41 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def broadcast_if_few(narrow: DataFrame) -> DataFrame:
-    """Mark a written table of keys and numbers for broadcast if its row count allows that."""
-    cells = narrow.count() * len(narrow.columns)
-    return F.broadcast(narrow) if cells <= BROADCAST_KEYS.of(narrow.sparkSession) else narrow
+    """Mark a written table of keys and numbers for broadcast if its files are small enough."""
+    return F.broadcast(narrow) if is_small(narrow) else narrow
 
 
 def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows of a big table whose keys aren't in `wanted`, if that can be done without a shuffle.
+    """Drop most rows of a big table whose keys aren't in `wanted`, without a shuffle.
 
-    Digests of the wanted keys are broadcast if they are few enough; otherwise all rows stay. This
-    only saves work: the caller still has to compare the keys.
+    This only saves work: the caller still has to compare the keys.
     """
-    digests = _broadcast_if_useful(_keys_like(wanted, rows, keys).select(F.xxhash64(*keys)), rows)
-    return rows if digests is None else rows.where(F.xxhash64(*keys).isin(digests))
+    if is_small(rows):
+        return rows
+    sieve = _Sieve(_keys_like(wanted, rows, keys), F.xxhash64(*keys))
+    return sieve.test(rows, F.xxhash64(*keys), "_passes").where("_passes").drop("_passes")
 
 
-def near_ranges(points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str) -> Column | None:
-    """A condition, needing no shuffle, that holds for each point in a range with its keys.
+def split_near_ranges(
+    points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str
+) -> tuple[DataFrame, DataFrame]:
+    """The points that may lie in a range with their keys, and those that surely don't. Neither is shuffled.
 
-    It also holds for other points in the same hours, and for all points of a key that has a long
-    range. Ranges last from `start_time` to `end_time`. Gives None if they are too many to broadcast,
-    or the points too few to bother.
+    The first also has other points in the same hours, and all points of a key that has a long range.
+    Ranges last from `start_time` to `end_time`.
     """
+    if is_small(points):
+        return points, points.limit(0)
     first, last, own = (clock_cell_sql(instant, 3600) for instant in ("start_time", "end_time", at))
     hours = f"if({last} - {first} < {_MOST_HOURS_LISTED}, sequence({first}, {last}), array(NULL))"
     listed = _keys_like(ranges, points, keys).where("start_time <= end_time")
-    listed = listed.selectExpr(*keys, f"explode({hours}) AS _hour")
     # A null adds nothing to a digest, so a long range is listed under its keys alone.
-    digests = _broadcast_if_useful(listed.select(F.xxhash64(*keys, "_hour")), points)
-    if digests is None:
-        return None
-    return F.xxhash64(*keys).isin(digests) | F.xxhash64(*keys, F.expr(own)).isin(digests)
+    sieve = _Sieve(listed.selectExpr(*keys, f"explode({hours}) AS _hour"), F.xxhash64(*keys, "_hour"))
+    tested = sieve.test(points, F.xxhash64(*keys), "_any_time")
+    tested = sieve.test(tested, F.xxhash64(*keys, F.expr(own)), "_that_hour")
+    is_near = F.expr("_any_time OR _that_hour")
+    near, far = (tested.where(side).select(*points.columns) for side in (is_near, ~is_near))
+    return materialize(near), far
 
 
 def _keys_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,10 +67,29 @@ def _keys_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.withColumns({key: F.col(key).cast(types[key]) for key in keys})
 
 
-def _broadcast_if_useful(digests: DataFrame, to_filter: DataFrame) -> DataFrame | None:
-    if is_small(to_filter) or digests.count() > BROADCAST_KEYS.of(digests.sparkSession):
-        return None
-    return F.broadcast(digests)
+class _Sieve:
+    """A Bloom filter of digests, as a table of 64-bit words in which each digest sets three bits.
+
+    A setting bounds the words, so it can be broadcast whatever it holds. More digests only make it
+    let more strangers pass.
+    """
+
+    def __init__(self, rows: DataFrame, digest: Column):
+        self._n_words = BROADCAST_KEYS.of(rows.sparkSession)
+        words = rows.groupBy(F.pmod(digest, F.lit(self._n_words)).alias("_word"))
+        self._words = F.broadcast(words.agg(F.bit_or(self._bits(digest)).alias("_bits")))
+
+    def test(self, rows: DataFrame, digest: Column, name: str) -> DataFrame:
+        """Add the column `name`: whether the sieve may hold the row's digest."""
+        found = rows.join(self._words, F.pmod(digest, F.lit(self._n_words)) == F.col("_word"), "left")
+        passes = F.col("_bits").bitwiseAND(self._bits(digest)).eqNullSafe(self._bits(digest))
+        return found.withColumn(name, passes).drop("_word", "_bits")
+
+    @staticmethod
+    def _bits(digest: Column) -> Column:
+        places = (F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+        bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+        return reduce(lambda some, more: some.bitwiseOR(more), bits)
 
 
 def as_of(

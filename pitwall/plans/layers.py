@@ -14,13 +14,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.plans.joins import stack
+from pitwall.plans.joins import as_of, stack
 from pitwall.plans.ordered import following, group_size, ordered_groups, previous, row_number
 from pitwall.sources.scratch import materialize
 
+INSTANT = "INTERVAL 1 MICROSECOND"
+
 _BLOCK = ["level", "block"]
 
 
+def as_layers(ranges: DataFrame, keys: Sequence[str], layer: str) -> DataFrame:
+    """Ranges from `start_time` through `end_time`. Those with a null key or no time in them are left out."""
+    effective = ranges.dropna(subset=list(keys)).where("start_time <= end_time")
+    period = ["start_time AS start", f"end_time + {INSTANT} AS stop"]
+    return effective.selectExpr(*keys, *period, f"{layer} AS layer")
+
+
 def top_layers(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Disjoint periods with the layer on top. Neighbouring periods may show the same layer."""
     edges = _numbered_edges(layers, keys)
@@ -30,6 +39,27 @@ def top_layers(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return covered.groupBy(*keys, "start", "stop").agg(F.max("layer").alias("layer"))
 
 
+def with_layer(
+    points: DataFrame, periods: DataFrame, keys: Sequence[str], at: str, identity: str
+) -> DataFrame:
+    """Add to each point the `layer` of the one of the disjoint periods that holds it, or null."""
+    edges = periods.selectExpr(*keys, f"stack(2, start, layer, stop, NULL) AS ({at}, layer)")
+    # A stop is an entry without a layer. Where the next period starts at once, its layer wins.
+    history = edges.groupBy(*keys, at).agg(F.expr("struct(max(layer) AS layer) AS layer"))
+    return as_of(points, history, keys, at, "layer", identity).withColumn("layer", F.col("layer.layer"))
+
+
+def least_within(layers: DataFrame, points: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
+    """For each layer that holds any of the points, which lie at `start`, the least of their `value`."""
+    edges = _numbered_edges(layers, keys)
+    slots = edges.where("stop IS NULL OR start < stop").selectExpr("*", "struct(slot, n_slots) AS place")
+    placed = as_of(points, slots, keys, "start", "place", identity).where("place IS NOT NULL")
+    least = F.min("value").alias("value")
+    per_slot = placed.groupBy(*keys, "place.slot", "place.n_slots").agg(least)
+    per_block = materialize(_blocks_around(per_slot, "slot").groupBy(*keys, *_BLOCK).agg(least))
+    return _blocks_covered(edges, keys).join(per_block, [*keys, *_BLOCK]).groupBy(*keys, "layer").agg(least)
+
+
 def layers_beneath(layers: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each layer into periods with one layer directly `beneath` it, or null for none.
 

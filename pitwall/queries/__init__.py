@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = "lookups laps rulings catalog quality races boards pace fleet live estimates".split()
+_TOPICS = "lookups laps rulings catalog amendments quality races boards pace fleet live estimates".split()
 
 
 def all_queries() -> dict[str, Query]:

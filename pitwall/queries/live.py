@@ -101,7 +101,7 @@ QUALIFY board_position <= 10"""
 
 def stream_race_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live total of each unbroken run of a driver on a track."""
-    runs = _follow_laps(spark, data_dir, live.race_lengths)[live.RUNS]
+    runs = _follow_laps(spark, data_dir, live.race_lengths)[live.RUNS].drop(live.FILED_UNDER)
     return runs.withColumnsRenamed({"first_at": "first_lap_at", "last_at": "last_lap_at"})
 
 
@@ -159,7 +159,7 @@ def stream_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output_dir = open_tables(spark, data_dir), scratch_path(spark, "live")
     deliveries = [deliver(data["lap"], "id_lap"), deliver(data["lap_ruling"], "seq")]
     _backfill(spark, live.ruled_statuses, deliveries, output_dir)
-    return Store(spark, output_dir)[live.STATUSES]
+    return Store(spark, output_dir)[live.STATUSES].select("id_lap", "ruling_seq", "lap_info")
 
 
 STREAM_RULINGS_SQL = f"""

@@ -1,4 +1,4 @@
-"""The eight stored tables, the four request logs, and the rules that stored rows must keep.
+"""The eight stored tables, the request logs, and the rules that stored rows must keep.
 
 The rules are data: every check, the audit and the insert jobs derive their work from `TABLES`.
 """
@@ -171,6 +171,9 @@ CATALOG = (TEAM, NATIONALITY, DRIVER, MANUFACTURER, TRACK, ENGINE, CAR)
 TABLES = {table.name: table for table in (*CATALOG, LAP)}
 
 FEED, RULINGS, CATALOG_CHANGES, LOOKUPS = "lap_feed", "lap_ruling", "catalog_change", "lookup_call"
+CATALOG_EDITS, DELETIONS = "catalog_edit", "lap_deletion"
+# Feed rows that correct a stored lap have receipts of their own, beside those for trying to insert them.
+CORRECTIONS = "lap_correction"
 
 # The orders in which requests can be served: within one log, or across several.
 BY_SEQ, BY_ARRIVAL_TIME = ("seq",), ("received_at", "seq")
@@ -193,6 +196,17 @@ LOGS = {
         manufacturer_name string, track_name string, car_name string,
         engine_signature string, engine_type string, drivetrain string,
         track_length decimal(14,3), bhp int, displacement int, curb_weight int, turbo boolean""",
+    CATALOG_EDITS: """
+        seq bigint, received_at timestamp_ntz, entity string, assigned array<string>,
+        id_team bigint, id_nationality bigint, id_driver bigint, id_manufacturer bigint,
+        id_track bigint, id_engine bigint, id_car bigint,
+        team_name string, country_name string, flag_url string, driver_name string,
+        manufacturer_name string, track_name string, car_name string, drivetrain string,
+        track_length decimal(14,3), curb_weight int""",
+    DELETIONS: """
+        seq bigint, received_at timestamp_ntz, kind string,
+        id_lap bigint, id_driver bigint, id_track bigint, id_car bigint,
+        start_time timestamp_ntz, end_time timestamp_ntz""",
     LOOKUPS: """
         seq bigint, kind string, id_driver bigint, track_name string,
         start_time timestamp_ntz, end_time timestamp_ntz, time1 timestamp_ntz, time2 timestamp_ntz,

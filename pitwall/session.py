@@ -26,9 +26,9 @@ class Setting:
 SMALL_BYTES = Setting("spark.pitwall.smallBytes", 8 * 2**20)
 # Rows of one group that a window task may hold; 0 derives it from the size of the input.
 SLICE_ROWS = Setting("spark.pitwall.sliceRows", 0)
-# Most 8-byte key digests that are broadcast to keep a big table out of a shuffle.
+# Most 8-byte keys, or words of a Bloom filter, that are broadcast to keep a big table out of a shuffle.
 BROADCAST_KEYS = Setting("spark.pitwall.broadcastKeys", 2_000_000)
-# Most conflicting claims to unique keys that one task settles in arrival order.
+# Most links of a graph, or conflicting claims to unique keys, that one task holds in memory.
 SERIAL_CLAIMS = Setting("spark.pitwall.serialClaims", 500_000)
 # Most entrants of one race whose duels are summed term by term.
 DIRECT_FIELD = Setting("spark.pitwall.directField", 256)

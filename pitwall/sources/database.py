@@ -7,18 +7,20 @@ refused requests as they were sent, with the reason.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.plans.joins import broadcast_if_few
 from pitwall.schema import DRIVER, LAP, LOGS, TABLES, Table, children_of
 from pitwall.sources.files import Folder
-from pitwall.sources.months import LAP_MONTH, Months, in_months, with_month
+from pitwall.sources.months import LAP_MONTH, LAP_SECOND, LAYOUT, in_months, laid_out, months_of, with_month
 from pitwall.sources.scratch import scratch_path
-from pitwall.sources.store import Store, Write
+from pitwall.sources.store import Store, Write, append
 from pitwall.sources.tables import SourceFolder, Tables
 
 # Keys of the saved state: the id marks, where attached tables lie, and which months of an attached
@@ -26,13 +28,19 @@ from pitwall.sources.tables import SourceFolder, Tables
 _MARKS, _SOURCE, _OWN_MONTHS = "high_water", "source", "own_months"
 
 
+class RewrittenLaps(NamedTuple):
+    """Laps that take the place of all those stored for some months."""
+
+    rows: DataFrame
+    months: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Changes:
     """What a write operator worked out. Nothing is stored until `Database.apply` gets it.
 
     `append`, `replace` and `high_water` are by table name. `receipts` (`seq`, `outcome`, `row_id`)
     and `refused` (the struct `sent`, `table_name`, `rule_name`, `column_name`) are by log name.
-    `rewritten_laps` are laps and the months whose stored laps they take the place of.
     """
 
     report: DataFrame
@@ -41,7 +49,7 @@ class Changes:
     high_water: Mapping[str, int] = field(default_factory=dict)
     receipts: Mapping[str, DataFrame] = field(default_factory=dict)
     refused: Mapping[str, DataFrame] = field(default_factory=dict)
-    rewritten_laps: tuple[DataFrame, Months] | None = None
+    rewritten_laps: RewrittenLaps | None = None
 
 
 class Database:
@@ -98,10 +106,10 @@ class Database:
     def __getitem__(self, name: str) -> DataFrame:
         if name in LOGS:
             return SourceFolder(self.spark, self.folder)[name]
-        return self.as_stored(name).drop(LAP_MONTH)
+        return self.as_stored(name).drop(*LAYOUT)
 
     def as_stored(self, name: str) -> DataFrame:
-        """A table with its partition column, if it has one."""
+        """A table with the columns by which it is laid out, if it has any."""
         source_dir = self.store.state.get(_SOURCE, {}).get(name)
         if source_dir is None:
             return self.store[name]
@@ -110,7 +118,9 @@ class Database:
             attached = laps_by_month(source).where(~in_months(self.store.state.get(_OWN_MONTHS, [])))
         else:
             attached = source[name]
-        return attached.unionByName(self.store[name]) if name in self.store else attached
+        if name not in self.store:
+            return attached
+        return attached.unionByName(self.store[name], allowMissingColumns=True)
 
     def high_water(self, *names: str) -> dict[str, int]:
         """The largest id that each table has ever given out, or 0."""
@@ -133,6 +143,10 @@ class Database:
         handled = self.store[receipts_of(log)].where(F.col("seq").between(first, last))
         return requests.distinct().join(handled, "seq", "left_anti")
 
+    def remember(self, key: str, value: object) -> None:
+        """Save a value with the next commit. It is found in `store.state` from then on."""
+        self.store.state[key] = value
+
     def apply(self, changes: Changes) -> DataFrame:
         """Commit everything that a write operator worked out, or nothing. Returns its report."""
         # Marks of attached tables are found on demand, which must happen before rows vanish.
@@ -147,8 +161,11 @@ class Database:
         before = self.store.state
         own_months = set(before.get(_OWN_MONTHS, []))
         if changes.rewritten_laps:
-            writes[LAP.name] = _replacing(LAP.name, *changes.rewritten_laps)
-            own_months.update(writes[LAP.name].replaced_partitions)
+            rows, months = changes.rewritten_laps
+            if LAP.name in changes.append:
+                rows = rows.unionByName(changes.append[LAP.name].select(*LAP.columns))
+            writes[LAP.name] = replace(_appending(LAP.name, rows), replaced_partitions=months)
+            own_months.update(months)
         whole = {name for name, write in writes.items() if write.replaces}
         state = {
             _MARKS: {**before[_MARKS], **changes.high_water},
@@ -180,8 +197,26 @@ def laps_by_month(stored: Tables) -> DataFrame:
     return stored.as_stored(LAP.name) if isinstance(stored, Database) else with_month(stored[LAP.name])
 
 
+def rewrite_laps(
+    laps: DataFrame, edits: DataFrame, columns: Sequence[str] = (), removed_if: str = "false"
+) -> RewrittenLaps | None:
+    """The months of `laps` that hold an edited lap, as they are afterwards; None if there is no edit.
+
+    `edits` is a written table with id_lap, date_time and the new values of `columns`. A lap is removed
+    if its edit meets the condition `removed_if`.
+    """
+    if not (months := months_of(edits)):
+        return None
+    keyed = edits.selectExpr(LAP.id, f"{removed_if} AS _removed", *(f"{c} AS _new_{c}" for c in columns))
+    edited = laps.where(in_months(months)).join(broadcast_if_few(keyed), LAP.id, "left")
+    values = {column: F.expr(f"if(_removed IS NULL, {column}, _new_{column})") for column in columns}
+    rows = edited.where("_removed IS NOT TRUE").withColumns(values)
+    return RewrittenLaps(rows.select(*LAP.columns), months)
+
+
 def _as_receipts(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("seq", "outcome", "CAST(row_id AS BIGINT) AS row_id")
+    counts = ["n_deleted"] if "n_deleted" in rows.columns else []
+    return rows.selectExpr("seq", "outcome", "CAST(row_id AS BIGINT) AS row_id", *counts)
 
 
 def _as_quarantine(rows: DataFrame) -> DataFrame:
@@ -190,11 +225,11 @@ def _as_quarantine(rows: DataFrame) -> DataFrame:
 
 def _appending(name: str, rows: DataFrame) -> Write:
     rows = rows.select(*TABLES[name].columns) if name in TABLES else rows
-    return Write(with_month(rows), partition_by=LAP_MONTH) if name == LAP.name else Write(rows)
+    return append(laid_out(rows), LAP_MONTH, [LAP_SECOND]) if name == LAP.name else append(rows)
 
 
-def _replacing(name: str, rows: DataFrame, months: Months = None) -> Write:
-    return replace(_appending(name, rows), replaces=months is None, replaced_partitions=months or ())
+def _replacing(name: str, rows: DataFrame) -> Write:
+    return replace(_appending(name, rows), replaces=True)
 
 
 def _largest_ids(tables: Tables, holders: Mapping[str, list[Table]]) -> dict[str, int]:

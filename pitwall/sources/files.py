@@ -29,11 +29,6 @@ class Folder:
         """The URIs of everything that matches a glob pattern."""
         return [found.getPath().toString() for found in self._fs.globStatus(self._at(pattern)) or []]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The alphabetically last file name that matches a glob pattern."""
-        found = self._fs.globStatus(self._at(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -1,23 +1,30 @@
-"""Laps are stored in one folder per month, so that a job reads and rewrites only the months it needs.
+"""How laps lie on disk: one folder per month, and sorted by time within it.
 
-Parquet's own statistics cannot do this: Spark doesn't push filters on zone-less timestamps down.
+A job rewrites only the months that it changes, and reads only the months and, within those, the
+Parquet pages that hold the times it asks for. Spark doesn't push filters on zone-less timestamps
+down to Parquet, so every stored lap also carries its time as a plain number of seconds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.clock import month_of
+from pitwall.functions.clock import clock_cell_sql, month_of
+from pitwall.plans.sizes import is_small
 
-LAP_MONTH = "lap_month"
+LAP_MONTH, LAP_SECOND = "lap_month", "lap_second"
+LAYOUT = (LAP_MONTH, LAP_SECOND)
 
-# The first days of some months, as ISO dates. None stands for all months.
-Months = Sequence[str] | None
+_EPOCH = datetime(1970, 1, 1)
+# Beyond these numbers, stretches of time are joined. That reads more laps and never fewer.
+_MOST_STRETCHES_FETCHED, _MOST_STRETCHES_TESTED = 20_000, 64
 
-_MOST_MONTHS_LISTED = 240
+type Stretch = tuple[int, int]
 
 
 def with_month(laps: DataFrame) -> DataFrame:
@@ -25,20 +32,67 @@ def with_month(laps: DataFrame) -> DataFrame:
     return laps if LAP_MONTH in laps.columns else laps.withColumn(LAP_MONTH, month_of("date_time"))
 
 
-def months_reached(ranges: DataFrame, start: str, end: str) -> Months:
-    """The months that any of the ranges touches, or all months if those are very many."""
-    ends = ranges.where(f"{start} <= {end}").select(month_of(start).alias("a"), month_of(end).alias("b"))
-    clipped = f"least(b, add_months(a, {_MOST_MONTHS_LISTED}))"
-    months = ends.selectExpr(f"explode(sequence(a, {clipped}, INTERVAL 1 MONTH)) AS month").distinct()
-    listed = months.selectExpr("CAST(month AS STRING)").take(_MOST_MONTHS_LISTED + 1)
-    return sorted(month for (month,) in listed) if len(listed) <= _MOST_MONTHS_LISTED else None
+def laid_out(laps: DataFrame) -> DataFrame:
+    """The laps with the `LAYOUT` columns, ready to be stored."""
+    return with_month(laps).withColumn(LAP_SECOND, F.expr(clock_cell_sql("date_time", 1)))
 
 
-def in_months(months: Months) -> Column:
-    return F.lit(True) if months is None else F.col(LAP_MONTH).cast("string").isin(list(months))
+def months_of(laps: DataFrame) -> list[str]:
+    """The first days of the months that have any of the laps, as ISO dates. The calendar bounds them."""
+    months = with_month(laps).selectExpr(f"CAST({LAP_MONTH} AS STRING)").distinct()
+    return sorted(month for (month,) in months.collect())
 
 
-def split_by_months(laps: DataFrame, months: Months) -> tuple[DataFrame, DataFrame]:
-    """The laps inside the months, and those outside."""
-    dated, inside = with_month(laps), in_months(months)
-    return dated.where(inside).drop(LAP_MONTH), dated.where(~inside).drop(LAP_MONTH)
+def in_months(months: Sequence[str]) -> Column:
+    return F.col(LAP_MONTH).cast("string").isin(list(months))
+
+
+def laps_during(laps: DataFrame, ranges: DataFrame, start: str, end: str) -> DataFrame:
+    """The laps in any of the ranges of time, and as few others as can be skipped unread."""
+    if is_small(laps) or LAP_SECOND not in laps.columns:
+        return laps
+    stretches = _stretches(ranges, start, end)
+    # Seconds before 1970 are rounded up, so a stretch may begin in the month of the second before it.
+    months = _joined([(_month_number(first - 1), _month_number(last)) for first, last in stretches])
+    by_month = [f"{LAP_MONTH} BETWEEN {_first_day(first)} AND {_first_day(last)}" for first, last in months]
+    by_second = [f"{LAP_SECOND} BETWEEN {first}L AND {last}L" for first, last in _joined(stretches)]
+    in_folders = laps.where(" OR ".join(["false", *by_month]))
+    # The laps of an attached source have no seconds.
+    return in_folders.where(" OR ".join([f"{LAP_SECOND} IS NULL", *by_second]))
+
+
+def _stretches(ranges: DataFrame, start: str, end: str) -> list[Stretch]:
+    """A bounded number of stretches of seconds that together cover the ranges."""
+    seconds = ranges.where(f"{start} <= {end}").selectExpr(
+        f"{clock_cell_sql(start, 1)} AS first", f"{clock_cell_sql(end, 1)} AS last"
+    )
+    cell_seconds = 3600
+    while True:
+        cells = seconds.groupBy(F.expr(f"first DIV {cell_seconds}")).agg(F.min("first"), F.max("last"))
+        if len(found := cells.take(_MOST_STRETCHES_FETCHED + 1)) <= _MOST_STRETCHES_FETCHED:
+            return [(first, last) for _, first, last in found]
+        cell_seconds *= 256
+
+
+def _joined(stretches: Sequence[Stretch]) -> list[Stretch]:
+    """Join stretches that touch, and then those across the smallest gaps until few enough are left."""
+    apart: list[Stretch] = []
+    for first, last in sorted(stretches):
+        if apart and first <= apart[-1][1] + 1:
+            apart[-1] = apart[-1][0], max(apart[-1][1], last)
+        else:
+            apart.append((first, last))
+    widest_first = sorted(range(1, len(apart)), key=lambda after: apart[after - 1][1] - apart[after][0])
+    cuts = sorted({0, *widest_first[: _MOST_STRETCHES_TESTED - 1], len(apart)})
+    return [(apart[first][0], apart[stop - 1][1]) for first, stop in pairwise(cuts)]
+
+
+def _month_number(second: int) -> int:
+    """Months since the year 0. The calendar repeats every 400 years, which covers years beyond Python's."""
+    cycles, rest = divmod(timedelta(seconds=second), timedelta(days=146_097))
+    moment = _EPOCH + rest
+    return 12 * (moment.year + 400 * cycles) + moment.month - 1
+
+
+def _first_day(month_number: int) -> str:
+    return f"make_date({month_number // 12}, {month_number % 12 + 1}, 1)"

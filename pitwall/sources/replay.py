@@ -1,4 +1,4 @@
-"""Feeding a stored table to a file stream, to backfill the stream's output from history."""
+"""Cutting rows into portions by rising order, and feeding a stored table to a file stream that way."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitwall.sources.files import Folder
 from pitwall.sources.scratch import scratch_path
 
-_DELIVERY = "delivery"
+_PORTION = "portion"
 
 
 def deliver(rows: DataFrame, order: str, deliveries: int = 3) -> Iterator[str]:
@@ -19,19 +19,35 @@ def deliver(rows: DataFrame, order: str, deliveries: int = 3) -> Iterator[str]:
     Yields the inbox after each portion has arrived. A portion is a folder of many files, and it
     appears at once, so a stream never sees a later row before an earlier one.
     """
-    shares = [step / deliveries for step in range(1, deliveries + 1)]
-    ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0]
+    folder = _stage(rows, order, deliveries)
+    folder.make("inbox")
+    for number in range(deliveries):
+        if folder.exists(_staged(number)):
+            folder.move(_staged(number), f"inbox/{number}")
+        yield f"{folder.uri}/inbox"
+
+
+def portions(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """All of `rows` in up to `count` similar portions by rising `order`. Equal values stay together."""
+    folder, reader = _stage(rows, order, count), rows.sparkSession.read.schema(rows.schema)
+    written = filter(folder.exists, map(_staged, range(count)))
+    return [reader.parquet(f"{folder.uri}/{name}") for name in written]
+
+
+def _staged(number: int) -> str:
+    return f"staged/{_PORTION}={number}"
+
+
+def _stage(rows: DataFrame, order: str, count: int) -> Folder:
+    """Write each portion to its `_staged` place in a new scratch folder."""
+    shares = [step / count for step in range(1, count + 1)]
+    ends = rows.agg(F.percentile_approx(order, shares, 32 * count)).first()[0]
     folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "replay"))
     if ends is None:
         # An empty file still starts a micro-batch, in which the stream creates its tables.
-        rows.write.parquet(f"{folder.uri}/staged/{_DELIVERY}=0")
+        rows.write.parquet(f"{folder.uri}/{_staged(0)}")
     else:
-        portion = sum(((F.col(order) > end).cast("int") for end in ends[:-1]), F.lit(0))
-        rows.withColumn(_DELIVERY, portion).write.partitionBy(_DELIVERY).parquet(f"{folder.uri}/staged")
-
-    folder.make("inbox")
-    for number in range(deliveries):
-        staged = f"staged/{_DELIVERY}={number}"
-        if folder.exists(staged):
-            folder.move(staged, f"inbox/{number}")
-        yield f"{folder.uri}/inbox"
+        cuts = F.from_json(F.lit(str(ends[:-1])), "array<bigint>")
+        portion = F.size(F.filter(cuts, lambda end: F.col(order) > end))
+        rows.withColumn(_PORTION, portion).write.partitionBy(_PORTION).parquet(f"{folder.uri}/staged")
+    return folder

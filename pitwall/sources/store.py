@@ -10,7 +10,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -29,27 +30,34 @@ _DELETED = "is_deleted"
 
 @dataclass(frozen=True)
 class Write:
-    """Rows for one table, and what they supersede: all its rows, some partitions, or equal keys."""
+    """Rows for one table, and what they supersede: all its rows, some partitions or folders, or equal keys.
+
+    Within a partition, rows are stored in the order of `sort_by`.
+    """
 
     rows: DataFrame
     replaces: bool = False
     partition_by: str | None = None
+    sort_by: Sequence[str] = ()
     replaced_partitions: Sequence[str] = ()
+    replaced_folders: Sequence[str] = ()
     key: Sequence[str] = ()
 
 
-def append(rows: DataFrame) -> Write:
-    return Write(rows)
+def append(rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> Write:
+    return Write(rows, partition_by=partition_by, sort_by=sort_by)
 
 
 def replace(rows: DataFrame, partition_by: str | None = None) -> Write:
     return Write(rows, replaces=True, partition_by=partition_by)
 
 
-def upsert(rows: DataFrame, key: Sequence[str], delete_if: Column | None = None) -> Write:
-    """Rows that supersede those with the same key. Only they are written; readers merge."""
-    deleted = F.lit(False) if delete_if is None else delete_if
-    return Write(rows.withColumn(_DELETED, deleted), key=key)
+def upsert(
+    rows: DataFrame, key: Sequence[str], delete_if: Column | None = None, partition_by: str | None = None
+) -> Write:
+    """Rows that supersede those with the same key and partition. Only they are written; readers merge."""
+    marked = rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if)
+    return Write(marked, partition_by=partition_by, key=[*key, partition_by] if partition_by else key)
 
 
 class Store:
@@ -58,12 +66,22 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Folder(spark, folder)
-        last = self._folder.last_match(f"{_COMMITS}/*.json")
-        saved = json.loads(self._folder.read_text(f"{_COMMITS}/{last}")) if last else {}
-        self.version: int = saved.get("version", 0)
+        self.version = self._last_version()
+        saved = json.loads(self._folder.read_text(_commit_file(self.version))) if self.version else {}
         self.state: dict[str, Any] = saved.get("state", {})
         self._tables: dict[str, dict[str, Any]] = saved.get("tables", {})
 
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found by bisection, without listing them."""
+
+        def is_unused(version: int) -> bool:
+            return not self._folder.exists(_commit_file(version))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 4
+        return bisect_left(range(beyond), True, beyond // 4 + 1, key=is_unused) - 1
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -75,21 +93,22 @@ class Store:
         return [f"{self._folder.uri}/{name}/{part}" for part in self._tables[name]["folders"]]
 
     def __getitem__(self, name: str) -> DataFrame:
-        entry = self._tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        columns, key = schema.fieldNames(), entry["key"]
-        if not entry["folders"]:
+        rows = self._read(name, self._tables[name]["folders"])
+        return rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED) if self._tables[name]["key"] else rows
+
+    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's folders; with a key, the newest of each, deleted or not."""
+        schema, key = StructType.fromJson(self._tables[name]["schema"]), self._tables[name]["key"]
+        columns = (schema.add(_DELETED, "boolean") if key else schema).fieldNames()
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        rows = (
-            self.spark.read.schema(schema.add(_DELETED, "boolean").add(_COMMIT, "string"))
-            .option("basePath", f"{self._folder.uri}/{name}")
-            .parquet(*self.paths(name))
-        )
-        if key and len(entry["folders"]) > 1:
-            values = F.struct(_DELETED, *(column for column in columns if column not in key))
-            newest = rows.groupBy(*key).agg(F.max_by(values, _COMMIT).alias("newest"))
-            rows = newest.select(*key, "newest.*")
-        return (rows.where(f"{_DELETED} IS NOT TRUE") if key else rows).select(*columns)
+        table = f"{self._folder.uri}/{name}"
+        reader = self.spark.read.schema(schema.add(_COMMIT, "string")).option("basePath", table)
+        rows = reader.parquet(*(f"{table}/{folder}" for folder in folders))
+        if key and len({_version_of(folder) for folder in folders}) > 1:
+            values = F.struct(*(column for column in columns if column not in key))
+            rows = rows.groupBy(*key).agg(F.max_by(values, _COMMIT).alias("newest")).select(*key, "newest.*")
+        return rows.select(*columns)
 
     def get(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows in the shape of `like` if it hasn't been written yet."""
@@ -112,38 +131,60 @@ class Store:
         tables = {} if start_over else dict(self._tables)
         for (name, write), folders in zip(writes.items(), written):
             earlier = tables[name]["folders"] if name in tables and not write.replaces else []
-            kept = [path for path in earlier if _partition_of(path) not in write.replaced_partitions]
+            gone = {*write.replaced_partitions, *write.replaced_folders}
+            kept = [path for path in earlier if path not in gone and _partition_of(path) not in gone]
             tables[name] = {
                 "schema": write.rows.drop(_DELETED).schema.jsonValue(),
                 "partition_by": write.partition_by,
+                "sort_by": list(write.sort_by),
                 "key": list(write.key),
                 "folders": [*kept, *folders],
             }
         merged = {**({} if start_over else self.state), **(state or {})}
         saved = json.dumps({"version": version, "state": merged, "tables": tables})
-        self._folder.publish(f"{_COMMITS}/{version:012d}.json", saved.encode())
+        self._folder.publish(_commit_file(version), saved.encode())
         self.version, self.state, self._tables = version, merged, tables
 
     def _write(self, name: str, part: str, write: Write) -> list[str]:
         """Write one table's rows, and return the new folders relative to the table's own."""
         table = f"{self._folder.uri}/{name}/"
-        write.rows.write.parquet(table + part, partitionBy=write.partition_by)
-        if write.partition_by is None:
+        if (column := write.partition_by) is None:
+            write.rows.write.parquet(table + part)
             return [part]
+        # Either way each task gets few partitions, so the files don't multiply with the tasks.
+        rows = write.rows
+        grouped = rows.orderBy(column, *write.sort_by) if write.sort_by else rows.hint("rebalance", column)
+        grouped.write.parquet(table + part, partitionBy=column)
         return [path.removeprefix(table) for path in self._folder.matches(f"{name}/{part}/*=*")]
 
-    def compact(self, names: Sequence[str] | None = None) -> None:
-        """Merge what several commits added to a table, or to one of its partitions, into few files."""
+    def compact(self, names: Sequence[str] | None = None, recent_only: bool = False) -> None:
+        """Merge what several commits added to a table, or to one of its partitions, into few files.
+
+        With `recent_only`, an older folder is merged only once the newer ones span as many commits as
+        it does, so that a row is rewritten a logarithmic number of times however long a stream runs.
+        """
         writes = {}
         for name in names or self.names():
-            column, folders = self._tables[name]["partition_by"], self._tables[name]["folders"]
-            pieces = Counter(_partition_of(path) for path in folders)
-            if column is None and len(folders) > 1:
-                writes[name] = replace(self[name].hint("rebalance"))
-            elif scattered := [value for value, count in pieces.items() if count > 1]:
-                rows = self[name].where(F.col(column).cast("string").isin(scattered))
-                rows = rows.hint("rebalance", column)
-                writes[name] = Write(rows, partition_by=column, replaced_partitions=scattered)
+            entry, partitions = self._tables[name], defaultdict(list)
+            for folder in entry["folders"]:
+                partitions[_partition_of(folder)].append(folder)
+            merged = {value: _recent(all_) if recent_only else all_ for value, all_ in partitions.items()}
+            folders = [folder for some in merged.values() if len(some) > 1 for folder in some]
+            if not folders:
+                continue
+            rows, column = self._read(name, folders), entry["partition_by"]
+            if entry["key"]:
+                # A deletion must be remembered while an older folder may still hold the row.
+                whole = [value for value in merged if merged[value] == partitions[value]]
+                partition = F.col(column).cast("string") if column else F.lit("")
+                rows = rows.where(F.expr(f"{_DELETED} IS NOT TRUE") | ~partition.isin(whole))
+            writes[name] = Write(
+                rows if column else rows.hint("rebalance"),
+                partition_by=column,
+                sort_by=entry.get("sort_by", ()),
+                replaced_folders=folders,
+                key=entry["key"],
+            )
         if writes:
             self.commit(writes)
 
@@ -158,11 +199,29 @@ class Store:
         partitions = self._folder.matches(f"*/{_COMMIT}=*/*=*")
         partitions = [path for path in partitions if path.rpartition("/")[0] in partly_current]
         unused = [path for path in commits + partitions if path not in current]
-        return [path for path in unused if int(re.findall(rf"/{_COMMIT}=(\d+)", path)[-1]) <= self.version]
+        return [path for path in unused if _version_of(path) <= self.version]
+
+
+def _commit_file(version: int) -> str:
+    return f"{_COMMITS}/{version:012d}.json"
+
+
+def _version_of(path: str) -> int:
+    return int(re.findall(rf"{_COMMIT}=(\d+)", path)[-1])
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The partition value of a table's folder; empty if the table has no partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def _recent(folders: Sequence[str]) -> Sequence[str]:
+    """The newest folders, back to the first that spans more commits than all those after it."""
+    versions = [0, *map(_version_of, folders)]
+    first = len(folders) - 1
+    while first and versions[first] - versions[first - 1] <= versions[-1] - versions[first]:
+        first -= 1
+    return folders[first:]
 
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:

@@ -10,12 +10,15 @@ These are SQL functions, which Spark inlines: a call on columns becomes a join,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_cell_sql, clock_reading_sql, millis_between_sql
 from pitwall.functions.numbers import percentage_sql
 from pitwall.operators import car_search
 from pitwall.operators.fleet import drivetrain_counts
 from pitwall.schema import DRIVETRAINS, TABLES
+from pitwall.sources.database import laps_by_month
+from pitwall.sources.months import LAP_MONTH, months_of
 from pitwall.sources.tables import Tables
 
 _DEFINE = "CREATE OR REPLACE TEMPORARY FUNCTION"
@@ -28,20 +31,22 @@ _TIME_GAP = f"""{_DEFINE} time_gap(time1 TIMESTAMP_NTZ, time2 TIMESTAMP_NTZ) RET
     COMMENT 'The first instant minus the second, as a clock reading'
     RETURN clock_reading({millis_between_sql("time1", "time2")})"""
 
-# Lap times per lap, per minute and per day, each filed under the next coarser unit. A range is
-# whole days, then whole minutes of its first and last day, then the laps of its first and last
-# minute. So a call never meets the other laps of its driver, however many they are.
-_LAP_TIME_TOTALS = f"""
-    WITH timed AS (SELECT *, {clock_cell_sql("date_time", 60)} AS minute FROM lap)
-    SELECT id_driver, id_track, 'lap' AS unit, minute AS filed_under, NULL AS number, date_time,
-        laptime_ms AS total_ms
-    FROM timed
-    UNION ALL
-    SELECT id_driver, id_track, 'minute', minute DIV 1440, minute, NULL, sum(laptime_ms)
-    FROM timed GROUP BY id_driver, id_track, minute
-    UNION ALL
-    SELECT id_driver, id_track, 'day', 0, minute DIV 1440, NULL, sum(laptime_ms)
-    FROM timed GROUP BY id_driver, id_track, minute DIV 1440"""
+
+def _day(instant: str) -> str:
+    return f"CAST(unix_date(CAST({instant} AS DATE)) AS BIGINT)"
+
+
+def _minute(instant: str) -> str:
+    return f"({_day(instant)} * 1440 + hour({instant}) * 60 + minute({instant}))"
+
+
+# Lap times per instant, per minute and per day, each filed under the next coarser unit. A range is
+# whole days of each of its months, then whole minutes of its first and last day, then the laps of its
+# first and last minute. So a call never meets the other laps of its driver, however many they are.
+_LAP_TIME_UNITS = f"""stack(3,
+    'lap', {_minute("date_time")}, NULL, date_time,
+    'minute', {_day("date_time")}, {_minute("date_time")}, NULL,
+    'day', {_day(LAP_MONTH)}, {_day("date_time")}, NULL) AS (unit, filed_under, number, instant)"""
 
 _RACE_LENGTH = f"""{_DEFINE} race_length(
         id_driver BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, track_name STRING)
@@ -50,22 +55,28 @@ _RACE_LENGTH = f"""{_DEFINE} race_length(
     RETURN clock_reading((
         SELECT sum(totals.total_ms)
         FROM (SELECT *, stack(5,
-                  'day', 0L, first_minute DIV 1440, last_minute DIV 1440,
-                  'minute', first_minute DIV 1440, first_minute, last_minute,
-                  'minute', nullif(last_minute DIV 1440, first_minute DIV 1440), first_minute, last_minute,
-                  'lap', first_minute, NULL, NULL,
-                  'lap', nullif(last_minute, first_minute), NULL, NULL
+                  'day', {_day("month")}, first_day, last_day,
+                  'minute', if(month = first_month, first_day, NULL), first_minute, last_minute,
+                  'minute', if(month = last_month AND last_day != first_day, last_day, NULL),
+                      first_minute, last_minute,
+                  'lap', if(month = first_month, first_minute, NULL), NULL, NULL,
+                  'lap', if(month = last_month AND last_minute != first_minute, last_minute, NULL), NULL, NULL
                   ) AS (unit, filed_under, after, before)
-              FROM (SELECT race_length.id_driver AS driver, rtrim(race_length.track_name) AS name,
-                        start_time AS first_at, {clock_cell_sql("start_time", 60)} AS first_minute,
-                        end_time AS last_at, {clock_cell_sql("end_time", 60)} AS last_minute)
+              FROM (SELECT *, explode(filter({{months}}, m -> m BETWEEN first_month AND last_month)) AS month
+                    FROM (SELECT race_length.id_driver AS driver, rtrim(race_length.track_name) AS name,
+                              start_time AS first_at, end_time AS last_at,
+                              {_minute("start_time")} AS first_minute, {_minute("end_time")} AS last_minute,
+                              {_day("start_time")} AS first_day, {_day("end_time")} AS last_day,
+                              trunc(CAST(start_time AS DATE), 'MONTH') AS first_month,
+                              trunc(CAST(end_time AS DATE), 'MONTH') AS last_month))
              ) AS parts
         JOIN track ON rtrim(track.track_name) = parts.name
         JOIN lap_time_totals AS totals
             ON totals.id_driver = parts.driver AND totals.id_track = track.id_track
+            AND totals.{LAP_MONTH} = parts.month
             AND totals.unit = parts.unit AND totals.filed_under = parts.filed_under
-        WHERE if(parts.unit = 'lap',
-            totals.date_time BETWEEN parts.first_at AND parts.last_at,
+        WHERE parts.month <= parts.last_month AND if(parts.unit = 'lap',
+            totals.instant BETWEEN parts.first_at AND parts.last_at,
             totals.number > parts.after AND totals.number < parts.before)))"""
 
 _SHARE_OR_ZERO = f"""{_DEFINE} share_or_zero(shares MAP<STRING, DECIMAL(15, 2)>, code STRING)
@@ -94,10 +105,15 @@ def register(spark: SparkSession, stored: Tables) -> None:
     tables = {name: stored[name] for name in TABLES}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    spark.sql(_LAP_TIME_TOTALS).createOrReplaceTempView("lap_time_totals")
+    laps, place = laps_by_month(stored), [LAP_MONTH, "id_driver", "id_track"]
+    units = laps.selectExpr(*place, "laptime_ms", _LAP_TIME_UNITS)
+    totals = units.groupBy(*place, "unit", "filed_under", "number", "instant")
+    totals.agg(F.sum("laptime_ms").alias("total_ms")).createOrReplaceTempView("lap_time_totals")
     counts = drivetrain_counts(tables["lap"], tables["car"], ["id_track"])
     counts.createOrReplaceTempView("drivetrain_counts")
-    for definition in (_CLOCK_READING, _TIME_GAP, _RACE_LENGTH, _SHARE_OR_ZERO, _DRIVETRAIN_SHARE):
+    # Joining on the month lets Spark skip the folders of the months that no call asks about.
+    race_length = _RACE_LENGTH.format(months=f"CAST(array({str(months_of(laps))[1:-1]}) AS ARRAY<DATE>)")
+    for definition in (_CLOCK_READING, _TIME_GAP, race_length, _SHARE_OR_ZERO, _DRIVETRAIN_SHARE):
         spark.sql(definition)
     register_car_search(spark, tables)
 

@@ -3,29 +3,32 @@
 The sliding counts behind the warnings are a streaming aggregate. The other results need joins, or
 have state that grows with the number of drivers, and a stateful Spark stream cannot split a hot
 key. So they keep their state in their output tables, and each micro-batch is a batch job that
-writes only the rows that it changes. A late lap corrects the rows that it belongs to.
+writes only the rows that it changes. A late lap corrects the rows that it belongs to. State that
+grows with time is kept by month, and a micro-batch reads only the months that it touches.
 
 Cars and drivers are looked up in `tables_dir`, a database or source folder, anew for each micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.functions.clock import day_of
+from pitwall.functions.clock import day_of, month_of
 from pitwall.functions.laps import fails_split_check, is_clean, split_residual
 from pitwall.operators.fleet import drivetrain_counts, drivetrain_percentages
 from pitwall.operators.leaderboards import best_laps
 from pitwall.operators.pace import SESSION_PAUSE_S
+from pitwall.operators.rules import passing
 from pitwall.operators.rulings import periods_in_force, read_rulings, with_ruling
 from pitwall.operators.timing import DRIVER_ON_TRACK
-from pitwall.plans.joins import narrow_to_keys, near_ranges, stack
+from pitwall.plans.joins import narrow_to_keys, split_near_ranges, stack
 from pitwall.plans.ordered import min_before, ordered_groups
 from pitwall.plans.spans import cell_spans, join_spans
 from pitwall.schema import LAP, RULINGS
 from pitwall.sources.database import open_tables
+from pitwall.sources.months import LAP_MONTH, LAP_SECOND, laid_out, laps_during, months_of, with_month
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store, Write, append, replace, upsert
 from pitwall.streaming.runner import Runner
@@ -38,6 +41,21 @@ ANNOUNCEMENTS = "best_lap_announcements"
 STATUSES = "ruled_statuses"
 
 _DAILY_COUNTS, _LAPS_SEEN, _RULINGS_SEEN = "daily_counts", "laps_seen", "rulings_seen"
+_STANDING_BESTS, _STANDING_RECORDS = "standing_bests", "standing_records"
+
+# A run or ruling is filed under its month. The few that span several share one file, which is always read.
+FILED_UNDER, _SEVERAL_MONTHS = "filed_under", "several"
+_DRIVER_BUCKET, _DRIVER_BUCKETS = "driver_bucket", 16
+
+
+def _filed(rows: DataFrame, start: str, end: str) -> DataFrame:
+    month = F.when(month_of(start) == month_of(end), month_of(start).cast("string"))
+    return rows.withColumn(FILED_UNDER, month.otherwise(_SEVERAL_MONTHS))
+
+
+def _filed_around(filed: DataFrame, moments: DataFrame) -> DataFrame:
+    """The filed rows that may span the `date_time` of any of the moments."""
+    return filed.where(F.col(FILED_UNDER).isin(_SEVERAL_MONTHS, *months_of(moments)))
 
 
 def drivetrain_share(runner: Runner, laps_dir: str, tables_dir: str, output_dir: str) -> StreamingQuery:
@@ -121,45 +139,58 @@ def _extend_runs(laps: DataFrame, store: Store) -> dict[str, Write]:
         "laptime_ms AS total_ms",
     )
     arrived = materialize(cell_spans(events, DRIVER_ON_TRACK, SESSION_PAUSE_S, totals))
+    pause = f"INTERVAL {SESSION_PAUSE_S} SECONDS"
     reach = arrived.groupBy(*DRIVER_ON_TRACK).agg(
-        F.expr(f"min(first_at) - INTERVAL {SESSION_PAUSE_S} SECONDS AS reach_from"),
-        F.expr(f"max(last_at) + INTERVAL {SESSION_PAUSE_S} SECONDS AS reach_to"),
+        F.expr(f"min(first_at) - {pause} AS reach_from"), F.expr(f"max(last_at) + {pause} AS reach_to")
     )
+    edges = arrived.selectExpr(f"explode(array(first_at - {pause}, last_at + {pause})) AS date_time")
+    nearby = _filed_around(store.get(RUNS, _filed(arrived, "first_at", "last_at")), edges)
     within_reach = materialize(
-        narrow_to_keys(store.get(RUNS, arrived), arrived, DRIVER_ON_TRACK)
+        narrow_to_keys(nearby, arrived, DRIVER_ON_TRACK)
         .join(reach, DRIVER_ON_TRACK)
         .where("last_at >= reach_from AND first_at <= reach_to")
         .select(*arrived.columns)
     )
     runs = join_spans(arrived.union(within_reach), DRIVER_ON_TRACK, SESSION_PAUSE_S, totals)
-    # A stored run that is now part of an earlier one has no counterpart, and is deleted.
-    before = within_reach.selectExpr(*key, "n_laps AS n_before")
-    changed = runs.join(before, key, "full").where("n_laps IS DISTINCT FROM n_before")
-    return {RUNS: upsert(changed.drop("n_before"), key, delete_if=F.col("n_laps").isNull())}
+    # A stored run that is now part of an earlier one, or filed elsewhere, has no counterpart and is deleted.
+    now, before = (_filed(rows, "first_at", "last_at") for rows in (runs, within_reach))
+    before = before.selectExpr(*key, FILED_UNDER, "n_laps AS n_before")
+    changed = now.join(before, [*key, FILED_UNDER], "full").where("n_laps IS DISTINCT FROM n_before")
+    return {RUNS: upsert(changed.drop("n_before"), key, F.col("n_laps").isNull(), FILED_UNDER)}
 
 
 def best_lap_alerts(runner: Runner, laps_dir: str, output_dir: str) -> StreamingQuery:
     """Append each personal best and track record to `ANNOUNCEMENTS`. Laps must arrive by id."""
-    return runner.maintain(runner.read(laps_dir, LAP.name), output_dir, _announce)
+    return runner.maintain(runner.read(laps_dir, LAP.name, ordered=True), output_dir, _announce, LAP.id)
 
 
 def _announce(laps: DataFrame, store: Store) -> dict[str, Write]:
+    bucket = F.pmod(F.xxhash64("id_driver"), F.lit(_DRIVER_BUCKETS)).alias(_DRIVER_BUCKET)
     clean = laps.where(is_clean()).select("id_lap", *DRIVER_ON_TRACK, "laptime_ms")
-    announced = store.get(ANNOUNCEMENTS, clean.withColumn("is_track_record", F.lit(False)))
 
-    def with_time_to_beat(rows: DataFrame, earlier: DataFrame, keys: list[str]) -> DataFrame:
+    def with_time_to_beat(rows: DataFrame, standing: DataFrame, keys: list[str]) -> DataFrame:
         # The standing best has no id, so it sorts before the new laps.
-        standing = earlier.groupBy(*keys).agg(F.min("laptime_ms").alias("laptime_ms"))
-        in_order = ordered_groups(stack([rows, materialize(standing)]), keys, ["id_lap"])
+        in_order = ordered_groups(stack([rows, standing.select(*keys, "laptime_ms")]), keys, ["id_lap"])
         return in_order.add(to_beat=min_before(F.col("laptime_ms"))).rows.where("id_lap IS NOT NULL")
 
+    def fastest(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.min("laptime_ms").alias("laptime_ms"))
+
+    touched = [number for (number,) in clean.select(bucket).distinct().collect()]
+    standing = store.get(_STANDING_BESTS, clean.select("*", bucket))
     beats_it = "to_beat IS NULL OR laptime_ms < to_beat"
-    own = narrow_to_keys(announced, clean.select(*DRIVER_ON_TRACK).distinct(), DRIVER_ON_TRACK)
+    own = materialize(narrow_to_keys(standing.where(F.col(_DRIVER_BUCKET).isin(touched)), clean, DRIVER_ON_TRACK))
     bests = with_time_to_beat(clean, own, DRIVER_ON_TRACK).where(beats_it)
     bests = materialize(bests.withColumnRenamed("to_beat", "previous_best_ms"))
     # Every track record is a personal best, so the other laps need not be compared again.
-    compared = with_time_to_beat(bests, announced.where("is_track_record"), ["id_track"])
-    return {ANNOUNCEMENTS: append(compared.selectExpr(*bests.columns, f"{beats_it} AS is_track_record"))}
+    records = store.get(_STANDING_RECORDS, clean)
+    compared = with_time_to_beat(bests, records, ["id_track"])
+    improved = fastest(bests, *DRIVER_ON_TRACK, bucket)
+    return {
+        ANNOUNCEMENTS: append(compared.selectExpr(*bests.columns, f"{beats_it} AS is_track_record")),
+        _STANDING_BESTS: upsert(improved, DRIVER_ON_TRACK, partition_by=_DRIVER_BUCKET),
+        _STANDING_RECORDS: replace(fastest(stack([bests, records]), "id_track")),
+    }
 
 
 def ruled_statuses(runner: Runner, laps_dir: str, rulings_dir: str, output_dir: str) -> StreamingQuery:
@@ -171,25 +202,23 @@ def ruled_statuses(runner: Runner, laps_dir: str, rulings_dir: str, output_dir:
 
 def _apply_rulings(arrivals: DataFrame, store: Store) -> dict[str, Write]:
     laps = arrivals.where("lap IS NOT NULL").select("lap.*")
-    rulings = arrivals.where("ruling IS NOT NULL").select("ruling.*")
-    seen = store.get(_LAPS_SEEN, laps).withColumn("is_new", F.lit(False))
-    is_near = near_ranges(seen, rulings, ["id_driver"], "date_time")
-    reopened = seen if is_near is None else seen.where(is_near)
-    open_laps = materialize(reopened.union(laps.withColumn("is_new", F.lit(True))))
-    drivers = open_laps.select("id_driver").distinct()
-    known = rulings.union(narrow_to_keys(store.get(_RULINGS_SEEN, rulings), drivers, ["id_driver"]))
-    decided = with_ruling(open_laps, periods_in_force(read_rulings(known))).selectExpr(
-        "id_lap", "is_new", "ruling.seq AS ruling_seq", "ruling.code AS lap_info"
-    )
-    just_ruled = rulings.selectExpr("seq AS ruling_seq", "true AS just_ruled").distinct()
-    changed = (
-        decided.where("ruling_seq IS NOT NULL")
-        .join(just_ruled, "ruling_seq", "left")
-        .where("is_new OR just_ruled")
-        .select("id_lap", "ruling_seq", "lap_info")
-    )
+    sent = arrivals.where("ruling.id_driver IS NOT NULL AND ruling.start_time <= ruling.end_time")
+    valid = passing(read_rulings(sent.select("ruling.*")))
+    valid = valid.select("seq", "id_driver", "start_time", "end_time", "code", "rule_name")
+    rulings = materialize(_filed(valid, "start_time", "end_time"))
+    seen = laps_during(store.get(_LAPS_SEEN, laps), rulings, "start_time", "end_time").select(*laps.columns)
+    reopened, _ = split_near_ranges(seen, rulings, ["id_driver"], "date_time")
+    open_laps = materialize(stack([reopened, laps.withColumn("is_new", F.lit(True))]))
+
+    earlier = _filed_around(store.get(_RULINGS_SEEN, rulings), open_laps)
+    known = rulings.unionByName(narrow_to_keys(earlier, open_laps, ["id_driver"])).distinct()
+    decided = with_ruling(open_laps, periods_in_force(known)).where("ruling IS NOT NULL")
+    decided = decided.selectExpr("*", "ruling.seq AS ruling_seq", "ruling.code AS lap_info")
+    just_ruled = rulings.selectExpr("seq AS ruling_seq", "true AS just_ruled")
+    changed = with_month(decided.join(just_ruled, "ruling_seq", "left").where("is_new OR just_ruled"))
+    statuses = changed.select("id_lap", "ruling_seq", "lap_info", LAP_MONTH)
     return {
-        STATUSES: upsert(changed, ["id_lap"]),
-        _LAPS_SEEN: append(laps),
-        _RULINGS_SEEN: append(rulings),
+        STATUSES: upsert(statuses, ["id_lap"], partition_by=LAP_MONTH),
+        _LAPS_SEEN: append(laid_out(laps), LAP_MONTH, [LAP_SECOND]),
+        _RULINGS_SEEN: append(rulings, FILED_UNDER),
     }

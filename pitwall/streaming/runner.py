@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.schema import declared_schema
+from pitwall.sources.replay import portions
 from pitwall.sources.scratch import scratch_scope
 from pitwall.sources.store import Store, Write
 
@@ -16,6 +20,18 @@ from pitwall.sources.store import Store, Write
 Step = Callable[[DataFrame, Store], Mapping[str, Write]]
 
 
+class OutOfOrder(RuntimeError):
+    """A stream whose result depends on the order of its rows got one after it had handled a later one."""
+
+
+class Portion(NamedTuple):
+    """Rows with the least and the greatest value of their order column; both None without rows."""
+
+    rows: DataFrame
+    first: int | None
+    last: int | None
+
+
 @dataclass(frozen=True)
 class Runner:
     """How a stream runs.
@@ -23,21 +39,35 @@ class Runner:
     With an `interval` such as "10 seconds" it runs until stopped; without one it handles what has
     arrived and ends. Started again with the same `checkpoint_dir`, it goes on where it left off.
     After every `compact_every` micro-batches it merges the small files that they have written.
+
+    Two settings bound the work of a commit, and neither changes a result. Streams that take rows in
+    any order read `max_files_per_batch` at a time. The others cannot, as files say nothing about the
+    order of their rows: they read all that has arrived and commit about `max_rows_per_commit` at a time.
     """
 
     spark: SparkSession
     checkpoint_dir: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    max_rows_per_commit: int = 50_000_000
     compact_every: int = 200
 
-    def read(self, inbox: str, name: str) -> DataFrame:
+    def read(self, inbox: str, name: str, ordered: bool = False) -> DataFrame:
         """The Parquet files that appear anywhere under `inbox`, in the declared schema of `name`."""
         reader = self.spark.readStream.schema(declared_schema(name)).option("recursiveFileLookup", True)
-        if self.max_files_per_batch:
+        if self.max_files_per_batch and not ordered:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(str(inbox))
 
+    def in_order(self, batch: DataFrame, order: str) -> Iterator[Portion]:
+        """A micro-batch of an ordered stream as the portions to commit, by rising `order`."""
+        count, first, last = batch.agg(F.count("*"), F.min(order), F.max(order)).first()
+        if count <= self.max_rows_per_commit:
+            yield Portion(batch, first, last)
+            return
+        for rows in portions(batch, order, math.ceil(count / self.max_rows_per_commit)):
+            yield Portion(rows, *rows.agg(F.min(order), F.max(order)).first())
+
     def for_each_batch(
         self, rows: DataFrame, output_dir: str, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
@@ -47,7 +77,7 @@ class Runner:
             with scratch_scope(batch.sparkSession):
                 handle(batch, batch_id)
             if (batch_id + 1) % self.compact_every == 0:
-                Store(self.spark, output_dir).compact()
+                Store(self.spark, output_dir).compact(recent_only=True)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
@@ -58,18 +88,36 @@ class Runner:
             .start()
         )
 
-    def maintain(self, rows: DataFrame, output_dir: str, step: Step) -> StreamingQuery:
-        """Keep the tables of `output_dir` current. Each commit records its micro-batch."""
+    def maintain(
+        self, rows: DataFrame, output_dir: str, step: Step, order: str | None = None
+    ) -> StreamingQuery:
+        """Keep the tables of `output_dir` current. Each commit records its micro-batch.
+
+        With `order`, rows must arrive by rising values of that column, or `OutOfOrder` is raised.
+        """
 
         def commit_once(batch: DataFrame, batch_id: int) -> None:
             store = Store(batch.sparkSession, output_dir)
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if store.state.get("query_id", query_id) != query_id:
+            if store.state.setdefault("query_id", query_id) != query_id:
                 raise RuntimeError(f"{output_dir} belongs to a stream with another checkpoint")
-            if batch_id > store.state.get("batch_id", -1):
-                store.commit(step(batch, store), {"query_id": query_id, "batch_id": batch_id})
+            if order:
+                self._commit_in_order(batch, batch_id, store, step, order)
+            elif batch_id > store.state.get("batch_id", -1):
+                store.commit(step(batch, store), {"batch_id": batch_id})
             else:
                 # The tables have this micro-batch, but Spark's own state still has to take it in.
                 batch.write.format("noop").mode("append").save()
 
         return self.for_each_batch(rows, output_dir, commit_once)
+
+    def _commit_in_order(self, batch: DataFrame, batch_id: int, store: Store, step: Step, order: str) -> None:
+        reached = store.state.get("reached")
+        if reached is not None and batch_id == store.state["batch_id"]:
+            batch = batch.where(F.col(order) > reached)
+        for rows, first, last in self.in_order(batch, order):
+            if None not in (first, reached) and first <= reached:
+                raise OutOfOrder(f"{order} {first} arrived after {order} {reached} had been handled")
+            reached = reached if last is None else last
+            with scratch_scope(rows.sparkSession):
+                store.commit(step(rows, store), {"batch_id": batch_id, "reached": reached})

@@ -1,7 +1,9 @@
 """Streams that write to the database.
 
 Each micro-batch runs the batch job. Its receipts are committed together with its rows and id
-marks, so a micro-batch that is delivered again after a stop changes nothing.
+marks, so a micro-batch that is delivered again after a stop changes nothing. Requests must arrive
+in the order of their `seq`: one that is overtaken stops the stream, unless it is only a redelivery.
+Running the batch job on the overtaken requests accepts them as late, and lets the stream go on.
 """
 
 from __future__ import annotations
@@ -9,31 +11,46 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall import jobs
-from pitwall.schema import CATALOG_CHANGES, FEED
+from pitwall.operators.rules import requests_to
+from pitwall.schema import CATALOG_CHANGES, DRIVER, FEED
 from pitwall.sources.database import Database
-from pitwall.streaming.runner import Runner
+from pitwall.sources.scratch import scratch_scope
+from pitwall.streaming.runner import OutOfOrder, Runner
 
 
 def ingest_laps(runner: Runner, feed_dir: str, database_dir: str) -> StreamingQuery:
     """Check, deduplicate, number and store raw laps as they arrive. Bad rows go to quarantine."""
-    return _run_job(runner, runner.read(feed_dir, FEED), database_dir, jobs.ingest_laps)
+    return _run_job(runner, runner.read(feed_dir, FEED, ordered=True), FEED, database_dir, jobs.ingest_laps)
 
 
 def register_drivers(runner: Runner, changes_dir: str, database_dir: str) -> StreamingQuery:
     """Register drivers as sign-ups arrive; each sees the teams and countries added before it."""
-    changes = runner.read(changes_dir, CATALOG_CHANGES)
-    return _run_job(runner, changes, database_dir, jobs.register_drivers)
+    sign_ups = requests_to(runner.read(changes_dir, CATALOG_CHANGES, ordered=True), "register", [DRIVER])
+    return _run_job(runner, sign_ups, CATALOG_CHANGES, database_dir, jobs.register_drivers)
 
 
 def _run_job(
     runner: Runner,
     requests: DataFrame,
+    log: str,
     database_dir: str,
     job: Callable[[Database, DataFrame], DataFrame],
 ) -> StreamingQuery:
-    return runner.for_each_batch(
-        requests, database_dir, lambda batch, _: job(Database(batch.sparkSession, database_dir), batch)
-    )
+    mark = f"last_streamed_{log}"
+
+    def handle(batch: DataFrame, _: int) -> None:
+        db = Database(batch.sparkSession, database_dir)
+        for rows, first, last in runner.in_order(batch, "seq"):
+            reached = db.store.state.get(mark)
+            if None not in (first, reached) and first <= reached:
+                if overtaken := db.pending(log, rows.where(F.col("seq") <= reached)).select("seq").first():
+                    raise OutOfOrder(f"{log} request {overtaken.seq} arrived after {reached} was handled")
+            db.remember(mark, max((seq for seq in (reached, last) if seq is not None), default=None))
+            with scratch_scope(db.spark):
+                job(db, rows)
+
+    return runner.for_each_batch(requests, database_dir, handle)
