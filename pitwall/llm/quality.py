@@ -36,7 +36,7 @@ FAULTS = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 _VIEWS = ("content", "metadata")
 _PENALTIES = {"content": 0.01, "metadata": 3.0}
 _HELD_OUT_ONE_IN = 4
-_MOST_MARKERS, _LEAST_MARKER_CHI_SQUARE = 64, 20.0
+_MOST_MARKERS, _LEAST_MARKER_CHI_SQUARE = 1024, 20.0
 _SALTS = 64
 
 
@@ -139,7 +139,8 @@ def _per_text(docs: DataFrame, measure: Callable[[pa.Array], np.ndarray]) -> Col
 
     def measure_all(texts: pa.Array) -> pa.Array:
         rows = np.concatenate([measure(texts[part]) for part in text_slices(texts)], dtype=np.float32)
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+        starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+        return pa.ListArray.from_arrays(starts, rows.ravel())
 
     return F.arrow_udf(measure_all, "array<float>")("text")
 
@@ -177,7 +178,7 @@ def _find_markers(sample: DataFrame, n_faults: int) -> list[np.ndarray]:
         bad, good = F.col("bad")[fault].cast("double"), F.col("good")[fault].cast("double")
         spread = (bad + good) * (all_bad + all_good - bad - good) * all_bad * all_good
         chi_square = F.try_divide((all_bad + all_good) * (bad * all_good - good * all_bad) ** 2, spread)
-        telling = (bad >= max(3, all_bad / 20)) & (bad >= 4 * good) & (chi_square >= _LEAST_MARKER_CHI_SQUARE)
+        telling = (bad >= 3) & (bad >= 4 * good) & (chi_square >= _LEAST_MARKER_CHI_SQUARE)
         best = usage.where(telling).orderBy(chi_square.desc(), "word").limit(_MOST_MARKERS)
         markers.append(np.array([row.word for row in best.collect()], np.int64).view(np.uint64))
     return markers

@@ -28,7 +28,8 @@ _CHARACTER_CLASSES = (
 )
 # Shares count this much ordinary prose along with the text, so that a tiny one isn't judged on noise.
 _PRIOR_BYTES, _PRIOR_WORDS = 40, 8
-_MARKER_STEPS = (1, 2, 3)
+# A long text has a few marker words by chance, so their share of its vocabulary counts too.
+_MARKER_STEPS, _TELLING_MARKER_SHARE = (1, 2, 3), 0.01
 
 _SOURCE_SLOTS, _LANGUAGE_SLOTS, _LENGTH_SLOTS = 128, 32, 32
 METADATA_SLOTS = _SOURCE_SLOTS + _LANGUAGE_SLOTS + _LENGTH_SLOTS
@@ -63,9 +64,12 @@ def content_features(texts: pa.Array, markers: Sequence[np.ndarray]) -> np.ndarr
     )
     shares += [(count + usual * _PRIOR_WORDS) / (words.sizes + _PRIOR_WORDS) for count, usual in word_counts]
 
-    found = [vocabulary.count(_is_among(vocabulary.values, listed)) for listed in markers]
-    steps = [count >= step for count in found for step in _MARKER_STEPS]
-    return np.column_stack([*shares, *np.sqrt(shares), *steps])
+    marks = []
+    for listed in markers:
+        found = vocabulary.count(_is_among(vocabulary.values, listed))
+        marks += [found >= step for step in _MARKER_STEPS]
+        marks.append(np.minimum(found / (vocabulary.sizes + _PRIOR_WORDS) / _TELLING_MARKER_SHARE, 1))
+    return np.column_stack([*shares, *np.sqrt(shares), *marks])
 
 
 def _is_among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
