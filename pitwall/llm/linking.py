@@ -9,21 +9,15 @@ ever more. Every pair is thus compared, connected or ruled out by its sizes: non
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tasks import map_partitions
 from pitwall.plans.graphs import connected_components
 from pitwall.plans.joins import broadcast_if_few
 from pitwall.sources.scratch import Passes, materialize
 
 _PIVOT_GROWTH = 32
 _MEMBERS_PER_SHARE = 512
-_LINKS_PER_TASK = 500_000
 _LOTS = 2**40
 
 
@@ -111,23 +105,4 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Connected components, after each task has reduced its bounded share of the links to stars."""
-    links = materialize(links)
-    shares = links.repartition(links.count() // _LINKS_PER_TASK + 1)
-    stars = map_partitions(shares, _to_stars, "a bigint, b bigint")
-    return connected_components(stars).toDF("doc_id", "component")
-
-
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-    """Link each node straight to the lowest one that these links lead to."""
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, numbers = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    links, lowest = numbers.reshape(2, -1), np.arange(len(nodes))
-    while (links := links[:, links[0] != links[1]]).size:
-        np.minimum.at(lowest, links.max(axis=0), links.min(axis=0))
-        while ((further := lowest[lowest]) != lowest).any():
-            lowest = further
-        links = lowest[links]
-    yield nodes, nodes[lowest]
+    return connected_components(links).toDF("doc_id", "component")

@@ -113,7 +113,8 @@ class TokenCounter:
         transducer, state, totals = self._transducer, Transducer.START, [np.zeros(1, np.int64)]
         for at in range(0, len(stream), _CHUNK * _CHUNKS_AT_ONCE):
             chunks = transducer.symbols(stream[at : at + _CHUNK * _CHUNKS_AT_ONCE]).reshape(-1, _CHUNK)
-            through, state = _prefix_scan(_map_chunks(transducer, chunks, transducer.trim(state)), len(chunks))
+            maps = _map_chunks(transducer, chunks, transducer.trim(state))
+            through, state = _prefix_scan(maps, len(chunks))
             totals.append(totals[-1][-1] + through)
         return np.diff(np.concatenate(totals)[bounds_of(chunk_counts)])
 
