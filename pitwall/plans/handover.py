@@ -56,9 +56,9 @@ def _serve_heads(pending: DataFrame, holdings: DataFrame, refused: DataFrame) ->
     hopeless = informed.where(is_hopeless).groupBy("seq").agg(F.min("slot").alias("slot"))
 
     hopeful = materialize(informed.join(hopeless, "seq", "left_anti"))
-    heads = queue_heads(hopeful.selectExpr("seq AS request", "explode(array(slot, value)) AS resource"))
-    served = _serve_in_order(hopeful.join(heads.withColumnRenamed("request", "seq"), "seq"))
-    served = materialize(served)
+    uses = hopeful.selectExpr("seq AS request", "explode(array(slot, value, holder)) AS resource").dropna()
+    heads = queue_heads(uses).withColumnRenamed("request", "seq")
+    served = materialize(_serve_in_order(hopeful.join(heads, "seq")))
 
     granted = hopeful.join(served.where("slot IS NULL"), "seq", "left_semi")
     latest = F.expr("max_by(value, struct(seq)) AS value")

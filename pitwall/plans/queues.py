@@ -15,15 +15,16 @@ from pitwall.session import SERIAL_CLAIMS
 from pitwall.sources.scratch import materialize
 
 
-def queue_heads(uses: DataFrame) -> DataFrame:
+def queue_heads(uses: DataFrame, least_uses: int = 16) -> DataFrame:
     """For rows of a sortable `request` and a `resource` that it uses, the `queue` of the earliest requests.
 
     Requests linked by shared resources form a queue. Of each queue, this gives as many of its first
-    requests as use no more resources together than one task may handle.
+    requests as use no more resources together than one task may handle, or at least `least_uses`.
     """
     links = materialize(uses.selectExpr("request", "xxhash64(0, request) AS a", "xxhash64(1, resource) AS b"))
     requests = links.groupBy("request", F.col("a").alias("node")).agg(F.count("*").alias("n_uses"))
     queued = requests.join(connected_components(links.drop("request")), "node", "left")
     queued = materialize(queued.selectExpr("request", "n_uses", "coalesce(component, node) AS queue"))
     counted = ordered_groups(queued, ["queue"], ["request"]).add(so_far=running_sum(F.col("n_uses"))).rows
-    return counted.where(F.col("so_far") <= SERIAL_CLAIMS.of(uses.sparkSession)).select("request", "queue")
+    most_uses = max(SERIAL_CLAIMS.of(uses.sparkSession), least_uses)
+    return counted.where(F.col("so_far") <= most_uses).select("request", "queue")

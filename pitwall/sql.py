@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.functions.clock import clock_cell_sql, clock_reading_sql, millis_between_sql
+from pitwall.functions.clock import clock_reading_sql, millis_between_sql
 from pitwall.functions.numbers import percentage_sql
 from pitwall.operators import car_search
 from pitwall.operators.fleet import drivetrain_counts

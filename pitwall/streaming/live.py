@@ -179,7 +179,9 @@ def _announce(laps: DataFrame, store: Store) -> dict[str, Write]:
     touched = [number for (number,) in clean.select(bucket).distinct().collect()]
     standing = store.get(_STANDING_BESTS, clean.select("*", bucket))
     beats_it = "to_beat IS NULL OR laptime_ms < to_beat"
-    own = materialize(narrow_to_keys(standing.where(F.col(_DRIVER_BUCKET).isin(touched)), clean, DRIVER_ON_TRACK))
+    own = materialize(
+        narrow_to_keys(standing.where(F.col(_DRIVER_BUCKET).isin(touched)), clean, DRIVER_ON_TRACK)
+    )
     bests = with_time_to_beat(clean, own, DRIVER_ON_TRACK).where(beats_it)
     bests = materialize(bests.withColumnRenamed("to_beat", "previous_best_ms"))
     # Every track record is a personal best, so the other laps need not be compared again.

@@ -55,6 +55,8 @@ class Runner:
     def read(self, inbox: str, name: str, ordered: bool = False) -> DataFrame:
         """The Parquet files that appear anywhere under `inbox`, in the declared schema of `name`."""
         reader = self.spark.readStream.schema(declared_schema(name)).option("recursiveFileLookup", True)
+        # By default Spark silently skips a file that was last changed a week before the newest one.
+        reader = reader.option("maxFileAge", "36500d")
         if self.max_files_per_batch and not ordered:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(str(inbox))
