@@ -189,16 +189,57 @@ class OneByOne:
             self.delete("nationality", row["id_nationality"])
         return "deleted", row_id
 
+    def _laps_within(self, request: dict, column: str) -> list[dict]:
+        start, end = request["start_time"], request["end_time"]
+        laps = self.tables["lap"].values() if start and end else ()
+        return [lap for lap in laps if lap[column] == request[column] and start <= lap["date_time"] <= end]
+
     def rule(self, ruling: dict) -> Receipt:
         code = trim(ruling["info"]) if ruling["info_given"] else "DSQ"
+        covered = self._laps_within(ruling, "id_driver")
         if code is not None and code not in _STATUSES:
-            return "code", None
-        start, end = ruling["start_time"], ruling["end_time"]
-        for lap in self.tables["lap"].values() if start and end else ():
-            if lap["id_driver"] == ruling["id_driver"] and start <= lap["date_time"] <= end:
-                lap["lap_info"] = code
+            return "code" if covered else "no_match", None
+        for lap in covered:
+            lap["lap_info"] = code
         return "accepted", None
 
+    def correct(self, sent: dict) -> Receipt | None:
+        values = parse_lap(sent)
+        if (id_lap := self.taken.get(self._keys("lap", values)[0])) is None:
+            return None
+        del values["lap_info"]
+        if (rule := self.fault("lap", values | {"lap_info": None})) in ("type", "required", "positive"):
+            return rule, id_lap
+        self.tables["lap"][id_lap].update(values)
+        return "accepted", id_lap
+
+    def delete_laps(self, request: dict) -> tuple[str, int | None, int]:
+        """Returns the receipt and the number of laps deleted."""
+        column, laps = f"id_{request['kind']}", self.tables["lap"]
+        id_lap = request["id_lap"] if column == "id_lap" else None
+        if request[column] is None or not (id_lap or request["start_time"] and request["end_time"]):
+            return "required", None, 0
+        doomed = laps.keys() & {id_lap} if id_lap else [
+            r["id_lap"] for r in self._laps_within(request, column)
+        ]
+        for row_id in doomed:
+            del self.taken[self._keys("lap", laps.pop(row_id))[0]]
+        return "deleted" if doomed else "no_match", id_lap, len(doomed)
+
+    def edit(self, request: dict) -> Receipt:
+        table = TABLES[request["entity"]]
+        if (row := self.tables[table.name].get(row_id := request[table.id])) is None:
+            return "missing", row_id
+        settable = set(table.columns[1:]) - {"id_team", "id_nationality"}
+        if not (values := {c: trim(request[c]) for c in settable.intersection(request["assigned"] or [])}):
+            return "ignored", row_id
+        for key in self._keys(table.name, row):
+            del self.taken[key]
+        if (rule := self.fault(table.name, row | values)) is None:
+            row.update(values)
+        self.taken |= dict.fromkeys(self._keys(table.name, row), row_id)
+        return rule or "updated", row_id
+
     def change(self, request: dict) -> Receipt | None:
         verb, entity = request["verb"], request["entity"]
         match verb, entity:

@@ -5,8 +5,11 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from pitwall.operators.races import detect_races
 from pitwall.queries import estimates, races
+from pitwall.sources.tables import SourceFolder
 from tests import worlds
 from tests.compare import assert_same_rows, rows_of
 
@@ -200,3 +203,19 @@ def test_a_race_needs_two_drivers_who_start_together(spark, club_dir):
     found = races.detect_races(spark, club_dir).select("start_time", "track_name", "id_driver", "n_entrants")
     start = worlds.at(9, 58, 30)
     assert_same_rows(found, [(start, "North", 1, 2), (start, "North", 2, 2)])
+
+
+def test_races_stay_apart_on_a_very_busy_track(spark, sample_dir):
+    data = SourceFolder(spark, sample_dir)
+    # Copies of the whole season on one track, each with its own drivers and up to a day later.
+    copies = data["lap"].selectExpr("*", "explode(sequence(0, 149)) AS copy").withColumns(
+        {
+            "id_track": F.lit(1),
+            "id_driver": F.expr("id_driver * 1000 + copy"),
+            "date_time": F.expr("date_time + pmod(xxhash64(copy), 86400000) * INTERVAL '0.001' SECOND"),
+        }
+    )
+    entrants = detect_races(copies, data["track"])
+    found = entrants.groupBy("start_time").agg(F.expr("count(DISTINCT id_driver % 1000) > 1 AS mixed"))
+    n_races, n_mixed = found.selectExpr("count(*)", "count_if(mixed)").first()
+    assert n_races > 20_000 and n_mixed < 0.01 * n_races

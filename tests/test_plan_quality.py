@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from pitwall import jobs
+from pitwall import jobs, sql
 from pitwall.queries import boards, fleet, lookups, pace, quality
 from pitwall.sources.database import Database
 from pitwall.sources.tables import SourceFolder
@@ -66,3 +66,16 @@ def test_top_ten_is_cut_before_it_is_ranked(spark, odd_dir, plan_of):
 def test_joins_need_no_broadcast_and_no_nested_loop(spark, odd_dir, plan_of, configure, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query(spark, odd_dir)))
+
+
+def test_a_literal_race_length_scans_the_laps_once_and_by_month(spark, odd_dir, tmp_path, plan_of):
+    sql.register(spark, Database.create(spark, odd_dir, tmp_path))
+    plan = plan_of(spark.sql("SELECT race_length(1, '2024-03-10 01:00', '2024-03-10 03:00', 'Ring 1')"))
+    assert len(re.findall(r"ReadSchema: .*laptime_ms", plan)) == 1
+    assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(lap_month", plan)
+    assert spark.table("lap_time_totals").where("unit = 'day'").select("filed_under").distinct().count() > 1
+
+
+def test_only_distinct_ids_are_shuffled_to_check_references(spark, odd_dir, plan_of, as_if_huge):
+    shuffles = re.findall(r"hashpartitioning\((.*)\)", plan_of(quality.check_references(spark, odd_dir)))
+    assert shuffles and not any("row_id" in keys for keys in shuffles), shuffles

@@ -3,16 +3,18 @@
 import random
 import statistics
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitwall.plans import ordered
+from pitwall.plans import first_come, handover, ordered
 from pitwall.plans.first_come import losers
 from pitwall.plans.graphs import connected_components, find_roots
+from pitwall.plans.handover import refused_requests
 from pitwall.plans.joins import narrow_to_keys, pair_up
-from pitwall.plans.layers import layers_beneath, top_layers
+from pitwall.plans.layers import layers_beneath, least_within, top_layers
 from pitwall.plans.numbering import number_rows
 from pitwall.session import BROADCAST_KEYS, SERIAL_CLAIMS, SLICE_ROWS, SMALL_BYTES
 from tests.compare import assert_same_rows, rows_of
@@ -102,11 +104,12 @@ def test_numbers_do_not_depend_on_partitioning(spark, rng, configure, partitions
     assert mark == 2**40 + len(seqs)
 
 
-def test_keys_are_broadcast_only_while_few(spark, configure, as_if_huge):
-    big, wanted = spark.range(100), spark.range(5).selectExpr("CAST(id AS INT) AS id")
-    assert narrow_to_keys(big, wanted, ["id"]).count() == 5
-    configure({BROADCAST_KEYS.key: 4})
-    assert narrow_to_keys(big, wanted, ["id"]).count() == 100
+def test_a_sieve_of_bounded_size_keeps_narrowing_beyond_it(spark, configure, as_if_huge):
+    big, wanted = spark.range(20_000), spark.range(500).selectExpr("CAST(id AS INT) AS id")
+    assert narrow_to_keys(big, wanted, ["id"]).count() == 500
+    configure({BROADCAST_KEYS.key: 100})
+    passed = {row.id for row in narrow_to_keys(big, wanted, ["id"]).collect()}
+    assert passed >= set(range(500)) and len(passed) < 1000
 
 
 def test_pairs_of_a_group_larger_than_a_tile(spark):
@@ -133,13 +136,19 @@ def test_layers_show_what_lies_on_top_and_beneath(spark, rng, either_size):
     neighbours = [(*place, *pair) for place, pile in piles.items() for pair in zip(pile, [None, *pile])]
     assert_same_rows(by_moment(layers_beneath(layers, ["key"]), "layer.n", "beneath.n"), neighbours)
 
+    points = [(rng.choice("hhab"), rng.randrange(-5, 120), n, rng.randrange(999)) for n in range(150)]
+    within = [(n, [v for k, at, _, v in points if k == key and a <= at < b]) for key, a, b, n in spans]
+    placed = spark.createDataFrame(points, "key string, start int, id int, value int")
+    least = least_within(layers, placed, ["key"], "id").select("layer.n", "value")
+    assert_same_rows(least, [(n, min(values)) for n, values in within if values])
+
 
 def test_roots_of_a_long_chain(spark):
     chains = spark.range(1000).selectExpr("id AS node", "if(id IN (0, 990), NULL, id - 1) AS parent")
     assert_same_rows(find_roots(chains), [(n, n // 990 * 990, n % 990) for n in range(1000)])
 
 
-def test_components_of_a_shuffled_path_and_a_hub(spark, rng):
+def test_components_of_a_shuffled_path_and_a_hub(spark, rng, either_size):
     path, spokes = rng.sample(range(100), 100), range(100, 160)
     links = [*zip(path, path[1:]), *((160, spoke) for spoke in spokes), (200, 200)]
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
@@ -169,3 +178,30 @@ def test_first_come_beyond_one_task(spark, rng, configure, shape):
     claims = [(contender, str(claim)) for contender, wanted in enumerate(wishes) for claim in wanted]
     lost = losers(spark.createDataFrame(claims, "contender bigint, claim string"))
     assert_same_rows(lost, _losers_one_by_one(wishes))
+
+
+def test_independent_braids_of_rivals_are_settled_side_by_side(spark, configure):
+    configure({SERIAL_CLAIMS.key: 400})
+    wishes = [{(n % 12, n // 12 + ahead) for ahead in range(3)} for n in range(1200)]
+    claims = [(contender, str(claim)) for contender, wanted in enumerate(wishes) for claim in wanted]
+    with mock.patch.object(first_come, "_settle_some", wraps=first_come._settle_some) as passes:
+        lost = losers(spark.createDataFrame(claims, "contender bigint, claim string"))
+    assert_same_rows(lost, _losers_one_by_one(wishes))
+    assert passes.call_count == 1
+
+
+def test_a_hot_value_and_a_busy_row_add_one_pass_to_a_long_handover(spark, configure):
+    configure({SERIAL_CLAIMS.key: 1000})
+    holdings = [(f"row {n}", f"name {n}") for n in range(400)]
+    chain = [(f"row {n}", f"name {n - 1}") for n in range(400)]
+    scramble = [(f"rival {n}", "name 399") for n in range(3000)]
+    busy = [*(("rival 0", f"alias {n}") for n in range(3000)), ("latecomer", "name 399")]
+    requests = [(seq, *claim) for seq, claim in enumerate(chain + scramble + busy)]
+    with mock.patch.object(handover, "_serve_heads", wraps=handover._serve_heads) as passes:
+        refused = refused_requests(
+            spark.createDataFrame(requests, "seq bigint, slot string, value string"),
+            spark.createDataFrame(holdings, "slot string, value string"),
+        )
+    assert_same_rows(refused, [(400 + n, f"rival {n}") for n in range(1, 3000)])
+    # Each link of the chain uses a row, a value and its holder, so the chain alone fills two tasks.
+    assert passes.call_count == 2 + 1

@@ -14,7 +14,7 @@ from pitwall import jobs
 from pitwall.operators.car_search import CarSearch
 from pitwall.schema import TABLES
 from pitwall.sources.database import Database
-from pitwall.sources.scratch import materialize, scratch_scope, shared_folder
+from pitwall.sources.scratch import Passes, materialize, scratch_scope, shared_folder
 from pitwall.sources.store import Store, append, replace, upsert
 from pitwall.sources.tables import SchemaMismatch, SourceFolder
 from tests import worlds
@@ -74,7 +74,7 @@ def test_ingest_can_be_stopped_repeated_and_continued(spark, odd_world, odd_dir)
 
 
 @pytest.mark.parametrize("start", [Database.create, Database.attach], ids=["created", "attached"])
-def test_a_ruling_rewrites_only_the_months_it_reaches(spark, odd_world, odd_dir, tmp_path, start):
+def test_a_ruling_rewrites_only_the_months_of_the_laps_it_covers(spark, odd_world, odd_dir, tmp_path, start):
     db, expected = start(spark, odd_dir, tmp_path), OneByOne(odd_world)
     april, september = datetime(2024, 4, 1), datetime(2024, 9, 1)
     ruling = dict(id_driver=1, start_time=april, end_time=september, info_given=False)
@@ -83,7 +83,7 @@ def test_a_ruling_rewrites_only_the_months_it_reaches(spark, odd_world, odd_dir,
     expected.assert_stored_in(db, "lap")
     assert_same_rows(report.drop("ruling_seq"), rows_of(db["lap"].select("id_lap", "lap_info")))
     rewritten = [path[-10:] for path in db.store.paths("lap") if "commit=000000000002" in path]
-    assert rewritten == ["2024-04-01", "2024-09-01"]
+    assert rewritten == ["2024-04-01"]
     superseded = [path[-10:] for path in db.store.superseded_paths()]
     assert superseded == (rewritten if start == Database.create else [])
 
@@ -158,6 +158,90 @@ def test_merging_personal_bests_can_be_stopped_and_repeated(spark, club_dir, tmp
         assert_same_rows(jobs.upsert_personal_bests(club, log(spark, "lap_feed", faster), tmp_path), after)
 
 
+def test_two_merges_of_bests_equal_one_even_after_an_ingest(spark, club_dir, tmp_path):
+    lap = dict(id_driver=2, id_track=3, id_car=1)
+    first = lap | dict(date_time="2024-03-06 08:00:00", laptime="00:01:40")
+    faster = lap | dict(date_time="2024-03-06 08:02:00", laptime="00:01:30")
+    both, db = log(spark, "lap_feed", first, faster), Database.sandbox(spark, club_dir)
+    at_once = rows_of(jobs.upsert_personal_bests(db, both, tmp_path / "once"))
+    assert (2, 3, 1, 90000, datetime(2024, 3, 6, 8, 2), "inserted") in at_once
+
+    jobs.upsert_personal_bests(db, log(spark, "lap_feed", first), tmp_path / "twice")
+    jobs.ingest_laps(db, both)
+    assert_same_rows(jobs.upsert_personal_bests(db, both, tmp_path / "twice"), at_once)
+
+
+def test_a_batch_is_decided_once_however_its_log_grows(spark, club_dir):
+    def lap(batch, minute, laptime="00:01:30"):
+        time = f"2024-03-06 08:{minute:02}:00"
+        return dict(batch_id=batch, id_driver=2, id_track=3, id_car=1, date_time=time, laptime=laptime)
+
+    db, sent = Database.sandbox(spark, club_dir), [lap(1, 0, "soon"), lap(2, 2)]
+    jobs.ingest_lap_batches(db, log(spark, "lap_feed", *sent))
+    report = jobs.ingest_lap_batches(db, log(spark, "lap_feed", *sent, lap(1, 4), lap(2, 6), lap(3, 4)))
+    assert_same_rows(report.select("batch_id", "outcome"), [(1, "closed"), (2, "closed"), (3, "accepted")])
+    outcomes = [
+        ("type", None), ("accepted", 10), ("closed_batch", None), ("closed_batch", None), ("accepted", 11)
+    ]
+    assert rows_of(db["lap_feed_receipts"].sort("seq").drop("seq")) == outcomes
+
+
+def test_merged_drivers_keep_one_id_and_unique_laps(spark, tmp_path):
+    world = worlds.club_day()
+    world["driver"][2]["driver_name"] = " ADA  "
+    world["lap"] += [
+        world["lap"][0] | {"id_lap": 10, "id_driver": 3}, world["lap"][5] | {"id_lap": 11, "id_driver": 1}
+    ]
+    db = Database.sandbox(spark, worlds.write(world, tmp_path))
+    with stopping(), pytest.raises(Stopped):
+        jobs.merge_duplicate_drivers(db)
+    expected = OneByOne(world)
+    expected.assert_stored_in(db, "lap", "driver", "team", "nationality")
+
+    laps = [("lap", 6, "moved", 1), ("lap", 10, "removed", 1), ("lap", 11, "removed", 1)]
+    others = [("driver", 3, "removed", 1), ("team", 2, "removed", None), ("nationality", 2, "removed", None)]
+    assert_same_rows(jobs.merge_duplicate_drivers(db), laps + others)
+    assert jobs.merge_duplicate_drivers(db).isEmpty()
+    expected.delete("driver", 3)
+    expected.tables["lap"][6]["id_driver"] = 1
+    del expected.tables["lap"][10], expected.tables["lap"][11]
+    expected.assert_stored_in(db, "lap", "driver", "team", "nationality")
+
+
+def test_deleted_laps_release_their_track_but_not_their_ids(spark, club_dir):
+    db = Database.sandbox(spark, club_dir)
+    jobs.delete_laps(
+        db, log(spark, "lap_deletion", dict(kind="track", id_track=2, start_time=at(0), end_time=at(13)))
+    )
+    scrap = log(spark, "catalog_change", dict(verb="delete", entity="track", id_track=2))
+    assert jobs.delete_catalog_rows(db, scrap).first().outcome == "deleted"
+    lap = dict(id_driver=2, id_track=3, id_car=1, date_time="2024-03-06 08:00:00", laptime="00:01:40")
+    assert jobs.ingest_laps(db, log(spark, "lap_feed", lap)).first().id_lap == 10
+
+
+def test_an_unknown_code_fails_only_on_a_lap_stored_by_its_turn(spark, club_dir):
+    def ruling(hour, minute):
+        order = dict(id_driver=1, start_time=at(hour), end_time=at(hour), info_given=True, info="XXX")
+        return order | dict(received_at=at(12, minute))
+
+    lap = dict(id_driver=1, id_track=3, id_car=1, date_time="2024-03-05 11:00:00", laptime="00:01:30")
+    feed = log(spark, "lap_feed", lap | dict(received_at=at(12, 2)))
+    # On a stored lap, on none, and on the new lap just before and just as it arrives.
+    rulings = log(spark, "lap_ruling", ruling(10, 0), ruling(9, 0), ruling(11, 1), ruling(11, 2))
+    runs = [
+        (jobs.relabel_laps, [rulings], "no_match"),
+        (jobs.replay_laps_and_rulings, [feed, rulings], "code"),
+        (jobs.replay_all_writes, [feed, rulings, log(spark, "catalog_change")], "code"),
+    ]
+    for job, logs, last in runs:
+        job(db := Database.sandbox(spark, club_dir), *logs)
+        outcomes = list(enumerate(["code", "no_match", "no_match", last], 1))
+        assert_same_rows(db["lap_ruling_receipts"].drop("row_id"), outcomes)
+        assert_same_rows(
+            db["lap_ruling_quarantine"].select("seq", "rule_name"), (o for o in outcomes if "code" in o)
+        )
+
+
 def test_upserts_keep_the_newest_row_of_each_key_across_compaction(spark, tmp_path):
     store = Store(spark, tmp_path)
 
@@ -199,6 +283,16 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     assert not written.exists() and outer.count() == 3
 
 
+def test_a_loop_keeps_only_the_tables_of_its_last_pass(spark):
+    rows, passes, files = spark.range(3), Passes(spark), []
+    for _ in range(3):
+        with passes.next():
+            rows = materialize(rows.selectExpr("id + 1 AS id"))
+        files.append(Path(urlparse(rows.inputFiles()[0]).path))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert_same_rows(rows, [(3,), (4,), (5,)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,11 +1,13 @@
 """Streams give the batch result, however rows are split up and wherever the stream is stopped."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pitwall import jobs
 from pitwall.queries import live as queries
 from pitwall.sources.database import Database
 from pitwall.sources.store import Store
@@ -138,3 +140,59 @@ def test_a_running_stream_withdraws_a_warning_that_later_laps_dilute(spark, rig,
         assert Store(spark, rig.output)[live.WARNINGS].isEmpty()
     finally:
         query.stop()
+
+
+def deliver_backwards(rig, name, rows):
+    """Three files at once, of which those with the later rows look older."""
+    for number in range(3):
+        inbox = rig.deliver(name, rows[number * len(rows) // 3 : (number + 1) * len(rows) // 3], number)
+        os.utime(inbox / f"{number}.parquet", (2e9 - 60 * number,) * 2)
+    return inbox
+
+
+def bounded(rig, rows):
+    return Runner(
+        rig.runner.spark,
+        rig.runner.checkpoint_dir,
+        max_files_per_batch=1,
+        max_rows_per_commit=len(rows) // 2 + 1,
+    )
+
+
+@pytest.mark.parametrize("log", ["lap_feed", "catalog_change"])
+def test_bounds_and_file_times_do_not_change_who_comes_first(spark, rig, odd_world, odd_dir, log):
+    db, expected = Database.sandbox(spark, odd_dir), OneByOne(odd_world)
+    if log == "lap_feed":
+        stream, requests = writes.ingest_laps, in_order(odd_world[log])
+        receipts = [(r["seq"], *expected.insert("lap", parse_lap(r))) for r in requests]
+    else:
+        stream, requests = writes.register_drivers, in_order(odd_world[log], verb="register", entity="driver")
+        receipts = [(r["seq"], *expected.register(r)[:2]) for r in requests]
+    stream(bounded(rig, requests), deliver_backwards(rig, log, requests), db.folder).awaitTermination()
+    assert Store(spark, db.folder).version == db.store.version + 2
+    assert_same_rows(Database(spark, db.folder)[f"{log}_receipts"], receipts)
+    expected.assert_stored_in(db, "lap", "driver", "team", "nationality")
+
+
+def test_bounded_announcements_resume_in_the_middle_of_a_micro_batch(rig, odd_world, odd_dir):
+    runner, inbox = bounded(rig, odd_world["lap"]), deliver_backwards(rig, "lap", odd_world["lap"])
+    with stopping(after_commit=True), pytest.raises(StreamingQueryException, match="Stopped"):
+        live.best_lap_alerts(runner, inbox, rig.output).awaitTermination()
+    live.best_lap_alerts(runner, inbox, rig.output).awaitTermination()
+    rig.assert_holds(live.ANNOUNCEMENTS, odd_dir, queries.STREAM_BEST_LAP_ALERTS_SQL)
+
+    rig.deliver("lap", [odd_world["lap"][0] | {"id_lap": 1}], number=3)
+    with pytest.raises(StreamingQueryException, match="id_lap 1 arrived after"):
+        live.best_lap_alerts(runner, inbox, rig.output).awaitTermination()
+
+
+def test_an_overtaken_request_stops_the_stream_until_it_is_accepted_as_late(spark, rig, club_dir):
+    folder = Database.sandbox(spark, club_dir).folder
+    lap = dict(id_driver=2, id_track=3, id_car=1, date_time="2024-03-06 08:00:00", laptime="00:01:40")
+    writes.ingest_laps(rig.runner, rig.deliver("lap_feed", [lap | {"seq": 2}]), folder).awaitTermination()
+    inbox = rig.deliver("lap_feed", [lap | {"seq": 1}], number=1)
+    with pytest.raises(StreamingQueryException, match="request 1 arrived after 2"):
+        writes.ingest_laps(rig.runner, inbox, folder).awaitTermination()
+    jobs.ingest_laps(Database(spark, folder), worlds.log(spark, "lap_feed", lap))
+    writes.ingest_laps(rig.runner, inbox, folder).awaitTermination()
+    assert_same_rows(Database(spark, folder)["lap_feed_receipts"], [(1, "unique", None), (2, "accepted", 10)])

@@ -7,6 +7,7 @@ import pytest
 
 from pitwall import jobs
 from pitwall.schema import CATALOG, TABLES
+from pitwall.session import SERIAL_CLAIMS
 from pitwall.sources.database import Database
 from pitwall.sources.tables import SourceFolder
 from tests import worlds
@@ -33,7 +34,7 @@ class Trial:
     def assert_receipts(self, log, receipts):
         """The receipts are these, and just the refused requests are in quarantine, as sent."""
         assert_same_rows(self.db[f"{log}_receipts"], receipts)
-        refused = {seq: outcome for seq, outcome, _ in receipts if outcome in RULE_NAMES}
+        refused = {seq: outcome for seq, outcome, *_ in receipts if outcome in RULE_NAMES}
         sent = [(*r.values(), refused[r["seq"]]) for r in in_order(self.world[log]) if r["seq"] in refused]
         assert_same_rows(self.db[f"{log}_quarantine"].drop("table_name", "column_name"), sent)
 
@@ -84,13 +85,7 @@ def test_ingest_lap_batches(trial):
 
 def test_relabel_laps(odd):
     jobs.relabel_laps(odd.db, odd.logs["lap_ruling"])
-    receipts = []
-    for ruling in in_order(odd.world["lap_ruling"]):
-        outcome, _ = odd.expected.rule(ruling)
-        start, end = ruling["start_time"], ruling["end_time"]
-        own = (lap["date_time"] for lap in odd.world["lap"] if lap["id_driver"] == ruling["id_driver"])
-        covers = start and end and any(start <= moment <= end for moment in own)
-        receipts.append((ruling["seq"], outcome if covers or outcome == "accepted" else "no_match", None))
+    receipts = [(ruling["seq"], *odd.expected.rule(ruling)) for ruling in in_order(odd.world["lap_ruling"])]
     odd.assert_receipts("lap_ruling", receipts)
     odd.expected.assert_stored_in(odd.db, "lap")
 
@@ -193,3 +188,41 @@ def test_replay_all_writes(odd):
     logs = [odd.logs[name] for name in ("lap_feed", "lap_ruling", "catalog_change")]
     assert_same_rows(jobs.replay_all_writes(odd.db, *logs), odd.expected.replay(odd.world))
     odd.expected.assert_stored_in(odd.db, *TABLES)
+
+
+def test_correct_laps(trial):
+    answers = ((sent, trial.expected.correct(sent)) for sent in in_order(trial.world["lap_feed"]))
+    handled = [(sent, *receipt) for sent, receipt in answers if receipt]
+    for _ in range(2):
+        jobs.correct_laps(trial.db, trial.logs["lap_feed"])
+    assert_same_rows(trial.db["lap_correction_receipts"], [(sent["seq"], *rest) for sent, *rest in handled])
+    failed = [(*sent.values(), outcome) for sent, outcome, _ in handled if outcome != "accepted"]
+    assert_same_rows(trial.db["lap_correction_quarantine"].drop("table_name", "column_name"), failed)
+    trial.expected.assert_stored_in(trial.db, "lap")
+
+
+def test_delete_laps(trial):
+    jobs.delete_laps(trial.db, trial.logs["lap_deletion"])
+    requests = [r for r in in_order(trial.world["lap_deletion"]) if r["kind"] in TABLES]
+    trial.assert_receipts("lap_deletion", [(r["seq"], *trial.expected.delete_laps(r)) for r in requests])
+    trial.expected.assert_stored_in(trial.db, "lap", "driver", "track", "car")
+
+
+def test_update_catalog_rows(trial, configure):
+    configure({SERIAL_CLAIMS.key: 120})
+    report = jobs.update_catalog_rows(trial.db, trial.logs["catalog_edit"])
+    receipts, rows_after = [], []
+    for request in in_order(trial.world["catalog_edit"]):
+        if (entity := request["entity"]) in CATALOG_NAMES and entity != "car_engine":
+            outcome, row_id = trial.expected.edit(request)
+            row = trial.expected.tables[entity].get(row_id, {})
+            shown = [None if c == TABLES[entity].id else row.get(c) for c in report.columns[5:]]
+            receipts.append((request["seq"], outcome, row_id))
+            rows_after.append(
+                (request["seq"], entity, row_id, outcome, row.get(TABLES[entity].name_column), *shown)
+            )
+    assert {outcome for _, outcome, _ in receipts} == {"missing", "ignored", "updated", *RULE_NAMES}
+    assert_same_rows(report, rows_after)
+    assert jobs.update_catalog_rows(trial.db, trial.logs["catalog_edit"]).isEmpty()
+    trial.assert_receipts("catalog_edit", receipts)
+    trial.expected.assert_stored_in(trial.db, *CATALOG_NAMES)

@@ -114,6 +114,8 @@ def odd_world(seed: int) -> World:
     world["lap_ruling"] = maker.as_log([maker.ruling() for _ in range(60)])
     world["catalog_change"] = maker.as_log([maker.change() for _ in range(260)])
     world["lookup_call"] = maker.as_log(maker.calls())
+    world["catalog_edit"] = maker.as_log([maker.edit() for _ in range(300)])
+    world["lap_deletion"] = maker.as_log([maker.deletion(world["lap"]) for _ in range(30)])
     return {name: arrow_table(name, rows).to_pylist() for name, rows in world.items()}
 
 
@@ -332,6 +334,19 @@ class _OddWorld:
             "turbo": pick([True, True, False, False, None]),
         }
 
+    def edit(self) -> dict:
+        table = TABLES[self.pick([*TABLES, "car", "car", "nationality", "nationality"])]
+        assigned = self.rng.choices([*table.columns[1:] * 3, "team_name", None], k=self.pick([0, 1, 1, 2, 3]))
+        names = {"country_name": self.name("Land", 6), "flag_url": self.name("Flag", 6)}
+        sent = self.change() | names | ({"track_length": 0, "curb_weight": -1} if self.chance(0.2) else {})
+        return sent | {"entity": table.name, "assigned": self.pick([assigned] * 19 + [None])}
+
+    def deletion(self, laps: list[dict]) -> dict:
+        ids = {column: self.any_id(column) for column in ("id_driver", "id_track", "id_car")}
+        id_lap = self.pick([None, 1, laps[-1]["id_lap"], self.pick(laps)["id_lap"]])
+        kind = self.pick(["lap", "lap", "driver", "driver", "track", "car", "car", "season"])
+        return {"kind": kind, "id_lap": id_lap, **ids, **self.period()}
+
     def calls(self) -> list[dict]:
         pick, calls = self.pick, [{"kind": "weather"}]
         for _ in range(24):
