@@ -41,7 +41,8 @@ _QUALIFIERS = frozenset("category has no tag with without".split())
 _PROSE_TAGS = HEADINGS | {"", "p", "blockquote", "pre"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
-_DECLARED_BONUS = 4.0
+# The factor on a density sum for lying in what the page calls its article, and again for a headline.
+_LABEL_BONUS = 4.0
 # The density formula degenerates on a page without links, so it assumes at least this share of them.
 _LEAST_LINK_SHARE = 0.1
 # A list of links has nothing longer than a caption between them.
@@ -68,13 +69,17 @@ class _Page:
         }
 
     def _read_labels(self) -> None:
-        wrappers = self._wrappers()
+        wrappers, articles = self._wrappers(), set()
         for node in self.nodes[1:]:
-            in_article = node.parent in self.declared
-            if node.parent in self.furniture or (_is_furniture(node, in_article) and node not in wrappers):
+            declared = node.parent in self.declared
+            # An article within another is a comment on it, or a teaser.
+            aside = _is_furniture(node, declared) or (node.tag == "article" and node.parent in articles)
+            if node.parent in self.furniture or (aside and node not in wrappers):
                 self.furniture.add(node)
-            elif in_article or _is_article(node) or _is_main(node):
+            elif declared or _is_article(node) or _is_main(node):
                 self.declared.add(node)
+            if node.parent in articles or (node.tag == "article" and _has_headline(node)):
+                articles.add(node)
 
     def _wrappers(self) -> set[Node]:
         """Elements that hold a headline and most of the prose, like a form around the whole page."""
@@ -101,7 +106,7 @@ class _Page:
 
     def density_sum(self, node: Node) -> float:
         total = sum(self.density[child] for child in node.children)
-        return total * _DECLARED_BONUS if node in self.declared or _has_headline(node) else total
+        return total * _LABEL_BONUS ** ((node in self.declared) + _has_headline(node))
 
     def content(self) -> set[Node]:
         """The roots of the subtrees that make up the article."""
@@ -114,13 +119,16 @@ class _Page:
                 break
             siblings = (node for node in outer.children if node is not inner and node not in self.furniture)
             least_sum = _RIVAL_SHARE * self.density_sum(inner)
+            # Without a headline of its own, the densest node may be just one part of the article.
+            is_part = inner is best and not _has_headline(best)
             for node in siblings:
                 dense, twin = self.density[node] >= threshold, _kind(node) == _kind(inner)
-                if inner is best and (_is_headline(node) or (twin and node.tag == "section")):
+                loose_prose = node.tag in _PROSE_TAGS and outer is not self.body
+                if is_part and (_is_headline(node) or (twin and node.tag == "section")):
                     chosen.add(node)
-                elif dense and twin and ("class" in node.attributes or self.density_sum(node) >= least_sum):
+                elif is_part and dense and (loose_prose or (twin and "class" in node.attributes)):
                     chosen.add(node)
-                elif dense and inner is best and node.tag in _PROSE_TAGS and outer is not self.body:
+                elif dense and twin and self.density_sum(node) >= least_sum:
                     chosen.add(node)
         return chosen
 

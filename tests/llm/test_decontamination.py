@@ -35,7 +35,9 @@ def test_a_realistic_corpus(spark, sample_dir):
     assert_same_rows(queries.benchmark_contamination(spark, sample_dir), expected)
 
 
-@pytest.mark.parametrize("search", [Search(), Search(threshold=0.5, index_bytes=40_000)], ids=["whole", "blocks"])
+@pytest.mark.parametrize(
+    "search", [Search(), Search(threshold=0.5, index_bytes=40_000)], ids=["whole", "blocks"]
+)
 def test_items_of_all_sizes_whole_cut_and_scattered(spark, search):
     rng = random.Random(2)
     items = [words(size, size) for size in (1, 3, 5, 6, 8, 9, 14, 20, 21, 36, 37, 70, 300, 2000) * 2]
@@ -56,8 +58,12 @@ def test_items_of_all_sizes_whole_cut_and_scattered(spark, search):
 def test_dropping_judges_each_row_by_its_own_text(spark, either_size):
     item, clean = prose("item", 20), prose("clean", 80)
     rows = [(1, clean), (1, clean), (None, clean), (2, None), (1, f"{clean} {item}"), (None, item)]
-    docs = corpora.with_clashes(corpora.table(spark, "documents", rows), "leaked text_hash item_id containment")
-    kept = drop_contaminated(docs, corpora.with_clashes(corpora.table(spark, "benchmark", [(1, item)]), "size"))
+    docs = corpora.with_clashes(
+        corpora.table(spark, "documents", rows), "leaked text_hash item_id containment"
+    )
+    kept = drop_contaminated(
+        docs, corpora.with_clashes(corpora.table(spark, "benchmark", [(1, item)]), "size")
+    )
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), rows[:4])
 

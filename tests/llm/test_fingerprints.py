@@ -22,7 +22,9 @@ def estimates(spark, pairs):
     texts = spark.createDataFrame(pairs, "a string, b string")
     a, b = F.col("a"), F.col("b")
     sketches = texts.select(SCHEME.sketch(a).alias("a"), SCHEME.sketch(b).alias("b"))
-    return rows_of(sketches.select(SCHEME.resemblance(a, b), SCHEME.containment(a, b), SCHEME.distinct_shingles(a)))
+    return rows_of(
+        sketches.select(SCHEME.resemblance(a, b), SCHEME.containment(a, b), SCHEME.distinct_shingles(a))
+    )
 
 
 def exact(first, second):

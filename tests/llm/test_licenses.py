@@ -21,11 +21,13 @@ BSD = """Copyright (c) 2024 Example Works. Redistribution and use in source and
  * THIS SOFTWARE IS PROVIDED BY EXAMPLE WORKS AND FRIENDS ``AS IS'' AND ANY EXPRESS OR IMPLIED WARRANTIES,
  * INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
  * PURPOSE ARE DISCLAIMED."""
-THIRD_CLAUSE = """(c) Neither the name of Example Works nor the names of its contributors may be used to endorse
-    or promote products derived from this software without specific prior written permission."""
+THIRD_CLAUSE = """(c) Neither the name of Example Works nor the names of its contributors may be used to
+    endorse or promote products derived from this software without specific prior written permission."""
 
 # Templates, each with the regular expression that accepts the same one-letter words.
-ATOMS = [("a ", "a"), ("B, ", "b"), ('<<var;match=".{1,3}">>', ".{1,3}"), ('<<var;match="a b|c|">>', "(?:ab|c|)")]
+ATOMS = [
+    ("a ", "a"), ("B, ", "b"), ('<<var;match=".{1,3}">>', ".{1,3}"), ('<<var;match="a b|c|">>', "(?:ab|c|)")
+]
 TEMPLATES = st.recursive(
     st.sampled_from(ATOMS),
     lambda inner: st.tuples(inner, inner).map(lambda pair: (pair[0][0] + pair[1][0], pair[0][1] + pair[1][1]))
@@ -57,7 +59,10 @@ def test_faulty_markup_is_refused(markup):
         (BSD.format(THIRD_CLAUSE), "bsd-3-clause"),
         (BSD.format("").replace("are permitted", "are not permitted"), ""),
         (BSD.format("3. Never use it on Sundays."), ""),
-        ("the GNU General Public License as published by the Free Software Foundation; either version 2", "gpl gpl-2.0"),
+        (
+            "the GNU General Public License as published by the Free Software Foundation; either version 2",
+            "gpl gpl-2.0",
+        ),
         ("GNU Lesser General Public Licence v2.1", "lgpl lgpl-2.1"),
         ("Licensed under CC BY-NC 4.0.", "cc-by cc-by-nc"),
         ("// SPDX-License-Identifier: MPL-2.0", "mpl-2.0"),
@@ -78,7 +83,9 @@ def test_a_realistic_corpus(spark, sample_dir):
 
 def test_names_in_odd_texts(spark, tmp_path):
     long = f"MIT_license {corpora.prose(1, corpora.LONG_WORDS)} apache\n\nLICENSE"
-    texts = [*corpora.ODD_TEXTS, "cc by cc-by CC", "gnu general public", "mit\xa0license mit mit license", long]
+    texts = [
+        *corpora.ODD_TEXTS, "cc by cc-by CC", "gnu general public", "mit\xa0license mit mit license", long
+    ]
     folder = corpora.write(tmp_path, documents=enumerate(texts))
     corpora.assert_agrees_with_sql(queries.license_report(spark, folder), folder, queries.LICENSE_NAMES_SQL)
 

@@ -22,21 +22,28 @@ LINKS = f"<ul>{''.join(f'<li><a href=/{n}>{prose(n, 3)}</a>' for n in range(12))
 NOTICE = prose("notice", 50)
 REMARKS = "".join(f"<div><a href=/u>user</a><p>{prose(f'remark {n}', 60)}</p></div>" for n in range(9))
 
+HEAD = "<!DOCTYPE html><head><title>Site</title><script>x = '</p><p>';</script><style>p{}</style></head>"
 LAYOUTS = {
-    "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>{TITLE}</h1>
-        </header>{BODY}<footer>{NOTICE}</footer></article></main><aside><article><p>{NOTICE}</article></aside>""",
+    "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav>
+        <main><article><header><h1>{TITLE}</h1></header>{BODY}<footer>{NOTICE}</footer></article></main>
+        <aside><article><p>{NOTICE}</article></aside>""",
     "class names": f"""<div id="topNav">{LINKS}</div><div class="cookie-bar">{NOTICE}</div>
         <div class="post has-comments">{STORY}</div><div id="comments">{REMARKS}</div>""",
     "no labels at all": f"<div>{LINKS}</div><div>{NOTICE}</div><div>{STORY}</div><div>{REMARKS}</div>",
-    "meaningless names": f"""<div class="x1"><div class="x2">{LINKS}<p>{NOTICE}</div><div class="x3">{STORY}</div>
-        <div class="x4">{REMARKS}</div></div>""",
-    "table": f"<table><tr><td>{LINKS}<td><b>{TITLE}</b><br>{'<br><br>'.join(PARAGRAPHS)}<tr><td>(c) 2024</table>",
-    "sections": f"<main><h1>{TITLE}</h1><section>{HALVES[0]}</section><section>{HALVES[1]}</section></main>{LINKS}",
+    "meaningless names": f"""<div class="x1"><div class="x2">{LINKS}<p>{NOTICE}</div>
+        <div class="x3">{STORY}</div><div class="x4">{REMARKS}</div></div>""",
+    "table": f"""<table><tr><td>{LINKS}<td><b>{TITLE}</b><br>{"<br><br>".join(PARAGRAPHS)}
+        <tr><td>(c) 2024</table>""",
+    "sections": f"""<main><h1>{TITLE}</h1><section>{HALVES[0]}</section><section>{HALVES[1]}</section></main>
+        {LINKS}""",
     "split by an advert": f"""{LINKS}<div><h1>{TITLE}</h1><div class="text">{HALVES[0]}</div>
         <div class="ad-slot">{NOTICE}</div><div class="text">{HALVES[1]}</div></div>{LINKS}""",
     "furniture inside": f"""<article><h1>{TITLE}</h1>{HALVES[0]}<aside>{NOTICE}</aside>{LINKS}{HALVES[1]}
-        <form><p>{NOTICE}<button>Send</button></form><section class="comments">{REMARKS}</section></article>""",
-    "form around the page": f"<form><div class='sidebar-layout'><div>{LINKS}</div><div>{STORY}</div></div></form>",
+        <form><p>{NOTICE}<button>Send</button></form><div class="comments">{REMARKS}</div></article>""",
+    "one class for all rows": "".join(f"<div class=row>{part}</div>" for part in (LINKS, NOTICE, STORY)),
+    "unlabelled comments in main": f"<main><div>{STORY}</div><div>{REMARKS * 3}</div></main>",
+    "nested articles": f"<article>{STORY}<div><article><p>{NOTICE}</p></article></div></article>",
+    "form around the page": f"<form><div class='sidebar-layout'>{LINKS}<div>{STORY}</div></div></form>",
     "hidden parts": f"""<div style="DISPLAY: none">{REMARKS}</div><article>{STORY}<p hidden>{NOTICE}</p>
         <svg><text>1</text></svg><noscript>{NOTICE}</noscript><!-- <p>{NOTICE}</p> --></article>""",
 }
@@ -44,8 +51,7 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_and_nothing_else(layout):
-    head = "<!DOCTYPE html><html><head><title>Site</title><script>x = '</p><p>';</script><style>p{}</style></head>"
-    assert main_text(f"{head}<BODY>{LAYOUTS[layout]}</BODY></html>") == " ".join([TITLE, *PARAGRAPHS])
+    assert main_text(f"{HEAD}<BODY>{LAYOUTS[layout]}</BODY></html>") == " ".join([TITLE, *PARAGRAPHS])
 
 
 @pytest.mark.parametrize(
@@ -73,7 +79,11 @@ def test_hostile_repetition_takes_linear_time(opener):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <h1> <nav> <svg> </svg> < & x y".split() + [" "])))
+@given(
+    st.lists(
+        st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <h1> <nav> <svg> </svg> < & x y".split() + [" "])
+    )
+)
 def test_any_tag_soup_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -93,5 +103,7 @@ def test_odd_rows(spark):
     rows = [(1, None, None), (None, "u", ""), (2, "u", "<p>😀"), (2, "u", "<p>😀"), (3, "u", f"<p>{long}")]
     pages = corpora.with_clashes(corpora.table(spark, "pages", rows), "text n_chars")
     texts = ["", "", "😀", "😀", long]
-    assert_same_rows(extract_main_text(pages), [(*row[:2], text, len(text)) for row, text in zip(rows, texts)])
+    assert_same_rows(
+        extract_main_text(pages), [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
+    )
     assert extract_main_text(pages.limit(0)).isEmpty()

@@ -24,7 +24,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return corpora.with_clashes(corpora.table(spark, "documents", rows + rows[:9]), "size target offset doc words")
+    return corpora.with_clashes(
+        corpora.table(spark, "documents", rows + rows[:9]), "size target offset doc words"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +54,9 @@ def test_a_realistic_corpus(spark, sample_dir):
 
 
 def test_what_small_sources_cannot_give_goes_to_the_others(mix, usage, rows, tmp_path):
-    corpora.assert_agrees_with_sql(mix.usage(), corpora.write(tmp_path, documents=rows), queries.MIX_TARGETS_SQL)
+    corpora.assert_agrees_with_sql(
+        mix.usage(), corpora.write(tmp_path, documents=rows), queries.MIX_TARGETS_SQL
+    )
     assert {row.target == 2 * row.source_size for row in usage} == {True, False}
     assert_near_targets(usage, 2 * RECIPE.block_tokens)
 
@@ -90,8 +94,11 @@ def test_only_the_seed_changes_the_choice(docs, usage, configure, as_if_huge):
 
 def test_unweighted_sources_and_an_unreachable_budget(spark):
     rows = [(1, prose(1, 10), None, "a"), (None, prose(2, 6), None, "a"), (3, prose(3, 99), None, "b")]
-    usage = plan_mix(corpora.table(spark, "documents", rows), Recipe(named_weights({"a": 1}), 9, block_tokens=4)).usage()
-    assert_same_rows(usage.select("doc_id", "target", "taken"), [(1, 32.0, 20), (None, 32.0, 12), (3, 0.0, 0)])
+    recipe = Recipe(named_weights({"a": 1}), budget=9, block_tokens=4)
+    usage = plan_mix(corpora.table(spark, "documents", rows), recipe).usage()
+    assert_same_rows(
+        usage.select("doc_id", "target", "taken"), [(1, 32.0, 20), (None, 32.0, 12), (3, 0.0, 0)]
+    )
 
 
 def test_an_empty_table(spark):

@@ -17,7 +17,9 @@ def compare_all(texts, width):
     sets = {}
     for doc_id, text in texts.items():
         split = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        sets[doc_id] = {tuple(split[at : at + width]) for at in range(max(len(split) - width + 1, bool(split)))}
+        sets[doc_id] = {
+            tuple(split[at : at + width]) for at in range(max(len(split) - width + 1, bool(split)))
+        }
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, first), (b, second) in combinations(sets.items(), 2):
         if (shared := len(first & second)) and 100 * shared >= 80 * (len(first) + len(second) - shared):
@@ -56,7 +58,12 @@ def test_crowds_chains_limits_and_odd_texts(spark, as_if_huge):
 
 def test_a_large_family_and_a_common_passage_need_few_comparisons(spark, monkeypatch):
     compared, confirm = [], linking._confirm
-    monkeypatch.setattr(linking, "_confirm", lambda pairs, *more: compared.append(pairs.count()) or confirm(pairs, *more))
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(linking, "_confirm", counting)
     rng, base = random.Random(1), words("base", 200)
     family = [edited(base, 1, rng) for _ in range(2000)]
     sharing = [f"{prose('passage', 150)} {prose(n, 40)}" for n in range(2000)]
@@ -68,7 +75,9 @@ def test_a_large_family_and_a_common_passage_need_few_comparisons(spark, monkeyp
 def test_dropping_keeps_one_row_of_each_group_and_all_its_columns(spark):
     same, other = prose(1, 50), prose(2, 50)
     rows = [(3, same), (3, same), (9, same), (None, same), (None, same), (5, other), (6, None), (7, None)]
-    docs = corpora.with_clashes(corpora.table(spark, "documents", rows), "row kept size bucket digest crowded")
+    docs = corpora.with_clashes(
+        corpora.table(spark, "documents", rows), "row kept size bucket digest crowded"
+    )
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text"), [rows[0], *rows[3:]])

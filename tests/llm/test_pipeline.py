@@ -31,7 +31,9 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
     def watched(stage):
         return lambda spark, docs, folder: received.append(docs.toArrow()) or stage(spark, docs, folder)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES]
+    )
     mix = corpus_pipeline.run(spark, folder).collect()
 
     survivors = [everything, texts | copies | leak, texts | leak, texts, texts]

@@ -19,7 +19,8 @@ def test_held_out_accuracy_on_a_realistic_corpus(spark, sample_dir):
     folder = os.path.join(os.path.dirname(sample_dir), "sf0.1")
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     is_unseen = F.xxhash64("doc_id") % 3 == 0
-    scored = train_classifier(docs, labels.where(~is_unseen)).score(docs).join(labels.where(is_unseen), "doc_id")
+    classifier = train_classifier(docs, labels.where(~is_unseen))
+    scored = classifier.score(docs).join(labels.where(is_unseen), "doc_id")
     shares = scored.selectExpr(
         "avg(int(p_low_quality > 0.5)) FILTER (WHERE quality = 0) AS junk_caught",
         "avg(int(NOT keep)) FILTER (WHERE toxic = 1) AS abuse_caught",
@@ -42,13 +43,17 @@ def test_metadata_teaches_the_text_view_a_kind_of_junk_that_has_no_label(spark):
         + [rng.choice([("good", "library"), ("stutter", "link farm")]) for _ in range(600)]
         + [("stutter", "unheard of"), ("good", "unheard of")] * 20
     )
-    docs = corpora.table(spark, "documents", [(n, styles[s](n), "en", source, 500) for n, (s, source) in enumerate(kinds)])
+    docs = corpora.table(
+        spark, "documents", [(n, styles[s](n), "en", source, 500) for n, (s, source) in enumerate(kinds)]
+    )
     labels = corpora.table(spark, "labels", [(n, int(n < 300)) for n in range(600)])
 
     def kept_from_the_new_source(exchanges):
         classifier = train_classifier(docs, labels, JUNK_ONLY, Training(exchanges=exchanges))
         assert all(classifier.pseudo_labels.values()) == bool(exchanges)
-        return sorted(kinds[row.doc_id][0] for row in classifier.filter(docs.where("doc_id >= 1200")).collect())
+        return sorted(
+            kinds[row.doc_id][0] for row in classifier.filter(docs.where("doc_id >= 1200")).collect()
+        )
 
     assert kept_from_the_new_source(exchanges=0) == ["good"] * 20 + ["stutter"] * 20
     assert kept_from_the_new_source(exchanges=2) == ["good"] * 20
@@ -58,8 +63,12 @@ def test_odd_rows_get_the_same_scores_however_they_are_partitioned(spark, as_if_
     texts = [prose(n, 60) if n % 3 else "!! ".join(words(n, 60)).upper() for n in range(90)]
     rows = [*enumerate([*texts, *corpora.ODD_TEXTS, prose("long", corpora.LONG_WORDS)])]
     rows += [rows[0], rows[1], (None, texts[1], None, None, -5)]
-    docs = corpora.with_clashes(corpora.table(spark, "documents", rows), "keep p_toxic faults content lot doc")
-    labels = corpora.table(spark, "labels", [*((n, int(n % 3 > 0)) for n in range(60)), (0, 1), (None, 0), (90,), (777, 0)])
+    docs = corpora.with_clashes(
+        corpora.table(spark, "documents", rows), "keep p_toxic faults content lot doc"
+    )
+    labels = corpora.table(
+        spark, "labels", [*((n, int(n % 3 > 0)) for n in range(60)), (0, 1), (None, 0), (90,), (777, 0)]
+    )
     training = Training(max_labelled=50)
 
     classifier = train_classifier(docs, labels, training=training)

@@ -48,10 +48,14 @@ def test_any_vocabulary_even_with_tied_and_unordered_scores(merges, texts):
     machine = Transducer(MergeRules({"a": 0, "b": 0, **merges}))
     for text in texts:
         pieces = list(text)
-        while joins := [(-merges[a + b], at) for at, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in merges]:
+        while joins := [
+            (-merges[a + b], at) for at, (a, b) in enumerate(zip(pieces, pieces[1:])) if a + b in merges
+        ]:
             at = min(joins)[1]
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
-        assert machine.run_one(machine.START, machine.symbols(text + END_MARK)) == (machine.START, len(pieces))
+        assert machine.run_one(
+            machine.START, machine.symbols(text + END_MARK)
+        ) == (machine.START, len(pieces))
 
 
 @settings(deadline=None, database=None, max_examples=40)
@@ -83,7 +87,9 @@ def test_a_realistic_corpus(spark, sample_dir, library):
 
 def test_odd_rows_and_the_limit(spark, model_file, library):
     at_limit = " ".join(["a"] * 4096)
-    rows = [*enumerate([*corpora.ODD_TEXTS, at_limit, f"{at_limit} a", "<s></s><unk>"]), (None, "a"), (None, "a")]
+    rows = [
+        *enumerate([*corpora.ODD_TEXTS, at_limit, f"{at_limit} a", "<s></s><unk>"]), (None, "a"), (None, "a")
+    ]
     docs = corpora.with_clashes(corpora.table(spark, "documents", rows), "n_tokens n_bytes over_limit")
     assert_same_rows(count_tokens(docs, model_file), expected_rows(library, rows))
     assert count_tokens(docs.limit(0), model_file).isEmpty()

@@ -17,7 +17,7 @@ from pitwall.llm.capture_index import capture_histories, index_captures, url_key
 from pitwall.llm.run_merge import RUN_SCHEMA, loser_tree_merge, merge_runs, sorted_run
 from pitwall.llm.warc import read_manifest, read_pages, write_archive
 from pitwall.llm.warc_format import DamagedArchive, compress_record, read_records
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.llm import corpora
 
 NOON = datetime(2024, 3, 5, 12)
@@ -55,7 +55,9 @@ def test_url_keys(url, key):
 
 
 def test_a_realistic_crawl(spark, sample_dir):
-    corpora.assert_agrees_with_sql(queries.archived_pages(spark, sample_dir), sample_dir, queries.REVISITS_SQL)
+    corpora.assert_agrees_with_sql(
+        queries.archived_pages(spark, sample_dir), sample_dir, queries.REVISITS_SQL
+    )
 
 
 def test_only_large_repeats_are_revisits(spark, tmp_path):
@@ -70,7 +72,9 @@ def test_odd_pages_come_back_from_the_files_in_the_manifest(spark, tmp_path):
     folder = tmp_path / "crawl 100%"
     write_archive(pages, folder, NOON, file_bytes=2000)
     written = sorted(folder.glob("*.warc.gz"))
-    assert len(written) > 3 and all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in written)
+    assert len(written) > 3 and all(
+        gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in written
+    )
     (folder / "left-by-a-lost-executor.warc.gz").write_bytes(written[0].read_bytes())
 
     read = read_pages(read_manifest(spark, folder)).withColumn("fetched_at", F.unix_seconds("fetched_at"))
@@ -82,13 +86,18 @@ def test_odd_pages_come_back_from_the_files_in_the_manifest(spark, tmp_path):
 def test_histories_are_in_order_and_point_at_their_records(spark, tmp_path, as_if_huge):
     rng = random.Random(9)
     hosts = ["https://www.hot.example", "http://hot.example/", "http://a.example/", "http://z.example/"]
-    rows = [(n, rng.choice(hosts), rng.choice("aaab") * 1000, second) for n, second in enumerate(rng.sample(range(10**9), 900))]
+    rows = [
+        (n, rng.choice(hosts), rng.choice("aaab") * 1000, second)
+        for n, second in enumerate(rng.sample(range(10**9), 900))
+    ]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, at bigint").repartition(3)
     manifest = write_archive(pages.withColumn("at", F.timestamp_seconds("at")), tmp_path, "at")
     captures = capture_histories(index_captures(manifest, run_captures=100)).sort("position").collect()
 
     expected, last = [], {}
-    for position, (page_id, url, html, _) in enumerate(sorted(rows, key=lambda row: (url_key(row[1]), row[3]))):
+    for position, (page_id, url, html, _) in enumerate(
+        sorted(rows, key=lambda row: (url_key(row[1]), row[3]))
+    ):
         visit, before = last.get(url_key(url), (0, html))
         expected.append((position, page_id, visit + 1, html != before))
         last[url_key(url)] = visit + 1, html
