@@ -260,7 +260,8 @@ class Password(_Spelled):
     """A value with a digit that is assigned to a name like `password` or `token`. Hex stays hex."""
 
     name = "password"
-    _ASSIGNMENT = r"""(?i:(?:[a-z]{1,32}_){0,4}(?:api[_-]?key|passwd|password|secret|token))["']? ?[:=] ?["']?"""
+    _NAME = r"(?i:(?:[a-z]{1,32}_){0,4}(?:api[_-]?key|passwd|password|secret|token))"
+    _ASSIGNMENT = rf"""{_NAME}["']? ?[:=] ?["']?"""
     pattern = rf"{_ASSIGNMENT}(?=[A-Za-z_/+-]*+\d)[\w/+-]{{8,}}+"
     lead = f"^{_ASSIGNMENT}"
     alphabets = (_DIGITS, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase[:6], ascii_uppercase[6:])
