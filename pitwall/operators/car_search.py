@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.laps import is_clean
 from pitwall.plans.ordered import ordered_groups, row_number
+from pitwall.plans.sizes import spread_out
 from pitwall.sources.scratch import materialize
 
 SPECIFICATION = ["engine_type", "turbo", "drivetrain", "displacement"]
@@ -141,7 +142,12 @@ def _cells(filed: DataFrame, *extras: Column) -> DataFrame:
 
 
 def _cells_touched(searches: DataFrame, cells: DataFrame) -> DataFrame:
-    return searches.join(cells, SPECIFICATION).where(
+    """Each search with the cells that it overlaps. They meet by band of weight, not all on one key."""
+    bands = cells.groupBy(*SPECIFICATION).agg(F.collect_set("weight_band").alias("bands"))
+    within = f"filter(bands, band -> band BETWEEN min_weight DIV {_BAND_KG} AND max_weight DIV {_BAND_KG})"
+    banded = searches.join(materialize(bands), SPECIFICATION)
+    banded = banded.selectExpr(*searches.columns, f"explode({within}) AS weight_band")
+    return spread_out(banded).join(materialize(cells), [*SPECIFICATION, "weight_band"]).where(
         """greatest(min_weight, lightest) <= least(max_weight, heaviest)
         AND greatest(min_bhp, weakest) <= least(max_bhp, strongest)"""
     )

@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.conversion import from_text_sql, from_value_sql
+from pitwall.plans.joins import broadcast_if_few
+from pitwall.plans.sizes import is_small
 from pitwall.schema import CATALOG, LAP, Field, Table
+from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
 # In the order in which they are tested. The unique rule, which compares rows, comes after them.
@@ -99,11 +102,21 @@ def _offers(
 
 
 def with_parents(rows: DataFrame, links: Iterable[Field], stored: Tables) -> DataFrame:
-    """Add the `found_column` of each link."""
+    """Add the `found_column` of each link.
+
+    A small parent table is broadcast. In a large one only the distinct ids are looked up, and the few
+    unknown ones are joined back, so that rows aren't shuffled by a popular driver or car.
+    """
+    marked = rows
     for link in links:
-        parents = stored[link.parent].selectExpr(link.name, f"true AS {found_column(link)}")
-        rows = rows.join(parents, link.name, "left")
-    return rows
+        ids, found = stored[link.parent].select(link.name), found_column(link)
+        if is_small(ids):
+            marked = marked.join(F.broadcast(ids.withColumn(found, F.lit(True))), link.name, "left")
+        else:
+            unknown = materialize(rows.select(link.name).distinct().join(ids, link.name, "left_anti"))
+            marked = marked.join(broadcast_if_few(unknown).withColumn(found, F.lit(False)), link.name, "left")
+            marked = marked.fillna(True, [found])
+    return marked
 
 
 def with_first_fault(offers: DataFrame, applied: Sequence[Check]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.operators.leaderboards import driver_details
 from pitwall.operators.rules import ACCEPTED
+from pitwall.plans.joins import stack
 from pitwall.queries import definitions as terms
 from pitwall.schema import CATALOG_CHANGES, FEED, LAP
 from pitwall.sources.database import Database, open_tables, receipts_of
@@ -55,7 +56,8 @@ def stream_ingest_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the ingest stream stored or rejected each feed row, and the lap that it stored."""
     db = _follow_log(spark, data_dir, writes.ingest_laps, FEED)
     receipts = db[receipts_of(FEED)].withColumnRenamed("row_id", "id_lap")
-    return receipts.join(db.store.get(LAP.name, db["lap"]), "id_lap", "left").selectExpr(
+    stored = receipts.join(db.store.get(LAP.name, db["lap"]), "id_lap")
+    return stack([stored, receipts.where("id_lap IS NULL")]).selectExpr(
         "seq",
         f"if(outcome = '{ACCEPTED}', 'stored', 'rejected') AS outcome",
         "id_lap",
