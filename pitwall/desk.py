@@ -12,7 +12,20 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from pitwall import jobs
-from pitwall.schema import CATALOG, CATALOG_CHANGES, DISQUALIFIED, DRIVER, ENGINE, FEED, LOGS, RULINGS
+from pitwall.operators.edits import UPDATED
+from pitwall.schema import (
+    CATALOG,
+    CATALOG_CHANGES,
+    CATALOG_EDITS,
+    DELETIONS,
+    DISQUALIFIED,
+    DRIVER,
+    ENGINE,
+    FEED,
+    LAP,
+    LOGS,
+    RULINGS,
+)
 from pitwall.sources.database import Database
 
 # Desk requests are numbered from the bottom of the range, out of the way of any log's `seq`.
@@ -24,6 +37,17 @@ def insert_lap(db: Database, **sent: object) -> int:
     return jobs.ingest_laps(db, _request(db, FEED, **sent), strict=True).first().id_lap
 
 
+def correct_lap(db: Database, **sent: object) -> int | None:
+    """Overwrite the times and aids of the stored lap with this key. Returns its id, if there is one."""
+    corrected = jobs.correct_laps(db, _request(db, FEED, **sent), strict=True).first()
+    return corrected.id_lap if corrected else None
+
+
+def delete_lap(db: Database, id_lap: int) -> None:
+    """Delete a lap, if it is there."""
+    jobs.delete_laps(db, _request(db, DELETIONS, kind=LAP.name, id_lap=id_lap), strict=True)
+
+
 def set_lap_status(
     db: Database, id_driver: int, start: datetime, end: datetime, status: str | None = DISQUALIFIED
 ) -> None:
@@ -62,6 +86,14 @@ def insert(db: Database, table: str, **values: object) -> int:
     return jobs.insert_catalog_rows(db, _change(db, "insert", table, **values), strict=True).first().new_id
 
 
+def update(db: Database, table: str, row_id: int, **values: object) -> bool:
+    """Rename a catalog row, or set its flag, length or specification. Returns whether it was updated."""
+    target = {known.id: row_id for known in CATALOG if known.name == table}
+    edit = _request(db, CATALOG_EDITS, entity=table, assigned=list(values), **target, **values)
+    result = jobs.update_catalog_rows(db, edit, strict=True).first()
+    return result is not None and result.outcome == UPDATED
+
+
 def delete(db: Database, table: str, row_id: int) -> None:
     """Delete a catalog row, if it is there. A driver takes an emptied team or country along."""
     request = _change(db, "delete", table, **{t.id: row_id for t in CATALOG if t.name == table})

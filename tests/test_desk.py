@@ -31,3 +31,13 @@ def test_a_refused_change_raises(db):
         desk.delete(db, "track", 1)
     with pytest.raises(ValueError, match="no column colour"):
         desk.insert(db, "team", colour="red")
+
+
+def test_a_car_gets_the_new_engine_and_its_laps_are_put_right(db):
+    assert desk.update(db, "car", 3, id_engine=desk.update_engine(db, 3, bhp=700))
+    key = dict(id_driver=3, id_track=1, id_car=3, date_time="2024-03-05 10:00:00")
+    assert desk.correct_lap(db, **key, laptime="00:01:33") == 6
+    corrected = db["lap"].join(db["car"], "id_car").where("id_car = 3")
+    assert rows_of(corrected.select("id_engine", "laptime_ms", "lap_info")) == [(4, 93000, "DNF")]
+    desk.delete_lap(db, 6)
+    assert db["lap"].count() == 8

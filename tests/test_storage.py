@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.operators.backlog import _Backlog
 from pitwall.operators.car_search import CarSearch
 from pitwall.schema import TABLES
 from pitwall.sources.database import Database
@@ -120,6 +122,20 @@ def test_the_full_replay_resumes_after_its_last_commit(spark, club_dir):
     expected.assert_stored_in(db, *TABLES)
 
 
+def test_a_chain_of_removals_takes_a_pass_per_link_and_rewrites_only_their_table(spark, club_dir):
+    # Each insert needs the name that the delete before it freed, and each delete the id of that insert.
+    steps = [dict(verb="insert", entity="manufacturer", manufacturer_name="Newco")]
+    for id_team in (3, 4, 5):
+        steps += [dict(verb="delete", entity="team", id_team=id_team)]
+        steps += [dict(verb="insert", entity="team", team_name="Idle")]
+    db, no_laps = Database.sandbox(spark, club_dir), (log(spark, "lap_feed"), log(spark, "lap_ruling"))
+    with mock.patch.object(_Backlog, "play", autospec=True, side_effect=_Backlog.play) as passes:
+        jobs.replay_all_writes(db, *no_laps, log(spark, "catalog_change", *steps))
+    assert passes.call_count == 3
+    assert_same_rows(db.store["team"], [(1, "Apex"), (2, "Solo"), (6, "Idle")])
+    assert rows_of(db.store["manufacturer"]) == [(2, "Newco")] and "car" not in db.store
+
+
 def test_a_strict_run_writes_all_or_nothing(spark, club_dir, tmp_path):
     db = Database.attach(spark, club_dir, tmp_path)
     teams = [dict(verb="insert", entity="team", team_name=name) for name in ("Nova", "Apex ")]
