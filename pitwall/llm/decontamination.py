@@ -15,10 +15,9 @@ searched block by block.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.shingles import (
     HashLists,
     bare_words,
+    bounds_of,
     count_up,
     hash_shingles,
     hash_words,
@@ -80,12 +80,12 @@ class _Band:
         self._sieve = np.zeros(2 ** max(14, (_SIEVE_SLOTS_PER_ITEM * len(items)).bit_length()), bool)
         self._sieve[least & (len(self._sieve) - 1)] = True
 
-    def collisions(self, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a place in `least` and an item with the same hash."""
+    def collisions(self, least: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The owner of each hash that some items have too, with those items."""
         places = np.flatnonzero(self._sieve.take(least & (len(self._sieve) - 1)))
-        first = np.searchsorted(self._least, least[places], "left")
-        counts = np.searchsorted(self._least, least[places], "right") - first
-        return np.repeat(places, counts), self._items[np.repeat(first, counts) + count_up(counts)]
+        first, stop = (np.searchsorted(self._least, least[places], side) for side in ("left", "right"))
+        for hit in np.flatnonzero(first < stop).tolist():
+            yield int(owners[places[hit]]), self._items[first[hit] : stop[hit]]
 
 
 class _Ensemble:
@@ -95,7 +95,7 @@ class _Ensemble:
         self._search = search
         self._ids = [item.item_id for item in items]
         self._texts = bare_words(pa.array([item.text for item in items], pa.large_string()))
-        sets = self._shingles(self._texts).distinct()
+        sets = self._sets = self._shingles(self._texts).distinct()
         filled = np.flatnonzero(sets.sizes)
         sizes = sets.sizes[filled]
         windows = 2 ** np.ceil(np.log2(sizes)).astype(int)
@@ -111,29 +111,42 @@ class _Ensemble:
     def _shingles(self, texts: Sequence[bytes]) -> HashLists:
         return hash_shingles(hash_words(texts)[0], self._search.shingle_words)
 
-    def _candidates(self, texts: Sequence[bytes]) -> list[tuple[int, int]]:
-        """Sorted pairs of a text and an item that collide in some window and band."""
-        shingles = self._shingles(texts)
+    def _candidates(self, shingles: HashLists) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text that collides with any item in some window and band, with those items."""
         values = shingles.values.astype(np.uint32)
         owners, starts = {}, {}
         for window in self._partitions:
             counts = -(-shingles.sizes // window)
-            owners[window] = np.repeat(np.arange(len(texts)), counts)
+            owners[window] = np.repeat(np.arange(len(shingles)), counts)
             starts[window] = shingles.bounds[owners[window]] + window * count_up(counts)
-        pairs = set()
+        met = defaultdict(list)
         for band in range(max(map(len, self._partitions.values()), default=0)):
             permuted = _permute(values, band)
             for window, bands in self._partitions.items():
                 if band < len(bands):
-                    places, items = bands[band].collisions(np.minimum.reduceat(permuted, starts[window]))
-                    pairs.update(zip(owners[window][places].tolist(), items.tolist()))
-        return sorted(pairs)
+                    least = np.minimum.reduceat(permuted, starts[window])
+                    for row, items in bands[band].collisions(least, owners[window]):
+                        met[row].append(items)
+        for row, lists in met.items():
+            chosen = np.zeros(len(self._ids), bool)
+            for items in lists:
+                chosen[items] = True
+            yield row, np.flatnonzero(chosen)
+
+    def _contained_by_hashes(self, items: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """Rules out at once the many items that share only a stock phrase with a text."""
+        sizes = self._sets.bounds[items + 1] - self._sets.bounds[items]
+        wanted = self._sets.values[np.repeat(self._sets.bounds[items], sizes) + count_up(sizes)]
+        shared = HashLists(wanted, bounds_of(sizes)).count(np.isin(wanted, present))
+        return items[shared / sizes >= self._search.threshold]
 
     def leaks(self, batch: pa.RecordBatch) -> list[Sequence]:
         texts, width, found = bare_words(batch["text"]), self._search.shingle_words, []
-        for row, candidates in groupby(self._candidates(texts), itemgetter(0)):
-            present = spelled_shingles(texts[row], width)
-            for _, item in candidates:
+        shingles = self._shingles(texts)
+        for row, candidates in self._candidates(shingles):
+            likely = self._contained_by_hashes(candidates, shingles[row]).tolist()
+            present = spelled_shingles(texts[row], width) if likely else set()
+            for item in likely:
                 wanted = spelled_shingles(self._texts[item], width)
                 if (containment := len(wanted & present) / len(wanted)) >= self._search.threshold:
                     found.append((row, self._ids[item], containment))
@@ -167,7 +180,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     Case, punctuation and spacing are ignored. Null and wordless texts match nothing. An item shorter
     than a shingle is too common to count, unless it is a document's whole text. A null id is an id,
-    and `text_hash` tells apart texts that share one. Repeated rows count once.
+    and `text_hash` tells apart texts that share one. Repeated rows count once. Texts of any length
+    are searched whole, other columns are ignored, and if either table is empty, so is the result.
     """
     texts = docs.select(
         F.col("doc_id").cast("bigint"),

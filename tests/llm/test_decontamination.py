@@ -72,3 +72,10 @@ def test_empty_tables(spark):
     no_items, an_item = (corpora.table(spark, "benchmark", rows) for rows in ([], [(1, "a b c d e")]))
     assert_same_rows(contamination_report(corpora.documents(spark, ["a"]), no_items), [(0, False, 0, 0.0)])
     assert contamination_report(corpora.documents(spark, []), an_item).isEmpty()
+
+
+def test_a_stock_phrase_in_all_items_and_documents_is_no_leak(spark):
+    phrase = prose("stock phrase", 12)
+    items = corpora.table(spark, "benchmark", [(n, f"{phrase} {prose(n, 10)}") for n in range(3000)])
+    docs = corpora.documents(spark, [f"{phrase} {prose(n, 10)}" for n in range(2999, 3200)])
+    assert_same_rows(find_leaks(docs, items).drop("text_hash"), [(0, 2999, 1.0)])
