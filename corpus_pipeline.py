@@ -1,7 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, pseudonymize and mix.
 
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder that holds the
-tables `documents`, `labels` and `benchmark`. All but the last return the columns of `docs`.
+tables `documents`, `labels` and `benchmark`. All but the last return the columns of `docs`, extra
+ones included, whatever their names. Every stage reads texts of any length whole, and gives no rows
+for no rows.
 """
 
 from __future__ import annotations
@@ -20,28 +22,46 @@ from pitwall.sources.scratch import Passes, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, co-trained on these documents, takes for junk or abuse."""
+    """Drop what a classifier, co-trained on these documents, takes for junk or abuse.
+
+    A null text is judged as an empty one and other nulls as values. Repeated rows share their fate, and
+    a document with even odds stays.
+    """
     return train_classifier(docs, read_table(spark, sf_dir, "labels")).filter(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group linked by 80% of their five-word shingles."""
+    """Keep the lowest id of each group linked by 80% of their five-word shingles.
+
+    Of repeated rows one stays. Rows without an id, and documents without words, are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item. Each row goes by its own text; a null one stays."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data, and count the characters anew."""
-    rewritten = docs.withColumn("text", pseudonymized(F.col("text"), pseudonym_secret(spark)))
-    return rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Put pseudonyms in place of personal data, and move `n_chars` by any change in length.
+
+    Every row stays, and so does every null.
+    """
+    text = pseudonymized(F.col("text"), pseudonym_secret(spark))
+    rewritten = docs.select(F.struct("*").alias("doc"), text.alias("new_text"))
+    growth = F.coalesce(F.length("new_text") - F.length("doc.text"), F.lit(0))
+    doc = F.col("doc").withField("text", F.col("new_text"))
+    doc = doc.withField("n_chars", F.col("doc.n_chars") + growth)
+    return rewritten.select(doc.alias("doc")).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The passages of the mix, each with its document, its shard and block, and its text."""
+    """The passages of the mix, each with its document, its shard and block, and its text.
+
+    A null source is a source and a null id an id. Repeated rows count once, a document without words
+    gives no passage, and of two sources with equal claims to a block the earlier gets it.
+    """
     return plan_mix(docs, TRAINING_MIX).passages(docs)
 
 
