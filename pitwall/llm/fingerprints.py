@@ -102,7 +102,8 @@ def from_text(digits: Column | str) -> Column:
 def fingerprint(docs: DataFrame, scheme: BottomK = BottomK()) -> DataFrame:
     """Add to every row the `sketch` of its `text` and its estimated `distinct_shingles`, without a shuffle.
 
-    Columns of those names are replaced. Repeated rows stay repeated, and ids play no part.
+    Columns of those names are replaced, and all others pass through, as do null ids and repeated rows.
+    A null or empty text has the empty sketch, one of any length is read whole, and no rows give no rows.
     """
     sketched = docs.withColumn("sketch", scheme.sketch("text"))
     return sketched.withColumn("distinct_shingles", scheme.distinct_shingles(F.col("sketch")))

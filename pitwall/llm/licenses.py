@@ -48,7 +48,7 @@ def scan_licenses(docs: DataFrame, catalog: Sequence[Wording] = CATALOG) -> Data
     A finding has the `wording` (its place in the catalog), `label`, `strength`, `first_word` (from 0)
     and `n_words`; findings may overlap. The score is the greatest strength, or 0. Words are runs of
     digits, letters and characters beyond ASCII, and a null text has none. Null ids and repeated rows
-    pass through.
+    pass through, other columns are ignored, texts of any length are read whole, and no rows give none.
     """
     scanner = LicenseScanner(catalog)
 

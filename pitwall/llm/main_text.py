@@ -205,7 +205,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """For each row of `pages`: page_id, url, the main `text` of its `html`, and its `n_chars`.
 
     Null or empty html, or a page of nothing but furniture, gives the empty text. Of two equally dense
-    parts the earlier wins. Null ids and urls and repeated rows pass through. Nothing is shuffled.
+    parts the earlier wins. Null ids and urls and repeated rows pass through, and other columns are
+    ignored. Pages of any length or depth are read whole. No rows give no rows, and nothing is shuffled.
     """
 
     def extract(batch: pa.RecordBatch) -> list[Sequence]:

@@ -67,7 +67,8 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
 
     Words end at ASCII white space, and A-Z are lowered. A text shorter than a shingle is one shingle;
     a null or wordless one has none and is linked with nothing. So is a row without an id, which is
-    kept. Rows that share an id are one document, which any of their texts can link.
+    kept. Rows that share an id are one document, which any of their texts can link. A pair right at
+    the limit is linked. Texts of any length count whole, other columns are ignored, and no rows give none.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     sketched = materialize(_sketch(texts, likeness))

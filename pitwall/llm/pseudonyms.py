@@ -77,7 +77,8 @@ def restored(text: Column, secret: str, kinds: Sequence[Identifier] = ALL_KINDS)
 def pseudonymize(docs: DataFrame, secret: str, kinds: Sequence[Identifier] = ALL_KINDS) -> DataFrame:
     """For each row of `docs`: doc_id, its new `text`, `n_replaced`, and the distinct `kinds`, comma-joined.
 
-    A null text stays null with nothing replaced. Null ids and repeated rows pass through.
+    A null text stays null with nothing replaced. Null ids and repeated rows pass through, and other
+    columns are ignored. Texts of any length are rewritten whole, and no rows give no rows.
     """
     rewritten = docs.select("doc_id", F.inline_outer(F.array(_rewrite(F.col("text"), secret, kinds))))
     return rewritten.select(

@@ -123,8 +123,9 @@ def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFra
     """For each row of `docs`: doc_id, `n_bytes` in UTF-8, `n_tokens`, and whether it is `over_limit`.
 
     No begin or end token is added, and special strings in a text are ordinary text. A null text is
-    empty and has no tokens. Null ids and repeated rows pass through. `model_file` is read where the
-    application runs, and what is broadcast has the size of its vocabulary.
+    empty and has no tokens. Null ids and repeated rows pass through, other columns are ignored, and
+    no rows give no rows. No text is truncated. `model_file` is read where the application runs, and
+    what is broadcast has the size of its vocabulary.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(model_file))
 

@@ -55,6 +55,7 @@ def write_archive(
     Of pages with equal payloads of at least `least_revisit_bytes`, that with the largest id is stored
     as a response and the others revisit it. Repeated rows each get a record, and a page without an id
     is always a response. Null html is empty, a null time is 1970, and a null or empty url `about:blank`.
+    No payload is truncated, other columns are ignored, and no rows give an archive without files.
     """
     spark = pages.sparkSession
     uri = Folder(spark, folder).uri

@@ -1,7 +1,10 @@
 """Each stage of the pipeline removes or rewrites what was planted for it, and nothing else."""
 
+import pytest
+
 import corpus_pipeline
 from pitwall.llm.queries import SECRET_SETTING
+from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpora
 from tests.llm.corpora import prose, words
 
@@ -43,3 +46,21 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
     assert [n for n in texts if final[n] != texts[n]] == [5] and ADDRESS not in final[5]
     assert all(passage.text in final[passage.doc_id] for passage in mix)
     assert abs(sum(passage.n_words for passage in mix) - 1.5 * 12_001) < 2 * 128
+
+
+@pytest.mark.parametrize("name", ["quality", "near_dedup", "decontamination", "pii", "mixing"])
+def test_each_stage_takes_odd_rows_and_none(spark, tmp_path, configure, name):
+    configure({SECRET_SETTING: "not a real key"})
+    stage, folder = dict(corpus_pipeline.STAGES)[name], corpora.write(tmp_path, benchmark=[(None, None)])
+    rows = [
+        *enumerate([*corpora.ODD_TEXTS, prose("long", corpora.LONG_WORDS)]), (None, "no id", "en", "a", -1)
+    ]
+    clashes = "doc new_text row size kept lot content text_hash leaked source_no offset"
+    docs = corpora.with_clashes(corpora.table(spark, "documents", [*rows, rows[3]]), clashes)
+    result, nothing = (stage(spark, some, folder) for some in (docs, docs.limit(0)))
+    assert nothing.isEmpty() and nothing.dtypes == result.dtypes
+    if name == "mixing":
+        assert sum(row.n_words for row in result.collect()) == pytest.approx(1.5 * 60_310, abs=128)
+    else:
+        assert result.dtypes == docs.dtypes
+        assert_same_rows(result, rows_of(docs.distinct() if name == "near_dedup" else docs))

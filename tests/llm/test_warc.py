@@ -108,6 +108,7 @@ def test_histories_are_in_order_and_point_at_their_records(spark, tmp_path, as_i
 
 
 def test_damage_is_reported(spark, tmp_path):
+    # The record and its false digest are made up for the test.
     record = compress_record({"WARC-Type": "response", "WARC-Payload-Digest": f"sha1:{'A' * 32}"}, b"altered")
     for content in (record[:-3], record + b"junk", gzip.compress(b"not a record")):
         with pytest.raises(DamagedArchive):
