@@ -132,8 +132,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     seats = quotas.selectExpr(
         "shard", "source_no", "explode(sequence(first_seat, first_seat + quota - 1)) AS seat"
     )
-    chosen = _draw_blocks(pieces, recipe).join(seats, ["source_no", "seat"])
-    spans = pieces.join(chosen, ["source_no", "block"])
+    # Spark takes exploded rows to be as few as those they come from, and would broadcast all blocks.
+    chosen = _draw_blocks(pieces, recipe).join(seats.hint("merge"), ["source_no", "seat"])
+    spans = pieces.join(chosen.hint("merge"), ["source_no", "block"])
     columns = ["shard", "source_no", "block", "offset", "epoch", "first_word", "n_words"]
     return Mix(sources, layout, quotas, spans.select(*columns))
 
