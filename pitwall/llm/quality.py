@@ -37,7 +37,6 @@ _VIEWS = ("content", "metadata")
 _PENALTIES = {"content": 0.01, "metadata": 3.0}
 _HELD_OUT_ONE_IN = 4
 _MOST_MARKERS, _LEAST_MARKER_CHI_SQUARE = 1024, 20.0
-_SALTS = 64
 
 
 @dataclass(frozen=True)
@@ -185,7 +184,7 @@ def _find_markers(sample: DataFrame, n_faults: int) -> list[np.ndarray]:
 
 
 def _confident_verdicts(pool: DataFrame, pairs: Sequence[_Pair], training: Training) -> list[Row]:
-    """For each fault, `teacher` view and outcome, the documents of which that view is surest.
+    """For each fault, `teacher` view and outcome, the surest document in each of `picks` random shares.
 
     A view must be sure both with the prior and without it: that a fault is rare is no evidence.
     """
@@ -202,10 +201,9 @@ def _confident_verdicts(pool: DataFrame, pairs: Sequence[_Pair], training: Train
     least = float(np.log(training.confidence / (1 - training.confidence)))
     judged = pool.select("lot", F.inline(F.array(*opinions)), *_VIEWS).selectExpr("*", "odds > 0 AS faulty")
     sure = judged.where(f"least(odds, odds - prior) >= {least} OR greatest(odds, odds - prior) <= {-least}")
-    for group in (["fault", "teacher", "faulty", F.col("lot") % _SALTS], ["fault", "teacher", "faulty"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy(-F.abs("odds"), "lot"))
-        sure = sure.withColumn("place", place).where(F.col("place") <= training.picks)
-    return sorted(sure.collect())
+    rivals = Window.partitionBy("fault", "teacher", "faulty", F.pmod("lot", F.lit(training.picks)))
+    placed = sure.withColumn("place", F.row_number().over(rivals.orderBy(-F.abs("odds"), "lot")))
+    return sorted(placed.where("place = 1").collect())
 
 
 def _fit_pair(
