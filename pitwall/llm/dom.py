@@ -18,6 +18,8 @@ _INLINE = frozenset(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rp rt ruby s
     samp small span strike strong sub sup time tt u var""".split()
 )
+# These say nothing about the structure of a page, so they aren't counted as its tags.
+_EMPHASIS = frozenset("b code em i mark strong sub sup u".split())
 _WIDGETS = frozenset("audio button canvas label object select svg template video".split())
 _IMPLIED = frozenset(["html", "head", "body"])
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -125,7 +127,7 @@ class _TreeBuilder:
                 self._push(Node(tag, None))
                 self._hidden = self._hidden or self._open[-1]
         elif tag in _INLINE:
-            self._tags += 1
+            self._tags += tag not in _EMPHASIS
             if tag == "a" and ("href" in attributes or not attributes.keys() & {"name", "id"}):
                 self._link_in = self._open[-1]
                 self._link_tags += 1

@@ -42,6 +42,7 @@ _PROSE_TAGS = HEADINGS | {"", "p", "blockquote", "pre"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # The factor on a density sum for lying in what the page calls its article, and again for a headline.
+# A second-level heading counts for half a headline.
 _LABEL_BONUS = 4.0
 # The density formula degenerates on a page without links, so it assumes at least this share of them.
 _LEAST_LINK_SHARE = 0.1
@@ -106,14 +107,19 @@ class _Page:
 
     def density_sum(self, node: Node) -> float:
         total = sum(self.density[child] for child in node.children)
-        return total * _LABEL_BONUS ** ((node in self.declared) + _has_headline(node))
+        subheaded = node is not self.body and any(child.tag == "h2" for child in node.children[:-1])
+        return total * _LABEL_BONUS ** ((node in self.declared) + (_has_headline(node) or subheaded / 2))
 
     def content(self) -> set[Node]:
         """The roots of the subtrees that make up the article."""
         best = max(self.nodes, key=self.density_sum)
         path = list(_up_from(best))
         threshold = min(self.density[node] for node in path)
-        chosen = {best, *filter(_is_article, path)}
+        if best is self.body:
+            # The article has no element of its own, so each part of the page must qualify by itself.
+            parts = (node for node in best.children if self._is_shown(node))
+            return {node for node in parts if node.tag != "div" or self.density[node] >= threshold}
+        chosen = {best, *filter(_is_article, path), *_heading_before(best)} - self.furniture
         for inner, outer in pairwise(path):
             if _is_main(inner):
                 break
@@ -135,14 +141,17 @@ class _Page:
     def text(self) -> str:
         shown = self.content()
         for node in self.nodes[1:]:
-            if node.parent in shown and node not in self.furniture and not self._is_link_list(node):
+            if node.parent in shown and self._is_shown(node):
                 shown.add(node)
         return " ".join(node.text for node in self.nodes if node.text and node in shown)
 
-    def _is_link_list(self, node: Node) -> bool:
-        if node.tag in _PROSE_TAGS or node in self.prosaic:
+    def _is_shown(self, node: Node) -> bool:
+        """Whether a part of the article is neither furniture nor a list of links."""
+        if node in self.furniture:
             return False
-        return node.link_tags > 1 and node.link_chars >= _LINK_LIST_SHARE * node.chars
+        if (node.tag or node.parent.tag) in _PROSE_TAGS or node in self.prosaic:
+            return True
+        return node.link_tags < 2 or node.link_chars < _LINK_LIST_SHARE * node.chars
 
 
 def _composite_density(node: Node, page_link_share: float) -> float:
@@ -171,6 +180,17 @@ def _has_headline(node: Node) -> bool:
     return node.parent is not None and len(node.children) > 1 and any(map(_is_headline, node.children))
 
 
+def _heading_before(node: Node) -> list[Node]:
+    """The heading right before a node that has no headline, however deeply it is wrapped."""
+    place = node.parent.children.index(node)
+    if not place or _has_headline(node) or node.parent.parent is None:
+        return []
+    before = node.parent.children[place - 1]
+    while before.tag not in HEADINGS and len(before.children) == 1:
+        before = before.children[0]
+    return [before] if before.tag in HEADINGS else []
+
+
 def _is_article(node: Node) -> bool:
     return node.tag == "article" or node.attributes.get("itemprop") == "articleBody"
 

@@ -43,6 +43,8 @@ LAYOUTS = {
     "one class for all rows": "".join(f"<div class=row>{part}</div>" for part in (LINKS, NOTICE, STORY)),
     "unlabelled comments in main": f"<main><div>{STORY}</div><div>{REMARKS * 3}</div></main>",
     "nested articles": f"<article>{STORY}<div><article><p>{NOTICE}</p></article></div></article>",
+    "no element of its own": f"<a href=/>Home</a> | <a href=/n>News</a>{LINKS}{STORY}<div>(c) 2024</div>",
+    "wrapped headline": f"{LINKS}<div><div><h2>{TITLE}</h2></div><div id=text>{BODY}</div></div>",
     "form around the page": f"<form><div class='sidebar-layout'>{LINKS}<div>{STORY}</div></div></form>",
     "hidden parts": f"""<div style="DISPLAY: none">{REMARKS}</div><article>{STORY}<p hidden>{NOTICE}</p>
         <svg><text>1</text></svg><noscript>{NOTICE}</noscript><!-- <p>{NOTICE}</p> --></article>""",
@@ -107,3 +109,10 @@ def test_odd_rows(spark):
         extract_main_text(pages), [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
     )
     assert extract_main_text(pages.limit(0)).isEmpty()
+
+
+def test_an_article_full_of_links_and_emphasis_beats_a_plain_notice():
+    pieces = [prose(n, 15) for n in range(4)]
+    marked_up = "<p>{} <a href=/x>see</a> {} <em>so</em> {} <b>too</b> {}</p>".format(*pieces)
+    page = f"<div>{LINKS}</div><div><p>{NOTICE}</div><div><h2>{TITLE}</h2>{marked_up * 2}</div>"
+    assert main_text(page) == " ".join([TITLE, *["{} see {} so {} too {}".format(*pieces)] * 2])
