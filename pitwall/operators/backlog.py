@@ -12,7 +12,7 @@ A few passes usually do, as one is needed per link in the longest chain of depen
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -177,6 +177,8 @@ class _Backlog:
 
     def changes(self, history: _History, guess: _Guess) -> Changes:
         """What to store once the guess is stable. Only now are all the laps and rulings applied."""
+        inserts, versions, transfers = materialize_all(history.inserts, history.versions, history.transfers)
+        history = replace(history, inserts=inserts, versions=versions, transfers=transfers)
         answered = roster.answer_registrations(roster.registrations(self.log), history.served)
         receipts, refused = self._catalog_verdicts(history, answered)
 
@@ -207,7 +209,7 @@ class _Backlog:
         """The new rows of the tables that only grew, and all rows of those that lost or changed one."""
         inserted = catalog.inserted_rows(history.inserts) | {ENGINE.name: _new_engines(history)}
         registered = roster.registered_rows(answered)
-        transfers = materialize(history.transfers.where(F.col("outcome") == rules.ACCEPTED))
+        transfers = history.transfers.where(F.col("outcome") == rules.ACCEPTED)
         altered = stack([guess.removals, transfers]).select("table_name").distinct().collect()
         appended, replaced = {}, {}
         for table in CATALOG:

@@ -39,12 +39,12 @@ def laid_out(laps: DataFrame) -> DataFrame:
 
 def months_of(laps: DataFrame) -> list[str]:
     """The first days of the months that have any of the laps, as ISO dates. The calendar bounds them."""
-    months = with_month(laps).selectExpr(f"CAST({LAP_MONTH} AS STRING)").distinct()
+    months = with_month(laps).select(LAP_MONTH).distinct().selectExpr(f"CAST({LAP_MONTH} AS STRING)")
     return sorted(month for (month,) in months.collect())
 
 
 def in_months(months: Sequence[str]) -> Column:
-    return F.col(LAP_MONTH).cast("string").isin(list(months))
+    return F.col(LAP_MONTH).isin([F.lit(month).cast("date") for month in months])
 
 
 def laps_during(laps: DataFrame, ranges: DataFrame, start: str, end: str) -> DataFrame:

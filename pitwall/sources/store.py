@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitwall.plans.sizes import is_small
 from pitwall.session import side_by_side
 from pitwall.sources.files import Folder
 
@@ -151,10 +152,7 @@ class Store:
         if (column := write.partition_by) is None:
             write.rows.write.parquet(table + part)
             return [part]
-        # Either way each task gets few partitions, so the files don't multiply with the tasks.
-        rows = write.rows
-        grouped = rows.orderBy(column, *write.sort_by) if write.sort_by else rows.hint("rebalance", column)
-        grouped.write.parquet(table + part, partitionBy=column)
+        _grouped(write.rows, column, write.sort_by).write.parquet(table + part, partitionBy=column)
         return [path.removeprefix(table) for path in self._folder.matches(f"{name}/{part}/*=*")]
 
     def compact(self, names: Sequence[str] | None = None, recent_only: bool = False) -> None:
@@ -202,6 +200,13 @@ class Store:
         return [path for path in unused if _version_of(path) <= self.version]
 
 
+def _grouped(rows: DataFrame, column: str, sort_by: Sequence[str]) -> DataFrame:
+    """Bring the rows of each partition together, so that its files don't multiply with the tasks."""
+    if sort_by and not is_small(rows):
+        return rows.orderBy(column, *sort_by)
+    return rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
+
+
 def _commit_file(version: int) -> str:
     return f"{_COMMITS}/{version:012d}.json"
 

@@ -44,9 +44,9 @@ def _minute(instant: str) -> str:
 # whole days of each of its months, then whole minutes of its first and last day, then the laps of its
 # first and last minute. So a call never meets the other laps of its driver, however many they are.
 _LAP_TIME_UNITS = f"""stack(3,
-    'lap', {_minute("date_time")}, NULL, date_time,
-    'minute', {_day("date_time")}, {_minute("date_time")}, NULL,
-    'day', {_day(LAP_MONTH)}, {_day("date_time")}, NULL) AS (unit, filed_under, number, instant)"""
+    'lap', minute, NULL, date_time,
+    'minute', day, minute, NULL,
+    'day', {_day(LAP_MONTH)}, day, NULL) AS (unit, filed_under, number, instant)"""
 
 _RACE_LENGTH = f"""{_DEFINE} race_length(
         id_driver BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, track_name STRING)
@@ -70,9 +70,8 @@ _RACE_LENGTH = f"""{_DEFINE} race_length(
                               trunc(CAST(start_time AS DATE), 'MONTH') AS first_month,
                               trunc(CAST(end_time AS DATE), 'MONTH') AS last_month))
              ) AS parts
-        JOIN track ON rtrim(track.track_name) = parts.name
         JOIN lap_time_totals AS totals
-            ON totals.id_driver = parts.driver AND totals.id_track = track.id_track
+            ON totals.id_driver = parts.driver AND totals.name = parts.name
             AND totals.{LAP_MONTH} = parts.month
             AND totals.unit = parts.unit AND totals.filed_under = parts.filed_under
         WHERE parts.month <= parts.last_month AND if(parts.unit = 'lap',
@@ -106,9 +105,12 @@ def register(spark: SparkSession, stored: Tables) -> None:
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     laps, place = laps_by_month(stored), [LAP_MONTH, "id_driver", "id_track"]
-    units = laps.selectExpr(*place, "laptime_ms", _LAP_TIME_UNITS)
+    timed = laps.selectExpr("*", f"{_day('date_time')} AS day", f"{_minute('date_time')} AS minute")
+    units = timed.selectExpr(*place, "laptime_ms", _LAP_TIME_UNITS)
     totals = units.groupBy(*place, "unit", "filed_under", "number", "instant")
-    totals.agg(F.sum("laptime_ms").alias("total_ms")).createOrReplaceTempView("lap_time_totals")
+    totals = totals.agg(F.sum("laptime_ms").alias("total_ms"))
+    names = tables["track"].selectExpr("id_track", "rtrim(track_name) AS name")
+    totals.join(names, "id_track").createOrReplaceTempView("lap_time_totals")
     counts = drivetrain_counts(tables["lap"], tables["car"], ["id_track"])
     counts.createOrReplaceTempView("drivetrain_counts")
     # Joining on the month lets Spark skip the folders of the months that no call asks about.
