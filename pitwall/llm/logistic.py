@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +36,9 @@ class Linear(NamedTuple):
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, importance: np.ndarray, penalty: float) -> Linear:
     """Newton's method with step halving. `penalty` pulls the weights to 0; without rows, all is 0."""
-    design = np.column_stack([features, np.ones(len(features))])
-    pull = np.append(np.full(features.shape[1], penalty), 1e-3)
+    used = features.any(axis=0)
+    design = np.column_stack([features[:, used], np.ones(len(features))])
+    pull = np.append(np.full(used.sum(), penalty), 1e-3)
 
     def loss(weights: np.ndarray) -> float:
         odds = design @ weights
@@ -53,14 +55,26 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, importance: np.ndarr
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step
-    return Linear(weights[:-1], float(weights[-1]))
+    by_feature = np.zeros(len(used))
+    by_feature[used] = weights[:-1]
+    return Linear(by_feature, float(weights[-1]))
 
 
-def calibrate(model: Linear, features: np.ndarray, targets: np.ndarray) -> Linear:
-    """Platt's scaling on held-out rows. The model stays as it is unless they hold both outcomes."""
+def calibrated_mean(
+    models: Sequence[Linear], features: np.ndarray, targets: np.ndarray, folds: np.ndarray
+) -> Linear:
+    """The mean of models that each left out one fold, under Platt's scaling of their scores on that fold.
+
+    The mean stays unscaled unless the rows hold both outcomes.
+    """
+    weights, bias = (np.mean(parts, axis=0) for parts in zip(*models))
     positive, negative = targets.sum(), (1 - targets).sum()
     if not positive or not negative:
-        return model
+        return Linear(weights, float(bias))
+    unseen = np.choose(folds, [model.of(features) for model in models])
     softened = np.where(targets == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
-    scale = fit_logistic(model.of(features)[:, None], softened, np.ones(len(targets)), penalty=1.0)
-    return Linear(model.weights * scale.weights[0], float(model.bias * scale.weights[0] + scale.bias))
+    scale = fit_logistic(unseen[:, None], softened, np.ones(len(targets)), penalty=1.0)
+    if scale.weights[0] < 0:
+        # A model that does worse than chance knows nothing, and mustn't be read backwards.
+        return Linear(np.zeros_like(weights), float(np.log((positive + 1) / (negative + 1))))
+    return Linear(weights * scale.weights[0], float(bias * scale.weights[0] + scale.bias))

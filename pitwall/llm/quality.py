@@ -2,8 +2,8 @@
 
 Labels are scarce and documents are not. Two classifiers start from a sample of labelled documents,
 one on the text and one on the metadata. In each exchange both score every unlabelled document, and
-each one's most confident verdicts become training rows for the other. Both are calibrated on
-labelled documents that neither trains on, so a view that knows nothing is never confident and
+each one's most confident verdicts become training rows for the other. Both are calibrated by
+cross-validation on the labelled documents, so a view that knows nothing is never confident and
 teaches nothing. A document's score adds up the evidence of the two views.
 
 Each fault that the labels name, such as junk or abuse, gets such a pair. Only bounded samples reach
@@ -24,10 +24,11 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.expressions import constant_array
-from pitwall.llm.logistic import Linear, calibrate, fit_logistic
-from pitwall.llm.quality_features import METADATA_SLOTS, content_features, metadata_features, vocabularies
-from pitwall.llm.tasks import map_texts, ship_library, text_slices
-from pitwall.plans.joins import broadcast_if_few
+from pitwall.llm.logistic import Linear, calibrated_mean, fit_logistic
+from pitwall.llm.markers import FOLDS, find_markers
+from pitwall.llm.quality_features import METADATA_SLOTS, content_features, metadata_features
+from pitwall.llm.tasks import ship_library, text_slices
+from pitwall.plans.joins import broadcast_if_few, stack
 from pitwall.sources.scratch import materialize
 
 # Each fault with the SQL condition, over the table of labels, that a document has it.
@@ -35,13 +36,11 @@ FAULTS = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 
 _VIEWS = ("content", "metadata")
 _PENALTIES = {"content": 0.01, "metadata": 3.0}
-_HELD_OUT_ONE_IN = 4
-_MOST_MARKERS, _LEAST_MARKER_CHI_SQUARE = 1024, 20.0
 
 
 @dataclass(frozen=True)
 class Training:
-    """At most `max_labelled` labelled documents are used, a quarter of them for calibration.
+    """At most `max_labelled` labelled documents are used, each for both fitting and calibration.
 
     In each of the `exchanges`, each view passes on up to `picks` documents per outcome of which it
     is at least `confidence` sure. Together they weigh at most `trust` times the true labels.
@@ -110,14 +109,19 @@ def train_classifier(
     conditions = [F.expr(condition) for condition in faults.values()]
     verdicts = labels.groupBy("doc_id").agg(F.array(*map(F.bool_or, conditions)).alias("faults"))
     sample = materialize(_labelled_sample(docs, verdicts, training))
-    markers = _find_markers(sample.where("NOT held_out"), len(faults))
+    markers, markers_without = find_markers(sample, len(faults))
 
-    def describe(rows: DataFrame, *columns: Column | str) -> DataFrame:
-        content = _per_text(rows, lambda texts: content_features(texts, markers))
+    def describe(rows: DataFrame, listed: Sequence[np.ndarray], *columns: Column | str) -> DataFrame:
+        content = _per_text(rows, lambda texts: content_features(texts, listed))
         return rows.select(*columns, content.alias("content"), metadata_features().alias("metadata"))
 
-    labelled = sorted(describe(sample, "doc_id", "faults", "held_out").collect())
-    described = describe(docs, "doc_id", F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("lot"))
+    folds = (
+        describe(sample.where(F.col("fold") == fold), listed, "doc_id", "faults", "fold")
+        for fold, listed in enumerate(markers_without)
+    )
+    labelled = sorted(stack(folds).collect())
+    lot = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("lot")
+    described = describe(docs, markers, "doc_id", lot)
     labelled_ids = broadcast_if_few(labels.select("doc_id"))
     pool = materialize(described.where("doc_id IS NOT NULL")).join(labelled_ids, "doc_id", "left_anti")
 
@@ -141,46 +145,19 @@ def _per_text(docs: DataFrame, measure: Callable[[pa.Array], np.ndarray]) -> Col
         starts = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
         return pa.ListArray.from_arrays(starts, rows.ravel())
 
-    return F.arrow_udf(measure_all, "array<float>")("text")
+    return F.arrow_udf(measure_all, "array<float>")(F.make_valid_utf8("text"))
 
 
 def _labelled_sample(docs: DataFrame, verdicts: DataFrame, training: Training) -> DataFrame:
-    """A seeded choice of labelled documents, with their `faults` and whether each is `held_out`."""
+    """A seeded choice of labelled documents, with their `faults` and `fold`."""
     seed = F.lit(training.seed)
     present = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64(seed, "doc_id"), "doc_id").limit(training.max_labelled)
     rows = docs.select("doc_id", F.struct("text", "lang", "source", "n_chars").alias("doc"))
     once = rows.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "faults").agg(F.max("doc").alias("doc"))
     # Copies of a text stay on one side, or calibration would reward learning them by heart.
-    held_out = F.pmod(F.xxhash64(seed, "doc.text"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    return once.select("doc_id", "faults", held_out.alias("held_out"), "doc.*")
-
-
-def _find_markers(sample: DataFrame, n_faults: int) -> list[np.ndarray]:
-    """For each fault, the hashes of the words that are most clearly found in faulty documents alone."""
-
-    def split(batch: pa.RecordBatch) -> list[Sequence]:
-        return [batch["faults"], vocabularies(batch["text"]).to_arrow()]
-
-    def tally(value: str) -> Column:
-        return F.array(*(F.count_if(F.expr(f"faults[{fault}] = {value}")) for fault in range(n_faults)))
-
-    counts = [tally("true").alias("bad"), tally("false").alias("good")]
-    distinct = sample.select("faults", "text").distinct()
-    worded = materialize(map_texts(distinct, "text", split, "faults array<boolean>, words array<bigint>"))
-    totals = worded.agg(*counts).first()
-    words = worded.select("faults", F.explode("words").alias("word"))
-    usage = materialize(words.groupBy("word").agg(*counts))
-
-    markers = []
-    for fault, (all_bad, all_good) in enumerate(zip(totals.bad, totals.good)):
-        bad, good = F.col("bad")[fault].cast("double"), F.col("good")[fault].cast("double")
-        spread = (bad + good) * (all_bad + all_good - bad - good) * all_bad * all_good
-        chi_square = F.try_divide((all_bad + all_good) * (bad * all_good - good * all_bad) ** 2, spread)
-        telling = (bad >= 3) & (bad >= 4 * good) & (chi_square >= _LEAST_MARKER_CHI_SQUARE)
-        best = usage.where(telling).orderBy(chi_square.desc(), "word").limit(_MOST_MARKERS)
-        markers.append(np.array([row.word for row in best.collect()], np.int64).view(np.uint64))
-    return markers
+    fold = F.pmod(F.xxhash64(seed, "doc.text"), F.lit(FOLDS)).cast("int")
+    return once.select("doc_id", "faults", fold.alias("fold"), "doc.*")
 
 
 def _confident_verdicts(pool: DataFrame, pairs: Sequence[_Pair], training: Training) -> list[Row]:
@@ -211,21 +188,24 @@ def _fit_pair(
 ) -> _Pair:
     known = [row for row in labelled if row.faults[fault] is not None]
     targets = np.array([row.faults[fault] for row in known], float)
-    held_out = np.array([row.held_out for row in known], bool)
+    folds = np.array([row.fold for row in known], int)
 
     def fit(view: str) -> Linear:
         given = [row for row in taught if row.fault == fault and row.teacher != view]
-        features, own = _matrix(known, view, width), int((~held_out).sum())
-        model = fit_logistic(
-            np.concatenate([features[~held_out], _matrix(given, view, width)]),
-            np.append(targets[~held_out], [row.faulty for row in given]),
-            np.append(np.ones(own), np.full(len(given), min(1, training.trust * own / max(len(given), 1)))),
-            _PENALTIES[view],
-        )
-        return calibrate(model, features[held_out], targets[held_out])
+        features, given_features = _matrix(known, view, width), _matrix(given, view, width)
+
+        def fit_on(chosen: np.ndarray) -> Linear:
+            trust = min(1, training.trust * chosen.sum() / max(len(given), 1))
+            return fit_logistic(
+                np.concatenate([features[chosen], given_features]),
+                np.append(targets[chosen], [row.faulty for row in given]),
+                np.append(np.ones(chosen.sum()), np.full(len(given), trust)),
+                _PENALTIES[view],
+            )
+
+        return calibrated_mean([fit_on(folds != fold) for fold in range(FOLDS)], features, targets, folds)
 
-    basis = targets[held_out] if 0 < targets[held_out].sum() < held_out.sum() else targets[~held_out]
-    prior = float(np.log((basis.sum() + 1) / (len(basis) - basis.sum() + 1)))
+    prior = float(np.log((targets.sum() + 1) / (len(targets) - targets.sum() + 1)))
     return _Pair(*map(fit, _VIEWS), prior)
 
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitwall.llm.shingles import HashLists, hash_shingles, hash_words, split_at_punctuation
+from pitwall.llm.markers import Vocabularies
+from pitwall.llm.shingles import bare_words, hash_shingles, hash_words
 from pitwall.llm.tasks import utf8
 
 _SENTENCE_MARKS = ".,;:?'\"()-"
@@ -35,11 +36,6 @@ _SOURCE_SLOTS, _LANGUAGE_SLOTS, _LENGTH_SLOTS = 128, 32, 32
 METADATA_SLOTS = _SOURCE_SLOTS + _LANGUAGE_SLOTS + _LENGTH_SLOTS
 
 
-def vocabularies(texts: pa.Array) -> HashLists:
-    """The distinct words of each text."""
-    return hash_words(split_at_punctuation(texts))[0].distinct()
-
-
 def content_features(texts: pa.Array, markers: Sequence[np.ndarray]) -> np.ndarray:
     """A row per text: its make-up, how it repeats itself, and how many words it has of each marker list."""
     encoded = utf8(texts)
@@ -50,8 +46,10 @@ def content_features(texts: pa.Array, markers: Sequence[np.ndarray]) -> np.ndarr
         for members, usual in _CHARACTER_CLASSES
     ]
 
-    words, lengths = hash_words(split_at_punctuation(texts))
-    vocabulary, phrases = words.distinct(), hash_shingles(words, 3)
+    split = bare_words(texts)
+    words, lengths = hash_words(split)
+    vocabularies, phrases = Vocabularies(split, words), hash_shingles(words, 3)
+    n_distinct = vocabularies.words.sizes
     stutters = words.values == np.roll(words.values, 1)
     stutters[words.bounds[:-1][words.sizes > 0]] = False
     # Counts of words, each with about its share of ordinary prose.
@@ -59,28 +57,19 @@ def content_features(texts: pa.Array, markers: Sequence[np.ndarray]) -> np.ndarr
         (words.count(lengths <= 3), 0.4),
         (words.count(lengths >= 15), 0.01),
         (words.count(stutters), 0.0),
-        (words.sizes - vocabulary.sizes, 0.2),
+        (words.sizes - n_distinct, 0.2),
         (phrases.sizes - phrases.distinct().sizes, 0.0),
     )
     shares += [(count + usual * _PRIOR_WORDS) / (words.sizes + _PRIOR_WORDS) for count, usual in word_counts]
 
     marks = []
     for listed in markers:
-        found = vocabulary.count(_is_among(vocabulary.values, listed))
+        found = vocabularies.count_marked(listed)
         marks += [found >= step for step in _MARKER_STEPS]
-        marks.append(np.minimum(found / (vocabulary.sizes + _PRIOR_WORDS) / _TELLING_MARKER_SHARE, 1))
+        marks.append(np.minimum(found / (n_distinct + _PRIOR_WORDS) / _TELLING_MARKER_SHARE, 1))
     return np.column_stack([*shares, *np.sqrt(shares), *marks])
 
 
-def _is_among(values: np.ndarray, listed: np.ndarray) -> np.ndarray:
-    """`np.isin`, after the low bits have ruled most values out."""
-    sieve = np.zeros(2**16, bool)
-    sieve[listed.astype(np.uint16)] = True
-    among = sieve.take(values.astype(np.uint16))
-    among[among] = np.isin(values[among], listed)
-    return among
-
-
 def metadata_features() -> Column:
     """The slots, below `METADATA_SLOTS`, of a document's source, language and order of length."""
     octave = F.coalesce(F.floor(F.log2("n_chars")) + 1, F.lit(0))

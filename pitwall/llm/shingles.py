@@ -103,18 +103,29 @@ class HashLists:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
 
 
-def hash_words(texts: Sequence[bytes]) -> tuple[HashLists, np.ndarray]:
-    """The hashes of the space-separated words of each text, and the length of every word in bytes."""
+def _locate_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """With the texts laid end to end: the eight bytes from each place, and each word's start and length."""
     joined = b" ".join([b"", *texts, b" " * 8])
     in_word = np.frombuffer(joined, np.uint8) != 32
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    return eights, edges[::2], edges[1::2] - edges[::2]
+
+
+def word_heads(texts: Sequence[bytes], length: int) -> np.ndarray:
+    """The first `length` bytes, at most eight, of every space-separated word, as a little-endian number."""
+    eights, starts, lengths = _locate_words(texts)
+    return eights[starts] & _LOW_BYTES[np.minimum(lengths, length)]
+
+
+def hash_words(texts: Sequence[bytes]) -> tuple[HashLists, np.ndarray]:
+    """The hashes of the space-separated words of each text, and the length of every word in bytes."""
+    eights, starts, lengths = _locate_words(texts)
 
     # A word is read eight bytes at a time. Each piece is hashed with its distance from the word's end.
     pieces = (lengths + 7) >> 3
     skipped = 8 * count_up(pieces)
     left = np.repeat(lengths, pieces) - skipped
-    eights = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
     read = eights[np.repeat(starts, pieces) + skipped] & _LOW_BYTES[np.minimum(left, 8)]
     hashes = np.add.reduceat(scramble(scramble(read) + left.view(np.uint64)), bounds_of(pieces)[:-1])
 

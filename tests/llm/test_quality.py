@@ -13,6 +13,7 @@ from tests.llm import corpora
 from tests.llm.corpora import prose, words
 
 JUNK_ONLY = {"low_quality": "quality = 0"}
+AS_LETTERS = str.maketrans("0123456789", "bcdfghjklm")
 
 
 def test_held_out_accuracy_on_a_realistic_corpus(spark, sample_dir):
@@ -59,6 +60,30 @@ def test_metadata_teaches_the_text_view_a_kind_of_junk_that_has_no_label(spark):
     assert kept_from_the_new_source(exchanges=2) == ["good"] * 20
 
 
+def test_forms_of_an_insult_that_no_label_shows_are_caught_by_their_stem(spark):
+    def text(n):
+        # The insult is made up for the test. No two documents share a form of it.
+        forms = [f"grumx{n}{ending}" for ending in ("a", "os", "ito")] if n % 8 == 0 else []
+        return " ".join(words(n, 60) + forms + words(-n, 63 - len(forms)) + [f"{n}a {n}os"] * (not forms))
+
+    docs = corpora.documents(spark, (text(n).translate(AS_LETTERS) for n in range(100, 900)))
+    labels = corpora.table(spark, "labels", [(n - 100, 1, int(n % 8 == 0)) for n in range(100, 500)])
+    rejected = train_classifier(docs, labels).score(docs).where("NOT keep").select("doc_id")
+    assert_same_rows(rejected, [(n - 100,) for n in range(100, 900) if n % 8 == 0])
+
+
+def test_a_few_hundred_labels_carry_over_to_another_corpus(spark, sample_dir):
+    classifier = train_classifier(*(read_table(spark, sample_dir, name) for name in ("documents", "labels")))
+    folder = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    unseen = docs.join(read_table(spark, sample_dir, "documents"), "text", "left_anti")
+    shares = classifier.score(unseen).join(labels.where("quality = 1"), "doc_id").selectExpr(
+        "avg(int(NOT keep)) FILTER (WHERE toxic = 1)", "avg(int(keep)) FILTER (WHERE toxic = 0)"
+    )
+    abuse_caught, clean_kept = shares.first()
+    assert abuse_caught > 0.8 and clean_kept > 0.98, (abuse_caught, clean_kept)
+
+
 def test_odd_rows_get_the_same_scores_however_they_are_partitioned(spark, as_if_huge):
     texts = [prose(n, 60) if n % 3 else "!! ".join(words(n, 60)).upper() for n in range(90)]
     rows = [*enumerate([*texts, *corpora.ODD_TEXTS, prose("long", corpora.LONG_WORDS)])]
