@@ -11,11 +11,12 @@ therefore described by the markers of the other folds, and a model learns what t
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.llm.shingles import HashLists, bare_words, bounds_of, hash_words, scramble, word_heads
@@ -76,27 +77,25 @@ class Vocabularies:
 
 
 def find_markers(sample: DataFrame, n_faults: int) -> Markers:
-    """Learn from rows of `text`, `fold` and `faults`, which has true, false or null for each fault."""
-    rows = sample.select("fold", "faults", F.make_valid_utf8("text").alias("text")).distinct()
-    schema = "fold int, faults array<boolean>, term array<bigint>, forms array<bigint>"
-    termed = materialize(map_texts(rows, "text", _list_terms, schema))
-    uses = termed.selectExpr("fold", "faults", "inline(arrays_zip(term, forms))")
-    suspect = uses.where("array_contains(faults, true)").groupBy("term").count()
+    """Learn from a written table of doc_id, `text`, `fold` and `faults` (true, false or null for each).
+
+    Copies of a text with the same labels count once.
+    """
+    firsts = sample.groupBy(F.xxhash64("text"), "faults").agg(F.min("doc_id").alias("doc_id"))
+    docs = sample.join(broadcast_if_few(materialize(firsts.select("doc_id"))), "doc_id", "left_semi")
+    suspect = _uses(docs.where("array_contains(faults, true)")).groupBy("term").count()
     suspect = materialize(suspect.where(F.col("count") >= _LEAST_DOCUMENTS).select("term"))
-    usage = uses.join(broadcast_if_few(suspect), "term", "left_semi").groupBy("term", "fold", "faults")
-    usage = usage.agg(F.count("*").alias("docs"), F.expr(f"sum(least(forms, {_MOST_FORMS})) AS uses"))
+    uses = _uses(docs).join(broadcast_if_few(suspect), "term", "left_semi")
 
     lesson = ["left_out", "fault"]
-    shares = _by_lesson(termed).groupBy(*lesson).agg(F.expr("avg(int(faulty)) AS share"))
-    tallies = _by_lesson(usage).groupBy(*lesson, "term").agg(
-        F.expr("sum(if(faulty, docs, 0)) AS bad_docs"),
-        F.expr("sum(if(faulty, uses, 0)) AS bad"),
-        F.expr("sum(if(faulty, 0, uses)) AS good"),
-    )
+    sizes = _tally(docs.withColumn("uses", F.lit(1)), [], n_faults)
+    # There is one share per fault and fold.
+    shares = F.broadcast(sizes.selectExpr(*lesson, "try_divide(bad, bad + good) AS share"))
+    tallies = _tally(uses, ["term"], n_faults).join(shares, lesson)
+    chi_square = F.expr("try_divide(pow(bad - (bad + good) * share, 2), (bad + good) * share * (1 - share))")
     lopsided = tallies.where(f"bad_docs >= {_LEAST_DOCUMENTS} AND bad >= {_LEAST_RATIO} * good")
-    # `shares` has one row per fault and fold.
-    telling = lopsided.join(F.broadcast(shares), lesson).where(_chi_square() >= _LEAST_CHI_SQUARE)
-    place = F.row_number().over(Window.partitionBy(*lesson).orderBy(_chi_square().desc(), "term"))
+    telling = lopsided.where(chi_square >= _LEAST_CHI_SQUARE)
+    place = F.row_number().over(Window.partitionBy(*lesson).orderBy(chi_square.desc(), "term"))
     best = telling.withColumn("place", place).where(F.col("place") <= _MOST_MARKERS)
 
     found = [[[] for _ in range(n_faults)] for _ in range(FOLDS + 1)]
@@ -106,18 +105,34 @@ def find_markers(sample: DataFrame, n_faults: int) -> Markers:
     return Markers(overall=lists[FOLDS], without_fold=lists[:FOLDS])
 
 
-def _list_terms(batch: pa.RecordBatch) -> list[Sequence]:
-    texts = bare_words(batch["text"])
-    terms, forms = Vocabularies(texts, hash_words(texts)[0]).forms()
-    return [batch["fold"], batch["faults"], terms.to_arrow(), forms.to_arrow()]
-
+def _uses(docs: DataFrame) -> DataFrame:
+    """A row per document and `term`, with the `uses` that the document counts for."""
 
-def _by_lesson(rows: DataFrame) -> DataFrame:
-    """Each row for every `fault` that it has a label for, and every other fold, or none, being `left_out`."""
-    judged = rows.selectExpr("*", "posexplode(faults) AS (fault, faulty)").where("faulty IS NOT NULL")
-    return judged.selectExpr("*", f"explode(sequence(0, {FOLDS})) AS left_out").where("left_out != fold")
+    def list_terms(batch: pa.RecordBatch) -> list[Sequence]:
+        texts = bare_words(batch["text"])
+        terms, forms = Vocabularies(texts, hash_words(texts)[0]).forms()
+        return [batch["fold"], batch["faults"], terms.to_arrow(), forms.to_arrow()]
 
-
-def _chi_square() -> Column:
-    """How far a term's uses in faulty documents exceed those documents' `share` of all."""
-    return F.expr("try_divide(pow(bad - (bad + good) * share, 2), (bad + good) * share * (1 - share))")
+    rows = docs.select("fold", "faults", F.make_valid_utf8("text").alias("text"))
+    schema = "fold int, faults array<boolean>, term array<bigint>, forms array<bigint>"
+    listed = map_texts(rows, "text", list_terms, schema)
+    terms = listed.selectExpr("fold", "faults", "inline(arrays_zip(term, forms))")
+    return terms.withColumn("uses", F.least("forms", F.lit(_MOST_FORMS)))
+
+
+def _tally(rows: DataFrame, keys: Sequence[str], n_faults: int) -> DataFrame:
+    """Per key, `fault` and fold `left_out` (`FOLDS` for none): `bad_docs`, and `bad` and `good` uses."""
+    sums = {"bad_docs": ("true", "1"), "bad": ("true", "uses"), "good": ("false", "uses")}
+    cells = [
+        F.expr(f"sum(if(fold = {fold} AND faults[{fault}] = {label}, {amount}, 0)) AS {name}_{fault}_{fold}")
+        for fault, fold in product(range(n_faults), range(FOLDS))
+        for name, (label, amount) in sums.items()
+    ]
+
+    def lesson(left_out: int, fault: int) -> str:
+        kept = [fold for fold in range(FOLDS) if fold != left_out]
+        totals = (f"{' + '.join(f'{name}_{fault}_{fold}' for fold in kept)} AS {name}" for name in sums)
+        return f"struct({left_out} AS left_out, {fault} AS fault, {', '.join(totals)})"
+
+    lessons = ", ".join(lesson(*each) for each in product(range(FOLDS + 1), range(n_faults)))
+    return rows.groupBy(*keys).agg(*cells).selectExpr(*keys, f"inline(array({lessons}))")
