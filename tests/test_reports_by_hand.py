@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from pitwall.operators.ratings import driver_ratings
 from pitwall.queries import boards, pace, quality, races
 from tests import worlds
 from tests.compare import assert_same_rows
@@ -86,6 +87,15 @@ def test_a_race_with_a_dead_heat(report, query, columns, expected):
     assert_same_rows(report(query, RACE_LAPS, columns, lookup_call=RACE_CALLS), expected)
 
 
+def test_one_rating_step_skips_the_duel_of_the_dead_heat(report):
+    def one_step(spark, folder):
+        return driver_ratings(races.race_results(spark, folder), iterations=1)
+
+    # From strengths of 1, a step gives (wins + 1) / (1 + duels / 2).
+    rated = report(one_step, RACE_LAPS, "id_driver n_duels n_wins strength", lookup_call=RACE_CALLS)
+    assert_same_rows(rated, [(1, 2, 2, 1.5), (2, 2, 2, 1.5), (4, 3, 1, 0.8), (3, 3, 0, 0.4)])
+
+
 def test_a_ruling_moves_everyone_behind_the_lap_it_strikes(report):
     ruling = dict(seq=1, id_driver=3, start_time=at(10, 1), end_time=at(10, 1), info_given=False)
     moves = report(
