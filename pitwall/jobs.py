@@ -215,16 +215,21 @@ def export_lap_details(stored: Tables, export_dir: str) -> DataFrame:
     return publish(details, export_dir, LAP_DETAILS, partition_by="id_track")
 
 
+def open_personal_bests(stored: Tables, bests_dir: str) -> Store:
+    """The folder that keeps the table of personal bests, which is built from the stored laps if missing."""
+    store = Store(stored["lap"].sparkSession, bests_dir)
+    if PERSONAL_BESTS not in store:
+        built = leaderboards.best_laps(stored["lap"], COMBINATION).withColumn("outcome", F.lit("kept"))
+        store.commit({PERSONAL_BESTS: upsert(built, COMBINATION)}, {_LAST_MERGED_LAP: _last_lap(stored)})
+    return store
+
+
 def upsert_personal_bests(stored: Tables, feed: DataFrame, bests_dir: str) -> DataFrame:
     """Merge a feed's new laps into the table of personal bests, building it first if need be.
 
     Laps stored since the last merge are merged too, so the feed may be ingested before or after.
     """
-    store, laps = Store(feed.sparkSession, bests_dir), stored["lap"]
-    last_lap = _lap_mark(stored) if isinstance(stored, Database) else laps.agg(F.max(LAP.id)).first()[0]
-    if PERSONAL_BESTS not in store:
-        built = leaderboards.best_laps(laps, COMBINATION).withColumn("outcome", F.lit("kept"))
-        store.commit({PERSONAL_BESTS: upsert(built, COMBINATION)}, {_LAST_MERGED_LAP: last_lap})
+    store, laps, last_lap = open_personal_bests(stored, bests_dir), stored["lap"], _last_lap(stored)
     merged = store.state.get(_LAST_MERGED_LAP)
     stored_since = laps if merged is None else laps.where(F.col(LAP.id) > merged)
     new_laps = stack([stored_since, intake.new_laps(judge_feed(stored, feed))])
@@ -233,6 +238,19 @@ def upsert_personal_bests(stored: Tables, feed: DataFrame, bests_dir: str) -> Da
     return store[PERSONAL_BESTS]
 
 
+def revise_personal_bests(stored: Tables, amended: DataFrame, bests_dir: str) -> DataFrame:
+    """Work out anew the personal bests of laps that were corrected, relabelled or deleted.
+
+    `amended` has the driver, track and car of those laps. Their entries then follow the stored laps
+    alone, so ingest a merged feed first. Only entries that change are written, and one left without a
+    clean lap is removed.
+    """
+    store = open_personal_bests(stored, bests_dir)
+    revised = leaderboards.revised_bests(store[PERSONAL_BESTS], stored["lap"], amended)
+    store.commit({PERSONAL_BESTS: upsert(revised, COMBINATION, delete_if=F.isnull("best_ms"))})
+    return store[PERSONAL_BESTS]
+
+
 def train_model(model: ModuleType, stored: Tables, until: datetime, model_dir: str) -> None:
     """Train one of the predicting models on the laps before a time, and save it."""
     laps = laps_by_month(stored).where(F.col(LAP_MONTH) <= until.date()).drop(*LAYOUT)
@@ -254,6 +272,10 @@ def _lap_mark(db: Database) -> int:
     return db.high_water(LAP.name)[LAP.name]
 
 
+def _last_lap(stored: Tables) -> int | None:
+    return _lap_mark(stored) if isinstance(stored, Database) else stored["lap"].agg(F.max(LAP.id)).first()[0]
+
+
 def _commit(db: Database, changes: Changes, strict: bool) -> DataFrame:
     if strict:
         for log, refused in changes.refused.items():

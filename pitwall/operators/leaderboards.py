@@ -37,6 +37,7 @@ from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
 _BOARD_ENTRY = ["id_track", "id_driver"]
+_OUTCOME = "if(was_built, 'updated', 'inserted') AS outcome"
 
 
 def best_laps(laps: DataFrame, keys: Sequence[str], extras: Sequence[str] = ()) -> DataFrame:
@@ -131,13 +132,31 @@ def qualifying_order(laps: DataFrame) -> DataFrame:
 def improved_bests(bests: DataFrame, new_laps: DataFrame) -> DataFrame:
     """The personal bests that new laps set. An entry that new laps began stays 'inserted' for good."""
     challengers = materialize(best_laps(new_laps, COMBINATION))
-    standing = narrow_to_keys(bests, challengers, COMBINATION).selectExpr(
-        *COMBINATION, "struct(best_ms, set_at) AS standing", "outcome != 'inserted' AS was_built"
-    )
     return (
-        challengers.join(standing, COMBINATION, "left")
+        challengers.join(_standing(bests, challengers), COMBINATION, "left")
         .where("standing IS NULL OR struct(best_ms, set_at) < standing")
-        .selectExpr(*challengers.columns, "if(was_built, 'updated', 'inserted') AS outcome")
+        .selectExpr(*challengers.columns, _OUTCOME)
+    )
+
+
+def revised_bests(bests: DataFrame, laps: DataFrame, amended: DataFrame) -> DataFrame:
+    """The personal bests that `laps` no longer bear out, among the combinations of the `amended` laps.
+
+    Each comes with its new time, which may be slower, or with nulls if no clean lap is left.
+    """
+    touched = materialize(amended.select(*COMBINATION).distinct())
+    current = best_laps(narrow_to_keys(laps, touched, COMBINATION), COMBINATION)
+    return (
+        touched.join(current, COMBINATION, "left")
+        .join(_standing(bests, touched), COMBINATION, "left")
+        .where("NOT (best_ms <=> standing.best_ms AND set_at <=> standing.set_at)")
+        .selectExpr(*current.columns, _OUTCOME)
+    )
+
+
+def _standing(bests: DataFrame, wanted: DataFrame) -> DataFrame:
+    return narrow_to_keys(bests, wanted, COMBINATION).selectExpr(
+        *COMBINATION, "struct(best_ms, set_at) AS standing", "outcome != 'inserted' AS was_built"
     )
 
 

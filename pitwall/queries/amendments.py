@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import jobs
+from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.queries import definitions as terms
+from pitwall.queries.rulings import RELABEL_LAPS_SQL
 from pitwall.sources.database import Database, open_tables
+from pitwall.sources.scratch import materialize, scratch_path
 
 
 def correct_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +57,32 @@ SELECT table_name, row_id, if(count(first) = count(*), max(first), NULL) AS seq,
 FROM fates GROUP BY table_name, row_id HAVING n_deleted > 0"""
 
 
+def revise_personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of personal bests, kept right through all logged corrections, rulings and deletions."""
+    before, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)
+    bests_dir = scratch_path(spark, "bests")
+    jobs.open_personal_bests(before, bests_dir)
+    corrected = jobs.correct_laps(db, before["lap_feed"]).where("changed")
+    ruled = jobs.relabel_laps(db, before["lap_ruling"]).where("ruling_seq IS NOT NULL")
+    deleted = jobs.delete_laps(db, before["lap_deletion"]).where("table_name = 'lap'")
+    ids = materialize(stack([corrected, ruled, deleted.selectExpr("row_id AS id_lap")]).select("id_lap"))
+    amended = narrow_to_keys(before["lap"], ids, ["id_lap"]).join(ids, "id_lap", "left_semi")
+    return jobs.revise_personal_bests(db, amended, bests_dir)
+
+
+_BESTS = f"""SELECT {terms.COMBINATION}, laptime_ms AS best_ms, date_time AS set_at
+    FROM {{}} WHERE {terms.CLEAN}
+    QUALIFY row_number() OVER (PARTITION BY {terms.COMBINATION} ORDER BY laptime_ms, date_time) = 1"""
+REVISE_PERSONAL_BESTS_SQL = f"""
+WITH amended AS (
+    SELECT {terms.LAP_KEY}, coalesce(c.laptime_ms, l.laptime_ms) AS laptime_ms, r.lap_info
+    FROM lap l JOIN ({RELABEL_LAPS_SQL}) r USING (id_lap) LEFT JOIN ({CORRECT_LAPS_SQL}) c USING (id_lap)
+    WHERE id_lap NOT IN (SELECT row_id FROM ({DELETE_LAPS_SQL}) WHERE table_name = 'lap'))
+SELECT b.*, CASE WHEN a.best_ms IS NULL THEN 'inserted'
+    WHEN a.best_ms = b.best_ms AND a.set_at = b.set_at THEN 'kept' ELSE 'updated' END AS outcome
+FROM ({_BESTS.format("amended")}) b LEFT JOIN ({_BESTS.format("lap")}) a USING ({terms.COMBINATION})"""
+
+
 def merge_duplicate_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps that move, and the rows that go, when drivers with one name typed differently are merged."""
     return jobs.merge_duplicate_drivers(Database.sandbox(spark, data_dir))

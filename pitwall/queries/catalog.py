@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.operators import engines, roster
+from pitwall.plans.joins import stack
 from pitwall.sources.database import Database, open_tables
 
 
@@ -39,6 +41,27 @@ def replay_all_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.replay_all_writes(db, logs["lap_feed"], logs["lap_ruling"], logs["catalog_change"])
 
 
+def replay_followups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipt of every request that builds on new rows, such as a lap in a car that was just added.
+
+    They run among the catalog changes that add those rows, in order of arrival.
+    """
+    logs = open_tables(spark, data_dir)
+    # The two catalog logs number their requests independently, so each gets every other `seq`.
+    changes = stack(
+        logs[name].withColumn("seq", 2 * F.col("seq") + side)
+        for side, name in enumerate(["catalog_change", "catalog_followup"])
+    )
+    db, no_rulings = Database.sandbox(spark, data_dir), logs["lap_ruling"].limit(0)
+    receipts = jobs.replay_all_writes(db, logs["lap_followup"], no_rulings, changes)
+    return receipts.where("log = 'lap_feed' OR pmod(seq, 2) = 1").selectExpr(
+        "if(log = 'lap_feed', 'lap_followup', 'catalog_followup') AS log",
+        "if(log = 'lap_feed', seq, shiftright(seq, 1)) AS seq",
+        "outcome",
+        "row_id",
+    )
+
+
 def remove_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drivers, teams and countries that the logged removals take away."""
     return _try_out(jobs.remove_drivers, spark, data_dir)

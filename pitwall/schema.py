@@ -172,6 +172,7 @@ TABLES = {table.name: table for table in (*CATALOG, LAP)}
 
 FEED, RULINGS, CATALOG_CHANGES, LOOKUPS = "lap_feed", "lap_ruling", "catalog_change", "lookup_call"
 CATALOG_EDITS, DELETIONS = "catalog_edit", "lap_deletion"
+CATALOG_FOLLOWUPS, LAP_FOLLOWUPS = "catalog_followup", "lap_followup"
 # Feed rows that correct a stored lap have receipts of their own, beside those for trying to insert them.
 CORRECTIONS = "lap_correction"
 
@@ -213,6 +214,8 @@ LOGS = {
         id_track bigint, drivetrain string, engine_type string, turbo boolean, displacement int,
         min_weight int, max_weight int, min_bhp int, max_bhp int""",
 }
+# Follow-ups are ordinary requests, except that they name rows which catalog changes add.
+LOGS |= {CATALOG_FOLLOWUPS: LOGS[CATALOG_CHANGES], LAP_FOLLOWUPS: LOGS[FEED]}
 
 
 def declared_schema(name: str) -> str:

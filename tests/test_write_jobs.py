@@ -6,6 +6,7 @@ from itertools import groupby
 import pytest
 
 from pitwall import jobs
+from pitwall.queries.catalog import replay_followups
 from pitwall.schema import CATALOG, TABLES
 from pitwall.session import SERIAL_CLAIMS
 from pitwall.sources.database import Database
@@ -190,6 +191,18 @@ def test_replay_all_writes(odd):
     odd.expected.assert_stored_in(odd.db, *TABLES)
 
 
+def test_requests_can_name_rows_added_earlier_in_the_replay(spark, sample_dir):
+    world = worlds.read(sample_dir)
+    catalog_logs, followups = ("catalog_change", "catalog_followup"), ("catalog_followup", "lap_followup")
+    changes = [request | {"seq": (request["seq"], log)} for log in catalog_logs for request in world[log]]
+    laps = [sent | {"seq": (sent["seq"], "lap_followup")} for sent in world["lap_followup"]]
+    handled = OneByOne(world).replay({"catalog_change": changes, "lap_feed": laps})
+    receipts = [(log, seq, *receipt) for _, (seq, log), *receipt in handled if log in followups]
+    outcomes = {(log, outcome) for log, _, outcome, _ in receipts}
+    assert outcomes >= {(log, outcome) for log in followups for outcome in ("accepted", "reference")}
+    assert_same_rows(replay_followups(spark, sample_dir), receipts)
+
+
 def test_correct_laps(trial):
     answers = ((sent, trial.expected.correct(sent)) for sent in in_order(trial.world["lap_feed"]))
     handled = [(sent, *receipt) for sent, receipt in answers if receipt]
