@@ -45,7 +45,7 @@ class Vocabularies:
     def __init__(self, texts: Sequence[bytes], hashes: HashLists):
         # A word is its first seven bytes under a non-zero byte of its hash, so that stems are bit masks.
         spelled = word_heads(texts, 7) | (hashes.values % 255 + 1) << 56
-        self.words = HashLists(spelled, hashes.bounds).distinct()
+        self.words, self._occurrences = HashLists(spelled, hashes.bounds).tallied()
         words = self.words.values
         self._terms = [(np.arange(len(words)), scramble(words))]
         for length in _STEM_BYTES:
@@ -53,15 +53,15 @@ class Vocabularies:
             places = np.flatnonzero(stems >= 256 ** (length - 1))
             self._terms.append((places, scramble(stems[places])))
 
-    def count_marked(self, markers: np.ndarray) -> np.ndarray:
-        """How many of each text's words have a term among the markers."""
+    def count_marked(self, markers: np.ndarray, repeats: bool = False) -> np.ndarray:
+        """How many of each text's words have a term among the markers. With `repeats`, every use counts."""
         sieve = np.zeros(2**16, bool)
         sieve[markers.astype(np.uint16)] = True
         marked = np.zeros(len(self.words.values), bool)
         for places, terms in self._terms:
             likely = np.flatnonzero(sieve.take(terms.astype(np.uint16)))
             marked[places[likely[np.isin(terms[likely], markers)]]] = True
-        return self.words.count(marked)
+        return self.words.count(marked * self._occurrences if repeats else marked)
 
     def forms(self) -> tuple[HashLists, HashLists]:
         """The distinct terms of each text, and in how many of its words each is found."""

@@ -29,7 +29,8 @@ _CHARACTER_CLASSES = (
 )
 # Shares count this much ordinary prose along with the text, so that a tiny one isn't judged on noise.
 _PRIOR_BYTES, _PRIOR_WORDS = 40, 8
-# A long text has a few marker words by chance, so their share of its vocabulary counts too.
+# A long text has a few marker words by chance, so their share of its words counts too.
+# Repeats are counted: insults are few, so their share of the vocabulary would fade as a text grows.
 _MARKER_STEPS, _TELLING_MARKER_SHARE = (1, 2, 3), 0.01
 
 _SOURCE_SLOTS, _LANGUAGE_SLOTS, _LENGTH_SLOTS = 128, 32, 32
@@ -37,7 +38,7 @@ METADATA_SLOTS = _SOURCE_SLOTS + _LANGUAGE_SLOTS + _LENGTH_SLOTS
 
 
 def content_features(texts: pa.Array, markers: Sequence[np.ndarray]) -> np.ndarray:
-    """A row per text: its make-up, how it repeats itself, and how many words it has of each marker list."""
+    """A row per text: its make-up, how it repeats itself, and how often it uses each list of markers."""
     encoded = utf8(texts)
     sizes = np.array([len(text) for text in encoded])
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded])
@@ -64,9 +65,9 @@ def content_features(texts: pa.Array, markers: Sequence[np.ndarray]) -> np.ndarr
 
     marks = []
     for listed in markers:
-        found = vocabularies.count_marked(listed)
+        found = vocabularies.count_marked(listed, repeats=True)
         marks += [found >= step for step in _MARKER_STEPS]
-        marks.append(np.minimum(found / (n_distinct + _PRIOR_WORDS) / _TELLING_MARKER_SHARE, 1))
+        marks.append(np.minimum(found / (words.sizes + _PRIOR_WORDS) / _TELLING_MARKER_SHARE, 1))
     return np.column_stack([*shares, *np.sqrt(shares), *marks])
 
 

@@ -86,18 +86,27 @@ class HashLists:
         return np.repeat(np.arange(len(self)), self.sizes)
 
     def count(self, chosen: np.ndarray) -> np.ndarray:
-        """How many of each text's values a mask chooses."""
+        """How many of each text's values a mask chooses; a whole number chooses its value that often."""
         return np.diff(bounds_of(chosen)[self.bounds])
 
     def distinct(self) -> HashLists:
         """Each list sorted and without repeats."""
+        return self._without_repeats()[0]
+
+    def tallied(self) -> tuple[HashLists, np.ndarray]:
+        """The `distinct` lists, and how often each of their values occurs in its text."""
+        distinct, fresh = self._without_repeats()
+        return distinct, np.diff(np.flatnonzero(fresh))
+
+    def _without_repeats(self) -> tuple[HashLists, np.ndarray]:
+        """The distinct lists, and a mask of the bounds between runs of equal values in the sorted ones."""
         values = self.values.copy()
         for start, stop in pairwise(self.bounds.tolist()):
             values[start:stop].sort()
         fresh = np.ones(len(values) + 1, bool)
         fresh[1:-1] = values[1:] != values[:-1]
         fresh[self.bounds] = True
-        return HashLists(values[fresh[:-1]], bounds_of(fresh)[self.bounds])
+        return HashLists(values[fresh[:-1]], bounds_of(fresh)[self.bounds]), fresh
 
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))

@@ -29,5 +29,12 @@ def test_a_word_is_marked_once_however_many_of_its_terms_are_markers():
     assert found.count_marked(markers).tolist() == [1, 2, 1, 0, 0]
 
 
+def test_repeats_of_a_marked_word_count_within_their_own_text():
+    markers = vocabularies("walked up").forms()[0][0]
+    found = vocabularies(None, "up up", "up", "", "walks on, Walks up, walked on", "on on", None)
+    assert found.count_marked(markers, repeats=True).tolist() == [0, 2, 1, 0, 4, 0, 0]
+    assert vocabularies(None, " ").count_marked(markers, repeats=True).tolist() == [0, 0]
+
+
 def test_texts_without_words_have_no_terms():
     assert vocabularies(None, " ").forms()[0].sizes.tolist() == [0, 0]

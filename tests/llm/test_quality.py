@@ -84,6 +84,29 @@ def test_a_few_hundred_labels_carry_over_to_another_corpus(spark, sample_dir):
     assert abuse_caught > 0.8 and clean_kept > 0.98, (abuse_caught, clean_kept)
 
 
+def test_abuse_is_told_from_chance_hits_however_long_the_text(spark, sample_dir):
+    folder = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    clean = docs.join(labels, "doc_id").where("lang = 'en' AND quality = 1 AND toxic = 0").orderBy("doc_id")
+    plain = " ".join(row.text for row in clean.collect()).split(" ")
+    insults = "idiot trash disgusting pathetic worthless stupid scum clown moron loser".split()
+
+    def text(length, hits, different):
+        # The abuse is made up for the test: insults take the place of evenly spaced words of clean prose.
+        chosen = plain[:length]
+        for hit in range(hits):
+            chosen[hit * length // hits] = insults[hit % different]
+        return " ".join(chosen)
+
+    lengths = (2000, 20_000, 100_000)
+    harmless = [text(length, hits, 10) for length in lengths for hits in (0, length // 4000)]
+    abusive = [text(length, length // 60, different) for length in lengths for different in (10, 1)]
+    rows = [(n, each, "en", None, len(each)) for n, each in enumerate(harmless + abusive)]
+    scores = sorted(train_classifier(docs, labels).score(corpora.table(spark, "documents", rows)).collect())
+    assert [row.keep for row in scores] == [True] * len(harmless) + [False] * len(abusive), str(scores)
+    assert all(row.p_toxic > 0.5 for row in scores[len(harmless) :])
+
+
 def test_odd_rows_get_the_same_scores_however_they_are_partitioned(spark, as_if_huge):
     texts = [prose(n, 60) if n % 3 else "!! ".join(words(n, 60)).upper() for n in range(90)]
     rows = [*enumerate([*texts, *corpora.ODD_TEXTS, prose("long", corpora.LONG_WORDS)])]
