@@ -18,6 +18,7 @@ class Wording(NamedTuple):
 
 
 # A name may be a mere mention; a notice applies a license; its full text leaves no doubt.
+# The opening of a text is only as strong as a notice, since the rest may be missing or rewritten.
 NAME, NOTICE, FULL_TEXT = 0.5, 0.8, 1.0
 
 
@@ -77,23 +78,50 @@ _BSD_DISCLAIMER = f"""
     THIS SOFTWARE IS PROVIDED BY {_HOLDER} "AS IS" AND ANY {_either("EXPRESS", "EXPRESSED")} OR IMPLIED
     WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
     PARTICULAR PURPOSE ARE DISCLAIMED."""
-
-_ISC = f"""
+_BSD_2_OPENING = _BSD_CONDITIONS + _BSD_DISCLAIMER
+_BSD_3_OPENING = _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER
+_BSD_ENDING = f"""
+    IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF
+    USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+    CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+    OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_ISC_OPENING = f"""
     Permission to use, copy, modify, and {_optional("/or")} distribute this software for any purpose with or
     without fee is hereby granted, provided that the above copyright notice and this permission notice appear
     in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND {_HOLDER} {_either("DISCLAIMS", "DISCLAIM")} ALL
     WARRANTIES WITH REGARD TO THIS SOFTWARE"""
+_ISC_ENDING = f"""
+    INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR
+    ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF
+    USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT
+    OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-_APACHE_HEADER = f"""
+_APACHE_HEADER_OPENING = f"""
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use {_any(1, 4)} except in
     compliance with the License. You may obtain a copy of the License {_any(1, 16)} Unless required by
     applicable law or agreed to in writing, software distributed under the License is distributed on an
     "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+_APACHE_HEADER_ENDING = """
+    See the License for the specific language governing permissions and limitations under the License."""
 
-_UNLICENSE = """
+_UNLICENSE_OPENING = """
     This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
     publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
     binary, for any purpose, commercial or non-commercial, and by any means."""
+_UNLICENSE_ENDING = f"""
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and
+    all copyright interest in the software to the public domain. We make this dedication for the benefit of
+    the public at large and to the detriment of our heirs and successors. We intend this dedication to be an
+    overt act of relinquishment in perpetuity of all present and future rights to this software under
+    copyright law.
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+    LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    {_either("NONINFRINGEMENT", "NON-INFRINGEMENT")}. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY CLAIM,
+    DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR
+    IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+    {_optional(f"For more information, please refer to {_either('http', 'https')}://unlicense.org/")}"""
 
 # The GNU licenses: label, the word that sets each apart, and its versions.
 _GNU_FAMILIES = (
@@ -115,6 +143,10 @@ def _version(number: str) -> str:
     return _either(*(f"{lead}{form}" for lead in ("version ", "v ", "v", "") for form in (number, short)))
 
 
+def _text_wordings(label: str, opening: str, ending: str) -> list[Wording]:
+    return [Wording(label, NOTICE, opening), Wording(label, FULL_TEXT, opening + ending)]
+
+
 def _gnu_wordings() -> list[Wording]:
     wordings = []
     for family, word, versions in _GNU_FAMILIES:
@@ -138,12 +170,12 @@ _NOTICES_AND_TEXTS = (
     Wording("mit", NOTICE, f"{_UNDER_THE} MIT {_LICENSE}"),
     Wording("mit", FULL_TEXT, _MIT),
     Wording("apache-2.0", NOTICE, f"Apache {_optional('Software')} {_LICENSE} {_version('2.0')}"),
-    Wording("apache-2.0", FULL_TEXT, _APACHE_HEADER),
-    Wording("bsd-2-clause", FULL_TEXT, _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    Wording("bsd-3-clause", FULL_TEXT, _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
-    Wording("isc", FULL_TEXT, _ISC),
+    *_text_wordings("apache-2.0", _APACHE_HEADER_OPENING, _APACHE_HEADER_ENDING),
+    *_text_wordings("bsd-2-clause", _BSD_2_OPENING, _BSD_ENDING),
+    *_text_wordings("bsd-3-clause", _BSD_3_OPENING, _BSD_ENDING),
+    *_text_wordings("isc", _ISC_OPENING, _ISC_ENDING),
     Wording("mpl-2.0", NOTICE, f"Mozilla Public {_LICENSE} {_version('2.0')}"),
-    Wording("unlicense", FULL_TEXT, _UNLICENSE),
+    *_text_wordings("unlicense", _UNLICENSE_OPENING, _UNLICENSE_ENDING),
     Wording("cc0-1.0", NOTICE, "CC0 1.0"),
     *_gnu_wordings(),
     *_creative_commons_wordings(),

@@ -23,6 +23,49 @@ BSD = """Copyright (c) 2024 Example Works. Redistribution and use in source and
  * PURPOSE ARE DISCLAIMED."""
 THIRD_CLAUSE = """(c) Neither the name of Example Works nor the names of its contributors may be used to
     endorse or promote products derived from this software without specific prior written permission."""
+BSD_LIABILITY = """IN NO EVENT SHALL EXAMPLE WORKS OR FRIENDS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+    SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+    GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+    ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Each license as its opening and the rest. The holder, Example Works, is made up for the tests.
+TEXTS = {
+    "bsd-2-clause": (BSD.format(""), BSD_LIABILITY),
+    "bsd-3-clause": (BSD.format(THIRD_CLAUSE), BSD_LIABILITY),
+    "isc": (
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without
+        fee is hereby granted, provided that the above copyright notice and this permission notice appear in
+        all copies. THE SOFTWARE IS PROVIDED "AS IS" AND EXAMPLE WORKS DISCLAIMS ALL WARRANTIES WITH REGARD TO
+        THIS SOFTWARE""",
+        """INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL EXAMPLE WORKS BE
+        LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING
+        FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS
+        ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    ),
+    "unlicense": (
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy,
+        modify, publish, use, compile, sell, or distribute this software, either in source code form or as a
+        compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+        """In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+        and all copyright interest in the software to the public domain. We make this dedication for the
+        benefit of the public at large and to the detriment of our heirs and successors. We intend this
+        dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this
+        software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS
+        OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+        PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+        LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
+        WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
+    ),
+    "apache-2.0": (
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at
+        http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing,
+        software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+        CONDITIONS OF ANY KIND, either express or implied.""",
+        "See the License for the specific language governing permissions and limitations under the License.",
+    ),
+}
 
 # Templates, each with the regular expression that accepts the same one-letter words.
 ATOMS = [
@@ -75,6 +118,21 @@ def test_only_replaceable_and_optional_wording_may_differ(text, labels):
     assert {label for _, label, *_ in LicenseScanner().scan(words)} == set(labels.split())
 
 
+@pytest.mark.parametrize("label", TEXTS)
+def test_only_the_whole_text_of_a_license_has_full_strength(label):
+    def strength(*parts):
+        words = re.findall(rb"[a-z0-9]+", " ".join(parts).encode().lower())
+        return max(strength for _, found, strength, *_ in scanner.scan(words) if found == label)
+
+    scanner, opening, rest = LicenseScanner(), TEXTS[label][0], TEXTS[label][1].split()
+    assert strength(opening, *rest) == 1.0
+    # The cut and rewritten licenses are made up for the test.
+    for place in range(len(rest)):
+        assert strength(opening, *rest[:place]) == 0.8
+    for place in (0, len(rest) // 2, len(rest) - 1):
+        assert strength(opening, *rest[:place], "never", *rest[place + 1 :]) == 0.8
+
+
 def test_a_realistic_corpus(spark, sample_dir):
     report = queries.license_report(spark, sample_dir)
     corpora.assert_agrees_with_sql(report, sample_dir, queries.LICENSE_NAMES_SQL)
