@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.laps import is_clean
+from pitwall.plans.heavy_hitters import look_up_each
 from pitwall.plans.joins import stack
 from pitwall.schema import COMBINATION
 from pitwall.sources.scratch import Passes, materialize
@@ -35,8 +36,8 @@ def fit_effects(cells: DataFrame, priors: Mapping[str, float], sweeps: int) -> d
 
 def with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
     """Add `effects`, the sum of the row's effects. An unseen id has none."""
-    for column, table in effects.items():
-        rows = rows.join(table.selectExpr(column, f"effect AS {column}_effect"), column, "left")
+    named = {key: table.selectExpr(key, f"effect AS {key}_effect") for key, table in effects.items()}
+    rows = look_up_each(rows, named)
     terms = ["0D", *(f"coalesce({column}_effect, 0D)" for column in effects)]
     return rows.selectExpr("*", f"{' + '.join(terms)} AS effects")
 

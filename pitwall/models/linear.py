@@ -13,6 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.plans.heavy_hitters import look_up_each
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
@@ -44,8 +45,8 @@ AID_FEATURES = {
 
 def with_equipment(rows: DataFrame, stored: Tables) -> DataFrame:
     """Add the specification of each row's car, engine and track, where those are stored."""
-    cars = stored["car"].join(stored["car_engine"], "id_engine", "left")
-    equipped = rows.join(cars, "id_car", "left").join(stored["track"], "id_track", "left")
+    cars = materialize(stored["car"].join(stored["car_engine"], "id_engine", "left"))
+    equipped = look_up_each(rows, {"id_car": cars, "id_track": stored["track"]})
     return equipped.drop("car_name", "engine_signature", "track_name")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import rules
 from pitwall.operators.intake import laps_like
 from pitwall.operators.roster import ROSTER, ROW, emptied_parents, without_rows
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.joins import narrow_to_keys, split_near_ranges, stack
 from pitwall.plans.layers import as_layers, top_layers, with_layer
 from pitwall.schema import CAR, CORRECTIONS, DELETIONS, DRIVER, LAP, LAP_KEY, TRACK
@@ -101,7 +102,7 @@ def merge_duplicate_drivers(stored: Tables) -> Changes:
 
     laps, merged_key = laps_by_month(stored), ["id_survivor", *LAP_KEY[1:]]
     theirs = narrow_to_keys(laps.select(LAP.id, *LAP_KEY, LAP_MONTH), members, [DRIVER.id])
-    theirs = materialize(theirs.join(members, DRIVER.id))
+    theirs = materialize(look_up(theirs, members, [DRIVER.id], "inner", identity=[LAP.id]))
     firsts = theirs.groupBy(*merged_key).agg(F.min(LAP.id).alias("first_lap"), F.count("*").alias("n"))
     fates = theirs.join(materialize(firsts.where("n > 1")), merged_key, "left")
     fates = fates.withColumn("removed", F.expr("(id_lap > first_lap) IS TRUE"))

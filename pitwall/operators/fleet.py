@@ -12,6 +12,8 @@ from pitwall.functions.laps import RETIRED, is_marked
 from pitwall.functions.numbers import percentage
 from pitwall.operators.car_search import car_specifications
 from pitwall.operators.leaderboards import driver_details
+from pitwall.plans.heavy_hitters import look_up_each
+from pitwall.plans.sizes import fits_broadcast
 from pitwall.schema import DRIVETRAINS
 from pitwall.sources.scratch import materialize, materialize_all
 from pitwall.sources.tables import Tables
@@ -20,10 +22,20 @@ _MS_PER_HOUR = 3_600_000
 
 
 def drivetrain_counts(laps: DataFrame, cars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, `n_all` laps in a stored car and one count per drivetrain."""
-    counts = [F.expr(f"count_if(rtrim(drivetrain) = '{code}') AS {code}") for code in DRIVETRAINS]
-    driven = laps.join(cars.select("id_car", "drivetrain"), "id_car")
-    return driven.groupBy(*keys).agg(F.count("*").alias("n_all"), *counts)
+    """Per key, `n_all` laps in a stored car and one count per drivetrain.
+
+    If the cars are too many to broadcast, laps are counted per car first, so that none is shuffled.
+    """
+    if fits_broadcast(cars.select("id_car", "drivetrain")):
+        return drivetrain_totals(laps.withColumn("n_laps", F.lit(1)), cars, keys)
+    return drivetrain_totals(laps.groupBy(*keys, "id_car").agg(F.count("*").alias("n_laps")), cars, keys)
+
+
+def drivetrain_totals(per_car: DataFrame, cars: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`drivetrain_counts` from rows that each stand for `n_laps` laps of one car."""
+    counts = [F.expr(f"sum(if(rtrim(drivetrain) = '{code}', n_laps, 0)) AS {code}") for code in DRIVETRAINS]
+    driven = per_car.join(cars.select("id_car", "drivetrain"), "id_car")
+    return driven.groupBy(*keys).agg(F.sum("n_laps").alias("n_all"), *counts)
 
 
 def drivetrain_percentages(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -134,15 +146,10 @@ def lap_details(stored: Tables) -> DataFrame:
     cars = cars.join(stored["car_engine"], "id_engine", "left")
     drivers, cars = materialize_all(driver_details(stored), cars)
     speed = f"if(laptime_ms > 0, CAST(track_length AS DOUBLE) * {_MS_PER_HOUR} / laptime_ms, NULL)"
-    return (
-        stored["lap"]
-        .join(drivers, "id_driver", "left")
-        .join(cars, "id_car", "left")
-        .join(stored["track"], "id_track", "left")
-        .selectExpr(
-            *("id_lap", "id_track", "date_time", "laptime_ms", "lap_info"),
-            *("driver_name", "team_name", "country_name", "track_name"),
-            *("car_name", "manufacturer_name", "drivetrain", "engine_type", "bhp"),
-            f"{speed} AS speed_kmh",
-        )
+    parents = {"id_driver": drivers, "id_car": cars, "id_track": stored["track"]}
+    return look_up_each(stored["lap"], parents, identity=["id_lap"]).selectExpr(
+        *("id_lap", "id_track", "date_time", "laptime_ms", "lap_info"),
+        *("driver_name", "team_name", "country_name", "track_name"),
+        *("car_name", "manufacturer_name", "drivetrain", "engine_type", "bhp"),
+        f"{speed} AS speed_kmh",
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.clock import day_of
 from pitwall.functions.laps import PIT_STOP, clean_time, is_clean, is_marked
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.ordered import exact_median, latest, ordered_groups, previous, row_number
 from pitwall.plans.spans import sessionize
 from pitwall.schema import COMBINATION
@@ -102,7 +103,7 @@ def driver_form(laps: DataFrame, days: int = 30) -> DataFrame:
     clean = laps.where(is_clean())
     means = materialize(clean.groupBy("id_track").agg(F.avg("laptime_ms").alias("mean_ms")))
     daily = (
-        clean.join(means, "id_track")
+        look_up(clean, means, ["id_track"], "inner", identity=["id_lap"])
         .groupBy("id_driver", day_of("date_time").alias("lap_date"))
         .agg(F.count("*").alias("n_laps"), F.expr("sum(laptime_ms / mean_ms) AS paces"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.clock import month_of
 from pitwall.functions.laps import is_clean
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.sources.scratch import materialize
 
 # A quantile is off by at most one part in this many of the group's laps.
@@ -20,8 +21,7 @@ def laptime_quantiles(laps: DataFrame, cars: DataFrame) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of clean laps per track and drivetrain, or 'ALL'."""
     drivetrains = cars.selectExpr("id_car", "rtrim(drivetrain) AS drivetrain")
     return (
-        laps.where(is_clean())
-        .join(drivetrains, "id_car")
+        look_up(laps.where(is_clean()), drivetrains, ["id_car"], "inner", identity=["id_lap"])
         .selectExpr("id_track", "laptime_ms", "explode(array(drivetrain, 'ALL')) AS drivetrain")
         .groupBy("id_track", "drivetrain")
         .agg(

@@ -7,10 +7,19 @@ from pyspark.sql import DataFrame
 from pitwall.session import SMALL_BYTES, shuffle_partitions
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The estimate from file sizes that Spark also uses to choose broadcast joins."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Judged by the estimate from file sizes that Spark also uses to choose broadcast joins."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) < SMALL_BYTES.of(rows.sparkSession)
+    return estimated_bytes(rows) < SMALL_BYTES.of(rows.sparkSession)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows in a join by itself."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
 
 
 def spread_out(rows: DataFrame, *keys: str) -> DataFrame:
