@@ -10,11 +10,14 @@ import os
 import warnings
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.capture_index import index_captures
 from pitwall.llm.decontamination import contamination_report
+from pitwall.llm.divergence import profile_sources
+from pitwall.llm.exact_duplicates import group_exact_duplicates
+from pitwall.llm.expressions import constant_array
 from pitwall.llm.license_catalog import NAMES
 from pitwall.llm.licenses import label_list, scan_licenses
 from pitwall.llm.main_text import extract_main_text
@@ -25,12 +28,14 @@ from pitwall.llm.quality import train_classifier
 from pitwall.llm.tables import read_table
 from pitwall.llm.token_counts import count_tokens
 from pitwall.llm.warc import write_archive
+from pitwall.llm.whitening import fit_whitening
 from pitwall.sources.scratch import scratch_path
 
 TRAINING_MIX = Recipe(repeating_weights([3, 1, 2]), budget=1.5, max_epochs=2)
 SECRET_SETTING = "spark.pitwall.pseudonymSecret"
 
 _TOKENIZER = "piece_bpe_32k.model"
+_WHITENED_COMPONENTS = 32
 # The table of pages doesn't say when they were fetched.
 _UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
 
@@ -166,3 +171,106 @@ SELECT page_id, payload_bytes, payload_digest,
        if(record_type = 'revisit', last_page, NULL) AS refers_to
 FROM payloads
 """
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance to every other source, and the 50 terms that it overuses most."""
+    profiles = profile_sources(read_table(spark, data_dir, "documents"))
+    pairs, terms = profiles.distances(), profiles.overused_terms(top=50)
+    return pairs.selectExpr("lang", "source", "'pair' AS part", "other AS item", "value", "rank").union(
+        terms.selectExpr("lang", "source", "'term'", "term", "value", "rank")
+    )
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT doc) >= 30
+), of_language AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q FROM kept
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, q, coalesce(used, 0) AS n,
+           1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM sources LEFT JOIN of_language USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS used FROM uses GROUP BY ALL) USING (lang, source, term)
+), parts AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(abs(a.p - b.p)), 0) AS value
+    FROM shares a JOIN shares b
+        ON a.lang = b.lang AND a.source != b.source AND a.term IS NOT DISTINCT FROM b.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of each embedding, once its entries are whole 64ths above a million.
+
+    Rows that `fit_whitening` leaves out, or with an entry too large for a long, give no result.
+    """
+    on_grid = """transform(CAST(embedding AS ARRAY<DOUBLE>),
+        entry -> if(abs(entry) < 1.4e17, floor(64 * entry) + 1000000, NULL)) AS x"""
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", on_grid)
+    whitening = fit_whitening(vectors, "x", _WHITENED_COMPONENTS)
+    fitted = vectors.where(f"size(x) = {len(whitening.mean) or 'NULL'} AND forall(x, e -> e IS NOT NULL)")
+    measured = whitening.apply(fitted, "x").withColumn("deviation", _deviation(fitted, whitening.n))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(whitening.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        constant_array(whitening.explained.tolist(), "double")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(fitted, "x")).alias("identity_error"),
+    )
+
+
+def _deviation(vectors: DataFrame, n: int) -> Column:
+    """The squared distance of `x` from the mean of its `n` vectors, times n², exactly; null beyond a long."""
+    sums = vectors.selectExpr("posexplode(x)").groupBy("pos").agg(F.expr("sum(CAST(col AS DECIMAL(28, 0)))"))
+    means = [divmod(int(total), n) for _, total in sorted(sums.collect())]
+    wholes, rests = (constant_array([mean[part] for mean in means], "bigint") for part in (0, 1))
+    scaled = F.zip_with(
+        "x", wholes, lambda entry, whole: F.try_multiply(F.try_subtract(entry, whole), F.lit(n))
+    )
+    gaps = F.zip_with(scaled, rests, lambda entry, rest: F.try_subtract(entry, rest))
+    return F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
+DEVIATIONS_SQL = """
+WITH entries AS (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place,
+           floor(64 * unnest(embedding)::DOUBLE)::HUGEINT + 1000000 AS x
+    FROM embeddings WHERE len(embedding) = len(list_filter(embedding, lambda entry: isfinite(entry)))
+), gaps AS (
+    SELECT vec_id, count(*) OVER dimension AS n, n * x - sum(x) OVER dimension AS gap
+    FROM entries WINDOW dimension AS (PARTITION BY place)
+)
+SELECT vec_id, unnest(range(1, least(count(*), 32) + 1))::INT AS component, n,
+       sum(gap * gap)::BIGINT AS deviation
+FROM gaps GROUP BY vec_id, n
+"""
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    return group_exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
