@@ -33,8 +33,11 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
     This only saves work: the caller still has to compare the keys.
     """
-    if is_small(rows):
-        return rows
+    return rows if is_small(rows) else sift_keys(rows, wanted, keys)
+
+
+def sift_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`narrow_to_keys` for a table of any size. The rows of a key all pass or are all dropped."""
     sieve = _Sieve(_keys_like(wanted, rows, keys), F.xxhash64(*keys))
     return sieve.test(rows, F.xxhash64(*keys), "_passes").where("_passes").drop("_passes")
 
@@ -47,8 +50,13 @@ def split_near_ranges(
     The first also has other points in the same hours, and all points of a key that has a long range.
     Ranges last from `start_time` to `end_time`.
     """
-    if is_small(points):
-        return points, points.limit(0)
+    return (points, points.limit(0)) if is_small(points) else sift_near_ranges(points, ranges, keys, at)
+
+
+def sift_near_ranges(
+    points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str
+) -> tuple[DataFrame, DataFrame]:
+    """`split_near_ranges` for any number of points."""
     first, last, own = (clock_cell_sql(instant, 3600) for instant in ("start_time", "end_time", at))
     hours = f"if({last} - {first} < {_MOST_HOURS_LISTED}, sequence({first}, {last}), array(NULL))"
     listed = _keys_like(ranges, points, keys).where("start_time <= end_time")

@@ -30,6 +30,8 @@ SLICE_ROWS = Setting("spark.pitwall.sliceRows", 0)
 BROADCAST_KEYS = Setting("spark.pitwall.broadcastKeys", 2_000_000)
 # Most links of a graph, or conflicting claims to unique keys, that one task holds in memory.
 SERIAL_CLAIMS = Setting("spark.pitwall.serialClaims", 500_000)
+# Most rows of a stored file, or of a range of keys: what one changed lap, or one compaction, rewrites.
+PIECE_ROWS = Setting("spark.pitwall.pieceRows", 4_000_000)
 # Most entrants of one race whose duels are summed term by term.
 DIRECT_FIELD = Setting("spark.pitwall.directField", 256)
 

@@ -1,30 +1,27 @@
-"""How laps lie on disk: one folder per month, and sorted by time within it.
+"""How laps lie on disk: one folder per month, sorted by time and cut into files of bounded size.
 
-A job rewrites only the months that it changes, and reads only the months and, within those, the
-Parquet pages that hold the times it asks for. Spark doesn't push filters on zone-less timestamps
-down to Parquet, so every stored lap also carries its time as a plain number of seconds.
+Such a file is a *piece*. It covers as much time as its laps need, so a busy month has many. A job rewrites
+only the pieces that it changes, and reads only the months and, within those, the Parquet pages that hold
+the times it asks for. Spark doesn't push filters on zone-less timestamps down to Parquet, so every stored
+lap also carries its time as a plain number of seconds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import datetime, timedelta
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_cell_sql, month_of
 from pitwall.plans.sizes import is_small
+from pitwall.plans.stretches import covering, joined, near_sql
 
-LAP_MONTH, LAP_SECOND = "lap_month", "lap_second"
-LAYOUT = (LAP_MONTH, LAP_SECOND)
+LAP_MONTH, LAP_SECOND, LAP_PIECE = "lap_month", "lap_second", "lap_piece"
+LAYOUT = (LAP_MONTH, LAP_SECOND, LAP_PIECE)
 
 _EPOCH = datetime(1970, 1, 1)
-# Beyond these numbers, stretches of time are joined. That reads more laps and never fewer.
-_MOST_STRETCHES_FETCHED, _MOST_STRETCHES_TESTED = 20_000, 64
-
-type Stretch = tuple[int, int]
 
 
 def with_month(laps: DataFrame) -> DataFrame:
@@ -33,7 +30,7 @@ def with_month(laps: DataFrame) -> DataFrame:
 
 
 def laid_out(laps: DataFrame) -> DataFrame:
-    """The laps with the `LAYOUT` columns, ready to be stored."""
+    """The laps with their month and second, ready to be stored."""
     return with_month(laps).withColumn(LAP_SECOND, F.expr(clock_cell_sql("date_time", 1)))
 
 
@@ -43,7 +40,7 @@ def months_of(laps: DataFrame) -> list[str]:
     return sorted(month for (month,) in months.collect())
 
 
-def in_months(months: Sequence[str]) -> Column:
+def in_months(months: Collection[str]) -> Column:
     return F.col(LAP_MONTH).isin([F.lit(month).cast("date") for month in months])
 
 
@@ -51,40 +48,14 @@ def laps_during(laps: DataFrame, ranges: DataFrame, start: str, end: str) -> Dat
     """The laps in any of the ranges of time, and as few others as can be skipped unread."""
     if is_small(laps) or LAP_SECOND not in laps.columns:
         return laps
-    stretches = _stretches(ranges, start, end)
+    seconds = (clock_cell_sql(instant, 1) for instant in (start, end))
+    stretches = covering(ranges.where(f"{start} <= {end}"), *seconds, cell=3600)
     # Seconds before 1970 are rounded up, so a stretch may begin in the month of the second before it.
-    months = _joined([(_month_number(first - 1), _month_number(last)) for first, last in stretches])
+    months = joined([(_month_number(first - 1), _month_number(last)) for first, last in stretches])
     by_month = [f"{LAP_MONTH} BETWEEN {_first_day(first)} AND {_first_day(last)}" for first, last in months]
-    by_second = [f"{LAP_SECOND} BETWEEN {first}L AND {last}L" for first, last in _joined(stretches)]
     in_folders = laps.where(" OR ".join(["false", *by_month]))
     # The laps of an attached source have no seconds.
-    return in_folders.where(" OR ".join([f"{LAP_SECOND} IS NULL", *by_second]))
-
-
-def _stretches(ranges: DataFrame, start: str, end: str) -> list[Stretch]:
-    """A bounded number of stretches of seconds that together cover the ranges."""
-    seconds = ranges.where(f"{start} <= {end}").selectExpr(
-        f"{clock_cell_sql(start, 1)} AS first", f"{clock_cell_sql(end, 1)} AS last"
-    )
-    cell_seconds = 3600
-    while True:
-        cells = seconds.groupBy(F.expr(f"first DIV {cell_seconds}")).agg(F.min("first"), F.max("last"))
-        if len(found := cells.take(_MOST_STRETCHES_FETCHED + 1)) <= _MOST_STRETCHES_FETCHED:
-            return [(first, last) for _, first, last in found]
-        cell_seconds *= 256
-
-
-def _joined(stretches: Sequence[Stretch]) -> list[Stretch]:
-    """Join stretches that touch, and then those across the smallest gaps until few enough are left."""
-    apart: list[Stretch] = []
-    for first, last in sorted(stretches):
-        if apart and first <= apart[-1][1] + 1:
-            apart[-1] = apart[-1][0], max(apart[-1][1], last)
-        else:
-            apart.append((first, last))
-    widest_first = sorted(range(1, len(apart)), key=lambda after: apart[after - 1][1] - apart[after][0])
-    cuts = sorted({0, *widest_first[: _MOST_STRETCHES_TESTED - 1], len(apart)})
-    return [(apart[first][0], apart[stop - 1][1]) for first, stop in pairwise(cuts)]
+    return in_folders.where(f"{LAP_SECOND} IS NULL OR {near_sql(LAP_SECOND, stretches)}")
 
 
 def _month_number(second: int) -> int:

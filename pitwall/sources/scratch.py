@@ -94,7 +94,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
     # Dictionaries would double the cost of writing a table that is read only a few times.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    plain = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows.write.options(**plain).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

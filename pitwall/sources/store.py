@@ -3,46 +3,73 @@
 Overwriting Parquet in place loses the table if the run stops halfway. So every write goes to a
 new `<table>/commit=<n>` folder, and one small numbered file then names the folders that count.
 Readers use the last such file. Nothing is overwritten or deleted. There is one writer at a time.
+
+Every table is partitioned: by a column of its own, or else by `key_ranges` of its leading column.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
+import math
 import re
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitwall.plans.joins import sift_keys
 from pitwall.plans.sizes import is_small
-from pitwall.session import side_by_side
+from pitwall.plans.stretches import Stretch, covering, near_sql
+from pitwall.session import PIECE_ROWS, side_by_side
+from pitwall.sources import key_ranges
+from pitwall.sources.buckets import Buckets, read_buckets, write_buckets
 from pitwall.sources.files import Folder
+from pitwall.sources.key_ranges import FIRST_RANGE, KEY_RANGE
+from pitwall.sources.scratch import materialize
+
+COMMITS = "_commits"
+# The file that a row is read from, by the last three parts of its path: in a store, relative to its table.
+FILE_SQL = "substring_index(_metadata.file_path, '/', -3)"
 
-_COMMITS = "_commits"
-_COMMIT = "commit"
-_DELETED = "is_deleted"
+_COMMIT, _DELETED = "commit", "is_deleted"
+_LAYOUT = ("partition_by", "sort_by", "key", "sums", "buckets")
 
+# Each of these is called with the URI of a store after this process has committed to it.
+commit_listeners: list[Callable[[str], None]] = []
 
-@dataclass(frozen=True)
+
+@dataclasses.dataclass(frozen=True)
 class Write:
-    """Rows for one table, and what they supersede: all its rows, some partitions or folders, or equal keys.
+    """Rows for one table, and what they supersede: all its rows, some partitions or files, or equal keys.
 
-    Within a partition, rows are stored in the order of `sort_by`.
+    Within a partition, rows are stored in the order of `sort_by`. A table with `sums` holds amounts
+    that its readers add up, so compaction may add up the rows that agree in all other columns.
     """
 
     rows: DataFrame
     replaces: bool = False
+    replaced_partitions: Collection[str] = ()
+    replaced_files: Collection[str] = ()
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
-    replaced_partitions: Sequence[str] = ()
-    replaced_folders: Sequence[str] = ()
     key: Sequence[str] = ()
+    sums: Sequence[str] = ()
+    buckets: Buckets | None = None
+
+    @property
+    def leading_column(self) -> str:
+        return [*self.sort_by, *self.rows.columns][0]
+
+    def without(self, *columns: str) -> Write:
+        """The same write less some columns, such as those that only told which rows to delete."""
+        return dataclasses.replace(self, rows=self.rows.drop(*columns))
 
 
 def append(rows: DataFrame, partition_by: str | None = None, sort_by: Sequence[str] = ()) -> Write:
@@ -56,9 +83,10 @@ def replace(rows: DataFrame, partition_by: str | None = None) -> Write:
 def upsert(
     rows: DataFrame, key: Sequence[str], delete_if: Column | None = None, partition_by: str | None = None
 ) -> Write:
-    """Rows that supersede those with the same key and partition. Only they are written; readers merge."""
+    """Rows that supersede those with the same key and partition. Only they are written, sorted by key."""
     marked = rows.withColumn(_DELETED, F.lit(False) if delete_if is None else delete_if)
-    return Write(marked, partition_by=partition_by, key=[*key, partition_by] if partition_by else key)
+    full_key = [*key, partition_by] if partition_by else key
+    return Write(marked, partition_by=partition_by, sort_by=key, key=full_key)
 
 
 class Store:
@@ -67,6 +95,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Folder(spark, folder)
+        self.uri = self._folder.uri
         self.version = self._last_version()
         saved = json.loads(self._folder.read_text(_commit_file(self.version))) if self.version else {}
         self.state: dict[str, Any] = saved.get("state", {})
@@ -83,6 +112,10 @@ class Store:
             beyond *= 4
         return bisect_left(range(beyond), True, beyond // 4 + 1, key=is_unused) - 1
 
+    def is_outdated(self) -> bool:
+        """Whether the folder has a later commit than the one that this object reads."""
+        return self._folder.exists(_commit_file(self.version + 1))
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -90,31 +123,90 @@ class Store:
         return sorted(self._tables)
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table now, one per commit and partition."""
-        return [f"{self._folder.uri}/{name}/{part}" for part in self._tables[name]["folders"]]
+        """The Parquet folders that hold a table's rows now, one per commit and partition."""
+        return [f"{self.uri}/{name}/{folder}" for folder in self._folders(name)]
 
-    def __getitem__(self, name: str) -> DataFrame:
-        rows = self._read(name, self._tables[name]["folders"])
-        return rows.where(f"{_DELETED} IS NOT TRUE").drop(_DELETED) if self._tables[name]["key"] else rows
+    def partitions(self, name: str) -> Counter[str]:
+        """The value of each partition of a table, with its number of folders."""
+        return Counter(map(_partition_of, self._folders(name)))
 
-    def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of a table's folders; with a key, the newest of each, deleted or not."""
-        schema, key = StructType.fromJson(self._tables[name]["schema"]), self._tables[name]["key"]
-        columns = (schema.add(_DELETED, "boolean") if key else schema).fieldNames()
-        if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
-        table = f"{self._folder.uri}/{name}"
-        reader = self.spark.read.schema(schema.add(_COMMIT, "string")).option("basePath", table)
-        rows = reader.parquet(*(f"{table}/{folder}" for folder in folders))
-        if key and len({_version_of(folder) for folder in folders}) > 1:
-            values = F.struct(*(column for column in columns if column not in key))
-            rows = rows.groupBy(*key).agg(F.max_by(values, _COMMIT).alias("newest")).select(*key, "newest.*")
-        return rows.select(*columns)
+    def _folders(self, name: str) -> list[str]:
+        return self._tables[name]["folders"] if name in self else []
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._current(name, self._scan(name))
 
     def get(self, name: str, like: DataFrame) -> DataFrame:
         """The table, or no rows in the shape of `like` if it hasn't been written yet."""
         return self[name] if name in self else like.limit(0)
 
+    def lookup(self, name: str, wanted: DataFrame, keys: Sequence[str], like: DataFrame) -> DataFrame:
+        """Like `get`, but only the rows whose `keys` are in `wanted`, and those of very few other keys.
+
+        The scan skips the ranges and pages that lack a wanted value of the first key, and a Bloom filter
+        drops what else doesn't match. Only the remaining rows are shuffled to find each key's newest.
+        """
+        if name not in self:
+            return like.limit(0)
+        near = self._scan_near(name, keys[0], covering(wanted, keys[0], keys[0]))
+        return self._current(name, sift_keys(near, wanted, keys))
+
+    def between(self, name: str, column: str, first: int, last: int) -> DataFrame:
+        """The rows with `column` from `first` through `last`. If it leads, few others are read."""
+        return self._current(name, self._scan_near(name, column, [(first, last)]))
+
+    def with_files(self, name: str, column: str) -> DataFrame:
+        """A table without a key, and in `column` each row's file, as `replaced_files` takes it.
+
+        A filter on that column leaves the other files unopened.
+        """
+        file = FILE_SQL if self._folders(name) else "''"
+        return self._scan(name).selectExpr(*self._schema(name).names, f"{file} AS {column}")
+
+    def bucketed(self, name: str) -> AbstractContextManager[DataFrame]:
+        """A table written with `buckets`, in a form that Spark joins without a shuffle, for one block."""
+        entry, schema = self._tables[name], self._schema(name).add(_COMMIT, "string")
+        if not entry["folders"]:
+            return nullcontext(self[name])
+        path, buckets = f"{self.uri}/{name}", Buckets(*entry["buckets"])
+        return read_buckets(self.spark, path, entry["folders"], schema, buckets)
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"]).toNullable()
+
+    def _scan(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows in a table's files, or in those of some partitions, even if superseded by key."""
+        entry, schema = self._tables[name], self._schema(name).add(_COMMIT, "string")
+        if entry["key"]:
+            schema.add(_DELETED, "boolean")
+        if not entry["partition_by"]:
+            schema.add(KEY_RANGE, "string")
+        folders = [
+            path for path in entry["folders"] if partitions is None or _partition_of(path) in partitions
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
+        table = f"{self.uri}/{name}"
+        reader = self.spark.read.schema(schema).option("basePath", table)
+        rows = reader.parquet(*(f"{table}/{path}" for path in folders))
+        return rows.where(~F.expr(FILE_SQL).isin(replaced)) if (replaced := entry["replaced_files"]) else rows
+
+    def _scan_near(self, name: str, column: str, stretches: Sequence[Stretch]) -> DataFrame:
+        entry, touched = self._tables[name], None
+        if not entry["partition_by"] and entry["sort_by"][:1] == [column]:
+            touched = key_ranges.ranges_touched(key_ranges.range_starts(self.partitions(name)), stretches)
+        return self._scan(name, touched).where(near_sql(column, stretches))
+
+    def _current(self, name: str, rows: DataFrame) -> DataFrame:
+        """Of some scanned rows, which must hold all or none of those with each key, the ones that count."""
+        columns, key = self._schema(name).names, self._tables[name]["key"]
+        if not key:
+            return rows.select(*columns)
+        if max(self.partitions(name).values(), default=0) > 1:
+            values = F.struct(_DELETED, *(column for column in columns if column not in key))
+            rows = rows.groupBy(*key).agg(F.max_by(values, _COMMIT).alias("newest")).select(*key, "newest.*")
+        return rows.where(f"{_DELETED} IS NOT TRUE").select(*columns)
+
     def commit(
         self,
         writes: Mapping[str, Write],
@@ -131,72 +223,107 @@ class Store:
 
         tables = {} if start_over else dict(self._tables)
         for (name, write), folders in zip(writes.items(), written):
-            earlier = tables[name]["folders"] if name in tables and not write.replaces else []
-            gone = {*write.replaced_partitions, *write.replaced_folders}
-            kept = [path for path in earlier if path not in gone and _partition_of(path) not in gone]
+            kept, replaced = self._kept(name, write) if name in tables and not write.replaces else ([], [])
             tables[name] = {
                 "schema": write.rows.drop(_DELETED).schema.jsonValue(),
-                "partition_by": write.partition_by,
-                "sort_by": list(write.sort_by),
-                "key": list(write.key),
+                **{setting: getattr(write, setting) for setting in _LAYOUT},
                 "folders": [*kept, *folders],
+                "replaced_files": replaced,
             }
         merged = {**({} if start_over else self.state), **(state or {})}
         saved = json.dumps({"version": version, "state": merged, "tables": tables})
         self._folder.publish(_commit_file(version), saved.encode())
-        self.version, self.state, self._tables = version, merged, tables
+        self.version, self.state, self._tables = version, merged, json.loads(saved)["tables"]
+        for listener in commit_listeners:
+            listener(self.uri)
 
     def _write(self, name: str, part: str, write: Write) -> list[str]:
         """Write one table's rows, and return the new folders relative to the table's own."""
-        table = f"{self._folder.uri}/{name}/"
-        if (column := write.partition_by) is None:
-            write.rows.write.parquet(table + part)
-            return [part]
-        _grouped(write.rows, column, write.sort_by).write.parquet(table + part, partitionBy=column)
+        table, rows, column = f"{self.uri}/{name}/", write.rows, write.partition_by
+        bounded = {"maxRecordsPerFile": PIECE_ROWS.of(self.spark)}
+        if column is None:
+            rows, starts = self._cut_into_ranges(name, write)
+            if not starts:
+                in_order = rows.sortWithinPartitions(*write.sort_by) if write.sort_by else rows
+                in_order.write.options(**bounded).parquet(f"{table}{part}/{KEY_RANGE}={FIRST_RANGE}")
+                return [f"{part}/{KEY_RANGE}={FIRST_RANGE}"]
+            column = KEY_RANGE
+            rows = rows.withColumn(column, key_ranges.range_of(write.leading_column, starts))
+        if write.buckets:
+            write_buckets(rows, table + part, Buckets(*write.buckets), column, write.sort_by)
+        else:
+            grouped = _grouped(rows, column, write.sort_by)
+            grouped.write.options(**bounded).parquet(table + part, partitionBy=column)
         return [path.removeprefix(table) for path in self._folder.matches(f"{name}/{part}/*=*")]
 
-    def compact(self, names: Sequence[str] | None = None, recent_only: bool = False) -> None:
-        """Merge what several commits added to a table, or to one of its partitions, into few files.
-
-        With `recent_only`, an older folder is merged only once the newer ones span as many commits as
-        it does, so that a row is rewritten a logarithmic number of times however long a stream runs.
+    def _cut_into_ranges(self, name: str, write: Write) -> tuple[DataFrame, list[int]]:
+        """The rows to write and the starts of the table's ranges. A new keyed table is cut at once."""
+        rows, starts = write.rows, key_ranges.range_starts([] if write.replaces else self.partitions(name))
+        if write.replaced_partitions:
+            starts += key_ranges.further_starts(
+                self._scan(name, write.replaced_partitions), write.leading_column
+            )
+        elif write.key and name not in self and not is_small(rows) and not is_small(
+            rows := materialize(rows)
+        ):
+            starts += key_ranges.further_starts(rows.withColumn(KEY_RANGE, F.lit("")), write.leading_column)
+        return rows, sorted(set(starts))
+
+    def _kept(self, name: str, write: Write) -> tuple[list[str], list[str]]:
+        """The table's folders that outlast a write, and the files in them that no longer count."""
+        entry = self._tables[name]
+        replaced, touched = {*entry["replaced_files"], *write.replaced_files}, set(
+            map(_parent, write.replaced_files)
+        )
+
+        def is_spent(folder: str) -> bool:
+            files = self._folder.matches(f"{name}/{folder}/*.parquet")
+            return replaced.issuperset(file.removeprefix(f"{self.uri}/{name}/") for file in files)
+
+        kept = [path for path in entry["folders"] if _partition_of(path) not in write.replaced_partitions]
+        kept = dict.fromkeys(path for path in kept if not (path in touched and is_spent(path)))
+        return list(kept), sorted(file for file in replaced if _parent(file) in kept)
+
+    def compact(self, names: Sequence[str] | None = None) -> None:
+        """Rewrite each partition that several commits have added to, into few files."""
+        self._rewrite({name: self._crowded(name, 2) for name in names or self.names()})
+
+    def compact_some(self, min_folders: int) -> None:
+        """Rewrite the most crowded partitions with `min_folders` folders, but at most one in that many.
+
+        Done after each commit, this keeps the folders of a partition below about twice that number.
         """
+        shares = {name: math.ceil(len(self.partitions(name)) / min_folders) for name in self.names()}
+        self._rewrite({name: self._crowded(name, min_folders)[:share] for name, share in shares.items()})
+
+    def _crowded(self, name: str, min_folders: int) -> list[str]:
+        return [value for value, count in self.partitions(name).most_common() if count >= max(min_folders, 2)]
+
+    def _rewrite(self, partitions: Mapping[str, Sequence[str]]) -> None:
         writes = {}
-        for name in names or self.names():
-            entry, partitions = self._tables[name], defaultdict(list)
-            for folder in entry["folders"]:
-                partitions[_partition_of(folder)].append(folder)
-            merged = {value: _recent(all_) if recent_only else all_ for value, all_ in partitions.items()}
-            folders = [folder for some in merged.values() if len(some) > 1 for folder in some]
-            if not folders:
-                continue
-            rows, column = self._read(name, folders), entry["partition_by"]
-            if entry["key"]:
-                # A deletion must be remembered while an older folder may still hold the row.
-                whole = [value for value in merged if merged[value] == partitions[value]]
-                partition = F.col(column).cast("string") if column else F.lit("")
-                rows = rows.where(F.expr(f"{_DELETED} IS NOT TRUE") | ~partition.isin(whole))
-            writes[name] = Write(
-                rows if column else rows.hint("rebalance"),
-                partition_by=column,
-                sort_by=entry.get("sort_by", ()),
-                replaced_folders=folders,
-                key=entry["key"],
-            )
+        for name, chosen in partitions.items():
+            if chosen:
+                layout = {setting: self._tables[name][setting] for setting in _LAYOUT}
+                rows = _added_up(self._current(name, self._scan(name, chosen)), layout["sums"])
+                rows = rows if layout["partition_by"] else rows.hint("rebalance")
+                writes[name] = Write(rows, replaced_partitions=set(chosen), **layout)
         if writes:
             self.commit(writes)
 
     def superseded_paths(self) -> list[str]:
-        """Folders of replaced rows and stopped runs, which the owner of the store may delete.
+        """Folders and files of replaced rows and stopped runs, which the owner of the store may delete.
 
         Those of the next commit are left out, as a writer may still be busy with them.
         """
         current = {path for name in self._tables for path in self.paths(name)}
-        partly_current = {path.rpartition("/")[0] for path in current}
+        partly_current = set(map(_parent, current))
         commits = [path for path in self._folder.matches(f"*/{_COMMIT}=*") if path not in partly_current]
-        partitions = self._folder.matches(f"*/{_COMMIT}=*/*=*")
-        partitions = [path for path in partitions if path.rpartition("/")[0] in partly_current]
+        partitions = [
+            path for path in self._folder.matches(f"*/{_COMMIT}=*/*=*") if _parent(path) in partly_current
+        ]
         unused = [path for path in commits + partitions if path not in current]
+        files = [f"{name}/{file}" for name, entry in self._tables.items() for file in entry["replaced_files"]]
+        unused += [f"{self.uri}/{file}" for file in files if self._folder.exists(file)]
         return [path for path in unused if _version_of(path) <= self.version]
 
 
@@ -207,26 +334,27 @@ def _grouped(rows: DataFrame, column: str, sort_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
 
 
+def _added_up(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
+    if not sums:
+        return rows
+    totals = rows.groupBy(*rows.drop(*sums).columns).agg(*(F.sum(name).alias(name) for name in sums))
+    return totals.where(" OR ".join(f"{name} != 0" for name in sums)).select(*rows.columns)
+
+
 def _commit_file(version: int) -> str:
-    return f"{_COMMITS}/{version:012d}.json"
+    return f"{COMMITS}/{version:012d}.json"
 
 
 def _version_of(path: str) -> int:
     return int(re.findall(rf"{_COMMIT}=(\d+)", path)[-1])
 
 
-def _partition_of(folder: str) -> str:
-    """The partition value of a table's folder; empty if the table has no partitions."""
-    return folder.partition("/")[2].partition("=")[2]
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
 
 
-def _recent(folders: Sequence[str]) -> Sequence[str]:
-    """The newest folders, back to the first that spans more commits than all those after it."""
-    versions = [0, *map(_version_of, folders)]
-    first = len(folders) - 1
-    while first and versions[first] - versions[first - 1] <= versions[-1] - versions[first]:
-        first -= 1
-    return folders[first:]
+def _partition_of(folder: str) -> str:
+    return folder.rpartition("=")[2]
 
 
 def publish(rows: DataFrame, folder: str, name: str, partition_by: str | None = None) -> DataFrame:

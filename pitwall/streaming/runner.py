@@ -14,11 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.schema import declared_schema
 from pitwall.sources.replay import portions
 from pitwall.sources.scratch import scratch_scope
-from pitwall.sources.store import Store, Write
+from pitwall.sources.store import COMMITS, Store, Write
 
 # Works out the writes for a micro-batch from its rows and the tables as the last one left them.
 Step = Callable[[DataFrame, Store], Mapping[str, Write]]
 
+# By default Spark silently skips a file that was last changed a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 class OutOfOrder(RuntimeError):
     """A stream whose result depends on the order of its rows got one after it had handled a later one."""
@@ -38,7 +41,8 @@ class Runner:
 
     With an `interval` such as "10 seconds" it runs until stopped; without one it handles what has
     arrived and ends. Started again with the same `checkpoint_dir`, it goes on where it left off.
-    After every `compact_every` micro-batches it merges the small files that they have written.
+    Once `compact_every` commits have added small files to a partition of a table, it merges them. It does
+    so for a small share of the partitions at a time, and never for a whole growing table.
 
     Two settings bound the work of a commit, and neither changes a result. Streams that take rows in
     any order read `max_files_per_batch` at a time. The others cannot, as files say nothing about the
@@ -50,17 +54,21 @@ class Runner:
     interval: str | None = None
     max_files_per_batch: int | None = None
     max_rows_per_commit: int = 50_000_000
-    compact_every: int = 200
+    compact_every: int = 100
 
     def read(self, inbox: str, name: str, ordered: bool = False) -> DataFrame:
         """The Parquet files that appear anywhere under `inbox`, in the declared schema of `name`."""
         reader = self.spark.readStream.schema(declared_schema(name)).option("recursiveFileLookup", True)
-        # By default Spark silently skips a file that was last changed a week before the newest one.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = reader.option("maxFileAge", _ANY_AGE)
         if self.max_files_per_batch and not ordered:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(str(inbox))
 
+    def commits(self, store_dir: str) -> DataFrame:
+        """A row for each commit to a database or store, by whichever application."""
+        reader = self.spark.readStream.option("pathGlobFilter", "*.json").option("maxFileAge", _ANY_AGE)
+        return reader.text(f"{store_dir}/{COMMITS}")
+
     def in_order(self, batch: DataFrame, order: str) -> Iterator[Portion]:
         """A micro-batch of an ordered stream as the portions to commit, by rising `order`."""
         count, first, last = batch.agg(F.count("*"), F.min(order), F.max(order)).first()
@@ -78,8 +86,7 @@ class Runner:
         def handle_in_scope(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(batch.sparkSession):
                 handle(batch, batch_id)
-            if (batch_id + 1) % self.compact_every == 0:
-                Store(self.spark, output_dir).compact(recent_only=True)
+            Store(self.spark, output_dir).compact_some(self.compact_every)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
