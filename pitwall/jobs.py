@@ -23,9 +23,11 @@ from pitwall.operators import (
     fleet,
     intake,
     leaderboards,
+    names,
     roster,
     rulings,
     splits,
+    team_history,
     timing,
 )
 from pitwall.plans.joins import stack
@@ -44,9 +46,18 @@ from pitwall.schema import (
     RULINGS,
     TABLES,
 )
-from pitwall.sources.database import Changes, Database, laps_by_month, receipts_of
+from pitwall.sources.database import (
+    NAME_COLLATION,
+    Changes,
+    Database,
+    lap_keys,
+    laps_by_month,
+    laps_in_pieces,
+    receipts_of,
+)
+from pitwall.sources.lap_changes import rewrite_laps
 from pitwall.sources.months import LAP_MONTH, LAYOUT
-from pitwall.sources.scratch import scratch_scope
+from pitwall.sources.scratch import materialize, scratch_scope
 from pitwall.sources.store import Store, publish, upsert
 from pitwall.sources.tables import Tables
 
@@ -57,7 +68,8 @@ REJECTED_LAPS = "rejected_laps"
 
 REQUESTS_PER_COMMIT = 50_000_000
 
-_LAST_MERGED_LAP = "last_merged_lap"
+# Keys of the state saved with personal bests, and of that of a database while its laps are being amended.
+_LAST_MERGED_LAP, _LAST_CHANGE, _AMENDING_SINCE = "last_merged_lap", "last_change", "amending_since"
 _ROSTER = [table.name for table in roster.ROSTER]
 
 
@@ -68,7 +80,7 @@ class RuleViolation(ValueError):
 def ingest_laps(db: Database, feed: DataFrame, strict: bool = False) -> DataFrame:
     """Store the good laps of a raw feed and quarantine the others."""
     screened = intake.screen_feed(db.pending(FEED, feed), db)
-    return _commit(db, intake.insert_laps(screened, laps_by_month(db), _lap_mark(db)), strict)
+    return _commit(db, intake.insert_laps(screened, lap_keys(db), _lap_mark(db)), strict)
 
 
 def ingest_lap_batches(db: Database, feed: DataFrame, strict: bool = False) -> DataFrame:
@@ -78,18 +90,18 @@ def ingest_lap_batches(db: Database, feed: DataFrame, strict: bool = False) -> D
     """
     screened = intake.screen_feed(db.pending(FEED, feed), db)
     verdicts = db[intake.BATCH_VERDICTS] if intake.BATCH_VERDICTS in db.store else None
-    changes = intake.insert_lap_batches(screened, laps_by_month(db), _lap_mark(db), verdicts)
+    changes = intake.insert_lap_batches(screened, lap_keys(db), _lap_mark(db), verdicts)
     return _commit(db, changes, strict)
 
 
 def correct_laps(db: Database, feed: DataFrame, strict: bool = False) -> DataFrame:
     """Overwrite the times and aids of stored laps with those of laps sent again."""
-    return _commit(db, amendments.correct_laps(db.pending(CORRECTIONS, feed), laps_by_month(db)), strict)
+    return _commit(db, amendments.correct_laps(db.pending(CORRECTIONS, feed), laps_in_pieces(db)), strict)
 
 
 def delete_laps(db: Database, log: DataFrame, strict: bool = False) -> DataFrame:
     """Delete laps stored in error. Their ids, and those of their drivers, are never given out again."""
-    changes = amendments.delete_laps(db.pending(DELETIONS, log), laps_by_month(db))
+    changes = amendments.delete_laps(db.pending(DELETIONS, log), laps_in_pieces(db))
     return _commit(db, replace(changes, high_water=db.high_water(LAP.name, DRIVER.name)), strict)
 
 
@@ -101,7 +113,7 @@ def merge_duplicate_drivers(db: Database) -> DataFrame:
 
 def relabel_laps(db: Database, log: DataFrame, strict: bool = False) -> DataFrame:
     """Set the status of stored laps as the stewards ruled."""
-    return _commit(db, rulings.relabel_laps(laps_by_month(db), db.pending(RULINGS, log)), strict)
+    return _commit(db, rulings.relabel_laps(laps_in_pieces(db), db.pending(RULINGS, log)), strict)
 
 
 def register_drivers(db: Database, changes: DataFrame, strict: bool = False) -> DataFrame:
@@ -148,11 +160,48 @@ def delete_catalog_rows(db: Database, changes: DataFrame, strict: bool = False)
     return _commit(db, catalog.delete_rows(db.pending(CATALOG_CHANGES, changes), db), strict)
 
 
+def set_name_collation(db: Database, collation: str | None) -> None:
+    """Compare names and flags under a Spark collation, such as UTF8_LCASE or UNICODE_CI_AI; None is exact.
+
+    From then on, every write job takes values that are equal under it for the same. This fails if stored
+    values already are: `names.name_clashes` lists those to rename or merge first.
+    """
+    if collation and (clash := names.name_clashes(db, collation).first()):
+        raise RuleViolation(
+            f"under {collation}, {clash.table_name} {clash.row_id} has the same {clash.column_name} "
+            f"as {clash.table_name} {clash.first_id}; nothing was changed"
+        )
+    db.store.commit({}, {NAME_COLLATION: collation})
+
+
 def replay_laps_and_rulings(db: Database, feed: DataFrame, log: DataFrame) -> DataFrame:
     """Apply laps and rulings by time of arrival, so that a ruling reaches only earlier laps."""
-    screened, laps = intake.screen_feed(db.pending(FEED, feed), db), laps_by_month(db)
-    inserts = intake.insert_laps(screened, laps, _lap_mark(db), BY_ARRIVAL_TIME)
-    return db.apply(rulings.interleave_rulings(inserts, laps, db.pending(RULINGS, log)))
+    screened = intake.screen_feed(db.pending(FEED, feed), db)
+    inserts = intake.insert_laps(screened, lap_keys(db), _lap_mark(db), BY_ARRIVAL_TIME)
+    return db.apply(rulings.interleave_rulings(inserts, laps_in_pieces(db), db.pending(RULINGS, log)))
+
+
+def amend_laps(db: Database, feed: DataFrame, log: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Correct laps from a feed, insert its new ones, apply rulings, then deletions. Returns the change rows.
+
+    Each step is a commit, and takes the next `commit_no` even if it changes no lap. A run that was stopped
+    keeps its numbers when it is run again.
+    """
+    # Feed rows that an insert has already judged must not come back as corrections of what it stored.
+    steps = [
+        lambda: correct_laps(db, db.pending(FEED, feed)),
+        lambda: ingest_laps(db, feed),
+        lambda: relabel_laps(db, log),
+        lambda: delete_laps(db, deletions),
+    ]
+    began = db.store.state.get(_AMENDING_SINCE)
+    began = db.last_lap_commit if began is None else began
+    for done, step in enumerate(steps):
+        db.skip_lap_commits(began + done)
+        db.remember(_AMENDING_SINCE, None if step is steps[-1] else began)
+        with scratch_scope(db.spark):
+            step()
+    return db.lap_changes(after=began)
 
 
 def replay_all_writes(
@@ -164,7 +213,7 @@ def replay_all_writes(
 ) -> DataFrame:
     """Apply laps, rulings and catalog changes by time of arrival. Returns every receipt.
 
-    A stopped run resumes after its last commit. Each commit rewrites the catalog tables and months
+    A stopped run resumes after its last commit. Each commit rewrites the catalog tables and pieces
     of laps that it changes, so lower `requests_per_commit` only as far as lost work would hurt.
     """
     logs = {FEED: feed, RULINGS: log, CATALOG_CHANGES: changes}
@@ -180,9 +229,14 @@ def replay_all_writes(
 def validate_splits(db: Database) -> DataFrame:
     """Run the sector check on all laps, as is due once after they were loaded in bulk."""
     checked = splits.validate_splits(db["lap"])
-    tables = {LAP.name: checked, splits.SPLIT_AUDIT: splits.invalidated_laps(db["lap"])}
-    report = checked.select("id_lap", "residual_ms", "invalidated", "lap_info")
-    return db.apply(Changes(report, replace=tables))
+    failed = materialize(checked.where("invalidated"))
+    return db.apply(
+        Changes(
+            report=checked.select("id_lap", "residual_ms", "invalidated", "lap_info"),
+            replace={splits.SPLIT_AUDIT: splits.invalidated_laps(failed)},
+            rewritten_laps=rewrite_laps(laps_in_pieces(db), failed, ["lap_info"]),
+        )
+    )
 
 
 def race_lengths(stored: Tables, start: datetime, end: datetime) -> DataFrame:
@@ -220,7 +274,9 @@ def open_personal_bests(stored: Tables, bests_dir: str) -> Store:
     store = Store(stored["lap"].sparkSession, bests_dir)
     if PERSONAL_BESTS not in store:
         built = leaderboards.best_laps(stored["lap"], COMBINATION).withColumn("outcome", F.lit("kept"))
-        store.commit({PERSONAL_BESTS: upsert(built, COMBINATION)}, {_LAST_MERGED_LAP: _last_lap(stored)})
+        last_change = stored.last_lap_commit if isinstance(stored, Database) else 0
+        progress = {_LAST_MERGED_LAP: _last_lap(stored), _LAST_CHANGE: last_change}
+        store.commit({PERSONAL_BESTS: upsert(built, COMBINATION)}, progress)
     return store
 
 
@@ -233,24 +289,39 @@ def upsert_personal_bests(stored: Tables, feed: DataFrame, bests_dir: str) -> Da
     merged = store.state.get(_LAST_MERGED_LAP)
     stored_since = laps if merged is None else laps.where(F.col(LAP.id) > merged)
     new_laps = stack([stored_since, intake.new_laps(judge_feed(stored, feed))])
-    improved = leaderboards.improved_bests(store[PERSONAL_BESTS], new_laps)
+    challengers = materialize(leaderboards.best_laps(new_laps, COMBINATION))
+    standing = store.lookup(PERSONAL_BESTS, challengers, COMBINATION, like=challengers)
+    improved = leaderboards.improved_bests(standing, challengers)
     store.commit({PERSONAL_BESTS: upsert(improved, COMBINATION)}, {_LAST_MERGED_LAP: last_lap})
     return store[PERSONAL_BESTS]
 
 
-def revise_personal_bests(stored: Tables, amended: DataFrame, bests_dir: str) -> DataFrame:
-    """Work out anew the personal bests of laps that were corrected, relabelled or deleted.
+def revise_personal_bests(db: Database, bests_dir: str) -> DataFrame:
+    """Bring the table of personal bests up to date with all changes of laps since it was last revised.
 
-    `amended` has the driver, track and car of those laps. Their entries then follow the stored laps
-    alone, so ingest a merged feed first. Only entries that change are written, and one left without a
-    clean lap is removed.
+    Only entries that change are written, and one left without a clean lap is removed. An entry whose lap
+    was changed follows the stored laps alone from then on, so ingest a merged feed first.
     """
-    store = open_personal_bests(stored, bests_dir)
-    revised = leaderboards.revised_bests(store[PERSONAL_BESTS], stored["lap"], amended)
-    store.commit({PERSONAL_BESTS: upsert(revised, COMBINATION, delete_if=F.isnull("best_ms"))})
+    store = open_personal_bests(db, bests_dir)
+    changes = db.lap_changes(after=store.state[_LAST_CHANGE])
+    standing = materialize(store.lookup(PERSONAL_BESTS, changes, COMBINATION, like=changes))
+    revised = leaderboards.revised_bests(standing, changes, db["lap"])
+    writes = {PERSONAL_BESTS: upsert(revised, COMBINATION, delete_if=F.isnull("best_ms"))}
+    store.commit(writes, {_LAST_CHANGE: db.last_lap_commit})
     return store[PERSONAL_BESTS]
 
 
+def record_team_history(stored: Tables, changes: DataFrame, history_dir: str) -> DataFrame:
+    """Keep each driver's periods with one team and country, which updates of drivers overwrite.
+
+    A driver's history begins with their links as first seen here, so record updates before applying them.
+    Updates may come in any order and again: only the drivers with a new one are worked out anew.
+    """
+    store = Store(changes.sparkSession, history_dir)
+    store.commit(team_history.extend_history(store, changes, stored))
+    return store[team_history.PERIODS]
+
+
 def train_model(model: ModuleType, stored: Tables, until: datetime, model_dir: str) -> None:
     """Train one of the predicting models on the laps before a time, and save it."""
     laps = laps_by_month(stored).where(F.col(LAP_MONTH) <= until.date()).drop(*LAYOUT)
@@ -265,7 +336,7 @@ def score_laps(model: ModuleType, stored: Tables, since: datetime, model_dir: st
 
 def judge_feed(stored: Tables, feed: DataFrame) -> DataFrame:
     """What `ingest_laps` would make of each row of a feed, without storing any."""
-    return intake.judge_feed(intake.screen_feed(feed, stored), laps_by_month(stored))
+    return intake.judge_feed(intake.screen_feed(feed, stored), lap_keys(stored))
 
 
 def _lap_mark(db: Database) -> int:

@@ -1,6 +1,6 @@
 """Changing stored laps other than by a ruling: correcting them, deleting them, moving them to another driver.
 
-Each operator finds the laps concerned from narrow columns, and rewrites only the months that hold one.
+Each operator finds the laps concerned from narrow columns, and rewrites only the pieces that hold one.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.joins import narrow_to_keys, split_near_ranges, stack
 from pitwall.plans.layers import as_layers, top_layers, with_layer
 from pitwall.schema import CAR, CORRECTIONS, DELETIONS, DRIVER, LAP, LAP_KEY, TRACK
-from pitwall.sources.database import Changes, laps_by_month, rewrite_laps
+from pitwall.sources.database import Changes, laps_in_pieces
+from pitwall.sources.lap_changes import rewrite_laps
 from pitwall.sources.months import LAP_MONTH, laps_during
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
@@ -68,7 +69,7 @@ def delete_laps(log: DataFrame, laps: DataFrame) -> Changes:
     Receipts count the laps that each request was first to cover, as `n_deleted`. The report has each
     deleted lap, and each track and car that lost one; those with none left have the `seq` that freed them.
     """
-    requests = materialize(_deletion_requests(log))
+    requests = materialize(deletion_requests(log))
     complete = rules.passing(requests)
     doomed = stack([_laps_named(complete, laps), _laps_in_ranges(complete, laps)])
     by_lap = doomed.groupBy(LAP.id, TRACK.id, CAR.id, "date_time")
@@ -100,7 +101,7 @@ def merge_duplicate_drivers(stored: Tables) -> Changes:
     groups = named.groupBy("name").agg(F.min(DRIVER.id).alias("id_survivor"), F.count("*").alias("n"))
     members = materialize(named.join(materialize(groups.where("n > 1")), "name").drop("name", "n"))
 
-    laps, merged_key = laps_by_month(stored), ["id_survivor", *LAP_KEY[1:]]
+    laps, merged_key = laps_in_pieces(stored), ["id_survivor", *LAP_KEY[1:]]
     theirs = narrow_to_keys(laps.select(LAP.id, *LAP_KEY, LAP_MONTH), members, [DRIVER.id])
     theirs = materialize(look_up(theirs, members, [DRIVER.id], "inner", identity=[LAP.id]))
     firsts = theirs.groupBy(*merged_key).agg(F.min(LAP.id).alias("first_lap"), F.count("*").alias("n"))
@@ -122,7 +123,7 @@ def merge_duplicate_drivers(stored: Tables) -> Changes:
     )
 
 
-def _deletion_requests(log: DataFrame) -> DataFrame:
+def deletion_requests(log: DataFrame) -> DataFrame:
     """Each request once, with the id of its `target`, and the first needed column that it lacks."""
     kinds = (LAP, *_RANGE_KINDS)
     target = f"CASE kind {' '.join(f'WHEN {table.name!r} THEN {table.id}' for table in kinds)} END"

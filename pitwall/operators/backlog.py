@@ -1,56 +1,49 @@
 """Applying all three write logs with the result of running their requests one by one.
 
-Almost everything depends on everything: a lap needs its car to exist, a car can only be deleted
-while it has no lap, a deleted car frees its name for an insert, and that shifts every later id.
-But once it is known *which rows are removed when*, all other outcomes follow by joins, parents
-before children, and from those outcomes the removals follow in turn. So the removals are guessed
-and worked out again until they no longer change. An outcome depends only on earlier requests, so
-each pass is right up to a later point than the one before, and a stable guess is the true one.
-A few passes usually do, as one is needed per link in the longest chain of dependent removals.
+`removals` first settles which catalog rows are added and removed when. Every other outcome then follows by
+joins: a request finds a row if its turn falls within that row's life.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators import catalog, roster, rules
-from pitwall.operators.engines import draft_versions
+from pitwall.operators.dependencies import Requests, find_dependencies
 from pitwall.operators.intake import insert_laps
-from pitwall.operators.names import claim_names, named_rows
+from pitwall.operators.names import named_rows
+from pitwall.operators.removals import NEVER, Settlement, draft_living_versions, settle, with_death
 from pitwall.operators.roster import ROW
 from pitwall.operators.rulings import interleave_rulings
-from pitwall.plans.joins import stack
+from pitwall.plans.heavy_hitters import look_up
+from pitwall.plans.joins import sift_keys, stack
 from pitwall.plans.numbering import number_rows
-from pitwall.plans.ordered import ordered_groups, previous, running_sum
-from pitwall.schema import (
-    CAR,
-    CATALOG,
-    CATALOG_CHANGES,
-    DRIVER,
-    ENGINE,
-    FEED,
-    LAP,
-    RULINGS,
-    Field,
-    Table,
-)
-from pitwall.sources.database import Changes, laps_by_month
-from pitwall.sources.scratch import Passes, materialize, materialize_all
+from pitwall.plans.sizes import fits_broadcast
+from pitwall.schema import CATALOG, CATALOG_CHANGES, DRIVER, ENGINE, FEED, LAP, RULINGS, Field
+from pitwall.session import side_by_side
+from pitwall.sources.database import Changes, lap_keys, laps_in_pieces
+from pitwall.sources.scratch import materialize, materialize_all
 from pitwall.sources.tables import Tables
 
 # Requests received at the same instant take their turns in this order.
 WRITE_LOGS = (CATALOG_CHANGES, FEED, RULINGS)
 
-_CHILDREN = (DRIVER, CAR)
-_PARENTS = tuple(table for table in CATALOG if table not in _CHILDREN)
-_IS_CHILD = f"table_name IN {tuple(table.name for table in _CHILDREN)}"
-_REMOVAL = [*ROW, "seq", "name", "flag"]
-_NEVER = 2**63 - 1
-_HELD_BY_LAP = "stack(2, 'track', id_track, 'car', id_car) AS (table_name, row_id)"
+_IS_ALIVE = "born < seq AND seq < died"
+_TRANSFER_LINKS = [Field(DRIVER.id, "bigint", parent=DRIVER.name), *DRIVER.links]
+
+
+class _Verdicts(NamedTuple):
+    """The catalog changes by kind, each with its outcome."""
+
+    inserts: DataFrame
+    versions: DataFrame
+    transfers: DataFrame
+    deletes: DataFrame
+    registrations: DataFrame
 
 
 def take_turns(logs: Mapping[str, DataFrame]) -> tuple[DataFrame, int]:
@@ -64,233 +57,97 @@ def take_turns(logs: Mapping[str, DataFrame]) -> tuple[DataFrame, int]:
 
 def replay_turns(queue: DataFrame, stored: Tables, high_water: Mapping[str, int]) -> Changes:
     """Apply a stretch of the queue. The report has `log`, `seq`, `outcome` and `row_id`."""
-    backlog = _Backlog(queue, stored, high_water)
-    guess, passes = backlog.first_guess(), Passes(queue.sparkSession)
-    while True:
-        with passes.next():
-            history = backlog.play(guess)
-            better = backlog.next_guess(history)
-            is_stable = better.equals(guess)
-        if is_stable:
-            return backlog.changes(history, better)
-        guess = better
-
-
-@dataclass(frozen=True)
-class _Guess:
-    """The removals, and the engines added in the backlog that it goes on to update."""
-
-    removals: DataFrame
-    engines: DataFrame
-
-    def equals(self, other: _Guess) -> bool:
-        both = stack([self.removals, other.removals, self.engines, other.engines])
-        return both.groupBy(*both.columns).count().where("count = 1").isEmpty()
-
-
-@dataclass(frozen=True)
-class _History:
-    """What follows from a guess. `lives` has the turns at which each row is `born` and `died`."""
-
-    lives: DataFrame
-    served: DataFrame
-    inserts: DataFrame
-    versions: DataFrame
-    transfers: DataFrame
-    high_water: dict[str, int]
-
-
-class _Backlog:
-    """The requests, prepared once. Their `seq` is their turn, and stored rows are born at turn 0."""
-
-    def __init__(self, queue: DataFrame, stored: Tables, high_water: Mapping[str, int]):
-        self.queue, self.stored, self.high_water = queue, stored, high_water
-        self.log = materialize(_log_by_turn(queue, CATALOG_CHANGES))
-        self.rulings = _log_by_turn(queue, RULINGS)
-        self.laps, self.offers, self.steps, self.deletes, self.updates = materialize_all(
-            rules.lap_offers(_log_by_turn(queue, FEED)),
-            rules.catalog_offers(self.log),
-            roster.registration_steps(roster.registrations(self.log)),
-            catalog.delete_requests(self.log, CATALOG),
-            roster.transfers(self.log),
-        )
-        self.stored_rows, self.stored_links, self.driven = materialize_all(
-            named_rows(stored, CATALOG).selectExpr("*", "0L AS born"),
-            stack(_links(stored[t.name].selectExpr("*", "0L AS seq"), t) for t in _CHILDREN),
-            stored["lap"].selectExpr(_HELD_BY_LAP).distinct(),
-        )
-        # A new lap can only affect a removal if its track or car could otherwise be deleted.
-        deletable = materialize(self.deletes.select(*ROW).distinct().join(self.driven, ROW, "left_anti"))
-        self.decisive_laps = materialize(
-            self.laps.selectExpr("struct(*) AS lap", _HELD_BY_LAP)
-            .join(deletable, ROW, "left_semi")
-            .select("lap.*")
-        )
-
-    def first_guess(self) -> _Guess:
-        """Rows that nothing holds at the start go with the first request to delete them."""
-        first = self.deletes.groupBy(*ROW).agg(F.min("seq").alias("seq"))
-        held = stack([self.stored_links, self.driven]).select(*ROW).distinct()
-        unheld = first.join(held, ROW, "left_anti")
-        no_engines = self.stored[ENGINE.name].selectExpr("*", "0L AS born").limit(0)
-        return _Guess(materialize(unheld.join(self.stored_rows, ROW).select(*_REMOVAL)), no_engines)
-
-    def play(self, guess: _Guess) -> _History:
-        """Judge all inserts and updates as if the guess were right: parents first, then children."""
-        drafts = materialize(self._draft_versions(guess))
-        fitting = rules.with_first_fault(self.offers.where(f"NOT {_IS_CHILD}"), rules.checks(_PARENTS))
-        wanted = [
-            catalog.wanted_names(fitting),
-            self.steps.where(f"NOT {_IS_CHILD}"),
-            drafts.where(F.col("outcome") == rules.ACCEPTED).select("table_name", "seq"),
-        ]
-        parents, parent_marks = self._serve(wanted, _PARENTS, guess)
-
-        linked = _with_living(self.offers, catalog.CATALOG_LINKS, self._lives(parents, guess))
-        screened = materialize(rules.with_first_fault(linked, rules.checks(CATALOG)))
-        wanted = [catalog.wanted_names(screened).where(_IS_CHILD), self.steps.where(_IS_CHILD)]
-        children, child_marks = self._serve(wanted, _CHILDREN, guess)
-
-        served = parents.union(children)
-        lives = self._lives(served, guess)
-        driver = Field(DRIVER.id, "bigint", parent=DRIVER.name)
-        return _History(
-            lives,
-            served,
-            inserts=catalog.judge_inserts(screened, served),
-            versions=drafts.join(parents.select("seq", "row_id"), "seq", "left"),
-            transfers=roster.judge_transfers(_with_living(self.updates, [driver, *DRIVER.links], lives)),
-            high_water=parent_marks | child_marks,
-        )
-
-    def next_guess(self, history: _History) -> _Guess:
-        """A row goes at its first chance: a delete, or a driver's removal, while nothing holds it."""
-        in_time = self.deletes.join(history.lives, ROW).where("born < seq")
-        chances = in_time.selectExpr(*ROW, "seq", "0 AS holds", "true AS is_chance")
-        events = materialize(stack([chances, self._link_events(history), self._lap_events(history)]))
-        counted = ordered_groups(events, ROW, ["seq", "holds"]).add(n_held=running_sum(F.col("holds")))
-        unheld = counted.rows.where("is_chance AND n_held = 0")
-        removals = unheld.groupBy(*ROW).agg(F.min("seq").alias("seq")).join(history.lives, ROW)
-        updated = history.versions.selectExpr(f"id_source AS {ENGINE.id}").distinct()
-        engines = _new_engines(history).join(updated, ENGINE.id, "left_semi")
-        return _Guess(*materialize_all(removals.select(*_REMOVAL), engines))
-
-    def changes(self, history: _History, guess: _Guess) -> Changes:
-        """What to store once the guess is stable. Only now are all the laps and rulings applied."""
-        inserts, versions, transfers = materialize_all(history.inserts, history.versions, history.transfers)
-        history = replace(history, inserts=inserts, versions=versions, transfers=transfers)
-        answered = roster.answer_registrations(roster.registrations(self.log), history.served)
-        receipts, refused = self._catalog_verdicts(history, answered)
-
-        screened = materialize(_screen_laps(self.laps, history.lives))
-        laps = insert_laps(screened, laps_by_month(self.stored), self.high_water[LAP.name])
-        laps = interleave_rulings(laps, laps_by_month(self.stored), self.rulings)
-
-        all_receipts = self._with_own_seq({CATALOG_CHANGES: receipts, **laps.receipts})
-        all_refused = self._with_own_seq({CATALOG_CHANGES: refused, **laps.refused})
-        appended, replaced = self._catalog_writes(history, answered, guess)
-        as_sent = F.col("sent").withField("seq", F.col("seq"))
-        return Changes(
-            report=stack(
-                rows.selectExpr(f"'{log}' AS log", "seq", "outcome", "row_id")
-                for log, rows in all_receipts.items()
-            ),
-            append={**laps.append, **appended},
-            replace=replaced,
-            rewritten_laps=laps.rewritten_laps,
-            high_water=history.high_water | laps.high_water,
-            receipts=all_receipts,
-            refused={log: rows.withColumn("sent", as_sent) for log, rows in all_refused.items()},
-        )
-
-    def _catalog_writes(
-        self, history: _History, answered: DataFrame, guess: _Guess
-    ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-        """The new rows of the tables that only grew, and all rows of those that lost or changed one."""
-        inserted = catalog.inserted_rows(history.inserts) | {ENGINE.name: _new_engines(history)}
-        registered = roster.registered_rows(answered)
-        transfers = history.transfers.where(F.col("outcome") == rules.ACCEPTED)
-        altered = stack([guess.removals, transfers]).select("table_name").distinct().collect()
-        appended, replaced = {}, {}
-        for table in CATALOG:
-            added = stack(rows[table.name] for rows in (inserted, registered) if table.name in rows)
-            if (table.name,) in altered:
-                rows = roster.without_rows(stack([self.stored[table.name], added]), table, guess.removals)
-                replaced[table.name] = roster.apply_transfers(rows, transfers) if table is DRIVER else rows
-            elif history.high_water[table.name] > self.high_water[table.name]:
-                appended[table.name] = added
-        return appended, replaced
-
-    def _catalog_verdicts(self, history: _History, answered: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The receipts and the refusals of all catalog changes."""
-        outcome = f"""CASE WHEN seq = died THEN '{rules.DELETED}'
-            WHEN born < seq AND seq < died THEN '{rules.BLOCKED}' ELSE '{rules.MISSING}' END"""
-        deletes = self.deletes.join(history.lives, ROW, "left").withColumn("outcome", F.expr(outcome))
-        judged = [history.inserts, history.versions, history.transfers]
-        receipts = [*judged, deletes, roster.registration_receipts(answered)]
-        refused = [*map(rules.refused, judged), catalog.blocked_requests(deletes)]
-        return stack(receipts), stack([*refused, roster.failed_steps(answered)])
-
-    def _with_own_seq(self, by_log: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Give requests back the `seq` that they have in their log."""
-        own = self.queue.selectExpr("turn AS seq", "seq AS own")
-        return {log: rows.join(own, "seq").withColumn("seq", F.col("own")) for log, rows in by_log.items()}
-
-    def _serve(
-        self, wanted: Iterable[DataFrame], tables: Iterable[Table], guess: _Guess
-    ) -> tuple[DataFrame, dict[str, int]]:
-        marks = {table.name: self.high_water[table.name] for table in tables}
-        served, marks = claim_names(stack(wanted), self.stored, marks, guess.removals)
-        return materialize(served), marks
-
-    def _lives(self, served: DataFrame, guess: _Guess) -> DataFrame:
-        added = served.where("added").selectExpr(*ROW, "name", "flag", "seq AS born")
-        return materialize(_with_death(stack([self.stored_rows, added]), guess))
+    log, offered_laps, stored_rows = materialize_all(
+        _log_by_turn(queue, CATALOG_CHANGES),
+        rules.lap_offers(_log_by_turn(queue, FEED)),
+        named_rows(stored, CATALOG),
+    )
+    kinds = rules.catalog_offers(log), catalog.delete_requests(log, CATALOG), roster.transfers(log)
+    requests = Requests(log, *materialize_all(*kinds), offered_laps)
+    settled = settle(find_dependencies(requests, stored, stored_rows, high_water))
+    # Stored rows are born at turn 0.
+    added = settled.served.where("added").selectExpr(*ROW, "seq AS born")
+    lives = materialize(with_death(stored_rows.selectExpr(*ROW, "0L AS born").union(added), settled.removals))
+
+    def apply_laps() -> Changes:
+        linked = _with_living(offered_laps, LAP.links, lives)
+        screened = materialize(rules.with_first_fault(linked, rules.checks([LAP])))
+        inserts = insert_laps(screened, lap_keys(stored), high_water[LAP.name])
+        return interleave_rulings(inserts, laps_in_pieces(stored), _log_by_turn(queue, RULINGS))
+
+    halves = apply_laps, lambda: _judge_catalog(requests, stored, settled, lives)
+    laps, verdicts = side_by_side(queue.sparkSession, lambda half: half(), halves)
+    receipts, refused = _receipts_and_refusals(verdicts)
+    all_receipts = _with_own_seq({CATALOG_CHANGES: receipts, **laps.receipts}, queue)
+    all_refused = _with_own_seq({CATALOG_CHANGES: refused, **laps.refused}, queue)
+    appended, replaced = _catalog_writes(verdicts, stored, settled, high_water)
+    as_sent = F.col("sent").withField("seq", F.col("seq"))
+    return Changes(
+        report=stack(
+            rows.selectExpr(
+                f"'{log}' AS log", "seq", "outcome", "row_id"
+            ) for log, rows in all_receipts.items()
+        ),
+        append={**laps.append, **appended},
+        replace=replaced,
+        rewritten_laps=laps.rewritten_laps,
+        high_water=settled.high_water | laps.high_water,
+        receipts=all_receipts,
+        refused={log: rows.withColumn("sent", as_sent) for log, rows in all_refused.items()},
+    )
 
-    def _draft_versions(self, guess: _Guess) -> DataFrame:
-        engines = stack([self.stored[ENGINE.name].selectExpr("*", "0L AS born"), guess.engines])
-        engines = engines.selectExpr("*", f"'{ENGINE.name}' AS table_name", f"{ENGINE.id} AS row_id")
-        alive = "source.born < seq AND seq < source.died"
-        return draft_versions(self.log, _with_death(engines, guess), alive)
 
-    def _link_events(self, history: _History) -> DataFrame:
-        """When drivers and cars take hold of a parent (`holds` 1) and let go of it (-1)."""
-        timeline = ordered_groups(materialize(self._link_settings(history)), ["table_name", "child"], ["seq"])
-        events = timeline.add(before=previous(F.struct("row_id"))).rows.selectExpr(
-            "table_name", "seq", "is_chance", "stack(2, row_id, 1, before.row_id, -1) AS (row_id, holds)"
-        )
-        return events.where("row_id IS NOT NULL")
+def _judge_catalog(requests: Requests, stored: Tables, settled: Settlement, lives: DataFrame) -> _Verdicts:
+    linked = _with_living(requests.offers, catalog.CATALOG_LINKS, lives)
+    engines = stack([stored[ENGINE.name].selectExpr("*", "0L AS born"), settled.engines])
+    drafts = draft_living_versions(
+        requests.log, engines.withColumn("row_id", F.col(ENGINE.id)), settled.removals
+    )
+    outcome = f"""CASE WHEN seq = died THEN '{rules.DELETED}'
+        WHEN born < seq AND seq < died THEN '{rules.BLOCKED}' ELSE '{rules.MISSING}' END"""
+    judged = materialize_all(
+        catalog.judge_inserts(rules.with_first_fault(linked, rules.checks(CATALOG)), settled.served),
+        drafts.join(settled.served.select("seq", "row_id"), "seq", "left"),
+        roster.judge_transfers(_with_living(requests.transfers, _TRANSFER_LINKS, lives)),
+        requests.deletes.join(lives, ROW, "left").withColumn("outcome", F.expr(outcome)),
+    )
+    return _Verdicts(*judged, roster.answer_registrations(roster.registrations(requests.log), settled.served))
 
-    def _link_settings(self, history: _History) -> DataFrame:
-        """Each time a link is set: as stored, by an insert, registration or transfer, or by a removal.
 
-        A removal sets it to null, and that of a driver is a chance for the parent to go as well.
-        """
-        inserted = rules.passing(history.inserts)
-        entries = [self.stored_links]
-        for child in _CHILDREN:
-            is_child = F.col("table_name") == child.name
-            entries.append(_links(inserted.where(is_child).withColumn(child.id, F.col("row_id")), child))
-            unlinked = [f"bigint(NULL) AS {link.name}" for link in child.links]
-            removed = history.lives.where(is_child & (F.col("died") < _NEVER))
-            removed = removed.selectExpr(f"row_id AS {child.id}", "died AS seq", *unlinked)
-            entries.append(_links(removed, child).withColumn("is_chance", F.lit(child is DRIVER)))
+def _receipts_and_refusals(verdicts: _Verdicts) -> tuple[DataFrame, DataFrame]:
+    *judged, deletes, registrations = verdicts
+    refused = [
+        *map(rules.refused, judged), catalog.blocked_requests(deletes), roster.failed_steps(registrations)
+    ]
+    return stack([*judged, deletes, roster.registration_receipts(registrations)]), stack(refused)
 
-        registered = history.served.where(f"added AND table_name = '{DRIVER.name}'")
-        joined = history.served.where(f"NOT {_IS_CHILD}").select(*ROW, "seq")
-        entries.append(joined.join(registered.selectExpr("seq", "row_id AS child"), "seq"))
-        transferred = history.transfers.where(F.col("outcome") == rules.ACCEPTED)
-        moves = ", ".join(f"'{f.parent}', {f.name}, sets_{f.name}" for f in DRIVER.links)
-        moved = transferred.selectExpr(
-            "id_driver AS child", "seq", f"stack(2, {moves}) AS (table_name, row_id, is_set)"
-        )
-        return stack([*entries, moved.where("is_set").drop("is_set")])
 
-    def _lap_events(self, history: _History) -> DataFrame:
-        """Laps are never removed, so the first one holds its track and car for good."""
-        accepted = rules.passing(_screen_laps(self.decisive_laps, history.lives))
-        holds = stack([self.driven.selectExpr("*", "0L AS seq"), accepted.selectExpr("seq", _HELD_BY_LAP)])
-        return holds.groupBy(*ROW).agg(F.min("seq").alias("seq"), F.lit(1).alias("holds"))
+def _catalog_writes(
+    verdicts: _Verdicts, stored: Tables, settled: Settlement, high_water: Mapping[str, int]
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The new rows of the tables that only grew, and all rows of those that lost or changed one."""
+    specification = [field.name for field in ENGINE.fields]
+    versions = verdicts.versions.where("row_id IS NOT NULL").selectExpr(
+        f"row_id AS {ENGINE.id}", *specification
+    )
+    new_rows = catalog.inserted_rows(verdicts.inserts), roster.registered_rows(verdicts.registrations)
+    transfers = verdicts.transfers.where(F.col("outcome") == rules.ACCEPTED)
+    altered = stack([settled.removals, transfers]).select("table_name").distinct().collect()
+    appended, replaced = {}, {}
+    for table in CATALOG:
+        added = stack(rows[table.name] for rows in (*new_rows, {ENGINE.name: versions}) if table.name in rows)
+        if (table.name,) in altered:
+            rows = roster.without_rows(stack([stored[table.name], added]), table, settled.removals)
+            replaced[table.name] = roster.apply_transfers(rows, transfers) if table is DRIVER else rows
+        elif settled.high_water[table.name] > high_water[table.name]:
+            appended[table.name] = added
+    return appended, replaced
+
+
+def _with_own_seq(by_log: Mapping[str, DataFrame], queue: DataFrame) -> dict[str, DataFrame]:
+    """Give requests back the `seq` that they have in their log."""
+    own = queue.selectExpr("turn AS seq", "seq AS own")
+    return {log: rows.join(own, "seq").withColumn("seq", F.col("own")) for log, rows in by_log.items()}
 
 
 def _log_by_turn(queue: DataFrame, log: str) -> DataFrame:
@@ -298,37 +155,27 @@ def _log_by_turn(queue: DataFrame, log: str) -> DataFrame:
     return requests.withColumn("seq", F.col("turn")).drop("turn")
 
 
-def _links(rows: DataFrame, child: Table) -> DataFrame:
-    """Per `child` row and link, the parent that it points to from `seq` on."""
-    parents = ", ".join(f"'{link.parent}', {link.name}" for link in child.links)
-    each = f"stack({len(child.links)}, {parents}) AS (table_name, row_id)"
-    return rows.selectExpr(f"{child.id} AS child", "seq", each)
-
-
-def _with_death(rows: DataFrame, guess: _Guess) -> DataFrame:
-    deaths = guess.removals.selectExpr(*ROW, "seq AS died")
-    return rows.join(deaths, ROW, "left").withColumn("died", F.expr(f"coalesce(died, {_NEVER})"))
-
-
-def _with_living(rows: DataFrame, links: Iterable[Field], lives: DataFrame) -> DataFrame:
-    """Like `rules.with_parents`, but a parent is found only while it lives."""
-    for link in links:
-        life = lives.where(F.col("table_name") == link.parent)
-        rows = (
-            rows.join(life.selectExpr(f"row_id AS {link.name}", "born", "died"), link.name, "left")
-            .withColumn(rules.found_column(link), F.expr("born < seq AND seq < died"))
-            .drop("born", "died")
-        )
-    return rows
-
-
-def _screen_laps(offers: DataFrame, lives: DataFrame) -> DataFrame:
-    return rules.with_first_fault(_with_living(offers, LAP.links, lives), rules.checks([LAP]))
-
-
-def _new_engines(history: _History) -> DataFrame:
-    columns = [f"row_id AS {ENGINE.id}", *(field.name for field in ENGINE.fields), "seq AS born"]
-    return stack(
-        rows.where(f"table_name = '{ENGINE.name}' AND row_id IS NOT NULL").selectExpr(*columns)
-        for rows in (history.inserts, history.versions)
-    )
+def _with_living(rows: DataFrame, links: Sequence[Field], lives: DataFrame) -> DataFrame:
+    """Like `rules.with_parents`, but a parent is found only while it lives.
+
+    If the lives are too many to broadcast, only distinct ids are looked up. Few of them are unknown, or are
+    born or die in the backlog. The turns that name those are judged apart, and failures come back by `seq`.
+    """
+    if fits_broadcast(lives):
+        for link in links:
+            life = lives.where(F.col("table_name") == link.parent)
+            rows = rows.join(life.selectExpr(f"row_id AS {link.name}", "born", "died"), link.name, "left")
+            rows = rows.withColumn(rules.found_column(link), F.expr(_IS_ALIVE)).drop("born", "died")
+        return rows
+
+    each = ", ".join(f"'{link.parent}', {link.name}" for link in links)
+    named = rows.selectExpr("seq", f"stack({len(links)}, {each}) AS (table_name, row_id)").dropna()
+    doubtful = named.select(*ROW).distinct().join(lives, ROW, "left")
+    doubtful = materialize(doubtful.where(f"(born = 0 AND died = {NEVER}) IS NOT TRUE"))
+    judged = look_up(sift_keys(named, doubtful, ROW), doubtful, ROW, "inner", identity=["seq"])
+    failures = judged.where(f"({_IS_ALIVE}) IS NOT TRUE").groupBy("seq")
+    failures = materialize(failures.agg(F.collect_list("table_name").alias("lacks")))
+    found = [
+        f"array_contains(lacks, '{link.parent}') IS NOT TRUE AS {rules.found_column(link)}" for link in links
+    ]
+    return rows.join(failures, "seq", "left").selectExpr(*rows.columns, *found)

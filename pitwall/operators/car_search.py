@@ -20,9 +20,9 @@ from pitwall.sources.scratch import materialize
 SPECIFICATION = ["engine_type", "turbo", "drivetrain", "displacement"]
 # The bounds of a search that leaves them out.
 DEFAULT_BOUNDS = {"min_weight": 0, "max_weight": 100000, "min_bhp": 0, "max_bhp": 30000}
+ARGUMENTS = [*SPECIFICATION, *DEFAULT_BOUNDS]
 
 _CODES = ["engine_type", "drivetrain"]
-_SEARCH = [*SPECIFICATION, *DEFAULT_BOUNDS]
 _CELL = [*SPECIFICATION, "weight_band", "bhp_band"]
 _BAND_KG, _BAND_BHP = 64, 32
 _SHARD_CARS = 1024
@@ -94,14 +94,14 @@ def class_leaderboards(
     whole_cell = """min_weight <= lightest AND heaviest <= max_weight
         AND min_bhp <= weakest AND strongest <= max_bhp"""
     members = (
-        _cells_touched(searches.select(*_SEARCH).distinct(), _cells(contenders))
+        _cells_touched(searches.select(*ARGUMENTS).distinct(), _cells(contenders))
         .withColumn("whole_cell", F.expr(whole_cell))
         .join(offered, [*_CELL, "whole_cell"])
         .where(_within())
     )
-    leader_ms = F.min("best_ms").over(Window.partitionBy(*_SEARCH, "id_track"))
-    boards = _leaders(members, _SEARCH, places).withColumn("gap_ms", F.col("best_ms") - leader_ms)
-    return searches.join(boards, _SEARCH).select(
+    leader_ms = F.min("best_ms").over(Window.partitionBy(*ARGUMENTS, "id_track"))
+    boards = _leaders(members, ARGUMENTS, places).withColumn("gap_ms", F.col("best_ms") - leader_ms)
+    return searches.join(boards, ARGUMENTS).select(
         "seq", "id_track", "class_position", "id_car", "best_ms", "gap_ms"
     )
 
@@ -113,7 +113,7 @@ def _within(prefix: str = "") -> str:
 
 def _searches(calls: DataFrame) -> DataFrame:
     searches = calls.where("kind = 'car_search'").dropna(subset=SPECIFICATION).fillna(DEFAULT_BOUNDS)
-    return _trim_codes(searches).select("seq", *_SEARCH).distinct()
+    return _trim_codes(searches).select("seq", *ARGUMENTS).distinct()
 
 
 def _trim_codes(rows: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pitwall.functions.conversion import from_value_sql
 from pitwall.operators import rules
 from pitwall.operators.integrity import own_id_sql
+from pitwall.operators.names import respell
 from pitwall.operators.roster import ROW
 from pitwall.plans.handover import refused_requests
 from pitwall.plans.joins import stack
 from pitwall.plans.ordered import latest, ordered_groups
 from pitwall.schema import CAR, CATALOG_EDITS, DRIVER, MANUFACTURER, NATIONALITY, TEAM, TRACK, Field, Table
-from pitwall.sources.database import Changes
+from pitwall.sources.database import Changes, name_collation
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
@@ -34,7 +35,8 @@ def update_rows(edits: DataFrame, stored: Tables) -> Changes:
     is updated are written anew.
     """
     screened = materialize(_screen(edits, stored))
-    clashes = refused_requests(_wanted_values(screened), _held_values(stored))
+    compared = _wanted_values(screened), _held_values(stored)
+    clashes = refused_requests(*respell(compared, ["value"], name_collation(stored)))
     taken = clashes.selectExpr("seq", "split(slot, ' ')[0] AS taken")
     judged = screened.join(taken, "seq", "left").withColumns(
         {

@@ -2,6 +2,9 @@
 
 `screen_feed` parses each row once and tests the rules that concern it alone. `judge_feed` then adds
 the unique rule, for inserts that go row by row.
+
+Offered keys are checked against the stored laps themselves or against their `KeyIndex`. The laps are narrowed
+by a Bloom filter, which is nearly exact up to a few million offered keys. The index serves any number.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.plans.numbering import number_rows
 from pitwall.schema import BY_SEQ, FEED, LAP, LAP_KEY
 from pitwall.sources.database import Changes
+from pitwall.sources.lap_keys import KeyIndex
 from pitwall.sources.months import laps_during
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
@@ -30,6 +34,8 @@ BATCH_VERDICTS = "lap_batch_verdicts"
 
 _VALUES = [field.name for field in LAP.fields]
 
+type StoredKeys = DataFrame | KeyIndex
+
 
 def screen_feed(feed: DataFrame, stored: Tables) -> DataFrame:
     """One offer per `seq`, with the first row rule that it breaks. No value makes this fail."""
@@ -37,7 +43,7 @@ def screen_feed(feed: DataFrame, stored: Tables) -> DataFrame:
     return materialize(rules.with_first_fault(offers, rules.checks([LAP])))
 
 
-def judge_feed(screened: DataFrame, laps: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
+def judge_feed(screened: DataFrame, laps: StoredKeys, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
     """Refuse each passing row whose lap key is stored or came with an earlier passing row.
 
     Such a row gets `kept_id_lap` or else `kept_seq`, for the lap that it repeats.
@@ -64,7 +70,7 @@ def assign_lap_ids(feed: DataFrame, high_water: int) -> tuple[DataFrame, int]:
 
 
 def insert_laps(
-    screened: DataFrame, laps: DataFrame, high_water: int, arrival: Sequence[str] = BY_SEQ
+    screened: DataFrame, laps: StoredKeys, high_water: int, arrival: Sequence[str] = BY_SEQ
 ) -> Changes:
     """Insert row by row: a bad or repeated row is set aside and blocks no other.
 
@@ -76,7 +82,7 @@ def insert_laps(
 
 
 def insert_lap_batches(
-    screened: DataFrame, laps: DataFrame, high_water: int, verdicts: DataFrame | None = None
+    screened: DataFrame, laps: StoredKeys, high_water: int, verdicts: DataFrame | None = None
 ) -> Changes:
     """Insert each batch whole or not at all, in the order of the batches' first rows.
 
@@ -159,10 +165,11 @@ def laps_like(laps: DataFrame, offered: DataFrame) -> DataFrame:
     return narrow_to_keys(laps_during(laps, offered, "date_time", "date_time"), offered, LAP_KEY)
 
 
-def _repeated_keys(offered: DataFrame, laps: DataFrame, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
+def _repeated_keys(offered: DataFrame, laps: StoredKeys, arrival: Sequence[str] = BY_SEQ) -> DataFrame:
     """The lap keys that are offered twice or are also stored. Being few, they are cheap to join back."""
     first = "min(seq)" if arrival == BY_SEQ else f"min_by(seq, struct({', '.join(arrival)}))"
-    copies = stack([offered, laps_like(laps, offered).select(*LAP_KEY, LAP.id)])
+    stored = laps.holders(offered) if isinstance(laps, KeyIndex) else laps_like(laps, offered)
+    copies = stack([offered, stored.select(*LAP_KEY, LAP.id)])
     keys = copies.groupBy(*LAP_KEY).agg(
         F.count("*").alias("n_copies"),
         F.min(LAP.id).alias("kept_id_lap"),
@@ -171,7 +178,7 @@ def _repeated_keys(offered: DataFrame, laps: DataFrame, arrival: Sequence[str] =
     return materialize(keys.where("n_copies > 1"))
 
 
-def _duplicate_batches(candidates: DataFrame, laps: DataFrame) -> DataFrame:
+def _duplicate_batches(candidates: DataFrame, laps: StoredKeys) -> DataFrame:
     """The batches that clash with stored laps or with themselves, or that lose to an earlier one."""
     claims = materialize(
         candidates.join(_repeated_keys(candidates, laps), LAP_KEY)

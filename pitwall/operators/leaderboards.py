@@ -22,7 +22,7 @@ from pitwall.functions.laps import (
     split_residual,
 )
 from pitwall.operators.rulings import periods_in_force, read_rulings, ruled_status, with_ruling
-from pitwall.plans.joins import narrow_to_keys
+from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.plans.ordered import (
     following,
     group_min,
@@ -33,6 +33,7 @@ from pitwall.plans.ordered import (
     row_number,
 )
 from pitwall.schema import COMBINATION
+from pitwall.sources.lap_changes import last_states
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
@@ -129,35 +130,47 @@ def qualifying_order(laps: DataFrame) -> DataFrame:
     )
 
 
-def improved_bests(bests: DataFrame, new_laps: DataFrame) -> DataFrame:
-    """The personal bests that new laps set. An entry that new laps began stays 'inserted' for good."""
-    challengers = materialize(best_laps(new_laps, COMBINATION))
+def improved_bests(standing: DataFrame, challengers: DataFrame) -> DataFrame:
+    """The `best_laps` of new laps that beat the standing ones. A new entry stays 'inserted' for good."""
     return (
-        challengers.join(_standing(bests, challengers), COMBINATION, "left")
+        challengers.join(_as_standing(standing), COMBINATION, "left")
         .where("standing IS NULL OR struct(best_ms, set_at) < standing")
         .selectExpr(*challengers.columns, _OUTCOME)
     )
 
 
-def revised_bests(bests: DataFrame, laps: DataFrame, amended: DataFrame) -> DataFrame:
-    """The personal bests that `laps` no longer bear out, among the combinations of the `amended` laps.
+def revised_bests(standing: DataFrame, changes: DataFrame, laps: DataFrame) -> DataFrame:
+    """The personal bests that some change rows alter, given the `standing` ones of their combinations.
 
-    Each comes with its new time, which may be slower, or with nulls if no clean lap is left.
+    Each comes with its new time, which may be slower, or with nulls if no clean lap is left. The present
+    `laps` are read only if a standing best was itself changed, and only for such combinations.
     """
-    touched = materialize(amended.select(*COMBINATION).distinct())
-    current = best_laps(narrow_to_keys(laps, touched, COMBINATION), COMBINATION)
+    changed = last_states(changes, [*COMBINATION, "id_lap"])
+    states = changes.selectExpr(*COMBINATION, "laptime_ms AS best_ms", "date_time AS set_at")
+    shaken = materialize(standing.join(states, states.columns, "left_semi").select(*COMBINATION))
+    firm = standing.join(shaken, COMBINATION, "left_anti")
+    contenders = [changed.where("is_stored"), as_laps(firm)]
+    if not shaken.isEmpty():
+        contenders.append(narrow_to_keys(laps, shaken, COMBINATION))
+    current = best_laps(stack(contenders), COMBINATION)
     return (
-        touched.join(current, COMBINATION, "left")
-        .join(_standing(bests, touched), COMBINATION, "left")
+        changes.select(*COMBINATION)
+        .distinct()
+        .join(current, COMBINATION, "left")
+        .join(_as_standing(standing), COMBINATION, "left")
         .where("NOT (best_ms <=> standing.best_ms AND set_at <=> standing.set_at)")
         .selectExpr(*current.columns, _OUTCOME)
     )
 
 
-def _standing(bests: DataFrame, wanted: DataFrame) -> DataFrame:
-    return narrow_to_keys(bests, wanted, COMBINATION).selectExpr(
-        *COMBINATION, "struct(best_ms, set_at) AS standing", "outcome != 'inserted' AS was_built"
-    )
+def as_laps(bests: DataFrame) -> DataFrame:
+    """Results of `best_laps` under the column names of laps, so that they can compete again."""
+    return bests.withColumnsRenamed({"best_ms": "laptime_ms", "set_at": "date_time"})
+
+
+def _as_standing(bests: DataFrame) -> DataFrame:
+    best, was_built = "struct(best_ms, set_at) AS standing", "outcome != 'inserted' AS was_built"
+    return bests.selectExpr(*COMBINATION, best, was_built)
 
 
 def ideal_laps(laps: DataFrame) -> DataFrame:

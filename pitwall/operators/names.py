@@ -3,19 +3,25 @@
 Requests are served in `seq` order, and one that fails blocks nothing. A removal frees a name,
 which starts a new *tenure*: each tenure of a name has at most one holder, so requests only compete
 within a tenure, and the stored holder only matters in the first.
+
+Names compare exactly unless the database has a collation. Then `respell` first gives names that are equal
+under it one spelling, which serves only to compare them: a row keeps its name as it was sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.plans.first_come import losers
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.joins import as_of, stack
 from pitwall.plans.numbering import number_series
-from pitwall.schema import NATIONALITY, TABLES, Table
+from pitwall.schema import CATALOG, NATIONALITY, TABLES, Table
+from pitwall.sources.database import name_collation
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
@@ -49,14 +55,67 @@ def claim_names(
     the new marks and the requests with `added` and `row_id`, which is the row that has the name
     right after the request, or null if none does.
     """
-    claims = materialize(_claims(requests, named_rows(stored, map(TABLES.get, high_water)), removals))
+    named = named_rows(stored, map(TABLES.get, high_water))
+    compared = [requests.select(*_REQUEST), named, *([] if removals is None else [removals])]
+    claims = materialize(_claims(*respell(compared, ["name", "flag"], name_collation(stored))))
     winners = _winners(claims, has_countries=NATIONALITY.name in high_water)
     added, marks = number_series(winners, "table_name", ["contender"], "new_id", high_water)
-
-    holders = added.selectExpr("explode(claims) AS claim", "contender", "new_id")
-    served = claims.where("scope = table_name").join(holders, "claim", "left")
     row_id = "coalesce(stored_id, if(contender <= seq, new_id, NULL)) AS row_id"
-    return served.selectExpr(*_REQUEST, row_id, "contender <=> seq AS added"), marks
+    return _with_winner(claims, added).selectExpr(*_REQUEST, row_id, "contender <=> seq AS added"), marks
+
+
+def settle_names(
+    requests: DataFrame, named: DataFrame, removals: DataFrame, has_countries: bool
+) -> DataFrame:
+    """Like `claim_names`, against some `named_rows`, but without giving out ids or applying a collation.
+
+    The row that has the name right after a request is its `stored_id`, or else was `added_at` some `seq`.
+    """
+    claims = materialize(_claims(requests, named, removals))
+    served = _with_winner(claims, _winners(claims, has_countries))
+    return served.selectExpr(
+        *requests.columns, "stored_id", "if(contender <= seq, contender, NULL) AS added_at"
+    )
+
+
+def respell(tables: Sequence[DataFrame], columns: Sequence[str], collation: str | None) -> list[DataFrame]:
+    """The tables with one spelling for all texts in `columns` that are equal under a Spark collation."""
+    if collation is None:
+        return list(tables)
+    texts = stack(rows.select(F.explode(F.array(*columns)).alias("text")) for rows in tables).dropna()
+    spellings = materialize(texts.distinct()).withColumn("alike", F.collate("text", collation))
+    firsts = spellings.groupBy("alike").agg(F.min("text").alias("_first"))
+    variants = materialize(spellings.join(firsts, "alike").where("text != _first").drop("alike"))
+
+    def unified(rows: DataFrame, column: str) -> DataFrame:
+        found = look_up(rows, variants.withColumnRenamed("text", column), [column])
+        return found.withColumn(column, F.coalesce("_first", column)).select(*rows.columns)
+
+    return [reduce(unified, columns, rows) for rows in tables]
+
+
+def name_clashes(stored: Tables, collation: str) -> DataFrame:
+    """The stored names and flags that a collation makes equal to that of an earlier row, `first_id`."""
+    values = stack(
+        stored[table.name].selectExpr(
+            f"'{table.name}' AS table_name",
+            f"'{key}' AS column_name",
+            f"{table.id} AS row_id",
+            f"{key} AS value",
+        )
+        for table in CATALOG
+        for key in table.unique
+    )
+    compared = values.withColumn("alike", F.collate(F.rtrim("value"), collation))
+    firsts = compared.groupBy("column_name", "alike").agg(F.min("row_id").alias("first_id"))
+    later = compared.join(firsts, ["column_name", "alike"]).where("row_id > first_id")
+    return later.select(*values.columns, "first_id")
+
+
+def _with_winner(claims: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each request's claim on its name, with the columns of the request that wins that claim, if any does."""
+    holders = winners.withColumn("claim", F.explode("claims")).drop("table_name", "claims")
+    return claims.where("scope = table_name").join(holders, "claim", "left")
 
 
 def _winners(claims: DataFrame, has_countries: bool) -> DataFrame:
@@ -86,9 +145,9 @@ def _wanted(rows: DataFrame) -> DataFrame:
     return both.where("scope = table_name OR text IS NOT NULL")
 
 
-def _claims(requests: DataFrame, named: DataFrame, removals: DataFrame | None) -> DataFrame:
+def _claims(requests: DataFrame, named: DataFrame, removals: DataFrame | None = None) -> DataFrame:
     """Each wanted name or flag as a `claim` on one tenure, with the `stored_id` that holds it."""
-    wanted = _wanted(requests.select(*_REQUEST))
+    wanted = _wanted(requests)
     if removals is None:
         wanted = wanted.withColumn("tenure", F.lit(None).cast("bigint"))
     else:
@@ -98,5 +157,5 @@ def _claims(requests: DataFrame, named: DataFrame, removals: DataFrame | None) -
     # Like "team 17:Apex" for the name freed at seq 17, or "car_engine 42" for a request without one.
     claim = "concat(scope, ' ', coalesce(concat(ifnull(string(tenure), ''), ':', text), string(seq)))"
     return wanted.join(held, _WANTED, "left").selectExpr(
-        *_REQUEST, "scope", f"{claim} AS claim", "if(tenure IS NULL, row_id, NULL) AS stored_id"
+        *requests.columns, "scope", f"{claim} AS claim", "if(tenure IS NULL, row_id, NULL) AS stored_id"
     )

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.operators import rules
-from pitwall.operators.names import claim_names, named_rows
+from pitwall.operators.names import claim_names, named_rows, respell
 from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.schema import CATALOG_CHANGES, DRIVER, NATIONALITY, TEAM, TEXT_WIDTH, Table
-from pitwall.sources.database import Changes
+from pitwall.sources.database import Changes, name_collation
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
 
@@ -77,7 +77,8 @@ def replay_roster(changes: DataFrame, stored: Tables, high_water: Mapping[str, i
     removals in turn decide which teams and countries are new. The report is the final roster.
     """
     calls, requests = materialize(registrations(changes)), _removal_requests(changes)
-    steps, named = registration_steps(calls), named_rows(stored, ROSTER)
+    compared = registration_steps(calls), named_rows(stored, ROSTER)
+    steps, named = respell(compared, ["name", "flag"], name_collation(stored))
     is_driver = F.col("table_name") == DRIVER.name
 
     leavers = _leavers(requests, stored)
@@ -143,9 +144,7 @@ def update_drivers(changes: DataFrame, stored: Tables) -> Changes:
 
     The report has every driver's final links and number of successful updates.
     """
-    known = stored["driver"].selectExpr("id_driver", "true AS id_driver_found")
-    updates = rules.with_parents(transfers(changes), DRIVER.links, stored)
-    judged = materialize(judge_transfers(updates.join(known, "id_driver", "left")))
+    judged = screen_transfers(changes, stored)
     merged = apply_transfers(stored["driver"], judged)
     return Changes(
         report=merged.select("id_driver", "id_team", "id_nationality", "n_updates"),
@@ -224,6 +223,13 @@ def transfers(changes: DataFrame) -> DataFrame:
     return rules.requests_to(changes, "update", [DRIVER]).distinct().selectExpr(*columns)
 
 
+def screen_transfers(changes: DataFrame, stored: Tables) -> DataFrame:
+    """Each driver update with its `outcome` against the stored drivers, teams and countries."""
+    known = stored["driver"].selectExpr("id_driver", "true AS id_driver_found")
+    updates = rules.with_parents(transfers(changes), DRIVER.links, stored)
+    return materialize(judge_transfers(updates.join(known, "id_driver", "left")))
+
+
 def judge_transfers(updates: DataFrame) -> DataFrame:
     """Add the `outcome`, given which ids were found. An update of nobody cannot fail."""
     checked = rules.with_first_fault(updates, rules.checks([DRIVER], ["reference"]))

@@ -21,7 +21,8 @@ from pitwall.plans.ordered import latest, ordered_groups, previous, row_number
 from pitwall.plans.ranges import points_in_ranges, range_totals
 from pitwall.schema import BY_ARRIVAL_TIME, BY_SEQ, DISQUALIFIED, LAP, LAP_KEY, RULINGS, STATUSES
 from pitwall.session import side_by_side
-from pitwall.sources.database import Changes, rewrite_laps
+from pitwall.sources.database import Changes
+from pitwall.sources.lap_changes import rewrite_laps
 from pitwall.sources.months import laps_during
 from pitwall.sources.scratch import materialize
 
@@ -67,7 +68,7 @@ def ruled_status() -> Column:
 def relabel_laps(laps: DataFrame, log: DataFrame) -> Changes:
     """Apply rulings in `seq` order. The sector check doesn't run again, so laps can be reinstated.
 
-    Only the months in which some status changes are rewritten.
+    Only the pieces in which some status changes are rewritten.
     """
     rulings = materialize(read_rulings(log))
     reached = _laps_reached(laps, rulings)

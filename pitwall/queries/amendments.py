@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import jobs
-from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.queries import definitions as terms
 from pitwall.queries.rulings import RELABEL_LAPS_SQL
 from pitwall.sources.database import Database, open_tables
-from pitwall.sources.scratch import materialize, scratch_path
+from pitwall.sources.scratch import scratch_path
 
 
 def correct_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +56,48 @@ SELECT table_name, row_id, if(count(first) = count(*), max(first), NULL) AS seq,
 FROM fates GROUP BY table_name, row_id HAVING n_deleted > 0"""
 
 
+def lap_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old and new rows of four commits: the feed's corrections, its new laps, rulings and deletions."""
+    logs, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)
+    return jobs.amend_laps(db, logs["lap_feed"], logs["lap_ruling"], logs["lap_deletion"])
+
+
+LAP_COLUMNS = f"id_lap, {terms.LAP_KEY}, {', '.join(_SENT_AS)}, lap_info"
+# The table `lap` as it is after one step.
+CORRECTED_LAPS_SQL = f"""
+SELECT id_lap, {terms.LAP_KEY},
+    {", ".join(f"if(c.changed, c.{n}, l.{n}) AS {n}" for n in _SENT_AS)}, l.lap_info
+FROM lap l LEFT JOIN ({CORRECT_LAPS_SQL}) c USING (id_lap)"""
+FED_LAPS_SQL = f"WITH {terms.new_laps()} FROM lap UNION ALL SELECT {LAP_COLUMNS} FROM new_laps"
+RULED_LAPS_SQL = f"""
+SELECT l.* REPLACE (r.lap_info AS lap_info) FROM lap l JOIN ({RELABEL_LAPS_SQL}) r USING (id_lap)"""
+UNDELETED_LAPS_SQL = f"""
+FROM lap WHERE id_lap NOT IN (SELECT row_id FROM ({DELETE_LAPS_SQL}) WHERE table_name = 'lap')"""
+
+_STEPS = dict(enumerate([CORRECTED_LAPS_SQL, FED_LAPS_SQL, RULED_LAPS_SQL, UNDELETED_LAPS_SQL], 1))
+_ROWS_ONLY_IN = """SELECT {number} AS commit_no, id_lap,
+    if(id_lap IN (SELECT id_lap FROM {other}), '{if_kept}', '{otherwise}') AS change_type, * EXCLUDE (id_lap)
+    FROM (FROM {table} EXCEPT FROM {other})"""
+_DIFFERENCES = [
+    _ROWS_ONLY_IN.format(number=n, table=f"after_{a}", other=f"after_{b}", if_kept=kept, otherwise=otherwise)
+    for n in _STEPS
+    for a, b, kept, otherwise in [(n, n - 1, "update_after", "insert"), (n - 1, n, "update_before", "delete")]
+]
+LAP_CHANGE_TABLE_SQL = f"""
+WITH after_0 AS (FROM lap),
+{", ".join(f"after_{n} AS ({terms.reading(step, lap=f'after_{n - 1}')})" for n, step in _STEPS.items())}
+{" UNION ALL ".join(_DIFFERENCES)}"""
+
+
 def revise_personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of personal bests, kept right through all logged corrections, rulings and deletions."""
-    before, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)
+    logs, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)
     bests_dir = scratch_path(spark, "bests")
-    jobs.open_personal_bests(before, bests_dir)
-    corrected = jobs.correct_laps(db, before["lap_feed"]).where("changed")
-    ruled = jobs.relabel_laps(db, before["lap_ruling"]).where("ruling_seq IS NOT NULL")
-    deleted = jobs.delete_laps(db, before["lap_deletion"]).where("table_name = 'lap'")
-    ids = materialize(stack([corrected, ruled, deleted.selectExpr("row_id AS id_lap")]).select("id_lap"))
-    amended = narrow_to_keys(before["lap"], ids, ["id_lap"]).join(ids, "id_lap", "left_semi")
-    return jobs.revise_personal_bests(db, amended, bests_dir)
+    jobs.open_personal_bests(db, bests_dir)
+    jobs.correct_laps(db, logs["lap_feed"])
+    jobs.relabel_laps(db, logs["lap_ruling"])
+    jobs.delete_laps(db, logs["lap_deletion"])
+    return jobs.revise_personal_bests(db, bests_dir)
 
 
 _BESTS = f"""SELECT {terms.COMBINATION}, laptime_ms AS best_ms, date_time AS set_at

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import jobs
-from pitwall.operators import engines, roster
+from pitwall.operators import engines, intake, names, roster, team_history
 from pitwall.plans.joins import stack
+from pitwall.queries import definitions as terms
 from pitwall.sources.database import Database, open_tables
+from pitwall.sources.scratch import scratch_path
 
 
 def _try_out(
@@ -197,3 +199,59 @@ FROM car JOIN (
         arg_max(bhp_gain, id_engine) OVER line - bhp_gain AS bhp_gain
     FROM ({ENGINE_VERSION_HISTORY_SQL}) WINDOW line AS (PARTITION BY id_root)) USING (id_engine)
 WHERE id_engine <> id_newest"""
+
+
+def driver_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's periods with one team and country, with the stored and fed laps driven in each."""
+    data = open_tables(spark, data_dir)
+    periods = jobs.record_team_history(data, data["catalog_change"], scratch_path(spark, "history"))
+    laps = stack([data["lap"], intake.new_laps(jobs.judge_feed(data, data["lap_feed"]))])
+    return team_history.credit_laps(periods, laps)
+
+
+DRIVER_TEAM_HISTORY_SQL = f"""
+WITH {terms.new_laps()},
+moves AS (
+    SELECT id_driver, NULL::TIMESTAMP AS since, NULL AS seq, [id_team] AS team, [id_nationality] AS country
+    FROM driver
+    UNION
+    SELECT id_driver, received_at, seq, if('id_team' IN assigned, [id_team], NULL) AS sets_team,
+        if('id_nationality' IN assigned, [id_nationality], NULL) AS sets_country
+    FROM catalog_change SEMI JOIN driver USING (id_driver)
+    WHERE verb = 'update' AND entity = 'driver'
+        AND (sets_team[1] IS NULL OR sets_team[1] IN (SELECT id_team FROM team))
+        AND (sets_country[1] IS NULL OR sets_country[1] IN (SELECT id_nationality FROM nationality))),
+states AS (
+    SELECT id_driver, since, (last_value(team IGNORE NULLS) OVER own)[1] AS id_team,
+        (last_value(country IGNORE NULLS) OVER own)[1] AS id_nationality
+    FROM moves WINDOW own AS (PARTITION BY id_driver ORDER BY since NULLS FIRST, seq)
+    QUALIFY row_number() OVER (PARTITION BY id_driver, since ORDER BY seq DESC) = 1),
+periods AS (
+    SELECT id_driver, (row_number() OVER own)::INT AS period_no, id_team, id_nationality,
+        since AS valid_from, lead(since) OVER own AS valid_to
+    FROM (FROM states QUALIFY [id_team, id_nationality] IS DISTINCT FROM
+          lag([id_team, id_nationality]) OVER (PARTITION BY id_driver ORDER BY since NULLS FIRST))
+    WINDOW own AS (PARTITION BY id_driver ORDER BY since NULLS FIRST))
+SELECT p.*, count(l.id_lap) AS n_laps, coalesce(sum(l.laptime_ms), 0)::BIGINT AS total_ms
+FROM periods p LEFT JOIN (FROM lap UNION ALL BY NAME FROM new_laps) l ON l.id_driver = p.id_driver
+    AND l.date_time >= coalesce(valid_from, '-infinity') AND l.date_time < coalesce(valid_to, 'infinity')
+GROUP BY ALL"""
+
+
+def name_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored names and flags that must change before the database can compare them without case."""
+    return names.name_clashes(open_tables(spark, data_dir), "UTF8_LCASE")
+
+
+_UNIQUE_TEXTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, id_{table} AS row_id, {column} AS value
+    FROM {table}"""
+    for table, column in [
+        *((table, f"{table}_name") for table in ("team", "driver", "manufacturer", "track", "car")),
+        ("nationality", "country_name"),
+        ("nationality", "flag_url"),
+    ]
+)
+NAME_CLASHES_SQL = f"""
+SELECT *, min(row_id) OVER (PARTITION BY column_name, lower(rtrim(value, ' '))) AS first_id
+FROM ({_UNIQUE_TEXTS}) QUALIFY row_id > first_id"""

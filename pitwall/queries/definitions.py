@@ -13,6 +13,12 @@ COMBINATION = "id_driver, id_track, id_car"
 RACE = "id_track, start_time, end_time"
 
 
+def reading(statement: str, **tables: str) -> str:
+    """A statement that reads other tables in place of the named ones."""
+    stand_ins = ", ".join(f"{name} AS (FROM {other})" for name, other in tables.items())
+    return f"WITH {stand_ins} FROM ({statement})"
+
+
 def clock(millis: str) -> str:
     """The clock reading: the last digit moves to the nearest of 0, 3, 7 and 10."""
     wrapped = f"((({millis}) % 86400000 + 86400000) % 86400000)::BIGINT"

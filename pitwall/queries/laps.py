@@ -9,14 +9,15 @@ from pitwall import jobs
 from pitwall.operators import intake
 from pitwall.plans.joins import stack
 from pitwall.queries import definitions as terms
+from pitwall.queries.amendments import UNDELETED_LAPS_SQL
 from pitwall.schema import LAP, TABLES
-from pitwall.sources.database import Database, open_tables
+from pitwall.sources.database import Database, open_tables, receipts_of
 from pitwall.sources.scratch import scratch_path
 
 
 def save_and_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a database from the eight tables; give each one's rows, nulls and id mark there."""
-    db = Database.create(spark, data_dir, scratch_path(spark, "database"))
+    db = Database.create(spark, data_dir, scratch_path(spark, "database"), totals=False)
     marks = db.high_water(*TABLES)
     return stack(
         db[name].selectExpr(
@@ -59,6 +60,25 @@ WITH {terms.new_laps()}
 SELECT * EXCLUDE (sent, batch_id, received_at, fault) FROM new_laps"""
 
 
+def ingest_indexed_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each feed row when it is checked against bucketed lap keys, after the logged deletions.
+
+    The keys follow the deletions, so a deleted lap can be stored again.
+    """
+    logs, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)
+    db.index_lap_keys(spark.sparkContext.defaultParallelism)
+    jobs.delete_laps(db, logs["lap_deletion"])
+    jobs.ingest_laps(db, logs["lap_feed"])
+    return db[receipts_of("lap_feed")].select("seq", "outcome")
+
+
+_OUTCOMES = f"""WITH {terms.new_laps()}
+    SELECT seq, coalesce(fault[1], if(seq IN (SELECT seq FROM new_laps), 'accepted', 'unique')) AS outcome
+    FROM screened"""
+INGEST_INDEXED_LAPS_SQL = f"""
+WITH remaining AS ({UNDELETED_LAPS_SQL}) FROM ({terms.reading(_OUTCOMES, lap="remaining")})"""
+
+
 def ingest_lap_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each batch of the feed when one bad row fails its whole batch."""
     feed = open_tables(spark, data_dir)["lap_feed"]

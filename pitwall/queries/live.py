@@ -16,12 +16,15 @@ from pitwall.operators.leaderboards import driver_details
 from pitwall.operators.rules import ACCEPTED
 from pitwall.plans.joins import stack
 from pitwall.queries import definitions as terms
+from pitwall.queries.amendments import RULED_LAPS_SQL, UNDELETED_LAPS_SQL
 from pitwall.schema import CATALOG_CHANGES, FEED, LAP
 from pitwall.sources.database import Database, open_tables, receipts_of
+from pitwall.sources.months import LAP_MONTH
 from pitwall.sources.replay import deliver
 from pitwall.sources.scratch import scratch_path
 from pitwall.sources.store import Store
-from pitwall.streaming import live, writes
+from pitwall.streaming import live, retractions, writes
+from pitwall.streaming.filing import FILED_UNDER
 from pitwall.streaming.runner import Runner
 
 
@@ -103,7 +106,7 @@ QUALIFY board_position <= 10"""
 
 def stream_race_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live total of each unbroken run of a driver on a track."""
-    runs = _follow_laps(spark, data_dir, live.race_lengths)[live.RUNS].drop(live.FILED_UNDER)
+    runs = _follow_laps(spark, data_dir, live.race_lengths)[live.RUNS].drop(FILED_UNDER)
     return runs.withColumnsRenamed({"first_at": "first_lap_at", "last_at": "last_lap_at"})
 
 
@@ -119,7 +122,7 @@ GROUP BY id_driver, id_track, run"""
 
 def stream_drivetrain_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live percentage of laps per drivetrain, for each track and day."""
-    return _follow_laps(spark, data_dir, live.drivetrain_share, data_dir)[live.SHARES]
+    return _follow_laps(spark, data_dir, live.drivetrain_share, data_dir)[live.SHARES].drop(LAP_MONTH)
 
 
 STREAM_DRIVETRAIN_SHARE_SQL = f"""
@@ -132,7 +135,7 @@ GROUP BY id_track, lap_date, code"""
 
 def stream_split_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing warnings about hours in which a track's timing looks broken."""
-    return _follow_laps(spark, data_dir, live.split_alerts)[live.WARNINGS]
+    return _follow_laps(spark, data_dir, live.split_alerts)[live.WARNINGS].drop(LAP_MONTH)
 
 
 STREAM_SPLIT_ALERTS_SQL = f"""
@@ -166,3 +169,18 @@ def stream_rulings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_RULINGS_SQL = f"""
 WITH {terms.RULINGS} SELECT id_lap, seq AS ruling_seq, code AS lap_info FROM deciding"""
+
+
+def stream_board_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live top ten of every track, with laps, rulings and deletions arriving independently."""
+    data, output_dir = open_tables(spark, data_dir), scratch_path(spark, "live")
+    orders = {"lap": "id_lap", "lap_ruling": "seq", "lap_deletion": "seq"}
+    deliveries = [deliver(data[name], order) for name, order in orders.items()]
+    _backfill(spark, retractions.ruled_leaderboard, deliveries, output_dir)
+    return Store(spark, output_dir)[live.BOARD].drop("set_at")
+
+
+STREAM_BOARD_RETRACTIONS_SQL = f"""
+WITH ruled AS ({RULED_LAPS_SQL}), remaining AS ({terms.reading(UNDELETED_LAPS_SQL, lap="ruled")})
+SELECT id_track, board_position, id_driver, id_lap, best_ms
+FROM ({terms.reading(STREAM_LEADERBOARD_SQL, lap="remaining")})"""

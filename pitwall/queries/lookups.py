@@ -10,7 +10,7 @@ from pitwall import jobs, sql
 from pitwall.operators import car_search, fleet, timing
 from pitwall.operators.car_search import CarSearch
 from pitwall.queries import definitions as terms
-from pitwall.sources.database import Database, open_tables
+from pitwall.sources.database import Database, keeps_lap_totals, open_tables
 
 TURBO_V8 = CarSearch("V8", turbo=True, drivetrain="RWD", displacement=4000)
 LIGHT_AWD_V8 = CarSearch("V8", turbo=True, drivetrain="AWD", displacement=4000, max_weight=1500)
@@ -126,10 +126,16 @@ FILTER_CARS_REQUESTS_SQL = f"WITH {terms.MATCHES} SELECT * FROM matches"
 def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged race length, time gap and drivetrain share calls, answered by SQL functions."""
     data = open_tables(spark, data_dir)
-    sql.register(spark, data)
+    sql.register(spark, data if keeps_lap_totals(data) else _sandbox_with_totals(spark, data_dir))
     return sql.answer_calls(data["lookup_call"])
 
 
+def _sandbox_with_totals(spark: SparkSession, data_dir: str) -> Database:
+    db = Database.sandbox(spark, data_dir)
+    db.keep_lap_totals()
+    return db
+
+
 SQL_FUNCTIONS_SQL = f"""
 SELECT seq, 'race_length' AS kind, race_time AS answer FROM ({RACE_LENGTH_REQUESTS_SQL})
 UNION ALL
@@ -138,6 +144,37 @@ UNION ALL
 SELECT seq, 'drivetrain_share', percentage::VARCHAR FROM ({DRIVETRAIN_SHARE_REQUESTS_SQL})"""
 
 
+def sql_calls_across_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged calls answered from SQL three times over, with the functions set up only once.
+
+    Stage 0 is the data as stored, stage 1 follows the feed and the deletions, and stage 2 the catalog edits.
+    """
+    logs, db = open_tables(spark, data_dir), _sandbox_with_totals(spark, data_dir)
+    sql.register(spark, db)
+
+    def answers(stage: int) -> DataFrame:
+        answered = sql.answer_in_numbers(logs["lookup_call"])
+        return answered.selectExpr("seq", f"{stage} AS stage", "kind", "total_ms", "percentage", "n_cars")
+
+    as_stored = answers(0)
+    jobs.ingest_laps(db, logs["lap_feed"])
+    jobs.delete_laps(db, logs["lap_deletion"])
+    with_new_laps = answers(1)
+    jobs.update_catalog_rows(db, logs["catalog_edit"])
+    return as_stored.union(with_new_laps).union(answers(2))
+
+
+# The answers of one stage, from the tables as they are then.
+ANSWERS_IN_NUMBERS_SQL = f"""
+WITH {terms.MATCHES}
+SELECT seq, kind, total_ms, percentage, if(kind = 'car_search', coalesce(n, 0), NULL) AS n_cars
+FROM (SELECT DISTINCT seq, kind FROM lookup_call)
+LEFT JOIN ({RACE_LENGTH_REQUESTS_SQL}) USING (seq)
+LEFT JOIN ({DRIVETRAIN_SHARE_REQUESTS_SQL}) USING (seq)
+LEFT JOIN (SELECT seq, count(*) AS n FROM matches GROUP BY seq) USING (seq)
+WHERE kind IN ('race_length', 'drivetrain_share', 'car_search')"""
+
+
 def sql_filter_cars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The car search called from SQL: with default bounds, with given ones, and with nulls."""
     sql.register_car_search(spark, open_tables(spark, data_dir))

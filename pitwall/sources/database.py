@@ -3,36 +3,37 @@
 Besides the eight tables, jobs keep two tables per log. `<log>_receipts` has the `seq`, `outcome`
 and `row_id` of every request handled, so that none is applied twice. `<log>_quarantine` has the
 refused requests as they were sent, with the reason.
+
+A commit that changes laps also adds their old and new rows to `lap_changes`, and brings `lap_totals` and
+`lap_keys` up to date from those rows if the database keeps them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.plans.joins import broadcast_if_few
-from pitwall.schema import DRIVER, LAP, LOGS, TABLES, Table, children_of
+from pitwall.plans.joins import stack
+from pitwall.schema import DRIVER, LAP, LAP_KEY, LOGS, TABLES, Table, children_of
+from pitwall.session import PIECE_ROWS, shuffle_partitions
 from pitwall.sources.files import Folder
-from pitwall.sources.months import LAP_MONTH, LAP_SECOND, LAYOUT, in_months, laid_out, months_of, with_month
+from pitwall.sources.lap_changes import CHANGE_COLUMNS, INSERT, LAP_CHANGES, RewrittenLaps, as_changes, signed
+from pitwall.sources.lap_keys import LAP_KEYS, KeyIndex, keys_of
+from pitwall.sources.lap_totals import DAY_TOTALS, LAP_TOTALS, totals_of
+from pitwall.sources.months import LAP_MONTH, LAP_PIECE, LAP_SECOND, LAYOUT, laid_out, with_month
 from pitwall.sources.scratch import scratch_path
-from pitwall.sources.store import Store, Write, append
+from pitwall.sources.store import FILE_SQL, Store, Write, append
 from pitwall.sources.tables import SourceFolder, Tables
 
-# Keys of the saved state: the id marks, where attached tables lie, and which months of an attached
-# lap table have been rewritten since.
-_MARKS, _SOURCE, _OWN_MONTHS = "high_water", "source", "own_months"
-
-
-class RewrittenLaps(NamedTuple):
-    """Laps that take the place of all those stored for some months."""
-
-    rows: DataFrame
-    months: Sequence[str]
+# Keys of the saved state: the id marks, the number of the last change of laps, the buckets of their keys,
+# and the collation of names.
+_MARKS, _LAP_COMMIT, _KEY_BUCKETS, NAME_COLLATION = "high_water", "lap_commit", "key_buckets", "collation"
+# For an attached source: where its tables lie, the size of its pieces of laps, and those rewritten since.
+_SOURCE, _SOURCE_PIECE_ROWS, _REWRITTEN = "source", "source_piece_rows", "rewritten_pieces"
 
 
 @dataclass(frozen=True)
@@ -67,12 +68,17 @@ class Database:
             raise FileNotFoundError(f"no database has been created in {folder}")
 
     @classmethod
-    def create(cls, spark: SparkSession, source_dir: str, database_dir: str) -> Database:
-        """Copy the eight tables of a source folder into a database, replacing any earlier one."""
+    def create(cls, spark: SparkSession, source_dir: str, database_dir: str, totals: bool = True) -> Database:
+        """Copy the eight tables of a source folder into a database, replacing any earlier one.
+
+        Unless `totals` is off, it keeps the totals of its laps from the start.
+        """
         source = SourceFolder(spark, source_dir)
         tables = {name: source.verified(name) for name in TABLES}
         marks = _largest_ids(tables, {t.name: [t, *children_of(t)] for t in TABLES.values()})
         writes = {name: _replacing(name, rows) for name, rows in tables.items()}
+        if totals:
+            writes |= _from_scratch(totals_of(_each_once(tables[LAP.name])))
         Store(spark, database_dir).commit(writes, {_MARKS: marks}, start_over=True)
         return cls(spark, database_dir)
 
@@ -98,8 +104,13 @@ class Database:
         source_uri = Folder(spark, source_dir).uri
         if source_uri == Folder(spark, database_dir).uri:
             raise ValueError("a database cannot be attached to its own folder")
-        marks = Store(spark, source_dir).state.get(_MARKS, {})
-        state = {_MARKS: marks, _SOURCE: dict.fromkeys(TABLES, source_uri)}
+        inherited = Store(spark, source_dir).state
+        state = {
+            _MARKS: inherited.get(_MARKS, {}),
+            NAME_COLLATION: inherited.get(NAME_COLLATION),
+            _SOURCE: dict.fromkeys(TABLES, source_uri),
+            _SOURCE_PIECE_ROWS: PIECE_ROWS.of(spark),
+        }
         Store(spark, database_dir).commit({}, state, start_over=True)
         return cls(spark, database_dir)
 
@@ -108,19 +119,52 @@ class Database:
             return SourceFolder(self.spark, self.folder)[name]
         return self.as_stored(name).drop(*LAYOUT)
 
-    def as_stored(self, name: str) -> DataFrame:
-        """A table with the columns by which it is laid out, if it has any."""
-        source_dir = self.store.state.get(_SOURCE, {}).get(name)
-        if source_dir is None:
-            return self.store[name]
-        source = open_tables(self.spark, source_dir)
-        if name == LAP.name:
-            attached = laps_by_month(source).where(~in_months(self.store.state.get(_OWN_MONTHS, [])))
-        else:
-            attached = source[name]
-        if name not in self.store:
-            return attached
-        return attached.unionByName(self.store[name], allowMissingColumns=True)
+    def as_stored(self, name: str, pieces: bool = False) -> DataFrame:
+        """A table with the columns by which it is laid out, if any; on request, laps with their piece."""
+        parts = []
+        if source_dir := self.store.state.get(_SOURCE, {}).get(name):
+            source = open_tables(self.spark, source_dir)
+            parts.append(self._attached_laps(source, pieces) if name == LAP.name else source[name])
+        if name in self.store or not parts:
+            parts.append(self.store.with_files(name, LAP_PIECE) if pieces else self.store[name])
+        return stack(parts)
+
+    def _attached_laps(self, source: Tables, pieces: bool) -> DataFrame:
+        rewritten = self.store.state.get(_REWRITTEN, [])
+        if not (pieces or rewritten):
+            return laps_by_month(source)
+        laps = laps_in_pieces(source, self.store.state[_SOURCE_PIECE_ROWS])
+        laps = laps.where(~F.col(LAP_PIECE).isin(rewritten)) if rewritten else laps
+        return laps if pieces else laps.drop(LAP_PIECE)
+
+    @property
+    def last_lap_commit(self) -> int:
+        """The `commit_no` of the last change of laps; 0 before the first."""
+        return self.store.state.get(_LAP_COMMIT, 0)
+
+    def skip_lap_commits(self, through: int) -> None:
+        """Give the next change of laps a `commit_no` above `through`."""
+        self.remember(_LAP_COMMIT, max(through, self.last_lap_commit))
+
+    def lap_changes(self, after: int = 0) -> DataFrame:
+        """The old and new rows of the laps that were changed after a given `commit_no`."""
+        if LAP_CHANGES not in self.store:
+            return _numbered(as_changes(self[LAP.name].limit(0), INSERT), 0)
+        return self.store.between(LAP_CHANGES, "commit_no", after + 1, self.last_lap_commit)
+
+    def keep_lap_totals(self) -> None:
+        """Store totals of the laps for the SQL functions to read. Every later commit keeps them current."""
+        self.store.commit(_from_scratch(totals_of(_each_once(self[LAP.name]))))
+
+    def index_lap_keys(self, n_buckets: int | None = None) -> None:
+        """Store the lap keys in buckets, so that checking a feed of any size shuffles none of them.
+
+        Every later commit keeps them current, with up to a file per bucket and month. That suits a database
+        that is fed in bulk. By default there is one bucket per shuffle partition.
+        """
+        n_buckets = n_buckets or shuffle_partitions(self.spark)
+        writes = _from_scratch(keys_of(_each_once(self[LAP.name]), n_buckets))
+        self.store.commit(writes, {_KEY_BUCKETS: n_buckets})
 
     def high_water(self, *names: str) -> dict[str, int]:
         """The largest id that each table has ever given out, or 0."""
@@ -159,22 +203,46 @@ class Database:
         writes = {name: _appending(name, rows) for name, rows in appended.items()}
         writes |= {name: _replacing(name, rows) for name, rows in changes.replace.items()}
         before = self.store.state
-        own_months = set(before.get(_OWN_MONTHS, []))
-        if changes.rewritten_laps:
-            rows, months = changes.rewritten_laps
-            if LAP.name in changes.append:
-                rows = rows.unionByName(changes.append[LAP.name].select(*LAP.columns))
-            writes[LAP.name] = replace(_appending(LAP.name, rows), replaced_partitions=months)
-            own_months.update(months)
-        whole = {name for name, write in writes.items() if write.replaces}
         state = {
             _MARKS: {**before[_MARKS], **changes.high_water},
-            _SOURCE: {name: path for name, path in before.get(_SOURCE, {}).items() if name not in whole},
-            _OWN_MONTHS: sorted(own_months),
+            _SOURCE: {
+                name: at for name, at in before.get(_SOURCE, {}).items() if name not in changes.replace
+            },
         }
+        if (change_rows := self._change_rows(changes)) is not None:
+            state[_LAP_COMMIT] = self.last_lap_commit + 1
+            altered = LAP.columns if LAP.name in changes.append else changes.rewritten_laps.columns
+            writes |= self._following(_numbered(change_rows, state[_LAP_COMMIT]), set(altered))
+        if changes.rewritten_laps:
+            rows, pieces, *_ = changes.rewritten_laps
+            if LAP.name in changes.append:
+                rows = rows.unionByName(changes.append[LAP.name].select(*LAP.columns))
+            writes[LAP.name] = replace(_appending(LAP.name, rows), replaced_files=pieces)
+            own = {path.split(f"/{LAP.name}/")[-1] for path in self.store.paths(LAP.name)}
+            attached = [piece for piece in pieces if piece.rpartition("/")[0] not in own]
+            state[_REWRITTEN] = [*before.get(_REWRITTEN, []), *attached]
         self.store.commit(writes, state)
         return changes.report
 
+    def _change_rows(self, changes: Changes) -> DataFrame | None:
+        """What the changes do to the laps; None if nothing. An insert that takes no id adds no lap."""
+        if LAP.name in changes.replace:
+            raise ValueError("laps are changed through `rewrite_laps`, which records their old and new rows")
+        parts = [changes.rewritten_laps.changes] if changes.rewritten_laps else []
+        marks = changes.high_water.get(LAP.name), self.store.state[_MARKS].get(LAP.name)
+        if LAP.name in changes.append and (None in marks or marks[0] > marks[1]):
+            parts.append(as_changes(changes.append[LAP.name], INSERT))
+        return stack(parts) if parts else None
+
+    def _following(self, change_rows: DataFrame, altered: set[str]) -> dict[str, Write]:
+        """The writes to the change table, and to the tables that follow from the `altered` columns."""
+        writes = {LAP_CHANGES: append(change_rows, sort_by=["commit_no"])}
+        if DAY_TOTALS in self.store and altered & {*LAP_KEY, "laptime_ms"}:
+            writes |= totals_of(signed(change_rows))
+        if LAP_KEYS in self.store and altered & {*LAP_KEY}:
+            writes |= keys_of(signed(change_rows), self.store.state[_KEY_BUCKETS])
+        return writes
+
 
 def receipts_of(log: str) -> str:
     return f"{log}_receipts"
@@ -197,21 +265,53 @@ def laps_by_month(stored: Tables) -> DataFrame:
     return stored.as_stored(LAP.name) if isinstance(stored, Database) else with_month(stored[LAP.name])
 
 
-def rewrite_laps(
-    laps: DataFrame, edits: DataFrame, columns: Sequence[str] = (), removed_if: str = "false"
-) -> RewrittenLaps | None:
-    """The months of `laps` that hold an edited lap, as they are afterwards; None if there is no edit.
+def laps_in_pieces(stored: Tables, piece_rows: int | None = None) -> DataFrame:
+    """`laps_by_month` of a database or source folder with `LAP_PIECE`, as `rewrite_laps` takes them.
 
-    `edits` is a written table with id_lap, date_time and the new values of `columns`. A lap is removed
-    if its edit meets the condition `removed_if`.
+    A piece of a source folder is the laps of one month among `piece_rows` consecutive rows of a file.
     """
-    if not (months := months_of(edits)):
-        return None
-    keyed = edits.selectExpr(LAP.id, f"{removed_if} AS _removed", *(f"{c} AS _new_{c}" for c in columns))
-    edited = laps.where(in_months(months)).join(broadcast_if_few(keyed), LAP.id, "left")
-    values = {column: F.expr(f"if(_removed IS NULL, {column}, _new_{column})") for column in columns}
-    rows = edited.where("_removed IS NOT TRUE").withColumns(values)
-    return RewrittenLaps(rows.select(*LAP.columns), months)
+    if isinstance(stored, Database):
+        return stored.as_stored(LAP.name, pieces=True)
+    laps = laps_by_month(stored)
+    stretch = f"_metadata.row_index DIV {piece_rows or PIECE_ROWS.of(laps.sparkSession)}"
+    return laps.withColumn(
+        LAP_PIECE, F.expr(f"concat_ws(' ', {FILE_SQL}, unix_date({LAP_MONTH}), {stretch})")
+    )
+
+
+def lap_keys(stored: Tables) -> KeyIndex | DataFrame:
+    """What offered lap keys are checked against: the bucketed keys if there are any, or else the laps."""
+    if isinstance(stored, Database) and LAP_KEYS in stored.store:
+        return KeyIndex(stored.store)
+    return laps_by_month(stored)
+
+
+def keeps_lap_totals(stored: Tables) -> bool:
+    return isinstance(stored, Database) and DAY_TOTALS in stored.store
+
+
+def lap_totals(stored: Tables) -> dict[str, DataFrame]:
+    """The tables of `lap_totals`. Where they aren't kept, each read works them out from the laps."""
+    if keeps_lap_totals(stored):
+        return {name: stored.as_stored(name) for name in LAP_TOTALS}
+    return {name: write.rows for name, write in totals_of(_each_once(laps_by_month(stored))).items()}
+
+
+def name_collation(stored: Tables) -> str | None:
+    """The Spark collation under which names must be unique, or None if they compare exactly."""
+    return stored.store.state.get(NAME_COLLATION) if isinstance(stored, Database) else None
+
+
+def _each_once(laps: DataFrame) -> DataFrame:
+    return laps.selectExpr("*", "1L AS n_laps")
+
+
+def _numbered(change_rows: DataFrame, commit_no: int) -> DataFrame:
+    return change_rows.withColumn("commit_no", F.lit(commit_no)).select(*CHANGE_COLUMNS)
+
+
+def _from_scratch(writes: Mapping[str, Write]) -> dict[str, Write]:
+    return {name: replace(write, replaces=True) for name, write in writes.items()}
 
 
 def _as_receipts(rows: DataFrame) -> DataFrame:

@@ -1,24 +1,32 @@
-"""The stored tables and four lookups, for people who work in SQL.
+"""The stored tables and the everyday lookups, for people who work in SQL.
 
     SELECT race_length(7, '2024-03-05 13:00', '2024-03-05 15:00', 'North Ring');
     SELECT time_gap(time1, time2), drivetrain_share(id_track, 'RWD') FROM questions;
     SELECT * FROM filter_cars('V8', true, 'RWD', 4000, max_weight => 1300);
 
-These are SQL functions, which Spark inlines: a call on columns becomes a join, not a loop.
+`race_total_ms` is `race_length` as an exact number, and `count_cars` counts what `filter_cars` lists.
+These are SQL functions, which Spark inlines: a call on columns becomes a join, not a loop. They read the
+stored `lap_totals` of a database that keeps them, and they follow its commits; see `register`.
 """
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_reading_sql, millis_between_sql
 from pitwall.functions.numbers import percentage_sql
 from pitwall.operators import car_search
-from pitwall.operators.fleet import drivetrain_counts
+from pitwall.operators.fleet import drivetrain_totals
+from pitwall.plans.joins import stack
 from pitwall.schema import DRIVETRAINS, TABLES
-from pitwall.sources.database import laps_by_month
+from pitwall.sources.database import Database, keeps_lap_totals, lap_totals, laps_by_month, name_collation
+from pitwall.sources.lap_changes import LAP_CHANGES
+from pitwall.sources.lap_totals import CAR_COUNTS, DAY_TOTALS, MINUTE_TOTALS, day_sql, minute_sql
 from pitwall.sources.months import LAP_MONTH, months_of
+from pitwall.sources.store import commit_listeners
 from pitwall.sources.tables import Tables
 
 _DEFINE = "CREATE OR REPLACE TEMPORARY FUNCTION"
@@ -31,31 +39,20 @@ _TIME_GAP = f"""{_DEFINE} time_gap(time1 TIMESTAMP_NTZ, time2 TIMESTAMP_NTZ) RET
     COMMENT 'The first instant minus the second, as a clock reading'
     RETURN clock_reading({millis_between_sql("time1", "time2")})"""
 
+# Days are joined on `any_month`, and minutes and laps on `end_month`, with this in the other column. So
+# Spark skips the folders of minutes and laps in every month in which no call's range begins or ends.
+_NO_MONTH = "DATE '0001-01-02'"
 
-def _day(instant: str) -> str:
-    return f"CAST(unix_date(CAST({instant} AS DATE)) AS BIGINT)"
-
-
-def _minute(instant: str) -> str:
-    return f"({_day(instant)} * 1440 + hour({instant}) * 60 + minute({instant}))"
-
-
-# Lap times per instant, per minute and per day, each filed under the next coarser unit. A range is
-# whole days of each of its months, then whole minutes of its first and last day, then the laps of its
-# first and last minute. So a call never meets the other laps of its driver, however many they are.
-_LAP_TIME_UNITS = f"""stack(3,
-    'lap', minute, NULL, date_time,
-    'minute', day, minute, NULL,
-    'day', {_day(LAP_MONTH)}, day, NULL) AS (unit, filed_under, number, instant)"""
-
-_RACE_LENGTH = f"""{_DEFINE} race_length(
+# A range is whole days of each of its months, then whole minutes of its first and last day, then the laps of
+# its first and last minute. So a call never meets the other laps of its driver, however many they are.
+_RACE_TOTAL = f"""{_DEFINE} race_total_ms(
         id_driver BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, track_name STRING)
-    RETURNS STRING
+    RETURNS BIGINT
     COMMENT 'Total lap time of a driver on a track in a range of time, or null without laps'
-    RETURN clock_reading((
-        SELECT sum(totals.total_ms)
+    RETURN (
+        SELECT if(sum(totals.n_laps) > 0, sum(totals.total_ms), NULL)
         FROM (SELECT *, stack(5,
-                  'day', {_day("month")}, first_day, last_day,
+                  'day', {day_sql("month")}, first_day, last_day,
                   'minute', if(month = first_month, first_day, NULL), first_minute, last_minute,
                   'minute', if(month = last_month AND last_day != first_day, last_day, NULL),
                       first_minute, last_minute,
@@ -63,20 +60,29 @@ _RACE_LENGTH = f"""{_DEFINE} race_length(
                   'lap', if(month = last_month AND last_minute != first_minute, last_minute, NULL), NULL, NULL
                   ) AS (unit, filed_under, after, before)
               FROM (SELECT *, explode(filter({{months}}, m -> m BETWEEN first_month AND last_month)) AS month
-                    FROM (SELECT race_length.id_driver AS driver, rtrim(race_length.track_name) AS name,
+                    FROM (SELECT race_total_ms.id_driver AS driver, rtrim(race_total_ms.track_name) AS name,
                               start_time AS first_at, end_time AS last_at,
-                              {_minute("start_time")} AS first_minute, {_minute("end_time")} AS last_minute,
-                              {_day("start_time")} AS first_day, {_day("end_time")} AS last_day,
+                              {minute_sql("start_time")} AS first_minute,
+                              {minute_sql("end_time")} AS last_minute,
+                              {day_sql("start_time")} AS first_day, {day_sql("end_time")} AS last_day,
                               trunc(CAST(start_time AS DATE), 'MONTH') AS first_month,
-                              trunc(CAST(end_time AS DATE), 'MONTH') AS last_month))
+                              trunc(CAST(end_time AS DATE), 'MONTH') AS last_month)
+                    JOIN track_names ON collate(known_as, '{{collation}}') = name)
              ) AS parts
         JOIN lap_time_totals AS totals
-            ON totals.id_driver = parts.driver AND totals.name = parts.name
-            AND totals.{LAP_MONTH} = parts.month
+            ON totals.id_driver = parts.driver AND totals.id_track = parts.id_track
+            AND totals.any_month = if(parts.unit = 'day', parts.month, {_NO_MONTH})
+            AND totals.end_month = if(parts.unit = 'day', {_NO_MONTH}, parts.month)
             AND totals.unit = parts.unit AND totals.filed_under = parts.filed_under
         WHERE parts.month <= parts.last_month AND if(parts.unit = 'lap',
             totals.instant BETWEEN parts.first_at AND parts.last_at,
-            totals.number > parts.after AND totals.number < parts.before)))"""
+            totals.number > parts.after AND totals.number < parts.before))"""
+
+_RACE_LENGTH = f"""{_DEFINE} race_length(
+        id_driver BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, track_name STRING)
+    RETURNS STRING
+    COMMENT 'The result of race_total_ms as a clock reading'
+    RETURN clock_reading(race_total_ms(id_driver, start_time, end_time, track_name))"""
 
 _SHARE_OR_ZERO = f"""{_DEFINE} share_or_zero(shares MAP<STRING, DECIMAL(15, 2)>, code STRING)
     RETURNS DECIMAL(15, 2)
@@ -92,39 +98,117 @@ _DRIVETRAIN_SHARE = f"""{_DEFINE} drivetrain_share(id_track BIGINT, drivetrain S
         rtrim(drivetrain))"""
 
 _BOUNDS = ", ".join(f"{name} INT DEFAULT {value}" for name, value in car_search.DEFAULT_BOUNDS.items())
-_FILTER_CARS = f"""{_DEFINE} filter_cars(
-        engine_type STRING, turbo BOOLEAN, drivetrain STRING, displacement INT, {_BOUNDS})
-    RETURNS TABLE (id_car BIGINT)
+_SEARCH = f"engine_type STRING, turbo BOOLEAN, drivetrain STRING, displacement INT, {_BOUNDS}"
+_FILTER_CARS = f"""{_DEFINE} filter_cars({_SEARCH}) RETURNS TABLE (id_car BIGINT)
     COMMENT 'The cars that meet a specification; a null argument matches nothing'
     RETURN SELECT id_car FROM car_specifications WHERE {car_search.meets_search_sql("filter_cars")}"""
 
+# Like cars are counted beforehand, and the counts of a popular specification are dealt out to this many
+# tasks.
+_LANES = 16
+_COUNT_CARS = f"""{_DEFINE} count_cars({_SEARCH}) RETURNS BIGINT
+    COMMENT 'The number of cars that meet a specification; a null argument matches nothing'
+    RETURN coalesce((
+        SELECT sum(count) FROM (
+            SELECT struct({", ".join(f"count_cars.{n} AS {n}" for n in car_search.ARGUMENTS)}) AS search,
+                explode(sequence(0, {_LANES - 1})) AS lane)
+        JOIN car_counts USING (lane) WHERE {car_search.meets_search_sql("search")}), 0)"""
 
-def register(spark: SparkSession, stored: Tables) -> None:
-    """Offer the eight tables as temporary views, and the lookups as temporary functions."""
-    tables = {name: stored[name] for name in TABLES}
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    laps, place = laps_by_month(stored), [LAP_MONTH, "id_driver", "id_track"]
-    timed = laps.selectExpr("*", f"{_day('date_time')} AS day", f"{_minute('date_time')} AS minute")
-    units = timed.selectExpr(*place, "laptime_ms", _LAP_TIME_UNITS)
-    totals = units.groupBy(*place, "unit", "filed_under", "number", "instant")
-    totals = totals.agg(F.sum("laptime_ms").alias("total_ms"))
-    names = tables["track"].selectExpr("id_track", "rtrim(track_name) AS name")
-    totals.join(names, "id_track").createOrReplaceTempView("lap_time_totals")
-    counts = drivetrain_counts(tables["lap"], tables["car"], ["id_track"])
-    counts.createOrReplaceTempView("drivetrain_counts")
-    # Joining on the month lets Spark skip the folders of the months that no call asks about.
-    race_length = _RACE_LENGTH.format(months=f"CAST(array({str(months_of(laps))[1:-1]}) AS ARRAY<DATE>)")
-    for definition in (_CLOCK_READING, _TIME_GAP, race_length, _SHARE_OR_ZERO, _DRIVETRAIN_SHARE):
-        spark.sql(definition)
-    register_car_search(spark, tables)
+
+class Lookups:
+    """The views and functions that `register` has set up in a session."""
+
+    def __init__(self, spark: SparkSession, stored: Tables):
+        self.spark = spark
+        self._stored = Database(spark, stored.folder) if isinstance(stored, Database) else stored
+        self._race_total: str | None = None
+        self._busy, self._closed = threading.RLock(), threading.Event()
+        self._offer_views()
+        for definition in (_CLOCK_READING, _TIME_GAP, _RACE_LENGTH, _SHARE_OR_ZERO, _DRIVETRAIN_SHARE):
+            spark.sql(definition)
+        _define_car_search(spark)
+
+    def sql(self, statement: str, **frames: DataFrame) -> DataFrame:
+        """Like `spark.sql`, with all views at the latest commit, whichever application made it."""
+        with self._busy:
+            self.refresh()
+            return self.spark.sql(statement, **frames)
+
+    def refresh(self) -> None:
+        """Move the views on to the latest commit. If there is no new one, that is one look for a file."""
+        with self._busy:
+            if self.follows() and self._stored.store.is_outdated():
+                self._stored = Database(self.spark, self._stored.folder)
+                self._offer_views()
+
+    def follows(self) -> str | None:
+        """The URI of the database whose commits the views follow, unless they or their session have ended."""
+        is_open = not self._closed.is_set() and self.spark.sparkContext._jsc is not None
+        return self._stored.store.uri if is_open and isinstance(self._stored, Database) else None
+
+    def poll(self, seconds: float) -> None:
+        """Refresh at intervals from a background thread, for as long as the views follow a database."""
+
+        def watch() -> None:
+            while not self._closed.wait(seconds) and self.follows():
+                self.refresh()
+
+        threading.Thread(target=watch, name="pitwall-sql-refresh", daemon=True).start()
+
+    def close(self) -> None:
+        """Leave the views at the commit that they have reached."""
+        with self._busy:
+            self._closed.set()
+
+    def _offer_views(self) -> None:
+        stored, collation = self._stored, name_collation(self._stored) or "UTF8_BINARY"
+        views, totals = {name: stored[name] for name in TABLES}, lap_totals(stored)
+        counts = drivetrain_totals(totals[CAR_COUNTS], views["car"], ["id_track"])
+        views |= _car_views(views) | {
+            "track_names": views["track"].selectExpr("id_track", "rtrim(track_name) AS known_as"),
+            "lap_time_totals": _lap_time_totals(totals, laps_by_month(stored)),
+            "drivetrain_counts": counts.where("n_all > 0"),
+        }
+        if isinstance(stored, Database):
+            views[LAP_CHANGES] = stored.lap_changes()
+        if keeps_lap_totals(stored):
+            months = sorted(stored.store.partitions(DAY_TOTALS))
+        else:
+            months = months_of(laps_by_month(stored))
+
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        listed = f"CAST(array({str(months)[1:-1]}) AS ARRAY<DATE>)"
+        if (definition := _RACE_TOTAL.format(months=listed, collation=collation)) != self._race_total:
+            self.spark.sql(definition)
+            self._race_total = definition
+
+
+_registered: dict[SparkSession, Lookups] = {}
+
+
+def register(spark: SparkSession, stored: Tables, poll_seconds: float | None = None) -> Lookups:
+    """Offer the tables as temporary views and the lookups as temporary functions, in place of earlier ones.
+
+    For a database, that is needed once. A statement sees every commit that this application has made
+    before it. It sees those of other applications too if it is run through the result's `sql`, or, with
+    `poll_seconds`, once that time has passed. A DataFrame stays at the commit that its statement saw.
+    """
+    if spark in _registered:
+        _registered.pop(spark).close()
+    if _follow_commit not in commit_listeners:
+        commit_listeners.append(_follow_commit)
+    lookups = _registered[spark] = Lookups(spark, stored)
+    if poll_seconds:
+        lookups.poll(poll_seconds)
+    return lookups
 
 
 def register_car_search(spark: SparkSession, stored: Tables) -> None:
-    """Offer just the table function `filter_cars`, which needs only cars and engines."""
-    specifications = car_search.car_specifications(stored["car"], stored["car_engine"])
-    specifications.createOrReplaceTempView("car_specifications")
-    spark.sql(_FILTER_CARS)
+    """Offer just `filter_cars` and `count_cars`, on the cars and engines as they are now."""
+    for name, rows in _car_views(stored).items():
+        rows.createOrReplaceTempView(name)
+    _define_car_search(spark)
 
 
 def answer_calls(calls: DataFrame) -> DataFrame:
@@ -139,3 +223,55 @@ def answer_calls(calls: DataFrame) -> DataFrame:
         for kind, call in answers.items()
     ]
     return calls.sparkSession.sql(" UNION ".join(selects), calls=calls)
+
+
+def answer_in_numbers(calls: DataFrame) -> DataFrame:
+    """Answer the lookups that depend on stored data, as `total_ms`, `percentage` or `n_cars`.
+
+    A null bound of a car search takes its default.
+    """
+    bounds = [f"coalesce({name}, {value})" for name, value in car_search.DEFAULT_BOUNDS.items()]
+    answers = {
+        "race_length": "race_total_ms(id_driver, start_time, end_time, track_name) AS total_ms",
+        "drivetrain_share": "drivetrain_share(id_track, drivetrain) AS percentage",
+        "car_search": f"count_cars({', '.join([*car_search.SPECIFICATION, *bounds])}) AS n_cars",
+    }
+    return stack(
+        calls.sparkSession.sql(f"SELECT seq, kind, {call} FROM {{calls}} WHERE kind = '{kind}'", calls=calls)
+        for kind, call in answers.items()
+    ).distinct()
+
+
+def _follow_commit(uri: str) -> None:
+    for lookups in list(_registered.values()):
+        if lookups.follows() == uri:
+            lookups.refresh()
+
+
+def _lap_time_totals(totals: Tables, laps: DataFrame) -> DataFrame:
+    """Lap times per day, per minute and per lap, each filed under the number of the next coarser unit."""
+    place = ["id_driver", "id_track"]
+    anywhere = [f"{LAP_MONTH} AS any_month", f"{_NO_MONTH} AS end_month"]
+    at_ends = [f"{_NO_MONTH} AS any_month", f"{LAP_MONTH} AS end_month"]
+    days = ["'day' AS unit", f"{day_sql(LAP_MONTH)} AS filed_under", "day AS number"]
+    minutes = ["'minute' AS unit", "floor(minute / 1440) AS filed_under", "minute AS number"]
+    instants = ["'lap' AS unit", f"{minute_sql('date_time')} AS filed_under", "date_time AS instant"]
+    return stack(
+        [
+            totals[DAY_TOTALS].selectExpr(*place, *anywhere, *days, "n_laps", "total_ms"),
+            totals[MINUTE_TOTALS].selectExpr(*place, *at_ends, *minutes, "n_laps", "total_ms"),
+            laps.selectExpr(*place, *at_ends, *instants, "1L AS n_laps", "laptime_ms AS total_ms"),
+        ]
+    )
+
+
+def _car_views(stored: Tables) -> dict[str, DataFrame]:
+    cars = car_search.car_specifications(stored["car"], stored["car_engine"])
+    lane = F.pmod(F.hash("curb_weight", "bhp"), F.lit(_LANES)).alias("lane")
+    counts = cars.groupBy(*car_search.SPECIFICATION, "curb_weight", "bhp").count().select("*", lane)
+    return {"car_specifications": cars, "car_counts": counts}
+
+
+def _define_car_search(spark: SparkSession) -> None:
+    spark.sql(_FILTER_CARS)
+    spark.sql(_COUNT_CARS)

@@ -3,34 +3,44 @@
 The sliding counts behind the warnings are a streaming aggregate. The other results need joins, or
 have state that grows with the number of drivers, and a stateful Spark stream cannot split a hot
 key. So they keep their state in their output tables, and each micro-batch is a batch job that
-writes only the rows that it changes. A late lap corrects the rows that it belongs to. State that
-grows with time is kept by month, and a micro-batch reads only the months that it touches.
+writes only the rows that it changes. A late lap corrects the rows that it belongs to. State is sorted
+by key, and kept by month if it grows with time. A micro-batch looks up its own keys in its own months,
+so what it shuffles depends on its size and not on that of the state.
 
 Cars and drivers are looked up in `tables_dir`, a database or source folder, anew for each micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.clock import day_of, month_of
 from pitwall.functions.laps import fails_split_check, is_clean, split_residual
 from pitwall.operators.fleet import drivetrain_counts, drivetrain_percentages
-from pitwall.operators.leaderboards import best_laps
+from pitwall.operators.leaderboards import as_laps, best_laps
 from pitwall.operators.pace import SESSION_PAUSE_S
 from pitwall.operators.rules import passing
 from pitwall.operators.rulings import periods_in_force, read_rulings, with_ruling
 from pitwall.operators.timing import DRIVER_ON_TRACK
-from pitwall.plans.joins import narrow_to_keys, split_near_ranges, stack
+from pitwall.plans.joins import split_near_ranges, stack
 from pitwall.plans.ordered import min_before, ordered_groups
 from pitwall.plans.spans import cell_spans, join_spans
 from pitwall.schema import LAP, RULINGS
 from pitwall.sources.database import open_tables
-from pitwall.sources.months import LAP_MONTH, LAP_SECOND, laid_out, laps_during, months_of, with_month
+from pitwall.sources.months import (
+    LAP_MONTH,
+    LAP_SECOND,
+    in_months,
+    laid_out,
+    laps_during,
+    months_of,
+    with_month,
+)
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store, Write, append, replace, upsert
+from pitwall.streaming.filing import FILED_UNDER, filed_around, filed_by_month
 from pitwall.streaming.runner import Runner
 
 BOARD = "leaderboard"
@@ -43,33 +53,24 @@ STATUSES = "ruled_statuses"
 _DAILY_COUNTS, _LAPS_SEEN, _RULINGS_SEEN = "daily_counts", "laps_seen", "rulings_seen"
 _STANDING_BESTS, _STANDING_RECORDS = "standing_bests", "standing_records"
 
-# A run or ruling is filed under its month. The few that span several share one file, which is always read.
-FILED_UNDER, _SEVERAL_MONTHS = "filed_under", "several"
-_DRIVER_BUCKET, _DRIVER_BUCKETS = "driver_bucket", 16
-
-
-def _filed(rows: DataFrame, start: str, end: str) -> DataFrame:
-    month = F.when(month_of(start) == month_of(end), month_of(start).cast("string"))
-    return rows.withColumn(FILED_UNDER, month.otherwise(_SEVERAL_MONTHS))
-
-
-def _filed_around(filed: DataFrame, moments: DataFrame) -> DataFrame:
-    """The filed rows that may span the `date_time` of any of the moments."""
-    return filed.where(F.col(FILED_UNDER).isin(_SEVERAL_MONTHS, *months_of(moments)))
-
 
 def drivetrain_share(runner: Runner, laps_dir: str, tables_dir: str, output_dir: str) -> StreamingQuery:
     """Keep `SHARES`: the percentage of laps per drivetrain for each track and day."""
     day = ["id_track", "lap_date"]
+    filed_day = [*day, LAP_MONTH]
 
     def step(laps: DataFrame, store: Store) -> dict[str, Write]:
         cars = open_tables(store.spark, tables_dir)["car"]
-        arrived = materialize(drivetrain_counts(laps.withColumn("lap_date", day_of("date_time")), cars, day))
-        earlier = store.get(_DAILY_COUNTS, arrived).join(arrived, day, "left_semi")
-        sums = [F.sum(name).alias(name) for name in arrived.columns if name not in day]
-        counts = stack([arrived, earlier]).groupBy(*day).agg(*sums)
-        shares = drivetrain_percentages(counts, day)
-        return {_DAILY_COUNTS: upsert(counts, day), SHARES: upsert(shares, [*day, "drivetrain"])}
+        dated = with_month(laps).withColumn("lap_date", day_of("date_time"))
+        arrived = materialize(drivetrain_counts(dated, cars, filed_day))
+        earlier = store.lookup(_DAILY_COUNTS, arrived, day, like=arrived).where(in_months(months_of(arrived)))
+        sums = [F.sum(name).alias(name) for name in arrived.columns if name not in filed_day]
+        counts = materialize(stack([arrived, earlier]).groupBy(*filed_day).agg(*sums))
+        shares = drivetrain_percentages(counts, filed_day)
+        return {
+            _DAILY_COUNTS: upsert(counts, day, partition_by=LAP_MONTH),
+            SHARES: upsert(shares, [*day, "drivetrain"], partition_by=LAP_MONTH),
+        }
 
     return runner.maintain(runner.read(laps_dir, LAP.name), output_dir, step)
 
@@ -91,9 +92,9 @@ def split_alerts(
 
     def step(changed: DataFrame, _: Store) -> dict[str, Write]:
         # Failures only grow, so an hour with too few of them has no warning to withdraw.
-        notable = changed.where(f"n_failed >= {min_failed}")
+        notable = changed.where(f"n_failed >= {min_failed}").withColumn(LAP_MONTH, month_of("window_start"))
         diluted = F.expr(f"n_failed * {one_in} < n_checked")
-        return {WARNINGS: upsert(notable, ["id_track", "window_start"], delete_if=diluted)}
+        return {WARNINGS: upsert(notable, ["id_track", "window_start"], diluted, LAP_MONTH)}
 
     return runner.maintain(counts, output_dir, step)
 
@@ -110,8 +111,7 @@ def leaderboard(
     def step(laps: DataFrame, store: Store) -> dict[str, Write]:
         drivers = open_tables(store.spark, tables_dir)["driver"]
         if BOARD in store:
-            standing = store[BOARD].withColumnsRenamed({"best_ms": "laptime_ms", "set_at": "date_time"})
-            laps = stack([laps, standing])
+            laps = stack([laps, as_laps(store[BOARD])])
         board = (
             best_laps(laps, DRIVER_ON_TRACK, ["id_lap"])
             .withColumn("board_position", F.row_number().over(by_time))
@@ -144,16 +144,16 @@ def _extend_runs(laps: DataFrame, store: Store) -> dict[str, Write]:
         F.expr(f"min(first_at) - {pause} AS reach_from"), F.expr(f"max(last_at) + {pause} AS reach_to")
     )
     edges = arrived.selectExpr(f"explode(array(first_at - {pause}, last_at + {pause})) AS date_time")
-    nearby = _filed_around(store.get(RUNS, _filed(arrived, "first_at", "last_at")), edges)
+    theirs = store.lookup(RUNS, arrived, DRIVER_ON_TRACK, like=filed_by_month(arrived, "first_at", "last_at"))
     within_reach = materialize(
-        narrow_to_keys(nearby, arrived, DRIVER_ON_TRACK)
+        filed_around(theirs, edges)
         .join(reach, DRIVER_ON_TRACK)
         .where("last_at >= reach_from AND first_at <= reach_to")
         .select(*arrived.columns)
     )
     runs = join_spans(arrived.union(within_reach), DRIVER_ON_TRACK, SESSION_PAUSE_S, totals)
     # A stored run that is now part of an earlier one, or filed elsewhere, has no counterpart and is deleted.
-    now, before = (_filed(rows, "first_at", "last_at") for rows in (runs, within_reach))
+    now, before = (filed_by_month(rows, "first_at", "last_at") for rows in (runs, within_reach))
     before = before.selectExpr(*key, FILED_UNDER, "n_laps AS n_before")
     changed = now.join(before, [*key, FILED_UNDER], "full").where("n_laps IS DISTINCT FROM n_before")
     return {RUNS: upsert(changed.drop("n_before"), key, F.col("n_laps").isNull(), FILED_UNDER)}
@@ -165,7 +165,6 @@ def best_lap_alerts(runner: Runner, laps_dir: str, output_dir: str) -> Streaming
 
 
 def _announce(laps: DataFrame, store: Store) -> dict[str, Write]:
-    bucket = F.pmod(F.xxhash64("id_driver"), F.lit(_DRIVER_BUCKETS)).alias(_DRIVER_BUCKET)
     clean = laps.where(is_clean()).select("id_lap", *DRIVER_ON_TRACK, "laptime_ms")
 
     def with_time_to_beat(rows: DataFrame, standing: DataFrame, keys: list[str]) -> DataFrame:
@@ -173,24 +172,19 @@ def _announce(laps: DataFrame, store: Store) -> dict[str, Write]:
         in_order = ordered_groups(stack([rows, standing.select(*keys, "laptime_ms")]), keys, ["id_lap"])
         return in_order.add(to_beat=min_before(F.col("laptime_ms"))).rows.where("id_lap IS NOT NULL")
 
-    def fastest(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    def fastest(rows: DataFrame, *keys: str) -> DataFrame:
         return rows.groupBy(*keys).agg(F.min("laptime_ms").alias("laptime_ms"))
 
-    touched = [number for (number,) in clean.select(bucket).distinct().collect()]
-    standing = store.get(_STANDING_BESTS, clean.select("*", bucket))
     beats_it = "to_beat IS NULL OR laptime_ms < to_beat"
-    own = materialize(
-        narrow_to_keys(standing.where(F.col(_DRIVER_BUCKET).isin(touched)), clean, DRIVER_ON_TRACK)
-    )
+    own = materialize(store.lookup(_STANDING_BESTS, clean, DRIVER_ON_TRACK, like=clean))
     bests = with_time_to_beat(clean, own, DRIVER_ON_TRACK).where(beats_it)
     bests = materialize(bests.withColumnRenamed("to_beat", "previous_best_ms"))
     # Every track record is a personal best, so the other laps need not be compared again.
     records = store.get(_STANDING_RECORDS, clean)
     compared = with_time_to_beat(bests, records, ["id_track"])
-    improved = fastest(bests, *DRIVER_ON_TRACK, bucket)
     return {
         ANNOUNCEMENTS: append(compared.selectExpr(*bests.columns, f"{beats_it} AS is_track_record")),
-        _STANDING_BESTS: upsert(improved, DRIVER_ON_TRACK, partition_by=_DRIVER_BUCKET),
+        _STANDING_BESTS: upsert(fastest(bests, *DRIVER_ON_TRACK), DRIVER_ON_TRACK),
         _STANDING_RECORDS: replace(fastest(stack([bests, records]), "id_track")),
     }
 
@@ -207,13 +201,13 @@ def _apply_rulings(arrivals: DataFrame, store: Store) -> dict[str, Write]:
     sent = arrivals.where("ruling.id_driver IS NOT NULL AND ruling.start_time <= ruling.end_time")
     valid = passing(read_rulings(sent.select("ruling.*")))
     valid = valid.select("seq", "id_driver", "start_time", "end_time", "code", "rule_name")
-    rulings = materialize(_filed(valid, "start_time", "end_time"))
+    rulings = materialize(filed_by_month(valid, "start_time", "end_time"))
     seen = laps_during(store.get(_LAPS_SEEN, laps), rulings, "start_time", "end_time").select(*laps.columns)
     reopened, _ = split_near_ranges(seen, rulings, ["id_driver"], "date_time")
     open_laps = materialize(stack([reopened, laps.withColumn("is_new", F.lit(True))]))
 
-    earlier = _filed_around(store.get(_RULINGS_SEEN, rulings), open_laps)
-    known = rulings.unionByName(narrow_to_keys(earlier, open_laps, ["id_driver"])).distinct()
+    earlier = filed_around(store.lookup(_RULINGS_SEEN, open_laps, ["id_driver"], like=rulings), open_laps)
+    known = rulings.unionByName(earlier).distinct()
     decided = with_ruling(open_laps, periods_in_force(known)).where("ruling IS NOT NULL")
     decided = decided.selectExpr("*", "ruling.seq AS ruling_seq", "ruling.code AS lap_info")
     just_ruled = rulings.selectExpr("seq AS ruling_seq", "true AS just_ruled")
@@ -222,5 +216,5 @@ def _apply_rulings(arrivals: DataFrame, store: Store) -> dict[str, Write]:
     return {
         STATUSES: upsert(statuses, ["id_lap"], partition_by=LAP_MONTH),
         _LAPS_SEEN: append(laid_out(laps), LAP_MONTH, [LAP_SECOND]),
-        _RULINGS_SEEN: append(rulings, FILED_UNDER),
+        _RULINGS_SEEN: append(rulings, FILED_UNDER, ["id_driver"]),
     }
