@@ -83,9 +83,13 @@ def _fits(column: str, value) -> bool:
 
 
 class OneByOne:
-    """The tables as dicts by id. Each write returns the request's outcome and row id."""
+    """The tables as dicts by id. Each write returns the request's outcome and row id.
 
-    def __init__(self, world: World):
+    Unique texts are the same if `fold` makes them so.
+    """
+
+    def __init__(self, world: World, fold=lambda text: text):
+        self.fold = lambda value: fold(trim(value)) if isinstance(value, str) else value
         self.tables = {name: {r[t.id]: dict(r) for r in world.get(name, [])} for name, t in TABLES.items()}
         self.marks = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self.marks["driver"] = max([self.marks["driver"], *(r["id_driver"] for r in world.get("lap", []))])
@@ -96,9 +100,8 @@ class OneByOne:
             for key in self._keys(name, row)
         }
 
-    @staticmethod
-    def _keys(table: str, row: dict) -> list[tuple]:
-        return [(key, *(trim(row[c]) for c in columns)) for key, columns in TABLES[table].unique.items()]
+    def _keys(self, table: str, row: dict) -> list[tuple]:
+        return [(key, *(self.fold(row[c]) for c in columns)) for key, columns in TABLES[table].unique.items()]
 
     def fault(self, table: str, values: dict, parents: dict | None = None) -> str | None:
         row = {field.name: trim(values[field.name]) for field in TABLES[table].fields}
@@ -143,8 +146,8 @@ class OneByOne:
         if any(len(text or "") > 255 for text in call.values()):
             return "type", None, None, None, False, False
         added = [self.insert(table, call)[0] == "accepted" for table in ("team", "nationality")]
-        call["id_team"] = self.taken.get(("team_name", call["team_name"]))
-        call["id_nationality"] = self.taken.get(("country_name", call["country_name"]))
+        call["id_team"] = self.taken.get(("team_name", self.fold(call["team_name"])))
+        call["id_nationality"] = self.taken.get(("country_name", self.fold(call["country_name"])))
         return *self.insert("driver", call), call["id_team"], call["id_nationality"], *added
 
     def update_driver(self, request: dict) -> Receipt:
@@ -226,6 +229,11 @@ class OneByOne:
             del self.taken[self._keys("lap", laps.pop(row_id))[0]]
         return "deleted" if doomed else "no_match", id_lap, len(doomed)
 
+    def delete_if_asked(self, request: dict) -> None:
+        """A request of an unknown kind asks for nothing."""
+        if request["kind"] in ("lap", "driver", "track", "car"):
+            self.delete_laps(request)
+
     def edit(self, request: dict) -> Receipt:
         table = TABLES[request["entity"]]
         if (row := self.tables[table.name].get(row_id := request[table.id])) is None:

@@ -1,6 +1,7 @@
 """Stopping a run at its most delicate moment: just before or just after it commits."""
 
 from contextlib import contextmanager
+from itertools import count
 from unittest import mock
 
 from pitwall.sources.files import Folder
@@ -11,10 +12,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping(after_commit: bool = False):
-    publish = Folder.publish
+def stopping(after_commit: bool = False, commits_before: int = 0):
+    publish, commits = Folder.publish, count()
 
     def stop(*arguments):
+        if next(commits) < commits_before:
+            return publish(*arguments)
         if after_commit:
             publish(*arguments)
         raise Stopped

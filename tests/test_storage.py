@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
-from pitwall.operators.backlog import _Backlog
 from pitwall.operators.car_search import CarSearch
+from pitwall.operators.removals import Pass
 from pitwall.schema import TABLES
 from pitwall.sources.database import Database
+from pitwall.sources.lap_totals import LAP_TOTALS
 from pitwall.sources.scratch import Passes, materialize, scratch_scope, shared_folder
 from pitwall.sources.store import Store, append, replace, upsert
 from pitwall.sources.tables import SchemaMismatch, SourceFolder
@@ -35,7 +36,7 @@ def test_a_created_database_holds_every_value_unchanged(spark, odd_world, odd_di
 
     db = Database.create(spark, odd_dir, tmp_path)
     OneByOne(odd_world).assert_stored_in(db, *TABLES)
-    assert db.store.names() == sorted(TABLES)
+    assert db.store.names() == sorted([*TABLES, *LAP_TOTALS])
     assert all(db[name].dtypes == SourceFolder(spark, odd_dir)[name].dtypes for name in TABLES)
 
 
@@ -129,7 +130,7 @@ def test_a_chain_of_removals_takes_a_pass_per_link_and_rewrites_only_their_table
         steps += [dict(verb="delete", entity="team", id_team=id_team)]
         steps += [dict(verb="insert", entity="team", team_name="Idle")]
     db, no_laps = Database.sandbox(spark, club_dir), (log(spark, "lap_feed"), log(spark, "lap_ruling"))
-    with mock.patch.object(_Backlog, "play", autospec=True, side_effect=_Backlog.play) as passes:
+    with mock.patch.object(Pass, "__init__", autospec=True, side_effect=Pass.__init__) as passes:
         jobs.replay_all_writes(db, *no_laps, log(spark, "catalog_change", *steps))
     assert passes.call_count == 3
     assert_same_rows(db.store["team"], [(1, "Apex"), (2, "Solo"), (6, "Idle")])

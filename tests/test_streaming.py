@@ -11,7 +11,7 @@ from pitwall import jobs
 from pitwall.queries import live as queries
 from pitwall.sources.database import Database
 from pitwall.sources.store import Store
-from pitwall.streaming import live, writes
+from pitwall.streaming import live, retractions, writes
 from pitwall.streaming.runner import Runner
 from tests import worlds
 from tests.compare import assert_same_rows, connect
@@ -196,3 +196,23 @@ def test_an_overtaken_request_stops_the_stream_until_it_is_accepted_as_late(spar
     jobs.ingest_laps(Database(spark, folder), worlds.log(spark, "lap_feed", lap))
     writes.ingest_laps(rig.runner, inbox, folder).awaitTermination()
     assert_same_rows(Database(spark, folder)["lap_feed_receipts"], [(1, "unique", None), (2, "accepted", 10)])
+
+
+def test_the_board_is_the_same_in_whatever_order_laps_rulings_and_deletions_come(rig, odd_world, odd_dir):
+    arrivals = {name: shuffled(odd_world[name]) for name in ("lap", "lap_ruling", "lap_deletion")}
+    rig.run(retractions.ruled_leaderboard, arrivals, rig.output)
+    rig.assert_holds(live.BOARD, odd_dir, queries.STREAM_BOARD_RETRACTIONS_SQL)
+
+
+def test_a_published_lap_is_withdrawn_and_restored(spark, rig):
+    def north_after(number, **arrivals):
+        names = "lap", "lap_ruling", "lap_deletion"
+        inboxes = [rig.deliver(name, arrivals.get(name, []), number) for name in names]
+        retractions.ruled_leaderboard(rig.runner, *inboxes, rig.output, places=1).awaitTermination()
+        return [row.id_lap for row in Store(spark, rig.output)[live.BOARD].where("id_track = 1").collect()]
+
+    ruling = dict(id_driver=2, start_time=worlds.at(10), end_time=worlds.at(11))
+    assert north_after(0, lap=worlds.club_day()["lap"]) == [5]
+    assert north_after(1, lap_ruling=[ruling | dict(seq=1, info_given=False)]) == [1]
+    appeal, deletion = ruling | dict(seq=2, info_given=True), dict(seq=1, kind="lap", id_lap=5)
+    assert north_after(2, lap_ruling=[appeal], lap_deletion=[deletion]) == [4]

@@ -1,6 +1,5 @@
-"""Small changes cost little, however long the history: few rows are read and few files rewritten."""
+"""Small changes cost little, however long the history: few rows are read, shuffled and rewritten."""
 
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from unittest import mock
 
@@ -9,41 +8,29 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
-from pitwall.session import SMALL_BYTES
+from pitwall.operators import backlog
+from pitwall.operators.removals import Pass
+from pitwall.session import BROADCAST_KEYS, PIECE_ROWS, SMALL_BYTES
 from pitwall.sources.database import Changes, Database
 from pitwall.sources.files import Folder
 from pitwall.sources.store import Store, append, upsert
-from pitwall.streaming import live
+from pitwall.sources.tables import SourceFolder
+from pitwall.streaming import live, retractions
 from pitwall.streaming.runner import Runner
 from tests import worlds
 from tests.compare import assert_same_rows
+from tests.one_by_one import OneByOne
+from tests.work import measuring
 from tests.worlds import at, log
 
 NEW_YEAR = datetime(2020, 1, 1)
 
 
-@contextmanager
-def counting_rows_read(spark):
-    """Gives a list to which the number of rows that Spark reads from files in the block is added."""
-    context = spark.sparkContext._jsc.sc()
-
-    def last_stages(after):
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
-        while newest_first.hasNext() and (stage := newest_first.next()).stageId() > after:
-            yield stage
-
-    before, counts = next(last_stages(-1)).stageId(), []
-    yield counts
-    counts.append(sum(stage.inputRecords() for stage in last_stages(before)))
-
-
-def history(spark, n_laps, seconds_apart):
-    """Laps of four drivers in turn, ever faster, from the start of 2020 on."""
+def history(spark, n_laps, seconds_apart, n_drivers=4):
+    """Laps of some drivers in turn, ever faster, from the start of 2020 on."""
     return spark.range(0, n_laps, 1, 4).selectExpr(
         "id + 100 AS id_lap",
-        "id % 4 + 1 AS id_driver",
+        f"id % {n_drivers} + 1 AS id_driver",
         "1L AS id_track",
         "1L AS id_car",
         f"TIMESTAMP_NTZ '{NEW_YEAR}' + id * INTERVAL {seconds_apart} SECONDS AS date_time",
@@ -68,9 +55,9 @@ def test_late_laps_in_every_month_leave_most_stored_laps_unread(spark, year):
     assert len(year["lap"].inputFiles()) <= 1 + 12 + int(spark.conf.get("spark.sql.shuffle.partitions"))
     times = [str(datetime(2020, month, 15, second=month % 2)) for month in range(1, 13)]
     late = [dict(id_driver=1, id_track=1, id_car=1, date_time=time, laptime="00:01:30") for time in times]
-    with counting_rows_read(spark) as read:
+    with measuring(spark) as work:
         jobs.ingest_laps(year, log(spark, "lap_feed", *late))
-    assert 0 < read[0] < 0.05 * 260_000
+    assert 0 < work.read < 0.05 * 260_000
     assert_same_rows(year["lap_feed_receipts"].groupBy("outcome").count(), [("accepted", 6), ("unique", 6)])
 
 
@@ -104,14 +91,64 @@ def test_a_small_batch_reads_no_more_over_ten_times_the_history(spark, tmp_path,
         stream(runner, *inboxes, folder / "output").awaitTermination()
         for name, row in arrivals.items():
             pq.write_table(worlds.arrow_table(name, [row]), folder / name / "new.parquet")
-        with counting_rows_read(spark) as read:
+        with measuring(spark) as work:
             stream(runner, *inboxes, folder / "output").awaitTermination()
-        return read[0]
+        return work.read
 
     assert 0 < rows_read(20_000) < 1.5 * rows_read(2000)
 
 
-def test_compaction_leaves_untouched_partitions_and_old_folders_alone(spark, tmp_path):
+def three_batches(spark, n_drivers):
+    """A lap of every driver, another of every second one, and then 1,000 laps of drivers from all over."""
+    laps, number = history(spark, 3 * n_drivers, 1, n_drivers), f"(id_lap - 100) DIV {n_drivers}"
+    strides = enumerate([1, 2, n_drivers // 1000])
+    return [laps.where(f"{number} = {batch} AND id_driver % {stride} = 0") for batch, stride in strides]
+
+
+@pytest.mark.parametrize("stream", [live.race_lengths, live.best_lap_alerts, retractions.ruled_leaderboard])
+def test_a_batch_shuffles_no_more_with_ten_times_the_drivers(spark, tmp_path, stream):
+    def rows_shuffled(n_drivers):
+        folder = tmp_path / str(n_drivers)
+        inboxes = [folder / name for name in ("laps", "rulings", "deletions")]
+        inboxes = inboxes if stream is retractions.ruled_leaderboard else inboxes[:1]
+        for inbox in inboxes:
+            inbox.mkdir(parents=True)
+        for laps in three_batches(spark, n_drivers):
+            laps.write.parquet(str(inboxes[0]), mode="append")
+            with measuring(spark) as work:
+                stream(Runner(spark, folder / "checkpoint"), *inboxes, folder / "output").awaitTermination()
+        return work.shuffled
+
+    assert 1000 <= rows_shuffled(100_000) < 1.05 * rows_shuffled(10_000) < 20_000
+
+
+def test_personal_bests_are_merged_and_revised_without_shuffling_the_rest(
+    spark, club_dir, tmp_path, configure
+):
+    configure({SMALL_BYTES.key: 0})
+    db, shuffled = Database.sandbox(spark, club_dir), []
+    for number, laps in enumerate(three_batches(spark, 100_000), 1):
+        db.apply(Changes(laps, append={"lap": laps}, high_water={"lap": 99 + number * 100_000}))
+        with measuring(spark) as work:
+            jobs.upsert_personal_bests(db, log(spark, "lap_feed"), tmp_path / "merged")
+            jobs.revise_personal_bests(db, tmp_path / "revised")
+        shuffled.append(work.shuffled)
+    assert shuffled[0] > 200_000 and 2000 <= shuffled[2] < 20_000
+
+
+def test_a_lookup_reads_only_the_ranges_and_pages_of_its_keys(spark, tmp_path, configure):
+    configure({SMALL_BYTES.key: 0, PIECE_ROWS.key: 40_000, "parquet.page.row.count.limit": 500})
+    store, wanted = Store(spark, tmp_path), spark.createDataFrame([(7,), (150_003,), (-1,)], "id bigint")
+    for value, step in enumerate([1, 3]):
+        store.commit({"t": upsert(spark.range(0, 200_000, step).withColumn("value", F.lit(value)), ["id"])})
+    assert len(store.partitions("t")) == 10
+    with measuring(spark) as work:
+        found = store.lookup("t", wanted, ["id"], like=wanted)
+        assert_same_rows(found, [(7, 0), (150_003, 1)])
+    assert work.read < 3000 and len({path.split("/")[-2] for path in found.inputFiles()}) == 2
+
+
+def test_compaction_rewrites_whole_crowded_partitions_and_leaves_the_others_alone(spark, tmp_path):
     store = Store(spark, tmp_path)
 
     def put(*rows):
@@ -119,20 +156,90 @@ def test_compaction_leaves_untouched_partitions_and_old_folders_alone(spark, tmp
         store.commit({"keyed": upsert(changed, ["key"], F.isnull("value"), "part"), "log": append(changed)})
 
     put((1, "a", "quiet"), (2, "b", "busy"), (3, "c", "busy"))
-    for value in "def":
-        put((4, value, "busy"))
-    quiet = [path for path in store.paths("keyed") if path.endswith("quiet")]
-    store.compact(recent_only=True)
-    settled = store.paths("keyed") + store.paths("log")
-    assert len(settled) == 3 and settled[:1] == quiet
-
-    put((2, None, "busy"))
+    put((4, "d", "busy"), (2, None, "busy"))
+    quiet, version = [path for path in store.paths("keyed") if path.endswith("quiet")], store.version
+    store.compact_some(3)
+    assert store.version == version
+
     put((3, "g", "busy"))
-    store.compact(recent_only=True)
-    assert len(set(store.paths("keyed") + store.paths("log")) - set(settled)) == 2
-    assert set(settled) < set(store.paths("keyed") + store.paths("log"))
-    assert_same_rows(store["keyed"], [(1, "a", "quiet"), (3, "g", "busy"), (4, "f", "busy")])
-    assert store["log"].count() == 8
+    store.compact_some(3)
+    assert store.paths("keyed")[:-1] == quiet and len(store.paths("log")) == 1
+    assert spark.read.parquet(store.paths("keyed")[-1]).count() == 2
+    assert_same_rows(store["keyed"], [(1, "a", "quiet"), (3, "g", "busy"), (4, "d", "busy")])
+    assert store["log"].count() == 6
+
+
+def test_no_compaction_after_a_commit_rewrites_a_whole_growing_table(spark, tmp_path, configure):
+    configure({PIECE_ROWS.key: 400, SMALL_BYTES.key: 0})
+    store, rewritten = Store(spark, tmp_path), []
+    store.commit({"keyed": upsert(spark.range(1600).withColumn("value", F.lit(-1)), ["id"])})
+    for number in range(10):
+        scattered = spark.range(number, 1600, 100).withColumn("value", F.lit(number))
+        entries = spark.range(200 * number, 200 * (number + 1))
+        store.commit({"keyed": upsert(scattered, ["id"]), "log": append(entries)})
+        with measuring(spark) as work:
+            store.compact_some(4)
+        rewritten.append(work.written)
+    assert 0 < max(rewritten) < 1600
+    assert all(len(store.partitions(n)) > 4 and max(store.partitions(n).values()) <= 8 for n in store.names())
+    assert_same_rows(store["keyed"], ((n, n % 100 if n % 100 < 10 else -1) for n in range(1600)))
+    assert_same_rows(store["log"], zip(range(2000)))
+
+
+@pytest.mark.parametrize("start", [Database.create, Database.attach], ids=["created", "attached"])
+def test_a_correction_rewrites_one_piece_however_large_its_month(spark, tmp_path, configure, start):
+    configure({PIECE_ROWS.key: 1000})
+    source = worlds.write(worlds.club_day(), tmp_path / "source")
+    pq.write_table(history(spark, 30_000, 60).toArrow(), f"{source}/lap.parquet")
+    db = start(spark, source, tmp_path / "db")
+    for seq, day in enumerate([9, 9, 17]):
+        lap = dict(id_driver=1, id_track=1, id_car=1, date_time=f"2020-01-{day:02} 00:00:00")
+        with measuring(spark) as work:
+            jobs.correct_laps(db, log(spark, "lap_feed", lap | dict(laptime=f"00:00:0{seq}"), first_seq=seq))
+        assert 0 < work.written < 1020
+    assert_same_rows(db["lap"].where("laptime_ms < 9000").select("laptime_ms"), [(1000,), (2000,)])
+    spent = [path for path in db.store.superseded_paths() if path.endswith(".parquet")]
+    assert len(spent) == (2 if start == Database.create else 0)
+    db.store.compact(["lap"])
+    assert db["lap"].selectExpr("count(*)", "count(DISTINCT id_lap)").first() == (30_000, 30_000)
+
+
+def test_bucketed_keys_stay_in_place_for_a_feed_that_fills_the_bloom_filter(spark, year, configure):
+    configure({BROADCAST_KEYS.key: 4, "spark.sql.autoBroadcastJoinThreshold": -1})
+    times = [str(NEW_YEAR + timedelta(hours=8 * n, seconds=n % 2)) for n in range(1000)]
+    sent = [dict(id_driver=1, id_track=1, id_car=1, date_time=time, laptime="00:01:30") for time in times]
+    with measuring(spark) as unindexed:
+        jobs.judge_feed(year, log(spark, "lap_feed", *sent))
+    year.index_lap_keys(n_buckets=4)
+    with measuring(spark) as indexed:
+        judged = jobs.judge_feed(year, log(spark, "lap_feed", *sent))
+    assert unindexed.shuffled > 200_000 and indexed.shuffled < 10 * len(sent)
+    assert_same_rows(judged.groupBy("rule_name").count(), [(None, 500), ("unique", 500)])
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_second_pass_over_a_backlog_judges_only_what_the_first_got_wrong(spark, sample_dir):
+    steps = []
+
+    def measured(step):
+        def run(*arguments):
+            with measuring(spark) as work:
+                steps.append(work)
+                return step(*arguments)
+
+        return run
+
+    db, logs, world = Database.sandbox(spark, sample_dir), SourceFolder(spark, sample_dir), worlds.read(
+        sample_dir
+    )
+    preparing = mock.patch.object(backlog, "find_dependencies", measured(backlog.find_dependencies))
+    with preparing, mock.patch.object(Pass, "__init__", measured(Pass.__init__)):
+        receipts = jobs.replay_all_writes(db, logs["lap_feed"], logs["lap_ruling"], logs["catalog_change"])
+    # The first pass consists of two steps: what no removal can reach is judged before the first guess.
+    preparation, first, second = steps[:3]
+    assert second.read < (preparation.read + first.read) / 10
+    assert second.written < (preparation.written + first.written) / 10
+    assert_same_rows(receipts, OneByOne(world).replay(world))
 
 
 def test_opening_a_store_looks_at_few_of_its_commits(spark, tmp_path):
