@@ -11,6 +11,8 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 
+from pitwall.llm.page_labels import Label, label_of
+
 # Element categories of the HTML standard.
 _VOID = frozenset("area base br col embed frame hr img input link meta param source track wbr".split())
 _UNRENDERED = frozenset("iframe noembed noframes noscript script style textarea title".split())
@@ -22,7 +24,6 @@ _INLINE = frozenset(
 _EMPHASIS = frozenset("b code em i mark strong sub sup u".split())
 _WIDGETS = frozenset("audio button canvas label object select svg template video".split())
 _IMPLIED = frozenset(["html", "head", "body"])
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # For a start tag, the elements whose end tag may be left out before it.
 _ENDS = {
     "li": {"li"},
@@ -45,6 +46,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in _UNRENDERED}
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OTHER_SITE = re.compile(r"(?:https?:)?//", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
@@ -61,6 +63,7 @@ class Node:
     link_chars: int = 0
     tags: int = 0
     link_tags: int = 0
+    outward_links: int = 0
 
 
 def parse(page: str) -> list[Node]:
@@ -106,7 +109,7 @@ class _TreeBuilder:
         # The block in which the open link began. If its end tag is missing, the link ends with that.
         self._link_in: Node | None = None
         self._run: list[str] = []
-        self._link_chars = self._tags = self._link_tags = 0
+        self._link_chars = self._tags = self._link_tags = self._outward_links = 0
 
     def add_text(self, source: str) -> None:
         if self._hidden is None:
@@ -122,7 +125,8 @@ class _TreeBuilder:
             while (last := self._open[-1].tag) == "p" or last in _ENDS.get(tag, ()):
                 self._pop()
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-        if tag in _WIDGETS or self._hidden or _is_hidden(attributes):
+        intrudes = tag in _INLINE and label_of(tag, attributes, in_article=True) is Label.FURNITURE
+        if tag in _WIDGETS or self._hidden or intrudes or _is_hidden(attributes):
             if not source.endswith("/"):
                 self._push(Node(tag, None))
                 self._hidden = self._hidden or self._open[-1]
@@ -131,6 +135,7 @@ class _TreeBuilder:
             if tag == "a" and ("href" in attributes or not attributes.keys() & {"name", "id"}):
                 self._link_in = self._open[-1]
                 self._link_tags += 1
+                self._outward_links += _OTHER_SITE.match(attributes.get("href", "")) is not None
         else:
             self._end_run()
             self._push(self._attach(Node(tag, self._open[-1], attributes)))
@@ -173,5 +178,6 @@ class _TreeBuilder:
             block = next((node for node in reversed(self._open) if node.parent), self._nodes[0])
             run = self._attach(Node("", block, text=text, chars=len(text), tags=self._tags))
             run.link_chars, run.link_tags = min(self._link_chars, run.chars), self._link_tags
+            run.outward_links = self._outward_links
         self._run.clear()
-        self._link_chars = self._tags = self._link_tags = 0
+        self._link_chars = self._tags = self._link_tags = self._outward_links = 0

@@ -5,15 +5,14 @@ density: characters per tag, discounted by its share of links. The article is th
 children's densities have the largest sum. The least density on the path from the body to that node
 is the threshold that other parts of the article must reach.
 
-Density cannot tell a long comment or cookie notice from prose, so the page's own labels count too:
-what it marks as furniture weighs like link text and is never output, and what it marks as its
-article is favoured and taken whole.
+The page's own `page_labels` adjust this. What can only be furniture weighs like link text and is never
+output. What merely may be has its density lowered, and what the page calls its article is favoured.
 """
 
 from __future__ import annotations
 
 import math
-import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -21,137 +20,230 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.dom import HEADINGS, Node, parse
+from pitwall.llm.dom import Node, parse
+from pitwall.llm.page_labels import HEADINGS, Label, is_article, is_main, label_of
 from pitwall.llm.tasks import map_texts, utf8
 
-# Tags, ARIA roles, and words in class names and ids, by which pages mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disqus foot footer gdpr masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
-)
-# Class names such as `has-sidebar` or `tag-cookies` describe an element without naming it.
-_QUALIFIERS = frozenset("category has no tag with without".split())
 _PROSE_TAGS = HEADINGS | {"", "p", "blockquote", "pre"}
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LIST_TAGS = frozenset(["ul", "ol", "dl"])
+# Within an article, these and all that they hold are its content, however many links they have.
+_CONTENT_TAGS = _PROSE_TAGS | _LIST_TAGS | {"table", "figure"}
 
 # The factor on a density sum for lying in what the page calls its article, and again for a headline.
 # A second-level heading counts for half a headline.
 _LABEL_BONUS = 4.0
+# The factor on densities under each kind of label.
+_LABEL_WEIGHTS = {Label.NONE: 1.0, Label.HINT: 0.25, Label.FRAME: 0.125, Label.FURNITURE: 0.0}
 # The density formula degenerates on a page without links, so it assumes at least this share of them.
 _LEAST_LINK_SHARE = 0.1
-# A list of links has nothing longer than a caption between them.
-_LINK_LIST_SHARE, _CAPTION_CHARS = 0.7, 40
-# A part that no class name ties to the article must have this share of its density sum.
+# A block of links has nothing longer than a caption between them.
+_LINK_BLOCK_SHARE, _CAPTION_CHARS = 0.7, 40
+# A part that only its likeness ties to the article must have this share of its density sum.
 _RIVAL_SHARE = 0.5
 
 
-class _Page:
-    """A page's tree with its statistics. The counts of its nodes become those of their subtrees."""
+class Page:
+    """A page's tree with each node's `density`, the `densest` node and the `threshold` on the way to it.
+
+    The counts of the nodes become those of their subtrees.
+    """
 
     def __init__(self, source: str):
         self.nodes = parse(source)
         self.body = self.nodes[0]
-        self.furniture: set[Node] = set()
-        self.declared: set[Node] = set()
-        self.prosaic: set[Node] = set()
         self._read_labels()
         self._add_up()
         link_share = max(self.body.link_chars / max(self.body.chars, 1), _LEAST_LINK_SHARE)
         self.density = {
-            node: 0.0 if node in self.furniture else _composite_density(node, link_share)
-            for node in self.nodes
+            node: _composite_density(node, link_share) if self._weight[node] else 0.0 for node in self.nodes
         }
+        self.densest = max(self.nodes, key=self._score)
+        self._path = dict.fromkeys(_up_from(self.densest))
+        self.threshold = min(self.density[node] for node in self._path)
 
     def _read_labels(self) -> None:
-        wrappers, articles = self._wrappers(), set()
+        """Give each node its label, and the weight of the strongest label on it or around it."""
+        self._label, self._declared = {self.body: Label.NONE}, set()
         for node in self.nodes[1:]:
-            declared = node.parent in self.declared
-            # An article within another is a comment on it, or a teaser.
-            aside = _is_furniture(node, declared) or (node.tag == "article" and node.parent in articles)
-            if node.parent in self.furniture or (aside and node not in wrappers):
-                self.furniture.add(node)
-            elif declared or _is_article(node) or _is_main(node):
-                self.declared.add(node)
-            if node.parent in articles or (node.tag == "article" and _has_headline(node)):
-                articles.add(node)
-
-    def _wrappers(self) -> set[Node]:
-        """Elements that hold a headline and most of the prose, like a form around the whole page."""
-        prose, headed = dict.fromkeys(self.nodes, 0), set()
-        for node in reversed(self.nodes[1:]):
-            own = 0 if node.parent.tag == "h1" else node.chars - node.link_chars
-            prose[node.parent] += prose[node] + own
-            if node in headed or node.tag == "h1" or _is_main(node):
-                headed.add(node.parent)
-        plain = (node for node in headed if node.tag == "form" or node.tag not in _FURNITURE_TAGS)
-        return {node for node in plain if 2 * prose[node] > prose[self.body]}
+            label = self._label[node] = label_of(node.tag, node.attributes, node.parent in self._declared)
+            if self._label[node.parent] is Label.FURNITURE:
+                self._label[node] = Label.FURNITURE
+            elif label is not Label.FURNITURE and (node.parent in self._declared or _is_declared(node)):
+                self._declared.add(node)
+        self._label |= dict.fromkeys([*self._empty_frames(), *self._remarks()], Label.FURNITURE)
+        self._weight = {self.body: 1.0}
+        for node in self.nodes[1:]:
+            self._weight[node] = min(self._weight[node.parent], _LABEL_WEIGHTS[self._label[node]])
+
+    def _empty_frames(self) -> list[Node]:
+        """Frames that can't hold the article: the page declares it elsewhere, or they have little text."""
+        frames = [node for node in self.nodes if self._label[node] is Label.FRAME]
+        around, runs = set(), Counter()
+        for node in reversed(self.nodes[1:] if frames else []):
+            if node in around or (node in self._declared and _is_declared(node)):
+                around.update((node, node.parent))
+            runs[node.parent] += runs[node] + (node.chars > node.link_chars)
+        elsewhere = set(frames) - around - self._declared if self._declared else set()
+        return [frame for frame in frames if frame in elsewhere or (frame not in around and runs[frame] < 2)]
+
+    def _remarks(self) -> list[Node]:
+        """An article within another is a comment or a teaser, unless it carries the other's text."""
+        owner, prose, nested = {self.body: None}, Counter(), {}
+        for node in self.nodes[1:]:
+            owner[node] = node if node.tag == "article" else owner[node.parent]
+            if node.tag == "article" and owner[node.parent]:
+                nested.setdefault(owner[node.parent], []).append(node)
+            elif node.parent.tag not in HEADINGS and self._label[node] is not Label.FURNITURE:
+                prose[owner[node]] += node.chars - node.link_chars
+        return [
+            node
+            for outer, inner in nested.items()
+            if prose[outer] > _CAPTION_CHARS and (len(inner) > 1 or prose[inner[0]] <= prose[outer])
+            for node in inner
+        ]
 
     def _add_up(self) -> None:
-        """Sum the counts from the leaves up, and note the nodes that hold some prose."""
+        """Sum the counts from the leaves up. Note the nodes with some prose, and each node's first text."""
+        self._prosaic: set[Node] = set()
+        self._opening: dict[Node, Node] = {}
         for node in reversed(self.nodes[1:]):
-            if node in self.furniture:
+            if not self._weight[node]:
                 node.link_chars, node.link_tags = node.chars, node.tags
-            elif node in self.prosaic or (node.text and node.chars - node.link_chars > _CAPTION_CHARS):
-                self.prosaic.add(node.parent)
+            elif node.text or node in self._opening:
+                self._opening[node.parent] = self._opening.setdefault(node, node)
+                if node in self._prosaic or (node.text and node.chars - node.link_chars > _CAPTION_CHARS):
+                    self._prosaic.update((node, node.parent))
             node.parent.chars += node.chars
             node.parent.link_chars += node.link_chars
             node.parent.tags += node.tags + bool(node.tag)
             node.parent.link_tags += node.link_tags
+            node.parent.outward_links += node.outward_links
 
-    def density_sum(self, node: Node) -> float:
-        total = sum(self.density[child] for child in node.children)
+    def _score(self, node: Node) -> float:
+        """The sum of the children's densities, as labels weigh and favour them."""
+        total = sum(self.density[child] * self._weight[child] for child in node.children)
         subheaded = node is not self.body and any(child.tag == "h2" for child in node.children[:-1])
-        return total * _LABEL_BONUS ** ((node in self.declared) + (_has_headline(node) or subheaded / 2))
+        return total * _LABEL_BONUS ** ((node in self._declared) + (_has_headline(node) or subheaded / 2))
+
+    def text(self) -> str:
+        shown, whole = self._content(), set()
+        for before, node in pairwise(self.nodes):
+            if node.parent in shown and self._stays(node, before, node.parent in whole):
+                shown.add(node)
+            if node.parent in whole or (node.tag in _CONTENT_TAGS and node not in self._path):
+                whole.add(node)
+        return " ".join(node.text for node in self.nodes if node.text and node in shown)
 
-    def content(self) -> set[Node]:
+    def _content(self) -> set[Node]:
         """The roots of the subtrees that make up the article."""
-        best = max(self.nodes, key=self.density_sum)
-        path = list(_up_from(best))
-        threshold = min(self.density[node] for node in path)
-        if best is self.body:
+        if self.densest is self.body:
             # The article has no element of its own, so each part of the page must qualify by itself.
-            parts = (node for node in best.children if self._is_shown(node))
-            return {node for node in parts if node.tag != "div" or self.density[node] >= threshold}
-        chosen = {best, *filter(_is_article, path), *_heading_before(best)} - self.furniture
-        for inner, outer in pairwise(path):
-            if _is_main(inner):
+            parts = (node for node in self.body.children if self._may_join(node))
+            return {node for node in parts if node.tag != "div" or self._is_dense(node)}
+        articles = [node for node in self._path if is_article(node.tag, node.attributes)]
+        core = articles[-1] if articles else self.densest
+        headline = self._headline_before(core)
+        above_headline, chosen = set(_up_from(headline)), {core}
+        # Other parts are sought next to the core, and as far out as it takes to reach its headline.
+        is_whole = bool(articles) and not headline
+        for inner, outer in pairwise(_up_from(core)):
+            if is_main(inner.tag, inner.attributes):
                 break
-            siblings = (node for node in outer.children if node is not inner and node not in self.furniture)
-            least_sum = _RIVAL_SHARE * self.density_sum(inner)
-            # Without a headline of its own, the densest node may be just one part of the article.
-            is_part = inner is best and not _has_headline(best)
-            for node in siblings:
-                dense, twin = self.density[node] >= threshold, _kind(node) == _kind(inner)
-                loose_prose = node.tag in _PROSE_TAGS and outer is not self.body
-                if is_part and (_is_headline(node) or (twin and node.tag == "section")):
-                    chosen.add(node)
-                elif is_part and dense and (loose_prose or (twin and "class" in node.attributes)):
-                    chosen.add(node)
-                elif dense and twin and self.density_sum(node) >= least_sum:
-                    chosen.add(node)
+            if not is_whole:
+                chosen.update(self._other_parts(inner, outer, above_headline, after=not articles))
+                is_whole = outer in above_headline if headline else len(outer.children) > 1
+            least_score = _RIVAL_SHARE * self._score(inner)
+            twins = (node for node in outer.children if node is not inner and _kind(node) == _kind(inner))
+            rivals = (node for node in twins if self._is_dense(node) and self._score(node) >= least_score)
+            chosen.update(filter(self._may_join, rivals))
         return chosen
 
-    def text(self) -> str:
-        shown = self.content()
-        for node in self.nodes[1:]:
-            if node.parent in shown and self._is_shown(node):
-                shown.add(node)
-        return " ".join(node.text for node in self.nodes if node.text and node in shown)
+    def _headline_before(self, core: Node) -> Node | None:
+        """The last heading before a part of the page, if it outranks any with which that part opens."""
+        own = self._opening_heading(core)
+        found = None
+        for node in self.nodes:
+            if node is core:
+                break
+            if node.tag in ("h1", "h2") and self._weight[node] >= self._weight[core] and not node.link_chars:
+                found = found if found and found.tag < node.tag else node
+        if own is None or found is None:
+            return found
+        # A first-level heading that shares only the body with a headed part names the site.
+        shared = next(node for node in _up_from(found) if node in self._path)
+        return found if found.tag < own.tag and (shared is not self.body or found.parent is shared) else None
+
+    def _other_parts(
+        self, inner: Node, outer: Node, above_headline: set[Node], after: bool
+    ) -> Iterator[Node]:
+        """Siblings from the article's headline on. Under one headline they need less than the threshold."""
+        siblings, place = outer.children, outer.children.index(inner)
+        if above_headline:
+            first = next((at for at, node in enumerate(siblings) if node in above_headline), 0)
+        elif self._opening_heading(inner) and inner.tag != "section":
+            first, after = place, after and outer is not self.body
+        else:
+            first = 0
+        for node in siblings[first : None if after else place]:
+            is_headed = bool(above_headline) and (outer is not self.body or node in self._prosaic)
+            if node is not inner and self._may_join(node):
+                if is_headed or node in above_headline or self._is_dense(node):
+                    yield node
+                elif node.tag == inner.tag == "section" and _kind(node) == _kind(inner):
+                    yield node
+
+    def _may_join(self, node: Node) -> bool:
+        """Whether a part outside the article's own element could belong to it."""
+        if self._label[node] >= Label.FRAME or self._is_link_block(node) or self._is_thread(node):
+            return False
+        return self._label[node] is Label.NONE or self._is_chapter(node) or self._is_dense(node)
 
-    def _is_shown(self, node: Node) -> bool:
-        """Whether a part of the article is neither furniture nor a list of links."""
-        if node in self.furniture:
+    def _stays(self, node: Node, before: Node, in_content: bool) -> bool:
+        """Whether a part of the article stays. Only one with a label or many links faces the threshold."""
+        if node in self._path:
+            return True
+        if self._label[node] >= Label.FRAME:
             return False
-        if (node.tag or node.parent.tag) in _PROSE_TAGS or node in self.prosaic:
+        if in_content:
             return True
-        return node.link_tags < 2 or node.link_chars < _LINK_LIST_SHARE * node.chars
+        if node.tag in _LIST_TAGS and self._is_menu(node, before):
+            return False
+        is_suspect = self._label[node] is Label.HINT and not self._is_chapter(node)
+        if not is_suspect and node.tag not in _CONTENT_TAGS:
+            is_suspect = self._is_link_block(node) and not any(child.tag for child in node.children)
+        return not is_suspect or self._is_dense(node)
+
+    def _is_dense(self, node: Node) -> bool:
+        return self.density[node] * _LABEL_WEIGHTS[self._label[node]] >= self.threshold
+
+    def _is_link_block(self, node: Node) -> bool:
+        if node in self._prosaic or (node.tag or node.parent.tag) in _PROSE_TAGS:
+            return False
+        return node.link_tags > 1 and node.link_chars >= _LINK_BLOCK_SHARE * node.chars
+
+    def _is_menu(self, node: Node, before: Node) -> bool:
+        """Nothing but links within the site, which neither a heading nor a colon introduces."""
+        is_introduced = before.text and (before.parent.tag in HEADINGS or before.text.endswith(":"))
+        return node.link_tags > 1 and node.link_chars == node.chars and not (
+            node.outward_links or is_introduced
+        )
+
+    def _is_chapter(self, node: Node) -> bool:
+        return (node.tag == "section" or bool(self._opening_heading(node))) and not self._is_link_block(node)
+
+    def _is_thread(self, node: Node) -> bool:
+        """Mostly entries that each open with a link of its own, as comments do with their author."""
+        entries = [child for child in node.children if len(child.children) > 1 and child in self._opening]
+        signed = [
+            entry for entry in entries if self._opening[entry].link_chars * 2 > self._opening[entry].chars
+        ]
+        return node.tag != "table" and len(signed) > 1 and 2 * sum(
+            entry.chars for entry in signed
+        ) > node.chars
+
+    def _opening_heading(self, node: Node) -> Node | None:
+        opening = self._opening.get(node)
+        return opening.parent if opening and opening.parent.tag in HEADINGS else None
 
 
 def _composite_density(node: Node, page_link_share: float) -> float:
@@ -169,7 +261,9 @@ def _up_from(node: Node | None) -> Iterator[Node]:
 
 
 def _kind(node: Node) -> tuple[str, str | None]:
-    return node.tag, node.attributes.get("class") or node.attributes.get("id")
+    return node.tag, node.attributes.get("class") or (
+        node.tag != "section" and node.attributes.get("id")
+    ) or None
 
 
 def _is_headline(node: Node) -> bool:
@@ -180,45 +274,13 @@ def _has_headline(node: Node) -> bool:
     return node.parent is not None and len(node.children) > 1 and any(map(_is_headline, node.children))
 
 
-def _heading_before(node: Node) -> list[Node]:
-    """The heading right before a node that has no headline, however deeply it is wrapped."""
-    place = node.parent.children.index(node)
-    if not place or _has_headline(node) or node.parent.parent is None:
-        return []
-    before = node.parent.children[place - 1]
-    while before.tag not in HEADINGS and len(before.children) == 1:
-        before = before.children[0]
-    return [before] if before.tag in HEADINGS else []
-
-
-def _is_article(node: Node) -> bool:
-    return node.tag == "article" or node.attributes.get("itemprop") == "articleBody"
-
-
-def _is_main(node: Node) -> bool:
-    return node.tag == "main" or node.attributes.get("role") == "main"
-
-
-def _is_furniture(node: Node, in_article: bool) -> bool:
-    """An article's own header holds its headline, so only the page's header is furniture."""
-    if node.tag in _FURNITURE_TAGS:
-        return node.tag != "header" or not in_article
-    if not node.attributes or _is_main(node):
-        return False
-    if node.attributes.get("role") in _FURNITURE_ROLES:
-        return True
-    # The id of a heading repeats its wording, as the target of a link.
-    anchor = "" if node.tag in HEADINGS else node.attributes.get("id", "")
-    for name in f"{node.attributes.get('class', '')} {anchor}".split():
-        words = {word.lower() for word in _NAME_WORD.findall(name)}
-        if not words & _QUALIFIERS and (words & _FURNITURE_WORDS or ("header" in words and not in_article)):
-            return True
-    return False
+def _is_declared(node: Node) -> bool:
+    return is_article(node.tag, node.attributes) or is_main(node.tag, node.attributes)
 
 
 def main_text(page: str) -> str:
     """The article of one page: its blocks in order, with single spaces within and between them."""
-    return _Page(page).text()
+    return Page(page).text()
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

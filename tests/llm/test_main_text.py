@@ -1,14 +1,16 @@
 """Articles put into pages of many layouts come out again exactly."""
 
 import html
+import math
 import re
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pitwall.llm import queries
-from pitwall.llm.main_text import extract_main_text, main_text
+from pitwall.llm.main_text import Page, extract_main_text, main_text
 from tests.compare import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import prose
@@ -21,6 +23,13 @@ STORY = f"<h1>{TITLE}</h1>{BODY}"
 LINKS = f"<ul>{''.join(f'<li><a href=/{n}>{prose(n, 3)}</a>' for n in range(12))}</ul>"
 NOTICE = prose("notice", 50)
 REMARKS = "".join(f"<div><a href=/u>user</a><p>{prose(f'remark {n}', 60)}</p></div>" for n in range(9))
+MINOR_STORY = f"<h2>{TITLE}</h2>{BODY}"
+CHAPTER_IDS = ["intro", "social-policy", "side-effects", "related-work", "market-share", "end"]
+CHAPTERS = "".join(f"<section id={name}><p>{text}</section>" for name, text in zip(CHAPTER_IDS, PARAGRAPHS))
+THIRDS = "".join(
+    f"<div class={name}><p>{'<p>'.join(PARAGRAPHS[first:stop])}</div>"
+    for name, first, stop in [("lead", 0, 1), ("body", 1, 5), ("end", 5, 6)]
+)
 
 HEAD = "<!DOCTYPE html><head><title>Site</title><script>x = '</p><p>';</script><style>p{}</style></head>"
 LAYOUTS = {
@@ -48,6 +57,19 @@ LAYOUTS = {
     "form around the page": f"<form><div class='sidebar-layout'>{LINKS}<div>{STORY}</div></div></form>",
     "hidden parts": f"""<div style="DISPLAY: none">{REMARKS}</div><article>{STORY}<p hidden>{NOTICE}</p>
         <svg><text>1</text></svg><noscript>{NOTICE}</noscript><!-- <p>{NOTICE}</p> --></article>""",
+    "chapters named like furniture": f"{LINKS}<article><h1>{TITLE}</h1>{CHAPTERS}</article>",
+    "such chapters without an article": f"{LINKS}<div><h1>{TITLE}</h1>{CHAPTERS}</div>",
+    "a state in the class": f'{LINKS}<article class="post comments-open">{MINOR_STORY}</article>',
+    "a wrapper named for its sidebar": f"""{LINKS}<div class="content-sidebar-wrap"><div>{MINOR_STORY}</div>
+        <div class="sidebar"><h2>About</h2><p>{NOTICE}</div></div><div>(c) 2024</div>""",
+    "no first-level heading in a form": f"<form>{LINKS}<div>{MINOR_STORY}</div></form>",
+    "the body in a nested article": f"<article><h1>{TITLE}</h1><article>{BODY}</article></article>",
+    "lead, body and end": f"{LINKS}<div><h1>{TITLE}</h1>{THIRDS}</div><div>{NOTICE}</div>",
+    "lead, body and end in the open": f"<nav>{LINKS}</nav><h1>{TITLE}</h1>{THIRDS}<div>(c) 2024</div>",
+    "an inline advert": f"""<article><h1>{TITLE}</h1>{HALVES[0]}</p><span class="advert">{NOTICE}</span>
+        {HALVES[1]}</article>""",
+    "share buttons": f"""<article>{STORY}<div class="share-on-networks">Pass it on</div>
+        <div><a href=//a.example>One</a> | <a href=//b.example>Other</a></div></article>""",
 }
 
 
@@ -116,3 +138,46 @@ def test_an_article_full_of_links_and_emphasis_beats_a_plain_notice():
     marked_up = "<p>{} <a href=/x>see</a> {} <em>so</em> {} <b>too</b> {}</p>".format(*pieces)
     page = f"<div>{LINKS}</div><div><p>{NOTICE}</div><div><h2>{TITLE}</h2>{marked_up * 2}</div>"
     assert main_text(page) == " ".join([TITLE, *["{} see {} so {} too {}".format(*pieces)] * 2])
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<table><tr><td><a href=/fr>France</a><td>68<tr><td><a href=/de>Germany</a><td>84</table>",
+        "<ul><li><a href=https://a.example>A first source</a><li><a href=https://b.example>Another</a></ul>",
+        "<div><h2>Sources</h2><ol><li><a href=/a>A first source</a><li><a href=/b>Another</a></ol></div>",
+        "<ul><li><a href=/a>A first source</a> (2019)<li><a href=/b>Another source</a> (2021)</ul>",
+    ],
+    ids=["table", "other sites", "under a heading", "with years"],
+)
+def test_linked_tables_and_sources_stay_in_the_article(part):
+    words = re.sub("<[^>]*>", " ", part).split()
+    assert main_text(f"{LINKS}<article>{STORY}{part}</article>") == " ".join([TITLE, *PARAGRAPHS, *words])
+
+
+def test_densities_and_the_threshold_equal_those_counted_subtree_by_subtree():
+    links = "".join(f"<li id='item{n}'><a href='/{n}'>{prose(n, 3)}</a></li>" for n in range(20))
+    texts = [f"<p id='p{n}'>{text}<a href='/'>{n % 2 * 'more'}</a></p>" for n, text in enumerate(PARAGRAPHS)]
+    parts = {"story": "".join(texts), "dense": prose("dense", 30), "thin": "(c)"}
+    inside = "".join(f"<div id='{name}'>{part}</div>" for name, part in parts.items())
+    source = f"<body id='body'><ul id='links'>{links}</ul><div id='page'>{inside}</div></body>"
+    body, page = ElementTree.fromstring(source), Page(source)
+
+    def length(*elements):
+        return sum(len("".join(element.itertext())) for element in elements)
+
+    def density(element):
+        chars, linked = length(element), length(*element.iter("a"))
+        tags, link_tags = max(len(element.findall(".//*")), 1), max(len(element.findall(".//a")), 1)
+        noise = chars / max(chars - linked, 1) * linked + length(*body.iter("a")) / length(body) * chars
+        return chars / tags * math.log(
+            (chars + 1) / max(linked, 1) * tags / link_tags, math.log(noise + math.e)
+        )
+
+    expected = {element.get("id"): density(element) for element in body.iter() if element.get("id")}
+    found = {node.attributes.get("id", "body"): page.density[node] for node in page.nodes if node.tag}
+    assert found == pytest.approx(expected)
+    assert page.densest.attributes["id"] == "story"
+    assert page.threshold == pytest.approx(min(expected[name] for name in ("story", "page", "body")))
+    assert expected["thin"] < page.threshold < expected["dense"]
+    assert page.text().endswith(f"more {prose('dense', 30)}")
