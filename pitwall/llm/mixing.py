@@ -5,7 +5,8 @@
 2. Each source's documents are laid end to end, once per epoch, and cut into blocks of equal size.
 3. Blocks are apportioned like seats by Sainte-Laguë's rule: the next one goes to the source with
    the highest quotient `target / (2 * blocks it has + 1)`. Consecutive seats make a shard, so every
-   shard has whole-number quotas, and any run of shards from the first is in proportion too.
+   shard has whole-number quotas, and any run of shards from the first is in proportion too. A source
+   bids until it has its target, and its last seat takes only the part of a block that is still missing.
 4. Each source fills its seats with blocks drawn in a seeded order, an epoch at a time.
 
 A token is a word. Only sizes are shuffled until `Mix.passages` is asked for the text.
@@ -55,7 +56,7 @@ class Recipe:
     weights: Weigher
     budget: float = 1.0
     max_epochs: int = 2
-    block_tokens: int = 128
+    block_tokens: int = 2048
     shard_blocks: int = 8192
     seed: int = 0
 
@@ -70,7 +71,7 @@ class Mix:
 
     - `sources`: source_no, source, source_size, weight, target
     - `layout`: source_no, offset (the source's tokens before the document), doc_id, text_hash, size
-    - `quotas`: shard, source_no, quota (its blocks in the shard), first_seat (those in earlier shards)
+    - `quotas`: shard, source_no, quota (its blocks in the shard), first_seat (those before), tokens
     - `spans`: shard, source_no, block, offset, epoch, first_word, n_words (a document's part of a block)
     """
 
@@ -115,26 +116,31 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> Mix:
     A null source is a source, a null id an id, and a null text has no words. Rows equal in all three
     columns count once. A source without words or positive weight gives nothing. Equal quotients go
     to the earlier source. If the sources cannot fill the budget, the mix is as large as they allow.
+    Each source gives its target to the nearest word. Texts of any length count whole and may span many
+    blocks, other columns are ignored, and no documents give an empty mix.
     """
     sized = _identified(docs).select("doc_id", "source", "text_hash", word_count("text").alias("size"))
     sized = materialize(sized.distinct())
-    sources, total_target = _set_targets(sized, recipe)
+    sources = _set_targets(sized, recipe)
 
     numbers = sources.selectExpr("source AS name", "source_no")
     numbered = sized.join(numbers, F.expr("source <=> name")).drop("source", "name")
     shuffled = numbered.withColumn("lot", _lot(recipe.seed, "doc_id", "text_hash"))
     layout, quotas = materialize_all(
         _total_before(shuffled, F.col("size"), ["doc_id", "text_hash"], "offset"),
-        _apportion(sources, round(total_target / recipe.block_tokens), recipe),
+        _apportion(sources, recipe),
     )
 
     pieces = _cut_into_blocks(layout.join(sources.select("source_no", "source_size"), "source_no"), recipe)
     seats = quotas.selectExpr(
-        "shard", "source_no", "explode(sequence(first_seat, first_seat + quota - 1)) AS seat"
+        "*", "explode(sequence(first_seat, first_seat + quota - 1)) AS seat"
+    ).selectExpr(
+        "shard", "source_no", "seat", f"tokens - (seat - first_seat) * {recipe.block_tokens} AS missing"
     )
     # Spark takes exploded rows to be as few as those they come from, and would broadcast all blocks.
     chosen = _draw_blocks(pieces, recipe).join(seats.hint("merge"), ["source_no", "seat"])
-    spans = pieces.join(chosen.hint("merge"), ["source_no", "block"])
+    spans = pieces.join(chosen.hint("merge"), ["source_no", "block"]).where("place < missing")
+    spans = spans.withColumn("n_words", F.expr("least(n_words, missing - place)"))
     columns = ["shard", "source_no", "block", "offset", "epoch", "first_word", "n_words"]
     return Mix(sources, layout, quotas, spans.select(*columns))
 
@@ -143,8 +149,7 @@ def _identified(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash"))
 
 
-def _set_targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
-    """The table of sources, and the sum of their targets."""
+def _set_targets(sized: DataFrame, recipe: Recipe) -> DataFrame:
     totals = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     named = totals.withColumn("unnamed", F.isnull("source"))
     numbered, count = number_rows(named, ["unnamed", "source"], "source_no")
@@ -164,32 +169,33 @@ def _set_targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, float]:
 
     target = F.least(F.col("most").cast("double"), F.col("weight") * (per_weight or 0.0))
     sources = sources.select("source_no", "source", "source_size", "weight", target.alias("target"))
-    return F.broadcast(sources) if count <= _MOST_SOURCES_BROADCAST else sources, budget
+    return F.broadcast(sources) if count <= _MOST_SOURCES_BROADCAST else sources
 
 
-def _apportion(sources: DataFrame, house: int, recipe: Recipe) -> DataFrame:
-    """Give `house` seats to the highest quotients; a source bids once for each block that it has."""
-    stretches = sources.where("target > 0").selectExpr(
-        "source_no",
-        "target",
-        f"(source_size * {recipe.max_epochs} - 1) DIV {recipe.block_tokens} AS last",
+def _apportion(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Give out seats by falling quotient; a source bids once for each block that its target begins."""
+    width = recipe.block_tokens
+    stretches = sources.selectExpr("source_no", "target", "CAST(round(target) AS BIGINT) AS due").where(
+        "due > 0"
     )
+    stretches = stretches.withColumn("last", F.expr(f"(due - 1) DIV {width}"))
     stretches = stretches.selectExpr("*", f"explode(sequence(0L, last, {_SEATS_PER_STRETCH}L)) AS first")
     spread = stretches.repartition(shuffle_partitions(sources.sparkSession), "source_no", "first")
-    bids = spread.selectExpr(
+    seats = F.expr(f"explode(sequence(first, least(last, first + {_SEATS_PER_STRETCH - 1})))")
+    bids = spread.withColumn("seat", seats).selectExpr(
         "source_no",
-        "target",
-        f"explode(sequence(first, least(last, first + {_SEATS_PER_STRETCH - 1}))) AS seat",
-    ).selectExpr("source_no", "seat", "-target / (2 * seat + 1) AS minus_quotient")
+        "seat",
+        "-target / (2 * seat + 1) AS minus_quotient",
+        f"least({width}, due - seat * {width}) AS tokens",
+    )
     ranked, _ = number_rows(bids, ["minus_quotient", "source_no", "seat"], "rank")
-    won = ranked.where(F.col("rank") <= house)
-    return won.groupBy(F.expr(f"(rank - 1) DIV {recipe.shard_blocks}").alias("shard"), "source_no").agg(
-        F.count("*").alias("quota"), F.min("seat").alias("first_seat")
+    return ranked.groupBy(F.expr(f"(rank - 1) DIV {recipe.shard_blocks}").alias("shard"), "source_no").agg(
+        F.count("*").alias("quota"), F.min("seat").alias("first_seat"), F.sum("tokens").alias("tokens")
     )
 
 
 def _cut_into_blocks(layout: DataFrame, recipe: Recipe) -> DataFrame:
-    """The part of each document, in each epoch, that falls into each block of its source."""
+    """The part of each document, in each epoch, that falls into each block, and its `place` there."""
     width = recipe.block_tokens
     epochs = F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1)))
     copies = layout.where("size > 0").withColumn("epoch", epochs)
@@ -197,7 +203,10 @@ def _cut_into_blocks(layout: DataFrame, recipe: Recipe) -> DataFrame:
     blocks = F.expr(f"explode(sequence(start DIV {width}, (start + size - 1) DIV {width}))")
     first, stop = f"greatest(block * {width} - start, 0)", f"least((block + 1) * {width} - start, size)"
     return placed.withColumn("block", blocks).selectExpr(
-        "*", f"{first} AS first_word", f"{stop} - {first} AS n_words", f"block * {width} >= start AS opens"
+        "*",
+        f"{first} AS first_word",
+        f"{stop} - {first} AS n_words",
+        f"greatest(start - block * {width}, 0) AS place",
     )
 
 
@@ -206,7 +215,7 @@ def _draw_blocks(pieces: DataFrame, recipe: Recipe) -> DataFrame:
     short = F.expr(f"(block + 1) * {recipe.block_tokens} > source_size * {recipe.max_epochs}")
     turn = F.when(short, recipe.max_epochs).otherwise(F.col("epoch")).cast("bigint")
     lot = F.shiftleft(turn, _LOT_BITS) + _lot(recipe.seed, "source_no", "block")
-    blocks = pieces.where("opens").select("source_no", "block", lot.alias("lot"))
+    blocks = pieces.where("place = 0").select("source_no", "block", lot.alias("lot"))
     return _total_before(blocks, F.lit(1), ["block"], "seat")
 
 

@@ -39,18 +39,18 @@ def usage(mix):
     return mix.usage().collect()
 
 
-def assert_near_targets(usage, slack):
+def assert_near_targets(usage):
     taken = Counter()
     for row in usage:
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source, row.target] += row.taken
-    assert all(abs(words - target) <= slack for (_, target), words in taken.items())
+    assert all(abs(words - target) <= 0.5 for (_, target), words in taken.items())
 
 
 def test_a_realistic_corpus(spark, sample_dir):
     usage = queries.source_mix(spark, sample_dir).cache()
     corpora.assert_agrees_with_sql(usage, sample_dir, queries.MIX_TARGETS_SQL)
-    assert_near_targets(usage.collect(), queries.TRAINING_MIX.block_tokens)
+    assert_near_targets(usage.collect())
 
 
 def test_what_small_sources_cannot_give_goes_to_the_others(mix, usage, rows, tmp_path):
@@ -58,19 +58,18 @@ def test_what_small_sources_cannot_give_goes_to_the_others(mix, usage, rows, tmp
         mix.usage(), corpora.write(tmp_path, documents=rows), queries.MIX_TARGETS_SQL
     )
     assert {row.target == 2 * row.source_size for row in usage} == {True, False}
-    assert_near_targets(usage, 2 * RECIPE.block_tokens)
+    assert_near_targets(usage)
 
 
 def test_quotas_are_those_of_seats_given_to_the_highest_quotient_one_by_one(mix):
     sources = sorted(mix.sources.collect())
     seats, quotas = Counter(), Counter()
-    for rank in range(round(sum(source.target for source in sources) / 16)):
-        able = (source for source in sources if 16 * seats[source] < 2 * source.source_size)
-        winner = max(able, key=lambda source: source.target / (2 * seats[source] + 1))
+    while short := [source for source in sources if 16 * seats[source] + 0.5 <= source.target]:
+        winner = max(short, key=lambda source: source.target / (2 * seats[source] + 1))
+        quotas[seats.total() // 40, winner.source_no] += 1
         seats[winner] += 1
-        quotas[rank // 40, winner.source_no] += 1
     expected = [(*place, quota) for place, quota in quotas.items()]
-    assert_same_rows(mix.quotas.drop("first_seat"), expected)
+    assert_same_rows(mix.quotas.drop("first_seat", "tokens"), expected)
 
     blocks = rows_of(mix.spans.groupBy("shard", "source_no", "block").sum("n_words"))
     assert Counter(block[:2] for block in blocks) == quotas
@@ -101,6 +100,14 @@ def test_unweighted_sources_and_an_unreachable_budget(spark):
     )
 
 
+def test_a_long_tail_of_small_sources_and_a_very_long_text_meet_their_targets(spark):
+    rows = [(n, prose(n, 25), None, f"source {n:03}") for n in range(200)]
+    rows.append((200, prose("long", corpora.LONG_WORDS), None, "large"))
+    usage = plan_mix(corpora.table(spark, "documents", rows), queries.TRAINING_MIX).usage().collect()
+    assert len(usage) == 201 and all(row.taken for row in usage)
+    assert_near_targets(usage)
+
+
 def test_an_empty_table(spark):
     empty = corpora.documents(spark, [])
     mix = plan_mix(empty, RECIPE)

@@ -45,13 +45,14 @@ def test_planted_cases_go_at_their_stage_and_clean_documents_stay(spark, tmp_pat
     final = {row["doc_id"]: row["text"] for row in received[-1].to_pylist()}
     assert [n for n in texts if final[n] != texts[n]] == [5] and ADDRESS not in final[5]
     assert all(passage.text in final[passage.doc_id] for passage in mix)
-    assert abs(sum(passage.n_words for passage in mix) - 1.5 * 12_001) < 2 * 128
+    assert abs(sum(passage.n_words for passage in mix) - 1.5 * 12_001) <= 1.5
 
 
 @pytest.mark.parametrize("name", ["quality", "near_dedup", "decontamination", "pii", "mixing"])
 def test_each_stage_takes_odd_rows_and_none(spark, tmp_path, configure, name):
     configure({SECRET_SETTING: "not a real key"})
-    stage, folder = dict(corpus_pipeline.STAGES)[name], corpora.write(tmp_path, benchmark=[(None, None)])
+    benchmark = [(None, None), (1, prose("item", 25)), (2, "short item")]
+    stage, folder = dict(corpus_pipeline.STAGES)[name], corpora.write(tmp_path, benchmark=benchmark)
     rows = [
         *enumerate([*corpora.ODD_TEXTS, prose("long", corpora.LONG_WORDS)]), (None, "no id", "en", "a", -1)
     ]
@@ -60,7 +61,7 @@ def test_each_stage_takes_odd_rows_and_none(spark, tmp_path, configure, name):
     result, nothing = (stage(spark, some, folder) for some in (docs, docs.limit(0)))
     assert nothing.isEmpty() and nothing.dtypes == result.dtypes
     if name == "mixing":
-        assert sum(row.n_words for row in result.collect()) == pytest.approx(1.5 * 60_310, abs=128)
+        assert sum(row.n_words for row in result.collect()) == pytest.approx(1.5 * 60_310, abs=1)
     else:
         assert result.dtypes == docs.dtypes
         assert_same_rows(result, rows_of(docs.distinct() if name == "near_dedup" else docs))
