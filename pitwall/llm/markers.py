@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.shingles import HashLists, bare_words, bounds_of, hash_words, scramble, word_heads
@@ -28,7 +28,6 @@ FOLDS = 4
 
 _STEM_BYTES = (4, 5, 6, 7)
 _MOST_FORMS = 4
-_MOST_MARKERS = 1000
 _LEAST_DOCUMENTS, _LEAST_RATIO, _LEAST_CHI_SQUARE = 3, 2, 25
 
 
@@ -79,7 +78,8 @@ class Vocabularies:
 def find_markers(sample: DataFrame, n_faults: int) -> Markers:
     """Learn from a written table of doc_id, `text`, `fold` and `faults` (true, false or null for each).
 
-    Copies of a text with the same labels count once.
+    Copies of a text with the same labels count once. Every telling term is kept, so only the size of the
+    sample bounds their number.
     """
     firsts = sample.groupBy(F.xxhash64("text"), "faults").agg(F.min("doc_id").alias("doc_id"))
     docs = sample.join(broadcast_if_few(materialize(firsts.select("doc_id"))), "doc_id", "left_semi")
@@ -95,11 +95,9 @@ def find_markers(sample: DataFrame, n_faults: int) -> Markers:
     chi_square = F.expr("try_divide(pow(bad - (bad + good) * share, 2), (bad + good) * share * (1 - share))")
     lopsided = tallies.where(f"bad_docs >= {_LEAST_DOCUMENTS} AND bad >= {_LEAST_RATIO} * good")
     telling = lopsided.where(chi_square >= _LEAST_CHI_SQUARE)
-    place = F.row_number().over(Window.partitionBy(*lesson).orderBy(chi_square.desc(), "term"))
-    best = telling.withColumn("place", place).where(F.col("place") <= _MOST_MARKERS)
 
     found = [[[] for _ in range(n_faults)] for _ in range(FOLDS + 1)]
-    for left_out, fault, term in best.select(*lesson, "term").collect():
+    for left_out, fault, term in telling.select(*lesson, "term").collect():
         found[left_out][fault].append(term)
     lists = [[np.array(terms, np.int64).view(np.uint64) for terms in by_fault] for by_fault in found]
     return Markers(overall=lists[FOLDS], without_fold=lists[:FOLDS])

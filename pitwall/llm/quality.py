@@ -74,7 +74,11 @@ class QualityClassifier:
     pseudo_labels: Mapping[str, int]
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row: doc_id, the chance of each fault as `p_<fault>`, and whether to `keep` it."""
+        """For each row: doc_id, the chance of each fault as `p_<fault>`, and whether to `keep` it.
+
+        Texts of any length are read whole, a null one is empty, and even odds keep a row. Repeated rows and
+        null ids pass through, other columns are ignored, and no rows give no rows.
+        """
         chances = {f"p_{fault}": 1 / (1 + F.exp(-odds)) for fault, odds in self._log_odds(docs).items()}
         scored = docs.select("doc_id", *(chance.alias(name) for name, chance in chances.items()))
         return scored.withColumn("keep", reduce(and_, (F.col(name) <= 0.5 for name in chances)))
@@ -104,7 +108,8 @@ def train_classifier(
 
     A null label is no label, and of conflicting ones the fault counts. A null text is empty, and null
     metadata is a value like any other. Rows that share an id train once. A fault that no labelled
-    document has rejects nothing. The same rows and seed always give the same classifier.
+    document has rejects nothing. The same rows and seed always give the same classifier. Texts of
+    any length are read whole and other columns are ignored. Without documents or labels, nothing is rejected.
     """
     conditions = [F.expr(condition) for condition in faults.values()]
     verdicts = labels.groupBy("doc_id").agg(F.array(*map(F.bool_or, conditions)).alias("faults"))

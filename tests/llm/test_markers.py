@@ -4,7 +4,7 @@ from collections import Counter
 
 import pyarrow as pa
 
-from pitwall.llm.markers import Vocabularies
+from pitwall.llm.markers import FOLDS, Vocabularies, find_markers
 from pitwall.llm.shingles import hash_words, split_at_punctuation
 from tests.llm import corpora
 
@@ -38,3 +38,12 @@ def test_repeats_of_a_marked_word_count_within_their_own_text():
 
 def test_texts_without_words_have_no_terms():
     assert vocabularies(None, " ").forms()[0].sizes.tolist() == [0, 0]
+
+
+def test_thousands_of_telling_words_are_all_learned(spark):
+    telling = [f"{n:04}rude" for n in range(3000)]
+    texts = [" ".join([corpora.prose(n, 30), *(telling[n % 3 :: 3] if n < 12 else [])]) for n in range(200)]
+    rows = [(n, text, n % FOLDS, [n < 12]) for n, text in enumerate(texts)]
+    sample = spark.createDataFrame(rows, "doc_id bigint, text string, fold int, faults array<boolean>")
+    (markers,) = find_markers(sample, n_faults=1).overall
+    assert vocabularies(" ".join(telling)).count_marked(markers).tolist() == [3000]
