@@ -1,9 +1,9 @@
 """Text templates in SPDX's matching markup, compiled into automata over words.
 
 `<<beginOptional>> ... <<endOptional>>` marks wording that may be left out, and may nest.
-`<<var;name="holder";match=".{1,8}">>` marks a replaceable region of 1 to 8 words, and
-`<<var;name="subject";match="software|the work">>` one with a choice of wordings. All other words
-must stand exactly as given; case, punctuation and spacing don't matter.
+`<<var;name="holder";match=".{1,8}">>` marks a replaceable region of 1 to 8 words; `.+` and `.*` allow any
+number. `<<var;name="subject";match="software|the work">>` marks one with a choice of wordings. Any other
+pattern is refused. All other words must stand exactly as given; case, punctuation and spacing don't matter.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ _MARKUP = re.compile(r"<<(.*?)>>", re.DOTALL)
 _WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
 _VARIABLE = re.compile(r'var;.*\bmatch="([^"]*)".*', re.DOTALL)
 _ANY_WORDS = re.compile(r"\.\{(\d+),(\d+)\}")
+_PATTERN_SYNTAX = re.compile(r"[][(){}*+?^$\\]")
 
 
 class _Fragment(NamedTuple):
@@ -86,6 +87,11 @@ class Template:
             for _ in range(most - least):
                 extra = self._chain(self._word(None), extra)._replace(optional=True)
             return self._chain(self._phrase([None] * least), extra)
+        if rule in (".+", ".*"):
+            repeated = self._word(None)
+            return self._chain(repeated, repeated)._replace(optional=rule == ".*")
+        if _PATTERN_SYNTAX.search(rule):
+            raise ValueError(f"unsupported pattern {rule!r} in a replaceable region")
         firsts, lasts, optionals = zip(*(self._phrase(_words(choice)) for choice in rule.split("|")))
         return _Fragment(sum(firsts), sum(lasts), any(optionals))
 

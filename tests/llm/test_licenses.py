@@ -69,7 +69,10 @@ TEXTS = {
 
 # Templates, each with the regular expression that accepts the same one-letter words.
 ATOMS = [
-    ("a ", "a"), ("B, ", "b"), ('<<var;match=".{1,3}">>', ".{1,3}"), ('<<var;match="a b|c|">>', "(?:ab|c|)")
+    ("a ", "a"),
+    ("B, ", "b"),
+    ('<<var;match="a b|c|">>', "(?:ab|c|)"),
+    *((f'<<var;match="{words}">>', words) for words in (".{1,3}", ".+", ".*")),
 ]
 TEMPLATES = st.recursive(
     st.sampled_from(ATOMS),
@@ -88,7 +91,15 @@ def test_an_automaton_accepts_what_its_regular_expression_does(template, letters
 
 
 @pytest.mark.parametrize(
-    "markup", ["", "a <<beginOptional>> b", "a <<endOptional>>", "a <<other>>", '<<var;match=".{1,2}">> a']
+    "markup",
+    [
+        "",
+        "a <<beginOptional>> b",
+        "a <<endOptional>>",
+        "a <<other>>",
+        '<<var;match=".{1,2}">> a',
+        'a <<var;match="licen[cs]e">>',
+    ],
 )
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
