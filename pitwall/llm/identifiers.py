@@ -5,16 +5,17 @@ Any other digits within the same radices, written back, make a valid value of th
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
-from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitwall.llm.expressions import let, matches
 
-_DIGITS = "0123456789"
+# Scripts that put no spaces between words, so that a value may follow one of their letters directly.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsThai}"
+WORD_CHARACTER = rf"[\w[\p{{L}}&&[^{_UNSPACED}]]]"
 
 
 def weave(text: Column, pattern: str, replacements: Column) -> Column:
@@ -55,15 +56,49 @@ class Identifier:
         """The value with other digits in place of its own."""
         return _with_figures(value, digits)
 
+    def reads_back(self, value: Column, pseudonym: Column, before: Column) -> Column | None:
+        """Whether a pseudonym would be read like its value, after the same text; None if it always is."""
+        return None
+
 
 class Card(Identifier):
     """A payment card number. The first digit, which names the network, stays; the check digit is redone."""
 
     name = "card"
-    pattern = r"[2-6](?:\d{12,18}|\d{3}(?:(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5}))(?!\w|\.\d)"
+    # A run of groups of four digits is matched whole, and `cut` finds the cards in it.
+    _GROUPS = r"\d{4}(?:(?: \d{4}){3}(?: \d{4}(?![-/]\d))*|(?:-\d{4}){3,})"
+    pattern = rf"(?:[2-6](?:\d{{12,18}}|\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}})|{_GROUPS})(?!\w|\.\d)"
+
+    def cut(self, found: Column) -> Column:
+        """Cut a run of over four groups into its cards, each the leftmost valid one, and the rest."""
+
+        def scan(starts: Column, at: Column) -> Column:
+            is_free = at >= F.coalesce(F.try_element_at(starts, F.lit(-1)) + 20, F.lit(0))
+            is_card = is_free & self.is_valid(F.substring(found, at, 19))
+            return F.when(is_card, F.array_append(starts, at)).otherwise(starts)
+
+        def pieces(edges: Column) -> Column:
+            firsts, stops = F.array_prepend(edges, 1), F.array_append(edges, F.length(found) + 1)
+            return F.zip_with(firsts, stops, lambda first, stop: F.substring(found, first, stop - first))
+
+        places = F.sequence(F.lit(1), F.length(found) - 18, F.lit(5))
+        starts = F.aggregate(places, F.array().cast("array<int>"), scan)
+        cuts = let(F.flatten(F.transform(starts, lambda at: F.array(at, at + 19))), pieces)
+        return F.when((F.length(found) > 19) & found.rlike(rf"\A{self._GROUPS}\z"), cuts).otherwise(
+            F.array(found)
+        )
+
+    def reads_back(self, value: Column, pseudonym: Column, before: Column) -> Column:
+        """With groups before it, no card may appear that begins among those."""
+
+        def is_card(n: Column) -> Column:
+            overlapping = F.concat(F.right(before, n), F.left(pseudonym, 19 - n))
+            return (F.length(before) >= n) & self.is_valid(overlapping)
+
+        return ~F.exists(F.lit([5, 10, 15]), is_card)
 
     def is_valid(self, value: Column) -> Column:
-        return self._luhn_remainder(_figures(value)) == 0
+        return value.rlike(r"\A[2-6].{12,18}\z") & (self._luhn_remainder(_figures(value)) == 0)
 
     def digits(self, value: Column) -> Column:
         return let(_figures(value), lambda figures: F.slice(figures, 2, F.size(figures) - 2))
@@ -85,7 +120,18 @@ class Iban(Identifier):
     """A bank account number. Its letters stay, and its two check digits are redone."""
 
     name = "iban"
-    pattern = r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: \d{1,3})?)(?!\w)"
+    # Countries whose numbers end with a whole group, by their groups after the first. Their length is all
+    # that tells the last group from a word or number that follows.
+    _WHOLE_GROUPS = {
+        3: "BE",
+        4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+        5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+        6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+        7: "LC",
+    }
+    _KNOWN = "|".join(rf"(?:{codes})\d\d(?: [A-Z0-9]{{4}}){{{n}}}" for n, codes in _WHOLE_GROUPS.items())
+    _ANY = r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z]{0,2}\d{1,3})?)"
+    pattern = rf"(?=[A-Z]{{2}}\d)(?:{_KNOWN}|{_ANY})(?!\w)"
 
     def is_valid(self, value: Column) -> Column:
         return F.substring(value, 3, 2) == self._check_digits(value)
@@ -132,7 +178,7 @@ class Phone(Identifier):
 
     name = "phone"
     pattern = (
-        r"(?:(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.)\d{4}"
+        r"(?:(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}-\d{3}-|\d{3}\.\d{3}\.|\d{3} \d{3} )\d{4}"
         r"|\+1 ?\d{3} ?\d{3}[ -]?\d{4}"
         r"|\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14})(?!\w|[.-]\d)"
     )
@@ -167,85 +213,161 @@ class IpAddress(Identifier):
         return F.array_join(digits.cast("array<string>"), ".")
 
 
+# Month names in English, German, French and Spanish.
+_ENGLISH = "January February March April May June July August September October November December"
+_GERMAN = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+_FRENCH = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+_SPANISH = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+_ENGLISH_SHORT = " ".join(name[:3] for name in _ENGLISH.split())
+
+
+class _DateLayout(NamedTuple):
+    """A pattern in which Y, M and D stand for the three fields, and the names of the months, if any."""
+
+    shape: str
+    months: str = ""
+
+    @property
+    def pattern(self) -> str:
+        month = f"(?:{self.months.replace(' ', '|')})" if self.months else r"\d\d?"
+        return self.shape.translate({ord("Y"): r"(?:19|20)\d\d", ord("M"): month, ord("D"): r"\d\d?"})
+
+    @property
+    def order(self) -> str:
+        return "".join(letter for letter in self.shape if letter in "YMD")
+
+
 class Date(Identifier):
-    """A real day from 1900 to 2099. The same day gets the same pseudonym in every layout."""
+    """A real day from 1900 to 2099. With slashes, the month comes first if it can.
+
+    The same day gets the same pseudonym in every layout that can write that pseudonym unmistakably.
+    """
 
     name = "date"
-    _YEAR = r"(?:19|20)\d\d"
-    _LAYOUTS = {
-        "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
-        "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
-        "MM/dd/yyyy": rf"\d\d/\d\d/{_YEAR}",
-        "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
-    }
-    pattern = rf"(?:{'|'.join(_LAYOUTS.values())})(?![^\WT]|[./-]\d)"
+    _LAYOUTS = (
+        *map(_DateLayout, ["Y-M-D", "Y/M/D", "(?=(?:0?[1-9]|1[0-2])/)M/D/Y", "D/M/Y", r"D\.M\.Y", "D-M-Y"]),
+        *(_DateLayout("M D,? Y", names) for names in (_ENGLISH, _ENGLISH_SHORT)),
+        *(_DateLayout("D M Y", names) for names in (_ENGLISH, _ENGLISH_SHORT, _FRENCH)),
+        _DateLayout(r"D\. M Y", _GERMAN),
+        _DateLayout("D de M de Y", _SPANISH),
+    )
+    pattern = rf"(?=[\dA-S])(?:{'|'.join(layout.pattern for layout in _LAYOUTS)})(?![^\WT]|[./-]\d)"
+    _FIELD = r"\d+|\p{L}{3,}"
     # The two centuries have 17 * 4297 days.
     _FIRST_DAY, _PERIODS, _PERIOD_DAYS = date(1900, 1, 1), 17, 4297
 
     def is_valid(self, value: Column) -> Column:
-        return self._day(value).isNotNull()
+        return self._read(value)["day"].isNotNull()
 
     def digits(self, value: Column) -> Column:
-        days = F.date_diff(self._day(value), F.lit(self._FIRST_DAY))
+        days = F.date_diff(self._read(value)["day"], F.lit(self._FIRST_DAY))
         return let(days, lambda n: F.array((n / self._PERIOD_DAYS).cast("int"), n % self._PERIOD_DAYS))
 
     def radices(self, value: Column) -> Column:
         return F.lit([self._PERIODS, self._PERIOD_DAYS])
 
     def write(self, value: Column, digits: Column) -> Column:
-        day = F.date_add(F.lit(self._FIRST_DAY), digits[0] * self._PERIOD_DAYS + digits[1]).cast("string")
-
-        def spell(layout: str) -> Column:
-            order = layout.replace("yyyy", "$1").replace("MM", "$2").replace("dd", "$3")
-            return F.regexp_replace(day, "(.+)-(.+)-(.+)", order)
-
-        return self._by_layout(value, spell)
-
-    def _day(self, value: Column) -> Column:
-        def read(layout: str) -> Column:
-            fields = [F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
-            return F.concat_ws("-", *fields)
-
-        return self._by_layout(value, read).try_cast("date")
-
-    def _by_layout(self, value: Column, result: Callable[[str], Column]) -> Column:
-        cases = [F.when(value.rlike(shape), result(layout)) for layout, shape in self._LAYOUTS.items()]
-        return F.coalesce(*cases)
+        day = F.date_add(F.lit(self._FIRST_DAY), digits[0] * self._PERIOD_DAYS + digits[1])
+
+        def fields(style: Column) -> Column:
+            def spell(letter: Column, place: Column) -> Column:
+                number = F.array(F.year(day), F.month(day), F.day(day))[F.position(letter, F.lit("YMD")) - 1]
+                figures = F.printf(F.when(style["padded"][place], "%02d").otherwise("%d"), number)
+                is_named = (letter == "M") & (style["months"] != "")
+                return F.when(is_named, F.split(style["months"], " ")[number - 1]).otherwise(figures)
+
+            return F.transform(F.split(style["order"], ""), spell)
+
+        return weave(value, self._FIELD, let(self._read(value)["style"], fields))
+
+    def reads_back(self, value: Column, pseudonym: Column, before: Column) -> Column:
+        styles = F.transform(F.array(value, pseudonym), lambda text: self._read(text)["style"])
+        return F.size(F.array_distinct(styles)) == 1
+
+    def _read(self, value: Column) -> Column:
+        """The `day`, or null if there is none, and the `style`: its layout, and which fields are `padded`."""
+        layouts = [
+            F.when(value.rlike(rf"\A{layout.pattern}\z"), f"{layout.order}{layout.months}")
+            for layout in self._LAYOUTS
+        ]
+
+        def read(layout: Column) -> Column:
+            order, months = F.left(layout, F.lit(3)), F.substr(layout, F.lit(4))
+            fields = matches(value, self._FIELD)
+            year, month, day = (F.get(fields, F.instr(order, letter) - 1) for letter in "YMD")
+            month = F.coalesce(month.try_cast("bigint"), F.array_position(F.split(months, " "), month))
+            # A field of two digits counts as padded, unless the date shows that it does without.
+            usually = (months == "") & ~value.rlike(r"\b\d\b")
+            padded = F.transform(fields, lambda field: field.startswith("0") | usually)
+            style = F.struct(order.alias("order"), months.alias("months"), padded.alias("padded"))
+            return F.struct(
+                F.concat_ws("-", year, month, day).try_cast("date").alias("day"), style.alias("style")
+            )
+
+        return let(F.coalesce(*layouts), read)
 
 
 class _Spelled(Identifier):
-    """A value whose characters each stay within their alphabet, between a `lead` and a `tail` that stay."""
+    """A value whose letters and digits each stay within their alphabet, between a `lead` and a `tail`.
+
+    Those two stay as they are, and so does any character that is in no alphabet.
+    """
 
     lead, tail = "^", "$"
-    alphabets = (_DIGITS, ascii_lowercase, ascii_uppercase)
+    # Each alphabet by its first and last character.
+    alphabets = ("09", "az", "AZ")
 
     def digits(self, value: Column) -> Column:
-        return F.transform(self._characters(value), lambda c: F.position(c, self._alphabet(c)) - 1)
+        return F.transform(self._codes(value), lambda code: code - self._alphabet(code)[0])
 
     def radices(self, value: Column) -> Column:
-        return F.transform(self._characters(value), lambda c: F.length(self._alphabet(c)))
+        return F.transform(self._codes(value), lambda code: self._alphabet(code)[1])
 
     def write(self, value: Column, digits: Column) -> Column:
-        def spell(character: Column, digit: Column) -> Column:
-            return F.substring(self._alphabet(character), digit + 1, 1)
+        def spell(code: Column, digit: Column) -> Column:
+            return F.decode(F.unhex(F.format_string("%04x", self._alphabet(code)[0] + digit)), "UTF-16BE")
 
         lead, tail = (F.regexp_extract(value, part, 0) for part in (self.lead, self.tail))
-        return F.concat_ws("", lead, F.zip_with(self._characters(value), digits, spell), tail)
+        middle = weave(self._middle(value), self._letter, F.zip_with(self._codes(value), digits, spell))
+        return F.concat(lead, middle, tail)
+
+    @property
+    def _letter(self) -> str:
+        return f"[{''.join(f'{first}-{last}' for first, last in self.alphabets)}]"
+
+    def _middle(self, value: Column) -> Column:
+        return F.regexp_replace(value, f"{self.lead}|{self.tail}", "")
 
-    def _characters(self, value: Column) -> Column:
-        return matches(F.regexp_replace(value, f"{self.lead}|{self.tail}", ""), ".")
+    def _codes(self, value: Column) -> Column:
+        return F.transform(matches(self._middle(value), self._letter), lambda character: F.ascii(character))
 
-    def _alphabet(self, character: Column) -> Column:
-        cases = [F.when(F.lit(alphabet).contains(character), alphabet) for alphabet in self.alphabets]
-        return F.coalesce(*cases, character)
+    def _alphabet(self, code: Column) -> Column:
+        """The first code point and the size of a character's alphabet."""
+        spans = [[ord(first), ord(last) - ord(first) + 1] for first, last in sorted(self.alphabets)]
+        listed = F.from_json(F.lit(str(spans)), "array<array<int>>")
+        return F.element_at(F.filter(listed, lambda span: span[0] <= code), -1)
 
 
 class Email(_Spelled):
-    """An address. Its punctuation, its letters beyond ASCII and its top-level domain stay."""
+    """An address. Its punctuation and its top-level domain stay."""
 
     name = "email"
-    pattern = r"[\p{L}\w][\p{L}\w.%+-]{0,127}+@(?:[\p{L}\d-]{1,63}\.){1,8}\p{L}{2,24}(?!\p{L})"
+    _MAILBOX = rf"{WORD_CHARACTER}[{WORD_CHARACTER}.%+-]{{0,127}}+|(?<!\p{{L}})[{_UNSPACED}]{{1,64}}+"
+    _TOP_LEVEL = r"[A-Za-z]{2,24}(?![\p{Lu}\p{Ll}])|\p{L}{2,24}(?!\p{L})"
+    pattern = rf"(?:{_MAILBOX})@(?:[\p{{L}}\d-]{{1,63}}\.){{1,8}}(?:{_TOP_LEVEL})"
     tail = r"\.\p{L}+$"
+    # Also accented Latin, Greek, Cyrillic, Hebrew, Arabic, Hiragana, Katakana, Han and Hangul.
+    alphabets = (*_Spelled.alphabets, *"ÀÖ Øö øſ ΑΡ ΣΩ άώ ЀЯ аџ את ءي ぁゖ ァヺ 一龥 가힣".split())
+
+
+class Ipv6Address(_Spelled):
+    """An IPv6 address, whole or with `::` after a first group of four digits."""
+
+    name = "ipv6"
+    _GROUP = r"\p{XDigit}{1,4}"
+    _SHORTENED = rf"\p{{XDigit}}{{4}}(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}}"
+    pattern = rf"(?=[A-Fa-f:]{{0,39}}\d)(?:{_GROUP}(?::{_GROUP}){{7}}|{_SHORTENED})(?!\w|:\w)"
+    alphabets = ("09", "af", "AF")
 
 
 class AccessKey(_Spelled):
@@ -257,14 +379,15 @@ class AccessKey(_Spelled):
 
 
 class Password(_Spelled):
-    """A value with a digit that is assigned to a name like `password` or `token`. Hex stays hex."""
+    """A value with a digit that is assigned to a name like `password` or `token`. Its punctuation stays."""
 
     name = "password"
     _NAME = r"(?i:(?:[a-z]{1,32}_){0,4}(?:api[_-]?key|passwd|password|secret|token))"
     _ASSIGNMENT = rf"""{_NAME}["']? ?[:=] ?["']?"""
-    pattern = rf"{_ASSIGNMENT}(?=[A-Za-z_/+-]*+\d)[\w/+-]{{8,}}+"
+    pattern = rf"{_ASSIGNMENT}(?=[!#-&(-/:-~]*+\d)[!#-&(-~]{{8,}}+"
     lead = f"^{_ASSIGNMENT}"
-    alphabets = (_DIGITS, ascii_lowercase[:6], ascii_lowercase[6:], ascii_uppercase[:6], ascii_uppercase[6:])
+    # Hex stays hex.
+    alphabets = ("09", "af", "gz", "AF", "GZ")
 
 
 # Where two kinds match at one place, the earlier one applies.
@@ -272,6 +395,7 @@ ALL_KINDS = (
     Email(),
     Password(),
     AccessKey(),
+    Ipv6Address(),
     Iban(),
     Card(),
     SocialSecurityNumber(),

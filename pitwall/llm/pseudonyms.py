@@ -14,31 +14,56 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.expressions import let, matches
+from pitwall.llm.expressions import let, matches, or_empty
 from pitwall.llm.feistel import permute
-from pitwall.llm.identifiers import ALL_KINDS, Identifier, weave
+from pitwall.llm.identifiers import ALL_KINDS, WORD_CHARACTER, Card, Identifier, weave
 
 # Every value of every kind contains one of these, and most lines of prose contain none.
 _TELLTALE = "[0-9@_]|A[KS]IA"
+# A pseudonym that would be misread, like 03/04 for a day-first date, is permuted again: cycle walking. At
+# least one in five is read rightly, so this many steps fail less than once in a trillion.
+_MOST_STEPS = 128
 
 
-def _pseudonym(value: Column, secret: str, kinds: Sequence[Identifier], backwards: bool) -> Column:
-    """The `kind` of a match and its `pseudonym`. One that fails validation has no kind and stays."""
+def _pseudonym(
+    value: Column, before: Column, secret: str, kinds: Sequence[Identifier], backwards: bool
+) -> Column:
+    """The `kind` of a match and its `pseudonym`. One that is invalid, or doesn't change, has no kind."""
     verdicts = [
         F.when(value.rlike(rf"\A(?:{kind.pattern})\z"), F.when(kind.is_valid(value), kind.name))
         for kind in kinds
     ]
 
     def of_kind(name: Column) -> Column:
-        def by_kind(part: Callable[[Identifier], Column]) -> Column:
-            return F.coalesce(*(F.when(name == kind.name, part(kind)) for kind in kinds))
+        def by_kind(part: Callable[[Identifier], Column | None]) -> Column:
+            parts = ((kind.name, part(kind)) for kind in kinds)
+            return F.coalesce(
+                *(F.when(name == its, own) for its, own in parts if own is not None), F.lit(None)
+            )
+
+        def state(digits: Column, text: Column, is_final: Column) -> Column:
+            return F.struct(digits.alias("digits"), text.alias("text"), is_final.alias("is_final"))
+
+        def judged(digits: Column, text: Column) -> Column:
+            misread = by_kind(lambda kind: kind.reads_back(value, text, before)).eqNullSafe(False)
+            return state(digits, text, ~misread)
+
+        def written(digits: Column) -> Column:
+            return let(by_kind(lambda kind: kind.write(value, digits)), lambda text: judged(digits, text))
+
+        def step(last: Column, _: Column) -> Column:
+            radices = by_kind(lambda kind: kind.radices(value))
+            permuted = let(radices, lambda known: permute(last["digits"], known, key, backwards))
+            return F.when(last["is_final"], last).otherwise(let(permuted, written))
+
+        def outcome(last: Column) -> Column:
+            return F.struct(
+                F.when(last["text"] != value, name).alias("kind"), last["text"].alias("pseudonym")
+            )
 
         key = F.concat(F.lit(sha256(secret.encode()).hexdigest()), name)
-        read = F.array(by_kind(lambda kind: kind.digits(value)), by_kind(lambda kind: kind.radices(value)))
-        permuted = let(read, lambda both: permute(both[0], both[1], key, backwards))
-        written = let(permuted, lambda digits: by_kind(lambda kind: kind.write(value, digits)))
-        pseudonym = F.when(name.isNull(), value).otherwise(written)
-        return F.struct(name.alias("kind"), pseudonym.alias("pseudonym"))
+        start = state(by_kind(lambda kind: kind.digits(value)).cast("array<int>"), value, name.isNull())
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_MOST_STEPS)), start, step, outcome)
 
     return let(F.coalesce(*verdicts), of_kind)
 
@@ -47,16 +72,25 @@ def _rewrite(text: Column, secret: str, kinds: Sequence[Identifier], backwards:
     """The new `text`, and the `kinds` of the values replaced in it, in order."""
     if not secret:
         raise ValueError("pseudonyms need a secret key")
-    pattern = rf"(?<![\w\p{{L}}])(?:{'|'.join(kind.pattern for kind in kinds)})"
+    pattern = rf"(?<!{WORD_CHARACTER})(?:{'|'.join(kind.pattern for kind in kinds)})"
 
     def outcome(new_text: Column, found: Column) -> Column:
         return F.struct(new_text.alias("text"), found.alias("kinds"))
 
+    def of_pieces(pieces: Column) -> Column:
+        def replace(value: Column, place: Column) -> Column:
+            return _pseudonym(value, or_empty(F.get(pieces, place - 1)), secret, kinds, backwards)
+
+        def joined(done: Column) -> Column:
+            return outcome(F.array_join(done["pseudonym"], ""), F.array_compact(done["kind"]))
+
+        return let(F.transform(pieces, replace), joined)
+
     def of_line(line: Column) -> Column:
         def replaced(values: Column) -> Column:
-            return outcome(weave(line, pattern, values["pseudonym"]), F.array_compact(values["kind"]))
+            return outcome(weave(line, pattern, values["text"]), F.flatten(values["kinds"]))
 
-        found = F.transform(matches(line, pattern), lambda value: _pseudonym(value, secret, kinds, backwards))
+        found = F.transform(matches(line, pattern), lambda match: let(Card().cut(match), of_pieces))
         untouched = outcome(line, F.array().cast("array<string>"))
         return F.when(line.rlike(_TELLTALE), let(found, replaced)).otherwise(untouched)
 

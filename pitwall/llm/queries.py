@@ -41,9 +41,11 @@ _UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The key in `SECRET_SETTING`. Without one, a public key lets a trial run go ahead, with a warning."""
+    """The key in `SECRET_SETTING`. Without one, only a local trial run goes ahead, under a public key."""
     if secret := spark.conf.get(SECRET_SETTING, None):
         return secret
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SECRET_SETTING} to a secret of your own")
     warnings.warn(f"{SECRET_SETTING} is unset, so anyone can undo these pseudonyms", stacklevel=2)
     return "trial run"
 
