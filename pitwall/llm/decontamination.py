@@ -1,76 +1,31 @@
 """Finding benchmark items inside documents: a size-partitioned MinHash search, verified exactly.
 
-MinHash measures resemblance, and a short item hardly resembles a long document that contains it.
-As in Zhu et al., "LSH Ensemble" (2016), sets are therefore partitioned by size, so that within a
-partition a containment threshold becomes a resemblance threshold. Items go into partitions by
-powers of two, and each partition is searched with windows of the document as long as its largest
-item. Each partition takes as many one-row bands as keep the chance of a miss below `miss_rate`,
-however long the document is and however the item is scattered over it. Every candidate is then
-checked word for word against the whole document.
-
-The index is broadcast and the corpus is never shuffled. A benchmark too large for one index is
-searched block by block.
+`containment` explains the search. A benchmark of bounded size is indexed in memory and broadcast, so that
+the corpus is read once and never shuffled. A larger one is searched by the join in `band_join`.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.shingles import (
-    HashLists,
-    bare_words,
-    bounds_of,
-    count_up,
-    hash_shingles,
-    hash_words,
-    scramble,
-    spelled_shingles,
-)
+from pitwall.llm.band_join import join_leaks
+from pitwall.llm.containment import LEAK_SCHEMA, Search, permute, searchable, window_minima, window_size
+from pitwall.llm.shingles import HashLists, bounds_of, count_up, hash_shingles, hash_words, spelled_shingles
 from pitwall.llm.tasks import as_columns, map_texts
 from pitwall.plans.joins import broadcast_if_few, stack
 from pitwall.sources.scratch import materialize
 
-_LEAK_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, containment double"
 # What an item's signature, id and bookkeeping add to an index, beside its text.
 _BYTES_PER_ITEM = 2048
 _SIEVE_SLOTS_PER_ITEM = 16
 
 
-@dataclass(frozen=True)
-class Search:
-    """An item has leaked into a document that holds at least `threshold` of its distinct shingles.
-
-    `index_bytes` bounds the block of items that is indexed and broadcast at a time.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    miss_rate: float = 1e-6
-    index_bytes: int = 64 * 2**20
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1 and self.shingle_words > 0):
-            raise ValueError("threshold and miss_rate must lie between 0 and 1, and shingles not be empty")
-
-    def bands(self, smallest_item: int, window: int) -> int:
-        """A band finds an item if one of the shared shingles is least in both the item and its window."""
-        chance = self.threshold * smallest_item / (smallest_item + window)
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-chance))
-
-
-def _permute(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Reorder 32-bit shingle hashes by the band's own odd multiplier."""
-    return shingles * (scramble(np.array([band], np.uint64)).astype(np.uint32) | np.uint32(1))
-
-
 class _Band:
     """The least hashes of a partition's items under one permutation, ready for lookup."""
 
@@ -89,44 +44,27 @@ class _Band:
 
 
 class _Ensemble:
-    """The index of one block of items: for each window size, the bands of the items that fit it."""
-
-    def __init__(self, items: Sequence[Row], search: Search):
-        self._search = search
-        self._ids = [item.item_id for item in items]
-        self._texts = bare_words(pa.array([item.text for item in items], pa.large_string()))
-        sets = self._sets = self._shingles(self._texts).distinct()
-        filled = np.flatnonzero(sets.sizes)
-        sizes = sets.sizes[filled]
-        windows = 2 ** np.ceil(np.log2(sizes)).astype(int)
-        needed = {int(w): search.bands(sizes[windows == w].min(), w) for w in np.unique(windows)}
-        self._partitions: dict[int, list[_Band]] = {window: [] for window in needed}
-        values = sets.values.astype(np.uint32)
-        for band in range(max(needed.values(), default=0)):
-            least = np.minimum.reduceat(_permute(values, band), sets.bounds[filled])
-            for window, bands in self._partitions.items():
-                if band < needed[window]:
-                    bands.append(_Band(least[windows == window], filled[windows == window]))
-
-    def _shingles(self, texts: Sequence[bytes]) -> HashLists:
-        return hash_shingles(hash_words(texts)[0], self._search.shingle_words)
+    """The index of the items with one width of shingles: per window size, the bands of those that fit."""
+
+    def __init__(self, items: Sequence[tuple[int | None, bytes]], width: int, search: Search):
+        self._search, self._width = search, width
+        self._ids, self._texts = zip(*items)
+        sets = self._sets = hash_shingles(hash_words(self._texts)[0], width).distinct()
+        windows, values = window_size(sets.sizes), sets.values.astype(np.uint32)
+        smallest = {int(window): sets.sizes[windows == window].min() for window in np.unique(windows)}
+        self._n_bands = {window: search.bands(size, size, window) for window, size in smallest.items()}
+        self._bands: dict[tuple[int, int], _Band] = {}
+        for band in range(max(self._n_bands.values())):
+            least = np.minimum.reduceat(permute(values, band), sets.bounds[:-1])
+            for window in (window for window, count in self._n_bands.items() if band < count):
+                self._bands[window, band] = _Band(least[windows == window], np.flatnonzero(windows == window))
 
     def _candidates(self, shingles: HashLists) -> Iterator[tuple[int, np.ndarray]]:
         """Each text that collides with any item in some window and band, with those items."""
-        values = shingles.values.astype(np.uint32)
-        owners, starts = {}, {}
-        for window in self._partitions:
-            counts = -(-shingles.sizes // window)
-            owners[window] = np.repeat(np.arange(len(shingles)), counts)
-            starts[window] = shingles.bounds[owners[window]] + window * count_up(counts)
-        met = defaultdict(list)
-        for band in range(max(map(len, self._partitions.values()), default=0)):
-            permuted = _permute(values, band)
-            for window, bands in self._partitions.items():
-                if band < len(bands):
-                    least = np.minimum.reduceat(permuted, starts[window])
-                    for row, items in bands[band].collisions(least, owners[window]):
-                        met[row].append(items)
+        short_hashes, met = HashLists(shingles.values.astype(np.uint32), shingles.bounds), defaultdict(list)
+        for window, band, least, owners in window_minima(short_hashes, self._n_bands):
+            for row, items in self._bands[window, band].collisions(least, owners):
+                met[row].append(items)
         for row, lists in met.items():
             chosen = np.zeros(len(self._ids), bool)
             for items in lists:
@@ -140,56 +78,52 @@ class _Ensemble:
         shared = HashLists(wanted, bounds_of(sizes)).count(np.isin(wanted, present))
         return items[shared / sizes >= self._search.threshold]
 
-    def leaks(self, batch: pa.RecordBatch) -> list[Sequence]:
-        texts, width, found = bare_words(batch["text"]), self._search.shingle_words, []
-        shingles = self._shingles(texts)
+    def leaks(self, texts: Sequence[bytes], words: HashLists) -> Iterator[tuple[int, int | None, float]]:
+        """Each text's place with the id and the containment of every item in it."""
+        shingles = hash_shingles(words, self._width)
         for row, candidates in self._candidates(shingles):
             likely = self._contained_by_hashes(candidates, shingles[row]).tolist()
-            present = spelled_shingles(texts[row], width) if likely else set()
+            present = spelled_shingles(texts[row], self._width) if likely else set()
             for item in likely:
-                wanted = spelled_shingles(self._texts[item], width)
+                wanted = spelled_shingles(self._texts[item], self._width)
                 if (containment := len(wanted & present) / len(wanted)) >= self._search.threshold:
-                    found.append((row, self._ids[item], containment))
-        rows, items, containments = as_columns(found, 3)
-        named = batch.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64()))
-        return [*named.columns, items, containments]
-
-
-def _item_blocks(benchmark: DataFrame, most_bytes: int) -> Iterator[list[Row]]:
-    """The distinct items in blocks of bounded size. There is always one block, if only an empty one."""
-    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).where("text IS NOT NULL")
-    block, used = [], 0
-    for item in items.distinct().withColumn("size", F.octet_length("text")).toLocalIterator():
-        if block and used + item.size + _BYTES_PER_ITEM > most_bytes:
-            yield block
-            block, used = [], 0
-        block.append(item)
-        used += item.size + _BYTES_PER_ITEM
-    yield block
-
-
-def _search_block(texts: DataFrame, ensemble: _Ensemble) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(ensemble)
-    found = materialize(map_texts(texts, "text", lambda batch: shared.value.leaks(batch), _LEAK_SCHEMA))
+                    yield row, self._ids[item], containment
+
+
+def _broadcast_leaks(docs: DataFrame, items: pa.Table, search: Search) -> DataFrame:
+    by_width = defaultdict(list)
+    for item_id, text in zip(items["item_id"].to_pylist(), searchable(items["text"].combine_chunks())):
+        if width := search.width(text):
+            by_width[width].append((item_id, text))
+    ensembles = [_Ensemble(listed, width, search) for width, listed in by_width.items()]
+    shared = docs.sparkSession.sparkContext.broadcast(ensembles)
+
+    def leaks(batch: pa.RecordBatch) -> list[Sequence]:
+        texts = searchable(batch["text"])
+        words = hash_words(texts)[0]
+        rows, *found = as_columns([leak for index in shared.value for leak in index.leaks(texts, words)], 3)
+        return [*batch.select(["doc_id", "text_hash"]).take(pa.array(rows, pa.int64())).columns, *found]
+
+    result = materialize(map_texts(docs, "text", leaks, LEAK_SCHEMA))
     shared.destroy()
-    return found
+    return result
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """One row per document and item that it contains: doc_id, text_hash, item_id and `containment`.
 
-    Case, punctuation and spacing are ignored. Null and wordless texts match nothing. An item shorter
-    than a shingle is too common to count, unless it is a document's whole text. A null id is an id,
-    and `text_hash` tells apart texts that share one. Repeated rows count once. Texts of any length
-    are searched whole, other columns are ignored, and if either table is empty, so is the result.
+    Case, punctuation and spacing are ignored, and in scripts without spaces every character is a word. An
+    item shorter than a shingle must be quoted whole. Null and wordless texts match nothing. A null id is an
+    id, and `text_hash` tells apart texts that share one. Repeated rows count once. Texts of any length are
+    searched whole, other columns are ignored, and if either table is empty, so is the result.
     """
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"),
-        F.xxhash64("text").alias("text_hash"),
-        F.make_valid_utf8("text").alias("text"),
-    )
-    blocks = _item_blocks(benchmark, search.index_bytes)
-    return stack([_search_block(texts, _Ensemble(items, search)) for items in blocks]).distinct()
+    text = F.make_valid_utf8("text").alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), text)
+    items = benchmark.select(F.col("item_id").cast("bigint"), text).where("text IS NOT NULL")
+    (index_bytes,) = items.agg(F.sum(F.octet_length("text") + _BYTES_PER_ITEM)).first()
+    if (index_bytes or 0) <= search.index_bytes:
+        return _broadcast_leaks(texts, items.toArrow(), search).distinct()
+    return join_leaks(texts, items, search).distinct()
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:

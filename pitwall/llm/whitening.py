@@ -92,7 +92,7 @@ class Whitening:
         return rows.withColumn(output, whiten(F.col(column).cast("array<double>")))
 
     def identity_error(self, rows: DataFrame, column: str = "embedding") -> float:
-        """The largest entry of the whitened rows' covariance minus the identity, in components with variance."""
+        """The largest entry of the whitened rows' covariance minus the identity, where there is variance."""
         covariance = moments(self.apply(rows, column, column), column).covariance
         if not covariance.size:
             return 0.0

@@ -7,20 +7,26 @@ import pytest
 
 from pitwall.llm import queries
 from pitwall.llm.decontamination import Search, contamination_report, drop_contaminated, find_leaks
+from pitwall.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.llm import corpora
 from tests.llm.corpora import prose, words
+from tests.work import measuring
 
 
 def compare_all(docs, items, threshold=0.8):
-    def shingles(text):
-        split = re.findall(r"[^\W_]+", (text or "").casefold())
-        return {tuple(split[at : at + 5]) for at in range(max(len(split) - 4, bool(split)))}
+    """Looks for each run of five words of an item, or for all of a shorter one, in every document's text."""
 
-    wanted = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    def split(text):
+        return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").casefold())
+
+    def phrases(words):
+        return {f" {' '.join(words[at : at + 5])} " for at in range(max(len(words) - 4, bool(words)))}
+
+    wanted = [(item_id, phrases(split(text))) for item_id, text in items if split(text)]
     shares = (
-        (doc_id, item_id, len(item & present) / len(item))
-        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in docs)
+        (doc_id, item_id, sum(phrase in spaced for phrase in item) / len(item))
+        for doc_id, spaced in ((doc_id, f" {' '.join(split(text))} ") for doc_id, text in docs)
         for item_id, item in wanted
     )
     return [leak for leak in shares if leak[2] >= threshold]
@@ -36,11 +42,11 @@ def test_a_realistic_corpus(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "search", [Search(), Search(threshold=0.5, index_bytes=40_000)], ids=["whole", "blocks"]
+    "search", [Search(), Search(threshold=0.5, index_bytes=40_000)], ids=["broadcast", "joined"]
 )
 def test_items_of_all_sizes_whole_cut_and_scattered(spark, search):
     rng = random.Random(2)
-    items = [words(size, size) for size in (1, 3, 5, 6, 8, 9, 14, 20, 21, 36, 37, 70, 300, 2000) * 2]
+    items = [words(size, size) for size in (1, 2, 3, 4, 5, 6, 8, 9, 14, 20, 21, 36, 37, 70, 300, 2000) * 2]
     texts = [*corpora.ODD_TEXTS]
     for number, item in enumerate(items):
         cut, filler = rng.randint(0, len(item)), prose(f"filler {number}", rng.choice([0, 30, 3000]))
@@ -50,7 +56,9 @@ def test_items_of_all_sizes_whole_cut_and_scattered(spark, search):
             f"{filler} {' '.join(item[: len(item) * 5 // 6])}",
         ]
     texts.append(f"{prose('long', corpora.LONG_WORDS)} {' '.join(items[2])}")
+    texts += [f"{prose(1, 900)} Who wrote Moby-Dick? Who, indeed.", "老师问道：谁写了这本关于白鲸的小说？没人知道。"]
     listed = [*enumerate(map(" ".join, items)), (None, prose(14, 14)), (90, None), (91, "?!")]
+    listed += [(92, "Who wrote Moby Dick"), (93, "谁写了这本关于白鲸的小说"), (94, "白鲸"), (95, "Dick wrote")]
     found = find_leaks(corpora.documents(spark, texts), corpora.table(spark, "benchmark", listed * 2), search)
     assert_same_rows(found.drop("text_hash"), compare_all(enumerate(texts), listed, search.threshold))
 
@@ -74,8 +82,29 @@ def test_empty_tables(spark):
     assert contamination_report(corpora.documents(spark, []), an_item).isEmpty()
 
 
-def test_a_stock_phrase_in_all_items_and_documents_is_no_leak(spark):
+@pytest.mark.parametrize("search", [Search(), Search(index_bytes=2**20)], ids=["broadcast", "joined"])
+def test_a_stock_phrase_in_all_items_and_documents_is_no_leak_and_pairs_up_nothing(spark, search):
     phrase = prose("stock phrase", 12)
     items = corpora.table(spark, "benchmark", [(n, f"{phrase} {prose(n, 10)}") for n in range(3000)])
-    docs = corpora.documents(spark, [f"{phrase} {prose(n, 10)}" for n in range(2999, 3200)])
-    assert_same_rows(find_leaks(docs, items).drop("text_hash"), [(0, 2999, 1.0)])
+    docs = corpora.documents(spark, [f"{phrase} {prose(n, 10)}" for n in range(2999, 4000)])
+    with measuring(spark) as work:
+        assert_same_rows(find_leaks(docs, items, search).drop("text_hash"), [(0, 2999, 1.0)])
+    assert work.shuffled < 3000 * 1000 / 3
+
+
+def test_a_benchmark_of_any_size_takes_two_passes_over_the_corpus(spark):
+    texts = [prose(n, 8) for n in range(300)]
+    docs = materialize(spark.range(100_000).selectExpr("id AS doc_id", "string(id) AS text"))
+    docs = docs.union(corpora.documents(spark, texts[:1]).select("doc_id", "text"))
+    with measuring(spark) as work:
+        found = find_leaks(
+            docs, corpora.table(spark, "benchmark", enumerate(texts)), Search(index_bytes=2**16)
+        )
+        assert_same_rows(found.drop("text_hash"), [(0, 0, 1.0)])
+    assert work.read < 2.5 * 100_000
+
+
+def test_items_that_are_too_short_to_tell_can_be_left_out(spark):
+    items = corpora.table(spark, "benchmark", [(1, "Yes"), (2, "yes, it is")])
+    found = find_leaks(corpora.documents(spark, ["Oh yes it is!"]), items, Search(min_words=2))
+    assert_same_rows(found.select("item_id"), [(2,)])
