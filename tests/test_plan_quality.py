@@ -37,7 +37,7 @@ def test_a_time_range_reads_only_its_months_and_four_columns(spark, odd_dir, tmp
 def test_drivetrain_share_reads_two_lap_columns_and_shuffles_only_counts(spark, odd_dir, plan_of):
     plan = plan_of(lookups.drivetrain_share(spark, odd_dir))
     assert "ReadSchema: struct<id_track:bigint,id_car:bigint>" in plan
-    assert count("Exchange", plan) == 1 and "partial_count" in plan
+    assert count("Exchange", plan) == 1 and "partial_sum" in plan
 
 
 def test_a_single_check_reads_only_its_column_and_the_inserts(spark, odd_dir, plan_of):
