@@ -6,21 +6,26 @@ before it goes into a training mix. All arithmetic is in whole numbers, so rerun
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.expressions import matches, or_empty
+from pitwall.llm.expressions import or_empty
 from pitwall.llm.level_bitmaps import GROUP, Distance, level_bitmaps, pair_sums
+from pitwall.llm.shingles import split_at_non_letters
+from pitwall.llm.tasks import map_texts
 from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.joins import stack
 from pitwall.plans.numbering import number_rows
 from pitwall.sources.scratch import materialize
 
-# A term is a run of ASCII letters and characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+_COUNTS = "lang string, source string, term string, count bigint, n_documents bigint"
+# Terms are counted in slices of text this many times the usual size, so that fewer counts are shuffled.
+_SLICE_SCALE = 8
 
 
 def absolute_difference(one: Column, other: Column) -> Column:
@@ -81,9 +86,9 @@ class TermProfiles:
 def profile_sources(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> TermProfiles:
     """Count the terms of every whole `text`, with A-Z lowered, by `lang` and `source`.
 
-    A null in any of the three counts as empty, and other columns are ignored. A repeated row counts each
-    time. A group without terms is still a group, in a language without kept terms all distances are 0,
-    and no documents give no rows.
+    A term is a run of ASCII letters and characters beyond ASCII. A null in any of the three columns counts
+    as empty, and others are ignored. A repeated row counts each time. A group without terms is still a
+    group, in a language without kept terms all distances are 0, and no documents give no rows.
     """
     named = docs.select(*(or_empty(name).alias(name) for name in (*GROUP, "text")))
     counts = materialize(_count_terms(named))
@@ -111,13 +116,27 @@ def profile_sources(docs: DataFrame, smoothing: Smoothing = Smoothing()) -> Term
 
 def _count_terms(named: DataFrame) -> DataFrame:
     """Per group and term, its `count` and `n_documents`. Both add up within tasks before the shuffle."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    listed = named.select(*GROUP, matches(lowered, TERM).alias("terms")).withColumn("n", F.size("terms"))
-    # A document's terms are followed by its distinct ones, so that one pass gives both counts.
-    uses = listed.selectExpr(*GROUP, "n", "posexplode(concat(terms, array_distinct(terms))) AS (place, term)")
-    return uses.groupBy(*GROUP, "term").agg(
-        F.expr("count_if(place < n) AS count"), F.expr("count_if(place >= n) AS n_documents")
+    partial = map_texts(named, "text", _tally, _COUNTS, _SLICE_SCALE).repartition(*GROUP, "term")
+    sums = [F.sum(name).alias(name) for name in ("count", "n_documents")]
+    return partial.groupBy(*GROUP, "term").agg(*sums).where("term != ''")
+
+
+def _tally(docs: pa.RecordBatch) -> list[pa.Array | np.ndarray]:
+    listed = pc.ascii_split_whitespace(
+        pa.array(split_at_non_letters(docs["text"]), pa.binary()).view(pa.string())
     )
+    terms = listed.flatten().dictionary_encode()
+    langs, sources = (docs[name].dictionary_encode().indices.to_numpy().astype(np.int64) for name in GROUP)
+    _, members, groups = np.unique(langs * len(docs) + sources, return_index=True, return_inverse=True)
+
+    # Each use is one number made of its term, group and document, so that a single sort gives both counts.
+    owners = pc.list_parent_indices(listed).to_numpy()
+    uses = np.sort((terms.indices.to_numpy() * np.int64(len(members)) + groups[owners]) * len(docs) + owners)
+    starts = np.flatnonzero(np.diff(uses // len(docs), prepend=-1))
+    term, group = np.divmod(uses[starts] // len(docs), len(members))
+    n_documents = np.add.reduceat(np.diff(uses, prepend=-1) != 0, starts, dtype=np.int64)
+    names = [docs[name].take(members[group]) for name in GROUP]
+    return [*names, terms.dictionary.take(term), np.diff(starts, append=len(uses)), n_documents]
 
 
 def _vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:

@@ -23,6 +23,7 @@ def _folding(separators: bytes) -> bytes:
 
 _AT_SPACE = _folding(b"\t\n\v\f\r")
 _AT_PUNCTUATION = _folding(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+_AT_NON_LETTERS = _folding(bytes(byte for byte in range(128) if not chr(byte).isalpha()))
 
 
 def split_at_space(texts: pa.Array) -> list[bytes]:
@@ -35,6 +36,11 @@ def split_at_punctuation(texts: pa.Array) -> list[bytes]:
     return [text.translate(_AT_PUNCTUATION) for text in utf8(texts)]
 
 
+def split_at_non_letters(texts: pa.Array) -> list[bytes]:
+    """Like `split_at_punctuation`, but ASCII digits end a word too."""
+    return [text.translate(_AT_NON_LETTERS) for text in utf8(texts)]
+
+
 def bare_words(texts: pa.Array) -> list[bytes]:
     """Like `split_at_punctuation`, but blind to the case and punctuation of any script."""
     lowered = pc.replace_substring(pc.utf8_lower(texts), "ß", "ss")

@@ -45,13 +45,13 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into runs of a few megabytes. A longer text is a run of its own."""
+def text_slices(texts: pa.Array, scale: int = 1) -> Iterator[slice]:
+    """Cut texts into runs of a few megabytes, times `scale`. A longer text is a run of its own."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(ends):
-        fitting = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + _SLICE_BYTES, "right"))
-        stop = min(max(fitting, start + 1), start + _SLICE_ROWS)
+        fitting = np.searchsorted(ends, (ends[start - 1] if start else 0) + scale * _SLICE_BYTES, "right")
+        stop = min(max(int(fitting), start + 1), start + scale * _SLICE_ROWS)
         yield slice(start, stop)
         start = stop
 
@@ -72,13 +72,13 @@ def map_partitions(
 
 
 def map_texts(
-    rows: DataFrame, text: str, work: Callable[[pa.RecordBatch], Sequence], schema: str
+    rows: DataFrame, text: str, work: Callable[[pa.RecordBatch], Sequence], schema: str, scale: int = 1
 ) -> DataFrame:
     """Apply `work` to batches whose column `text` is small enough to be expanded in memory."""
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for batch in batches:
-            for part in text_slices(batch[text]):
+            for part in text_slices(batch[text], scale):
                 yield work(batch[part])
 
     return map_partitions(rows, sliced, schema)
