@@ -13,6 +13,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.functions.laps import checked_status
 from pitwall.operators import (
     amendments,
     backlog,
@@ -55,7 +56,7 @@ from pitwall.sources.database import (
     laps_in_pieces,
     receipts_of,
 )
-from pitwall.sources.lap_changes import rewrite_laps
+from pitwall.sources.lap_changes import rewrite_all_laps
 from pitwall.sources.months import LAP_MONTH, LAYOUT
 from pitwall.sources.scratch import materialize, scratch_scope
 from pitwall.sources.store import Store, publish, upsert
@@ -194,7 +195,7 @@ def amend_laps(db: Database, feed: DataFrame, log: DataFrame, deletions: DataFra
         lambda: relabel_laps(db, log),
         lambda: delete_laps(db, deletions),
     ]
-    began = db.store.state.get(_AMENDING_SINCE)
+    began = Store(db.spark, db.folder).state.get(_AMENDING_SINCE)
     began = db.last_lap_commit if began is None else began
     for done, step in enumerate(steps):
         db.skip_lap_commits(began + done)
@@ -228,13 +229,12 @@ def replay_all_writes(
 
 def validate_splits(db: Database) -> DataFrame:
     """Run the sector check on all laps, as is due once after they were loaded in bulk."""
-    checked = splits.validate_splits(db["lap"])
-    failed = materialize(checked.where("invalidated"))
+    laps = db["lap"]
     return db.apply(
         Changes(
-            report=checked.select("id_lap", "residual_ms", "invalidated", "lap_info"),
-            replace={splits.SPLIT_AUDIT: splits.invalidated_laps(failed)},
-            rewritten_laps=rewrite_laps(laps_in_pieces(db), failed, ["lap_info"]),
+            report=splits.validate_splits(laps).select("id_lap", "residual_ms", "invalidated", "lap_info"),
+            replace={splits.SPLIT_AUDIT: splits.invalidated_laps(laps)},
+            rewritten_laps=rewrite_all_laps(laps, "lap_info", checked_status()),
         )
     )
 

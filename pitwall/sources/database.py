@@ -10,7 +10,7 @@ A commit that changes laps also adds their old and new rows to `lap_changes`, an
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -203,27 +203,28 @@ class Database:
         writes = {name: _appending(name, rows) for name, rows in appended.items()}
         writes |= {name: _replacing(name, rows) for name, rows in changes.replace.items()}
         before = self.store.state
-        state = {
-            _MARKS: {**before[_MARKS], **changes.high_water},
-            _SOURCE: {
-                name: at for name, at in before.get(_SOURCE, {}).items() if name not in changes.replace
-            },
-        }
+        state = {_MARKS: {**before[_MARKS], **changes.high_water}}
         if (change_rows := self._change_rows(changes)) is not None:
             state[_LAP_COMMIT] = self.last_lap_commit + 1
             altered = LAP.columns if LAP.name in changes.append else changes.rewritten_laps.columns
             writes |= self._following(_numbered(change_rows, state[_LAP_COMMIT]), set(altered))
         if changes.rewritten_laps:
             rows, pieces, *_ = changes.rewritten_laps
-            if LAP.name in changes.append:
-                rows = rows.unionByName(changes.append[LAP.name].select(*LAP.columns))
-            writes[LAP.name] = replace(_appending(LAP.name, rows), replaced_files=pieces)
-            own = {path.split(f"/{LAP.name}/")[-1] for path in self.store.paths(LAP.name)}
-            attached = [piece for piece in pieces if piece.rpartition("/")[0] not in own]
-            state[_REWRITTEN] = [*before.get(_REWRITTEN, []), *attached]
+            rows = stack([rows, changes.append[LAP.name]]) if LAP.name in changes.append else rows
+            superseding = {"replaces": True} if pieces is None else {"replaced_files": pieces}
+            writes[LAP.name] = replace(_appending(LAP.name, rows), **superseding)
+            state[_REWRITTEN] = [*before.get(_REWRITTEN, []), *self._attached_among(pieces or [])]
+        whole = {name for name, write in writes.items() if write.replaces}
+        state[_SOURCE] = {name: path for name, path in before.get(_SOURCE, {}).items() if name not in whole}
         self.store.commit(writes, state)
         return changes.report
 
+    def _attached_among(self, pieces: Sequence[str]) -> list[str]:
+        own = set(self.store.paths(LAP.name))
+        return [
+            piece for piece in pieces if f"{self.store.uri}/{LAP.name}/{piece}".rpartition("/")[0] not in own
+        ]
+
     def _change_rows(self, changes: Changes) -> DataFrame | None:
         """What the changes do to the laps; None if nothing. An insert that takes no id adds no lap."""
         if LAP.name in changes.replace:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,11 @@ def further_starts(rows: DataFrame, column: str) -> list[int]:
     if not (sizes := dict(rows.groupBy(KEY_RANGE).count().where(F.col("count") > most).collect())):
         return []
     parts = math.ceil(2 * sum(sizes.values()) / most)
-    cuts = F.percentile_approx(column, [part / parts for part in range(1, parts)], 32 * parts)
-    return rows.where(F.col(KEY_RANGE).isin(list(sizes))).agg(cuts).first()[0] or []
+    quantiles = F.percentile_approx(column, [part / parts for part in range(1, parts)], 32 * parts)
+    cuts = rows.where(F.col(KEY_RANGE).isin(list(sizes))).agg(quantiles).first()[0] or []
+    # One value can't be cut. If it fills a part, it gets a range to itself, so that its neighbours stay
+    # small.
+    return cuts + [cut + 1 for cut, following in pairwise(cuts) if cut == following < 2**63 - 1]
 
 
 def range_of(column: str, starts: Sequence[int]) -> Column:

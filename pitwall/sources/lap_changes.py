@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.plans.joins import broadcast_if_few, narrow_to_keys, stack
@@ -29,11 +29,11 @@ _IS_NEW_STATE = f"change_type IN ('{INSERT}', '{UPDATE_AFTER}')"
 class RewrittenLaps(NamedTuple):
     """Laps that take the place of all those in some stored pieces, and the change rows that this makes.
 
-    `columns` are those whose values differ: all of them, if laps may be removed.
+    Without `pieces` they replace all laps. `columns` are those whose values differ: all, if laps may go.
     """
 
     rows: DataFrame
-    pieces: Sequence[str]
+    pieces: Sequence[str] | None
     changes: DataFrame
     columns: Sequence[str]
 
@@ -67,6 +67,13 @@ def rewrite_laps(
     return RewrittenLaps(rows, list(months), stack(changes), LAP.columns if removed_if else columns)
 
 
+def rewrite_all_laps(laps: DataFrame, column: str, value: Column) -> RewrittenLaps:
+    """Set a column of every lap from its own values, for a bulk job that would touch most pieces anyway."""
+    before = laps.where(~value.eqNullSafe(F.col(column)))
+    changes = [as_changes(before, UPDATE_BEFORE), as_changes(before.withColumn(column, value), UPDATE_AFTER)]
+    return RewrittenLaps(laps.withColumn(column, value), None, stack(changes), [column])
+
+
 def as_changes(laps: DataFrame, change_type: str) -> DataFrame:
     return laps.select(F.lit(change_type).alias("change_type"), *LAP.columns)
 
