@@ -1,4 +1,4 @@
-"""Stored totals of the laps, which answer race lengths and drivetrain shares without reading many laps.
+"""Stored totals of the laps, which answer race lengths and drivetrain shares without reading any lap.
 
 A commit appends the signed totals of its change rows and reads nothing, so keeping them costs as much as
 the change. Readers add up the rows of a key, and compaction does so for good. The totals hold only ids:
@@ -7,14 +7,22 @@ renaming a track or giving a car another drivetrain leaves them valid.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.sources.months import LAP_MONTH, with_month
 from pitwall.sources.store import Write
 
-DAY_TOTALS, MINUTE_TOTALS, CAR_COUNTS = "lap_day_totals", "lap_minute_totals", "lap_car_counts"
-LAP_TOTALS = (DAY_TOTALS, MINUTE_TOTALS, CAR_COUNTS)
+# `n_laps` and `total_ms` per driver, track and `day`, and per `minute`. They are sorted by driver.
+DAY_TOTALS, MINUTE_TOTALS = "lap_day_totals", "lap_minute_totals"
+# A range can end within a minute. Most minutes have all their laps at one `instant`, which their total names.
+# The others, like those of a guest account, are broken down by `instant` here.
+INSTANT_TOTALS = "lap_instant_totals"
+# `n_laps` per car and track.
+CAR_COUNTS = "lap_car_counts"
+LAP_TOTALS = (DAY_TOTALS, MINUTE_TOTALS, INSTANT_TOTALS, CAR_COUNTS)
+
+_PLACE = ["id_driver", "id_track"]
 
 
 def day_sql(instant: str) -> str:
@@ -28,22 +36,24 @@ def minute_sql(instant: str) -> str:
 
 
 def totals_of(laps: DataFrame) -> dict[str, Write]:
-    """What some laps add to the totals, if each counts `n_laps` times.
-
-    Per driver and track there are `n_laps` and `total_ms` by `day` and by `minute`, and per car and
-    track there is `n_laps`.
-    """
+    """What some laps add to each of the `LAP_TOTALS`, if each counts `n_laps` times."""
     sums = [F.expr("sum(n_laps) AS n_laps"), F.expr("sum(n_laps * laptime_ms) AS total_ms")]
+    units = {"day": day_sql("date_time"), "minute": minute_sql("date_time"), "instant": "date_time"}
+    timed = with_month(laps).withColumns({unit: F.expr(number) for unit, number in units.items()})
+
+    def by(unit: str, rows: DataFrame = timed, *extras: Column) -> DataFrame:
+        return rows.groupBy(LAP_MONTH, *_PLACE, unit).agg(*extras, *sums)
 
-    def by_time(unit: str, number: str) -> Write:
-        key = ["id_driver", "id_track", unit]
-        totals = with_month(laps).withColumn(unit, F.expr(number)).groupBy(LAP_MONTH, *key).agg(*sums)
+    def stored(totals: DataFrame, unit: str) -> Write:
         changed = totals.where("n_laps != 0 OR total_ms != 0")
-        return Write(changed, partition_by=LAP_MONTH, sort_by=key, sums=["n_laps", "total_ms"])
+        return Write(changed, partition_by=LAP_MONTH, sort_by=[*_PLACE, unit], sums=["n_laps", "total_ms"])
 
+    minutes = by("minute", timed, F.expr("if(min(instant) = max(instant), min(instant), NULL) AS instant"))
+    crowded = timed.join(minutes.where("instant IS NULL"), [LAP_MONTH, *_PLACE, "minute"], "left_semi")
     per_car = laps.groupBy("id_car", "id_track").agg(sums[0]).where("n_laps != 0")
     return {
-        DAY_TOTALS: by_time("day", day_sql("date_time")),
-        MINUTE_TOTALS: by_time("minute", minute_sql("date_time")),
+        DAY_TOTALS: stored(by("day"), "day"),
+        MINUTE_TOTALS: stored(minutes, "minute"),
+        INSTANT_TOTALS: stored(by("instant", crowded), "instant"),
         CAR_COUNTS: Write(per_car, sums=["n_laps"]),
     }

@@ -22,9 +22,17 @@ from pitwall.operators import car_search
 from pitwall.operators.fleet import drivetrain_totals
 from pitwall.plans.joins import stack
 from pitwall.schema import DRIVETRAINS, TABLES
+from pitwall.session import side_by_side
 from pitwall.sources.database import Database, keeps_lap_totals, lap_totals, laps_by_month, name_collation
 from pitwall.sources.lap_changes import LAP_CHANGES
-from pitwall.sources.lap_totals import CAR_COUNTS, DAY_TOTALS, MINUTE_TOTALS, day_sql, minute_sql
+from pitwall.sources.lap_totals import (
+    CAR_COUNTS,
+    DAY_TOTALS,
+    INSTANT_TOTALS,
+    MINUTE_TOTALS,
+    day_sql,
+    minute_sql,
+)
 from pitwall.sources.months import LAP_MONTH, months_of
 from pitwall.sources.store import commit_listeners
 from pitwall.sources.tables import Tables
@@ -39,12 +47,12 @@ _TIME_GAP = f"""{_DEFINE} time_gap(time1 TIMESTAMP_NTZ, time2 TIMESTAMP_NTZ) RET
     COMMENT 'The first instant minus the second, as a clock reading'
     RETURN clock_reading({millis_between_sql("time1", "time2")})"""
 
-# Days are joined on `any_month`, and minutes and laps on `end_month`, with this in the other column. So
-# Spark skips the folders of minutes and laps in every month in which no call's range begins or ends.
+# Days are joined on `any_month`, and minutes and instants on `end_month`, with this in the other column. So
+# Spark can skip the folders of those two in every month in which no call's range begins or ends.
 _NO_MONTH = "DATE '0001-01-02'"
 
-# A range is whole days of each of its months, then whole minutes of its first and last day, then the laps of
-# its first and last minute. So a call never meets the other laps of its driver, however many they are.
+# A range is whole days of each of its months, then minutes of its first and last day, then instants of its
+# first and last minute. So a call meets few totals, however many laps its driver has.
 _RACE_TOTAL = f"""{_DEFINE} race_total_ms(
         id_driver BIGINT, start_time TIMESTAMP_NTZ, end_time TIMESTAMP_NTZ, track_name STRING)
     RETURNS BIGINT
@@ -56,8 +64,9 @@ _RACE_TOTAL = f"""{_DEFINE} race_total_ms(
                   'minute', if(month = first_month, first_day, NULL), first_minute, last_minute,
                   'minute', if(month = last_month AND last_day != first_day, last_day, NULL),
                       first_minute, last_minute,
-                  'lap', if(month = first_month, first_minute, NULL), NULL, NULL,
-                  'lap', if(month = last_month AND last_minute != first_minute, last_minute, NULL), NULL, NULL
+                  'instant', if(month = first_month, first_minute, NULL), NULL, NULL,
+                  'instant', if(month = last_month AND last_minute != first_minute, last_minute, NULL),
+                      NULL, NULL
                   ) AS (unit, filed_under, after, before)
               FROM (SELECT *, explode(filter({{months}}, m -> m BETWEEN first_month AND last_month)) AS month
                     FROM (SELECT race_total_ms.id_driver AS driver, rtrim(race_total_ms.track_name) AS name,
@@ -74,7 +83,7 @@ _RACE_TOTAL = f"""{_DEFINE} race_total_ms(
             AND totals.any_month = if(parts.unit = 'day', parts.month, {_NO_MONTH})
             AND totals.end_month = if(parts.unit = 'day', {_NO_MONTH}, parts.month)
             AND totals.unit = parts.unit AND totals.filed_under = parts.filed_under
-        WHERE parts.month <= parts.last_month AND if(parts.unit = 'lap',
+        WHERE parts.month <= parts.last_month AND if(totals.instant IS NOT NULL,
             totals.instant BETWEEN parts.first_at AND parts.last_at,
             totals.number > parts.after AND totals.number < parts.before))"""
 
@@ -124,9 +133,8 @@ class Lookups:
         self._race_total: str | None = None
         self._busy, self._closed = threading.RLock(), threading.Event()
         self._offer_views()
-        for definition in (_CLOCK_READING, _TIME_GAP, _RACE_LENGTH, _SHARE_OR_ZERO, _DRIVETRAIN_SHARE):
-            spark.sql(definition)
-        _define_car_search(spark)
+        side_by_side(spark, spark.sql, [_CLOCK_READING, _SHARE_OR_ZERO, _FILTER_CARS, _COUNT_CARS])
+        side_by_side(spark, spark.sql, [_TIME_GAP, _RACE_LENGTH, _DRIVETRAIN_SHARE])
 
     def sql(self, statement: str, **frames: DataFrame) -> DataFrame:
         """Like `spark.sql`, with all views at the latest commit, whichever application made it."""
@@ -166,7 +174,7 @@ class Lookups:
         counts = drivetrain_totals(totals[CAR_COUNTS], views["car"], ["id_track"])
         views |= _car_views(views) | {
             "track_names": views["track"].selectExpr("id_track", "rtrim(track_name) AS known_as"),
-            "lap_time_totals": _lap_time_totals(totals, laps_by_month(stored)),
+            "lap_time_totals": _lap_time_totals(totals),
             "drivetrain_counts": counts.where("n_all > 0"),
         }
         if isinstance(stored, Database):
@@ -208,7 +216,7 @@ def register_car_search(spark: SparkSession, stored: Tables) -> None:
     """Offer just `filter_cars` and `count_cars`, on the cars and engines as they are now."""
     for name, rows in _car_views(stored).items():
         rows.createOrReplaceTempView(name)
-    _define_car_search(spark)
+    side_by_side(spark, spark.sql, [_FILTER_CARS, _COUNT_CARS])
 
 
 def answer_calls(calls: DataFrame) -> DataFrame:
@@ -248,21 +256,17 @@ def _follow_commit(uri: str) -> None:
             lookups.refresh()
 
 
-def _lap_time_totals(totals: Tables, laps: DataFrame) -> DataFrame:
-    """Lap times per day, per minute and per lap, each filed under the number of the next coarser unit."""
-    place = ["id_driver", "id_track"]
+def _lap_time_totals(totals: Tables) -> DataFrame:
+    """Lap times per day, minute and instant, each filed under the number of the next coarser unit."""
     anywhere = [f"{LAP_MONTH} AS any_month", f"{_NO_MONTH} AS end_month"]
     at_ends = [f"{_NO_MONTH} AS any_month", f"{LAP_MONTH} AS end_month"]
-    days = ["'day' AS unit", f"{day_sql(LAP_MONTH)} AS filed_under", "day AS number"]
-    minutes = ["'minute' AS unit", "floor(minute / 1440) AS filed_under", "minute AS number"]
-    instants = ["'lap' AS unit", f"{minute_sql('date_time')} AS filed_under", "date_time AS instant"]
-    return stack(
-        [
-            totals[DAY_TOTALS].selectExpr(*place, *anywhere, *days, "n_laps", "total_ms"),
-            totals[MINUTE_TOTALS].selectExpr(*place, *at_ends, *minutes, "n_laps", "total_ms"),
-            laps.selectExpr(*place, *at_ends, *instants, "1L AS n_laps", "laptime_ms AS total_ms"),
-        ]
-    )
+    its_day = "floor(minute / 1440)"
+    units = {
+        DAY_TOTALS: [*anywhere, "'day' AS unit", f"{day_sql(LAP_MONTH)} AS filed_under", "day AS number"],
+        MINUTE_TOTALS: [*at_ends, "'minute' AS unit", f"{its_day} AS filed_under", "minute AS number"],
+        INSTANT_TOTALS: [*at_ends, "'instant' AS unit", f"{minute_sql('instant')} AS filed_under"],
+    }
+    return stack(totals[name].selectExpr("*", *columns) for name, columns in units.items())
 
 
 def _car_views(stored: Tables) -> dict[str, DataFrame]:
@@ -270,8 +274,3 @@ def _car_views(stored: Tables) -> dict[str, DataFrame]:
     lane = F.pmod(F.hash("curb_weight", "bhp"), F.lit(_LANES)).alias("lane")
     counts = cars.groupBy(*car_search.SPECIFICATION, "curb_weight", "bhp").count().select("*", lane)
     return {"car_specifications": cars, "car_counts": counts}
-
-
-def _define_car_search(spark: SparkSession) -> None:
-    spark.sql(_FILTER_CARS)
-    spark.sql(_COUNT_CARS)

@@ -68,10 +68,10 @@ def test_joins_need_no_broadcast_and_no_nested_loop(spark, odd_dir, plan_of, con
     assert not re.search("Broadcast|Cartesian|Python", plan_of(query(spark, odd_dir)))
 
 
-def test_a_literal_race_length_scans_the_laps_once_and_by_month(spark, odd_dir, tmp_path, plan_of):
+def test_a_literal_race_length_scans_only_totals_and_by_month(spark, odd_dir, tmp_path, plan_of):
     sql.register(spark, Database.create(spark, odd_dir, tmp_path))
     plan = plan_of(spark.sql("SELECT race_length(1, '2024-03-10 01:00', '2024-03-10 03:00', 'Ring 1')"))
-    assert len(re.findall(r"ReadSchema: .*laptime_ms", plan)) == 1
+    assert not re.search(r"ReadSchema: .*laptime_ms", plan) and "EqualTo(id_driver,1)" in plan
     assert re.search(r"PartitionFilters: .*dynamicpruningexpression\(lap_month", plan)
     assert spark.table("lap_time_totals").where("unit = 'day'").select("filed_under").distinct().count() > 1
 

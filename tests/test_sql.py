@@ -13,7 +13,6 @@ from tests import worlds
 from tests.compare import assert_matches_sql
 from tests.one_by_one import OneByOne, in_order, parse_lap
 from tests.stops import Stopped, stopping
-from tests.test_work_follows_change import history
 from tests.work import measuring
 
 CALLS = """SELECT race_total_ms(2, '2024-03-01', '2024-04-30 23:59:59', 'North'),
@@ -67,8 +66,8 @@ def test_commits_of_other_applications_are_seen_on_request_or_by_polling(spark,
     assert spark.sql(CALLS).first() == (None, "25.00", 1, 7)
 
 
-def test_calls_on_columns_read_laps_and_minutes_only_in_the_months_of_their_ends(spark, club_dir, tmp_path):
-    db, laps = Database.create(spark, club_dir, tmp_path), history(spark, 52_000, 1200)
+def test_calls_on_columns_read_no_laps_and_only_the_minutes_of_their_end_months(spark, club_dir, tmp_path):
+    db, laps = Database.create(spark, club_dir, tmp_path), worlds.history(spark, 52_000, 1200)
     db.apply(Changes(laps, append={"lap": laps}, high_water={"lap": 10**6}))
     sql.register(spark, db)
     start, end = "2020-01-10 01:20:30", "2021-12-10 07:00:00"
@@ -76,7 +75,7 @@ def test_calls_on_columns_read_laps_and_minutes_only_in_the_months_of_their_ends
         totals = spark.sql(
             f"SELECT race_total_ms(id_driver, '{start}', '{end}', 'North') FROM driver"
         ).collect()
-    # Two of the 24 months, once as laps and once as minutes, and four drivers' days.
-    assert work.read < 2 * 2 * 31 * 72 + 4 * 730 + 200 and work.shuffled < 100
+    # The minutes of two of the 24 months, and four drivers' days.
+    assert work.read < 2 * 31 * 72 + 4 * 730 + 200 and work.shuffled < 100
     expected = laps.where(F.col("date_time").between(start, end)).agg(F.sum("laptime_ms")).first()[0]
     assert sum(total for (total,) in totals) == expected

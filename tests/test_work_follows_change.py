@@ -21,25 +21,7 @@ from tests import worlds
 from tests.compare import assert_same_rows
 from tests.one_by_one import OneByOne
 from tests.work import measuring
-from tests.worlds import at, log
-
-NEW_YEAR = datetime(2020, 1, 1)
-
-
-def history(spark, n_laps, seconds_apart, n_drivers=4):
-    """Laps of some drivers in turn, ever faster, from the start of 2020 on."""
-    return spark.range(0, n_laps, 1, 4).selectExpr(
-        "id + 100 AS id_lap",
-        f"id % {n_drivers} + 1 AS id_driver",
-        "1L AS id_track",
-        "1L AS id_car",
-        f"TIMESTAMP_NTZ '{NEW_YEAR}' + id * INTERVAL {seconds_apart} SECONDS AS date_time",
-        "10000000 - id AS laptime_ms",
-        *(f"bigint(NULL) AS split{n}_ms" for n in (1, 2, 3)),
-        *(f"smallint(NULL) AS {aid}_setting" for aid in ("abs", "traction_control")),
-        "true AS esp",
-        "string(NULL) AS lap_info",
-    )
+from tests.worlds import NEW_YEAR, at, history, log
 
 
 @pytest.fixture

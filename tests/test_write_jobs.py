@@ -239,3 +239,11 @@ def test_update_catalog_rows(trial, configure):
     assert jobs.update_catalog_rows(trial.db, trial.logs["catalog_edit"]).isEmpty()
     trial.assert_receipts("catalog_edit", receipts)
     trial.expected.assert_stored_in(trial.db, *CATALOG_NAMES)
+
+
+def test_a_replay_full_of_removals_of_stored_and_new_rows(spark, tmp_path):
+    world = worlds.churning_club(seed=3)
+    churn = Trial(spark, worlds.write(world, tmp_path))
+    logs = [churn.logs[name] for name in ("lap_feed", "lap_ruling", "catalog_change")]
+    assert_same_rows(jobs.replay_all_writes(churn.db, *logs), churn.expected.replay(churn.world))
+    churn.expected.assert_stored_in(churn.db, *TABLES)

@@ -20,6 +20,8 @@ from pitwall.schema import LOGS, TABLES, declared_schema
 
 World = dict[str, list[dict]]
 
+NEW_YEAR = datetime(2020, 1, 1)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -105,6 +107,46 @@ def club_day() -> World:
     }
 
 
+def history(spark: SparkSession, n_laps: int, seconds_apart: int, n_drivers: int = 4) -> DataFrame:
+    """Laps of some drivers in turn, ever faster, from the start of 2020 on."""
+    return spark.range(0, n_laps, 1, 4).selectExpr(
+        "id + 100 AS id_lap",
+        f"id % {n_drivers} + 1 AS id_driver",
+        "1L AS id_track",
+        "1L AS id_car",
+        f"TIMESTAMP_NTZ '{NEW_YEAR}' + id * INTERVAL {seconds_apart} SECONDS AS date_time",
+        "10000000 - id AS laptime_ms",
+        *(f"bigint(NULL) AS split{n}_ms" for n in (1, 2, 3)),
+        *(f"smallint(NULL) AS {aid}_setting" for aid in ("abs", "traction_control")),
+        "true AS esp",
+        "string(NULL) AS lap_info",
+    )
+
+
+def churning_club(seed: int, n_requests: int = 60, reach: int = 2) -> World:
+    """`club_day` with valid requests that fight over a few names, and ids up to `reach` beyond the last."""
+    rng, world = random.Random(seed), club_day()
+    world["lap"] = world["lap"][:2]
+    ids = {table.id: len(world[name]) + reach for name, table in TABLES.items()}
+    kinds = [("register", "driver"), ("update", "driver"), ("delete", "driver"), ("update", "car_engine")] * 2
+    kinds += [(verb, name) for verb in ("insert", "delete") for name in TABLES if name != "lap"]
+    world["catalog_change"], world["lap_feed"] = [], []
+    for seq in range(n_requests):
+        values = {column: value for name in TABLES for column, value in rng.choice(world[name]).items()}
+        values |= {column: rng.randint(1, last) for column, last in ids.items()}
+        names = [key for key in values if key.endswith(("_name", "_url"))]
+        values |= {key: f"{values[key]} II" for key in names if rng.random() < 0.4}
+        values |= dict(seq=seq, batch_id=seq, received_at=at(12) + timedelta(seconds=seq))
+        if rng.random() < 0.1:
+            world["lap_feed"].append(values | dict(date_time=str(values["received_at"]), laptime="00:01:30"))
+        else:
+            assigned = rng.sample(["id_team", "id_nationality", "bhp"], 2)
+            world["catalog_change"].append(
+                values | dict(zip(("verb", "entity"), rng.choice(kinds)), assigned=assigned)
+            )
+    return world
+
+
 def odd_world(seed: int) -> World:
     """Random rows drawn from so few values that ties, repeats and boundary cases abound."""
     maker = _OddWorld(random.Random(seed))
