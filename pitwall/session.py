@@ -42,6 +42,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A write job compiles more than the default 100 classes, and a stream needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes a plan for its listeners after every adaptive step, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
