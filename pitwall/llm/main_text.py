@@ -144,13 +144,17 @@ class Page:
         core = articles[-1] if articles else self.densest
         headline = self._headline_before(core)
         above_headline, chosen = set(_up_from(headline)), {core}
+        if articles and headline and core.parent is not self.body:
+            # A declared article lacks at most a bare headline right before it.
+            before = core.parent.children[: core.parent.children.index(core)][-1:]
+            chosen.update(node for node in before if node in above_headline and node.chars == headline.chars)
         # Other parts are sought next to the core, and as far out as it takes to reach its headline.
-        is_whole = bool(articles) and not headline
+        is_whole = bool(articles)
         for inner, outer in pairwise(_up_from(core)):
             if is_main(inner.tag, inner.attributes):
                 break
             if not is_whole:
-                chosen.update(self._other_parts(inner, outer, above_headline, after=not articles))
+                chosen.update(self._other_parts(inner, outer, above_headline))
                 is_whole = outer in above_headline if headline else len(outer.children) > 1
             least_score = _RIVAL_SHARE * self._score(inner)
             twins = (node for node in outer.children if node is not inner and _kind(node) == _kind(inner))
@@ -173,24 +177,29 @@ class Page:
         shared = next(node for node in _up_from(found) if node in self._path)
         return found if found.tag < own.tag and (shared is not self.body or found.parent is shared) else None
 
-    def _other_parts(
-        self, inner: Node, outer: Node, above_headline: set[Node], after: bool
-    ) -> Iterator[Node]:
-        """Siblings from the article's headline on. Under one headline they need less than the threshold."""
-        siblings, place = outer.children, outer.children.index(inner)
+    def _other_parts(self, inner: Node, outer: Node, above_headline: set[Node]) -> Iterator[Node]:
+        """Siblings from the article's headline on. Prose that shares a container needs no threshold."""
+        siblings = [node for node in outer.children if node is not inner and self._may_join(node)]
+        is_contained = outer is not self.body
         if above_headline:
-            first = next((at for at, node in enumerate(siblings) if node in above_headline), 0)
+            siblings = self._from_first(siblings, outer, above_headline)
         elif self._opening_heading(inner) and inner.tag != "section":
-            first, after = place, after and outer is not self.body
-        else:
-            first = 0
-        for node in siblings[first : None if after else place]:
-            is_headed = bool(above_headline) and (outer is not self.body or node in self._prosaic)
-            if node is not inner and self._may_join(node):
-                if is_headed or node in above_headline or self._is_dense(node):
-                    yield node
-                elif node.tag == inner.tag == "section" and _kind(node) == _kind(inner):
-                    yield node
+            siblings = self._from_first(siblings, outer, {inner})
+            # In the open, a headed part goes on only if it is a mere lead to a longer one.
+            if not is_contained and all(node.chars <= inner.chars for node in siblings):
+                return
+        for node in siblings:
+            is_tied = is_contained + bool(above_headline) + (node in self._prosaic) >= 2
+            is_chapter = node.tag == "section" and _kind(node) == _kind(inner)
+            if is_tied or is_chapter or node in above_headline or self._is_dense(node):
+                yield node
+
+    @staticmethod
+    def _from_first(siblings: list[Node], parent: Node, marked: set[Node]) -> list[Node]:
+        """Those of some children that don't come before the first marked one, if there is any."""
+        first = next((at for at, node in enumerate(parent.children) if node in marked), 0)
+        earlier = set(parent.children[:first])
+        return [node for node in siblings if node not in earlier]
 
     def _may_join(self, node: Node) -> bool:
         """Whether a part outside the article's own element could belong to it."""
@@ -208,7 +217,7 @@ class Page:
             return True
         if node.tag in _LIST_TAGS and self._is_menu(node, before):
             return False
-        is_suspect = self._label[node] is Label.HINT and not self._is_chapter(node)
+        is_suspect = self._label[node] is Label.HINT and not (self._has_prose(node) or self._is_chapter(node))
         if not is_suspect and node.tag not in _CONTENT_TAGS:
             is_suspect = self._is_link_block(node) and not any(child.tag for child in node.children)
         return not is_suspect or self._is_dense(node)
@@ -228,6 +237,10 @@ class Page:
             node.outward_links or is_introduced
         )
 
+    def _has_prose(self, node: Node) -> bool:
+        has_paragraph = any(child.tag == "p" for child in node.children)
+        return node in self._prosaic or (has_paragraph and not self._is_link_block(node))
+
     def _is_chapter(self, node: Node) -> bool:
         return (node.tag == "section" or bool(self._opening_heading(node))) and not self._is_link_block(node)
 

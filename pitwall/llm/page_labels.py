@@ -68,10 +68,11 @@ def label_of(tag: str, attributes: Mapping[str, str], in_article: bool) -> Label
         return Label.NONE
     if attributes.get("role") in _FURNITURE_ROLES:
         return Label.FURNITURE
-    # The id of a heading repeats its wording, as the target of a link.
-    anchor = "" if tag in HEADINGS else attributes.get("id", "")
-    names = f"{attributes.get('class', '')} {anchor}".split()
-    return max((_label_of_name(name, in_article) for name in names), default=Label.NONE)
+    labels = [_label_of_name(name, in_article) for name in attributes.get("class", "").split()]
+    # The id of a heading, or of a chapter, often repeats its wording, as the target of a link.
+    anchor = Label.NONE if tag in HEADINGS else _label_of_name(attributes.get("id", ""), in_article)
+    is_chapter = anchor is Label.FRAME and tag == "section" and in_article
+    return max([*labels, Label.HINT if is_chapter else anchor])
 
 
 @lru_cache(maxsize=4096)
@@ -83,7 +84,5 @@ def _label_of_name(name: str, in_article: bool) -> Label:
     if not clear and not words & _DOUBTFUL_WORDS:
         return Label.NONE
     if words <= clear | _DOUBTFUL_WORDS | _NEUTRAL_WORDS:
-        if words & _INTRUDER_WORDS:
-            return Label.FURNITURE
-        return Label.FRAME if clear or not in_article else Label.HINT
-    return Label.FRAME if clear and not in_article else Label.HINT
+        return Label.FURNITURE if words & _INTRUDER_WORDS else Label.FRAME
+    return Label.FRAME if clear else Label.HINT

@@ -66,6 +66,12 @@ LAYOUTS = {
     "the body in a nested article": f"<article><h1>{TITLE}</h1><article>{BODY}</article></article>",
     "lead, body and end": f"{LINKS}<div><h1>{TITLE}</h1>{THIRDS}</div><div>{NOTICE}</div>",
     "lead, body and end in the open": f"<nav>{LINKS}</nav><h1>{TITLE}</h1>{THIRDS}<div>(c) 2024</div>",
+    "the headline in the lead": f"""{LINKS}<div><h1>{TITLE}</h1>{HALVES[0]}</div>
+        <div class=text>{HALVES[1]}</div><div>(c) 2024</div>""",
+    "such ids on plain blocks": f"<article><h1>{TITLE}</h1>{CHAPTERS.replace('section', 'div')}</article>",
+    "a teaser before the article": f"<div><h2>Offer</h2><p>{NOTICE}</div><article><p>{TITLE}{BODY}</article>",
+    "named boxes inside": f"""<article>{STORY}<div class="ad-leaderboard">{NOTICE}</div>
+        <div class=notice>{NOTICE}</div><div class=related><h3>More</h3>{LINKS}</div></article>""",
     "an inline advert": f"""<article><h1>{TITLE}</h1>{HALVES[0]}</p><span class="advert">{NOTICE}</span>
         {HALVES[1]}</article>""",
     "share buttons": f"""<article>{STORY}<div class="share-on-networks">Pass it on</div>
