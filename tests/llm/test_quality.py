@@ -3,10 +3,14 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.llm.logistic import calibrated_mean, fit_logistic
 from pitwall.llm.quality import Training, train_classifier
+from pitwall.llm.quality_features import METADATA_SLOTS, content_features, metadata_features
 from pitwall.llm.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm import corpora
@@ -137,3 +141,43 @@ def test_without_a_faulty_example_nothing_is_rejected(spark, labelled):
 def test_an_empty_table(spark):
     empty = corpora.documents(spark, [])
     assert train_classifier(empty, corpora.table(spark, "labels", [(1, 0, 0)])).score(empty).isEmpty()
+
+
+def test_exchanges_and_scores_equal_a_plain_loop_over_all_documents(spark):
+    junk = [n % 3 == 0 for n in range(300)]
+    texts = [("# " if bad and n % 5 else " ").join(words(n, 20 + n % 50)) for n, bad in enumerate(junk)]
+    rows = [(n, text, "en", "spam" if junk[n] and n % 7 else "web", 0) for n, text in enumerate(texts)]
+    docs, training = corpora.table(spark, "documents", rows), Training(picks=9, confidence=0.7)
+    labels = corpora.table(spark, "labels", [(n, int(not junk[n])) for n in range(90)])
+    classifier = train_classifier(docs, labels, JUNK_ONLY, training)
+
+    draws = F.expr("xxhash64(0, doc_id, text)"), F.expr("pmod(xxhash64(0, text), 4)")
+    lots, folds, slots = map(
+        np.array, zip(*docs.sort("doc_id").select(*draws, metadata_features()).collect())
+    )
+    views = [content_features(pa.array(texts), classifier.markers), np.eye(METADATA_SLOTS)[slots].max(axis=1)]
+    known, targets, taught = np.arange(90), np.array(junk[:90], float), [{}, {}]
+    prior, least = np.log(31 / 61), np.log(0.7 / 0.3)
+
+    def log_odds(view):
+        models, given = [], taught[1 - view]
+        for own in (known[folds[known] != fold] for fold in range(4)):
+            weights = [1] * len(own) + [min(1, training.trust * len(own) / max(len(given), 1))] * len(given)
+            outcomes = np.append(targets[own], list(given.values()))
+            models.append(
+                fit_logistic(views[view][[*own, *given]], outcomes, np.array(weights), [0.01, 3][view])
+            )
+        return calibrated_mean(models, views[view][known], targets, folds[known]).of(views[view])
+
+    for _ in range(training.exchanges):
+        unused = set(range(90, 300)).difference(*taught)
+        for view, odds in enumerate([log_odds(0), log_odds(1)]):
+            sure = [n for n in unused if odds[n] >= least or odds[n] - prior <= -least]
+            surest = {
+                (odds[n] > 0, lots[n] % 9): n for n in sorted(sure, key=lambda n: (abs(odds[n]), -lots[n]))
+            }
+            taught[view] |= {n: is_junk for (is_junk, _), n in surest.items()}
+    assert list(classifier.pseudo_labels.values()) == [len(given) for given in taught] and all(taught)
+    chances = 1 / (1 + np.exp(prior - log_odds(0) - log_odds(1)))
+    scores = [row.p_low_quality for row in sorted(classifier.score(docs).collect())]
+    assert scores == pytest.approx(chances, abs=1e-3)
