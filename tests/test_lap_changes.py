@@ -6,9 +6,19 @@ import pytest
 
 from pitwall import desk, jobs
 from pitwall.operators.leaderboards import best_laps
+from pitwall.plans.joins import stack
 from pitwall.schema import COMBINATION, LAP, LAP_KEY
-from pitwall.sources.database import Database, lap_totals
+from pitwall.sources.database import Database
 from pitwall.sources.lap_keys import LAP_KEYS
+from pitwall.sources.lap_totals import (
+    CAR_COUNTS,
+    DAY_TOTALS,
+    INSTANT_TOTALS,
+    LAP_TOTALS,
+    MINUTE_TOTALS,
+    day_sql,
+    minute_sql,
+)
 from pitwall.sources.store import Store
 from pitwall.sources.tables import SourceFolder
 from pitwall.streaming import live, retractions
@@ -44,9 +54,19 @@ def changes_one_by_one(world):
     return rows, model
 
 
-def added_up(rows, *sums):
-    totals = rows.groupBy(*sorted(rows.drop(*sums).columns)).sum(*(s for s in sums if s in rows.columns))
-    return rows_of(totals.where("`sum(n_laps)` != 0"))
+def assert_totals_match_the_laps(db):
+    """A minute's laps may be spread over several commits, so it is the sums that must agree."""
+
+    def added_up(rows, *key):
+        sums = rows.groupBy("id_track", *key).sum(*(n for n in ("n_laps", "total_ms") if n in rows.columns))
+        return [row for row in rows_of(sums) if any(row[len(key) + 1 :])]
+
+    units = f"{day_sql('date_time')} AS day", f"{minute_sql('date_time')} AS minute", "date_time AS instant"
+    laps = db["lap"].selectExpr("*", "1 AS n_laps", "laptime_ms AS total_ms", *units)
+    instants = stack([db[INSTANT_TOTALS], db[MINUTE_TOTALS].where("instant IS NOT NULL")])
+    for unit, kept in {"day": db[DAY_TOTALS], "minute": db[MINUTE_TOTALS], "instant": instants}.items():
+        assert_same_rows(added_up(kept, "id_driver", unit), added_up(laps, "id_driver", unit))
+    assert_same_rows(added_up(db[CAR_COUNTS], "id_car"), added_up(laps.drop("total_ms"), "id_car"))
 
 
 def test_a_stopped_and_repeated_run_records_each_change_once(spark, odd_world, odd_dir, tmp_path):
@@ -64,11 +84,10 @@ def test_a_stopped_and_repeated_run_records_each_change_once(spark, odd_world, o
     assert_same_rows(db.lap_changes(after=3), [row for row in expected if row[0] == 4])
     model.assert_stored_in(db, "lap")
 
-    worked_out = lap_totals({"lap": db["lap"]})
-    for name, kept in lap_totals(db).items():
-        assert_same_rows(*(added_up(rows, "n_laps", "total_ms") for rows in (kept, worked_out[name])))
-    db.store.compact([LAP_KEYS, *worked_out])
-    assert all(db.store[name].count() == rows.count() for name, rows in worked_out.items())
+    assert_totals_match_the_laps(db)
+    db.store.compact([LAP_KEYS, *LAP_TOTALS])
+    assert_totals_match_the_laps(db)
+    assert db[CAR_COUNTS].count() == db["lap"].select("id_car", "id_track").distinct().count()
     assert_same_rows(db[LAP_KEYS].select(*LAP_KEY, LAP.id), rows_of(db["lap"].select(*LAP_KEY, LAP.id)))
 
 
