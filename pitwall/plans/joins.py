@@ -38,8 +38,14 @@ def narrow_to_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> D
 
 def sift_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`narrow_to_keys` for a table of any size. The rows of a key all pass or are all dropped."""
+    return split_by_keys(rows, wanted, keys)[0]
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in `wanted`, and those whose keys surely aren't. Neither is shuffled."""
     sieve = _Sieve(_keys_like(wanted, rows, keys), F.xxhash64(*keys))
-    return sieve.test(rows, F.xxhash64(*keys), "_passes").where("_passes").drop("_passes")
+    tested = sieve.test(rows, F.xxhash64(*keys), "_passes")
+    return tested.where("_passes").drop("_passes"), tested.where("NOT _passes").drop("_passes")
 
 
 def split_near_ranges(

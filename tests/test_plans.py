@@ -13,7 +13,7 @@ from pitwall.plans import first_come, handover, ordered
 from pitwall.plans.first_come import losers
 from pitwall.plans.graphs import connected_components, find_roots
 from pitwall.plans.handover import refused_requests
-from pitwall.plans.joins import narrow_to_keys, pair_up
+from pitwall.plans.joins import narrow_to_keys, pair_up, split_by_keys
 from pitwall.plans.layers import layers_beneath, least_within, top_layers
 from pitwall.plans.numbering import number_rows
 from pitwall.session import BROADCAST_KEYS, SERIAL_CLAIMS, SLICE_ROWS, SMALL_BYTES
@@ -112,6 +112,14 @@ def test_a_sieve_of_bounded_size_keeps_narrowing_beyond_it(spark, configure, as_
     assert passed >= set(range(500)) and len(passed) < 1000
 
 
+def test_splitting_by_keys_puts_each_row_on_one_side(spark, configure):
+    configure({BROADCAST_KEYS.key: 20})
+    sides = split_by_keys(spark.range(3000), spark.range(200), ["id"])
+    maybe, surely_not = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(maybe + surely_not) == list(range(3000))
+    assert min(surely_not) >= 200 and len(maybe) < 600
+
+
 def test_pairs_of_a_group_larger_than_a_tile(spark):
     rows = spark.range(603).selectExpr("id DIV 600 AS key", "id")
     expected = [(a // 600, a, b) for a, b in combinations(range(603), 2) if a // 600 == b // 600]
