@@ -4,7 +4,10 @@ Only the groups are wanted, so a pair needs no comparison once links connect it.
 members of each bucket, its pivots, are compared with the members in other groups and then leave.
 A bucket closes when it holds one group, or nothing that could still be similar. The first pass has
 one pivot, which settles a family of near copies in time linear in its size, and later passes have
-ever more. Every pair is thus compared, connected or ruled out by its sizes: none is skipped.
+ever more. Every pair is thus compared, connected, or ruled out by its sizes or `signatures`.
+
+Many pivots meet a bucket in tiles, to which each signature travels once. Only the pairs that pass
+there become rows, so a family that is alike but not similar moves neither pairs nor sets.
 """
 
 from __future__ import annotations
@@ -12,22 +15,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.signatures import Screen, list_signatures
 from pitwall.plans.graphs import connected_components
 from pitwall.plans.joins import broadcast_if_few
+from pitwall.plans.sizes import spread_out
 from pitwall.sources.scratch import Passes, materialize
 
 _PIVOT_GROWTH = 32
 _MEMBERS_PER_SHARE = 512
 _LOTS = 2**40
+_TILE = ["bucket", "everyone", "share"]
 
 
-def link_buckets(members: DataFrame, sets: DataFrame, percent: int, known: DataFrame) -> DataFrame:
+def link_buckets(members: DataFrame, sets: DataFrame, screen: Screen, known: DataFrame) -> DataFrame:
     """The `component` (lowest id) of every doc_id from which links lead to a lower one.
 
     `members` has bucket, doc_id, `size` and `room`: two documents may only be similar if they meet
-    in a bucket where both have room for all shingles that they share. `sets` has the `shingles` of
-    each doc_id, and `known` further links between `a` and `b`.
+    in a bucket where both have room for all shingles that they share. `sets` has the `shingles`, size
+    and signatures of each doc_id, and `known` further links between `a` and `b`.
     """
+    percent, signatures = screen.percent, materialize(list_signatures(sets))
+    sets = sets.select("doc_id", "shingles")
     # Of two similar sets the smaller shares at least this much, so only such members need be pivots.
     members = members.withColumn("leads", F.expr(f"{100 + percent}L * room >= {2 * percent} * size"))
     components = _components(known)
@@ -37,7 +45,8 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int, known: DataF
             members = _still_open(members, components, percent, pivots)
             if members.isEmpty():
                 return materialize(components)
-            links = _confirm(materialize(_pivot_pairs(members, percent)), sets, percent)
+            find_pairs = _screen_in_tiles if pivots else _screen_listed_pairs
+            links = _confirm(materialize(find_pairs(members, signatures, screen)), sets, percent)
             components = _components(links.union(components))
         members = members.where("NOT pivot").select("bucket", "doc_id", "size", "room", "leads")
         pivots = _PIVOT_GROWTH * max(pivots, 1)
@@ -81,8 +90,24 @@ def _still_open(members: DataFrame, components: DataFrame, percent: int, pivots:
     )
 
 
-def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pair pivots of the largest group with the outsiders, and other pivots with everyone.
+def _screen_listed_pairs(members: DataFrame, signatures: DataFrame, screen: Screen) -> DataFrame:
+    """With one pivot a bucket has fewer pairs than members, so the pairs fetch their signatures."""
+    pairs = _distinct_pairs(_meet(*_deal(members), _TILE, screen.percent))
+    signed = pairs.join(signatures.alias("p"), F.expr("a = p.doc_id"))
+    signed = signed.join(signatures.alias("m"), F.expr("b = m.doc_id AND p.is_parity = m.is_parity"))
+    return _distinct_pairs(signed.where(screen.passes("p", "m")))
+
+
+def _screen_in_tiles(members: DataFrame, signatures: DataFrame, screen: Screen) -> DataFrame:
+    """With many pivots the members bring their signatures, and the join itself discards pairs."""
+    tile = [*_TILE, "is_parity"]
+    signed = members.join(broadcast_if_few(signatures), ["doc_id", "size"])
+    pivots, audiences = (spread_out(side, *tile) for side in _deal(signed))
+    return _distinct_pairs(_meet(pivots, audiences, tile, screen.percent).where(screen.passes("p", "m")))
+
+
+def _deal(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pivots and their audiences: the outsiders for those of the largest group, everyone for the others.
 
     Both audiences are dealt into shares of bounded size, and a pivot goes to each share of its own.
     """
@@ -90,11 +115,18 @@ def _pivot_pairs(members: DataFrame, percent: int) -> DataFrame:
     audiences = members.selectExpr("*", "explode(if(outside, array(true, false), array(true))) AS everyone")
     audiences = audiences.selectExpr("*", f"pmod(xxhash64(doc_id), {shares}) AS share")
     pivots = members.where("pivot").selectExpr("*", "outside AS everyone")
-    pivots = pivots.selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS share")
-    met = pivots.alias("p").join(audiences.alias("m"), ["bucket", "everyone", "share"])
+    return pivots.selectExpr("*", f"explode(sequence(0L, {shares} - 1)) AS share"), audiences
+
+
+def _meet(pivots: DataFrame, audiences: DataFrame, tile: list[str], percent: int) -> DataFrame:
+    """Each pivot `p` with the members `m` of its tile that are in other groups and have room enough."""
+    met = pivots.alias("p").join(audiences.alias("m"), tile)
     possible = f"{100 + percent}L * least(p.room, m.room) >= {percent} * (p.size + m.size)"
-    pairs = met.where(possible).where("p.component != m.component AND NOT (m.pivot AND m.doc_id < p.doc_id)")
-    return pairs.selectExpr("p.doc_id AS a", "m.doc_id AS b").distinct()
+    return met.where(possible).where("p.component != m.component AND NOT (m.pivot AND m.doc_id < p.doc_id)")
+
+
+def _distinct_pairs(met: DataFrame) -> DataFrame:
+    return met.selectExpr("p.doc_id AS a", "m.doc_id AS b").distinct()
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

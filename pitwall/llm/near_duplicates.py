@@ -6,7 +6,8 @@
 3. A passage common to many documents, or a large family of near copies, crowds some buckets. Their
    members are filed again under their rarest shingles. That loses no similar pair, and it
    separates documents that share nothing but the passage.
-4. `linking` compares the members of each bucket on their full sets until nothing more can be joined.
+4. `linking` compares the members of each bucket until nothing more can be joined: first by short
+   `signatures`, which tell apart the pages of one template, and then on their full sets.
 
 Only documents that share a bucket have their shingles shuffled. Shingles are 64-bit hashes.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.linking import link_buckets
 from pitwall.llm.shingles import HashLists, hash_shingles, hash_words, split_at_space
+from pitwall.llm.signatures import SIGNATURE_SCHEMA, Screen
 from pitwall.llm.similarity_sketch import MOST_BINS, band_keys, sketch_sets
 from pitwall.llm.tasks import map_texts
 from pitwall.plans.joins import broadcast_if_few
@@ -34,7 +36,8 @@ class Likeness:
     """Documents are linked if they share at least `percent` of the distinct shingles that either has.
 
     A pair right at that limit shares no bucket with a chance of `miss_rate`, and a closer pair with
-    far less. Buckets with more than `crowd` members count as crowded.
+    far less. The same bound holds for the signatures of long texts ruling such a pair out. Buckets with
+    more than `crowd` members count as crowded.
     """
 
     shingle_words: int = 5
@@ -58,6 +61,10 @@ class Likeness:
                 return bands
         raise ValueError(f"a likeness of {self.percent}% needs fewer band_bins")
 
+    @property
+    def screen(self) -> Screen:
+        return Screen(self.percent, self.miss_rate, self.seed)
+
     def shingle_sets(self, texts: pa.Array) -> HashLists:
         return hash_shingles(hash_words(split_at_space(texts))[0], self.shingle_words).distinct()
 
@@ -82,7 +89,7 @@ def group_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> D
     roomy = members.where("NOT crowded").selectExpr("bucket", "doc_id", "size", "size AS room")
     refiled = _file_by_rare_shingles(sets.where("crowded"), likeness.percent)
     known = copies.selectExpr("doc_id AS a", "original AS b")
-    components = link_buckets(roomy.unionByName(refiled), sets.drop("crowded"), likeness.percent, known)
+    components = link_buckets(roomy.unionByName(refiled), sets, likeness.screen, known)
 
     named = sketched.where("doc_id IS NOT NULL").join(components, "doc_id", "left")
     return named.unionByName(sketched.where("doc_id IS NULL"), allowMissingColumns=True).selectExpr(
@@ -122,9 +129,11 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _spell_out(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def spell_out(batch: pa.RecordBatch) -> list[Sequence]:
-        return [batch["doc_id"], batch["crowded"], likeness.shingle_sets(batch["text"]).to_arrow()]
+        sets = likeness.shingle_sets(batch["text"])
+        return [batch["doc_id"], batch["crowded"], sets.sizes, sets.to_arrow(), *likeness.screen.sign(sets)]
 
-    return map_texts(texts, "text", spell_out, "doc_id bigint, crowded boolean, shingles array<bigint>")
+    schema = f"doc_id bigint, crowded boolean, size bigint, shingles array<bigint>, {SIGNATURE_SCHEMA}"
+    return map_texts(texts, "text", spell_out, schema)
 
 
 def _find_copies(sketched: DataFrame) -> DataFrame:
@@ -147,10 +156,21 @@ def _file_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     With shingles in the order of their rarity, two documents can share only the first one that both
     have and those after it: its `room`. A document is filed under each shingle with room enough.
+    Shingles that the same documents hold, like those of one passage, stand together in that order and
+    make one bucket. Should other shingles get the same bucket by chance, it only has more members.
     """
-    sized = sets.withColumns({"version": F.xxhash64("shingles"), "size": F.size("shingles").cast("bigint")})
-    listed = sized.selectExpr("doc_id", "version", "size", "explode(shingles) AS bucket")
-    shared = materialize(listed.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1"))
-    room = F.dense_rank().over(Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "bucket"))
-    ranked = listed.join(broadcast_if_few(shared), "bucket").withColumn("room", room)
-    return ranked.where(f"100L * room >= {percent} * size").select("bucket", "doc_id", "size", "room")
+    versions = sets.withColumn("version", F.xxhash64("shingles"))
+    listed = versions.selectExpr("doc_id", "version", "size", "explode(shingles) AS shingle")
+    held = listed.groupBy("shingle").agg(
+        F.expr("count(*) AS holders"), F.expr("try_sum(shiftright(xxhash64(doc_id, version), 24)) AS company")
+    )
+    shared = materialize(held.where("holders > 1"))
+    filed = listed.join(broadcast_if_few(shared), "shingle")
+    by_rarity = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "company", "shingle")
+    ranked = filed.withColumn("room", F.dense_rank().over(by_rarity))
+    return (
+        ranked.where(f"100L * room >= {percent} * size")
+        .groupBy("doc_id", "version", "size", F.xxhash64("holders", "company").alias("bucket"))
+        .agg(F.max("room").alias("room"))
+        .select("bucket", "doc_id", "size", "room")
+    )

@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from pitwall.llm import linking, queries
@@ -56,14 +57,50 @@ def test_crowds_chains_limits_and_odd_texts(spark, as_if_huge):
     assert_same_rows(found, compare_all(dict(enumerate(texts)), 5))
 
 
-def test_a_large_family_and_a_common_passage_need_few_comparisons(spark, monkeypatch):
-    compared, confirm = [], linking._confirm
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs each pass compares on their full sets."""
+    counts, confirm = [], linking._confirm
 
     def counting(pairs, *arguments):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return confirm(pairs, *arguments)
 
     monkeypatch.setattr(linking, "_confirm", counting)
+    return counts
+
+
+def compare_all_fillings(fillings, size, width):
+    """`compare_all` for pages of one template, where each slot that differs changes `width` shingles."""
+    lowest = np.arange(len(fillings))
+    for filling in fillings:
+        unshared = width * (fillings != filling).sum(axis=1)
+        linked = lowest[100 * (size - unshared) >= 80 * (size + unshared)]
+        lowest[np.isin(lowest, linked)] = linked.min()
+    return [(doc_id, size, first, doc_id == first) for doc_id, first in enumerate(lowest.tolist())]
+
+
+@pytest.mark.parametrize(("pages", "length", "slots"), [(10_000, 200, 12), (600, 2000, 120)])
+def test_pages_of_one_template_need_few_comparisons_and_lose_no_link(
+    spark, compared, record_property, pages, length, slots
+):
+    rng = np.random.default_rng(7)
+    fillings = rng.integers(12, size=(pages, slots), dtype=np.int8)
+    fillings[:100, : slots // 2] = fillings[100:200, : slots // 2]
+    page, texts = [f"word{place}" for place in range(length)], []
+    for filling in fillings:
+        page[8 : 16 * slots : 16] = [f"value{value}" for value in filling]
+        texts.append(" ".join(page))
+
+    expected = compare_all_fillings(fillings, length - 3, 4)
+    assert sum(not kept for *_, kept in expected) > 20
+    found = group_near_duplicates(corpora.documents(spark, texts), Likeness(shingle_words=4))
+    assert_same_rows(found, expected)
+    record_property("full_comparisons", sum(compared))
+    assert sum(compared) < 10 * pages
+
+
+def test_a_large_family_and_a_common_passage_need_few_comparisons(spark, compared):
     rng, base = random.Random(1), words("base", 200)
     family = [edited(base, 1, rng) for _ in range(2000)]
     sharing = [f"{prose('passage', 150)} {prose(n, 40)}" for n in range(2000)]
