@@ -3,7 +3,8 @@
 Splitters cut the key space into ranges, and each run into blocks that lie within one range. Spark
 moves whole blocks, never single lines. Each range is then merged by a tree of losers that holds one
 block per run. Blocks arrive in the order in which the merge will ask for them, which is that of the
-last lines of the blocks before them (Knuth's forecasting, TAOCP 5.4.6).
+last lines of the blocks before them (Knuth's forecasting, TAOCP 5.4.6). Ranges have a bounded number
+of lines, which also bounds what a tree holds, however many runs there are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, batched, chain, groupby
+from math import ceil
 from operator import itemgetter
 
 import pyarrow as pa
@@ -27,6 +29,7 @@ RUN_SCHEMA = "after string, lines array<string>, until string"
 
 _BLOCK_LINES = 256
 _BLOCKS_PER_BATCH = 32
+_RANGE_LINES = 500_000
 _SAMPLES_PER_RANGE = 32
 
 
@@ -64,12 +67,13 @@ def sorted_run(lines: Iterable[str], block_lines: int = _BLOCK_LINES) -> list[Se
     return as_columns(list(zip(after, blocks, until)), 3)
 
 
-def merge_runs(runs: DataFrame) -> DataFrame:
+def merge_runs(runs: DataFrame, range_lines: int = _RANGE_LINES) -> DataFrame:
     """Every `line` of the written runs with its `position`, from 0, in the order of code points.
 
     No line may occur twice. Ranges are cut between lines, so lines with a common start spread out too.
+    Each has at most about `range_lines`.
     """
-    splitters = _choose_splitters(runs)
+    splitters = _choose_splitters(runs, range_lines)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         pieces = (piece for block in _blocks(batches) for piece in _cut_block(block, splitters))
@@ -85,13 +89,13 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     return merged.select((start + F.col("place")).alias("position"), "line")
 
 
-def _choose_splitters(runs: DataFrame) -> list[str]:
-    """At most one line per shuffle partition, from a sample of a fixed size per partition."""
-    (total,) = runs.agg(F.sum(F.size("lines"))).first()
-    ranges = min(shuffle_partitions(runs.sparkSession), (total or 0) // _BLOCK_LINES)
+def _choose_splitters(runs: DataFrame, range_lines: int) -> list[str]:
+    """Cut a range per shuffle partition, or more if those are too long, by a fixed sample per range."""
+    total = runs.agg(F.sum(F.size("lines"))).first()[0] or 0
+    ranges = max(min(shuffle_partitions(runs.sparkSession), total // _BLOCK_LINES), ceil(total / range_lines))
     if ranges < 2:
         return []
-    stride = total // (ranges * _SAMPLES_PER_RANGE)
+    stride = max(total // (ranges * _SAMPLES_PER_RANGE), 1)
     lines = runs.select(F.explode("lines").alias("line"))
     ordered = sorted(line for (line,) in lines.where(f"pmod(xxhash64(line), {stride}) = 0").collect())
     return sorted({ordered[part * len(ordered) // ranges] for part in range(1, ranges) if ordered})

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.expressions import or_empty
 from pitwall.llm.tasks import as_columns, map_partitions, text_slices
 from pitwall.llm.warc_format import DamagedArchive, Record, compress_record, read_records
+from pitwall.plans.joins import split_by_keys, stack
+from pitwall.plans.sizes import fits_broadcast
 from pitwall.session import shuffle_partitions
 from pitwall.sources.files import Folder
 from pitwall.sources.scratch import materialize
@@ -70,9 +72,7 @@ def write_archive(
         or_empty("html").cast("binary").alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
 
-    revisits = materialize(_find_revisits(captures, least_revisit_bytes))
-    named = captures.where("page_id IS NOT NULL").join(revisits, ["page_id", "digest"], "left")
-    planned = named.unionByName(captures.where("page_id IS NULL"), allowMissingColumns=True)
+    planned = _with_responses(captures, materialize(_find_revisits(captures, least_revisit_bytes)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         rows = (row for b in batches for part in text_slices(b["payload"]) for row in b[part].to_pylist())
@@ -156,6 +156,15 @@ def _find_revisits(captures: DataFrame, least_bytes: int) -> DataFrame:
     return others.select("page_id", "digest", "response").distinct()
 
 
+def _with_responses(captures: DataFrame, revisits: DataFrame) -> DataFrame:
+    """Give each revisit its `response`. Pages that are surely no revisit stay out of any shuffle."""
+    keys = ["page_id", "digest"]
+    if fits_broadcast(revisits):
+        return captures.join(F.broadcast(revisits), keys, "left")
+    doubtful, sure = split_by_keys(captures.where("page_id IS NOT NULL"), revisits, ["page_id"])
+    return stack([doubtful.join(revisits, keys, "left"), sure, captures.where("page_id IS NULL")])
+
+
 def _identity(capture: dict, digest: str) -> tuple[str, str, str]:
     """A capture's record id, target URI and date. The id follows from the rest, so reruns agree."""
     url = _UNSAFE_IN_URL.sub(lambda found: quote(found[0]), capture["url"] or _NO_URL)

@@ -19,6 +19,7 @@ from pitwall.llm.warc import read_manifest, read_pages, write_archive
 from pitwall.llm.warc_format import DamagedArchive, compress_record, read_records
 from tests.compare import assert_same_rows
 from tests.llm import corpora
+from tests.work import measuring
 
 NOON = datetime(2024, 3, 5, 12)
 TRAP = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 40
@@ -41,6 +42,15 @@ def test_runs_of_many_blocks_merge_across_ranges(spark):
     assert_same_rows(merge_runs(spark.createDataFrame(blocks, RUN_SCHEMA)), enumerate(sorted(lines)))
 
 
+def test_a_task_merges_a_bounded_number_of_runs(spark):
+    lines = [f"line {n}" for n in range(4000)]
+    runs = spark.createDataFrame([block for line in lines for block in zip(*sorted_run([line]))], RUN_SCHEMA)
+    with measuring(spark) as work:
+        merged = merge_runs(runs, range_lines=100)
+    assert work.busiest_task <= 200
+    assert_same_rows(merged, enumerate(sorted(lines)))
+
+
 @pytest.mark.parametrize(
     ("url", "key"),
     [
@@ -65,6 +75,19 @@ def test_only_large_repeats_are_revisits(spark, tmp_path):
     corpora.assert_agrees_with_sql(queries.archived_pages(spark, folder), folder, queries.REVISITS_SQL)
 
 
+def test_sure_responses_are_not_shuffled_when_revisits_outgrow_a_broadcast(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = [(n, "x", html) for n, html in enumerate([*PAYLOADS * 3, *map(str, range(3000))])]
+    rows += [rows[2], (None, "x", TRAP), (2, "x", "another page with a revisit's id")]
+    with measuring(spark) as work:
+        manifest = write_archive(corpora.table(spark, "pages", rows), tmp_path, NOON)
+    assert work.shuffled < 100
+    revisits = index_captures(manifest).where("record_type = 'revisit'").select("page_id", "refers_to")
+    assert_same_rows(revisits, [(n, n % 6 + 12) for n in (2, 2, 4, 5, 8, 10, 11)])
+    read = read_pages(manifest).select("page_id", "html")
+    assert_same_rows(read, [(n, html or "") for n, _, html in rows])
+
+
 def test_odd_pages_come_back_from_the_files_in_the_manifest(spark, tmp_path):
     rows = [(n, f"http://example.org/é{n}", html) for n, html in enumerate(PAYLOADS * 2)]
     rows += [rows[4], rows[-1], (None, "x", TRAP), (None, "x", TRAP), (-1, "a\r\nWARC-Type: b", TRAP)]
