@@ -67,11 +67,15 @@ class _Pair(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """Rejects a document that more likely than not has one of the faults."""
+    """Rejects a document that more likely than not has one of the faults.
+
+    `described` is the scratch table with both views of each document that it was trained on.
+    """
 
     markers: Sequence[np.ndarray]
     pairs: Mapping[str, _Pair]
     pseudo_labels: Mapping[str, int]
+    described: DataFrame
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: doc_id, the chance of each fault as `p_<fault>`, and whether to `keep` it.
@@ -79,9 +83,12 @@ class QualityClassifier:
         Texts of any length are read whole, a null one is empty, and even odds keep a row. Repeated rows and
         null ids pass through, other columns are ignored, and no rows give no rows.
         """
-        chances = {f"p_{fault}": 1 / (1 + F.exp(-odds)) for fault, odds in self._log_odds(docs).items()}
-        scored = docs.select("doc_id", *(chance.alias(name) for name, chance in chances.items()))
-        return scored.withColumn("keep", reduce(and_, (F.col(name) <= 0.5 for name in chances)))
+        return _scores(docs, self._log_odds(docs))
+
+    def score_training_corpus(self) -> DataFrame:
+        """The `score` of all documents that it was trained on, without reading their texts again."""
+        by_content = [pair.log_odds("content", F.col("content")) for pair in self.pairs.values()]
+        return _scores(self.described, self._add_views(by_content, F.col("metadata")))
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, unchanged, that are to be kept. Nothing is shuffled."""
@@ -94,10 +101,13 @@ class QualityClassifier:
             features = content_features(texts, markers)
             return np.column_stack([model.of(features) for model in models])
 
-        by_content, metadata = _per_text(docs, judge), metadata_features()
+        judged = _per_text(docs, judge)
+        return self._add_views([judged[place] for place in range(len(models))], metadata_features())
+
+    def _add_views(self, by_content: Sequence[Column], metadata: Column) -> dict[str, Column]:
         return {
-            fault: by_content[place] + pair.log_odds("metadata", metadata) - pair.prior
-            for place, (fault, pair) in enumerate(self.pairs.items())
+            fault: odds + pair.log_odds("metadata", metadata) - pair.prior
+            for odds, (fault, pair) in zip(by_content, self.pairs.items())
         }
 
 
@@ -126,9 +136,9 @@ def train_classifier(
     )
     labelled = sorted(stack(folds).collect())
     lot = F.xxhash64(F.lit(training.seed), "doc_id", "text").alias("lot")
-    described = describe(docs, markers, "doc_id", lot)
+    described = materialize(describe(docs, markers, "doc_id", lot))
     labelled_ids = broadcast_if_few(labels.select("doc_id"))
-    pool = materialize(described.where("doc_id IS NOT NULL")).join(labelled_ids, "doc_id", "left_anti")
+    pool = described.where("doc_id IS NOT NULL").join(labelled_ids, "doc_id", "left_anti")
 
     width = content_features(pa.array([""]), markers).shape[1]
     taught: list[Row] = []
@@ -138,7 +148,13 @@ def train_classifier(
         taught += _confident_verdicts(pool.where(~used), pairs, training)
         pairs = [_fit_pair(fault, labelled, taught, width, training) for fault in range(len(faults))]
     given = {view: sum(row.teacher == view for row in taught) for view in _VIEWS}
-    return QualityClassifier(markers, dict(zip(faults, pairs)), given)
+    return QualityClassifier(markers, dict(zip(faults, pairs)), given, described)
+
+
+def _scores(rows: DataFrame, log_odds: Mapping[str, Column]) -> DataFrame:
+    chances = {f"p_{fault}": 1 / (1 + F.exp(-odds)) for fault, odds in log_odds.items()}
+    scored = rows.select("doc_id", *(chance.alias(name) for name, chance in chances.items()))
+    return scored.withColumn("keep", reduce(and_, (F.col(name) <= 0.5 for name in chances)))
 
 
 def _per_text(docs: DataFrame, measure: Callable[[pa.Array], np.ndarray]) -> Column:

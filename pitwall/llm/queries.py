@@ -109,7 +109,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is junk or abusive, and whether to keep it."""
     docs = read_table(spark, data_dir, "documents")
-    return train_classifier(docs, read_table(spark, data_dir, "labels")).score(docs)
+    return train_classifier(docs, read_table(spark, data_dir, "labels")).score_training_corpus()
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

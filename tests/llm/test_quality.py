@@ -132,6 +132,19 @@ def test_odd_rows_get_the_same_scores_however_they_are_partitioned(spark, as_if_
     assert_same_rows(train_classifier(docs.repartition(3), labels, training=training).score(docs), scores)
 
 
+def test_the_training_corpus_is_scored_without_reading_its_texts_again(spark):
+    texts = [prose(n, 60) if n % 3 else "!! ".join(words(n, 60)) for n in range(60)]
+    rows = [*enumerate([*texts, *corpora.ODD_TEXTS]), (0, texts[0]), (None, texts[1])]
+    docs = corpora.table(spark, "documents", rows)
+    labels = corpora.table(spark, "labels", [(n, int(n % 3 > 0), int(n % 5 == 0)) for n in range(40)])
+    classifier = train_classifier(docs, labels)
+
+    stored, fresh = classifier.score_training_corpus(), classifier.score(docs)
+    assert "Python" not in corpora.plan_of(stored) and stored.dtypes == fresh.dtypes
+    expected = [pytest.approx(tuple(row), abs=1e-5) for row in fresh.sort("doc_id").collect()]
+    assert [tuple(row) for row in stored.sort("doc_id").collect()] == expected
+
+
 @pytest.mark.parametrize("labelled", [[], [(0, 1, 0), (1, 1, 0)]], ids=["no labels", "no faults"])
 def test_without_a_faulty_example_nothing_is_rejected(spark, labelled):
     docs = corpora.documents(spark, [prose(1, 50), prose(2, 50), "$$$", None])
@@ -140,7 +153,8 @@ def test_without_a_faulty_example_nothing_is_rejected(spark, labelled):
 
 def test_an_empty_table(spark):
     empty = corpora.documents(spark, [])
-    assert train_classifier(empty, corpora.table(spark, "labels", [(1, 0, 0)])).score(empty).isEmpty()
+    classifier = train_classifier(empty, corpora.table(spark, "labels", [(1, 0, 0)]))
+    assert classifier.score(empty).isEmpty() and classifier.score_training_corpus().isEmpty()
 
 
 def test_exchanges_and_scores_equal_a_plain_loop_over_all_documents(spark):
