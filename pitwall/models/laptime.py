@@ -13,6 +13,7 @@ from pitwall.functions.laps import is_clean
 from pitwall.models import linear
 from pitwall.models.effects import fit_effects, with_effects
 from pitwall.operators.pace import AIDS
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.ordered import exact_median
 from pitwall.schema import COMBINATION
 from pitwall.sources.scratch import materialize
@@ -35,7 +36,8 @@ def train(laps: DataFrame, stored: Tables, model_dir: str) -> None:
         F.percentile_approx("laptime_ms", 0.5, 100).alias("typical_ms")
     )
     log_ratio = f"greatest(-{_MAX_LOG_RATIO}, least(ln(typical_ms / baseline_ms), {_MAX_LOG_RATIO}))"
-    cells = typical.join(baselines, "id_track").withColumn("log_ratio", F.expr(log_ratio))
+    cells = look_up(typical, baselines, ["id_track"], "inner", COMBINATION)
+    cells = cells.withColumn("log_ratio", F.expr(log_ratio))
     equipped = materialize(linear.with_equipment(cells, stored))
 
     coefficients = linear.fit_least_squares(equipped, _FEATURES, "log_ratio")
@@ -51,7 +53,7 @@ def train(laps: DataFrame, stored: Tables, model_dir: str) -> None:
 def score(plans: DataFrame, stored: Tables, model_dir: str) -> DataFrame:
     """Add `baseline_ms` and `predicted_ms` to rows of ids and aids on tracks that the model knows."""
     model = Store(plans.sparkSession, model_dir)
-    known = plans.join(model["baselines"], "id_track")
+    known = look_up(plans, model["baselines"], ["id_track"], "inner")
     rows = with_effects(linear.with_equipment(known, stored), {name: model[name] for name in _PRIORS})
     log_ratio = linear.linear_term(_FEATURES, model.state["coefficients"]) + F.col("effects")
     predicted = (F.col("baseline_ms") * F.exp(log_ratio)).alias("predicted_ms")

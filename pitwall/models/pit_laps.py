@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.laps import NOT_COMPLETED, PIT_STOP, SPLITS, is_marked
 from pitwall.models import linear
 from pitwall.models.sectors import sector_shares
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.schema import COMBINATION
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store, replace
@@ -41,7 +42,7 @@ def train(laps: DataFrame, stored: Tables, model_dir: str) -> None:
     """Learn from the completed ones among `laps` and save the model."""
     completed = _completed(laps)
     shares = materialize(sector_shares(completed))
-    examples = _with_usual_time(completed, stored).join(shares, "id_track", "left")
+    examples = _with_usual_times(completed, stored, shares)
     coefficients = linear.fit_logistic(examples.withColumn("pit", is_marked(PIT_STOP)), _FEATURES, "pit")
     store = Store(laps.sparkSession, model_dir)
     store.commit({"sector_shares": replace(shares)}, {"coefficients": coefficients})
@@ -51,7 +52,7 @@ def score(laps: DataFrame, stored: Tables, model_dir: str) -> DataFrame:
     """The completed ones among some stored laps, with a `pit_score` from 0 to 1."""
     model = Store(laps.sparkSession, model_dir)
     pit_score = linear.probability(linear.linear_term(_FEATURES, model.state["coefficients"]))
-    rows = _with_usual_time(_completed(laps), stored).join(model["sector_shares"], "id_track", "left")
+    rows = _with_usual_times(_completed(laps), stored, model["sector_shares"])
     return rows.select(*laps.columns, pit_score.alias("pit_score"))
 
 
@@ -59,8 +60,10 @@ def _completed(laps: DataFrame) -> DataFrame:
     return laps.where(F.expr("laptime_ms > 0") & ~is_marked(*NOT_COMPLETED))
 
 
-def _with_usual_time(laps: DataFrame, stored: Tables) -> DataFrame:
-    """Add `usual_ms`, the lower quartile of all like laps, which depends on no PIT mark."""
+def _with_usual_times(laps: DataFrame, stored: Tables, shares: DataFrame) -> DataFrame:
+    """Add the track's `shares` and `usual_ms`, the lower quartile of all like laps, marked PIT or not."""
     quartile = F.percentile_approx("laptime_ms", 0.25, 100).alias("usual_ms")
     usual = _completed(stored["lap"]).groupBy(*COMBINATION).agg(quartile, F.count("*").alias("n_like_laps"))
-    return laps.join(materialize(usual), COMBINATION, "left")
+    for keys, parents in ((COMBINATION, materialize(usual)), (["id_track"], shares)):
+        laps = look_up(laps, parents, keys, identity=["id_lap"], drawn_from=stored["lap"])
+    return laps

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.laps import SPLITS, is_clean, split_residual
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.sources.scratch import materialize
 
 # Shares become whole weights, so that the filled times can add up to the millisecond.
@@ -35,8 +36,7 @@ def estimate_missing_splits(laps: DataFrame) -> DataFrame:
         for n, split in enumerate(SPLITS)
     ]
     gaps = (
-        clean.where(split_residual().isNull())
-        .join(shares, "id_track", "left")
+        look_up(clean.where(split_residual().isNull()), shares, ["id_track"], identity=["id_lap"])
         .withColumn("shares", F.coalesce("shares", fallback))
         .selectExpr(
             "id_lap",

@@ -12,7 +12,7 @@ from pitwall.functions.laps import RETIRED, is_marked
 from pitwall.functions.numbers import percentage
 from pitwall.operators.car_search import car_specifications
 from pitwall.operators.leaderboards import driver_details
-from pitwall.plans.heavy_hitters import look_up_each
+from pitwall.plans.heavy_hitters import look_up, look_up_each
 from pitwall.plans.sizes import fits_broadcast
 from pitwall.schema import DRIVETRAINS
 from pitwall.sources.scratch import materialize, materialize_all
@@ -58,7 +58,7 @@ def answer_drivetrain_shares(calls: DataFrame, laps: DataFrame, cars: DataFrame)
     share = percentage(f"CASE rtrim(drivetrain) {known} ELSE 0 END", "n_all")
     requests = calls.where("kind = 'drivetrain_share'").select("seq", "id_track", "drivetrain").distinct()
     counts = materialize(drivetrain_counts(laps, cars, ["id_track"]))
-    return requests.join(counts, "id_track", "left").select("seq", share.alias("percentage"))
+    return look_up(requests, counts, ["id_track"]).select("seq", share.alias("percentage"))
 
 
 def car_mix_monthly(stored: Tables) -> DataFrame:
@@ -112,7 +112,7 @@ def mileage_and_reliability(laps: DataFrame, cars: DataFrame, tracks: DataFrame)
     )
     levels = ["id_manufacturer", "id_engine", "id_car"]
     return (
-        laps.join(lengths, "id_track")
+        look_up(laps, lengths, ["id_track"], "inner", identity=["id_lap"])
         .groupBy("id_car", "id_driver")
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .join(cars, "id_car")

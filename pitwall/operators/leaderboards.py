@@ -22,6 +22,7 @@ from pitwall.functions.laps import (
     split_residual,
 )
 from pitwall.operators.rulings import periods_in_force, read_rulings, ruled_status, with_ruling
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.plans.ordered import (
     following,
@@ -179,7 +180,7 @@ def ideal_laps(laps: DataFrame) -> DataFrame:
     ideal = F.expr(" + ".join(f"min({split})" for split in SPLITS))
     own = trusted.groupBy(*COMBINATION).agg(F.min("laptime_ms").alias("best_ms"), ideal.alias("ideal_ms"))
     overall = trusted.groupBy("id_track").agg(ideal.alias("track_ideal_ms"))
-    return own.join(materialize(overall), "id_track").selectExpr(
+    return look_up(own, materialize(overall), ["id_track"], "inner", COMBINATION).selectExpr(
         *own.columns, "best_ms - ideal_ms AS gain_ms", "track_ideal_ms"
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.laps import clean_time, is_clean, started_at
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.joins import pair_up
 from pitwall.plans.ordered import ordered_groups, row_number, running_sum
 from pitwall.plans.sizes import spread_out
@@ -23,9 +24,9 @@ def orphan_laps(laps: DataFrame, drivers: DataFrame) -> DataFrame:
         F.max("date_time").alias("last_lap_at"),
         F.min(clean_time()).alias("best_ms"),
     )
+    orphaned = on_track.join(drivers, "id_driver", "left_anti")
     return (
-        on_track.join(drivers, "id_driver", "left_anti")
-        .join(materialize(records), "id_track")
+        look_up(orphaned, materialize(records), ["id_track"], "inner")
         .groupBy("id_driver")
         .agg(
             F.sum("n_laps").alias("n_laps"),

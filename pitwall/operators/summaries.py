@@ -43,7 +43,7 @@ def best_lap_percentile(laps: DataFrame) -> DataFrame:
     )
     bests = clean.groupBy("id_driver", "id_track").agg(F.min("laptime_ms").alias("best_ms"))
     share = f"size(filter(ladder, rung -> rung > best_ms)) / {_PERCENTILE_STEPS} AS share_slower"
-    return bests.join(materialize(ladders), "id_track").selectExpr(*bests.columns, share)
+    return look_up(bests, materialize(ladders), ["id_track"], "inner").selectExpr(*bests.columns, share)
 
 
 def active_drivers(laps: DataFrame) -> DataFrame:

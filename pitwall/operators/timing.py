@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions.clock import clock_reading, millis_between
+from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.ordered import ordered_groups, previous
 from pitwall.plans.ranges import range_totals
 from pitwall.sources.scratch import materialize
@@ -35,12 +36,10 @@ def race_lengths(laps: DataFrame, tracks: DataFrame, start: datetime, end: datet
 def race_length_calls(calls: DataFrame, tracks: DataFrame) -> DataFrame:
     """The race length requests, with the id of the named track or null if there is none."""
     named = tracks.selectExpr("id_track", "rtrim(track_name) AS track_name")
-    return (
-        calls.where("kind = 'race_length'")
-        .selectExpr("seq", "id_driver", "rtrim(track_name) AS track_name", "start_time", "end_time")
-        .join(named, "track_name", "left")
-        .drop("track_name")
+    asked = calls.where("kind = 'race_length'").selectExpr(
+        "seq", "id_driver", "rtrim(track_name) AS track_name", "start_time", "end_time"
     )
+    return look_up(asked, named, ["track_name"], identity=["seq"]).drop("track_name")
 
 
 def answer_race_lengths(calls: DataFrame, laps: DataFrame, tracks: DataFrame) -> DataFrame:

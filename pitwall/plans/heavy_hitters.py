@@ -39,18 +39,21 @@ def look_up(
     how: Literal["inner", "left"] = "left",
     identity: Sequence[str] = (),
     hot: DataFrame | None = None,
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows as `rows.join(parents, keys, how)`, for `parents` with one row per key.
 
     `identity` names columns that tell apart the rows of a key; by default all do. `hot` may give the
-    `frequent_keys`, if they are known or cheaper to find in another table. They never change the result.
+    `frequent_keys` if they are known, or `drawn_from` a table in which they are cheaper to find than in
+    `rows`. They never change the result.
     """
     keys = list(keys)
     if fits_broadcast(parents):
         return rows.join(parents, keys, how)
     values = [column for column in parents.columns if column not in keys]
     packed = parents.select(*keys, F.struct(F.lit(True).alias("_found"), *values).alias("_parent"))
-    hot = frequent_keys(rows, keys) if hot is None else hot
+    if hot is None:
+        hot = frequent_keys(rows if drawn_from is None else drawn_from, keys)
     theirs = packed.join(F.broadcast(hot), keys, "left_semi").withColumnRenamed("_parent", "_hot_parent")
     # A hot key without a parent, such as a removed driver, has to be spread out all the same.
     hot_parents = materialize(hot.withColumn("_is_hot", F.lit(True)).join(F.broadcast(theirs), keys, "left"))
@@ -72,6 +75,5 @@ def look_up_each(
     """Left-join several parent tables, each on the column of `rows` that it is listed under."""
     joined = rows
     for key, table in parents.items():
-        hot = None if fits_broadcast(table) else frequent_keys(rows, [key])
-        joined = look_up(joined, table, [key], "left", identity or rows.columns, hot)
+        joined = look_up(joined, table, [key], "left", identity or rows.columns, drawn_from=rows)
     return joined

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.models import pit_laps
 from pitwall.operators.fleet import lap_details
 from pitwall.plans.heavy_hitters import frequent_keys, look_up
 from pitwall.queries import all_queries, defining_sql
@@ -84,7 +85,10 @@ def test_the_broadcast_keys_are_few_however_many_there_are(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["drivetrain_share", "drivetrain_share_requests", "sql_functions", "laptime_quantiles", "driver_form"],
+    [
+        *("drivetrain_share", "drivetrain_share_requests", "sql_functions"),
+        *("laptime_quantiles", "driver_form", "mileage_and_reliability", "best_lap_percentile"),
+    ],
 )
 def test_reports_spread_the_laps_of_hot_keys(spark, skewed_dir, no_broadcasts, name):
     query = all_queries()[name]
@@ -96,6 +100,22 @@ def test_reports_spread_the_laps_of_hot_keys(spark, skewed_dir, no_broadcasts, n
     assert 0 < work.busiest_task < N_LAPS / 2
 
 
+def test_pit_laps_are_learned_and_scored_without_gathering_a_track(
+    spark, skewed_dir, no_broadcasts, tmp_path
+):
+    stored = SourceFolder(spark, skewed_dir)
+    with measuring(spark) as work:
+        pit_laps.train(stored["lap"], stored, tmp_path)
+        assert len(pit_laps.score(stored["lap"], stored, tmp_path).collect()) == N_LAPS
+    assert 0 < work.busiest_task < N_LAPS / 5
+
+
+@pytest.mark.parametrize("name", ["ideal_laps", "orphan_laps", "race_length_requests"])
+def test_lookups_by_track_give_the_same_rows_without_broadcasts(spark, odd_dir, no_broadcasts, name):
+    query = all_queries()[name]
+    assert_matches_sql(query(spark, odd_dir), odd_dir, defining_sql(query))
+
+
 def test_the_wide_lap_table_spreads_them_in_all_three_joins(spark, skewed_dir, no_broadcasts):
     with measuring(spark) as work:
         assert len(lap_details(SourceFolder(spark, skewed_dir)).collect()) == N_LAPS
