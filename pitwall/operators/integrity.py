@@ -1,7 +1,8 @@
 """Data-quality reports: which offered or stored rows break which rule.
 
 Each report judges one rule alone, whatever else is wrong with a row. Redeliveries are dropped
-from the findings, which are few, and not from the logs, which are large.
+from the findings, which are few, and not from the logs, which are large. Names compare as they do in
+the write jobs: under the database's collation, if it has one.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import rules
+from pitwall.operators.names import respell
 from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.schema import CATALOG, DRIVER, LAP, LAP_KEY, TABLES, Table
+from pitwall.sources.database import name_collation
 from pitwall.sources.scratch import materialize, materialize_all
 from pitwall.sources.tables import Tables
 
@@ -87,10 +90,8 @@ def check_unique(feed: DataFrame, changes: DataFrame, stored: Tables) -> DataFra
     """Offers whose unique key is stored (`first_seq` null) or was offered first by `first_seq`."""
     laps = materialize(_lap_keys(rules.lap_offers(feed)))
     stored_laps = _lap_keys(rules.stored_offers(LAP, narrow_to_keys(stored["lap"], laps, LAP_KEY)))
-    names = _name_keys(rules.catalog_offers(changes), CATALOG)
-    return stack(
-        [_repeats(laps, stored_laps, _LAP_KEY), _repeats(names, _stored_names(stored), _NAME_KEY)]
-    ).distinct()
+    stored_names, names = _compared_names(stored, rules.catalog_offers(changes))
+    return stack([_repeats(laps, stored_laps, _LAP_KEY), _repeats(names, stored_names, _NAME_KEY)]).distinct()
 
 
 def blocked_deletes(stored: Tables) -> DataFrame:
@@ -120,7 +121,7 @@ def audit_database(feed: DataFrame, changes: DataFrame, stored: Tables) -> DataF
 
     values = _tally(_bad_values(kept), _bad_values(offered), _RULE)
     links = _tally(_links(kept), _links(offered), ["table_name", "column_name", "parent", "row_id"])
-    names = _tally(_stored_names(stored), _name_keys(catalog, CATALOG), _NAME_KEY)
+    names = _tally(*_compared_names(stored, catalog), _NAME_KEY)
     lap_keys = _tally(_lap_keys(rules.stored_offers(LAP, stored["lap"])), _lap_keys(laps), _LAP_KEY)
     findings = [
         _declared_rules(feed.sparkSession),
@@ -226,8 +227,10 @@ def _name_keys(offers: DataFrame, tables: Iterable[Table]) -> DataFrame:
     return offers.selectExpr("table_name", "seq", each).where("value IS NOT NULL")
 
 
-def _stored_names(stored: Tables) -> DataFrame:
-    return stack(_name_keys(rules.stored_offers(t, stored[t.name]), [t]) for t in CATALOG if t.unique)
+def _compared_names(stored: Tables, offers: DataFrame) -> list[DataFrame]:
+    """The `_name_keys` of the stored and of the offered rows, with one spelling for names that clash."""
+    held = stack(_name_keys(rules.stored_offers(t, stored[t.name]), [t]) for t in CATALOG if t.unique)
+    return respell([held, _name_keys(offers, CATALOG)], ["value"], name_collation(stored))
 
 
 def _repeats(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

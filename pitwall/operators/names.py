@@ -94,6 +94,17 @@ def respell(tables: Sequence[DataFrame], columns: Sequence[str], collation: str
     return [reduce(unified, columns, rows) for rows in tables]
 
 
+def with_stored_track_names(calls: DataFrame, stored: Tables) -> DataFrame:
+    """Spell each `track_name` like that of the track which it names under the database's collation."""
+    if (collation := name_collation(stored)) is None:
+        return calls
+    alike = F.collate(F.rtrim("track_name"), collation).alias("alike")
+    tracks = stored["track"].select(alike, F.col("track_name").alias("_stored"))
+    spellings = calls.select("track_name").distinct().select("*", alike).join(tracks, "alike")
+    found = look_up(calls, materialize(spellings.drop("alike")), ["track_name"])
+    return found.withColumn("track_name", F.coalesce("_stored", "track_name")).select(*calls.columns)
+
+
 def name_clashes(stored: Tables, collation: str) -> DataFrame:
     """The stored names and flags that a collation makes equal to that of an earlier row, `first_id`."""
     values = stack(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall import jobs, sql
 from pitwall.operators import car_search, fleet, timing
 from pitwall.operators.car_search import CarSearch
+from pitwall.operators.names import with_stored_track_names
 from pitwall.queries import definitions as terms
 from pitwall.sources.database import Database, keeps_lap_totals, open_tables
 
@@ -37,7 +38,8 @@ FROM (SELECT id_driver, track_name, sum(laptime_ms)::BIGINT AS total_ms
 def race_length_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every logged request for a driver's total time on a track."""
     data = open_tables(spark, data_dir)
-    return timing.answer_race_lengths(data["lookup_call"], data["lap"], data["track"])
+    calls = with_stored_track_names(data["lookup_call"], data)
+    return timing.answer_race_lengths(calls, data["lap"], data["track"])
 
 
 RACE_LENGTH_REQUESTS_SQL = f"""

@@ -4,13 +4,18 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall import desk, jobs, sql
+from pitwall.operators import integrity
+from pitwall.operators.names import with_stored_track_names
+from pitwall.operators.timing import answer_race_lengths
+from pitwall.queries import lookups, quality
 from pitwall.schema import CATALOG, TABLES
 from pitwall.sources.database import Database
 from pitwall.sources.tables import SourceFolder
 from tests import worlds
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.one_by_one import OneByOne, in_order
 
 UNIQUE_TEXTS = [key for table in CATALOG for key in table.unique]
@@ -96,6 +101,28 @@ def test_the_full_replay(spark, world, tmp_path):
     expected.assert_stored_in(db, *TABLES)
 
 
+def test_reports_find_the_clashes_that_exact_ones_find_in_folded_names(spark, world, folder, tmp_path):
+    def folded(row):
+        return row | {key: row[key].lower() for key in UNIQUE_TEXTS if row.get(key)}
+
+    lowered = worlds.write({name: list(map(folded, rows)) for name, rows in world.items()}, tmp_path)
+    logs = SourceFolder(spark, folder)
+    inputs = logs["lap_feed"], logs["catalog_change"], collated(spark, folder)
+    clashes = assert_matches_sql(integrity.check_unique(*inputs), lowered, quality.CHECK_UNIQUE_SQL)
+    assert clashes > quality.check_unique(spark, folder).count()
+    assert_matches_sql(integrity.audit_database(*inputs), lowered, quality.AUDIT_DATABASE_SQL)
+
+
+def test_bulk_requests_find_a_track_in_any_case(spark, folder):
+    db, calls = collated(spark, folder), SourceFolder(spark, folder)["lookup_call"]
+    shouted = with_stored_track_names(calls.withColumn("track_name", F.upper("track_name")), db)
+    answers = answer_race_lengths(shouted, db["lap"], db["track"])
+    lowered = "(SELECT * REPLACE (lower(track_name) AS track_name) FROM main.{})"
+    tables = ", ".join(f"{name} AS {lowered.format(name)}" for name in ("track", "lookup_call"))
+    assert_matches_sql(answers, folder, f"WITH {tables} FROM ({lookups.RACE_LENGTH_REQUESTS_SQL})")
+    assert not answers.where("total_ms > 0").isEmpty()
+
+
 def test_a_row_keeps_its_spelling_and_may_change_just_that(spark, club_dir):
     db = collated(spark, club_dir)
     with pytest.raises(jobs.RuleViolation, match="unique rule on team.team_name"):
