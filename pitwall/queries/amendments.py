@@ -83,10 +83,10 @@ _DIFFERENCES = [
     for n in _STEPS
     for a, b, kept, otherwise in [(n, n - 1, "update_after", "insert"), (n - 1, n, "update_before", "delete")]
 ]
-LAP_CHANGE_TABLE_SQL = f"""
-WITH after_0 AS (FROM lap),
-{", ".join(f"after_{n} AS ({terms.reading(step, lap=f'after_{n - 1}')})" for n, step in _STEPS.items())}
-{" UNION ALL ".join(_DIFFERENCES)}"""
+_STATES = f"""after_0 AS (FROM lap),
+{", ".join(f"after_{n} AS ({terms.reading(step, lap=f'after_{n - 1}')})" for n, step in _STEPS.items())}"""
+LAP_CHANGE_TABLE_SQL = f"WITH {_STATES} {' UNION ALL '.join(_DIFFERENCES)}"
+AMENDED_LAPS_SQL = f"WITH {_STATES} FROM after_{len(_STEPS)}"
 
 
 def revise_personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pitwall import jobs
 from pitwall.operators.leaderboards import driver_details
 from pitwall.operators.rules import ACCEPTED
 from pitwall.plans.joins import stack
 from pitwall.queries import definitions as terms
-from pitwall.queries.amendments import RULED_LAPS_SQL, UNDELETED_LAPS_SQL
+from pitwall.queries.amendments import AMENDED_LAPS_SQL, RULED_LAPS_SQL, UNDELETED_LAPS_SQL
 from pitwall.schema import CATALOG_CHANGES, FEED, LAP
 from pitwall.sources.database import Database, open_tables, receipts_of
 from pitwall.sources.months import LAP_MONTH
@@ -184,3 +185,31 @@ STREAM_BOARD_RETRACTIONS_SQL = f"""
 WITH ruled AS ({RULED_LAPS_SQL}), remaining AS ({terms.reading(UNDELETED_LAPS_SQL, lap="ruled")})
 SELECT id_track, board_position, id_driver, id_lap, best_ms
 FROM ({terms.reading(STREAM_LEADERBOARD_SQL, lap="remaining")})"""
+
+
+def stream_database_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live top ten of every track, kept from the change table while jobs amend the stored laps.
+
+    The stream starts on the stored laps, catches up after the feed's corrections and new laps, and again
+    after the rulings and deletions.
+    """
+    logs, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)
+    runner, output_dir = Runner(spark, scratch_path(spark, "checkpoint")), scratch_path(spark, "live")
+
+    def catch_up() -> None:
+        retractions.database_leaderboard(runner, db.folder, output_dir).awaitTermination()
+
+    catch_up()
+    jobs.correct_laps(db, db.pending(FEED, logs[FEED]))
+    jobs.ingest_laps(db, logs[FEED])
+    catch_up()
+    jobs.relabel_laps(db, logs["lap_ruling"])
+    jobs.delete_laps(db, logs["lap_deletion"])
+    catch_up()
+    return Store(spark, output_dir)[live.BOARD].drop("set_at")
+
+
+STREAM_DATABASE_LEADERBOARD_SQL = f"""
+WITH amended AS ({AMENDED_LAPS_SQL})
+SELECT id_track, board_position, id_driver, id_lap, best_ms
+FROM ({terms.reading(STREAM_LEADERBOARD_SQL, lap="amended")})"""
