@@ -14,7 +14,7 @@ from pitwall.operators.car_search import car_specifications
 from pitwall.operators.leaderboards import driver_details
 from pitwall.plans.heavy_hitters import look_up, look_up_each
 from pitwall.plans.sizes import fits_broadcast
-from pitwall.schema import DRIVETRAINS
+from pitwall.schema import COMBINATION, DRIVETRAINS
 from pitwall.sources.scratch import materialize, materialize_all
 from pitwall.sources.tables import Tables
 
@@ -99,12 +99,13 @@ def mileage_and_reliability(laps: DataFrame, cars: DataFrame, tracks: DataFrame)
     A lap that ends in retirement adds time but no distance.
     """
     retired = is_marked(*RETIRED)
-    sums = {
+    per_lap = {
         "n_laps": F.lit(1),
         "total_ms": F.col("laptime_ms"),
         "n_retired": retired.cast("int"),
-        "metres": F.when(retired, 0).otherwise(F.col("metres")),
     }
+    sums = [*per_lap, "metres"]
+    counted = laps.groupBy(*COMBINATION).agg(*(F.sum(value).alias(name) for name, value in per_lap.items()))
     lengths = tracks.selectExpr("id_track", "CAST(track_length * 1000 AS BIGINT) AS metres")
     grain = F.expr(
         """CASE WHEN grouping(id_car) = 0 THEN 'car' WHEN grouping(id_engine) = 0 THEN 'engine'
@@ -112,9 +113,10 @@ def mileage_and_reliability(laps: DataFrame, cars: DataFrame, tracks: DataFrame)
     )
     levels = ["id_manufacturer", "id_engine", "id_car"]
     return (
-        look_up(laps, lengths, ["id_track"], "inner", identity=["id_lap"])
+        counted.join(lengths, "id_track")
+        .withColumn("metres", F.expr("(n_laps - n_retired) * metres"))
         .groupBy("id_car", "id_driver")
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
+        .agg(*(F.sum(name).alias(name) for name in sums))
         .join(cars, "id_car")
         .rollup(*levels)
         .agg(
