@@ -112,12 +112,14 @@ def mileage_and_reliability(laps: DataFrame, cars: DataFrame, tracks: DataFrame)
         WHEN grouping(id_manufacturer) = 0 THEN 'manufacturer' ELSE 'total' END AS grain"""
     )
     levels = ["id_manufacturer", "id_engine", "id_car"]
-    return (
-        counted.join(lengths, "id_track")
+    per_driver = (
+        look_up(counted, lengths, ["id_track"], "inner", COMBINATION, drawn_from=laps)
         .withColumn("metres", F.expr("(n_laps - n_retired) * metres"))
         .groupBy("id_car", "id_driver")
         .agg(*(F.sum(name).alias(name) for name in sums))
-        .join(cars, "id_car")
+    )
+    return (
+        look_up(per_driver, cars.select(*levels), ["id_car"], "inner", ["id_driver"], drawn_from=laps)
         .rollup(*levels)
         .agg(
             grain,

@@ -24,13 +24,11 @@ def instant(value: datetime) -> Column:
 
 def race_lengths(laps: DataFrame, tracks: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each driver's total time on each track over laps of any status that ended in the range."""
-    return (
-        laps.where(F.col("date_time").between(instant(start), instant(end)))
-        .groupBy(*DRIVER_ON_TRACK)
-        .agg(F.sum("laptime_ms").alias("total_ms"))
-        .join(tracks, "id_track")
-        .select("id_driver", "track_name", "total_ms", clock_reading("total_ms").alias("race_time"))
-    )
+    driven = laps.where(F.col("date_time").between(instant(start), instant(end)))
+    totals = driven.groupBy(*DRIVER_ON_TRACK).agg(F.sum("laptime_ms").alias("total_ms"))
+    names = tracks.select("id_track", "track_name")
+    named = look_up(totals, names, ["id_track"], "inner", DRIVER_ON_TRACK, drawn_from=driven)
+    return named.select("id_driver", "track_name", "total_ms", clock_reading("total_ms").alias("race_time"))
 
 
 def race_length_calls(calls: DataFrame, tracks: DataFrame) -> DataFrame:

@@ -70,10 +70,13 @@ def look_up(
 
 
 def look_up_each(
-    rows: DataFrame, parents: Mapping[str, DataFrame], identity: Sequence[str] = ()
+    rows: DataFrame,
+    parents: Mapping[str, DataFrame],
+    identity: Sequence[str] = (),
+    drawn_from: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join several parent tables, each on the column of `rows` that it is listed under."""
-    joined = rows
+    joined, origin = rows, rows if drawn_from is None else drawn_from
     for key, table in parents.items():
-        joined = look_up(joined, table, [key], "left", identity or rows.columns, drawn_from=rows)
+        joined = look_up(joined, table, [key], "left", identity or rows.columns, drawn_from=origin)
     return joined
