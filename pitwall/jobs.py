@@ -25,6 +25,7 @@ from pitwall.operators import (
     intake,
     leaderboards,
     names,
+    restoring,
     roster,
     rulings,
     splits,
@@ -56,6 +57,7 @@ from pitwall.sources.database import (
     laps_in_pieces,
     receipts_of,
 )
+from pitwall.sources.following import bookmark, has_lost_track, unseen_changes
 from pitwall.sources.lap_changes import rewrite_all_laps
 from pitwall.sources.months import LAP_MONTH, LAYOUT
 from pitwall.sources.scratch import materialize, scratch_scope
@@ -70,12 +72,12 @@ REJECTED_LAPS = "rejected_laps"
 REQUESTS_PER_COMMIT = 50_000_000
 
 # Keys of the state saved with personal bests, and of that of a database while its laps are being amended.
-_LAST_MERGED_LAP, _LAST_CHANGE, _AMENDING_SINCE = "last_merged_lap", "last_change", "amending_since"
+_LAST_MERGED_LAP, _AMENDING_SINCE = "last_merged_lap", "amending_since"
 _ROSTER = [table.name for table in roster.ROSTER]
 
 
 class RuleViolation(ValueError):
-    """A strict run met a request that it would have had to refuse, and wrote nothing."""
+    """A job that must succeed whole met something that it would have had to refuse, and wrote nothing."""
 
 
 def ingest_laps(db: Database, feed: DataFrame, strict: bool = False) -> DataFrame:
@@ -102,7 +104,7 @@ def correct_laps(db: Database, feed: DataFrame, strict: bool = False) -> DataFra
 
 def delete_laps(db: Database, log: DataFrame, strict: bool = False) -> DataFrame:
     """Delete laps stored in error. Their ids, and those of their drivers, are never given out again."""
-    changes = amendments.delete_laps(db.pending(DELETIONS, log), laps_in_pieces(db))
+    changes = amendments.delete_laps(db.pending(DELETIONS, log), db)
     return _commit(db, replace(changes, high_water=db.high_water(LAP.name, DRIVER.name)), strict)
 
 
@@ -205,6 +207,21 @@ def amend_laps(db: Database, feed: DataFrame, log: DataFrame, deletions: DataFra
     return db.lap_changes(after=began)
 
 
+def restore_laps(db: Database, commit_no: int) -> DataFrame:
+    """Put the laps back as they were after a `commit_no`, and return the change rows that this takes.
+
+    It is a new commit, so totals, keys and followers of the change table keep up, and it can be taken back
+    in turn. Ids stay reserved, and receipts stay, so the undone requests aren't applied again. The catalog
+    stays too: the job fails if a returning lap's track or car has been deleted since.
+    """
+    undo = materialize(restoring.undoing(db.lap_changes(after=db.known_commit(commit_no))))
+    if lost := restoring.lost_parents(undo, db).sort("table_name", "row_id").first():
+        raise RuleViolation(f"{lost.table_name} {lost.row_id} has been deleted since; nothing was written")
+    # The mark of attached laps is found on demand, which must happen before any of them go.
+    db.high_water(LAP.name)
+    return db.apply(restoring.restore_laps(undo, laps_in_pieces(db)))
+
+
 def replay_all_writes(
     db: Database,
     feed: DataFrame,
@@ -270,12 +287,16 @@ def export_lap_details(stored: Tables, export_dir: str) -> DataFrame:
 
 
 def open_personal_bests(stored: Tables, bests_dir: str) -> Store:
-    """The folder that keeps the table of personal bests, which is built from the stored laps if missing."""
+    """The folder that keeps the table of personal bests.
+
+    The table is built from the stored laps if it is missing, or if it was kept for another database, such
+    as one that has since been created anew.
+    """
     store = Store(stored["lap"].sparkSession, bests_dir)
-    if PERSONAL_BESTS not in store:
+    if PERSONAL_BESTS not in store or has_lost_track(store, stored):
+        store.forget_tables()
         built = leaderboards.best_laps(stored["lap"], COMBINATION).withColumn("outcome", F.lit("kept"))
-        last_change = stored.last_lap_commit if isinstance(stored, Database) else 0
-        progress = {_LAST_MERGED_LAP: _last_lap(stored), _LAST_CHANGE: last_change}
+        progress = {_LAST_MERGED_LAP: _last_lap(stored), **bookmark(stored)}
         store.commit({PERSONAL_BESTS: upsert(built, COMBINATION)}, progress)
     return store
 
@@ -303,11 +324,11 @@ def revise_personal_bests(db: Database, bests_dir: str) -> DataFrame:
     was changed follows the stored laps alone from then on, so ingest a merged feed first.
     """
     store = open_personal_bests(db, bests_dir)
-    changes = db.lap_changes(after=store.state[_LAST_CHANGE])
+    changes = unseen_changes(store, db)
     standing = materialize(store.lookup(PERSONAL_BESTS, changes, COMBINATION, like=changes))
-    revised = leaderboards.revised_bests(standing, changes, db["lap"])
+    revised = leaderboards.revised_bests(standing, changes, db)
     writes = {PERSONAL_BESTS: upsert(revised, COMBINATION, delete_if=F.isnull("best_ms"))}
-    store.commit(writes, {_LAST_CHANGE: db.last_lap_commit})
+    store.commit(writes, bookmark(db))
     return store[PERSONAL_BESTS]
 
 

@@ -14,8 +14,10 @@ from pitwall.operators.roster import ROSTER, ROW, emptied_parents, without_rows
 from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.joins import narrow_to_keys, split_near_ranges, stack
 from pitwall.plans.layers import as_layers, top_layers, with_layer
+from pitwall.plans.sizes import is_small
+from pitwall.plans.stretches import covering, near_sql
 from pitwall.schema import CAR, CORRECTIONS, DELETIONS, DRIVER, LAP, LAP_KEY, TRACK
-from pitwall.sources.database import Changes, laps_in_pieces
+from pitwall.sources.database import Changes, counted_laps, laps_in_pieces, laps_of_drivers
 from pitwall.sources.lap_changes import rewrite_laps
 from pitwall.sources.months import LAP_MONTH, laps_during
 from pitwall.sources.scratch import materialize
@@ -63,13 +65,13 @@ def correct_laps(feed: DataFrame, laps: DataFrame) -> Changes:
     )
 
 
-def delete_laps(log: DataFrame, laps: DataFrame) -> Changes:
+def delete_laps(log: DataFrame, stored: Tables) -> Changes:
     """Delete single laps, or those of a driver, track or car in a range of time, in `seq` order.
 
     Receipts count the laps that each request was first to cover, as `n_deleted`. The report has each
     deleted lap, and each track and car that lost one; those with none left have the `seq` that freed them.
     """
-    requests = materialize(deletion_requests(log))
+    laps, requests = laps_in_pieces(stored), materialize(deletion_requests(log))
     complete = rules.passing(requests)
     doomed = stack([_laps_named(complete, laps), _laps_in_ranges(complete, laps)])
     by_lap = doomed.groupBy(LAP.id, TRACK.id, CAR.id, "date_time")
@@ -83,7 +85,7 @@ def delete_laps(log: DataFrame, laps: DataFrame) -> Changes:
         f"'{LAP.name}' AS table_name", "id_lap AS row_id", "seq", "1L AS n_deleted", "0L AS n_left"
     )
     return Changes(
-        report=own.unionByName(_losses(deleted, laps)),
+        report=own.unionByName(_losses(deleted, counted_laps(stored))),
         rewritten_laps=rewrite_laps(laps, deleted, removed_if="true"),
         receipts={DELETIONS: receipts},
         refused={DELETIONS: rules.refused(requests)},
@@ -102,7 +104,7 @@ def merge_duplicate_drivers(stored: Tables) -> Changes:
     members = materialize(named.join(materialize(groups.where("n > 1")), "name").drop("name", "n"))
 
     laps, merged_key = laps_in_pieces(stored), ["id_survivor", *LAP_KEY[1:]]
-    theirs = narrow_to_keys(laps.select(LAP.id, *LAP_KEY, LAP_MONTH), members, [DRIVER.id])
+    theirs = laps_of_drivers(stored, laps, members, [DRIVER.id]).select(LAP.id, *LAP_KEY, LAP_MONTH)
     theirs = materialize(look_up(theirs, members, [DRIVER.id], "inner", identity=[LAP.id]))
     firsts = theirs.groupBy(*merged_key).agg(F.min(LAP.id).alias("first_lap"), F.count("*").alias("n"))
     fates = theirs.join(materialize(firsts.where("n > 1")), merged_key, "left")
@@ -144,8 +146,11 @@ def deletion_requests(log: DataFrame) -> DataFrame:
 
 
 def _laps_named(requests: DataFrame, laps: DataFrame) -> DataFrame:
+    """Ids rise roughly with time, so a filter on them skips most pages of laps."""
     named = requests.where(F.col("kind") == LAP.name).groupBy(F.col("target").alias(LAP.id))
     firsts = named.agg(F.min("seq").alias("seq"))
+    if not is_small(laps):
+        laps = laps.where(near_sql(LAP.id, covering(firsts, LAP.id, LAP.id)))
     return narrow_to_keys(laps, firsts, [LAP.id]).join(firsts, LAP.id)
 
 
@@ -163,11 +168,12 @@ def _laps_in_ranges(requests: DataFrame, laps: DataFrame) -> DataFrame:
     return covered.where("layer IS NOT NULL").withColumn("seq", F.col("layer.seq"))
 
 
-def _losses(deleted: DataFrame, laps: DataFrame) -> DataFrame:
+def _losses(deleted: DataFrame, counted: DataFrame) -> DataFrame:
     """The tracks and cars that lose laps, with how many they lose and keep."""
     held = f"stack(2, '{TRACK.name}', {TRACK.id}, '{CAR.name}', {CAR.id}) AS (table_name, row_id)"
     lost = deleted.selectExpr("seq", held).groupBy(*ROW)
     lost = lost.agg(F.max("seq").alias("seq"), F.count("*").alias("n_deleted"))
-    return lost.join(laps.selectExpr(held).groupBy(*ROW).count(), ROW).selectExpr(
+    had = counted.selectExpr("n_laps", held).groupBy(*ROW).agg(F.sum("n_laps").alias("count"))
+    return lost.join(had, ROW).selectExpr(
         *ROW, "if(count = n_deleted, seq, NULL) AS seq", "n_deleted", "count - n_deleted AS n_left"
     )

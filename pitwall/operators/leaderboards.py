@@ -22,8 +22,8 @@ from pitwall.functions.laps import (
     split_residual,
 )
 from pitwall.operators.rulings import periods_in_force, read_rulings, ruled_status, with_ruling
-from pitwall.plans.heavy_hitters import look_up
-from pitwall.plans.joins import narrow_to_keys, stack
+from pitwall.plans.heavy_hitters import look_up, look_up_each
+from pitwall.plans.joins import stack
 from pitwall.plans.ordered import (
     following,
     group_min,
@@ -34,6 +34,7 @@ from pitwall.plans.ordered import (
     row_number,
 )
 from pitwall.schema import COMBINATION
+from pitwall.sources.database import laps_by_month, laps_of_drivers
 from pitwall.sources.lap_changes import last_states
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import Tables
@@ -57,21 +58,18 @@ def track_leaderboard(stored: Tables) -> DataFrame:
         .rank("board_position", ["best_ms"], leader_ms=group_min(best), above_ms=previous(best))
         .add(faster_ms=latest(F.expr("nullif(above_ms, best_ms)")))
     )
-    return (
-        board.rows.join(driver_details(stored), "id_driver", "left")
-        .join(stored["car"], "id_car", "left")
-        .selectExpr(
-            *_BOARD_ENTRY,
-            "id_lap",
-            "best_ms",
-            "board_position",
-            "best_ms - leader_ms AS gap_ms",
-            "best_ms - faster_ms AS interval_ms",
-            "driver_name",
-            "team_name",
-            "flag_url",
-            "car_name",
-        )
+    parents = {"id_driver": materialize(driver_details(stored)), "id_car": stored["car"]}
+    return look_up_each(board.rows, parents, _BOARD_ENTRY, drawn_from=bests).selectExpr(
+        *_BOARD_ENTRY,
+        "id_lap",
+        "best_ms",
+        "board_position",
+        "best_ms - leader_ms AS gap_ms",
+        "best_ms - faster_ms AS interval_ms",
+        "driver_name",
+        "team_name",
+        "flag_url",
+        "car_name",
     )
 
 
@@ -140,11 +138,11 @@ def improved_bests(standing: DataFrame, challengers: DataFrame) -> DataFrame:
     )
 
 
-def revised_bests(standing: DataFrame, changes: DataFrame, laps: DataFrame) -> DataFrame:
+def revised_bests(standing: DataFrame, changes: DataFrame, stored: Tables) -> DataFrame:
     """The personal bests that some change rows alter, given the `standing` ones of their combinations.
 
     Each comes with its new time, which may be slower, or with nulls if no clean lap is left. The present
-    `laps` are read only if a standing best was itself changed, and only for such combinations.
+    laps are read only if a standing best was itself changed, and only for such combinations.
     """
     changed = last_states(changes, [*COMBINATION, "id_lap"])
     states = changes.selectExpr(*COMBINATION, "laptime_ms AS best_ms", "date_time AS set_at")
@@ -152,7 +150,7 @@ def revised_bests(standing: DataFrame, changes: DataFrame, laps: DataFrame) -> D
     firm = standing.join(shaken, COMBINATION, "left_anti")
     contenders = [changed.where("is_stored"), as_laps(firm)]
     if not shaken.isEmpty():
-        contenders.append(narrow_to_keys(laps, shaken, COMBINATION))
+        contenders.append(laps_of_drivers(stored, laps_by_month(stored), shaken, COMBINATION))
     current = best_laps(stack(contenders), COMBINATION)
     return (
         changes.select(*COMBINATION)

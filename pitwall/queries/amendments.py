@@ -78,17 +78,38 @@ _STEPS = dict(enumerate([CORRECTED_LAPS_SQL, FED_LAPS_SQL, RULED_LAPS_SQL, UNDEL
 _ROWS_ONLY_IN = """SELECT {number} AS commit_no, id_lap,
     if(id_lap IN (SELECT id_lap FROM {other}), '{if_kept}', '{otherwise}') AS change_type, * EXCLUDE (id_lap)
     FROM (FROM {table} EXCEPT FROM {other})"""
-_DIFFERENCES = [
-    _ROWS_ONLY_IN.format(number=n, table=f"after_{a}", other=f"after_{b}", if_kept=kept, otherwise=otherwise)
-    for n in _STEPS
-    for a, b, kept, otherwise in [(n, n - 1, "update_after", "insert"), (n - 1, n, "update_before", "delete")]
-]
+
+
+def _differences_sql(commit_no: int, old: int, new: int) -> str:
+    """The change rows of a commit that turns the laps after step `old` into those after step `new`."""
+    sides = [(new, old, "update_after", "insert"), (old, new, "update_before", "delete")]
+    return " UNION ALL ".join(
+        _ROWS_ONLY_IN.format(
+            number=commit_no, table=f"after_{a}", other=f"after_{b}", if_kept=kept, otherwise=otherwise
+        )
+        for a, b, kept, otherwise in sides
+    )
+
+
+_DIFFERENCES = [_differences_sql(n, n - 1, n) for n in _STEPS]
 _STATES = f"""after_0 AS (FROM lap),
 {", ".join(f"after_{n} AS ({terms.reading(step, lap=f'after_{n - 1}')})" for n, step in _STEPS.items())}"""
 LAP_CHANGE_TABLE_SQL = f"WITH {_STATES} {' UNION ALL '.join(_DIFFERENCES)}"
 AMENDED_LAPS_SQL = f"WITH {_STATES} FROM after_{len(_STEPS)}"
 
 
+def restore_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The old and new rows of a fifth commit, which undoes all of `lap_change_table` but the corrections."""
+    logs, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)
+    jobs.amend_laps(db, logs["lap_feed"], logs["lap_ruling"], logs["lap_deletion"])
+    db.skip_lap_commits(len(_STEPS))
+    jobs.restore_laps(db, commit_no=1)
+    return db.lap_changes(after=len(_STEPS))
+
+
+RESTORE_LAPS_SQL = f"WITH {_STATES} {_differences_sql(len(_STEPS) + 1, old=len(_STEPS), new=1)}"
+
+
 def revise_personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of personal bests, kept right through all logged corrections, rulings and deletions."""
     logs, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)

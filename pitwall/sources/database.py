@@ -10,6 +10,7 @@ A commit that changes laps also adds their old and new rows to `lap_changes`, an
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -17,14 +18,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.plans.joins import stack
+from pitwall.plans.joins import narrow_to_keys, stack
+from pitwall.plans.sizes import is_small
 from pitwall.schema import DRIVER, LAP, LAP_KEY, LOGS, TABLES, Table, children_of
 from pitwall.session import PIECE_ROWS, shuffle_partitions
 from pitwall.sources.files import Folder
-from pitwall.sources.lap_changes import CHANGE_COLUMNS, INSERT, LAP_CHANGES, RewrittenLaps, as_changes, signed
+from pitwall.sources.lap_changes import (
+    CHANGE_COLUMNS,
+    INSERT,
+    LAP_CHANGES,
+    RewrittenLaps,
+    as_changes,
+    laps_before,
+    signed,
+)
 from pitwall.sources.lap_keys import LAP_KEYS, KeyIndex, keys_of
-from pitwall.sources.lap_totals import DAY_TOTALS, LAP_TOTALS, totals_of
-from pitwall.sources.months import LAP_MONTH, LAP_PIECE, LAP_SECOND, LAYOUT, laid_out, with_month
+from pitwall.sources.lap_totals import CAR_COUNTS, DAY_TOTALS, LAP_TOTALS, minutes_driven, totals_of
+from pitwall.sources.months import LAP_MONTH, LAP_PIECE, LAP_SECOND, LAYOUT, laid_out, laps_during, with_month
 from pitwall.sources.scratch import scratch_path
 from pitwall.sources.store import FILE_SQL, Store, Write, append
 from pitwall.sources.tables import SourceFolder, Tables
@@ -32,6 +42,7 @@ from pitwall.sources.tables import SourceFolder, Tables
 # Keys of the saved state: the id marks, the number of the last change of laps, the buckets of their keys,
 # and the collation of names.
 _MARKS, _LAP_COMMIT, _KEY_BUCKETS, NAME_COLLATION = "high_water", "lap_commit", "key_buckets", "collation"
+_HISTORY = "history_id"
 # For an attached source: where its tables lie, the size of its pieces of laps, and those rewritten since.
 _SOURCE, _SOURCE_PIECE_ROWS, _REWRITTEN = "source", "source_piece_rows", "rewritten_pieces"
 
@@ -79,7 +90,7 @@ class Database:
         writes = {name: _replacing(name, rows) for name, rows in tables.items()}
         if totals:
             writes |= _from_scratch(totals_of(_each_once(tables[LAP.name])))
-        Store(spark, database_dir).commit(writes, {_MARKS: marks}, start_over=True)
+        Store(spark, database_dir).commit(writes, {_MARKS: marks, **_new_history()}, start_over=True)
         return cls(spark, database_dir)
 
     @classmethod
@@ -110,6 +121,7 @@ class Database:
             NAME_COLLATION: inherited.get(NAME_COLLATION),
             _SOURCE: dict.fromkeys(TABLES, source_uri),
             _SOURCE_PIECE_ROWS: PIECE_ROWS.of(spark),
+            **_new_history(),
         }
         Store(spark, database_dir).commit({}, state, start_over=True)
         return cls(spark, database_dir)
@@ -137,6 +149,11 @@ class Database:
         laps = laps.where(~F.col(LAP_PIECE).isin(rewritten)) if rewritten else laps
         return laps if pieces else laps.drop(LAP_PIECE)
 
+    @property
+    def history_id(self) -> str:
+        """Tells this database's commits from those of any other, even an earlier one in the same folder."""
+        return self.store.state.get(_HISTORY, self.store.uri)
+
     @property
     def last_lap_commit(self) -> int:
         """The `commit_no` of the last change of laps; 0 before the first."""
@@ -152,6 +169,16 @@ class Database:
             return _numbered(as_changes(self[LAP.name].limit(0), INSERT), 0)
         return self.store.between(LAP_CHANGES, "commit_no", after + 1, self.last_lap_commit)
 
+    def laps_as_of(self, commit_no: int) -> DataFrame:
+        """The laps as they were after a given `commit_no`; for 0, those that the database began with."""
+        return laps_before(self.lap_changes(after=self.known_commit(commit_no)), self[LAP.name])
+
+    def known_commit(self, commit_no: int) -> int:
+        """The same number, once it is sure to name a past or the present state of the laps."""
+        if not 0 <= commit_no <= self.last_lap_commit:
+            raise ValueError(f"commit_no must be from 0 to {self.last_lap_commit}, not {commit_no}")
+        return commit_no
+
     def keep_lap_totals(self) -> None:
         """Store totals of the laps for the SQL functions to read. Every later commit keeps them current."""
         self.store.commit(_from_scratch(totals_of(_each_once(self[LAP.name]))))
@@ -298,11 +325,31 @@ def lap_totals(stored: Tables) -> dict[str, DataFrame]:
     return {name: write.rows for name, write in totals_of(_each_once(laps_by_month(stored))).items()}
 
 
+def laps_of_drivers(stored: Tables, laps: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`narrow_to_keys` for the `laps_by_month` or `laps_in_pieces`, and `keys` that include the driver.
+
+    Laps are sorted by time, but their totals by driver. Where totals are kept, they tell when these drivers
+    drove, and only the laps of those times are read.
+    """
+    if keeps_lap_totals(stored) and not is_small(laps):
+        laps = laps_during(laps, minutes_driven(stored.store, wanted.select(*keys)), "start_time", "end_time")
+    return narrow_to_keys(laps, wanted, keys)
+
+
+def counted_laps(stored: Tables) -> DataFrame:
+    """Rows whose `n_laps` add up to the laps of each car and track: the kept totals, or else the laps."""
+    return stored[CAR_COUNTS] if keeps_lap_totals(stored) else _each_once(stored[LAP.name])
+
+
 def name_collation(stored: Tables) -> str | None:
     """The Spark collation under which names must be unique, or None if they compare exactly."""
     return stored.store.state.get(NAME_COLLATION) if isinstance(stored, Database) else None
 
 
+def _new_history() -> dict[str, str]:
+    return {_HISTORY: uuid.uuid4().hex}
+
+
 def _each_once(laps: DataFrame) -> DataFrame:
     return laps.selectExpr("*", "1L AS n_laps")
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.plans.joins import broadcast_if_few, narrow_to_keys, stack
+from pitwall.plans.joins import broadcast_if_few, narrow_to_keys, split_by_keys, stack
 from pitwall.plans.sizes import is_small
 from pitwall.schema import LAP
 from pitwall.sources.months import LAP_MONTH, LAP_PIECE, in_months, laps_during
@@ -88,3 +88,29 @@ def last_states(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     others = ", ".join(column for column in LAP.columns if column not in keys)
     last = F.expr(f"max(struct(commit_no, {_IS_NEW_STATE} AS is_stored, {others})) AS last")
     return changes.groupBy(*keys).agg(last).select(*keys, "last.*").drop("commit_no")
+
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """The change rows, without `commit_no`, of one commit with the same effect as several in a row.
+
+    A lap that came and went again, or that ended up as it began, has none.
+    """
+    state = f"struct(commit_no, {_IS_NEW_STATE} AS is_new, struct({', '.join(LAP.columns)}) AS lap)"
+    ends = changes.groupBy(LAP.id).agg(F.expr(f"min({state}) AS first"), F.expr(f"max({state}) AS last"))
+    differing = ends.selectExpr(
+        "if(first.is_new, NULL, first.lap) AS old", "if(last.is_new, last.lap, NULL) AS new"
+    ).where("old IS DISTINCT FROM new")
+    both = f"""stack(2,
+        if(new IS NULL, '{DELETE}', '{UPDATE_BEFORE}'), old,
+        if(old IS NULL, '{INSERT}', '{UPDATE_AFTER}'), new) AS (change_type, lap)"""
+    states = differing.selectExpr(both).where("lap IS NOT NULL")
+    return states.select("change_type", "lap.*").select(*CHANGE_COLUMNS[1:])
+
+
+def laps_before(changes: DataFrame, laps: DataFrame) -> DataFrame:
+    """The `laps` as they were before their latest `changes`. Hardly any unchanged lap is shuffled."""
+    net = materialize(net_changes(changes))
+    newer = net.where(_IS_NEW_STATE).select(LAP.id)
+    suspects, untouched = split_by_keys(laps, newer, [LAP.id])
+    parts = [untouched, suspects.join(newer, LAP.id, "left_anti"), net.where(f"NOT {_IS_NEW_STATE}")]
+    return stack(parts).select(*LAP.columns)

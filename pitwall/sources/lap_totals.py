@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.sources.months import LAP_MONTH, with_month
-from pitwall.sources.store import Write
+from pitwall.sources.store import Store, Write
 
 # `n_laps` and `total_ms` per driver, track and `day`, and per `minute`. They are sorted by driver.
 DAY_TOTALS, MINUTE_TOTALS = "lap_day_totals", "lap_minute_totals"
@@ -35,6 +35,17 @@ def minute_sql(instant: str) -> str:
     return f"({day_sql(instant)} * 1440 + hour({instant}) * 60 + minute({instant}))"
 
 
+def minutes_driven(store: Store, wanted: DataFrame) -> DataFrame:
+    """The `start_time` and `end_time` of each minute with a lap of a `wanted` driver, and of few others.
+
+    If `wanted` also names tracks, only a driver's laps on those count.
+    """
+    keys = [column for column in _PLACE if column in wanted.columns]
+    minutes = store.lookup(MINUTE_TOTALS, wanted, keys, like=wanted).where("n_laps > 0")
+    start = "TIMESTAMP_NTZ '1970-01-01 00:00:00' + minute * INTERVAL '1' MINUTE"
+    return minutes.selectExpr(f"{start} AS start_time", f"{start} + INTERVAL '1' MINUTE AS end_time")
+
+
 def totals_of(laps: DataFrame) -> dict[str, Write]:
     """What some laps add to each of the `LAP_TOTALS`, if each counts `n_laps` times."""
     sums = [F.expr("sum(n_laps) AS n_laps"), F.expr("sum(n_laps * laptime_ms) AS total_ms")]

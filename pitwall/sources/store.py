@@ -207,6 +207,10 @@ class Store:
             rows = rows.groupBy(*key).agg(F.max_by(values, _COMMIT).alias("newest")).select(*key, "newest.*")
         return rows.where(f"{_DELETED} IS NOT TRUE").select(*columns)
 
+    def forget_tables(self) -> None:
+        """Go on as if no table had been written. Other readers see them until the next commit."""
+        self._tables = {}
+
     def commit(
         self,
         writes: Mapping[str, Write],

@@ -2,8 +2,8 @@
 
 A lap that is disqualified, deleted or corrected leaves the board, the next best laps move up, and a lap that
 is reinstated returns. So the state has three levels: all clean laps, each driver's best per track, and the
-board. A micro-batch passes on only what changed on one level to the next, and goes back to the level below
-only where a best lap or a place on the board was lost.
+`shortlists` whose heads are the boards. A micro-batch passes on only what changed on one level to the next,
+and goes back to the level below only where a best lap was lost or a shortlist has run out.
 
 Read the result with `Store(spark, output_dir)[BOARD]`.
 """
@@ -23,6 +23,7 @@ from pitwall.plans.joins import sift_near_ranges, split_near_ranges, stack
 from pitwall.plans.layers import as_layers, top_layers, with_layer
 from pitwall.schema import DELETIONS, LAP, LAP_KEY, RULINGS
 from pitwall.sources.database import Database
+from pitwall.sources.following import bookmark, has_lost_track, unseen_changes
 from pitwall.sources.lap_changes import last_states
 from pitwall.sources.months import LAP_MONTH, LAP_SECOND, laid_out, laps_during
 from pitwall.sources.scratch import materialize, materialize_all
@@ -30,12 +31,13 @@ from pitwall.sources.store import Store, Write, append, replace, upsert
 from pitwall.streaming.filing import FILED_UNDER, filed_around, filed_by_month
 from pitwall.streaming.live import BOARD
 from pitwall.streaming.runner import Runner
+from pitwall.streaming.shortlists import revise_shortlists
 
-_CLEAN_LAPS, _BESTS = "clean_laps", "bests"
+_CLEAN_LAPS, _BESTS, _SHORTLISTS = "clean_laps", "bests", "shortlists"
 _LAPS_SEEN, _RANGES_SEEN, _DELETED_IDS = "laps_seen", "ranges_seen", "deleted_ids"
-_LAST_CHANGE = "last_change"
 
 _DRIVERS_LAP = [*DRIVER_ON_TRACK, LAP.id]
+_ON_BOARD = ["id_track", "board_position", "id_driver", "lap.id_lap", "lap.best_ms", "lap.set_at"]
 _SEEN = [LAP.id, *LAP_KEY, "laptime_ms", "lap_info"]
 # Rulings and deletions of ranges are both *orders*, which cover the laps of a target of some kind.
 _TARGET, _RULING = ["kind", "target"], "ruling"
@@ -70,17 +72,21 @@ def ruled_leaderboard(
 def database_leaderboard(
     runner: Runner, database_dir: str, output_dir: str, places: int = 10
 ) -> StreamingQuery:
-    """Keep `BOARD` right while any jobs change the laps of a database, by following its change table."""
+    """Keep `BOARD` right while any jobs change the laps of a database, by following its change table.
+
+    The board starts from the stored laps, and does so again if the database is created anew.
+    """
 
     def step(_: DataFrame, store: Store) -> dict[str, Write]:
-        db, seen = Database(store.spark, database_dir), store.state.get(_LAST_CHANGE)
-        store.state[_LAST_CHANGE] = db.last_lap_commit
-        if seen == db.last_lap_commit:
-            return {}
-        if seen is None:
+        db = Database(store.spark, database_dir)
+        if BOARD not in store or has_lost_track(store, db):
+            store.forget_tables()
             changed = db[LAP.name].withColumn("is_stored", F.lit(True))
+        elif bookmark(db).items() <= store.state.items():
+            return {}
         else:
-            changed = last_states(db.lap_changes(after=seen), _DRIVERS_LAP)
+            changed = last_states(unseen_changes(store, db), _DRIVERS_LAP)
+        store.state.update(bookmark(db))
         return revise_board(store, changed.withColumn("counts", F.col("is_stored") & is_clean()), places)
 
     return runner.maintain(runner.commits(database_dir), output_dir, step)
@@ -92,48 +98,38 @@ def revise_board(store: Store, laps: DataFrame, places: int) -> dict[str, Write]
     lap = F.expr("if(counts, struct(laptime_ms AS best_ms, date_time AS set_at, id_lap), NULL) AS lap")
     changed_laps = materialize(laps.select(*_DRIVERS_LAP, lap))
     changed_bests = materialize(_changed_bests(store, changed_laps))
+
+    def bests_on(tracks: DataFrame) -> DataFrame:
+        return store.lookup(_BESTS, tracks, ["id_track"], like=changed_bests)
+
+    standing = store.get(_SHORTLISTS if _SHORTLISTS in store else _BESTS, like=changed_bests)
+    shortlists = revise_shortlists(standing, changed_bests, bests_on, places)
     return {
         _CLEAN_LAPS: upsert(changed_laps, _DRIVERS_LAP, delete_if=F.isnull("lap")),
         _BESTS: upsert(changed_bests, DRIVER_ON_TRACK, delete_if=F.isnull("lap")),
-        BOARD: replace(_board(store, changed_bests, places)),
+        _SHORTLISTS: replace(shortlists),
+        BOARD: replace(shortlists.where(f"board_position <= {places}").select(*_ON_BOARD)),
     }
 
 
 def _changed_bests(store: Store, changed: DataFrame) -> DataFrame:
     standing = materialize(store.lookup(_BESTS, changed, DRIVER_ON_TRACK, like=changed.drop(LAP.id)))
-    leaders = standing.withColumn(LAP.id, F.col("lap.id_lap"))
-    contenders = _contenders(store, _CLEAN_LAPS, leaders, changed, _DRIVERS_LAP, DRIVER_ON_TRACK)
+    contenders = _contenders(store, standing.withColumn(LAP.id, F.col("lap.id_lap")), changed)
     both = stack([contenders, standing.withColumnRenamed("lap", "before")]).groupBy(*DRIVER_ON_TRACK)
     bests = both.agg(F.min("lap").alias("lap"), F.min("before").alias("before"))
     return bests.where("lap IS DISTINCT FROM before").drop("before")
 
 
-def _board(store: Store, changed: DataFrame, places: int) -> DataFrame:
-    leaders = changed.limit(0)
-    if BOARD in store:
-        leaders = store[BOARD].selectExpr(*DRIVER_ON_TRACK, "struct(best_ms, set_at, id_lap) AS lap")
-    by_time = Window.partitionBy("id_track").orderBy("lap")
-    return (
-        _contenders(store, _BESTS, leaders, changed, DRIVER_ON_TRACK, ["id_track"])
-        .distinct()
-        .withColumn("board_position", F.row_number().over(by_time))
-        .where(f"board_position <= {places}")
-        .select("id_track", "board_position", "id_driver", "lap.id_lap", "lap.best_ms", "lap.set_at")
-    )
-
-
-def _contenders(
-    store: Store, level: str, leaders: DataFrame, changed: DataFrame, key: list[str], group: list[str]
-) -> DataFrame:
-    """The rows of a level that may lead their group once some have `changed`.
+def _contenders(store: Store, bests: DataFrame, changed: DataFrame) -> DataFrame:
+    """The laps that may be a driver's best on a track once some have `changed`.
 
-    Those are the changed rows and the present `leaders`. Only a group in which a leader fell back or
-    left needs its other rows as well.
+    Those are the changed laps and the present `bests`. Only where a best got slower or left are the
+    driver's other laps needed as well.
     """
-    compared = leaders.join(changed.withColumnRenamed("lap", "now"), key)
-    weakened = materialize(compared.where("now IS NULL OR now > lap").select(*group))
-    reserves = store.lookup(level, weakened, group, like=changed)
-    unchanged = stack([leaders, reserves]).join(changed.select(*key), key, "left_anti")
+    compared = bests.join(changed.withColumnRenamed("lap", "now"), _DRIVERS_LAP)
+    weakened = materialize(compared.where("now IS NULL OR now > lap").select(*DRIVER_ON_TRACK))
+    reserves = store.lookup(_CLEAN_LAPS, weakened, DRIVER_ON_TRACK, like=changed)
+    unchanged = stack([bests, reserves]).join(changed.select(*_DRIVERS_LAP), _DRIVERS_LAP, "left_anti")
     return stack([unchanged, changed.where("lap IS NOT NULL")])
 
 

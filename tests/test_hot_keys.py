@@ -3,16 +3,18 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.models import pit_laps
 from pitwall.operators.fleet import lap_details
+from pitwall.operators.timing import instant
 from pitwall.plans.heavy_hitters import frequent_keys, look_up
 from pitwall.queries import all_queries, defining_sql
 from pitwall.schema import TABLES
-from pitwall.session import SMALL_BYTES
+from pitwall.session import SLICE_ROWS, SMALL_BYTES
 from pitwall.sources.database import Database
 from pitwall.sources.scratch import materialize
 from pitwall.sources.tables import SourceFolder
@@ -22,6 +24,8 @@ from tests.one_by_one import OneByOne
 from tests.work import measuring
 
 N_LAPS = 8000
+# An instant within the range that the query `race_length` asks about.
+RACE_START = datetime(2024, 1, 8)
 
 
 @pytest.fixture
@@ -100,6 +104,18 @@ def test_reports_spread_the_laps_of_hot_keys(spark, skewed_dir, no_broadcasts, n
     assert 0 < work.busiest_task < N_LAPS / 2
 
 
+@pytest.mark.parametrize("name", ["race_length", "mileage_and_reliability", "track_leaderboard"])
+def test_reports_spread_the_many_drivers_of_a_track_or_car(spark, tmp_path, no_broadcasts, configure, name):
+    configure({SMALL_BYTES.key: 0, SLICE_ROWS.key: 100})
+    folder, query = worlds.write(worlds.club_day(), tmp_path), all_queries()[name]
+    laps = worlds.history(spark, N_LAPS, 1, n_drivers=N_LAPS).withColumn("date_time", instant(RACE_START))
+    pq.write_table(laps.toArrow(), f"{folder}/lap.parquet")
+    with measuring(spark) as work:
+        assert assert_matches_sql(query(spark, folder), folder, defining_sql(query))
+    # The rollup counts each driver on four levels.
+    assert 0 < work.busiest_task < (4 if name == "mileage_and_reliability" else 2) * N_LAPS / 5
+
+
 def test_pit_laps_are_learned_and_scored_without_gathering_a_track(
     spark, skewed_dir, no_broadcasts, tmp_path
 ):

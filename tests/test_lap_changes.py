@@ -99,6 +99,59 @@ def test_a_step_that_changes_no_lap_keeps_its_number(spark, club_dir):
     assert_same_rows(changes.select("commit_no", "id_lap", "change_type"), [(4, 9, "delete")])
 
 
+def test_laps_can_be_read_and_restored_as_of_any_commit(spark, odd_world, odd_dir, tmp_path):
+    db, logs = Database.create(spark, odd_dir, tmp_path), SourceFolder(spark, odd_dir)
+    db.index_lap_keys(n_buckets=2)
+    jobs.amend_laps(db, *(logs[name] for name in LOGS))
+    changes, _ = changes_one_by_one(odd_world)
+    names = [LAP.id, *(field.name for field in LAP.fields)]
+
+    def laps_after(commit_no):
+        laps = {lap[LAP.id]: tuple(lap[name] for name in names) for lap in odd_world["lap"]}
+        for _, id_lap, kind, *values in (row for row in changes if row[0] <= commit_no):
+            laps[id_lap] = (id_lap, *values) if kind in ("insert", "update_after") else None
+        return list(filter(None, laps.values()))
+
+    for commit_no in range(5):
+        assert_same_rows(db.laps_as_of(commit_no).select(*names), laps_after(commit_no))
+    marks = db.high_water("lap")
+    for commit_no in (0, 4):
+        report = jobs.restore_laps(db, commit_no)
+        assert_same_rows(db["lap"].select(*names), laps_after(commit_no))
+        assert_same_rows(report, rows_of(db.lap_changes(after=db.last_lap_commit - 1).drop("commit_no")))
+        assert_totals_match_the_laps(db)
+    assert jobs.restore_laps(db, 4).isEmpty() and db.last_lap_commit == 6 and db.high_water("lap") == marks
+    db.store.compact([LAP_KEYS])
+    assert_same_rows(db[LAP_KEYS].select(*LAP_KEY, LAP.id), rows_of(db["lap"].select(*LAP_KEY, LAP.id)))
+
+
+def test_a_lap_returns_without_its_driver_but_not_without_its_car(spark, club_dir):
+    db = Database.sandbox(spark, club_dir)
+    desk.delete_lap(db, 6)
+    desk.delete(db, "car", 3)
+    desk.delete_lap(db, 9)
+    desk.delete(db, "driver", 4)
+    with pytest.raises(jobs.RuleViolation, match="car 3"):
+        jobs.restore_laps(db, 0)
+    with pytest.raises(ValueError, match="from 0 to 2"):
+        jobs.restore_laps(db, 3)
+    assert_same_rows(jobs.restore_laps(db, 1).select("id_lap", "change_type"), [(9, "insert")])
+    assert_same_rows(db["lap"].select("id_lap"), zip({*range(1, 10)} - {6}))
+
+
+def test_followers_start_over_when_their_database_is_created_anew(spark, club_dir, tmp_path):
+    runner, board, bests = Runner(spark, tmp_path / "checkpoint"), tmp_path / "board", tmp_path / "bests"
+    # Both databases end with the same commit number, so that alone can't tell them apart.
+    for deleted, leaders in [(5, [4, 1]), (1, [5, 2])]:
+        db = Database.attach(spark, club_dir, tmp_path / "db")
+        desk.delete_lap(db, deleted)
+        kept = jobs.revise_personal_bests(db, bests)
+        assert_same_rows(kept.drop("outcome"), rows_of(best_laps(db["lap"], COMBINATION)))
+        retractions.database_leaderboard(runner, db.folder, board).awaitTermination()
+        north = Store(spark, board)[live.BOARD].where("id_track = 1")
+        assert_same_rows(north.select("board_position", "id_lap"), enumerate(leaders, 1))
+
+
 def test_bests_and_the_live_board_follow_every_job_without_being_told(spark, tmp_path):
     world = worlds.club_day()
     world["driver"][1]["driver_name"] = "ADA"

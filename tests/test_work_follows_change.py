@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall import jobs
+from pitwall import desk, jobs
 from pitwall.operators import backlog
 from pitwall.operators.removals import Pass
 from pitwall.session import BROADCAST_KEYS, PIECE_ROWS, SMALL_BYTES
@@ -43,6 +43,17 @@ def test_late_laps_in_every_month_leave_most_stored_laps_unread(spark, year):
     assert_same_rows(year["lap_feed_receipts"].groupBy("outcome").count(), [("accepted", 6), ("unique", 6)])
 
 
+def test_deleting_a_best_lap_and_finding_the_next_leave_most_laps_unread(spark, year, tmp_path):
+    jobs.open_personal_bests(year, tmp_path / "bests")
+    with measuring(spark) as work:
+        losses = jobs.delete_laps(year, log(spark, "lap_deletion", dict(kind="lap", id_lap=8)))
+        left = losses.select("table_name", "row_id", "n_left").collect()
+        bests = jobs.revise_personal_bests(year, tmp_path / "bests")
+    assert 0 < work.read < 0.05 * 260_000
+    assert_same_rows(left, [("lap", 8, 0), ("track", 2, 2), ("car", 1, 260_005)])
+    assert_same_rows(bests.where("id_driver = 4 AND id_track = 2").select("best_ms"), [(43200000,)])
+
+
 def test_rulings_rewrite_only_months_in_which_a_status_changes(spark, year):
     always = dict(start_time=datetime.min, end_time=datetime.max, info_given=True)
     void = [always | dict(info="XXX"), always | dict(id_driver=1, info="XXX"), always | dict(id_driver=2)]
@@ -104,6 +115,20 @@ def test_a_batch_shuffles_no_more_with_ten_times_the_drivers(spark, tmp_path, st
     assert 1000 <= rows_shuffled(100_000) < 1.05 * rows_shuffled(10_000) < 20_000
 
 
+def test_a_free_place_on_the_board_is_filled_without_the_other_bests_of_its_track(spark, club_dir, tmp_path):
+    db, laps = Database.sandbox(spark, club_dir), history(spark, 100_000, 1, n_drivers=100_000)
+    db.apply(Changes(laps, append={"lap": laps}, high_water={"lap": 10**6}))
+    runner = Runner(spark, tmp_path / "checkpoint")
+    retractions.database_leaderboard(runner, db.folder, tmp_path / "board").awaitTermination()
+    desk.delete_lap(db, 100_099)
+    with measuring(spark) as work:
+        retractions.database_leaderboard(runner, db.folder, tmp_path / "board").awaitTermination()
+    assert 0 < work.shuffled < 1000
+    north = Store(spark, tmp_path / "board")[live.BOARD].where("id_track = 1")
+    leaders = [2, 1, *range(99_999, 99_991, -1)]
+    assert_same_rows(north.select("board_position", "id_driver"), enumerate(leaders, 1))
+
+
 def test_personal_bests_are_merged_and_revised_without_shuffling_the_rest(
     spark, club_dir, tmp_path, configure
 ):
