@@ -15,14 +15,13 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.digest_filters import DigestFilters
 from pitwall.llm.expressions import or_empty
+from pitwall.llm.text_buckets import TextBuckets
 from pitwall.plans.heavy_hitters import look_up
 from pitwall.plans.joins import narrow_to_keys, stack
 from pitwall.sources.scratch import materialize, materialize_all
 from pitwall.sources.store import Store, Write
 
 _TEXT = ["digest", "text_sha256"]
-# Saved texts lie in one folder per value of the digest's top six bits, sorted by digest.
-_BUCKET = "CAST(shiftrightunsigned(digest, 58) AS INT) AS bucket"
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,7 @@ class CopyIndex:
     sameness: Sameness
     filters: DigestFilters
     keys: DataFrame
-    content: DataFrame
+    content: TextBuckets
     copies: DataFrame
 
     @classmethod
@@ -58,30 +57,35 @@ class CopyIndex:
     ) -> CopyIndex:
         content = _content(spark.range(0).selectExpr("id AS doc_id", "'' AS text").limit(0), sameness)
         filters = DigestFilters.empty(spark, keys_per_shard)
-        return cls(sameness, filters, _keys(content), content, _text_groups(content))
+        return cls(sameness, filters, _keys(content), TextBuckets.empty(content), _text_groups(content))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, sameness: Sameness = Sameness()) -> CopyIndex:
         """The index last saved in a folder. `sameness` must be the one that it was built with."""
         store = Store(spark, folder)
         filters = DigestFilters(store["filters"], store.state["n_shards"], store.state["keys_per_shard"])
-        return cls(sameness, filters, store["keys"], store["content"], store["copies"])
-
-    def save(self, folder: str) -> CopyIndex:
-        """Write the whole index in one commit, and return it as read from there."""
-        spark = self.keys.sparkSession
-        tables = {"filters": self.filters.table, "keys": self.keys, "copies": self.copies}
-        writes = {name: Write(rows, replaces=True) for name, rows in tables.items()}
-        writes["content"] = Write(self.content, replaces=True, partition_by="bucket", sort_by=["digest"])
-        sizes = {"n_shards": self.filters.n_shards, "keys_per_shard": self.filters.keys_per_shard}
-        Store(spark, folder).commit(writes, sizes)
-        return CopyIndex.load(spark, folder, self.sameness)
+        return cls(sameness, filters, store["keys"], TextBuckets.load(store), store["copies"])
+
+    def save(self, folder: str, purge: bool = False) -> CopyIndex:
+        """Write the index in one commit, and return it as read from there.
+
+        If the folder still holds the index that this one grew from, only the new texts are written, besides
+        the narrow tables. `purge` writes all live texts anew, so that the folder no longer uses the files
+        that hold deleted ones.
+        """
+        store = Store(self.keys.sparkSession, folder)
+        writes, state = self.content.writes(store, purge)
+        narrow = {"filters": self.filters.table, "keys": self.keys, "copies": self.copies}
+        writes |= {name: Write(rows, replaces=True) for name, rows in narrow.items()}
+        state |= {"n_shards": self.filters.n_shards, "keys_per_shard": self.filters.keys_per_shard}
+        store.commit(writes, state)
+        return CopyIndex.load(store.spark, folder, self.sameness)
 
     def insert(self, docs: DataFrame) -> CopyIndex:
         """Add documents, which may be copies of each other or of live ones."""
         texts = _content(docs, self.sameness)
         arrived = materialize(_keys(texts))
-        keys, content = stack([self.keys, arrived]), stack([self.content, texts])
+        keys, content = stack([self.keys, arrived]), self.content.add(texts)
         filters = self.filters.with_room_for(keys.count(), self.keys)
         hits = filters.hits(arrived)
         # A false alarm is new after all. It needs a fingerprint of its own, to outlive the one it hit.
@@ -98,7 +102,7 @@ class CopyIndex:
             self.keys.join(ids, "doc_id", "left_anti"),
         )
         dead = touched.join(_digests_among(keys, touched), "digest", "left_anti")
-        content = self.content.join(ids, "doc_id", "left_anti")
+        content = self.content.delete(ids)
         return replace(self, filters=self.filters.delete(dead), keys=keys, content=content)._verified(touched)
 
     def groups(self) -> DataFrame:
@@ -120,10 +124,9 @@ class CopyIndex:
         return judged.where("group_size IS NULL").union(keepers).select("doc.*")
 
     def _verified(self, suspects: DataFrame) -> CopyIndex:
-        """Work out the `copies` of some digests anew from their texts. Other buckets are left unread."""
-        buckets = [bucket for (bucket,) in suspects.selectExpr(_BUCKET).distinct().collect()]
-        texts = narrow_to_keys(self.content.where(F.col("bucket").isin(buckets)), suspects, ["digest"])
-        found = _text_groups(texts).where("group_size > 1").join(suspects, "digest", "left_semi")
+        """Work out the `copies` of some digests anew from their texts."""
+        groups = _text_groups(self.content.near(suspects))
+        found = groups.where("group_size > 1").join(suspects, "digest", "left_semi")
         others = self.copies.join(suspects, "digest", "left_anti")
         return replace(self, copies=materialize(stack([others, found])))
 
@@ -140,7 +143,7 @@ def drop_exact_duplicates(docs: DataFrame, sameness: Sameness = Sameness()) -> D
 
 def _content(docs: DataFrame, sameness: Sameness) -> DataFrame:
     texts = docs.select("doc_id", sameness.normalize(or_empty("text")).alias("text"))
-    return texts.withColumn("digest", sameness.digest(F.col("text")).cast("bigint")).selectExpr("*", _BUCKET)
+    return texts.withColumn("digest", sameness.digest(F.col("text")).cast("bigint"))
 
 
 def _keys(content: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pitwall.llm import queries
 from pitwall.llm.cuckoo import CuckooFilter, Overflow
 from pitwall.llm.digest_filters import DigestFilters
 from pitwall.llm.exact_duplicates import CopyIndex, Sameness, drop_exact_duplicates, group_exact_duplicates
+from pitwall.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.llm import corpora
 
@@ -121,3 +122,28 @@ def test_an_index_follows_insertions_and_deletions_through_overflow_and_saving(s
         shards.append(index.filters.n_shards)
         rebuilt.append(rebuilding.called)
     assert shards[0] == shards[1] < shards[2] and rebuilt == [False, True, True]
+
+
+def test_saving_appends_only_new_texts_and_an_id_may_return_with_another(spark, tmp_path):
+    def docs(texts):
+        return corpora.table(spark, "documents", texts.items())
+
+    def stored():
+        store = Store(spark, tmp_path)
+        return set(store.paths("content")), store["content"].count()
+
+    live = {1: "a", 2: "a", 3: "b", 4: "c"}
+    first = CopyIndex.empty(spark).insert(docs(live)).save(tmp_path)
+    folders, _ = stored()
+    index = first.delete(docs({2: None, 3: None})).insert(docs({2: "b", 3: "b"})).save(tmp_path)
+    assert folders < stored()[0] and stored()[1] == 6
+
+    index = index.insert(docs({0: "a", 5: "b"}))
+    assert_same_rows(index.groups(), by_dictionary((live | {2: "b", 0: "a", 5: "b"}).items()))
+    index = index.save(tmp_path, purge=True).delete(docs({5: None}))
+    assert folders.isdisjoint(stored()[0]) and stored()[1] == 6
+    assert_same_rows(index.groups(), by_dictionary((live | {2: "b", 0: "a"}).items()))
+
+    # The folder has moved on since `first` was read from it, so that index is written whole.
+    assert_same_rows(first.save(tmp_path).groups(), by_dictionary(live.items()))
+    assert stored()[1] == len(live)
