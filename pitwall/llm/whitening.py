@@ -1,7 +1,8 @@
 """Whitening embeddings: turning them so that their covariance is the identity.
 
 Spark computes the covariance over all vectors and applies the result to them. Only matrices of the
-vectors' dimension reach the driver, where `eigenvectors` decomposes them.
+vectors' dimension reach the driver, where `eigenvectors` decomposes them. The `Moments` of a fit can be
+saved, to whiten later vectors alike, and added to those of new vectors without reading the old ones again.
 """
 
 from __future__ import annotations
@@ -12,14 +13,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.eigenvectors import decompose
 from pitwall.llm.shingles import bounds_of
 from pitwall.llm.tasks import map_partitions, ship_library
+from pitwall.sources.store import Store, publish
 
 _MOMENTS = "dimension int, n bigint, mean array<double>, scatter array<double>"
+_SAVED = "moments"
 # The moments of all tasks are merged in this many lanes first, so that no task merges them all.
 _LANES = 64
 # Below this share of the largest eigenvalue, a component's variance is lost in rounding.
@@ -44,8 +47,23 @@ class Moments:
         centred = near - middle
         return cls(len(vectors), vectors[0] + middle, centred.T @ centred)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Moments:
+        """The moments last saved in a folder."""
+        return _from_row(Store(spark, folder)[_SAVED].first())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the moments without loss, in place of any that the folder holds."""
+        arrays = {"mean": self.mean, "scatter": self.scatter.ravel()}
+        row = {name: pa.array([values], pa.list_(pa.float64())) for name, values in arrays.items()}
+        publish(spark.createDataFrame(pa.table({"n": [self.n], **row})), folder, _SAVED)
+
     def __add__(self, other: Moments) -> Moments:
-        """The pairwise update of Chan, Golub and LeVeque."""
+        """The pairwise update of Chan, Golub and LeVeque. Moments of no vectors change nothing."""
+        if not (self.n and other.n):
+            return self if self.n else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"vectors of {len(self.mean)} and {len(other.mean)} entries can't share a fit")
         n, step = self.n + other.n, other.mean - self.mean
         between = np.outer(step, step) * (self.n * other.n / n)
         return Moments(n, self.mean + step * (other.n / n), self.scatter + other.scatter + between)
@@ -68,6 +86,14 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def of(cls, found: Moments, n_components: int | None = None) -> Whitening:
+        """Up to `n_components` principal components of some moments' covariance; by default all."""
+        variances, components, _ = decompose(found.covariance)
+        variances = np.where(variances > _LEAST_VARIANCE * variances.max(initial=0), variances, 0.0)
+        total = float(found.covariance.trace())
+        return cls(found.n, found.mean, components[:, :n_components], variances[:n_components], total)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""
@@ -106,11 +132,7 @@ def fit_whitening(rows: DataFrame, column: str = "embedding", n_components: int
     beyond 1e100, and those of another than the most common length (the shortest, if tied). A repeated row
     counts each time, and other columns are ignored. Without vectors there are no components.
     """
-    found = moments(rows, column)
-    variances, components, _ = decompose(found.covariance)
-    variances = np.where(variances > _LEAST_VARIANCE * variances.max(initial=0), variances, 0.0)
-    total = float(found.covariance.trace())
-    return Whitening(found.n, found.mean, components[:, :n_components], variances[:n_components], total)
+    return Whitening.of(moments(rows, column), n_components)
 
 
 def moments(rows: DataFrame, column: str) -> Moments:
@@ -121,7 +143,11 @@ def moments(rows: DataFrame, column: str) -> Moments:
     merged = map_partitions(per_lane.repartition("dimension"), _merge, _MOMENTS)
     if not (found := merged.orderBy(F.desc("n"), "dimension").first()):
         return Moments(0, np.zeros(0), np.zeros((0, 0)))
-    return Moments(found.n, np.array(found.mean), np.reshape(found.scatter, (found.dimension, -1)))
+    return _from_row(found)
+
+
+def _from_row(row: Row) -> Moments:
+    return Moments(row.n, np.array(row.mean), np.reshape(row.scatter, (len(row.mean),) * 2))
 
 
 def _usable(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:

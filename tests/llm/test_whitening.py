@@ -7,7 +7,7 @@ import pytest
 
 from pitwall.llm import queries
 from pitwall.llm.eigenvectors import decompose, refine, rough_vectors
-from pitwall.llm.whitening import fit_whitening
+from pitwall.llm.whitening import Moments, Whitening, fit_whitening, moments
 from tests.llm import corpora
 
 SPECTRA = {
@@ -106,3 +106,18 @@ def test_far_vectors_in_many_partitions_keep_their_digits_and_their_columns(spar
     assert np.allclose(whitening.variances, exact, rtol=1e-6, atol=0)
     assert whitening.identity_error(rows) < 1e-6
     assert whitening.apply(rows).columns == rows.columns
+
+
+def test_a_saved_fit_takes_in_new_vectors_as_if_all_had_come_at_once(spark, tmp_path):
+    def moments_of(vectors):
+        return moments(spark.createDataFrame(zip(vectors.tolist()), "embedding array<double>"), "embedding")
+
+    vectors = np.random.default_rng(4).normal(size=(300, 4)) * [1, 2, 3, 4] + np.arange(300)[:, None] + 1e6
+    moments_of(vectors[:0]).save(spark, tmp_path)
+    for part in np.split(vectors, [100, 100]):
+        (Moments.load(spark, tmp_path) + moments_of(part)).save(spark, tmp_path)
+    saved = Moments.load(spark, tmp_path)
+    exact = np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[::-1]
+    assert saved.n == 300 and np.allclose(Whitening.of(saved, 3).variances, exact[:3], rtol=1e-9, atol=0)
+    with pytest.raises(ValueError, match="4 and 1 entries"):
+        saved + Moments.of(vectors[:, :1])
