@@ -10,6 +10,8 @@ import os
 import warnings
 from datetime import UTC, datetime
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -222,13 +224,17 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that `fit_whitening` leaves out, or with an entry too large for a long, give no result.
     """
-    on_grid = """transform(CAST(embedding AS ARRAY<DOUBLE>),
-        entry -> if(abs(entry) < 1.4e17, floor(64 * entry) + 1000000, NULL)) AS x"""
-    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", on_grid)
+    # NaN counts as the greatest number, and a search of an array with a null entry is never false.
+    is_proper = """array_min(embedding) > -1.4e17 AND array_max(embedding) < 1.4e17
+        AND NOT array_contains(embedding, float('NaN'))"""
+    on_grid = F.expr("transform(embedding, e -> if(abs(e) < 1.4e17, floor(64 * double(e)) + 1000000, NULL))")
+    vectors = read_table(spark, data_dir, "embeddings").where(is_proper).withColumn("x", on_grid)
     whitening = fit_whitening(vectors, "x", _WHITENED_COMPONENTS)
-    fitted = vectors.where(f"size(x) = {len(whitening.mean) or 'NULL'} AND forall(x, e -> e IS NOT NULL)")
+    fitted = vectors.where(f"size(embedding) = {len(whitening.mean) or 'NULL'}").select("vec_id", "x")
     measured = whitening.apply(fitted, "x").withColumn("deviation", _deviation(fitted, whitening.n))
-    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+    # Every fitted vector has components. An inner explode would whiten it a second time to check that.
+    components = F.posexplode_outer("whitened").alias("place", "value")
+    return measured.select("vec_id", "deviation", components).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(whitening.n).cast("bigint").alias("n"),
@@ -241,14 +247,19 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _deviation(vectors: DataFrame, n: int) -> Column:
     """The squared distance of `x` from the mean of its `n` vectors, times n², exactly; null beyond a long."""
-    sums = vectors.selectExpr("posexplode(x)").groupBy("pos").agg(F.expr("sum(CAST(col AS DECIMAL(28, 0)))"))
+    entries = vectors.selectExpr("posexplode_outer(x)")
+    sums = entries.groupBy("pos").agg(F.expr("sum(CAST(col AS DECIMAL(28, 0)))"))
     means = [divmod(int(total), n) for _, total in sorted(sums.collect())]
-    wholes, rests = (constant_array([mean[part] for mean in means], "bigint") for part in (0, 1))
-    scaled = F.zip_with(
-        "x", wholes, lambda entry, whole: F.try_multiply(F.try_subtract(entry, whole), F.lit(n))
-    )
-    gaps = F.zip_with(scaled, rests, lambda entry, rest: F.try_subtract(entry, rest))
-    return F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    wholes, rests = (np.array([mean[part] for mean in means], np.int64) for part in (0, 1))
+
+    @F.arrow_udf("bigint")
+    def squared_gaps(x: pa.Array) -> pa.Array:
+        near = x.flatten().to_numpy().reshape(len(x), len(wholes)) - wholes
+        # Whole numbers wrap around at 2^64. A rough sum tells where they did, and the sign shows the rest.
+        exact, rough = (((n * gaps - rests) ** 2).sum(axis=1) for gaps in (near, near.astype(float)))
+        return pa.array(exact, mask=(rough > 1.5 * 2**63) | (exact < 0))
+
+    return squared_gaps("x")
 
 
 DEVIATIONS_SQL = """

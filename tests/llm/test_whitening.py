@@ -121,3 +121,13 @@ def test_a_saved_fit_takes_in_new_vectors_as_if_all_had_come_at_once(spark, tmp_
     assert saved.n == 300 and np.allclose(Whitening.of(saved, 3).variances, exact[:3], rtol=1e-9, atol=0)
     with pytest.raises(ValueError, match="4 and 1 entries"):
         saved + Moments.of(vectors[:, :1])
+
+
+@pytest.mark.parametrize("far", [2.0**24, 3 * 2.0**23, 2.0**25, 2.0**56])
+def test_a_deviation_is_exact_while_it_fits_a_long_and_null_beyond(spark, tmp_path, far):
+    entries = [far, 1 / 64, 0.0]
+    folder = corpora.write(tmp_path, embeddings=enumerate([entry] for entry in entries))
+    grid = [int(64 * entry) for entry in entries]
+    exact = [(len(grid) * x - sum(grid)) ** 2 for x in grid]
+    found = [row.deviation for row in sorted(queries.whitened_embeddings(spark, folder).collect())]
+    assert found == [value if value < 2**63 else None for value in exact]
