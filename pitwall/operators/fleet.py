@@ -12,7 +12,7 @@ from pitwall.functions.laps import RETIRED, is_marked
 from pitwall.functions.numbers import percentage
 from pitwall.operators.car_search import car_specifications
 from pitwall.operators.leaderboards import driver_details
-from pitwall.plans.heavy_hitters import look_up, look_up_each
+from pitwall.plans.heavy_hitters import look_up, look_up_each, look_up_in_lanes
 from pitwall.plans.sizes import fits_broadcast
 from pitwall.schema import COMBINATION, DRIVETRAINS
 from pitwall.sources.scratch import materialize, materialize_all
@@ -113,13 +113,13 @@ def mileage_and_reliability(laps: DataFrame, cars: DataFrame, tracks: DataFrame)
     )
     levels = ["id_manufacturer", "id_engine", "id_car"]
     per_driver = (
-        look_up(counted, lengths, ["id_track"], "inner", COMBINATION, drawn_from=laps)
+        look_up_in_lanes(counted, lengths, "id_track", COMBINATION)
         .withColumn("metres", F.expr("(n_laps - n_retired) * metres"))
         .groupBy("id_car", "id_driver")
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
     return (
-        look_up(per_driver, cars.select(*levels), ["id_car"], "inner", ["id_driver"], drawn_from=laps)
+        look_up_in_lanes(per_driver, cars.select(*levels), "id_car", ["id_driver"])
         .rollup(*levels)
         .agg(
             grain,

@@ -21,6 +21,7 @@ from pitwall.sources.scratch import materialize
 # A key outside the most frequent `n` has under 1/n of the rows: here, a quarter of a partition's share.
 _HOT_KEYS_PER_PARTITION = 4
 _SAMPLED_BYTES_PER_HOT_KEY = 2**18
+_LANES_PER_PARTITION = 4
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -80,3 +81,16 @@ def look_up_each(
     for key, table in parents.items():
         joined = look_up(joined, table, [key], "left", identity or rows.columns, drawn_from=origin)
     return joined
+
+
+def look_up_in_lanes(rows: DataFrame, parents: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """An inner `look_up` that needs neither a sample nor a broadcast, for narrow rows such as totals.
+
+    The rows of every key are dealt into lanes by their `identity`, and its parent is copied to those in use.
+    """
+    if fits_broadcast(parents):
+        return rows.join(parents, key)
+    n_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    dealt = materialize(rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(n_lanes))))
+    copies = dealt.select(key, "_lane").distinct().join(parents, key)
+    return dealt.join(copies, [key, "_lane"]).drop("_lane")
