@@ -7,6 +7,7 @@ query, and the tests hold the query to it.
 from __future__ import annotations
 
 import os
+import secrets
 import warnings
 from datetime import UTC, datetime
 
@@ -40,14 +41,24 @@ _TOKENIZER = "piece_bpe_32k.model"
 _WHITENED_COMPONENTS = 32
 # The table of pages doesn't say when they were fetched.
 _UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
+# Drawn once, so that all queries of one run give a value the same pseudonym.
+_SECRET_OF_THIS_RUN = secrets.token_hex(32)
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The key in `SECRET_SETTING`. Without one, only a local trial run goes ahead, under a public key."""
+    """The key in `SECRET_SETTING`. Without one, a cluster uses a random key and a local trial a public one.
+
+    The random key isn't saved, so its pseudonyms can't be restored later or matched with another run's.
+    """
     if secret := spark.conf.get(SECRET_SETTING, None):
         return secret
     if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {SECRET_SETTING} to a secret of your own")
+        warnings.warn(
+            f"{SECRET_SETTING} is unset, so this run uses a random key: "
+            "no later run can restore or repeat its pseudonyms",
+            stacklevel=2,
+        )
+        return _SECRET_OF_THIS_RUN
     warnings.warn(f"{SECRET_SETTING} is unset, so anyone can undo these pseudonyms", stacklevel=2)
     return "trial run"
 

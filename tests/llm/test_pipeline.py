@@ -65,3 +65,12 @@ def test_each_stage_takes_odd_rows_and_none(spark, tmp_path, configure, name):
     else:
         assert result.dtypes == docs.dtypes
         assert_same_rows(result, rows_of(docs.distinct() if name == "near_dedup" else docs))
+
+
+def test_personal_data_is_replaced_on_a_cluster_without_a_configured_key(spark, monkeypatch):
+    docs = corpora.documents(spark, [ADDRESS, ADDRESS])
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    spark.conf.unset(SECRET_SETTING)
+    with pytest.warns(UserWarning, match="random key"):
+        first, second = corpus_pipeline.replace_personal_data(spark, docs, "").collect()
+    assert first.text == second.text != ADDRESS
