@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pitwall import jobs
 from pitwall.session import SMALL_BYTES
 from pitwall.sources.database import Changes, Database
+from pitwall.sources.key_ranges import FIRST_RANGE, range_of
 from pitwall.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.work import measuring
@@ -41,3 +42,13 @@ def test_scattered_laps_are_deleted_and_restored_without_shuffling_their_neighbo
         jobs.restore_laps(season, commit_no=1)
     assert_same_rows(season["lap"], before)
     assert work.shuffled < N_LAPS / 2
+
+
+@pytest.mark.parametrize("n_starts", [1, 6, 255, 256])
+def test_keys_find_their_ranges_in_compiled_code(spark, n_starts):
+    starts = range(-4, 3 * n_starts - 4, 3)
+    keys = spark.range(-9, 800).selectExpr("nullif(id, -9) AS key")
+    found = keys.select("key", range_of("key", starts))
+    expected = [(k, str(max((s for s in starts if s <= k), default=FIRST_RANGE))) for k in range(-8, 800)]
+    assert_same_rows(found, [(None, FIRST_RANGE), *expected])
+    assert found._jdf.queryExecution().executedPlan().toString().startswith("*") == (n_starts < 256)
