@@ -36,10 +36,13 @@ def correct_laps(feed: DataFrame, laps: DataFrame) -> Changes:
     """
     values = [field.name for field in _CORRECTED]
     applied = [check for check in rules.checks([LAP]) if check.field in _CORRECTED]
-    keyed = rules.lap_offers(feed.distinct()).dropna(subset=LAP_KEY)
-    offers = materialize(rules.with_first_fault(keyed, applied))
-    stored = laps_like(laps, offers).select(*LAP_KEY, LAP.id, F.struct(*values, "lap_info").alias("stored"))
-    corrections = materialize(offers.join(stored, LAP_KEY))
+    offers = rules.lap_offers(feed)
+    # Most rows of a feed are new laps, so the keys alone decide which are worth shuffling whole.
+    keys = materialize(offers.select(*LAP_KEY)).dropna()
+    stored = laps_like(laps, keys).select(*LAP_KEY, LAP.id, F.struct(*values, "lap_info").alias("stored"))
+    resent = materialize(stored.join(keys, LAP_KEY, "left_semi"))
+    checked = rules.with_first_fault(narrow_to_keys(offers, resent, LAP_KEY).distinct(), applied)
+    corrections = materialize(checked.join(resent, LAP_KEY))
 
     last = f"max(if(rule_name IS NULL, struct(seq, {', '.join(values)}), NULL)) AS last"
     per_lap = corrections.groupBy(LAP.id, "date_time", "stored").agg(

@@ -52,3 +52,22 @@ def test_keys_find_their_ranges_in_compiled_code(spark, n_starts):
     expected = [(k, str(max((s for s in starts if s <= k), default=FIRST_RANGE))) for k in range(-8, 800)]
     assert_same_rows(found, [(None, FIRST_RANGE), *expected])
     assert found._jdf.queryExecution().executedPlan().toString().startswith("*") == (n_starts < 256)
+
+
+def bulk_feed(spark):
+    """A lap for each of the first seconds of 2020. Those of the first ten minutes are delivered twice."""
+    lap = dict(id_driver=1, id_track=1, id_car=1, laptime="00:00:01")
+    second = "string(TIMESTAMP_NTZ '2020-01-01 00:00:00' + seq * INTERVAL 1 SECOND)"
+    feed = many(spark, "lap_feed", N_LAPS, lap, date_time=second)
+    return feed.union(feed.where("seq <= 600"))
+
+
+def test_corrections_are_found_by_their_keys_before_whole_rows_move(spark, season):
+    feed = bulk_feed(spark)
+    with measuring(spark) as work:
+        report = jobs.correct_laps(season, feed)
+    resent = range(0, N_LAPS, 600)
+    assert_same_rows(report.select("correction_seq", "changed"), [(seq, True) for seq in resent])
+    assert_same_rows(season["lap_correction_receipts"].select("seq"), zip(resent))
+    assert season["lap"].where("id_lap >= 100 AND laptime_ms = 1000").count() == len(resent)
+    assert work.shuffled < 2.5 * N_LAPS
