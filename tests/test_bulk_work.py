@@ -1,5 +1,7 @@
 """Jobs that reach into every part of a large table move few of the rows that they leave as they are."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from pitwall.sources.key_ranges import FIRST_RANGE, range_of
 from pitwall.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.work import measuring
-from tests.worlds import history, log
+from tests.worlds import NEW_YEAR, history, log
 
 N_LAPS = 10_000
 
@@ -71,3 +73,18 @@ def test_corrections_are_found_by_their_keys_before_whole_rows_move(spark, seaso
     assert_same_rows(season["lap_correction_receipts"].select("seq"), zip(resent))
     assert season["lap"].where("id_lap >= 100 AND laptime_ms = 1000").count() == len(resent)
     assert work.shuffled < 2.5 * N_LAPS
+
+
+def scattered_rulings(spark, **values):
+    """Rulings that each disqualify the one lap at the start of a week."""
+    times = [NEW_YEAR + timedelta(weeks=week) for week in range(10)]
+    rulings = [dict(id_driver=1, start_time=time, end_time=time, info_given=False) for time in times]
+    return log(spark, "lap_ruling", *(ruling | values for ruling in rulings))
+
+
+def test_scattered_laps_are_relabelled_without_shuffling_their_neighbours(spark, season):
+    with measuring(spark) as work:
+        jobs.relabel_laps(season, scattered_rulings(spark))
+    statuses = season["lap"].where("id_lap >= 100").groupBy("lap_info").count()
+    assert_same_rows(statuses, [("DSQ", 10), (None, N_LAPS - 10)])
+    assert work.shuffled < N_LAPS / 2
