@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.session import SMALL_BYTES
-from pitwall.sources.database import Changes, Database
+from pitwall.sources.database import Changes, Database, lap_totals
 from pitwall.sources.key_ranges import FIRST_RANGE, range_of
 from pitwall.sources.scratch import materialize
 from tests.compare import assert_same_rows
@@ -88,3 +88,13 @@ def test_scattered_laps_are_relabelled_without_shuffling_their_neighbours(spark,
     statuses = season["lap"].where("id_lap >= 100").groupBy("lap_info").count()
     assert_same_rows(statuses, [("DSQ", 10), (None, N_LAPS - 10)])
     assert work.shuffled < N_LAPS / 2
+
+
+def test_the_totals_of_all_laps_take_one_shuffle_of_them(spark, season):
+    expected = {name: rows.collect() for name, rows in lap_totals(season).items()}
+    columns = {name: rows.columns for name, rows in lap_totals(season).items()}
+    with measuring(spark) as work:
+        season.keep_lap_totals()
+    for name, rows in lap_totals(season).items():
+        assert_same_rows(rows.select(*columns[name]), expected[name])
+    assert work.shuffled < 1.5 * N_LAPS
