@@ -20,7 +20,7 @@ from pitwall.operators.removals import NEVER, Settlement, draft_living_versions,
 from pitwall.operators.roster import ROW
 from pitwall.operators.rulings import interleave_rulings
 from pitwall.plans.heavy_hitters import look_up
-from pitwall.plans.joins import sift_keys, stack
+from pitwall.plans.joins import join_sparse, sift_keys, stack, without_copies
 from pitwall.plans.numbering import number_rows
 from pitwall.plans.sizes import fits_broadcast
 from pitwall.schema import CATALOG, CATALOG_CHANGES, DRIVER, ENGINE, FEED, LAP, RULINGS, Field
@@ -48,8 +48,9 @@ class _Verdicts(NamedTuple):
 
 def take_turns(logs: Mapping[str, DataFrame]) -> tuple[DataFrame, int]:
     """Merge the logs into one queue, with a `turn` from 1 by time of arrival; also its length."""
+    once = {log: without_copies(logs[log], "seq") for log in WRITE_LOGS}
     requests = stack(
-        logs[log].distinct().selectExpr("received_at", f"{rank} AS rank", "seq", f"struct(*) AS {log}")
+        once[log].selectExpr("received_at", f"{rank} AS rank", "seq", f"struct(*) AS {log}")
         for rank, log in enumerate(WRITE_LOGS)
     )
     return number_rows(requests, ["received_at", "rank", "seq"], "turn")
@@ -178,4 +179,4 @@ def _with_living(rows: DataFrame, links: Sequence[Field], lives: DataFrame) -> D
     found = [
         f"array_contains(lacks, '{link.parent}') IS NOT TRUE AS {rules.found_column(link)}" for link in links
     ]
-    return rows.join(failures, "seq", "left").selectExpr(*rows.columns, *found)
+    return join_sparse(rows, failures, ["seq"]).selectExpr(*rows.columns, *found)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.operators import backlog
 from pitwall.session import SMALL_BYTES
 from pitwall.sources.database import Changes, Database, lap_totals
 from pitwall.sources.key_ranges import FIRST_RANGE, range_of
@@ -98,3 +99,15 @@ def test_the_totals_of_all_laps_take_one_shuffle_of_them(spark, season):
     for name, rows in lap_totals(season).items():
         assert_same_rows(rows.select(*columns[name]), expected[name])
     assert work.shuffled < 1.5 * N_LAPS
+
+
+def test_a_backlog_is_put_in_order_with_one_shuffle_of_its_text(spark, configure):
+    configure({SMALL_BYTES.key: 0})
+    # Made up for the test: 512 characters that don't compress, in place of a status.
+    noise = F.expr("array_join(transform(sequence(1, 4), n -> sha2(concat(n, ' ', seq), 512)), '')")
+    feed = bulk_feed(spark).withColumn("lap_info", noise)
+    logs = {name: log(spark, name) for name in backlog.WRITE_LOGS} | {"lap_feed": feed}
+    with measuring(spark) as work:
+        queue, length = backlog.take_turns(logs)
+    assert length == queue.where("turn = seq + 1").count() == N_LAPS
+    assert work.shuffled_bytes < 1.6 * 512 * N_LAPS

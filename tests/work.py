@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 class Work:
     read: int = 0
     shuffled: int = 0
+    shuffled_bytes: int = 0
     written: int = 0
     # The most rows that one task got from a shuffle.
     busiest_task: int = 0
@@ -35,6 +36,7 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
     for stage in stages_after(before):
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
+        work.shuffled_bytes += stage.shuffleWriteBytes()
         work.written += stage.outputRecords()
         if stage.shuffleReadRecords() > work.busiest_task:
             tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), 10_000).iterator()
