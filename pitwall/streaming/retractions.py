@@ -19,8 +19,9 @@ from pitwall.operators.amendments import deletion_requests
 from pitwall.operators.rules import passing
 from pitwall.operators.rulings import read_rulings, ruled_status
 from pitwall.operators.timing import DRIVER_ON_TRACK
-from pitwall.plans.joins import sift_near_ranges, split_near_ranges, stack
+from pitwall.plans.joins import sift_near_ranges, split_by_keys, split_near_ranges, stack
 from pitwall.plans.layers import as_layers, top_layers, with_layer
+from pitwall.plans.sizes import is_small
 from pitwall.schema import DELETIONS, LAP, LAP_KEY, RULINGS
 from pitwall.sources.database import Database
 from pitwall.sources.following import bookmark, has_lost_track, unseen_changes
@@ -156,18 +157,31 @@ def _judge(store: Store, laps: DataFrame, ids: DataFrame, ranges: DataFrame) ->
     named = _once(store.lookup(_DELETED_IDS, open_laps, [LAP.id], like=ids), ids)
 
     facts = [
-        open_laps.selectExpr(LAP.id, "is_new", f"struct({', '.join(_SEEN)}) AS lap"),
         covered.selectExpr(LAP.id, "layer.is_new", f"kind != '{_RULING}' AS deletes", "layer"),
         named.selectExpr("*", "true AS deletes"),
     ]
-    verdicts = stack(facts).groupBy(LAP.id).agg(
+    return _apply_orders(open_laps, stack(facts))
+
+
+def _apply_orders(laps: DataFrame, facts: DataFrame) -> DataFrame:
+    """The laps that are new or have a new fact, with whether each `counts`.
+
+    In a large batch, the laps that have no fact and share their id with no other aren't shuffled whole.
+    """
+    doubtful, plain = laps.selectExpr(LAP.id, "is_new", f"struct({', '.join(_SEEN)}) AS lap"), []
+    if not is_small(laps):
+        repeated = laps.groupBy(LAP.id).count().where("count > 1").select(LAP.id)
+        facts = materialize(stack([facts, repeated]))
+        doubtful, others = split_by_keys(doubtful, facts, [LAP.id])
+        plain = [others.withColumnRenamed("is_new", "is_news")]
+    verdicts = stack([doubtful, facts]).groupBy(LAP.id).agg(
         F.max("lap").alias("lap"),
         F.bool_or("is_new").alias("is_news"),
         F.bool_or("deletes").alias("is_deleted"),
         F.expr("max(layer) FILTER (WHERE NOT deletes) AS ruling"),
     )
-    ruled = verdicts.where("lap IS NOT NULL AND is_news").select("lap.*", "is_deleted", "ruling")
-    ruled = ruled.withColumn("lap_info", ruled_status())
+    news = stack([verdicts, *plain]).where("lap IS NOT NULL AND is_news")
+    ruled = news.select("lap.*", "is_deleted", "ruling").withColumn("lap_info", ruled_status())
     return ruled.withColumn("counts", F.expr("is_deleted IS NOT TRUE") & is_clean())
 
 
