@@ -20,7 +20,7 @@ from pitwall.functions.laps import checked_status, fails_split_check
 from pitwall.operators import rules
 from pitwall.operators.splits import SPLIT_AUDIT, invalidated_laps
 from pitwall.plans.first_come import losers
-from pitwall.plans.joins import narrow_to_keys, stack
+from pitwall.plans.joins import join_sparse, narrow_to_keys, stack, without_copies
 from pitwall.plans.numbering import number_rows
 from pitwall.schema import BY_SEQ, FEED, LAP, LAP_KEY
 from pitwall.sources.database import Changes
@@ -39,7 +39,7 @@ type StoredKeys = DataFrame | KeyIndex
 
 def screen_feed(feed: DataFrame, stored: Tables) -> DataFrame:
     """One offer per `seq`, with the first row rule that it breaks. No value makes this fail."""
-    offers = rules.with_parents(rules.lap_offers(feed.distinct()), LAP.links, stored)
+    offers = rules.with_parents(rules.lap_offers(without_copies(feed, "seq")), LAP.links, stored)
     return materialize(rules.with_first_fault(offers, rules.checks([LAP])))
 
 
@@ -50,7 +50,7 @@ def judge_feed(screened: DataFrame, laps: StoredKeys, arrival: Sequence[str] = B
     """
     candidates = rules.passing(screened).select(*LAP_KEY, "seq", "sent.received_at")
     is_repeat = "rule_name IS NULL AND n_copies > 1 AND seq IS DISTINCT FROM kept_seq"
-    return screened.join(_repeated_keys(candidates, laps, arrival), LAP_KEY, "left").withColumns(
+    return join_sparse(screened, _repeated_keys(candidates, laps, arrival), LAP_KEY).withColumns(
         {
             "rule_name": F.expr(f"if({is_repeat}, '{rules.UNIQUE}', rule_name)"),
             "column_name": F.expr(f"if({is_repeat}, 'lap_key', column_name)"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.laps import fails_split_check
 from pitwall.operators import rules
-from pitwall.plans.joins import split_near_ranges, stack
+from pitwall.plans.joins import join_sparse, split_near_ranges, stack
 from pitwall.plans.layers import INSTANT, as_layers, layers_beneath, least_within, top_layers, with_layer
 from pitwall.plans.ordered import latest, ordered_groups, previous, row_number
 from pitwall.plans.ranges import points_in_ranges, range_totals
@@ -233,5 +233,5 @@ def _coverage(laps: DataFrame, rulings: DataFrame) -> DataFrame:
 
 
 def _relabelled(laps: DataFrame, decided: DataFrame) -> DataFrame:
-    ruled = laps.join(decided.selectExpr("id_lap", "lap_info AS code", "ruling_seq"), "id_lap", "left")
+    ruled = join_sparse(laps, decided.selectExpr("id_lap", "lap_info AS code", "ruling_seq"), ["id_lap"])
     return ruled.withColumn("lap_info", F.expr("if(ruling_seq IS NULL, lap_info, code)"))

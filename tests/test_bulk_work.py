@@ -128,3 +128,15 @@ def test_arriving_laps_that_no_order_reaches_are_shuffled_whole_only_once(spark,
     void = {101, *range(100, 100 + N_LAPS, 7 * 144)}
     assert_same_rows(verdicts, [(lap, lap not in void) for lap in range(100, 100 + N_LAPS)])
     assert work.shuffled_bytes < 48 * N_LAPS
+
+
+def test_the_report_of_a_replay_shuffles_few_laps_without_a_ruling(spark, season):
+    rulings = scattered_rulings(spark, received_at=NEW_YEAR.replace(year=2099))
+    report = jobs.replay_laps_and_rulings(season, bulk_feed(spark).where("seq < 100"), rulings)
+    with measuring(spark) as work:
+        statuses = report.where("year(date_time) = 2020").groupBy("lap_info").count().collect()
+    assert_same_rows(statuses, [("DSQ", 10), (None, N_LAPS + 99 - 10)])
+    assert_same_rows(season["lap"].where("id_lap >= 100").groupBy("lap_info").count(), statuses)
+    outcomes = season["lap_feed_receipts"].groupBy("outcome").count()
+    assert_same_rows(outcomes, [("accepted", 99), ("unique", 1)])
+    assert work.shuffled < N_LAPS / 10
