@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,25 +21,33 @@ def fit_effects(cells: DataFrame, priors: Mapping[str, float], sweeps: int) -> d
     columns' effects in turn to the mean of what the others leave unexplained. A prior counts as
     that many more values of 0, which pulls rarely seen ids towards no effect. Returns a table of
     id, `n` and `effect` per column.
+
+    The cells carry their effects along, so each new table of them is broadcast or shuffled only once.
     """
     effects: dict[str, DataFrame] = {}
+    newest: dict[str, DataFrame] = {}
     passes = Passes(cells.sparkSession)
     for _ in range(sweeps):
         with passes.next():
             for column, prior in priors.items():
-                others = {name: table for name, table in effects.items() if name != column}
-                mean = F.expr(f"sum(total - n * effects) / (sum(n) + {prior}) AS effect")
-                explained = with_effects(cells, others).groupBy(column)
-                effects[column] = materialize(explained.agg(F.expr("sum(n) AS n"), mean))
+                if newest:
+                    outdated = [f"{name}_effect" for name in newest]
+                    cells = materialize(with_effects(cells.drop(*outdated), newest).drop("effects"))
+                others = _sum_sql(name for name in effects if name != column)
+                mean = F.expr(f"sum(total - n * ({others})) / (sum(n) + {prior}) AS effect")
+                newest = {column: materialize(cells.groupBy(column).agg(F.expr("sum(n) AS n"), mean))}
+                effects |= newest
     return effects
 
 
 def with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
     """Add `effects`, the sum of the row's effects. An unseen id has none."""
     named = {key: table.selectExpr(key, f"effect AS {key}_effect") for key, table in effects.items()}
-    rows = look_up_each(rows, named)
-    terms = ["0D", *(f"coalesce({column}_effect, 0D)" for column in effects)]
-    return rows.selectExpr("*", f"{' + '.join(terms)} AS effects")
+    return look_up_each(rows, named).selectExpr("*", f"{_sum_sql(effects)} AS effects")
+
+
+def _sum_sql(columns: Iterable[str]) -> str:
+    return " + ".join(["0D", *(f"coalesce({column}_effect, 0D)" for column in columns)])
 
 
 def driver_car_effects(laps: DataFrame, sweeps: int = 10, prior_laps: int = 5) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.models.effects import fit_effects
 from pitwall.operators import backlog
 from pitwall.session import SMALL_BYTES
 from pitwall.sources.database import Changes, Database, lap_totals
@@ -140,3 +141,14 @@ def test_the_report_of_a_replay_shuffles_few_laps_without_a_ruling(spark, season
     outcomes = season["lap_feed_receipts"].groupBy("outcome").count()
     assert_same_rows(outcomes, [("accepted", 99), ("unique", 1)])
     assert work.shuffled < N_LAPS / 10
+
+
+def test_a_fit_broadcasts_each_table_of_effects_once(spark):
+    expected = {"id_track": 5.0, "id_car": 4.5, "id_driver": 3.25}
+    ids = [f"xxhash64(id, '{column}') AS {column}" for column in expected]
+    cells = materialize(spark.range(0, 60_000, 1, 2).selectExpr(*ids, "1L AS n", "16D AS total"))
+    with measuring(spark) as work:
+        effects = fit_effects(cells, dict.fromkeys(expected, 1), sweeps=2)
+    for column, effect in expected.items():
+        assert_same_rows(effects[column].groupBy("effect").count(), [(effect, 60_000)])
+    assert work.collected_bytes < 4_500_000

@@ -14,6 +14,7 @@ class Work:
     read: int = 0
     shuffled: int = 0
     shuffled_bytes: int = 0
+    collected_bytes: int = 0
     written: int = 0
     # The most rows that one task got from a shuffle.
     busiest_task: int = 0
@@ -37,6 +38,7 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
         work.read += stage.inputRecords()
         work.shuffled += stage.shuffleWriteRecords()
         work.shuffled_bytes += stage.shuffleWriteBytes()
+        work.collected_bytes += stage.resultSize()
         work.written += stage.outputRecords()
         if stage.shuffleReadRecords() > work.busiest_task:
             tasks = context.statusStore().taskList(stage.stageId(), stage.attemptId(), 10_000).iterator()
