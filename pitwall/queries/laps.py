@@ -66,7 +66,7 @@ def ingest_indexed_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     The keys follow the deletions, so a deleted lap can be stored again.
     """
     logs, db = open_tables(spark, data_dir), Database.sandbox(spark, data_dir)
-    db.index_lap_keys(spark.sparkContext.defaultParallelism)
+    db.index_lap_keys()
     jobs.delete_laps(db, logs["lap_deletion"])
     jobs.ingest_laps(db, logs["lap_feed"])
     return db[receipts_of("lap_feed")].select("seq", "outcome")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall import jobs
 from pitwall.models.effects import fit_effects
 from pitwall.operators import backlog
-from pitwall.session import SMALL_BYTES
+from pitwall.session import PIECE_ROWS, SMALL_BYTES
 from pitwall.sources.database import Changes, Database, lap_totals
 from pitwall.sources.key_ranges import FIRST_RANGE, range_of
 from pitwall.sources.scratch import materialize
@@ -152,3 +152,11 @@ def test_a_fit_broadcasts_each_table_of_effects_once(spark):
     for column, effect in expected.items():
         assert_same_rows(effects[column].groupBy("effect").count(), [(effect, 60_000)])
     assert work.collected_bytes < 4_500_000
+
+
+def test_more_laps_make_more_buckets_of_keys_rather_than_larger_ones(spark, season, configure):
+    configure({PIECE_ROWS.key: 2000})
+    with measuring(spark) as work:
+        season.index_lap_keys()
+    assert season["lap_keys"].count() == season["lap"].count()
+    assert work.busiest_task < 700
