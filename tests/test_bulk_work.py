@@ -1,6 +1,8 @@
 """Jobs that reach into every part of a large table move few of the rows that they leave as they are."""
 
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +10,11 @@ from pyspark.sql import functions as F
 from pitwall import jobs
 from pitwall.models.effects import fit_effects
 from pitwall.operators import backlog
-from pitwall.session import PIECE_ROWS, SMALL_BYTES
-from pitwall.sources.database import Changes, Database, lap_totals
+from pitwall.plans.stretches import bridged
+from pitwall.session import BROADCAST_KEYS, PIECE_ROWS, SMALL_BYTES
+from pitwall.sources.database import Changes, Database, lap_totals, laps_in_pieces
 from pitwall.sources.key_ranges import FIRST_RANGE, range_of
+from pitwall.sources.lap_changes import rewrite_laps
 from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store
 from pitwall.streaming import retractions
@@ -50,6 +54,54 @@ def test_scattered_laps_are_deleted_and_restored_without_shuffling_their_neighbo
     assert work.shuffled < N_LAPS / 2
 
 
+@pytest.mark.parametrize("filter_words", [1, BROADCAST_KEYS.default])
+def test_rewriting_laps_reads_them_once_to_find_the_edits_and_once_to_copy(season, configure, filter_words):
+    configure({BROADCAST_KEYS.key: filter_words})
+    is_edited = "id_lap >= 100 AND id_lap % 200 = 100"
+    edits = materialize(season["lap"].where(is_edited).withColumn("lap_info", F.lit("DSQ")))
+    expected = season["lap"].withColumn("lap_info", F.expr(f"if({is_edited}, 'DSQ', lap_info)")).collect()
+    with measuring(season.spark) as work:
+        season.apply(Changes(edits, rewritten_laps=rewrite_laps(laps_in_pieces(season), edits, ["lap_info"])))
+    assert_same_rows(season["lap"], expected)
+    assert season.lap_changes(after=1).count() == 2 * edits.count()
+    assert work.read < 2.5 * N_LAPS
+
+
+def test_laps_that_only_seem_edited_are_rewritten_unchanged(spark, season, configure):
+    configure({BROADCAST_KEYS.key: 1})
+    expected = season["lap"].where("id_lap < 100 OR id_lap % 100 != 0").collect()
+    deletions = many(spark, "lap_deletion", N_LAPS // 100, dict(kind="lap"), id_lap="100 + 100 * seq")
+    jobs.delete_laps(season, deletions)
+    assert_same_rows(season["lap"], expected)
+    assert season.lap_changes(after=1).count() == N_LAPS // 100
+
+
+def test_rising_ids_and_times_of_laps_take_hardly_any_space(season):
+    sizes = [Path(urlparse(file).path).stat().st_size for file in season.store["lap"].inputFiles()]
+    assert 0 < sum(sizes) < 8 * N_LAPS
+
+
+@pytest.mark.parametrize(("n_deleted", "reads_source"), [(10, True), (40, False)])
+def test_a_source_is_let_go_once_nearly_all_its_laps_are_rewritten(
+    spark, club_dir, tmp_path, configure, n_deleted, reads_source
+):
+    # All of January and February, and a few laps in March.
+    laps = history(spark, 8700, 600)
+    laps.write.parquet(str(tmp_path / "lap.parquet"))
+    spark.read.parquet(f"{club_dir}/driver.parquet").write.parquet(str(tmp_path / "driver.parquet"))
+    configure({SMALL_BYTES.key: 0})
+    db = Database.sandbox(spark, str(tmp_path))
+    jobs.delete_laps(db, many(spark, "lap_deletion", n_deleted, dict(kind="lap"), id_lap="100 + 200 * seq"))
+    assert_same_rows(db["lap"], laps.where(f"id_lap % 200 != 100 OR id_lap > {200 * n_deleted}").collect())
+    assert any("/lap.parquet/" in file for file in db["lap"].inputFiles()) == reads_source
+
+
+def test_only_short_gaps_between_long_stretches_are_bridged():
+    stretches = [(0, 100), (105, 106), (110, 111), (200, 900), (911, 999)]
+    assert bridged(stretches, widest=10) == [(0, 106), (110, 111), (200, 900), (911, 999)]
+    assert bridged([], widest=10) == []
+
+
 @pytest.mark.parametrize("n_starts", [1, 6, 255, 256])
 def test_keys_find_their_ranges_in_compiled_code(spark, n_starts):
     starts = range(-4, 3 * n_starts - 4, 3)
