@@ -179,7 +179,8 @@ def _layers(rulings: DataFrame, precedence: Sequence[str]) -> DataFrame:
 
 def _laps_reached(laps: DataFrame, rulings: DataFrame) -> DataFrame:
     """The statuses of the laps that rulings may cover. They were there first, so `stored_at` is null."""
-    during = laps_during(laps, rulings.where("id_driver IS NOT NULL"), "start_time", "end_time")
+    aimed = rulings.where("id_driver IS NOT NULL")
+    during = laps.limit(0) if aimed.isEmpty() else laps_during(laps, aimed, "start_time", "end_time")
     return during.selectExpr(*_STATUS, "CAST(NULL AS TIMESTAMP_NTZ) AS stored_at")
 
 

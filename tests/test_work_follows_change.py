@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pitwall import desk, jobs
 from pitwall.operators import backlog
 from pitwall.operators.removals import Pass
+from pitwall.operators.rulings import interleave_rulings
 from pitwall.session import BROADCAST_KEYS, PIECE_ROWS, SMALL_BYTES
-from pitwall.sources.database import Changes, Database
+from pitwall.sources.database import Changes, Database, laps_in_pieces
 from pitwall.sources.files import Folder
+from pitwall.sources.scratch import materialize
 from pitwall.sources.store import Store, append, upsert
 from pitwall.sources.tables import SourceFolder
 from pitwall.streaming import live, retractions
@@ -249,6 +251,16 @@ def test_a_second_pass_over_a_backlog_judges_only_what_the_first_got_wrong(spark
     assert_same_rows(receipts, OneByOne(world).replay(world))
 
 
+def test_a_replay_without_rulings_does_not_search_the_stored_laps_for_any(spark, configure):
+    configure({SMALL_BYTES.key: 0})
+    laps = laps_in_pieces({"lap": materialize(history(spark, 10_000, 600))})
+    added = laps.limit(0).withColumn("received_at", F.col("date_time"))
+    with measuring(spark) as work:
+        changes = interleave_rulings(Changes(added, append={"lap": added}), laps, log(spark, "lap_ruling"))
+    assert changes.rewritten_laps is None and changes.report.count() == 10_000
+    assert work.read < 1000
+
+
 def test_opening_a_store_looks_at_few_of_its_commits(spark, tmp_path):
     store = Store(spark, tmp_path)
     for version in range(1, 130):
